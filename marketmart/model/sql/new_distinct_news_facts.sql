@@ -1,0 +1,3 @@
+-- The staged articles that a deduplicating load adds.
+SELECT * FROM new_news_facts
+QUALIFY row_number() OVER (PARTITION BY symbol, url ORDER BY batch_id, id) = 1
