@@ -5,8 +5,6 @@ tiles of a few hundred securities, each tile is a handful of matrix products, an
 security's best few peers leave it.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -52,14 +50,14 @@ def peer_correlations(bars: DataFrame, k: int = 5, block_size: int = BLOCK_SIZE)
     candidates = (
         tiled(with_group_size(histories, "industry"), "symbol", block_size)
         .groupBy("industry", *TILE)
-        .applyInPandas(partial(_best_in_tile, k), _CANDIDATES)
+        .applyInPandas(lambda tile: _best_in_tile(tile, k), _CANDIDATES)
     )
     return top_per_group(candidates, ["symbol"], [F.desc("score"), "peer_symbol"], k).select(
         "symbol", "place", "peer_symbol", "shared_days", "correlation"
     )
 
 
-def _best_in_tile(k: int, tile: pd.DataFrame) -> pd.DataFrame:
+def _best_in_tile(tile: pd.DataFrame, k: int) -> pd.DataFrame:
     tile = tile.sort_values("symbol")
     symbols, block = tile["symbol"].to_numpy(), tile["block"].to_numpy()
     if tile[TILE[0]].iat[0] == tile[TILE[1]].iat[0]:

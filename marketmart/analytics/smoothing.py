@@ -25,6 +25,7 @@ STRENGTH_WEIGHT = 1 / 14
 _RESULT = {
     "symbol": "string",
     "day": "int",
+    "start": "double",
     "ema_12": "double",
     "ema_26": "double",
     "signal_line": "double",
@@ -38,24 +39,29 @@ def exponential_trend_signals(bars: DataFrame) -> DataFrame:
 
     `rsi` is null until the close first changes.
     """
-    close, gain = F.col("close_price"), F.col("gain")
+    close, gain, history = F.col("close_price"), F.col("gain"), security_history()
+    # Averages are taken of the distance from the first close, so that their difference keeps its
+    # digits however high the price is.
+    start = F.col("start")
     return (
         bars.repartition("security_key")
-        .withColumn("move", (close - F.lag(close).over(security_history())).cast("double"))
+        .withColumn("move", (close - F.lag(close).over(history)).cast("double"))
+        .withColumn("start", F.first(close).over(history))
         .sortWithinPartitions("security_key", "date_key", "id")
         .select(
             "security_key",
             "symbol",
             F.unix_date("full_date").alias("day"),
-            close.cast("double").alias("close"),
+            start.cast("double"),
+            (close - start).cast("double").alias("close"),
             "move",
         )
         .mapInPandas(_smooth_batches, ", ".join(map(" ".join, _RESULT.items())))
         .select(
             "symbol",
             F.date_from_unix_date("day").alias("full_date"),
-            "ema_12",
-            "ema_26",
+            (start + F.col("ema_12")).alias("ema_12"),
+            (start + F.col("ema_26")).alias("ema_26"),
             "signal_line",
             (F.try_divide(gain, gain + F.col("loss")) * 100).alias("rsi"),
         )

@@ -75,6 +75,11 @@ def calendar_attributes(day: Column) -> dict[str, Column]:
     }
 
 
+def today() -> date:
+    """The present day in UTC."""
+    return datetime.now(timezone.utc).date()
+
+
 def load_time() -> Column:
     """The present UTC time as a literal, equal on every row and in every task attempt."""
     now = datetime.now(timezone.utc).replace(tzinfo=None)

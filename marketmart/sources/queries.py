@@ -12,7 +12,7 @@ from marketmart.sources.jdbc import Database, read_jdbc, write_jdbc
 URL_SETTING = "spark.marketmart.jdbc.url"
 
 
-def default_database(spark: SparkSession) -> Database:
+def _default_database(spark: SparkSession) -> Database:
     """The database that the session names; in a local session, else an in-memory one."""
     if url := spark.conf.get(URL_SETTING, None):
         return Database(url)
@@ -25,9 +25,9 @@ def copy_through_database(
     spark: SparkSession, location: str, database: Database | None = None, table: str | None = None
 ) -> DataFrame:
     """Append the staged observations to a database table, a new one by default, and read it back."""
-    database = database or default_database(spark)
+    database = database or _default_database(spark)
     table = table or f"{RAW_ECON_DATA.name}_{uuid.uuid4().hex}"
     staged = open_tables(spark, location).read(RAW_ECON_DATA).select(*RAW_ECON_DATA.columns)
     if not write_jdbc(staged, database, table):
         return staged
-    return read_jdbc(spark, database, table, RAW_ECON_DATA.primary_key)
+    return read_jdbc(spark, database, table, RAW_ECON_DATA.columns)

@@ -162,7 +162,7 @@ class Draft(Version):
 
         def described(name: str) -> Folder:
             part = name.removeprefix("part=")
-            if not part.isdigit():
+            if not part.removeprefix("-").isdigit():
                 return Folder(f"{target}/{name}")
             return Folder(f"{target}/{name}", int(part) * span, (int(part) + 1) * span - 1)
 

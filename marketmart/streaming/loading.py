@@ -1,12 +1,13 @@
 """Loading responses into the warehouse as they land, and keeping the snapshot current."""
 
 from collections.abc import Callable
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketmart.functions.dates import today
 from marketmart.plans.elt import load_responses
 from marketmart.plans.snapshot import SNAPSHOT_RECORDS, publish_snapshot
 from marketmart.schema import API_RESPONSES
@@ -53,7 +54,7 @@ def stream_snapshot(
     """
 
     def refresh() -> None:
-        publish_snapshot(warehouse, as_of or datetime.now(timezone.utc).date())
+        publish_snapshot(warehouse, as_of or today())
 
     if not warehouse.current().folders_of(SNAPSHOT_RECORDS):
         refresh()

@@ -1,5 +1,6 @@
 """Feeding archived tables through a stream, to fill its tables from history."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -26,10 +27,10 @@ def replay(
     landings = [new_work_folder(spark, "landing") for _ in archives]
     runs = union_all(archive.select("batch_id") for archive in archives).distinct()
     batches = sorted(batch for (batch,) in runs.collect())
-    size = max(1, -(-len(batches) // deliveries))
-    for first in range(0, len(batches), size):
-        delivered = batches[first : first + size]
+    size = max(1, math.ceil(len(batches) / deliveries))
+    # Empty archives make one empty delivery, so that the stream still runs.
+    for first in range(0, max(1, len(batches)), size):
+        is_due = F.col("batch_id").isin(batches[first : first + size])
         for archive, landing in zip(archives, landings):
-            rows = archive.where(F.col("batch_id").between(delivered[0], delivered[-1]))
-            rows.write.parquet(f"{landing}/from-batch-{delivered[0]}")
+            archive.where(is_due).write.parquet(f"{landing}/delivery-{first // size}")
         start(*landings).awaitTermination()

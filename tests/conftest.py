@@ -7,6 +7,8 @@ import pytest
 
 from marketmart.plans.setup import create_warehouse
 from marketmart.runtime import build_session
+from tests.awkward import awkward_tables
+from tests.builders import write_export
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +34,13 @@ def samples() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return create_warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def exports(samples, tmp_path_factory) -> dict[str, str]:
+    """Three exports by name: sample data, awkward rows and no rows at all."""
+    return {
+        "sample": str(samples / "sf0.01"),
+        "awkward": write_export(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "empty": write_export(tmp_path_factory.mktemp("empty")),
+    }
