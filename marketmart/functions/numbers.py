@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from marketmart.schema import CHANGE
 
-# Spark's casts alone would also accept non-ASCII digits and control characters.
-_INTEGER_PATTERN = r"\A\s*[+-]?[0-9]+\s*\z"
-_MANTISSA = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_DECIMAL_PATTERN = rf"\A\s*[+-]?{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?\s*\z"
-# Zeros that the cast refuses ("0e99") or would spend minutes rounding ("1e-999999999").
-_ZERO_PATTERN = rf"\A\s*[+-]?(?:(?:0++\.?0*+|\.0++)[eE][+-]?[0-9]+|{_MANTISSA}[eE]-0*+[0-9]{{5,}})\s*\z"
+# The casts check a number's structure. These patterns keep from them what they would wrongly
+# accept: non-ASCII digits, control characters, and exponents that take minutes to round.
+_INTEGER_PATTERN = r"\A[0-9+\-\s]*+\z"
+_DECIMAL_PATTERN = r"\A[0-9.+\-\s]*+(?:[eE][+-]?0*[0-9]{1,4}\s*)?\z"
+
+# Numbers that are or round to zero, with exponents too large to cast: "0e99", "1e-999999999".
+_EXACT_ZERO = r"(?:0++\.?0*+|\.0++)[eE][+-]?[0-9]+"
+_VANISHING = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)[eE]-0*+[0-9]{5,}"
+_ZERO_PATTERN = rf"\A\s*[+-]?(?:{_EXACT_ZERO}|{_VANISHING})\s*\z"
 
 # Equal means of doubles can differ in their last bits, with the order of summation.
 _NOISE = 1e-13

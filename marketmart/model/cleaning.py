@@ -1,12 +1,14 @@
 """Typing staged text, and telling loadable rows from bad ones."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.functions.dates import date_key, in_calendar, parse_day
 from marketmart.functions.numbers import parse_number
 from marketmart.model.feeds import Feed
-from marketmart.operators.frames import with_costly_column
+from marketmart.operators.frames import is_one_of, with_costly_column
 
 # The type of `fetch_order`.
 FETCH_ORDER = "struct<batch_id: bigint, response_id: bigint, item_number: int, id: bigint>"
@@ -20,22 +22,29 @@ def typed_rows(staged: DataFrame, feed: Feed) -> DataFrame:
         fact names; `staged`, the original row; and `fault`, which names the first text that
         could not be typed and is null on a sound row. Null text is not a fault.
     """
-    values = [parse_day(F.col(feed.day)).alias("full_date")]
-    faults = [_fault(feed.day, "full_date", "bad_date")]
-    for source, target in feed.numbers.items():
-        values.append(parse_number(F.col(source), feed.fact.columns[target]).alias(target))
-        faults.append(_fault(source, target, "bad_number"))
-    return with_costly_column(staged, "typed", F.struct(*values)).select(
+    values, fault = _typing(feed)
+    return with_costly_column(staged, "typed", values).select(
         "id",
         "batch_id",
         feed.code,
         "typed.*",
         date_key(F.col("typed.full_date")).alias("date_key"),
-        F.coalesce(*faults).alias("fault"),
+        fault.alias("fault"),
         F.struct(*staged.columns).alias("staged"),
     )
 
 
+@cache
+def _typing(feed: Feed) -> tuple[Column, Column]:
+    """A feed's typed values as a struct, and its first fault given that struct as `typed`."""
+    values = [parse_day(F.col(feed.day)).alias("full_date")]
+    faults = [_fault(feed.day, "full_date", "bad_date")]
+    for source, target in feed.numbers.items():
+        values.append(parse_number(F.col(source), feed.fact.columns[target]).alias(target))
+        faults.append(_fault(source, target, "bad_number"))
+    return F.struct(*values), F.coalesce(*faults)
+
+
 def _fault(source: str, target: str, reason: str) -> Column:
     details = F.struct(
         F.lit(source).alias("column_name"),
@@ -58,6 +67,13 @@ def staged_days(staged: DataFrame, feed: Feed) -> list[int]:
     return sorted(key for (key,) in keys.collect() if key is not None)
 
 
+def staged_on(staged: DataFrame, feed: Feed, days: list[int]) -> DataFrame:
+    """The staged rows of some days, found without typing any number."""
+    keyed = with_costly_column(staged, "day", parse_day(F.col(feed.day)))
+    keyed = keyed.withColumn("date_key", date_key(F.col("day")))
+    return keyed.where(is_one_of("date_key", days)).select(*staged.columns)
+
+
 def bad_rows(staged: DataFrame, feed: Feed) -> DataFrame:
     """The staged rows with a day or number that cannot be typed, as rows of the rejects table."""
     faulty = typed_rows(staged, feed).where(F.col("fault").isNotNull())

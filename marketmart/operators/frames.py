@@ -18,6 +18,12 @@ def cast_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in columns.items()))
 
 
+def is_one_of(column: str, numbers: Iterable[int]) -> Column:
+    """`isin` for long lists of integers, which it would send to the JVM one by one."""
+    listed = ", ".join(str(int(number)) for number in numbers)
+    return F.expr(f"`{column}` IN ({listed})" if listed else "false")
+
+
 def literal_frame(
     spark: SparkSession, columns: Mapping[str, str], rows: Sequence[Sequence] = ()
 ) -> DataFrame:

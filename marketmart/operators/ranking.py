@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from marketmart.operators.joins import lookup_join
 
-# Rows are numbered in this many independent lanes.
+# Rows are numbered in this many independent lanes: by hash, or by partition.
 _LANES = 1 << 16
+_PARTITION_LANES = 1 << 21
 
 # A ranking bucket spans a thousandth of its values' magnitude. All of decimal(18,4) then needs
 # fewer than 65,000 buckets.
@@ -84,3 +85,15 @@ def number_rows(rows: DataFrame, name: str, *, above: int, identity: Sequence[st
     lane = F.pmod(F.xxhash64(*identity), F.lit(_LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*identity)).cast("bigint") - 1
     return rows.withColumn(name, turn * _LANES + lane + (above + 1))
+
+
+def number_in_place(rows: DataFrame, name: str, *, above: int) -> DataFrame:
+    """Like `number_rows`, but with each partition as a lane, so that nothing is shuffled.
+
+    A retried task may number its rows differently. The keys are unique only if the task that
+    makes them also writes them, with no shuffle in between.
+    """
+    lane = F.spark_partition_id()
+    turn = F.monotonically_increasing_id() - F.shiftleft(lane.cast("bigint"), 33)
+    key = F.when(lane < _PARTITION_LANES, turn * _PARTITION_LANES + lane + (above + 1))
+    return rows.withColumn(name, key.otherwise(F.raise_error("too many partitions to number")))

@@ -3,7 +3,7 @@
 `batches` limits a step to some staged batches; None means all of them.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -14,17 +14,30 @@ from pyspark.sql import functions as F
 from marketmart import schema
 from marketmart.functions.dates import load_time
 from marketmart.model import changes, dimensions, facts
-from marketmart.model.cleaning import bad_rows, loadable_rows, staged_days
-from marketmart.model.feeds import NEWS, Feed
+from marketmart.model.cleaning import bad_rows, loadable_rows, staged_days, staged_on
+from marketmart.model.feeds import ECON, NEWS, PRICES, Feed
+from marketmart.operators.frames import is_one_of
 from marketmart.quality.constraints import require_constraints
-from marketmart.runtime import in_parallel, materialize
+from marketmart.runtime import in_parallel, materialize, write_and_reread
 from marketmart.schema import Table
 from marketmart.settings import CALENDAR_END, CALENDAR_START
-from marketmart.sources.warehouse import Draft
-from marketmart.sources.writes import Added, insert_numbered, insert_rows, update_rows
+from marketmart.sources.warehouse import Draft, partition_values
+from marketmart.sources.writes import (
+    Added,
+    highest_key,
+    insert_numbered,
+    insert_rows,
+    nothing_added,
+    update_rows,
+)
 
 Batches = Collection[int] | None
 
+# The range of days that the calendar was last completed for.
+_CALENDAR_MARK = "calendar_covers"
+# The highest id among the observations whose stored changes are known to be right.
+_CHANGES_MARK = "changes_cover_id"
+
 
 class Rejected(NamedTuple):
     """What a load newly set aside: rows with a bad text, and member-days whose rows disagree."""
@@ -42,23 +55,32 @@ class FactLoad(NamedTuple):
 
 def load_calendar(draft: Draft, first: date = CALENDAR_START, last: date = CALENDAR_END) -> Added:
     """Add the missing days from `first` to `last` to the calendar dimension."""
-    days = dimensions.new_days(draft.read(schema.DIM_DATE), first, last)
-    return insert_rows(draft, schema.DIM_DATE, days)
+    table, span = schema.DIM_DATE, f"{first}/{last}"
+    if draft.marks.get(_CALENDAR_MARK) == span:
+        return nothing_added(draft, table)
+    draft.marks[_CALENDAR_MARK] = span
+    return insert_rows(draft, table, dimensions.new_days(draft.read(table), first, last))
 
 
 def load_securities(draft: Draft, batches: Batches = None) -> Added:
     """Add the symbols of staged prices that are not securities yet."""
-    table = schema.DIM_SECURITY
-    new = dimensions.new_securities(draft.read(schema.RAW_STOCK_PRICES, batches), draft.read(table))
-    added = insert_numbered(draft, table, new.withColumn("created_at", load_time()), table.unique)
-    return _checked(draft, table, added)
+    return _load_members(draft, PRICES, dimensions.new_securities, batches)
 
 
 def load_indicators(draft: Draft, batches: Batches = None) -> Added:
     """Add the staged series that are not indicators yet."""
-    table = schema.DIM_INDICATOR
-    new = dimensions.new_indicators(draft.read(schema.RAW_ECON_DATA, batches), draft.read(table))
-    return _checked(draft, table, insert_numbered(draft, table, new, table.unique))
+    return _load_members(draft, ECON, dimensions.new_indicators, batches)
+
+
+def _load_members(
+    draft: Draft, feed: Feed, find: Callable[[DataFrame, DataFrame], DataFrame], batches: Batches
+) -> Added:
+    table = feed.dimension
+    if not draft.folders_of(feed.staging, batches):
+        return nothing_added(draft, table)
+    new = find(draft.read(feed.staging, batches), draft.read(table))
+    added = insert_numbered(draft, table, new.withColumn("created_at", load_time()))
+    return _checked(draft, table, added)
 
 
 def load_daily_facts(draft: Draft, feed: Feed, batches: Batches = None) -> FactLoad:
@@ -66,13 +88,22 @@ def load_daily_facts(draft: Draft, feed: Feed, batches: Batches = None) -> FactL
 
     Their members must be loaded first. Bad rows and the losers of conflicts go to the rejects.
     """
-    new, rejects = _sort_daily_rows(draft, feed, batches)
-    keyed = facts.with_member_keys(new, draft.read(feed.dimension), feed)
-    tasks = (
-        partial(insert_daily_facts, draft, feed, keyed),
-        partial(record_rejects, draft, rejects, batches),
-    )
-    return FactLoad(*in_parallel(draft.spark, tasks))
+    if not draft.folders_of(feed.staging, batches):
+        return _skipped(draft, feed)
+    staged = draft.read(feed.staging, batches)
+
+    def load_winners() -> list:
+        new = _new_daily_facts(draft, feed, staged)
+        keyed = facts.with_member_keys(new, draft.read(feed.dimension), feed)
+        tasks = (
+            partial(insert_daily_facts, draft, feed, keyed),
+            partial(_reject_losers, draft, feed, new, batches),
+        )
+        return in_parallel(draft.spark, tasks)
+
+    tasks = (load_winners, partial(_reject_bad_rows, draft, feed, batches))
+    (added, conflicts), bad = in_parallel(draft.spark, tasks)
+    return FactLoad(added, Rejected(bad, conflicts))
 
 
 def insert_daily_facts(draft: Draft, feed: Feed, rows: DataFrame) -> Added:
@@ -80,7 +111,7 @@ def insert_daily_facts(draft: Draft, feed: Feed, rows: DataFrame) -> Added:
     filled = rows.withColumns(
         {"created_at": load_time(), "adjusted_close": F.lit(None), "change_percent": F.lit(0)}
     )
-    return _checked(draft, feed.fact, insert_numbered(draft, feed.fact, filled, feed.fact.unique))
+    return _checked(draft, feed.fact, insert_numbered(draft, feed.fact, filled))
 
 
 def load_news(draft: Draft, batches: Batches = None, *, dedupe: bool = False) -> FactLoad:
@@ -89,28 +120,46 @@ def load_news(draft: Draft, batches: Batches = None, *, dedupe: bool = False) ->
     Securities must be loaded first. An article of an unknown symbol waits, and is tried again
     by every later load. With `dedupe`, a url loads once per symbol.
     """
-    staged = candidates = draft.read(NEWS.staging, batches)
+    if not draft.folders_of(NEWS.staging, batches) and not draft.folders_of(schema.WAITING_NEWS):
+        return _skipped(draft, NEWS)
+    candidates = draft.read(NEWS.staging, batches)
     if batches is not None:
-        earlier = draft.read(schema.WAITING_NEWS).where(~F.col("batch_id").isin(list(batches)))
-        candidates = staged.unionByName(earlier)
+        earlier = draft.read(schema.WAITING_NEWS).where(~is_one_of("batch_id", batches))
+        candidates = candidates.unionByName(earlier)
     loadable, securities = loadable_rows(candidates, NEWS), draft.read(NEWS.dimension)
     new = facts.new_articles(loadable, draft.read(NEWS.fact), securities, dedupe=dedupe)
     tasks = (
         partial(insert_rows, draft, NEWS.fact, new.withColumn("created_at", load_time())),
-        partial(record_rejects, draft, bad_rows(staged, NEWS), batches),
+        partial(_reject_bad_rows, draft, NEWS, batches),
         partial(draft.replace, schema.WAITING_NEWS, facts.waiting_articles(loadable, securities)),
     )
-    added, rejected, _ = in_parallel(draft.spark, tasks)
-    return FactLoad(_checked(draft, NEWS.fact, added), rejected)
+    added, bad, _ = in_parallel(draft.spark, tasks)
+    return FactLoad(_checked(draft, NEWS.fact, added), Rejected(bad, 0))
 
 
-def store_changes(draft: Draft, *, pending_only: bool = False) -> None:
-    """Bring the stored `change_percent` of all observations up to date.
+def store_changes(draft: Draft, *, all_series: bool = False) -> None:
+    """Bring the stored `change_percent` of the observations up to date.
 
-    See `changes.pending_changes` for `pending_only`.
+    Once all changes have been computed, only the series with newer observations are looked at
+    again. Pass `all_series` after altering stored values.
     """
-    find = changes.pending_changes if pending_only else changes.corrected_changes
-    update_rows(draft, schema.FACT_ECONOMICS, find(draft.read(schema.FACT_ECONOMICS)))
+    table = schema.FACT_ECONOMICS
+    covered, newest = draft.marks.get(_CHANGES_MARK), highest_key(draft, table)
+    economics = draft.read(table)
+    if covered is not None and not all_series:
+        if covered == newest:
+            return
+        grown = economics.where(F.col("id") > covered).select("indicator_key").distinct()
+        economics = economics.join(write_and_reread(grown), "indicator_key", "left_semi")
+    update_rows(draft, table, changes.corrected_changes(economics))
+    draft.marks[_CHANGES_MARK] = newest
+
+
+def store_pending_changes(draft: Draft) -> None:
+    """Compute only the changes that are still zero; see `changes.pending_changes`."""
+    table = schema.FACT_ECONOMICS
+    update_rows(draft, table, changes.pending_changes(draft.read(table)))
+    draft.marks.pop(_CHANGES_MARK, None)
 
 
 def quarantine(
@@ -120,31 +169,45 @@ def quarantine(
 
     With `conflicts`, also list the rows that would lose a conflict in the next load.
     """
+    contested = 0
     if conflicts and feed.fact.unique:
-        _, rejects = _sort_daily_rows(draft, feed, batches)
-    else:
-        rejects = bad_rows(draft.read(feed.staging, batches), feed)
-    return record_rejects(draft, rejects, batches)
+        new = _new_daily_facts(draft, feed, draft.read(feed.staging, batches))
+        contested = _reject_losers(draft, feed, new, batches)
+    return Rejected(_reject_bad_rows(draft, feed, batches), contested)
+
+
+def _new_daily_facts(draft: Draft, feed: Feed, staged: DataFrame) -> DataFrame:
+    """The new facts among staged rows. Only the stored facts of their days are read."""
+    stored, members = draft.read(feed.fact, staged_days(staged, feed)), draft.read(feed.dimension)
+    return materialize(facts.new_daily_facts(loadable_rows(staged, feed), stored, members, feed))
+
+
+def _reject_bad_rows(draft: Draft, feed: Feed, batches: Batches) -> int:
+    """List the rows with a bad text, and return how many were not listed before."""
+    rejects = bad_rows(draft.read(feed.staging, batches), feed)
+    return _list_rejects(draft, rejects, batches).count
+
 
+def _reject_losers(draft: Draft, feed: Feed, new: DataFrame, batches: Batches) -> int:
+    """List the rows that lose to `new` facts; return the member-days of those not listed before.
 
-def record_rejects(draft: Draft, rejects: DataFrame, batches: Batches = None) -> Rejected:
-    """Append the rejects that are not listed yet, and count them."""
+    Conflicts gather on a few recent days, and only those days' rows are typed a second time.
+    """
+    days = partition_values(new.where("contested"), feed.fact)
+    if not days:
+        return 0
+    rivals = loadable_rows(staged_on(draft.read(feed.staging, batches), feed, days), feed)
+    listed = _list_rejects(draft, facts.conflict_losers(rivals, new, feed), batches)
+    return listed.count and listed.rows.select("member_code", "full_date").distinct().count()
+
+
+def _list_rejects(draft: Draft, rejects: DataFrame, batches: Batches) -> Added:
     listed = draft.read(schema.REJECTS, batches).select("table_name", "id").dropna()
-    written = draft.append(schema.REJECTS, rejects.join(listed, listed.columns, "left_anti"))
-    is_conflict = F.col("reason") == facts.CONFLICT
-    counts = written.agg(
-        F.count_if(~is_conflict),
-        F.count_distinct(F.when(is_conflict, F.struct("member_code", "full_date"))),
-    )
-    return Rejected(*counts.first())
+    return insert_rows(draft, schema.REJECTS, rejects.join(listed, listed.columns, "left_anti"))
 
 
-def _sort_daily_rows(draft: Draft, feed: Feed, batches: Batches) -> tuple[DataFrame, DataFrame]:
-    """The new facts and the rejects among staged rows. Only their days' facts are read."""
-    staged = draft.read(feed.staging, batches)
-    loadable, stored = loadable_rows(staged, feed), draft.read(feed.fact, staged_days(staged, feed))
-    new = materialize(facts.new_daily_facts(loadable, stored, draft.read(feed.dimension), feed))
-    return new, bad_rows(staged, feed).unionByName(facts.conflict_losers(loadable, new, feed))
+def _skipped(draft: Draft, feed: Feed) -> FactLoad:
+    return FactLoad(nothing_added(draft, feed.fact), Rejected(0, 0))
 
 
 def _checked(draft: Draft, table: Table, added: Added) -> Added:

@@ -73,7 +73,7 @@ def upsert_indicator_revisions(warehouse: Warehouse, batches: Batches = None) ->
     with warehouse.transaction() as draft:
         loads.load_indicators(draft, batches)
         applied = _merge_revisions(draft, ECON, batches)
-        loads.store_changes(draft)
+        loads.store_changes(draft, all_series=True)
         return applied
 
 

@@ -229,7 +229,7 @@ def update_change_pending_only(spark: SparkSession, location: str) -> DataFrame:
     identity = ["id", *ECON.fact.unique]
     for name in ("after_first", "after_second"):
         with warehouse.transaction() as draft:
-            loads.store_changes(draft, pending_only=True)
+            loads.store_pending_changes(draft)
         passes.append(warehouse.read(ECON.fact).select(*identity, F.col("change_percent").alias(name)))
     return passes[0].join(passes[1], identity)
 

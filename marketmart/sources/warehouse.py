@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.operators.frames import cast_columns, literal_frame
+from marketmart.operators.frames import cast_columns, is_one_of, literal_frame
 from marketmart.schema import Table
 from marketmart.sources import files
 
@@ -63,10 +63,7 @@ class Version:
     def read(self, table: Table, only: Collection[int] | None = None) -> DataFrame:
         """A table's rows; with `only`, those whose partition column has one of these values."""
         rows = self._scan(table, self.folders_of(table, only))
-        if only is None:
-            return rows
-        listed = ", ".join(str(int(value)) for value in only)
-        return rows.where(f"{table.partition_by} IN ({listed})" if listed else "false")
+        return rows if only is None else rows.where(is_one_of(table.partition_by, only))
 
     def batches(self, table: Table) -> set[int]:
         """The batch ids in a table that is stored by batch. Only attached data is scanned."""

@@ -6,8 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.operators.frames import literal_frame
 from marketmart.operators.joins import update_from, upsert
-from marketmart.operators.ranking import number_rows
+from marketmart.operators.ranking import number_in_place, number_rows
 from marketmart.runtime import materialize
 from marketmart.schema import Table
 from marketmart.sources.warehouse import Draft, Version, partition_values
@@ -20,6 +21,11 @@ class Added(NamedTuple):
     count: int
 
 
+def nothing_added(version: Version, table: Table) -> Added:
+    """The outcome of a write that was skipped."""
+    return Added(literal_frame(version.spark, table.stored_columns), 0)
+
+
 def _key_mark(table: Table) -> str:
     return f"highest_key.{table.name}"
 
@@ -35,19 +41,24 @@ def highest_key(version: Version, table: Table) -> int:
 def insert_rows(draft: Draft, table: Table, rows: DataFrame) -> Added:
     """Append rows that bring their own primary key."""
     written = draft.append(table, rows)
-    return Added(written, written.count())
+    return Added(written, written.count() if written.inputFiles() else 0)
 
 
-def insert_numbered(draft: Draft, table: Table, rows: DataFrame, identity: Sequence[str]) -> Added:
+def insert_numbered(draft: Draft, table: Table, rows: DataFrame) -> Added:
     """Append rows under fresh primary keys above every earlier one.
 
-    The `identity` columns tell the new rows apart.
+    Rows with a natural key get the same primary keys whenever the write is repeated. Staged rows
+    have none, and are numbered by the tasks that write them.
     """
-    before = highest_key(draft, table)
-    numbered = number_rows(rows, table.primary_key, above=before, identity=identity)
-    written = draft.append(table, numbered)
-    count, highest = written.agg(F.count("*"), F.max(table.primary_key)).first()
-    draft.marks[_key_mark(table)] = highest or before
+    key, before = table.primary_key, highest_key(draft, table)
+    if table.unique:
+        numbered = number_rows(rows, key, above=before, identity=table.unique)
+    else:
+        numbered = number_in_place(rows, key, above=before)
+    written, count, highest = draft.append(table, numbered), 0, before
+    if written.inputFiles():
+        count, highest = written.agg(F.count("*"), F.max(key)).first()
+    draft.marks[_key_mark(table)] = highest
     return Added(written, count)
 
 

@@ -1,0 +1,5 @@
+"""Tests of marketmart."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.compare")

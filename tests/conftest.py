@@ -1,6 +1,13 @@
-"""Shared fixtures: one Spark session, the sample data and empty warehouses."""
+"""Shared fixtures: one Spark session, the sample data and empty warehouses.
 
+Small Spark jobs mostly wait, so the tests of a module marked `side_by_side` run in threads. A
+test that uses any fixture beyond those in `_arguments`, such as `settings` or `monkeypatch`,
+still runs alone. Pass `--threads 1` to run every test alone.
+"""
+
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,13 +17,15 @@ from marketmart.runtime import build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_export
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -25,17 +34,30 @@ def spark():
     return session
 
 
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder with the sample exports sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path):
-    return create_warehouse(spark, str(tmp_path / "warehouse"))
-
-
 @pytest.fixture(scope="session")
 def exports(samples, tmp_path_factory) -> dict[str, str]:
     """Three exports by name: sample data, awkward rows and no rows at all."""
@@ -44,3 +66,51 @@ def exports(samples, tmp_path_factory) -> dict[str, str]:
         "awkward": write_export(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
         "empty": write_export(tmp_path_factory.mktemp("empty")),
     }
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path_factory):
+    return create_warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
+
+
+def pytest_addoption(parser):
+    parser.addoption("--threads", type=int, default=6, help="tests to run side by side")
+
+
+def pytest_configure(config):
+    config.addinivalue_line("markers", "side_by_side: may run at once with its module's others")
+
+
+def _arguments(test: pytest.Function, request: pytest.FixtureRequest) -> dict | None:
+    """What to call a test with in a thread, or None if it has to run alone."""
+    shared = request.getfixturevalue
+    folders = shared("tmp_path_factory")
+    makers = {
+        "spark": lambda: shared("spark"),
+        "samples": lambda: shared("samples"),
+        "exports": lambda: shared("exports"),
+        "tmp_path": lambda: folders.mktemp("test"),
+        "warehouse": lambda: create_warehouse(shared("spark"), str(folders.mktemp("warehouse"))),
+    }
+    given = test.callspec.params if hasattr(test, "callspec") else {}
+    needed = inspect.signature(test.function).parameters.keys() - given.keys()
+    return given | {name: makers[name]() for name in needed} if needed <= makers.keys() else None
+
+
+@pytest.fixture(scope="module", autouse=True)
+def _run_side_by_side(request):
+    threads = request.config.getoption("--threads", default=1)
+    if threads > 1 and request.node.get_closest_marker("side_by_side"):
+        with ThreadPoolExecutor(threads) as pool:
+            for test in request.session.items:
+                if test.module is request.module and (arguments := _arguments(test, request)):
+                    test.stash[_OUTCOME] = pool.submit(test.function, **arguments)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Report the outcome of a test that already ran in a thread, failure included."""
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

@@ -10,9 +10,11 @@ import pytest
 from marketmart.analytics import co_mentions, peers, queries, risk
 from marketmart.model.star import Star
 from marketmart.sql_text import sql_for
-from tests.builders import articles_of, bars_of, securities_of, session_settings
+from tests.builders import articles_of, bars_of, securities_of
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
 
+pytestmark = pytest.mark.side_by_side
+
 DATA = ("sample", "awkward", "empty")
 
 
@@ -31,10 +33,10 @@ def test_a_peer_that_is_constant_on_the_shared_days_is_no_peer(spark):
     assert_same_rows(tuples(found, "symbol", "peer_symbol"), expected)
 
 
-def test_smoothing_carries_over_from_batch_to_batch(spark, exports):
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        found = queries.exponential_trend_signals(spark, exports["awkward"])
-        assert_matches_sql(found, exports["awkward"], "exponential_trend_signals")
+def test_smoothing_carries_over_from_batch_to_batch(spark, exports, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    found = queries.exponential_trend_signals(spark, exports["awkward"])
+    assert_matches_sql(found, exports["awkward"], "exponential_trend_signals")
 
 
 @pytest.mark.parametrize(("wide", "least_weight"), [(1, 2), (4, 1), (4, 2), (4, 3)])

@@ -16,6 +16,8 @@ from marketmart.sql_text import sql_for
 from tests.builders import bars_of, frame, put
 from tests.compare import assert_same_rows, run_sql, tuples
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_sentiment_beats_the_commonest_label_and_is_stored(spark, exports, tmp_path):
     warehouse = working_copy(spark, exports["sample"], (FACT_NEWS, NEWS_LABELS))

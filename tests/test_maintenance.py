@@ -16,6 +16,8 @@ from marketmart.sources.exports import working_copy
 from tests.builders import frame, numbered, price_body, price_rows, put, response, staged_bar
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 
+pytestmark = pytest.mark.side_by_side
+
 ACTIONS = {"security_key": "bigint", "date_key": "int", "split_ratio": "double", "dividend": "double"}
 
 

@@ -13,6 +13,8 @@ from marketmart.operators import graph, joins, median, ranking, tiles
 from marketmart.operators.frames import literal_frame
 from tests.compare import assert_same_rows, tuples
 
+pytestmark = pytest.mark.side_by_side
+
 
 def table(spark, rows, **columns):
     return literal_frame(spark, columns, list(rows)).repartition(3)

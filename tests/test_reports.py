@@ -14,6 +14,8 @@ from marketmart.schema import DIM_SECURITY, FACT_PRICES
 from tests.builders import frame, price_rows, put, securities_of
 from tests.compare import tuples
 
+pytestmark = pytest.mark.side_by_side
+
 MARKET = {
     "up 1%": [90, None, 100, 101],
     "up 1.25% across a gap": [None, 400, None, 405],

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the arrival order, the chunking and the restarts."""
 
 import random
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -12,12 +13,14 @@ from marketmart.model.feeds import ECON, NEWS, PRICES
 from marketmart.plans.queries import market_snapshot
 from marketmart.plans.snapshot import SNAPSHOT_RECORDS
 from marketmart.schema import API_RESPONSES
-from marketmart.sources.warehouse import Draft
+from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming import health, indicators, loading, news, queries, quotes
 from tests.brute_force import PlainWarehouse
 from tests.builders import price_body, read_export, response, staged_article, write_file
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 
+pytestmark = pytest.mark.side_by_side
+
 LIVE_TABLES = [
     (quotes.stream_latest_quotes, [PRICES.staging], quotes.LATEST_QUOTES),
     (indicators.stream_indicator_changes, [ECON.staging], indicators.INDICATOR_CHANGES),
@@ -27,39 +30,44 @@ LIVE_TABLES = [
 ]
 
 
-def crash_once(monkeypatch, start, *, after_commit: bool) -> None:
-    """Run a stream that dies just before, or just after, its first commit to the warehouse."""
-    publish = Draft.publish
+class DyingWarehouse(Warehouse):
+    """A warehouse whose job dies just before, or just after, its first commit."""
+
+    def __init__(self, healthy: Warehouse, *, after_commit: bool):
+        super().__init__(healthy.spark, healthy.root)
+        self.after_commit = after_commit
 
-    def dying(draft):
-        if after_commit:
-            publish(draft)
-        raise ConnectionError("the cluster is gone")
+    @contextmanager
+    def transaction(self):
+        with super().transaction() as draft:
+            yield draft
+            if self.after_commit:
+                draft.publish()
+            raise ConnectionError("the cluster is gone")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="is gone"):
-        patch.setattr(Draft, "publish", dying)
-        start().awaitTermination()
+
+def expect_death(query) -> None:
+    with pytest.raises(StreamingQueryException, match="the cluster is gone"):
+        query.awaitTermination()
 
 
 @pytest.mark.parametrize(
     ("stream", "inputs", "result"), LIVE_TABLES, ids=[case[2].name for case in LIVE_TABLES]
 )
 def test_shuffled_deliveries_and_crashes_do_not_matter(
-    warehouse, exports, tmp_path, monkeypatch, stream, inputs, result
+    warehouse, exports, tmp_path, stream, inputs, result
 ):
     tables = read_export(exports["awkward"])
     for rows in tables.values():
         random.Random(1).shuffle(rows)
-
-    def start():
-        return stream(warehouse, *(str(tmp_path / table.name) for table in inputs))
+    landings = [str(tmp_path / table.name) for table in inputs]
 
     for part in range(3):
         for table in inputs:
             write_file(tmp_path / table.name / f"{part}.parquet", table, tables[table.name][part::3])
         if part < 2:
-            crash_once(monkeypatch, start, after_commit=bool(part))
-        start().awaitTermination()
+            expect_death(stream(DyingWarehouse(warehouse, after_commit=bool(part)), *landings))
+        stream(warehouse, *landings).awaitTermination()
     found = warehouse.read(result).select(*result.columns)
     assert_matches_sql(found, exports["awkward"], stream.__name__)
 
@@ -83,17 +91,17 @@ def test_streamed_loads_match_brute_force_batch_by_batch(spark, exports, data):
     assert_same_rows(tuples(queries.stream_elt(spark, exports[data])), expected.totals())
 
 
-def test_a_load_that_died_after_staging_is_finished_on_restart(warehouse, tmp_path, monkeypatch):
+def test_a_load_that_died_after_staging_is_finished_on_restart(warehouse, tmp_path):
     landed = [response("prices", "A", price_body({"2025-03-13": "10"}), response_id=1)]
     write_file(tmp_path / "in/1.parquet", API_RESPONSES, landed)
 
-    def start():
-        return loading.stream_elt(warehouse, str(tmp_path / "in"), interval=None)
+    def start(target):
+        return loading.stream_elt(target, str(tmp_path / "in"), interval=None)
 
-    crash_once(monkeypatch, start, after_commit=True)
+    expect_death(start(DyingWarehouse(warehouse, after_commit=True)))
     assert (warehouse.read(PRICES.staging).count(), warehouse.read(PRICES.fact).count()) == (1, 0)
     write_file(tmp_path / "in/again.parquet", API_RESPONSES, landed)
-    start().awaitTermination()
+    start(warehouse).awaitTermination()
     assert (warehouse.read(PRICES.staging).count(), warehouse.read(PRICES.fact).count()) == (1, 1)
 
 

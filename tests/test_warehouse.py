@@ -9,9 +9,11 @@ from marketmart.schema import DIM_SECURITY, FACT_ECONOMICS, RAW_ECON_DATA, WAREH
 from marketmart.sources.exports import working_copy
 from marketmart.sources.warehouse import GRAIN_SETTING, ConcurrentWriteError, Warehouse
 from marketmart.sources.writes import insert_numbered, update_rows
-from tests.builders import frame, numbered, put, session_settings, staged_observation
+from tests.builders import frame, numbered, put, staged_observation
 from tests.compare import tuples
 
+pytestmark = pytest.mark.side_by_side
+
 FACTS = numbered(
     {"indicator_key": 1, "date_key": key, "value": 1} for key in (20230105, 20240105, 20240205)
 )
@@ -59,9 +61,9 @@ def test_the_later_of_two_writers_fails(spark, warehouse):
 
 
 @pytest.mark.parametrize(("grain", "untouched"), [("year", 1), ("month", 2), ("day", 2)])
-def test_an_update_rewrites_only_its_partitions(spark, warehouse, grain, untouched):
-    with session_settings(spark, {GRAIN_SETTING: grain}):
-        put(warehouse, FACT_ECONOMICS, FACTS)
+def test_an_update_rewrites_only_its_partitions(warehouse, settings, grain, untouched):
+    settings({GRAIN_SETTING: grain})
+    put(warehouse, FACT_ECONOMICS, FACTS)
     before = warehouse.read(FACT_ECONOMICS)
     with warehouse.transaction() as draft:
         changes = before.where("id = 3").select("id", "date_key", F.lit(9).alias("value"))
@@ -88,7 +90,7 @@ def test_keys_keep_rising_from_write_to_write(spark, warehouse):
     for symbol in "BC":
         with warehouse.transaction() as draft:
             new = frame(spark, DIM_SECURITY, [{"symbol": symbol}])
-            insert_numbered(draft, DIM_SECURITY, new, ["symbol"])
+            insert_numbered(draft, DIM_SECURITY, new)
     keys = dict(tuples(warehouse.read(DIM_SECURITY), "symbol", "security_key"))
     assert 10**12 == keys["A"] < keys["B"] < keys["C"]
 
