@@ -4,17 +4,15 @@ One security, source or url may hold a large share of all articles. Each analysi
 counts first, with partial aggregates, and runs its windows over the counts.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmart.analytics.returns import security_history
 from marketmart.functions.dates import month_start
 from marketmart.functions.numbers import price_return
 from marketmart.model.star import dated, or_unknown, priced, with_security
 from marketmart.operators.frames import once_per_case
-from marketmart.operators.joins import asof_join
 from marketmart.schema import Table
-from marketmart.settings import CALENDAR_END, CALENDAR_START
+from marketmart.settings import CALENDAR_START
 
 NEWS_REACH = Table(
     "news_reach",
@@ -33,33 +31,30 @@ def price_reaction(news: DataFrame, prices: DataFrame, securities: DataFrame) ->
     `change_1` and `change_5` end at the first and the fifth bar on or after that day, so weekend
     news meets the next trading day.
     """
-    news_days = dated(news).groupBy("security_key", "full_date")
-    counts = news_days.agg(F.count_distinct("url").alias("url_count"))
-
-    history, close, day = security_history(), F.col("close_price"), F.col("full_date")
-    bars = priced(prices).select(
-        "security_key",
-        day,
-        close,
-        F.lag(close).over(history).alias("base_close"),
-        F.lead(close, 4).over(history).alias("fifth_close"),
-        F.lead(day).over(history).isNull().alias("is_last"),
-    )
-    # News after a security's last bar meets a closing entry that has a base but no reaction.
-    is_bar = F.col("is_bar")
-    entries = F.when(F.col("is_last"), F.lit([True, False])).otherwise(F.lit([True]))
-    timeline = bars.withColumn("is_bar", F.explode(entries)).select(
-        "security_key",
-        F.when(is_bar, day).otherwise(F.date_add(F.lit(CALENDAR_END), 1)).alias("full_date"),
-        F.when(is_bar, F.col("base_close")).otherwise(close).alias("base_close"),
-        F.when(is_bar, day).alias("reaction_date"),
-        F.when(is_bar, price_return(close, "base_close")).alias("change_1"),
-        price_return("fifth_close", "base_close").alias("change_5"),
-    )
-    reactions = asof_join(counts, timeline, "security_key", "full_date", forward=True)
-    return with_security(reactions, securities).select(
-        "symbol", day.alias("news_date"), *reactions.columns[2:]
+    day = ["security_key", "full_date"]
+    news_days = dated(news).groupBy(day).agg(F.count_distinct("url").alias("url_count"))
+    bars = priced(prices).select(*day, "id", "close_price", F.col("full_date").alias("bar_date"))
+    # News days are sorted in among the bars. Having no id, each comes before its own day's bar.
+    timeline = Window.partitionBy("security_key").orderBy("full_date", F.asc_nulls_first("id"))
+
+    def of_bar(step: str, column: str, number: int) -> Column:
+        return F.expr(f"{step}({column}, {number}) IGNORE NULLS").over(timeline)
+
+    base = of_bar("lag", "close_price", 1)
+    reactions = (
+        news_days.unionByName(bars, allowMissingColumns=True)
+        .select(
+            "security_key",
+            F.col("full_date").alias("news_date"),
+            "url_count",
+            base.alias("base_close"),
+            of_bar("lead", "bar_date", 1).alias("reaction_date"),
+            price_return(of_bar("lead", "close_price", 1), base).alias("change_1"),
+            price_return(of_bar("lead", "close_price", 5), base).alias("change_5"),
+        )
+        .dropna(subset="url_count")
     )
+    return with_security(reactions, securities).select("symbol", *reactions.columns[1:])
 
 
 def news_bursts(

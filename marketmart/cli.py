@@ -29,6 +29,7 @@ MAINTENANCE_JOBS = {
     "price-revisions": maintenance.upsert_price_revisions,
     "indicator-revisions": maintenance.upsert_indicator_revisions,
     "compact-staging": maintenance.compact_price_staging,
+    "merge-folders": maintenance.merge_small_folders,
     "vintages": maintenance.record_vintages,
     "breadth": maintenance.refresh_breadth_history,
     "adjusted-close": maintenance.backfill_adjusted_close,
@@ -124,6 +125,12 @@ def _maintain(spark: SparkSession, job: str, warehouse: str) -> None:
     MAINTENANCE_JOBS[job](_opened(spark, warehouse))
 
 
+def _unused(spark: SparkSession, warehouse: str) -> None:
+    """Print the folders that the latest version no longer uses. Nothing is deleted."""
+    for path in _opened(spark, warehouse).unused_folders():
+        print(path)
+
+
 def _query(spark: SparkSession, name: str, location: str, *, as_of: date, output: str | None) -> None:
     """Run a named query. The tables at the location are never changed."""
     query = named_queries()[name]
@@ -145,6 +152,7 @@ _COMMANDS = (
     _snapshot,
     _stream,
     _maintain,
+    _unused,
     _query,
 )
 

@@ -43,6 +43,11 @@ def in_calendar(day: Column) -> Column:
     return day.between(CALENDAR_START, CALENDAR_END)
 
 
+def keyed_in_calendar() -> Column:
+    """Whether a row's `date_key` lies between the calendar's first and last."""
+    return F.col("date_key").between(key_of(CALENDAR_START), key_of(CALENDAR_END))
+
+
 def in_trailing_window(as_of: date, days: int) -> Column:
     """Whether a fact is dated `days` before `as_of` or later, future dates included.
 

@@ -85,9 +85,11 @@ def with_tone(articles: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 
 def score_news(warehouse: Warehouse, model: PipelineModel | None) -> DataFrame:
-    """Store every article's `sentiment_score` under a model; return the news facts read back."""
+    """Store every article's `sentiment_score` under a model; return them with `predicted` too."""
     with warehouse.transaction() as draft:
-        return draft.replace(FACT_NEWS, with_tone(draft.read(FACT_NEWS), model))
+        scored = materialize(with_tone(draft.read(FACT_NEWS), model))
+        draft.replace(FACT_NEWS, scored)
+    return scored
 
 
 def learn_news_sentiment(
@@ -98,15 +100,14 @@ def learn_news_sentiment(
     Later loads can reuse the model through `PipelineModel.load(model_path)` and `score_news`.
     """
     role = F.col("role")
-    model = fit_model(with_roles(warehouse.read(FACT_NEWS), labels, test_from).where(role == "train"))
+    examples = with_roles(warehouse.read(FACT_NEWS), labels, test_from)
+    model = fit_model(examples.where(role == "train"))
     if model is not None:
         model.save(model_path)
-    stored = score_news(warehouse, model).withColumnRenamed("sentiment_score", "stored_score")
-    tones = with_tone(stored, model).select("article_id", "date_key", "predicted", "stored_score")
-    articles = materialize(with_roles(tones, labels, test_from))
+    articles = with_roles(score_news(warehouse, model), labels, test_from)
 
     is_right = (F.col("predicted") == F.col("sentiment")).cast("double")
     (accuracy,) = articles.where(role == "test").agg(F.avg(is_right)).first()
     log.info("sentiment model %s: test accuracy %s", model_path, accuracy)
-    score = F.col("stored_score").alias("sentiment_score")
-    return SentimentRun(articles.select("article_id", role, "predicted", score), accuracy)
+    results = articles.select("article_id", role, "predicted", "sentiment_score")
+    return SentimentRun(results, accuracy)

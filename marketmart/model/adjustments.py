@@ -4,17 +4,20 @@ A corporate action has a `security_key`, the `date_key` from which it takes effe
 `split_ratio` (new shares per old one) and a cash `dividend` per old share. Either may be null.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmart.analytics.returns import security_history, with_returns
 from marketmart.model.star import priced
+from marketmart.operators.frames import with_costly_column
 from marketmart.operators.joins import asof_join
 from marketmart.schema import PRICE
 
 # The split ratios that are recognised in prices, along with their inverses.
 SPLIT_RATIOS = (2, 3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 50)
 
+# A smaller move is no split by any of them.
+_LEAST_JUMP_PERCENT = 33
 # How far the opening gap and the close may lie from a ratio, relatively.
 _OPEN_TOLERANCE = 0.06
 _CLOSE_TOLERANCE = 0.2
@@ -31,7 +34,7 @@ def infer_splits(prices: DataFrame) -> DataFrame:
     trace and are not guessed.
     """
     history = security_history()
-    close, previous, ratio = F.col("close_price"), F.col("previous_close"), F.col("split_ratio")
+    close, previous, opening = F.col("close_price"), F.col("previous_close"), F.col("opening")
     bars = with_returns(priced(prices)).withColumns(
         {
             "opening": F.when(F.col("open_price") > 0, F.col("open_price")).otherwise(close),
@@ -40,46 +43,50 @@ def infer_splits(prices: DataFrame) -> DataFrame:
             "gap_days": F.datediff("full_date", F.lag("full_date").over(history)),
         }
     )
-
-    def distance(old, new, candidate):
-        return F.abs(F.log(old.cast("double") / new / candidate))
-
-    candidates = F.array(*(F.lit(float(r)) for each in SPLIT_RATIOS for r in (each, 1 / each)))
-    misfits = F.transform(
-        candidates, lambda each: F.struct(distance(previous, F.col("opening"), each), each.alias("r"))
+    jumps = bars.where(
+        (F.abs("return_percent") >= _LEAST_JUMP_PERCENT)
+        & (F.greatest(close, previous) >= _LEAST_PRICE)
+        & (F.col("gap_days") <= _LONGEST_GAP_DAYS)
     )
+    candidates = (F.lit(float(ratio)) for usual in SPLIT_RATIOS for ratio in (usual, 1 / usual))
+    fits = (F.struct(_misfit(previous, opening, each), each.alias("ratio")) for each in candidates)
+    ratio, no_dividend = F.col("split_ratio"), F.lit(None).cast(PRICE).alias("dividend")
     return (
-        bars.where((close * 3 <= previous * 2) | (close * 2 >= previous * 3))
-        .where((F.greatest(close, previous) >= _LEAST_PRICE) & (F.col("gap_days") <= _LONGEST_GAP_DAYS))
-        .withColumn("split_ratio", F.array_min(misfits)["r"])
-        .where(distance(previous, F.col("opening"), ratio) <= _OPEN_TOLERANCE)
-        .where(distance(previous, close, ratio) <= _CLOSE_TOLERANCE)
-        .where(distance(F.col("close_before"), F.col("close_after"), ratio) <= 2 * _CLOSE_TOLERANCE)
-        .select("security_key", "date_key", "split_ratio", F.lit(None).cast(PRICE).alias("dividend"))
+        with_costly_column(jumps, "split_ratio", F.least(*fits)["ratio"])
+        .where(_misfit(previous, opening, ratio) <= _OPEN_TOLERANCE)
+        .where(_misfit(previous, close, ratio) <= _CLOSE_TOLERANCE)
+        .where(_misfit(F.col("close_before"), F.col("close_after"), ratio) <= 2 * _CLOSE_TOLERANCE)
+        .select("security_key", "date_key", ratio, no_dividend)
     )
 
 
+def _misfit(old: Column, new: Column, ratio: Column) -> Column:
+    """How far a change of price is, relatively, from what a split by `ratio` would give."""
+    return F.abs(F.log(old.cast("double") / new / ratio))
+
+
 def adjusted_closes(prices: DataFrame, actions: DataFrame) -> DataFrame:
     """The id, day and right `adjusted_close` of every price fact whose stored one differs.
 
     A close is multiplied by the factors of all later actions: 1 / ratio for a split, and
     1 - dividend / close of the bar before for a dividend. Newest closes thus stay as they are.
     """
+    ratio, close = F.col("split_ratio"), F.col("close_price")
     # An action adjusts the bars up to the key before its own.
     per_day = actions.groupBy("security_key", (F.col("date_key") - 1).alias("date_key")).agg(
-        F.product(F.when(F.col("split_ratio") > 0, F.col("split_ratio"))).alias("split_ratio"),
+        F.product(F.when(ratio > 0, ratio).otherwise(1)).alias("split_ratio"),
         F.sum("dividend").cast("double").alias("dividend"),
     )
-    closes = priced(prices).select("security_key", "date_key", "close_price")
-    kept_share = 1 - F.col("dividend") / F.col("close_price")
-    factor = F.when(kept_share > 0, kept_share).otherwise(1.0) / F.coalesce("split_ratio", F.lit(1.0))
+    closes = priced(prices).select("security_key", "date_key", close)
+    kept_share = 1 - F.col("dividend") / close
+    factor = F.when(kept_share > 0, kept_share).otherwise(1.0) / ratio
     newest_first = Window.partitionBy("security_key").orderBy(F.desc("date_key"))
     factors = asof_join(per_day, closes, "security_key", "date_key").select(
         "security_key", "date_key", F.product(factor).over(newest_first).alias("factor")
     )
 
-    stored = prices.select("security_key", "date_key", "id", "close_price", "adjusted_close")
-    adjusted = (F.col("close_price") * F.coalesce("factor", F.lit(1.0))).try_cast(PRICE)
+    stored = prices.select("security_key", "date_key", "id", close, "adjusted_close")
+    adjusted = (close * F.coalesce("factor", F.lit(1.0))).try_cast(PRICE)
     return (
         asof_join(stored, factors, "security_key", "date_key", forward=True)
         .where(~adjusted.eqNullSafe(F.col("adjusted_close")))

@@ -5,10 +5,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.functions.dates import date_key, in_calendar, parse_day
+from marketmart.functions.dates import date_key, in_calendar, keyed_in_calendar, parse_day
 from marketmart.functions.numbers import parse_number
 from marketmart.model.feeds import Feed
-from marketmart.operators.frames import is_one_of, with_costly_column
+from marketmart.operators.frames import with_costly_column
 
 # The type of `fetch_order`.
 FETCH_ORDER = "struct<batch_id: bigint, response_id: bigint, item_number: int, id: bigint>"
@@ -60,18 +60,16 @@ def loadable_rows(staged: DataFrame, feed: Feed) -> DataFrame:
     return typed_rows(staged, feed).where(sound & F.expr(feed.wanted)).drop("fault")
 
 
-def staged_days(staged: DataFrame, feed: Feed) -> list[int]:
-    """The keys of the calendar days that staged rows fall on, for pruning the stored facts."""
-    days = staged.select(parse_day(F.col(feed.day)).alias("day"))
-    keys = days.select(F.when(in_calendar(F.col("day")), date_key(F.col("day")))).distinct()
-    return sorted(key for (key,) in keys.collect() if key is not None)
+def with_date_key(staged: DataFrame, feed: Feed) -> DataFrame:
+    """Staged rows with the key of their day, or null, found without typing any number."""
+    days = with_costly_column(staged, "date_key", parse_day(F.col(feed.day)))
+    return days.withColumn("date_key", date_key(F.col("date_key")))
 
 
-def staged_on(staged: DataFrame, feed: Feed, days: list[int]) -> DataFrame:
-    """The staged rows of some days, found without typing any number."""
-    keyed = with_costly_column(staged, "day", parse_day(F.col(feed.day)))
-    keyed = keyed.withColumn("date_key", date_key(F.col("day")))
-    return keyed.where(is_one_of("date_key", days)).select(*staged.columns)
+def staged_days(staged: DataFrame, feed: Feed) -> list[int]:
+    """The keys of the calendar days that staged rows fall on, for pruning the stored facts."""
+    keys = with_date_key(staged, feed).where(keyed_in_calendar()).select("date_key").distinct()
+    return sorted(key for (key,) in keys.collect())
 
 
 def bad_rows(staged: DataFrame, feed: Feed) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.functions.text import derived_uuid
-from marketmart.model.cleaning import as_rejects, fetch_order
+from marketmart.model.cleaning import as_rejects, fetch_order, loadable_rows, with_date_key
 from marketmart.model.feeds import NEWS, Feed
 from marketmart.operators.joins import lookup_join, missing_from
 from marketmart.operators.ranking import first_per_key
@@ -76,12 +76,16 @@ def new_daily_facts(
     return first_versions(loadable, feed).join(stored, feed.member_day, "left_anti")
 
 
-def conflict_losers(loadable: DataFrame, new_facts: DataFrame, feed: Feed) -> DataFrame:
-    """The rows that differ from the new fact of their member and day, as rejects."""
-    measures = F.struct(*feed.measures)
-    winners = new_facts.where("contested").select(*feed.member_day, measures.alias("winner"))
-    losers = lookup_join(loadable, winners, feed.member_day).where(measures != F.col("winner"))
-    return as_rejects(losers, feed, CONFLICT)
+def conflict_losers(staged: DataFrame, contested: DataFrame, feed: Feed) -> DataFrame:
+    """The staged rows that differ from the `contested` new fact of their day, as rejects.
+
+    Rows are matched by their day alone, and only the matches have their numbers typed.
+    """
+    measures, row = F.struct(*feed.measures), F.col("staged")
+    winners = contested.select(*feed.member_day, measures.alias("winner"))
+    rivals = lookup_join(with_date_key(staged, feed), winners, feed.member_day).drop("date_key")
+    losers = loadable_rows(rivals, feed).where(measures != row["winner"])
+    return as_rejects(losers.withColumn("staged", row.dropFields("winner")), feed, CONFLICT)
 
 
 def new_articles(

@@ -8,16 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart import schema
-from marketmart.functions.dates import day_of_key, key_of
+from marketmart.functions.dates import day_of_key, keyed_in_calendar
 from marketmart.model.dimensions import UNKNOWN
-from marketmart.settings import CALENDAR_END, CALENDAR_START
 from marketmart.sources.exports import Tables, open_tables
 
 
 def dated(facts: DataFrame) -> DataFrame:
     """The facts whose `date_key` is a day of the calendar, with that day as `full_date`."""
     return (
-        facts.where(F.col("date_key").between(key_of(CALENDAR_START), key_of(CALENDAR_END)))
+        facts.where(keyed_in_calendar())
         .withColumn("full_date", day_of_key(F.col("date_key")))
         .where(F.col("full_date").isNotNull())
     )

@@ -4,6 +4,8 @@ Every iteration is written to the shared folder, so plans stay short and a lost
 one iteration at most. No node's neighbours are ever gathered in one place.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,8 +58,9 @@ def membership_pagerank(
     """Weighted PageRank where two nodes' weight is the number of groups that both are in.
 
     Rank flows from nodes into groups and back, so an iteration is linear in the memberships and
-    the weighted edges are never formed. Chebyshev acceleration (Golub and Varga, 1961) cuts the
-    iterations to about a third; it applies because the weights are symmetric.
+    the weighted edges are never formed. Because the weights are symmetric, the equations can be
+    solved by conjugate gradients, in a fraction of the iterations of the power method. This is
+    the variant with one aggregation per iteration (Chronopoulos and Gear, 1989).
 
     Args:
         memberships: Distinct (`node`, `group`, `group_size`) rows of groups with several nodes.
@@ -68,40 +71,47 @@ def membership_pagerank(
     Returns:
         `node`, `total_weight` and `rank`. The ranks sum to 1.
     """
-    rank, residual = F.col("rank"), F.col("residual")
-    # Ranks are scaled to a mean of 1 inside the loop.
+    residual, weight = F.col("residual"), F.col("total_weight")
+    # Ranks are scaled to a mean of 1 inside the loop. An image is a vector times the equations.
     nodes = (
         memberships.groupBy("node")
         .agg(F.sum(F.col("group_size") - 1).alias("total_weight"))
-        .withColumns({"rank": F.lit(1.0), "rank_before": F.lit(1.0)})
+        .withColumns(dict.fromkeys(("rank", "heading", "heading_image"), F.lit(0.0)))
+        .withColumn("residual", F.lit(1 - damping))
     )
-    relaxation, next_relaxation = 1.0, 2 / (2 - damping**2)
+    norm_before, stride = math.inf, 1.0
     while True:
-        nodes = write_and_reread(_with_residual(nodes, memberships, damping))
-        count, worst = nodes.agg(F.count("*"), F.max(F.abs(residual))).first()
+        nodes = write_and_reread(_with_image(nodes, memberships, damping))
+        count, worst, norm, curvature = nodes.agg(
+            F.count("*"),
+            F.max(F.abs(residual)),
+            F.sum(residual * residual / weight),
+            F.sum(residual * F.col("image") / weight),
+        ).first()
         if not count or worst <= tolerance * (1 - damping):
-            return nodes.select("node", "total_weight", (rank / max(count, 1)).alias("rank"))
-        step = relaxation * (rank + residual) + (1 - relaxation) * F.col("rank_before")
-        nodes = nodes.withColumns({"rank": step, "rank_before": rank})
-        relaxation, next_relaxation = next_relaxation, 4 / (4 - damping**2 * next_relaxation)
-
-
-def _with_residual(nodes: DataFrame, memberships: DataFrame, damping: float) -> DataFrame:
-    """Nodes with the amount by which one PageRank step would move their rank."""
-    share = F.col("rank") / F.col("total_weight")
-    pooled = (
-        lookup_join(memberships, nodes.select("node", share.alias("share")), ["node"])
-        .groupBy("group")
-        .agg(F.sum("share").alias("pool"))
-    )
-    received = (
-        lookup_join(memberships, pooled, ["group"])
-        .groupBy("node")
-        .agg(F.sum("pool").alias("pools"), F.count("*").alias("groups"))
-    )
-    inflow = F.col("pools") - share * F.col("groups")
+            return nodes.select("node", weight, (F.col("rank") / max(count, 1)).alias("rank"))
+        carry = norm / norm_before
+        norm_before, stride = norm, norm / (curvature - carry * norm / stride)
+        heading = residual + carry * F.col("heading")
+        heading_image = F.col("image") + carry * F.col("heading_image")
+        nodes = nodes.select(
+            "node",
+            weight,
+            (F.col("rank") + stride * heading).alias("rank"),
+            heading.alias("heading"),
+            heading_image.alias("heading_image"),
+            (residual - stride * heading_image).alias("residual"),
+        )
+
+
+def _with_image(nodes: DataFrame, memberships: DataFrame, damping: float) -> DataFrame:
+    """Nodes with their residual's `image`: the residual less its damped inflow from neighbours."""
+    residual = F.col("residual")
+    share = residual / F.col("total_weight")
+    members = lookup_join(memberships, nodes, ["node"])
+    pools = members.groupBy("group").agg(F.sum(share).alias("pool"))
     return (
-        nodes.join(received, "node")
-        .withColumn("residual", (1 - damping) + damping * inflow - F.col("rank"))
-        .drop("pools", "groups")
+        lookup_join(members, pools, ["group"])
+        .groupBy(*nodes.columns)
+        .agg((residual - damping * F.sum(F.col("pool") - share)).alias("image"))
     )

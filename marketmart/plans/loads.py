@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from marketmart import schema
 from marketmart.functions.dates import load_time
 from marketmart.model import changes, dimensions, facts
-from marketmart.model.cleaning import bad_rows, loadable_rows, staged_days, staged_on
+from marketmart.model.cleaning import bad_rows, loadable_rows, staged_days
 from marketmart.model.feeds import ECON, NEWS, PRICES, Feed
 from marketmart.operators.frames import is_one_of
 from marketmart.quality.constraints import require_constraints
 from marketmart.runtime import in_parallel, materialize, write_and_reread
 from marketmart.schema import Table
 from marketmart.settings import CALENDAR_END, CALENDAR_START
-from marketmart.sources.warehouse import Draft, partition_values
+from marketmart.sources.warehouse import Draft
 from marketmart.sources.writes import (
     Added,
     highest_key,
@@ -189,16 +189,11 @@ def _reject_bad_rows(draft: Draft, feed: Feed, batches: Batches) -> int:
 
 
 def _reject_losers(draft: Draft, feed: Feed, new: DataFrame, batches: Batches) -> int:
-    """List the rows that lose to `new` facts; return the member-days of those not listed before.
-
-    Conflicts gather on a few recent days, and only those days' rows are typed a second time.
-    """
-    days = partition_values(new.where("contested"), feed.fact)
-    if not days:
-        return 0
-    rivals = loadable_rows(staged_on(draft.read(feed.staging, batches), feed, days), feed)
-    listed = _list_rejects(draft, facts.conflict_losers(rivals, new, feed), batches)
-    return listed.count and listed.rows.select("member_code", "full_date").distinct().count()
+    """List the rows that lose to `new` facts; return the member-days of those not listed before."""
+    contested = write_and_reread(new.where("contested"))
+    losers = facts.conflict_losers(draft.read(feed.staging, batches), contested, feed)
+    listed = _list_rejects(draft, losers, batches)
+    return listed.rows.select("member_code", "full_date").distinct().count() if listed.count else 0
 
 
 def _list_rejects(draft: Draft, rejects: DataFrame, batches: Batches) -> Added:

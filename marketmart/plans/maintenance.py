@@ -1,5 +1,7 @@
 """Jobs that run beside the loads: merging revisions, compacting and refreshing derived tables."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from marketmart.model.star import Star
 from marketmart.plans import loads
 from marketmart.plans.loads import Batches
 from marketmart.runtime import materialize
-from marketmart.schema import FACT_PRICES, RAW_ECON_DATA, RAW_STOCK_PRICES, READING, Table
+from marketmart.schema import FACT_PRICES, FACT_TABLES, READING, Table
 from marketmart.sources.warehouse import Draft, Warehouse
 from marketmart.sources.writes import highest_key, update_rows, upsert_rows
 
@@ -91,13 +93,25 @@ def _merge_revisions(draft: Draft, feed: Feed, batches: Batches) -> DataFrame:
 def compact_price_staging(warehouse: Warehouse) -> DataFrame:
     """Replace price staging by one row per set of equal texts, and return it read back."""
     with warehouse.transaction() as draft:
-        return draft.replace(RAW_STOCK_PRICES, history.collapse_copies(draft.read(RAW_STOCK_PRICES)))
+        return draft.replace(PRICES.staging, history.collapse_copies(draft.read(PRICES.staging)))
+
+
+def merge_small_folders(warehouse: Warehouse, most_folders: int = 24) -> None:
+    """Rewrite each fact partition that appends have spread over more than `most_folders`.
+
+    Every load adds a folder to the partitions it touches. Rows stay as they are.
+    """
+    with warehouse.transaction() as draft:
+        for table in FACT_TABLES:
+            spread = Counter(folder.low for folder in draft.folders_of(table))
+            if crowded := [key for key, count in spread.items() if key and count > most_folders]:
+                draft.rewrite(table, crowded, lambda rows: rows)
 
 
 def record_vintages(warehouse: Warehouse) -> DataFrame:
     """Rebuild the revision history of all staged observations, and return it read back."""
     with warehouse.transaction() as draft:
-        return draft.replace(INDICATOR_VINTAGES, history.vintages(draft.read(RAW_ECON_DATA)))
+        return draft.replace(INDICATOR_VINTAGES, history.vintages(draft.read(ECON.staging)))
 
 
 def refresh_breadth_history(warehouse: Warehouse) -> DataFrame:

@@ -72,8 +72,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def write_and_reread(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder.
 
-    Loops use this in place of `materialize`. A checkpoint inherits the size estimate of its
-    plan, which compounds from one iteration to the next; a table has its true size.
+    A checkpoint inherits the size estimate of its plan, while a table has its true size. That
+    matters in loops, where estimates compound, and for join sides that are usually small: Spark
+    then broadcasts them if they are, without first shuffling the other side.
     """
     folder = new_work_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from marketmart.schema import API_RESPONSES, Table
 
 
-def read_landed(spark: SparkSession, folder: str, table: Table = API_RESPONSES) -> DataFrame:
-    """Everything delivered so far, at any depth, under the table's declared schema."""
-    return spark.read.schema(table.ddl).option("recursiveFileLookup", True).parquet(folder)
+def read_landed(
+    spark: SparkSession, paths: str | list[str], table: Table = API_RESPONSES
+) -> DataFrame:
+    """Everything delivered to a folder so far, or some files, under the table's declared schema."""
+    return spark.read.load(paths, "parquet", table.ddl, recursiveFileLookup=True)
 
 
 def stream_landed(spark: SparkSession, folder: str, table: Table = API_RESPONSES) -> DataFrame:

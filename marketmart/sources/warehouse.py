@@ -184,6 +184,18 @@ class Warehouse:
         """A table's rows in the latest published version."""
         return self.current().read(table)
 
+    def unused_folders(self) -> list[str]:
+        """The written folders that the latest version does not use: replaced or abandoned ones.
+
+        They can be expired once no job is writing and no reader or working copy needs them.
+        """
+        used = [folder.path for folders in self.current().folders.values() for folder in folders]
+        live_writes = {path.rpartition("/")[0] for path in used}
+        writes = files.matching(self.spark, f"{self.root}/*/*/v[0-9]*-*")
+        parts = files.matching(self.spark, f"{self.root}/*/*/v[0-9]*-*/part=*")
+        stale_parts = {path for path in parts if path.rpartition("/")[0] in live_writes} - set(used)
+        return sorted(set(writes) - live_writes | stale_parts)
+
     @contextmanager
     def transaction(self) -> Iterator[Draft]:
         """A draft that is published when the block ends, and abandoned if it raises."""

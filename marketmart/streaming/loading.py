@@ -1,7 +1,9 @@
 """Loading responses into the warehouse as they land, and keeping the snapshot current."""
 
+from collections import defaultdict
 from collections.abc import Callable
 from datetime import date, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from marketmart.functions.dates import today
 from marketmart.plans.elt import load_responses
 from marketmart.plans.snapshot import SNAPSHOT_RECORDS, publish_snapshot
-from marketmart.schema import API_RESPONSES
-from marketmart.sources.landing import stream_landed
-from marketmart.sources.warehouse import Warehouse, partition_values
+from marketmart.sources.landing import read_landed, stream_landed
+from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming.runner import start_stream
 
 LOAD_INTERVAL = timedelta(hours=1)
@@ -32,13 +33,20 @@ def stream_elt(
     does not depend on how the stream cuts its input. A replayed batch adds nothing.
     """
 
-    def load(landed: DataFrame, _: int) -> None:
-        for batch in partition_values(landed, API_RESPONSES):
+    def load(arrivals: DataFrame, _: int) -> None:
+        files = defaultdict(list)
+        for batch, path in arrivals.distinct().collect():
+            files[batch].append(unquote(path))
+        for batch in sorted(files):
+            landed = read_landed(warehouse.spark, files[batch])
             load_responses(warehouse, landed.where(F.col("batch_id") == batch))
             if after_load:
                 after_load()
 
-    return start_stream(stream_landed(warehouse.spark, landing), warehouse, "elt", load, interval)
+    # A micro-batch would be scanned whole for every batch and feed in it. So the stream only
+    # tells which files hold which batch, and each load reads those with its filters pushed down.
+    arrivals = stream_landed(warehouse.spark, landing).select("batch_id", "_metadata.file_path")
+    return start_stream(arrivals, warehouse, "elt", load, interval)
 
 
 def stream_snapshot(

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketmart.functions.dates import day_of_key
-from marketmart.model.cleaning import FETCH_ORDER, loadable_rows, staged_days
-from marketmart.model.facts import last_versions
+from marketmart.model.cleaning import FETCH_ORDER, fetch_order, loadable_rows
 from marketmart.model.feeds import NEWS, PRICES
+from marketmart.model.star import dated
 from marketmart.operators.joins import lookup_join
 from marketmart.runtime import in_parallel, materialize
 from marketmart.schema import PRICE, Table
@@ -91,7 +90,7 @@ def merge_news_counts(draft: Draft, staged: DataFrame) -> None:
             F.min("first_batch_id").alias("first_batch_id"),
         )
     )
-    upsert_rows(draft, NEWS_COUNTS, counts.withColumn("full_date", day_of_key(F.col("date_key"))))
+    upsert_rows(draft, NEWS_COUNTS, dated(counts))
 
 
 def stream_news_with_prices(
@@ -99,36 +98,35 @@ def stream_news_with_prices(
 ) -> StreamingQuery:
     """Keep `NEWS_WITH_PRICES` current as files of staged search hits and of staged bars land."""
     news, prices = (
-        stream_landed(warehouse.spark, landing, feed.staging).select(F.struct("*").alias(feed.name))
+        loadable_rows(stream_landed(warehouse.spark, landing, feed.staging), feed)
         for feed, landing in ((NEWS, news_landing), (PRICES, price_landing))
     )
-
-    def merge(draft: Draft, both: DataFrame) -> None:
-        sides = (both.dropna(subset=feed.name).select(f"{feed.name}.*") for feed in (NEWS, PRICES))
-        merge_news_with_prices(draft, *sides)
-
-    stream = news.unionByName(prices, allowMissingColumns=True)
-    return start_merging(stream, warehouse, NEWS_WITH_PRICES.name, merge, interval)
+    bar = F.struct(fetch_order(prices).alias("fetched"), *_BAR_MEASURES)
+    events = news.select(F.col(NEWS.code).alias("symbol"), "date_key", "staged.url").unionByName(
+        prices.select(*_SYMBOL_DAY, bar.alias("bar")), allowMissingColumns=True
+    )
+    return start_merging(events, warehouse, NEWS_WITH_PRICES.name, _merge_matches, interval)
 
 
-def merge_news_with_prices(draft: Draft, staged_news: DataFrame, staged_prices: DataFrame) -> None:
+def _merge_matches(draft: Draft, events: DataFrame) -> None:
     """Remember new articles and bars, and match again every symbol-day that either changed.
 
-    A stream-stream join could not do this, as it cannot take back the match of a revised bar.
+    An event has a `url` or a `bar`. A stream-stream join could not do this, as it cannot take
+    back the match of a bar that is revised.
     """
+    arrived = materialize(events.groupBy(*_SYMBOL_DAY, "url").agg(F.max("bar").alias("bar")))
 
     def remember_articles() -> DataFrame:
-        days = staged_days(staged_news, NEWS)
-        return _remember_articles(draft, _MATCHABLE_ARTICLES, _hits(staged_news), days)
+        new = arrived.dropna(subset="url")
+        days = partition_values(new, _MATCHABLE_ARTICLES)
+        return _remember_articles(draft, _MATCHABLE_ARTICLES, new, days)
 
     def remember_bars() -> DataFrame:
-        stored = draft.read(_MATCHABLE_BARS, staged_days(staged_prices, PRICES))
-        known = F.col("known")
-        later = (
-            last_versions(loadable_rows(staged_prices, PRICES), PRICES)
-            .join(stored.select(*_SYMBOL_DAY, F.col("fetched").alias("known")), _SYMBOL_DAY, "left")
-            .where(known.isNull() | (F.col("fetched") > known))
-        )
+        new, known = arrived.dropna(subset="bar").select(*_SYMBOL_DAY, "bar.*"), F.col("known")
+        stored = draft.read(_MATCHABLE_BARS, partition_values(new, _MATCHABLE_BARS))
+        stored = stored.select(*_SYMBOL_DAY, F.col("fetched").alias("known"))
+        is_later = known.isNull() | (F.col("fetched") > known)
+        later = new.join(stored, _SYMBOL_DAY, "left").where(is_later)
         return upsert_rows(draft, _MATCHABLE_BARS, later)
 
     articles, bars = in_parallel(draft.spark, (remember_articles, remember_bars))
@@ -136,7 +134,7 @@ def merge_news_with_prices(draft: Draft, staged_news: DataFrame, staged_prices:
     days = partition_values(changed, NEWS_WITH_PRICES)
     their_bars = draft.read(_MATCHABLE_BARS, days).join(changed, _SYMBOL_DAY, "left_semi")
     matches = lookup_join(draft.read(_MATCHABLE_ARTICLES, days), their_bars, _SYMBOL_DAY)
-    upsert_rows(draft, NEWS_WITH_PRICES, matches.withColumn("full_date", day_of_key(F.col("date_key"))))
+    upsert_rows(draft, NEWS_WITH_PRICES, dated(matches))
 
 
 def _hits(staged: DataFrame) -> DataFrame:

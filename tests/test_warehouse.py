@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from marketmart.plans.maintenance import merge_small_folders
 from marketmart.plans.setup import create_warehouse, import_tables
 from marketmart.runtime import shared_folder
 from marketmart.schema import DIM_SECURITY, FACT_ECONOMICS, RAW_ECON_DATA, WAREHOUSE_TABLES
@@ -10,7 +11,7 @@ from marketmart.sources.exports import working_copy
 from marketmart.sources.warehouse import GRAIN_SETTING, ConcurrentWriteError, Warehouse
 from marketmart.sources.writes import insert_numbered, update_rows
 from tests.builders import frame, numbered, put, staged_observation
-from tests.compare import tuples
+from tests.compare import assert_same_rows, tuples
 
 pytestmark = pytest.mark.side_by_side
 
@@ -102,3 +103,20 @@ def test_a_working_copy_lies_in_the_shared_folder_and_spares_its_source(spark, w
         draft.replace(FACT_ECONOMICS, draft.read(FACT_ECONOMICS).where("id = 1"))
     assert (copy.read(FACT_ECONOMICS).count(), warehouse.read(FACT_ECONOMICS).count()) == (1, 3)
     assert shared_folder(spark) in copy.root
+
+
+def test_merged_and_abandoned_folders_are_listed_as_unused(spark, warehouse):
+    put(warehouse, FACT_ECONOMICS, FACTS[:2])
+    put(warehouse, FACT_ECONOMICS, FACTS[2:])
+    before = warehouse.current()
+    assert warehouse.unused_folders() == []
+    with pytest.raises(KeyError), warehouse.transaction() as draft:
+        draft.replace(DIM_SECURITY, frame(spark, DIM_SECURITY, [{"symbol": "A"}]))
+        raise KeyError
+    merge_small_folders(warehouse, most_folders=1)
+
+    quiet_year, busy_year, appended = before.folders_of(FACT_ECONOMICS)
+    assert warehouse.current().folders_of(FACT_ECONOMICS)[:-1] == [quiet_year]
+    assert_same_rows(tuples(warehouse.read(FACT_ECONOMICS)), tuples(before.read(FACT_ECONOMICS)))
+    whole = [each.path.rpartition("/")[0] for each in (appended, *draft.folders_of(DIM_SECURITY))]
+    assert warehouse.unused_folders() == sorted([busy_year.path, *whole])
