@@ -40,8 +40,12 @@ def tally_corrections(bars: DataFrame, is_new: Column) -> DataFrame:
         )
         .where("affected")
     )
-    signed = once_per_case(affected, "weight", "base", {1: F.col("new_base"), -1: F.col("old_base")})
-    return _tally(signed.dropna(subset="base").withColumn("return_percent", price_return(close, "base")))
+    signed = once_per_case(
+        affected, "weight", "base", {1: F.col("new_base"), -1: F.col("old_base")}
+    )
+    return _tally(
+        signed.dropna(subset="base").withColumn("return_percent", price_return(close, "base"))
+    )
 
 
 def _tally(returns: DataFrame) -> DataFrame:
@@ -91,7 +95,9 @@ def sector_breadth(moves: DataFrame) -> DataFrame:
     """Each security's `latest_moves`, however stale, rolled up to industry, sector and market."""
     move = F.col("move")
     cap = F.when(F.col("market_cap") > 0, F.col("market_cap").cast("double"))
-    level = F.element_at(F.lit(["industry", "sector", "", "market"]), F.grouping_id().cast("int") + 1)
+    level = F.element_at(
+        F.lit(["industry", "sector", "", "market"]), F.grouping_id().cast("int") + 1
+    )
     return (
         moves.dropna(subset="previous_close")
         .select(
@@ -150,6 +156,7 @@ def calendar_effects(bars: DataFrame) -> DataFrame:
         "quarter": F.quarter(day),
         "year": F.year(day),
     }
+    # The calendar allows 34 groups: 7 weekdays, 12 months, 4 quarters and 11 years.
     groups = ["attribute", "attribute_value"]
     returns = materialize(returns_of(bars).select("security_key", day, move, "volume"))
     cases = once_per_case(returns, *groups, attributes)

@@ -9,7 +9,7 @@ The results are exact either way.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.operators.graph import connected_components, membership_pagerank
@@ -89,7 +89,7 @@ def co_mention_groups(
 
 
 def co_mention_influence(articles: DataFrame, wide: int = WIDE_STORY) -> DataFrame:
-    """The weighted PageRank of every security that shares a story, with its neighbours and weight."""
+    """Each security that shares a story, with its neighbours, weight and weighted PageRank."""
     shared = shared_mentions(mentions(articles))
     ranks = membership_pagerank(shared.withColumnsRenamed({"symbol": "node", "story": "group"}))
     neighbours = links(shared, 1, wide).counts.toDF("symbol", "neighbours")
@@ -131,25 +131,31 @@ def links(shared: DataFrame, least_weight: int, wide: int = WIDE_STORY) -> Links
     ).toDF("leader", "links")
     followers = lookup_join(cohorts, per_leader, ["leader"])
     counts = _link_ends(extra_links, F.lit(1), F.lit(1)).union(followers.select("symbol", "links"))
-    skeleton = extra_links.union(cohort_links.select("a", "b")).union(followers.select("symbol", "leader"))
+    skeleton = extra_links.union(cohort_links.select("a", "b")).union(
+        followers.select("symbol", "leader")
+    )
     return Links(_sum_links(counts), skeleton)
 
 
 def _cohorts(wide_mentions: DataFrame) -> DataFrame:
-    """Each `symbol` in wide stories with its number of `stories`, its cohort's `leader` and `size`."""
+    """Each `symbol` with its number of wide `stories`, and its cohort's `leader` and `size`."""
     # A 128-bit fingerprint stands for a security's set of stories, which is never collected.
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "story")).alias(f"half_{seed}") for seed in (0, 1)]
     signed = wide_mentions.groupBy("symbol").agg(F.count("*").alias("stories"), *halves)
     signature = signed.columns[1:]
-    leaders = signed.groupBy(*signature).agg(F.min("symbol").alias("leader"), F.count("*").alias("size"))
+    leaders = signed.groupBy(*signature).agg(
+        F.min("symbol").alias("leader"), F.count("*").alias("size")
+    )
     return lookup_join(signed, leaders, signature).select("symbol", "stories", "leader", "size")
 
 
 def _cohort_pairs(wide_mentions: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """Cohorts by leader (`a` <= `b`) with their sizes and the wide stories they share as `weight`."""
+    """Pairs of cohorts by leader (`a` <= `b`), with their sizes and their wide `weight`."""
     leaders = cohorts.where(F.col("symbol") == F.col("leader"))
     named = leaders.select("symbol", F.struct("leader", "size").alias("cohort"))
-    memberships = with_group_size(lookup_join(wide_mentions, named, ["symbol"]).select("story", "cohort"), "story")
+    memberships = with_group_size(
+        lookup_join(wide_mentions, named, ["symbol"]).select("story", "cohort"), "story"
+    )
     between = shared_groups(memberships, "story", "cohort").select(
         "a.leader", "b.leader", "a.size", "b.size", "weight"
     )
@@ -158,7 +164,7 @@ def _cohort_pairs(wide_mentions: DataFrame, cohorts: DataFrame) -> DataFrame:
     return between.toDF(*names).union(inside.toDF(*names))
 
 
-def _link_ends(edges: DataFrame, gained_by_a, gained_by_b) -> DataFrame:
+def _link_ends(edges: DataFrame, gained_by_a: Column, gained_by_b: Column) -> DataFrame:
     ends = F.stack(F.lit(2), "a", gained_by_a.cast("bigint"), "b", gained_by_b.cast("bigint"))
     return edges.select(ends.alias("symbol", "links"))
 

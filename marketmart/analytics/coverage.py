@@ -62,7 +62,8 @@ def news_bursts(
 ) -> DataFrame:
     """The days with at least `least` urls and over `factor` times the mean of the `days` before."""
     source, urls = F.col("source_name"), F.col("url_count")
-    before = Window.partitionBy("security_key").orderBy(F.unix_date("full_date")).rangeBetween(-days, -1)
+    history = Window.partitionBy("security_key").orderBy(F.unix_date("full_date"))
+    before = history.rangeBetween(-days, -1)
     bursts = (
         dated(news)
         .groupBy("security_key", "full_date")
@@ -74,7 +75,11 @@ def news_bursts(
         .where((urls >= least) & (urls * days > F.col("earlier") * factor))
     )
     return with_security(bursts, securities).select(
-        "symbol", "full_date", "url_count", "source_count", (F.col("earlier") / days).alias("baseline")
+        "symbol",
+        "full_date",
+        "url_count",
+        "source_count",
+        (F.col("earlier") / days).alias("baseline"),
     )
 
 

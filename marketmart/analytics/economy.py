@@ -55,7 +55,11 @@ def prices_with_macro(
 def year_over_year(observations: DataFrame) -> DataFrame:
     """Each observation against the one in force a year earlier, whatever the series' frequency."""
     current = observations.select(
-        "indicator_key", "series_id", "full_date", "value", F.add_months("full_date", -12).alias("day")
+        "indicator_key",
+        "series_id",
+        "full_date",
+        "value",
+        F.add_months("full_date", -12).alias("day"),
     )
     bases = observations.select(
         "indicator_key",
@@ -66,7 +70,12 @@ def year_over_year(observations: DataFrame) -> DataFrame:
     base = F.col("base_value")
     change = F.try_divide(((F.col("value") - base) * 100).cast("double"), base.cast("double"))
     return asof_join(current, bases, "indicator_key", "day").select(
-        "series_id", "full_date", "value", "base_date", "base_value", (change + 0.0).alias("yoy_percent")
+        "series_id",
+        "full_date",
+        "value",
+        "base_date",
+        "base_value",
+        (change + 0.0).alias("yoy_percent"),
     )
 
 

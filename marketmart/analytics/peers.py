@@ -25,7 +25,9 @@ _RANK_DECIMALS = 6
 # Below this share of the sum of squares, a variance has lost too many digits to be trusted.
 _CANCELLATION = 1e-5
 
-_CANDIDATES = "symbol string, peer_symbol string, shared_days bigint, correlation double, score double"
+_CANDIDATES = (
+    "symbol string, peer_symbol string, shared_days bigint, correlation double, score double"
+)
 
 
 def peer_correlations(bars: DataFrame, k: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -60,7 +62,7 @@ def peer_correlations(bars: DataFrame, k: int = 5, block_size: int = BLOCK_SIZE)
 def _best_in_tile(tile: pd.DataFrame, k: int) -> pd.DataFrame:
     tile = tile.sort_values("symbol")
     symbols, block = tile["symbol"].to_numpy(), tile["block"].to_numpy()
-    if tile[TILE[0]].iat[0] == tile[TILE[1]].iat[0]:
+    if tile["low_block"].iat[0] == tile["high_block"].iat[0]:
         meet_here = ~np.eye(len(tile), dtype=bool)
     else:
         meet_here = block[:, None] != block[None, :]

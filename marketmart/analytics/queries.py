@@ -128,7 +128,7 @@ def news_bursts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def source_coverage(spark: SparkSession, location: str) -> DataFrame:
-    """Per news source and month: how much it published, on how many securities, and on which most."""
+    """Per news source and month: how much it published, on how many securities, on which most."""
     return coverage.source_coverage(Star.at(spark, location).articles)
 
 

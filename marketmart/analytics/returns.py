@@ -7,7 +7,7 @@ therefore holds a few thousand rows at most, however large the table is.
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketmart.functions.dates import on_or_before
@@ -72,11 +72,13 @@ def trailing_performance(
     Both ends are the latest bar on or before their day, and one pass finds them all.
     """
 
-    def latest_bar(day: date):
+    def latest_bar(day: date) -> Column:
         return F.max(F.when(on_or_before(day), F.struct("full_date", "id", "close_price")))
 
     starts = [
-        F.struct(F.lit(days).alias("horizon_days"), latest_bar(as_of - timedelta(days)).alias("start"))
+        F.struct(
+            F.lit(days).alias("horizon_days"), latest_bar(as_of - timedelta(days)).alias("start")
+        )
         for days in horizons
     ]
     start_close, end_close = F.col("start.close_price"), F.col("end.close_price")
@@ -92,7 +94,11 @@ def trailing_performance(
             F.col("start.full_date").alias("start_date"),
             start_close.alias("start_close"),
             end_close.alias("end_close"),
-            rounded_percent_change(end_close, start_close).cast(ROUNDED_RETURN).alias("return_percent"),
+            rounded_percent_change(end_close, start_close).cast(ROUNDED_RETURN).alias(
+                "return_percent"
+            ),
         )
     )
-    return rank_descending(materialize(performance), ["horizon_days"], "return_percent", "market_rank")
+    return rank_descending(
+        materialize(performance), ["horizon_days"], "return_percent", "market_rank"
+    )

@@ -1,8 +1,8 @@
 -- Each month of each series' span with its latest observed month by then.
 WITH grid AS (
     SELECT series_id,
-           CAST(unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)) AS DATE)
-               AS month
+           CAST(unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))
+                AS DATE) AS month
     FROM series_months GROUP BY series_id
 )
 SELECT g.series_id, month AS month_start,

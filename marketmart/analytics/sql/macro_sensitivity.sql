@@ -9,7 +9,7 @@ WITH sectors AS (
       ON p.series_id = m.series_id AND p.month_start + INTERVAL 1 MONTH = m.month_start
 )
 SELECT sector, series_id, count(*) AS month_count,
-       if(min(step) < max(step) AND min(mean_return) < max(mean_return), corr(mean_return, step), NULL)
-           AS correlation
+       if(min(step) < max(step) AND min(mean_return) < max(mean_return),
+          corr(mean_return, step), NULL) AS correlation
 FROM sectors JOIN steps USING (month_start)
 GROUP BY ALL HAVING count(*) >= 6

@@ -2,7 +2,8 @@
 SELECT full_date, if(move > 0, 'gainer', 'loser') AS side,
        CAST(row_number() OVER (PARTITION BY full_date, move > 0 ORDER BY steps DESC, symbol)
             AS INTEGER) AS place,
-       symbol, CAST(sign(cents - previous_cents) * steps * 0.0001 AS DECIMAL(18, 4)) AS return_percent,
+       symbol,
+       CAST(sign(cents - previous_cents) * steps * 0.0001 AS DECIMAL(18, 4)) AS return_percent,
        close_price, volume
 FROM (
     SELECT *, (abs(cents - previous_cents) * 2000000 // previous_cents + 1) // 2 AS steps

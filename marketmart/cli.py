@@ -85,7 +85,9 @@ def _fetch(
     log.info("landed %d responses", web.fetch_feeds(requests, providers, landing).count())
 
 
-def _run(spark: SparkSession, landing: str, warehouse: str, *, strict: bool, dedupe_news: bool) -> None:
+def _run(
+    spark: SparkSession, landing: str, warehouse: str, *, strict: bool, dedupe_news: bool
+) -> None:
     """Take landed responses through staging into the star schema."""
     elt.run_elt(spark, landing, warehouse, strict=strict, dedupe_news=dedupe_news)
 
@@ -114,7 +116,9 @@ def _snapshot(spark: SparkSession, warehouse: str, *, as_of: date) -> None:
         print(folder.path)
 
 
-def _stream(spark: SparkSession, landing: str, warehouse: str, *, as_of: date, minutes: float) -> None:
+def _stream(
+    spark: SparkSession, landing: str, warehouse: str, *, as_of: date, minutes: float
+) -> None:
     """Load responses as they land, and publish the overview page's data after each batch."""
     opened, interval = setup.create_warehouse(spark, warehouse), timedelta(minutes=minutes) or None
     loading.stream_snapshot(opened, landing, as_of=as_of, interval=interval).awaitTermination()
@@ -131,7 +135,9 @@ def _unused(spark: SparkSession, warehouse: str) -> None:
         print(path)
 
 
-def _query(spark: SparkSession, name: str, location: str, *, as_of: date, output: str | None) -> None:
+def _query(
+    spark: SparkSession, name: str, location: str, *, as_of: date, output: str | None
+) -> None:
     """Run a named query. The tables at the location are never changed."""
     query = named_queries()[name]
     dated = {"as_of": as_of or today()} if "as_of" in inspect.signature(query).parameters else {}
@@ -159,14 +165,17 @@ _COMMANDS = (
 
 def _parser() -> argparse.ArgumentParser:
     """A command per function: its positional parameters are arguments, its keywords options."""
-    parser = argparse.ArgumentParser(prog="marketmart", description="A market-data warehouse on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="marketmart", description="A market-data warehouse on Spark."
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
     for function in _COMMANDS:
         command = commands.add_parser(function.__name__.lstrip("_"), help=function.__doc__)
         command.set_defaults(command=function)
         for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
-            flag = f"--{name.replace('_', '-')}" if parameter.kind is parameter.KEYWORD_ONLY else name
+            is_option = parameter.kind is parameter.KEYWORD_ONLY
+            flag = f"--{name.replace('_', '-')}" if is_option else name
             command.add_argument(flag, **_ARGUMENTS[flag])
     return parser
 

@@ -1,7 +1,8 @@
 -- Each watched symbol's 50 newest English mentions in the week up to 2025-03-14.
 WITH tokens AS (
     SELECT corpus_id, title, url, source_name, published_at,
-           unnest(regexp_split_to_array(concat_ws(' ', title, description), '[^A-Za-z0-9.]+')) AS run
+           unnest(regexp_split_to_array(concat_ws(' ', title, description), '[^A-Za-z0-9.]+'))
+               AS run
     FROM news_corpus
     WHERE lang = 'en' AND CAST(published_at AS DATE) BETWEEN DATE '2025-03-07' AND DATE '2025-03-14'
 ), hits AS (
@@ -10,8 +11,8 @@ WITH tokens AS (
     WHERE kind = 'symbol' AND regexp_full_match(member_code, '[ -~]+')
 )
 SELECT symbol,
-       CAST(row_number() OVER (PARTITION BY symbol ORDER BY published_at DESC, corpus_id) AS INTEGER)
-           AS place,
+       CAST(row_number() OVER (PARTITION BY symbol ORDER BY published_at DESC, corpus_id)
+            AS INTEGER) AS place,
        corpus_id, title, url, source_name, published_at
 FROM hits
 QUALIFY place <= 50

@@ -15,7 +15,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def cast_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Exactly the named columns, in order and cast to their types."""
-    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in columns.items()))
+    return rows.selectExpr(
+        *(f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in columns.items())
+    )
 
 
 def is_one_of(column: str, numbers: Iterable[int]) -> Column:

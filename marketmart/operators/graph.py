@@ -34,7 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Small star: a node and all its lower neighbours link to the lowest of them.
         links = write_and_reread(
             lookup_join(links, _lowest_links(links), ["node"])
-            .select(F.when(root == lowest, node).otherwise(root).alias("node"), lowest.alias("root"))
+            .select(
+                F.when(root == lowest, node).otherwise(root).alias("node"), lowest.alias("root")
+            )
             .distinct()
         )
     return links
@@ -46,7 +48,9 @@ def _lowest_links(links: DataFrame) -> DataFrame:
 
 def _forms_stars(links: DataFrame) -> bool:
     """Whether every node links to one root at most, and no root links on."""
-    ends = links.select(F.stack(F.lit(2), "node", F.lit(True), "root", F.lit(False)).alias("end", "up"))
+    ends = links.select(
+        F.stack(F.lit(2), "node", F.lit(True), "root", F.lit(False)).alias("end", "up")
+    )
     outgoing = F.count_if("up")
     unsettled = (outgoing > 1) | ((outgoing == 1) & (F.count("*") > 1))
     return ends.groupBy("end").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

@@ -17,7 +17,8 @@ def exact_median(
     Spark's own `median` gathers a group's distinct values in one task. This narrows a range
     around each middle rank instead. A pass counts the range's rows into `bins` bins and keeps the
     bin that holds the rank, until one value is left. Only counts are shuffled, and a trillion
-    rows take about four passes. `rows` is read in each, so materialize it first.
+    rows take about four passes. `rows` is read in each, so materialize it first. Two ranges per
+    group are broadcast, so the number of groups must be bounded.
     """
     number, low, high, rank = F.col(value), F.col("low"), F.col("high"), F.col("rank")
     rows = rows.select(*groups, value).dropna(subset=value)
@@ -35,7 +36,7 @@ def exact_median(
         if unsettled.isEmpty():
             return union_all(settled).groupBy(*groups).agg(F.avg(low).alias("median"))
         ranges = (
-            rows.join(unsettled, list(groups))
+            rows.join(F.broadcast(unsettled), list(groups))
             .where(number.between(low, high))
             .groupBy(*target, "rank", F.floor((number - low) / (high - low) * bins).alias("bin"))
             .agg(*extent)

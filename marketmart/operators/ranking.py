@@ -1,6 +1,6 @@
 """Picking, ranking and numbering rows without sorting a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFra
     return _pick(rows, keys, F.max_by, order)
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], choose, order: Column) -> DataFrame:
+def _pick(rows: DataFrame, keys: Sequence[str], choose: Callable, order: Column) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in keys))
     return rows.groupBy(*keys).agg(choose(others, order).alias("_row")).select(*keys, "_row.*")
 

@@ -4,7 +4,7 @@ A group's members are hashed into blocks, and a tile is a pair of blocks. Every
 in exactly one tile. A small group is a single tile, while a huge one spreads over many tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.operators.joins import lookup_join
@@ -25,7 +25,8 @@ def tiled(members: DataFrame, member: str, block_size: int = BLOCK_SIZE) -> Data
     return (
         members.withColumn("block", F.pmod(F.xxhash64(member), blocks))
         .withColumn("_partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns(dict(zip(TILE, (F.least("block", "_partner"), F.greatest("block", "_partner")))))
+        .withColumn("low_block", F.least("block", "_partner"))
+        .withColumn("high_block", F.greatest("block", "_partner"))
         .drop("_partner")
     )
 
@@ -41,9 +42,11 @@ def shared_groups(
     tiles = tiled(members, member, block_size)
 
     def side(name: str) -> DataFrame:
-        return tiles.select(group, *TILE, F.col(member).alias(name), F.col("block").alias(f"{name}_in"))
+        return tiles.select(
+            group, *TILE, F.col(member).alias(name), F.col("block").alias(f"{name}_in")
+        )
 
-    meet_here: Column = (F.col("a_in") != F.col("b_in")) | (F.col(TILE[0]) == F.col(TILE[1]))
+    meet_here = (F.col("a_in") != F.col("b_in")) | (F.col("low_block") == F.col("high_block"))
     return (
         side("a")
         .hint("shuffle_hash")

@@ -128,7 +128,9 @@ def refresh_breadth_history(warehouse: Warehouse) -> DataFrame:
         elif newest > covered:
             stored = draft.read(BREADTH_HISTORY)
             corrections = breadth.tally_corrections(bars, F.col("id") > covered)
-            merged = breadth.breadth_from(corrections.unionByName(stored.select(corrections.columns)))
+            merged = breadth.breadth_from(
+                corrections.unionByName(stored.select(corrections.columns))
+            )
             upsert_rows(draft, BREADTH_HISTORY, merged.select(stored.columns).subtract(stored))
         draft.marks[_BREADTH_MARK] = newest
     return draft.read(BREADTH_HISTORY)

@@ -78,7 +78,9 @@ def first_load(spark: SparkSession, location: str) -> DataFrame:
 def _ingest(spark: SparkSession, location: str, feed: Feed, item: str) -> DataFrame:
     warehouse = working_copy(spark, location, [schema.API_RESPONSES])
     staging.stage_responses(warehouse, warehouse.read(schema.API_RESPONSES), [feed])
-    texts = [name for name, kind in feed.staging.columns.items() if kind == "string" and name != item]
+    texts = [
+        name for name, kind in feed.staging.columns.items() if kind == "string" and name != item
+    ]
     return warehouse.read(feed.staging).select("response_id", item, "batch_id", *texts)
 
 
@@ -118,7 +120,9 @@ def transform_all_or_nothing(spark: SparkSession, location: str) -> DataFrame:
             log.warning("attempt %d: %s", attempt, failure)
             rejected, committed = failure.rejected, False
         after = count_tables(warehouse.current(), FACT_TABLES)
-        rows += [(attempt, name, *rejected[name], committed, before[name], after[name]) for name in after]
+        rows += [
+            (attempt, name, *rejected[name], committed, before[name], after[name]) for name in after
+        ]
     columns = {
         "attempt": "int",
         "table_name": "string",
@@ -157,7 +161,9 @@ def load_dim_security(spark: SparkSession, location: str) -> DataFrame:
     """Add the newly staged symbols to the security dimension; return them."""
     with _copy_of_feed(spark, location, PRICES).transaction() as draft:
         added = loads.load_securities(draft).rows
-    return added.select("symbol", "security_key", "company_name", "sector", "industry", "market_cap")
+    return added.select(
+        "symbol", "security_key", "company_name", "sector", "industry", "market_cap"
+    )
 
 
 def load_dim_indicator(spark: SparkSession, location: str) -> DataFrame:
@@ -230,7 +236,9 @@ def update_change_pending_only(spark: SparkSession, location: str) -> DataFrame:
     for name in ("after_first", "after_second"):
         with warehouse.transaction() as draft:
             loads.store_pending_changes(draft)
-        passes.append(warehouse.read(ECON.fact).select(*identity, F.col("change_percent").alias(name)))
+        passes.append(
+            warehouse.read(ECON.fact).select(*identity, F.col("change_percent").alias(name))
+        )
     return passes[0].join(passes[1], identity)
 
 
@@ -266,7 +274,10 @@ def upsert_price_revisions(spark: SparkSession, location: str) -> DataFrame:
     actions = _actions(maintenance.upsert_price_revisions(warehouse), PRICES)
     changed = warehouse.read(PRICES.fact).join(actions, list(PRICES.fact.unique))
     return _coded_facts(warehouse, changed, PRICES).select(
-        *PRICES.member_day, "action", *PRICES.measures, F.col("stored.close_price").alias("old_close")
+        *PRICES.member_day,
+        "action",
+        *PRICES.measures,
+        F.col("stored.close_price").alias("old_close"),
     )
 
 

@@ -104,6 +104,9 @@ def snapshot_records(
     series = panels.price_series(prices).select(F.lit("series").alias("record_type"), "*")
     counts = panels.panel_counts(news, observations).select(F.struct("*")).scalar()
     summary = breadth.withColumn("counts", counts).select(
-        F.lit("summary").alias("record_type"), F.lit("").alias("symbol"), *breadth.columns, "counts.*"
+        F.lit("summary").alias("record_type"),
+        F.lit("").alias("symbol"),
+        *breadth.columns,
+        "counts.*",
     )
     return series.unionByName(summary, allowMissingColumns=True)

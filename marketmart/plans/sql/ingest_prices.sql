@@ -1,5 +1,6 @@
 -- The complete bars of all good price responses.
-SELECT response_id, trade_date, batch_id, request_key AS symbol, bar ->> '$."1. open"' AS open_price,
+SELECT response_id, trade_date, batch_id, request_key AS symbol,
+       bar ->> '$."1. open"' AS open_price,
        bar ->> '$."2. high"' AS high_price, bar ->> '$."3. low"' AS low_price,
        bar ->> '$."4. close"' AS close_price, bar ->> '$."5. volume"' AS volume
 FROM (

@@ -19,7 +19,9 @@ from marketmart.sources.exports import Tables
 def table_counts(tables: Tables, wanted: Iterable[Table]) -> DataFrame:
     """The number of rows of each wanted table."""
     return union_all(
-        tables.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        tables.read(table).agg(
+            F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")
+        )
         for table in wanted
     )
 

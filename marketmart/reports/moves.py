@@ -87,7 +87,9 @@ def market_breadth(moves: DataFrame, *, own_previous_bar: bool = False) -> DataF
     newest = (
         moves.groupBy("latest_date")
         .agg(tally.alias("tally"))
-        .agg(F.sum("tally.securities").alias("all"), F.max_by("tally", "latest_date").alias("tally"))
+        .agg(
+            F.sum("tally.securities").alias("all"), F.max_by("tally", "latest_date").alias("tally")
+        )
         .select("all", "tally.*")
     )
     unchanged = F.col("flat") + F.col("all") - F.col("securities")

@@ -41,7 +41,7 @@ def price_history(
 
 
 def price_series(history: DataFrame) -> DataFrame:
-    """Per symbol, aligned lists of `dates`, `prices` and `volumes`: one point per day, nulls kept."""
+    """Per symbol, aligned lists of `dates`, `prices` and `volumes`: a point per day, nulls kept."""
     points = _points(F.col("close_price").cast("double").alias("price"), F.col("volume"))
     return history.groupBy("symbol").agg(points).select(
         "symbol",
@@ -52,7 +52,7 @@ def price_series(history: DataFrame) -> DataFrame:
 
 
 def volume_series(history: DataFrame) -> DataFrame:
-    """Per symbol, aligned lists of `dates` and `volumes`: one point per day, nulls kept."""
+    """Per symbol, aligned lists of `dates` and `volumes`: a point per day, nulls kept."""
     return history.groupBy("symbol").agg(_points(F.col("volume"))).select(
         "symbol", F.col("points.day").alias("dates"), F.col("points.volume").alias("volumes")
     )
@@ -97,7 +97,9 @@ def recent_observations(
     """
     observations = dated(economics).select("indicator_key", "id", "date_key", "full_date", "value")
     is_recent = in_trailing_window(as_of, days)
-    bases = last_per_key(observations.where(~is_recent), ["indicator_key"], F.struct("date_key", "id"))
+    bases = last_per_key(
+        observations.where(~is_recent), ["indicator_key"], F.struct("date_key", "id")
+    )
     changes = with_changes(observations.where(is_recent).unionByName(bases)).where(is_recent)
     return with_indicator(changes, indicators).select(
         "series_id", "full_date", "indicator_name", "value", "change_percent"
@@ -132,7 +134,9 @@ def indicator_trends(observations: DataFrame, as_of: date, days: int = TREND_DAY
         observations.where(in_trailing_window(as_of, days) & on_or_before(as_of))
         .groupBy("indicator_key", *details)
         .agg(_points(F.col("value").cast("double").alias("reading")))
-        .select(*details, F.col("points.day").alias("dates"), F.col("points.reading").alias("readings"))
+        .select(
+            *details, F.col("points.day").alias("dates"), F.col("points.reading").alias("readings")
+        )
     )
 
 

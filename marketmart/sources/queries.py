@@ -24,7 +24,7 @@ def _default_database(spark: SparkSession) -> Database:
 def copy_through_database(
     spark: SparkSession, location: str, database: Database | None = None, table: str | None = None
 ) -> DataFrame:
-    """Append the staged observations to a database table, a new one by default, and read it back."""
+    """Append the staged observations to a database table, by default a new one; read it back."""
     database = database or _default_database(spark)
     table = table or f"{RAW_ECON_DATA.name}_{uuid.uuid4().hex}"
     staged = open_tables(spark, location).read(RAW_ECON_DATA).select(*RAW_ECON_DATA.columns)

@@ -32,7 +32,9 @@ TIMEOUT_SECONDS = 30
 # Gives a url's HTTP status and body; both are None without a connection.
 Transport = Callable[[str], tuple[int | None, str | None]]
 
-_ANSWER = pa.schema({"http_status": pa.int32(), "fetched_at": pa.timestamp("us"), "body": pa.string()})
+_ANSWER = pa.schema(
+    {"http_status": pa.int32(), "fetched_at": pa.timestamp("us"), "body": pa.string()}
+)
 _REQUEST = ("response_id", "feed", "request_key")
 _RESPONSES_PER_BATCH = 64
 
@@ -94,7 +96,8 @@ def fetch_feeds(
     """Send the requests, land every response as the folder's next batch and return it read back."""
     spark = requests.sparkSession
     files.make_folder(spark, landing)
-    last_id, last_batch = read_landed(spark, landing).agg(F.max("response_id"), F.max("batch_id")).first()
+    landed = read_landed(spark, landing)
+    last_id, last_batch = landed.agg(F.max("response_id"), F.max("batch_id")).first()
     batch = (last_batch or 0) + 1
     numbered = number_rows(requests, "response_id", above=last_id or 0, identity=_REQUEST[1:])
     responses = fetch(numbered, services, get).withColumn("batch_id", F.lit(batch).cast("bigint"))
@@ -117,5 +120,6 @@ def _work_lane(
                 ready_at = time.monotonic() + pause
                 status, body = get(f"{urls[request['feed']]}?{request['query']}&{credential}")
                 answers.append(dict(zip(_ANSWER.names, (status, sent_at, body))))
-            columns = requests.select(_REQUEST).columns + pa.RecordBatch.from_pylist(answers, _ANSWER).columns
+            answered = pa.RecordBatch.from_pylist(answers, _ANSWER)
+            columns = requests.select(_REQUEST).columns + answered.columns
             yield pa.record_batch(columns, names=[*_REQUEST, *_ANSWER.names])

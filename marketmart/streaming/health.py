@@ -30,7 +30,13 @@ FEED_HEALTH = Table(
 _BLOCK_COUNTS = Table(
     "feed_health_blocks",
     "operations",
-    {**_FEED_WINDOW, "status": "string", "block": "bigint", "responses": "bigint", "date_key": "int"},
+    {
+        **_FEED_WINDOW,
+        "status": "string",
+        "block": "bigint",
+        "responses": "bigint",
+        "date_key": "int",
+    },
     unique=(*_FEED_WINDOW, "status", "block"),
     partition_by="date_key",
 )
@@ -48,7 +54,9 @@ def block_counts(responses: DataFrame) -> DataFrame:
         with_status(responses)
         .groupBy("feed", F.window("fetched_at", WINDOW), "status", block)
         .agg(F.bitmap_count(seen).alias("responses"))
-        .withColumns({"window_start": F.col("window.start"), "date_key": date_key(F.col("window.start"))})
+        .withColumns(
+            {"window_start": F.col("window.start"), "date_key": date_key(F.col("window.start"))}
+        )
         .drop("window")
     )
 

@@ -94,7 +94,11 @@ def merge_news_counts(draft: Draft, staged: DataFrame) -> None:
 
 
 def stream_news_with_prices(
-    warehouse: Warehouse, news_landing: str, price_landing: str, *, interval: timedelta | None = None
+    warehouse: Warehouse,
+    news_landing: str,
+    price_landing: str,
+    *,
+    interval: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep `NEWS_WITH_PRICES` current as files of staged search hits and of staged bars land."""
     news, prices = (

@@ -55,7 +55,9 @@ def start_merging(
         with warehouse.transaction() as draft:
             merged = draft.marks.get(mark, -1)
             if number < merged:
-                raise LostProgressError(f"{name} is at micro-batch {number}, its tables at {merged}")
+                raise LostProgressError(
+                    f"{name} is at micro-batch {number}, its tables at {merged}"
+                )
             if number == merged:
                 # Stateful operators upstream commit their state only if the rows are consumed.
                 rows.write.format("noop").mode("append").save()

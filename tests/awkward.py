@@ -100,7 +100,9 @@ def _bars(rng: random.Random, number: int, key: int) -> list[dict]:
 
 
 def _news(rng: random.Random, keys: list[int]) -> list[dict]:
-    days = [*map(key_of, _days(date(2025, 3, 5), 14) + _days(date(2023, 9, 1), 9, 60)), *ODD_KEYS[:3]]
+    days = [
+        *map(key_of, _days(date(2025, 3, 5), 14) + _days(date(2023, 9, 1), 9, 60)), *ODD_KEYS[:3]
+    ]
     return [
         {
             "article_id": str(uuid.UUID(int=rng.getrandbits(128))),
@@ -122,7 +124,9 @@ def _economics(rng: random.Random) -> list[dict]:
         0: (monthly, [None, "4.25", "4.5", "5"]),
         1: (monthly, ["100"]),
         2: (_days(date(2023, 2, 20), 380), [None, "3", "4", "4.0402", "4.005"]),
-        3: (_days(date(2023, 6, 1), 96, 7), ["99999999999.9999", "99999999999.0001", "99999999990"]),
+        3: (
+            _days(date(2023, 6, 1), 96, 7), ["99999999999.9999", "99999999999.0001", "99999999990"]
+        ),
         4: (monthly, ["0", "-2", "-1", "0.0001", "2", "0.0101"]),
         5: (_days(date(2020, 1, 1), 12, 170), ["1", "2"]),
         99: (monthly[:3], ["1"]),
@@ -133,7 +137,9 @@ def _economics(rng: random.Random) -> list[dict]:
             "date_key": date_key,
             "value": rng.choice(values),
             "change_percent": rng.choice([0, 0, 0, 0, None, "1.5"]),
-            "created_at": rng.choice([None, datetime(2024, rng.randint(1, 12), 9, 23), datetime(2040, 1, 1)]),
+            "created_at": rng.choice(
+                [None, datetime(2024, rng.randint(1, 12), 9, 23), datetime(2040, 1, 1)]
+            ),
         }
         for key, (days, values) in histories.items()
         for date_key in (*map(key_of, days), *rng.sample(ODD_KEYS, 2))
@@ -228,7 +234,9 @@ def _body(rng: random.Random, feed: str) -> object:
 
 def _inputs(rng: random.Random) -> dict[str, list[dict]]:
     symbols, series = [*STORED_SYMBOLS[:3], "LATE", "MSFT"], ["DAILY", "UNRATE", "OTHER"]
-    feeds = {"prices": symbols, "news": symbols, "econ": series, "econ_info": series, "News": symbols}
+    feeds = {
+        "prices": symbols, "news": symbols, "econ": series, "econ_info": series, "News": symbols
+    }
     responses = numbered(
         (
             response(
@@ -252,7 +260,9 @@ def _inputs(rng: random.Random) -> dict[str, list[dict]]:
                 "title": rng.choice([None, *mentions]),
                 "description": rng.choice([None, "word " * 3000 + "AAPL", *mentions]),
                 "url": rng.choice([None, "", "u"]),
-                "published_at": rng.choice([None, *(datetime(2025, 3, day) for day in range(6, 16))]),
+                "published_at": rng.choice(
+                    [None, *(datetime(2025, 3, day) for day in range(6, 16))]
+                ),
                 "lang": rng.choice([None, "EN", "de", *["en"] * 9]),
             }
             for _ in range(220)

@@ -162,7 +162,9 @@ class PlainWarehouse:
     def __init__(self, tables: dict[str, list[dict]]):
         tables = defaultdict(list, tables)
         symbols = {row["security_key"]: row["symbol"] for row in tables["dim_security"]}
-        series = {row["indicator_key"]: row["series_id"] for row in tables["dim_economic_indicator"]}
+        series = {
+            row["indicator_key"]: row["series_id"] for row in tables["dim_economic_indicator"]
+        }
         self.staging = {name: list(tables[name]) for name in staged_rows([])}
         self.symbols = set(symbols.values())
         self.urls = {row["url"] for row in tables["fact_news"]}

@@ -109,7 +109,9 @@ def response(feed: str, key: str, body: object, batch: int = 1, **other) -> dict
 
 def price_body(closes: Mapping[str, str]) -> dict:
     """The body of a price response with one flat bar per day."""
-    bars = {day: dict.fromkeys(BAR_FIELDS, close) | {"5. volume": "7"} for day, close in closes.items()}
+    bars = {
+        day: dict.fromkeys(BAR_FIELDS, close) | {"5. volume": "7"} for day, close in closes.items()
+    }
     return {"Time Series (Daily)": bars}
 
 

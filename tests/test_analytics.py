@@ -65,7 +65,9 @@ def test_stories_about_the_whole_market_need_no_pairs(spark):
     symbols = [f"S{number:05d}" for number in range(60_000)]
     articles = articles_of(spark, symbols, [symbols, symbols[:40_000]])
     found = co_mentions.co_mention_groups(articles, securities_of(spark, symbols))
-    assert Counter(tuples(found, "group_size", "link_count")) == {(40_000, 39_999): 40_000, (1, 0): 20_000}
+    assert Counter(tuples(found, "group_size", "link_count")) == {
+        (40_000, 39_999): 40_000, (1, 0): 20_000
+    }
 
 
 @pytest.mark.parametrize("data", DATA)
@@ -101,7 +103,8 @@ def test_return_quantiles_are_close_in_rank(spark, samples, scale):
 def test_news_reach_is_close_to_the_distinct_count(spark, exports, samples, data):
     folder = exports.get(data, str(samples / "sf0.1"))
     urls = defaultdict(list)
-    for sector, day, url in tuples(run_sql(folder, sql_for("articles")), "sector", "full_date", "url"):
+    articles = run_sql(folder, sql_for("articles"))
+    for sector, day, url in tuples(articles, "sector", "full_date", "url"):
         starts = {"day": day, "month": day.replace(day=1), "all": day.replace(2020, 1, 1)}
         for period in starts.items():
             urls["Unknown" if sector is None else sector, *period].append(url)

@@ -9,7 +9,11 @@ from tests.compare import tuples
 def test_a_day_at_the_command_line(spark, tmp_path, capsys):
     landing, root, output = (str(tmp_path / name) for name in ("landing", "warehouse", "output"))
     body = price_body({"2025-03-13": "10", "2025-03-14": "11", "someday": "12"})
-    write_file(tmp_path / "landing/1.parquet", API_RESPONSES, [response("prices", "A", body, response_id=1)])
+    write_file(
+        tmp_path / "landing/1.parquet",
+        API_RESPONSES,
+        [response("prices", "A", body, response_id=1)],
+    )
 
     assert main(["transform", root]) == 1
     assert main(["run", landing, root, "--strict"]) == 1

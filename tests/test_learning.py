@@ -21,7 +21,8 @@ pytestmark = pytest.mark.side_by_side
 
 def test_sentiment_beats_the_commonest_label_and_is_stored(spark, exports, tmp_path):
     warehouse = working_copy(spark, exports["sample"], (FACT_NEWS, NEWS_LABELS))
-    before, labels, path = warehouse.read(FACT_NEWS), warehouse.read(NEWS_LABELS), str(tmp_path / "m")
+    before, labels = warehouse.read(FACT_NEWS), warehouse.read(NEWS_LABELS)
+    path = str(tmp_path / "model")
     run = sentiment.learn_news_sentiment(warehouse, labels, path, DEFAULT_TEST_FROM)
 
     rows = run.articles.join(labels, "article_id").toArrow().to_pandas()
@@ -69,9 +70,13 @@ def test_volume_forecasts_beat_the_baseline_without_looking_ahead(spark, exports
     altered = bars.where("volume >= 0").withColumns(
         {name: F.when(is_later, 7).otherwise(F.col(name)) for name in ("volume", "close_price")}
     )
-    again = forecasts.with_volume_forecast(forecasts.volume_examples(altered), PipelineModel.load(path))
+    again = forecasts.with_volume_forecast(
+        forecasts.volume_examples(altered), PipelineModel.load(path)
+    )
     again = again.join(run.forecasts, ["symbol", "full_date"], "left_semi")
-    both = (each.where("full_date <= '2025-02-20'").drop("actual") for each in (again, run.forecasts))
+    both = (
+        each.where("full_date <= '2025-02-20'").drop("actual") for each in (again, run.forecasts)
+    )
     assert_same_rows(*map(tuples, both))
 
 
@@ -102,7 +107,9 @@ def test_clusters_are_tight_and_every_security_is_in_its_nearest(spark, samples,
         SELECT symbol, avg(ln(close_price)), avg(ln(1 + greatest(volume, 0))), ln(1 + stddev(move))
         FROM ({sql_for("bar_moves")}) GROUP BY symbol HAVING count(*) >= 30
     """
-    assert_same_rows(tuples(found, "symbol", *profiles.FEATURES), tuples(run_sql(samples / scale, features)))
+    assert_same_rows(
+        tuples(found, "symbol", *profiles.FEATURES), tuples(run_sql(samples / scale, features))
+    )
 
     points = np.array(tuples(found, *profiles.FEATURES))
     points = (points - points.mean(0)) / points.std(0)
@@ -127,7 +134,8 @@ def test_few_equal_securities_form_one_cluster(spark, count):
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_risk_factors_are_the_leading_singular_vectors(spark, exports, data):
     returns = run_sql(exports[data], sql_for("bar_returns")).to_pandas()
-    matrix = returns.pivot(index="symbol", columns="full_date", values="move").fillna(0).clip(-20, 20)
+    matrix = returns.pivot(index="symbol", columns="full_date", values="move")
+    matrix = matrix.fillna(0).clip(-20, 20)
     shares = np.linalg.svd(matrix, compute_uv=False)[:3] ** 2 / np.square(matrix.values).sum()
 
     found = queries.learn_risk_factors(spark, exports[data]).toArrow().to_pandas()

@@ -18,7 +18,9 @@ from tests.compare import assert_matches_sql, assert_same_rows, tuples
 
 pytestmark = pytest.mark.side_by_side
 
-ACTIONS = {"security_key": "bigint", "date_key": "int", "split_ratio": "double", "dividend": "double"}
+ACTIONS = {
+    "security_key": "bigint", "date_key": "int", "split_ratio": "double", "dividend": "double"
+}
 
 
 @pytest.mark.parametrize(
@@ -81,8 +83,8 @@ def test_stored_breadth_follows_late_bars_and_revisions(warehouse):
 
 
 def adjusted(warehouse) -> dict[int, list]:
-    closes = {}
-    for key, _, close in sorted(tuples(warehouse.read(PRICES.fact), *PRICES.fact.unique, "adjusted_close")):
+    prices, closes = warehouse.read(PRICES.fact), {}
+    for key, _, close in sorted(tuples(prices, *PRICES.fact.unique, "adjusted_close")):
         closes.setdefault(key, []).append(close)
     return closes
 

@@ -24,14 +24,20 @@ def table(spark, rows, **columns):
 def test_asof_join(spark, forward):
     rng = random.Random(1)
     rows = [(rng.randrange(4), rng.randrange(30)) for _ in range(80)]
-    entries = {(rng.randrange(3), rng.randrange(30)): rng.choice([None, 1, 2, 3]) for _ in range(25)}
-    timeline = table(spark, [(*at, value) for at, value in entries.items()], k="int", t="int", v="int")
+    entries = {
+        (rng.randrange(3), rng.randrange(30)): rng.choice([None, 1, 2, 3]) for _ in range(25)
+    }
+    timeline = table(
+        spark, [(*at, value) for at, value in entries.items()], k="int", t="int", v="int"
+    )
 
     def match(key, time):
         times = [t for k, t in entries if k == key and (t >= time if forward else t <= time)]
         return entries[key, min(times) if forward else max(times)] if times else None
 
-    joined = joins.asof_join(table(spark, rows, k="int", t="int"), timeline, "k", "t", forward=forward)
+    joined = joins.asof_join(
+        table(spark, rows, k="int", t="int"), timeline, "k", "t", forward=forward
+    )
     assert_same_rows(tuples(joined), [(*row, match(*row)) for row in rows])
 
 
@@ -48,7 +54,9 @@ def test_rank_descending_shares_ranks_between_ties(spark):
         (rng.randrange(2), Decimal(rng.randint(-(10**size), 10**size)).scaleb(-4))
         for size in rng.choices([0, 1, 2, 5, 17], k=600)
     ]
-    ranked = ranking.rank_descending(table(spark, rows, g="int", v="decimal(18,4)"), ["g"], "v", "r")
+    ranked = ranking.rank_descending(
+        table(spark, rows, g="int", v="decimal(18,4)"), ["g"], "v", "r"
+    )
     expected = [(g, v, 1 + sum(h == g and w > v for h, w in rows)) for g, v in rows]
     assert_same_rows(tuples(ranked), expected)
 
@@ -94,7 +102,9 @@ def test_connected_components_follow_long_chains(spark):
     chain, star, ring = nodes[:300], nodes[300:340], nodes[340:]
     edges = [*zip(chain, chain[1:]), *((max(star), leaf) for leaf in star)]
     edges += [*zip(ring, ring[1:] + ring[:1]), *zip(ring[1:], ring)]
-    expected = [(node, min(part)) for part in (chain, star, ring) for node in part if node > min(part)]
+    expected = [
+        (node, min(part)) for part in (chain, star, ring) for node in part if node > min(part)
+    ]
     found = graph.connected_components(table(spark, edges, a="int", b="int"))
     assert_same_rows(tuples(found), expected)
 

@@ -24,7 +24,9 @@ READ_ONLY = [
 USES_PYTHON = {"exponential_trend_signals", "peer_correlations"}
 
 # Under these settings no table counts as small, and plans are printed in full.
-AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"
+}
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -84,7 +86,9 @@ def test_facts_and_dimension_are_shuffled_once_each(spark, exports, settings, na
     "name", ["market_breadth", "news_feed_by_symbol", "top_movers", "search_news", "recent_bars"]
 )
 def test_top_rows_are_cut_before_the_shuffle(spark, exports, name):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(QUERIES[name](spark, exports["sample"])))
+    assert re.search(
+        r"WindowGroupLimit .* Partial", plan_of(QUERIES[name](spark, exports["sample"]))
+    )
 
 
 def test_staged_text_is_parsed_once_and_combined_before_the_shuffle(spark, exports):

@@ -61,7 +61,9 @@ def test_a_snapshot_is_plain_json_and_replaces_the_one_before(warehouse):
     put(warehouse, FACT_PRICES, price_rows({"A": [10, 11]}))
     publish_snapshot(warehouse, date(2024, 1, 2))
     (folder,) = warehouse.current().folders_of(SNAPSHOT_RECORDS)
-    lines = [line for part in Path(urlsplit(folder.path).path).glob("*.json") for line in part.open()]
+    lines = [
+        line for part in Path(urlsplit(folder.path).path).glob("*.json") for line in part.open()
+    ]
     records = {record["record_type"]: record for record in map(json.loads, lines)}
     assert records["series"]["prices"] == [10, 11] and records["series"]["volumes"] == [None, None]
     assert records["summary"]["avg_gain"] == 10

@@ -64,7 +64,9 @@ def test_shuffled_deliveries_and_crashes_do_not_matter(
 
     for part in range(3):
         for table in inputs:
-            write_file(tmp_path / table.name / f"{part}.parquet", table, tables[table.name][part::3])
+            write_file(
+                tmp_path / table.name / f"{part}.parquet", table, tables[table.name][part::3]
+            )
         if part < 2:
             expect_death(stream(DyingWarehouse(warehouse, after_commit=bool(part)), *landings))
         stream(warehouse, *landings).awaitTermination()
@@ -108,7 +110,9 @@ def test_a_load_that_died_after_staging_is_finished_on_restart(warehouse, tmp_pa
 def test_a_running_stream_keeps_the_snapshot_current(spark, warehouse, tmp_path):
     landing, as_of = tmp_path / "in", date(2025, 3, 14)
     landing.mkdir()
-    query = loading.stream_snapshot(warehouse, str(landing), as_of=as_of, interval=timedelta(seconds=0.2))
+    query = loading.stream_snapshot(
+        warehouse, str(landing), as_of=as_of, interval=timedelta(seconds=0.2)
+    )
     try:
         assert tuples(warehouse.read(SNAPSHOT_RECORDS), "total_securities") == [(0,)]
         for batch, closes in enumerate([{"2025-03-13": "10"}, {"2025-03-14": "11"}]):

@@ -40,7 +40,8 @@ def test_a_failed_transaction_leaves_no_trace(spark, warehouse):
         draft.append(DIM_SECURITY, frame(spark, DIM_SECURITY, [{"security_key": 1, "symbol": "A"}]))
         draft.replace(FACT_ECONOMICS, draft.read(FACT_ECONOMICS).where("id = 1"))
         draft.marks["note"] = 1
-        assert (draft.read(FACT_ECONOMICS).count(), warehouse.read(FACT_ECONOMICS).count()) == (1, 3)
+        assert draft.read(FACT_ECONOMICS).count() == 1
+        assert warehouse.read(FACT_ECONOMICS).count() == 3
         raise KeyError
     assert (warehouse.read(DIM_SECURITY).count(), warehouse.read(FACT_ECONOMICS).count()) == (0, 3)
     assert "note" not in warehouse.current().marks
