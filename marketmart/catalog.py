@@ -11,6 +11,7 @@ _PACKAGES = (
     "analytics",
     "quality",
     "ingest",
+    "model",
     "plans",
     "sources",
     "learning",

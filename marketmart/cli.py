@@ -13,13 +13,12 @@ from pyspark.sql import SparkSession
 
 from marketmart.catalog import named_queries
 from marketmart.functions.dates import today
-from marketmart.ingest.requests import failed_requests, feed_requests
-from marketmart.plans import backlog, elt, maintenance, setup, snapshot, transform
+from marketmart.plans import backlog, elt, extract, maintenance, setup, snapshot, transform
 from marketmart.runtime import build_session
-from marketmart.schema import STAGING_TABLES, STAR_TABLES, WATCHLIST
+from marketmart.schema import IMPORTED_TABLES, INPUT_TABLES
 from marketmart.sources import web
 from marketmart.sources.exports import open_tables
-from marketmart.sources.landing import read_landed
+from marketmart.sources.jdbc import Database
 from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming import loading
 
@@ -35,16 +34,21 @@ MAINTENANCE_JOBS = {
     "adjusted-close": maintenance.backfill_adjusted_close,
 }
 
+_INPUTS = {table.name: table for table in INPUT_TABLES}
+
 _ARGUMENTS = {
     "warehouse": {"help": "the warehouse's root folder"},
     "landing": {"help": "the folder in which responses land"},
     "location": {"help": "a warehouse's root folder, or an export"},
-    "watchlist": {"help": "a Parquet table of member_code and kind"},
+    "table": {"choices": list(_INPUTS)},
+    "path": {"help": "a Parquet file or folder"},
     "services": {"type": Path, "help": "a JSON file that describes the feed providers"},
     "name": {"help": "the query's name; see the list command"},
     "job": {"choices": list(MAINTENANCE_JOBS)},
-    "--import-from": {"metavar": "LOCATION", "help": "an export or warehouse to copy data from"},
+    "--import-from": {"metavar": "LOCATION", "help": "an export, a warehouse or a JDBC url"},
     "--as-of": {"type": date.fromisoformat, "help": "the reporting day; today by default"},
+    "--incremental": {"action": "store_true", "help": "ask only for days that are not stored"},
+    "--landing-format": {"default": "parquet", "help": "the landed files' format, such as json"},
     "--retry": {"action": "store_true", "help": "ask only for what failed last time"},
     "--strict": {"action": "store_true", "help": "load nothing if any row is bad or in conflict"},
     "--dedupe-news": {"action": "store_true", "help": "load an article once per url and symbol"},
@@ -64,32 +68,53 @@ def _opened(spark: SparkSession, root: str) -> Warehouse:
 def _setup(spark: SparkSession, warehouse: str, *, import_from: str | None) -> None:
     """Create the warehouse's tables, and import existing data into the empty ones."""
     created = setup.create_warehouse(spark, warehouse)
-    if import_from:
+    if import_from and import_from.startswith("jdbc:"):
+        log.info("rows: %s", setup.import_database(created, Database(import_from)))
+    elif import_from:
         source = open_tables(spark, import_from)
-        sources = {table: source.read(table) for table in (*STAGING_TABLES, *STAR_TABLES)}
+        sources = {table: source.read(table) for table in IMPORTED_TABLES}
         log.info("rows: %s", setup.import_tables(created, sources))
 
 
+def _link(spark: SparkSession, table: str, path: str, warehouse: str) -> None:
+    """Point one of the warehouse's input tables at Parquet files that are maintained elsewhere."""
+    setup.link_input(_opened(spark, warehouse), _INPUTS[table], path)
+
+
 def _fetch(
-    spark: SparkSession, watchlist: str, services: Path, landing: str, *, as_of: date, retry: bool
+    spark: SparkSession,
+    services: Path,
+    landing: str,
+    warehouse: str,
+    *,
+    as_of: date | None,
+    incremental: bool,
+    retry: bool,
 ) -> None:
-    """Request every feed for every watched member, and land the responses as one batch."""
+    """Request every feed for the warehouse's watchlist, and land the responses as one batch."""
     providers = [
         web.Service(api_keys=os.environ[entry.pop("api_keys_variable")].split(","), **entry)
         for entry in json.loads(services.read_text())
     ]
-    requests = feed_requests(read_landed(spark, watchlist, WATCHLIST), as_of or today())
-    if retry:
-        failed = failed_requests(read_landed(spark, landing))
-        requests = requests.join(failed, ["feed", "request_key"], "left_semi")
-    log.info("landed %d responses", web.fetch_feeds(requests, providers, landing).count())
+    opened, day = _opened(spark, warehouse), as_of or today()
+    landed = extract.fetch_batch(
+        opened, providers, landing, day, incremental=incremental, retry=retry
+    )
+    log.info("landed %d responses", landed.count())
 
 
 def _run(
-    spark: SparkSession, landing: str, warehouse: str, *, strict: bool, dedupe_news: bool
+    spark: SparkSession,
+    landing: str,
+    warehouse: str,
+    *,
+    landing_format: str,
+    strict: bool,
+    dedupe_news: bool,
 ) -> None:
     """Take landed responses through staging into the star schema."""
-    elt.run_elt(spark, landing, warehouse, strict=strict, dedupe_news=dedupe_news)
+    options = {"landing_format": landing_format, "strict": strict, "dedupe_news": dedupe_news}
+    elt.run_elt(spark, landing, warehouse, **options)
 
 
 def _transform(spark: SparkSession, warehouse: str, *, strict: bool, dedupe_news: bool) -> None:
@@ -108,7 +133,7 @@ def _backlog(spark: SparkSession, warehouse: str) -> None:
     log.info("finished batches: %s", backlog.load_backlog(_opened(spark, warehouse)))
 
 
-def _snapshot(spark: SparkSession, warehouse: str, *, as_of: date) -> None:
+def _snapshot(spark: SparkSession, warehouse: str, *, as_of: date | None) -> None:
     """Publish the overview page's data, and print the folder of its JSON records."""
     opened = _opened(spark, warehouse)
     snapshot.publish_snapshot(opened, as_of or today())
@@ -117,7 +142,7 @@ def _snapshot(spark: SparkSession, warehouse: str, *, as_of: date) -> None:
 
 
 def _stream(
-    spark: SparkSession, landing: str, warehouse: str, *, as_of: date, minutes: float
+    spark: SparkSession, landing: str, warehouse: str, *, as_of: date | None, minutes: float
 ) -> None:
     """Load responses as they land, and publish the overview page's data after each batch."""
     opened, interval = setup.create_warehouse(spark, warehouse), timedelta(minutes=minutes) or None
@@ -136,7 +161,7 @@ def _unused(spark: SparkSession, warehouse: str) -> None:
 
 
 def _query(
-    spark: SparkSession, name: str, location: str, *, as_of: date, output: str | None
+    spark: SparkSession, name: str, location: str, *, as_of: date | None, output: str | None
 ) -> None:
     """Run a named query. The tables at the location are never changed."""
     query = named_queries()[name]

@@ -44,16 +44,7 @@ def plan_incremental_fetch(
 ) -> DataFrame:
     """How fresh each watched feed is, and from which day the next run needs to fetch."""
     tables = open_tables(spark, location)
-    return union_all(
-        watchlist.plan_fetch(
-            watchlist.listed_members(tables.read(WATCHLIST), feed.kind),
-            tables.read(feed.fact),
-            tables.read(feed.dimension),
-            feed,
-            as_of,
-        )
-        for feed in FEEDS
-    )
+    return watchlist.plan_fetch(tables.read(WATCHLIST), tables, as_of)
 
 
 def observation_range(spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

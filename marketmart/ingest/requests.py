@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketmart.ingest.responses import HTTP_ERROR, MALFORMED, RATE_LIMITED, classify_responses
 from marketmart.ingest.selection import (
+    COMPACT_BARS,
     OBSERVATION_DAYS,
     SEARCH_DAYS,
     SEARCH_LANGUAGE,
@@ -15,54 +16,63 @@ from marketmart.ingest.selection import (
 )
 from marketmart.ingest.watchlist import watched_members
 from marketmart.model.feeds import ECON, NEWS, PRICES, SERIES_INFO
-from marketmart.operators.frames import once_per_case, union_all
+from marketmart.operators.frames import union_all
 
 # The failures that asking again may cure. The others mean that the feed has nothing to give.
 PASSING_FAILURES = (HTTP_ERROR, MALFORMED, RATE_LIMITED)
 
 
-def feed_requests(watchlist: DataFrame, as_of: date) -> DataFrame:
-    """Prices and news for each watched symbol; title and observations for each watched series."""
+def feed_requests(watchlist: DataFrame, as_of: date, plan: DataFrame | None = None) -> DataFrame:
+    """Prices and news for each watched symbol; title and observations for each watched series.
+
+    Requests cover each feed's usual window, which also brings in revisions. With the `plan` of
+    `watchlist.plan_fetch` they start at its `fetch_from` instead, however far back that is.
+    """
+    feeds = {PRICES.kind: [PRICES.name, NEWS.name], ECON.kind: [SERIES_INFO, ECON.name]}
+    requests = union_all(
+        watched_members(watchlist, kind).withColumn("feed", F.explode(F.lit(names)))
+        for kind, names in feeds.items()
+    )
+    start = F.lit(None).cast("date")
+    if plan is not None:
+        requests, start = requests.join(plan, ["feed", "member_code"], "left"), F.col("fetch_from")
     code = F.col("member_code")
-    # The parameters that the feeds expect, by the kind of member and the feed.
-    parameters = {
-        PRICES.kind: {
-            PRICES.name: {"function": "TIME_SERIES_DAILY", "symbol": code, "outputsize": "compact"},
-            NEWS.name: {
-                "q": code,
-                "from": as_of - timedelta(SEARCH_DAYS),
-                "to": as_of,
-                "language": SEARCH_LANGUAGE,
-                "sortBy": "publishedAt",
-                "pageSize": SEARCH_RESULTS,
-            },
+    queries = (
+        F.when(F.col("feed") == feed, _query_string(parameters))
+        for feed, parameters in _parameters(code, start, as_of).items()
+    )
+    return requests.select("feed", code.alias("request_key"), F.coalesce(*queries).alias("query"))
+
+
+def _parameters(code: Column, start: Column, as_of: date) -> dict[str, dict[str, object]]:
+    """The query parameters that each feed expects."""
+    outruns_compact = F.datediff(F.lit(as_of), start) >= COMPACT_BARS
+    return {
+        PRICES.name: {
+            "function": "TIME_SERIES_DAILY",
+            "symbol": code,
+            "outputsize": F.when(outruns_compact, "full").otherwise("compact"),
+        },
+        NEWS.name: {
+            "q": code,
+            "from": F.coalesce(start, F.lit(as_of - timedelta(SEARCH_DAYS))),
+            "to": as_of,
+            "language": SEARCH_LANGUAGE,
+            "sortBy": "publishedAt",
+            "pageSize": SEARCH_RESULTS,
         },
-        ECON.kind: {
-            SERIES_INFO: {"series_id": code, "file_type": "json"},
-            ECON.name: {
-                "series_id": code,
-                "file_type": "json",
-                "observation_start": as_of - timedelta(OBSERVATION_DAYS),
-                "observation_end": as_of,
-            },
+        SERIES_INFO: {"series_id": code, "file_type": "json"},
+        ECON.name: {
+            "series_id": code,
+            "file_type": "json",
+            "observation_start": F.coalesce(start, F.lit(as_of - timedelta(OBSERVATION_DAYS))),
+            "observation_end": as_of,
         },
     }
-    return union_all(
-        once_per_case(
-            watched_members(watchlist, kind),
-            "feed",
-            "query",
-            {feed: _query_string(values) for feed, values in feeds.items()},
-        )
-        for kind, feeds in parameters.items()
-    ).select("feed", code.alias("request_key"), "query")
 
 
 def failed_requests(responses: DataFrame) -> DataFrame:
-    """The feeds and keys whose last response failed in a way that is worth a retry.
-
-    Semi-join `feed_requests` to this to ask only for those again.
-    """
+    """The feeds and keys whose last response failed in a way that is worth a retry."""
     last = F.max(F.struct("batch_id", "response_id", "status"))
     return (
         classify_responses(responses)
@@ -73,6 +83,17 @@ def failed_requests(responses: DataFrame) -> DataFrame:
     )
 
 
+def only_retries(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The requests that are among the `failed_requests`.
+
+    Observations are staged only with a title from their own batch, so the two go out together.
+    """
+    feed, series_feeds = F.col("feed"), [SERIES_INFO, ECON.name]
+    needed = F.when(feed.isin(series_feeds), F.lit(series_feeds)).otherwise(F.array(feed))
+    failed = failed_requests(responses).select(F.explode(needed).alias("feed"), "request_key")
+    return requests.join(failed, ["feed", "request_key"], "left_semi")
+
+
 def _query_string(parameters: Mapping[str, object]) -> Column:
     pairs = (
         F.concat(F.lit(f"{name}="), F.url_encode(F.lit(value).cast("string")))

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from marketmart.functions.dates import on_or_before
 from marketmart.ingest.selection import OBSERVATION_DAYS, SEARCH_DAYS
 from marketmart.model.facts import with_member_codes
-from marketmart.model.feeds import ECON, NEWS, Feed
+from marketmart.model.feeds import ECON, FEEDS, NEWS, Feed
 from marketmart.model.star import dated
-from marketmart.operators.frames import literal_frame
+from marketmart.operators.frames import literal_frame, union_all
 from marketmart.operators.joins import lookup_join
 from marketmart.schema import WATCHLIST
+from marketmart.sources.exports import Tables
 
 # The members that are followed when the watchlist names none of their kind.
 DEFAULT_MEMBERS = {
@@ -45,13 +46,18 @@ def filter_watchlist(staged: DataFrame, watchlist: DataFrame, feed: Feed) -> Dat
     return lookup_join(coded, watched_members(watchlist, feed.kind), ["member_code"], "left_semi")
 
 
-def plan_fetch(
-    wanted: DataFrame, facts: DataFrame, members: DataFrame, feed: Feed, as_of: date
-) -> DataFrame:
-    """For each wanted `member_code`: its latest stored day, and the day to fetch from.
+def plan_fetch(watchlist: DataFrame, tables: Tables, as_of: date) -> DataFrame:
+    """For each feed and listed member: its latest stored day, and the day to fetch from.
 
     News is fetched from its latest day again, because more may have appeared that day.
     """
+    return union_all(
+        _plan_feed(listed_members(watchlist, feed.kind), tables, feed, as_of) for feed in FEEDS
+    )
+
+
+def _plan_feed(wanted: DataFrame, tables: Tables, feed: Feed, as_of: date) -> DataFrame:
+    facts, members = tables.read(feed.fact), tables.read(feed.dimension)
     latest = F.max("full_date").alias("full_date")
     per_key = dated(facts).where(on_or_before(as_of)).groupBy(feed.member_key).agg(latest)
     per_code = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketmart import schema
 from marketmart.functions.dates import day_of_key, keyed_in_calendar
 from marketmart.model.dimensions import UNKNOWN
+from marketmart.operators.joins import lookup_join
 from marketmart.sources.exports import Tables, open_tables
 
 
@@ -28,7 +29,10 @@ def priced(prices: DataFrame) -> DataFrame:
 
 
 def with_security(rows: DataFrame, securities: DataFrame) -> DataFrame:
-    """Rows with the details of their `security_key`. Rows without a security drop out."""
+    """Rows with the details of their `security_key`. Rows without a security drop out.
+
+    This is for rows that are bounded per security. Its shuffle also serves their windows.
+    """
     return rows.join(securities.drop("created_at"), "security_key")
 
 
@@ -80,8 +84,8 @@ class Star:
 
     @property
     def articles(self) -> DataFrame:
-        """News facts with their date and their security."""
-        return with_security(dated(self.news), self.securities)
+        """News facts with their date and their security. One security may have most of them."""
+        return lookup_join(dated(self.news), self.securities.drop("created_at"), ["security_key"])
 
     @property
     def observations(self) -> DataFrame:

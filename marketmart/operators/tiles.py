@@ -47,9 +47,10 @@ def shared_groups(
         )
 
     meet_here = (F.col("a_in") != F.col("b_in")) | (F.col("low_block") == F.col("high_block"))
+    # Size estimates miss the repetition of members over tiles, so neither side may be broadcast.
     return (
         side("a")
-        .hint("shuffle_hash")
+        .hint("merge")
         .join(side("b"), [group, *TILE])
         .where((F.col("a") < F.col("b")) & meet_here)
         .groupBy("a", "b")

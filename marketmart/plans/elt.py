@@ -1,13 +1,14 @@
 """The main job: landed responses go through staging into the star schema."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.plans.setup import create_warehouse
 from marketmart.plans.staging import stage_responses
 from marketmart.plans.transform import TransformReport, transform_staging
+from marketmart.schema import API_RESPONSES
 from marketmart.sources.landing import read_landed
 from marketmart.sources.warehouse import Warehouse
 
@@ -33,8 +34,18 @@ def load_responses(
 
 
 def run_elt(
-    spark: SparkSession, landing: str, root: str, *, strict: bool = False, dedupe_news: bool = False
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    *,
+    landing_format: str = "parquet",
+    strict: bool = False,
+    dedupe_news: bool = False,
 ) -> RunReport:
-    """Load a landing folder into the warehouse at `root`, which is created if need be."""
-    warehouse, responses = create_warehouse(spark, root), read_landed(spark, landing)
+    """Load a landing folder into the warehouse at `root`, which is created if need be.
+
+    Responses may land in any file format of Spark's, such as JSON lines.
+    """
+    responses = read_landed(spark, landing, replace(API_RESPONSES, format=landing_format))
+    warehouse = create_warehouse(spark, root)
     return load_responses(warehouse, responses, strict=strict, dedupe_news=dedupe_news)

@@ -14,10 +14,15 @@ from marketmart.sources.warehouse import Draft, Version
 _FINISHED = "finished_batches"
 
 
+def staged_batches(version: Version) -> set[int]:
+    """The ids of all batches in staging."""
+    lookups = (partial(version.batches, table) for table in STAGING_TABLES)
+    return set().union(*in_parallel(version.spark, lookups))
+
+
 def open_batches(version: Version) -> list[int]:
     """The staged batches that no load has finished, ascending."""
-    staged = in_parallel(version.spark, (partial(version.batches, each) for each in STAGING_TABLES))
-    return sorted(set().union(*staged).difference(version.marks.get(_FINISHED, [])))
+    return sorted(staged_batches(version).difference(version.marks.get(_FINISHED, [])))
 
 
 def finish_batches(draft: Draft, batches: Iterable[int]) -> None:

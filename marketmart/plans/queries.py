@@ -18,15 +18,13 @@ from marketmart.model.star import Star
 from marketmart.operators.frames import literal_frame, once_per_case, union_all
 from marketmart.plans import backlog, elt, loads, maintenance, setup, snapshot, staging, transform
 from marketmart.quality.accounts import count_tables, fact_totals
-from marketmart.schema import FACT_TABLES, STAGING_TABLES, STAR_TABLES
+from marketmart.schema import FACT_TABLES, IMPORTED_TABLES, STAGING_TABLES, STAR_TABLES
 from marketmart.settings import CALENDAR_END, CALENDAR_START, DEFAULT_AS_OF
 from marketmart.sources.exports import Export, open_tables, working_copy
 from marketmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_STORED_TABLES = (*STAGING_TABLES, *STAR_TABLES)
-
 
 def _copy_of_feed(spark: SparkSession, location: str, feed: Feed) -> Warehouse:
     return working_copy(spark, location, (feed.staging, feed.dimension, feed.fact))
@@ -41,7 +39,7 @@ def create_warehouse(spark: SparkSession, location: str) -> DataFrame:
     source, root = open_tables(spark, location), working_copy(spark, location).root
     for _ in range(2):
         warehouse = setup.create_warehouse(spark, root)
-        setup.import_tables(warehouse, {table: source.read(table) for table in _STORED_TABLES})
+        setup.import_tables(warehouse, {table: source.read(table) for table in IMPORTED_TABLES})
     version, profiles = warehouse.current(), []
     for table in schema.WAREHOUSE_TABLES:
         filled = (F.count(name).alias(name) for name in table.columns)
@@ -67,7 +65,7 @@ def _run_elt(spark: SparkSession, export: str, stored: Sequence[schema.Table]) -
 
 def run_elt(spark: SparkSession, location: str) -> DataFrame:
     """Take an export's responses through staging into its star schema; return control totals."""
-    return _run_elt(spark, location, _STORED_TABLES)
+    return _run_elt(spark, location, IMPORTED_TABLES)
 
 
 def first_load(spark: SparkSession, location: str) -> DataFrame:
@@ -101,7 +99,7 @@ def ingest_indicators(spark: SparkSession, location: str) -> DataFrame:
 
 def transform_staging(spark: SparkSession, location: str) -> DataFrame:
     """Move everything staged into the star schema in one run; return control totals."""
-    warehouse = working_copy(spark, location, _STORED_TABLES)
+    warehouse = working_copy(spark, location, IMPORTED_TABLES)
     transform.transform_staging(warehouse)
     return fact_totals(warehouse.current())
 
@@ -110,7 +108,7 @@ def transform_all_or_nothing(spark: SparkSession, location: str) -> DataFrame:
     """Try a strict transform on staging as it is, and again with its dirty rows quarantined."""
     rows = []
     for attempt, repaired in ((1, False), (2, True)):
-        warehouse = working_copy(spark, location, _STORED_TABLES)
+        warehouse = working_copy(spark, location, IMPORTED_TABLES)
         before = count_tables(warehouse.current(), FACT_TABLES)
         if repaired:
             transform.quarantine_staging(warehouse, conflicts=True)
@@ -137,7 +135,7 @@ def transform_all_or_nothing(spark: SparkSession, location: str) -> DataFrame:
 
 def resume_scheduled_loads(spark: SparkSession, location: str) -> DataFrame:
     """Load run after run, stopping once after a run's facts and restarting; return the load log."""
-    warehouse = working_copy(spark, location, _STORED_TABLES)
+    warehouse = working_copy(spark, location, IMPORTED_TABLES)
     for progress in backlog.backlog_phases(warehouse):
         if progress.phase == backlog.FACTS:
             break

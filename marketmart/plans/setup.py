@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from marketmart.quality.accounts import count_tables
 from marketmart.runtime import in_parallel
-from marketmart.schema import WAREHOUSE_TABLES, Table
-from marketmart.sources.warehouse import Draft, Warehouse
+from marketmart.schema import IMPORTED_TABLES, WAREHOUSE_TABLES, Table
+from marketmart.sources import files
+from marketmart.sources.jdbc import Database, read_jdbc
+from marketmart.sources.warehouse import Draft, Folder, Warehouse
 from marketmart.sources.writes import insert_rows
 
 
@@ -26,6 +28,12 @@ def create_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return warehouse
 
 
+def link_input(warehouse: Warehouse, table: Table, path: str) -> None:
+    """Have an input table, such as the watchlist, read from files that are maintained elsewhere."""
+    with warehouse.transaction() as draft:
+        draft.folders[table.name] = [Folder(files.qualified(warehouse.spark, path))]
+
+
 def import_tables(warehouse: Warehouse, sources: Mapping[Table, DataFrame]) -> dict[str, int]:
     """Copy rows unchanged into tables that are still empty, and return the tables' sizes.
 
@@ -37,6 +45,15 @@ def import_tables(warehouse: Warehouse, sources: Mapping[Table, DataFrame]) -> d
     return count_tables(draft, sources)
 
 
+def import_database(warehouse: Warehouse, database: Database) -> dict[str, int]:
+    """`import_tables` from a database with the same tables in `staging` and `analytics` schemas."""
+    sources = {
+        table: read_jdbc(warehouse.spark, database, f"{table.layer}.{table.name}", table.columns)
+        for table in IMPORTED_TABLES
+    }
+    return import_tables(warehouse, sources)
+
+
 def _copy(draft: Draft, table: Table, rows: DataFrame) -> None:
     absent = {name: F.lit(None) for name in table.bookkeeping if name not in rows.columns}
     written, expected = insert_rows(draft, table, rows.withColumns(absent)).count, rows.count()

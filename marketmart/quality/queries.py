@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketmart.model.star import Star
 from marketmart.operators.frames import union_all
 from marketmart.quality import accounts, bars, constraints
-from marketmart.schema import FACT_TABLES, RAW_STOCK_PRICES, STAGING_TABLES, STAR_TABLES
+from marketmart.schema import FACT_TABLES, IMPORTED_TABLES, RAW_STOCK_PRICES, STAGING_TABLES
 from marketmart.sources.exports import open_tables
 
 
@@ -13,8 +13,7 @@ def check_constraints(spark: SparkSession, location: str) -> DataFrame:
     """The violations of required columns, keys and foreign keys in staging and the star schema."""
     tables = open_tables(spark, location)
     return union_all(
-        constraints.violations(tables.read(table), table, tables)
-        for table in (*STAGING_TABLES, *STAR_TABLES)
+        constraints.violations(tables.read(table), table, tables) for table in IMPORTED_TABLES
     )
 
 

@@ -278,4 +278,6 @@ STAGING_TABLES = (RAW_STOCK_PRICES, RAW_NEWS_ARTICLES, RAW_ECON_DATA)
 MEMBER_TABLES = (DIM_SECURITY, DIM_INDICATOR)
 FACT_TABLES = (FACT_PRICES, FACT_NEWS, FACT_ECONOMICS)
 STAR_TABLES = (*MEMBER_TABLES, *FACT_TABLES)
+# The calendar is generated, so it is the one table that is never imported.
+IMPORTED_TABLES = (*STAGING_TABLES, *STAR_TABLES)
 WAREHOUSE_TABLES = (*STAGING_TABLES, DIM_DATE, *STAR_TABLES)

@@ -1,4 +1,4 @@
-"""Landing folders: where Parquet files of responses or staged rows are delivered."""
+"""Landing folders: where files of responses or of staged rows are delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,7 @@ def read_landed(
     spark: SparkSession, paths: str | list[str], table: Table = API_RESPONSES
 ) -> DataFrame:
     """Everything delivered to a folder so far, or some files, under the table's declared schema."""
-    return spark.read.load(paths, "parquet", table.ddl, recursiveFileLookup=True)
+    return spark.read.load(paths, table.format, table.ddl, recursiveFileLookup=True)
 
 
 def stream_landed(spark: SparkSession, folder: str, table: Table = API_RESPONSES) -> DataFrame:
@@ -19,5 +19,5 @@ def stream_landed(spark: SparkSession, folder: str, table: Table = API_RESPONSES
         .option("recursiveFileLookup", True)
         # By default a file is skipped if it is a week older than the newest one.
         .option("maxFileAge", "36500d")
-        .parquet(folder)
+        .load(folder, table.format)
     )

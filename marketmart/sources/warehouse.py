@@ -81,7 +81,7 @@ class Version:
         if not folders:
             return literal_frame(self.spark, table.stored_columns)
         paths = [folder.path for folder in folders]
-        return self.spark.read.schema(table.ddl).format(table.format).load(paths)
+        return self.spark.read.load(paths, table.format, table.ddl, recursiveFileLookup=True)
 
 
 class Draft(Version):
@@ -95,8 +95,9 @@ class Draft(Version):
         self._published = self._as_json()
 
     def create(self, table: Table) -> None:
-        """Add an empty table, unless it exists."""
+        """Add an empty table, unless it exists, and record its schema for outside readers."""
         files.make_folder(self.spark, self._home(table))
+        self.marks.setdefault(f"schema.{table.name}", table.ddl)
         self.folders.setdefault(table.name, [])
 
     def attach(self, table: Table, folders: list[Folder]) -> None:

@@ -91,14 +91,22 @@ def fetch(requests: DataFrame, services: Sequence[Service], get: Transport = htt
 
 
 def fetch_feeds(
-    requests: DataFrame, services: Sequence[Service], landing: str, get: Transport = http_get
+    requests: DataFrame,
+    services: Sequence[Service],
+    landing: str,
+    get: Transport = http_get,
+    *,
+    after_batch: int = 0,
 ) -> DataFrame:
-    """Send the requests, land every response as the folder's next batch and return it read back."""
+    """Send the requests, land every response as one new batch and return it read back.
+
+    The batch is numbered after all those in the folder, and after `after_batch`.
+    """
     spark = requests.sparkSession
     files.make_folder(spark, landing)
     landed = read_landed(spark, landing)
     last_id, last_batch = landed.agg(F.max("response_id"), F.max("batch_id")).first()
-    batch = (last_batch or 0) + 1
+    batch = max(last_batch or 0, after_batch) + 1
     numbered = number_rows(requests, "response_id", above=last_id or 0, identity=_REQUEST[1:])
     responses = fetch(numbered, services, get).withColumn("batch_id", F.lit(batch).cast("bigint"))
     folder = f"{landing}/batch-{batch:08d}"
