@@ -43,7 +43,7 @@ _ARGUMENTS = {
     "table": {"choices": list(_INPUTS)},
     "path": {"help": "a Parquet file or folder"},
     "services": {"type": Path, "help": "a JSON file that describes the feed providers"},
-    "name": {"help": "the query's name; see the list command"},
+    "name": {"choices": list(named_queries()), "metavar": "name", "help": "see the list command"},
     "job": {"choices": list(MAINTENANCE_JOBS)},
     "--import-from": {"metavar": "LOCATION", "help": "an export, a warehouse or a JDBC url"},
     "--as-of": {"type": date.fromisoformat, "help": "the reporting day; today by default"},
@@ -175,6 +175,7 @@ def _query(
 
 _COMMANDS = (
     _setup,
+    _link,
     _fetch,
     _run,
     _transform,

@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmart.plans.progress import reopen_batches
 from marketmart.quality.accounts import count_tables
 from marketmart.runtime import in_parallel
-from marketmart.schema import IMPORTED_TABLES, WAREHOUSE_TABLES, Table
+from marketmart.schema import IMPORTED_TABLES, STAGING_TABLES, WAREHOUSE_TABLES, Table
 from marketmart.sources import files
 from marketmart.sources.jdbc import Database, read_jdbc
 from marketmart.sources.warehouse import Draft, Folder, Warehouse
@@ -42,6 +43,8 @@ def import_tables(warehouse: Warehouse, sources: Mapping[Table, DataFrame]) -> d
     with warehouse.transaction() as draft:
         empty = [table for table in sources if not draft.folders_of(table)]
         in_parallel(draft.spark, (partial(_copy, draft, table, sources[table]) for table in empty))
+        for table in set(empty).intersection(STAGING_TABLES):
+            reopen_batches(draft, draft.batches(table))
     return count_tables(draft, sources)
 
 

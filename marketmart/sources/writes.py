@@ -40,6 +40,7 @@ def highest_key(version: Version, table: Table) -> int:
 
 def insert_rows(draft: Draft, table: Table, rows: DataFrame) -> Added:
     """Append rows that bring their own primary key."""
+    draft.marks.pop(_key_mark(table), None)
     written = draft.append(table, rows)
     return Added(written, written.count() if written.inputFiles() else 0)
 

@@ -1,7 +1,13 @@
 """The command line, from a landing folder to a published snapshot."""
 
+import json
+
+import pytest
+
 from marketmart.cli import main
-from marketmart.schema import API_RESPONSES
+from marketmart.ingest.queries import failed_requests
+from marketmart.schema import API_RESPONSES, RESPONSE_LOG, WATCHLIST
+from marketmart.sources.warehouse import Warehouse
 from tests.builders import price_body, response, write_file
 from tests.compare import tuples
 
@@ -31,3 +37,28 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert any(line.startswith("market_breadth ") for line in lines)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_from_the_watchlist_to_the_response_log(spark, tmp_path, monkeypatch):
+    # The key is made up. A data url stands in for the provider, and gives no HTTP status.
+    monkeypatch.setenv("PRICE_KEYS", "made-up-1,made-up-2")
+    service = {"urls": {"prices": "data:,"}, "key_parameter": "key", "pause": 0}
+    services, watchlist = tmp_path / "services.json", tmp_path / "watchlist.parquet"
+    services.write_text(json.dumps([service | {"api_keys_variable": "PRICE_KEYS"}]))
+    write_file(watchlist, WATCHLIST, [{"member_code": "A", "kind": "symbol"}])
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "warehouse")
+
+    assert main(["setup", root]) == 0
+    assert main(["link", "watchlist", str(watchlist), root]) == 0
+    assert main(["link", "api_responses", landing, root]) == 0
+    assert main(["fetch", str(services), landing, root]) == 0
+    assert main(["stream", landing, root, "--minutes", "0"]) == 0
+    assert main(["backlog", root]) == main(["unused", root]) == 0
+    ((key, body),) = tuples(Warehouse(spark, root).read(RESPONSE_LOG), "request_key", "body")
+    assert key == "A" and "symbol=A&outputsize=compact&key=made-up-" in body
+    assert tuples(failed_requests(spark, root), "request_key", "status") == [("A", "http_error")]
+
+
+def test_an_unknown_query_is_a_usage_error():
+    with pytest.raises(SystemExit, match="2"):
+        main(["query", "no_such_query", "anywhere"])
