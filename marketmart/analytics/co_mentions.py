@@ -1,49 +1,35 @@
 """The network of securities that appear in the same articles.
 
 A story is a url other than '', and two securities' weight is the number of stories they share.
-One market round-up can name a large part of all securities, and listing its pairs would be
-quadratic. Groups and influence therefore list pairs only for narrow stories. For wide ones they
-work on cohorts: securities that are in exactly the same wide stories, and so are interchangeable.
-The results are exact either way.
+One market summary can name a large part of all securities, so groups and influence are computed
+without listing a wide story's pairs.
 """
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.operators.cohorts import find_links
 from marketmart.operators.graph import connected_components, membership_pagerank
 from marketmart.operators.joins import lookup_join
 from marketmart.operators.ranking import number_rows
-from marketmart.operators.tiles import shared_groups, with_group_size
+from marketmart.operators.tiles import BLOCK_SIZE, shared_groups, with_group_size
 from marketmart.runtime import write_and_reread
 
-# A story with more securities than this is wide.
-WIDE_STORY = 64
-
-
-class Links(NamedTuple):
-    """The links of the network in a compact form.
-
-    Attributes:
-        counts: `symbol` and `link_count`, its exact number of linked securities.
-        skeleton: Edges (`a`, `b`) that connect exactly what all the links connect.
-    """
-
-    counts: DataFrame
-    skeleton: DataFrame
-
 
-def mentions(articles: DataFrame) -> DataFrame:
+def mentions_in(articles: DataFrame) -> DataFrame:
     """The distinct pairs of `symbol` and story `url`."""
     return articles.where(F.col("url") != "").select("symbol", "url").distinct()
 
 
-def shared_mentions(all_mentions: DataFrame) -> DataFrame:
-    """The mentions in stories with several securities: `symbol`, `story` number, `group_size`."""
-    sizes = all_mentions.groupBy("url").agg(F.count("*").alias("group_size"))
-    stories = number_rows(sizes.where(F.col("group_size") > 1), "story", above=0, identity=["url"])
-    return write_and_reread(lookup_join(all_mentions, stories, ["url"]).drop("url"))
+def story_memberships(mentions: DataFrame) -> DataFrame:
+    """The symbols (`node`) in each story (`group`) that has several, with that `group_size`.
+
+    Stories are numbered, so that no later step carries their urls.
+    """
+    sizes = mentions.groupBy("url").agg(F.count("*").alias("group_size"))
+    stories = number_rows(sizes.where(F.col("group_size") > 1), "group", above=0, identity=["url"])
+    memberships = lookup_join(mentions, stories, ["url"]).withColumnRenamed("symbol", "node")
+    return write_and_reread(memberships.drop("url"))
 
 
 def co_mention_pairs(articles: DataFrame) -> DataFrame:
@@ -51,9 +37,9 @@ def co_mention_pairs(articles: DataFrame) -> DataFrame:
 
     The pairs are the result here, so a wide story makes it large. Its work is tiled over tasks.
     """
-    all_mentions = mentions(articles)
-    sizes = all_mentions.groupBy("symbol").count()
-    pairs = shared_groups(shared_mentions(all_mentions), "story", "symbol")
+    mentions = mentions_in(articles)
+    sizes = mentions.groupBy("symbol").count()
+    pairs = shared_groups(story_memberships(mentions), "group", "node")
     for side in ("a", "b"):
         pairs = lookup_join(pairs, sizes.toDF(side, f"urls_{side}"), [side])
     shared = F.col("weight")
@@ -68,14 +54,17 @@ def co_mention_pairs(articles: DataFrame) -> DataFrame:
 
 
 def co_mention_groups(
-    articles: DataFrame, securities: DataFrame, least_weight: int = 2, wide: int = WIDE_STORY
+    articles: DataFrame,
+    securities: DataFrame,
+    least_weight: int = 2,
+    widest_narrow: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Every security's group: those that links of `least_weight` connect it to, however far.
 
     A group is named after its lowest symbol. A security without links is a group of one.
     """
-    network = links(shared_mentions(mentions(articles)), least_weight, wide)
-    roots = connected_components(network.skeleton).toDF("symbol", "root")
+    links = find_links(story_memberships(mentions_in(articles)), least_weight, widest_narrow)
+    roots = connected_components(links.skeleton).toDF("symbol", "root")
     members = (
         securities.select("symbol")
         .join(roots, "symbol", "left")
@@ -83,91 +72,14 @@ def co_mention_groups(
     )
     return (
         with_group_size(members, "group_symbol")
-        .join(network.counts, "symbol", "left")
+        .join(links.counts.toDF("symbol", "link_count"), "symbol", "left")
         .fillna({"link_count": 0})
     )
 
 
-def co_mention_influence(articles: DataFrame, wide: int = WIDE_STORY) -> DataFrame:
+def co_mention_influence(articles: DataFrame) -> DataFrame:
     """Each security that shares a story, with its neighbours, weight and weighted PageRank."""
-    shared = shared_mentions(mentions(articles))
-    ranks = membership_pagerank(shared.withColumnsRenamed({"symbol": "node", "story": "group"}))
-    neighbours = links(shared, 1, wide).counts.toDF("symbol", "neighbours")
-    return neighbours.join(ranks.toDF("symbol", "total_weight", "influence"), "symbol")
-
-
-def links(shared: DataFrame, least_weight: int, wide: int = WIDE_STORY) -> Links:
-    """The links between securities whose weight in `shared_mentions` is at least `least_weight`."""
-    is_wide, weight = F.col("group_size") > wide, F.col("weight")
-    narrow_pairs = shared_groups(shared.where(~is_wide), "story", "symbol")
-    if shared.where(is_wide).isEmpty():
-        edges = narrow_pairs.where(weight >= least_weight).select("a", "b")
-        return Links(_sum_links(_link_ends(edges, F.lit(1), F.lit(1))), edges)
-
-    cohorts = write_and_reread(_cohorts(shared.where(is_wide)))
-    cohort_pairs = write_and_reread(_cohort_pairs(shared.where(is_wide), cohorts))
-    cohort_links = cohort_pairs.where(weight >= least_weight)
-
-    # A narrow pair adds a link where it tips the weight that wide stories alone fall short of.
-    for side in ("a", "b"):
-        leaders = cohorts.select("symbol", "leader").toDF(side, f"leader_{side}")
-        narrow_pairs = lookup_join(narrow_pairs, leaders, [side], "left")
-    ends = F.sort_array(F.array(F.coalesce("leader_a", "a"), F.coalesce("leader_b", "b")))
-    wide_weights = cohort_pairs.select("a", "b", "weight").toDF("low", "high", "wide_weight")
-    wide_weight = F.coalesce("wide_weight", F.lit(0))
-    narrow_pairs = narrow_pairs.withColumns({"low": ends[0], "high": ends[1]})
-    extra_links = write_and_reread(
-        lookup_join(narrow_pairs, wide_weights, ["low", "high"], "left")
-        .where((wide_weight < least_weight) & (wide_weight + weight >= least_weight))
-        .select("a", "b")
-    )
-
-    # Cohorts that are linked to others are linked inside too, so a leader can stand for its own.
-    is_inner = F.col("a") == F.col("b")
-    per_leader = _sum_links(
-        _link_ends(cohort_links.where(~is_inner), F.col("size_b"), F.col("size_a")).unionByName(
-            cohort_links.where(is_inner).select("a", F.col("size_a") - 1).toDF("symbol", "links")
-        )
-    ).toDF("leader", "links")
-    followers = lookup_join(cohorts, per_leader, ["leader"])
-    counts = _link_ends(extra_links, F.lit(1), F.lit(1)).union(followers.select("symbol", "links"))
-    skeleton = extra_links.union(cohort_links.select("a", "b")).union(
-        followers.select("symbol", "leader")
-    )
-    return Links(_sum_links(counts), skeleton)
-
-
-def _cohorts(wide_mentions: DataFrame) -> DataFrame:
-    """Each `symbol` with its number of wide `stories`, and its cohort's `leader` and `size`."""
-    # A 128-bit fingerprint stands for a security's set of stories, which is never collected.
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "story")).alias(f"half_{seed}") for seed in (0, 1)]
-    signed = wide_mentions.groupBy("symbol").agg(F.count("*").alias("stories"), *halves)
-    signature = signed.columns[1:]
-    leaders = signed.groupBy(*signature).agg(
-        F.min("symbol").alias("leader"), F.count("*").alias("size")
-    )
-    return lookup_join(signed, leaders, signature).select("symbol", "stories", "leader", "size")
-
-
-def _cohort_pairs(wide_mentions: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """Pairs of cohorts by leader (`a` <= `b`), with their sizes and their wide `weight`."""
-    leaders = cohorts.where(F.col("symbol") == F.col("leader"))
-    named = leaders.select("symbol", F.struct("leader", "size").alias("cohort"))
-    memberships = with_group_size(
-        lookup_join(wide_mentions, named, ["symbol"]).select("story", "cohort"), "story"
-    )
-    between = shared_groups(memberships, "story", "cohort").select(
-        "a.leader", "b.leader", "a.size", "b.size", "weight"
-    )
-    inside = leaders.select("leader", "leader", "size", "size", "stories")
-    names = ("a", "b", "size_a", "size_b", "weight")
-    return between.toDF(*names).union(inside.toDF(*names))
-
-
-def _link_ends(edges: DataFrame, gained_by_a: Column, gained_by_b: Column) -> DataFrame:
-    ends = F.stack(F.lit(2), "a", gained_by_a.cast("bigint"), "b", gained_by_b.cast("bigint"))
-    return edges.select(ends.alias("symbol", "links"))
-
-
-def _sum_links(ends: DataFrame) -> DataFrame:
-    return ends.groupBy("symbol").agg(F.sum("links").alias("link_count"))
+    memberships = story_memberships(mentions_in(articles))
+    ranks = membership_pagerank(memberships).toDF("symbol", "total_weight", "influence")
+    neighbours = find_links(memberships, least_weight=1).counts.toDF("symbol", "neighbours")
+    return neighbours.join(ranks, "symbol")

@@ -1,0 +1,103 @@
+"""The links between members that share groups, found without listing the pairs of wide groups.
+
+Two members' weight is the number of groups that both are in. A narrow group has few pairs, and
+they are listed. A wide one has quadratically many, so its members are merged into cohorts: those
+that are in exactly the same wide groups, and so are interchangeable there. Only pairs of cohorts
+are listed. The results are exact wherever the line between narrow and wide is drawn.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketmart.operators.joins import lookup_join
+from marketmart.operators.tiles import BLOCK_SIZE, shared_groups, with_group_size
+from marketmart.runtime import write_and_reread
+
+
+class Links(NamedTuple):
+    """A network's links in a compact form.
+
+    Attributes:
+        counts: Each linked `node` with its exact `link_count`.
+        skeleton: Edges (`a`, `b`) that connect exactly what all the links connect.
+    """
+
+    counts: DataFrame
+    skeleton: DataFrame
+
+
+def find_links(memberships: DataFrame, least_weight: int, widest_narrow: int = BLOCK_SIZE) -> Links:
+    """The links of at least `least_weight` among distinct (`node`, `group`, `group_size`) rows."""
+    is_wide = F.col("group_size") > widest_narrow
+    wide = memberships.where(is_wide)
+    narrow_pairs = shared_groups(memberships.where(~is_wide), "group", "node")
+    if wide.isEmpty():
+        return _listed_links(narrow_pairs.where(F.col("weight") >= least_weight))
+
+    cohorts = write_and_reread(_cohorts(wide))
+    cohort_pairs = write_and_reread(_cohort_pairs(wide, cohorts))
+    # A narrow pair is one more link where it tips a weight that wide groups leave too low.
+    shortfall = least_weight - F.col("wide_weight")
+    tipped = _with_wide_weight(narrow_pairs, cohorts, cohort_pairs).where(
+        shortfall.between(1, F.col("weight"))
+    )
+    listed = _listed_links(write_and_reread(tipped))
+    implied = _implied_links(cohorts, cohort_pairs.where(F.col("weight") >= least_weight))
+    counts = listed.counts.unionByName(implied.counts).groupBy("node")
+    return Links(
+        counts.agg(F.sum("link_count").alias("link_count")),
+        listed.skeleton.unionByName(implied.skeleton),
+    )
+
+
+def _cohorts(wide: DataFrame) -> DataFrame:
+    """Each `node` with its number of wide `groups`, and its cohort's `leader` and `size`."""
+    # A 128-bit fingerprint stands for a node's set of groups, which is never collected.
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "group")).alias(f"half_{seed}") for seed in (0, 1)]
+    signed = wide.groupBy("node").agg(F.count("*").alias("groups"), *halves)
+    signature = signed.columns[1:]
+    leaders = signed.groupBy(signature).agg(
+        F.min("node").alias("leader"), F.count("*").alias("size")
+    )
+    return lookup_join(signed, leaders, signature).select("node", "groups", "leader", "size")
+
+
+def _cohort_pairs(wide: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """The `weight` between the cohorts of leaders `a` and `b`: both ways, and inside each."""
+    leaders = cohorts.where(F.col("node") == F.col("leader"))
+    led = lookup_join(wide.drop("group_size"), leaders, ["node"], "left_semi")
+    between = _both_ways(shared_groups(with_group_size(led, "group"), "group", "node"))
+    return between.unionByName(leaders.select("node", "node", "groups").toDF("a", "b", "weight"))
+
+
+def _with_wide_weight(pairs: DataFrame, cohorts: DataFrame, cohort_pairs: DataFrame) -> DataFrame:
+    """Pairs of nodes with the number of wide groups that they share."""
+    for side in ("a", "b"):
+        leaders = cohorts.select("node", "leader").toDF(side, f"leader_{side}")
+        pairs = lookup_join(pairs, leaders, [side], "left")
+    weights = cohort_pairs.select("a", "b", "weight").toDF("leader_a", "leader_b", "wide_weight")
+    return lookup_join(pairs, weights, ["leader_a", "leader_b"], "left").fillna({"wide_weight": 0})
+
+
+def _listed_links(pairs: DataFrame) -> Links:
+    edges = pairs.select("a", "b")
+    return Links(_both_ways(edges).groupBy("a").count().toDF("node", "link_count"), edges)
+
+
+def _implied_links(cohorts: DataFrame, linked: DataFrame) -> Links:
+    """The links of every node to all others in the cohorts that are `linked` to its own.
+
+    A cohort that is linked to any is linked inside too, so its leader can stand for it.
+    """
+    sizes = cohorts.where(F.col("node") == F.col("leader")).select(F.col("node").alias("b"), "size")
+    reach = lookup_join(linked, sizes, ["b"]).groupBy(F.col("a").alias("leader"))
+    members = lookup_join(cohorts, reach.agg((F.sum("size") - 1).alias("link_count")), ["leader"])
+    to_leader = members.select("node", "leader").toDF("a", "b")
+    return Links(members.select("node", "link_count"), linked.select("a", "b").union(to_leader))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    others = [name for name in pairs.columns if name not in ("a", "b")]
+    return pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"), *others)

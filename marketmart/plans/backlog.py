@@ -7,15 +7,17 @@ with a note of how far the batch has got. A restart therefore repeats one phase
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from marketmart.model.feeds import ECON, NEWS, PRICES
 from marketmart.operators.frames import literal_frame
 from marketmart.plans import loads
 from marketmart.plans.progress import finish_batches, open_batches
 from marketmart.plans.transform import load_dimensions, load_facts
 from marketmart.quality.accounts import count_tables
-from marketmart.schema import DIM_SECURITY, FACT_PRICES, LOAD_LOG, STAR_TABLES
+from marketmart.schema import DIM_SECURITY, LOAD_LOG, STAR_TABLES
 from marketmart.sources.warehouse import Draft, Warehouse
 
-DIMENSIONS, FACTS, FINISHED = "dimensions", "facts", "finished"
+# The phases of a batch. The last one loads news and observations and writes the load log.
+DIMENSIONS, PRICE_FACTS, FINISHED = "dimensions", "price_facts", "finished"
 
 
 class Progress(NamedTuple):
@@ -49,10 +51,11 @@ def _run_next_phase(draft: Draft, batch: int) -> str:
     if DIM_SECURITY.name not in added:
         added.update(load_dimensions(draft, [batch]))
         return DIMENSIONS
-    if FACT_PRICES.name not in added:
-        added.update({name: load.added.count for name, load in load_facts(draft, [batch]).items()})
-        return FACTS
-    loads.store_changes(draft)
+    if PRICES.fact.name not in added:
+        added[PRICES.fact.name] = loads.load_daily_facts(draft, PRICES, [batch]).added.count
+        return PRICE_FACTS
+    for name, load in load_facts(draft, [batch], (NEWS, ECON)).items():
+        added[name] = load.added.count
     totals = count_tables(draft, STAR_TABLES)
     entries = [(batch, name, added[name], total) for name, total in totals.items()]
     draft.append(LOAD_LOG, literal_frame(draft.spark, LOAD_LOG.columns, entries).coalesce(1))

@@ -1,9 +1,10 @@
 """The single steps of a load. Each works on a draft, and adds nothing when it is repeated.
 
-`batches` limits a step to some staged batches; None means all of them.
+New rows are checked against their table's constraints while they are still part of the draft, so
+a violation fails the load before anything reaches the warehouse.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -11,15 +12,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmart import schema
 from marketmart.functions.dates import load_time
 from marketmart.model import changes, dimensions, facts
-from marketmart.model.cleaning import bad_rows, loadable_rows, staged_days
+from marketmart.model.cleaning import loadable_rows, staged_days
 from marketmart.model.feeds import ECON, NEWS, PRICES, Feed
 from marketmart.operators.frames import is_one_of
+from marketmart.plans.progress import Batches
+from marketmart.plans.rejects import reject_bad_rows, reject_losers
 from marketmart.quality.constraints import require_constraints
 from marketmart.runtime import in_parallel, materialize, write_and_reread
-from marketmart.schema import Table
+from marketmart.schema import DIM_DATE, REJECTS, WAITING_NEWS, Table
 from marketmart.settings import CALENDAR_END, CALENDAR_START
 from marketmart.sources.warehouse import Draft
 from marketmart.sources.writes import (
@@ -31,35 +33,26 @@ from marketmart.sources.writes import (
     update_rows,
 )
 
-Batches = Collection[int] | None
-
 # The range of days that the calendar was last completed for.
 _CALENDAR_MARK = "calendar_covers"
 # The highest id among the observations whose stored changes are known to be right.
 _CHANGES_MARK = "changes_cover_id"
 
 
-class Rejected(NamedTuple):
-    """What a load newly set aside: rows with a bad text, and member-days whose rows disagree."""
-
-    bad_rows: int
-    conflicts: int
-
-
 class FactLoad(NamedTuple):
-    """The outcome of loading one fact table."""
+    """The facts that a step added, and the rejects that it listed."""
 
     added: Added
-    rejected: Rejected
+    rejects: DataFrame
 
 
 def load_calendar(draft: Draft, first: date = CALENDAR_START, last: date = CALENDAR_END) -> Added:
     """Add the missing days from `first` to `last` to the calendar dimension."""
-    table, span = schema.DIM_DATE, f"{first}/{last}"
+    span = f"{first}/{last}"
     if draft.marks.get(_CALENDAR_MARK) == span:
-        return nothing_added(draft, table)
+        return nothing_added(draft, DIM_DATE)
     draft.marks[_CALENDAR_MARK] = span
-    return insert_rows(draft, table, dimensions.new_days(draft.read(table), first, last))
+    return insert_rows(draft, DIM_DATE, dimensions.new_days(draft.read(DIM_DATE), first, last))
 
 
 def load_securities(draft: Draft, batches: Batches = None) -> Added:
@@ -72,17 +65,6 @@ def load_indicators(draft: Draft, batches: Batches = None) -> Added:
     return _load_members(draft, ECON, dimensions.new_indicators, batches)
 
 
-def _load_members(
-    draft: Draft, feed: Feed, find: Callable[[DataFrame, DataFrame], DataFrame], batches: Batches
-) -> Added:
-    table = feed.dimension
-    if not draft.folders_of(feed.staging, batches):
-        return nothing_added(draft, table)
-    new = find(draft.read(feed.staging, batches), draft.read(table))
-    added = insert_numbered(draft, table, new.withColumn("created_at", load_time()))
-    return _checked(draft, table, added)
-
-
 def load_daily_facts(draft: Draft, feed: Feed, batches: Batches = None) -> FactLoad:
     """Append the staged bars or observations whose member and day are not stored yet.
 
@@ -90,20 +72,29 @@ def load_daily_facts(draft: Draft, feed: Feed, batches: Batches = None) -> FactL
     """
     if not draft.folders_of(feed.staging, batches):
         return _skipped(draft, feed)
-    staged = draft.read(feed.staging, batches)
-
-    def load_winners() -> list:
-        new = _new_daily_facts(draft, feed, staged)
-        keyed = facts.with_member_keys(new, draft.read(feed.dimension), feed)
-        tasks = (
+    new, bad = in_parallel(
+        draft.spark,
+        [
+            partial(find_daily_facts, draft, feed, batches),
+            partial(reject_bad_rows, draft, feed, batches),
+        ],
+    )
+    keyed = facts.with_member_keys(new, draft.read(feed.dimension), feed)
+    added, losers = in_parallel(
+        draft.spark,
+        [
             partial(insert_daily_facts, draft, feed, keyed),
-            partial(_reject_losers, draft, feed, new, batches),
-        )
-        return in_parallel(draft.spark, tasks)
+            partial(reject_losers, draft, feed, new, batches),
+        ],
+    )
+    return FactLoad(added, bad.unionByName(losers))
 
-    tasks = (load_winners, partial(_reject_bad_rows, draft, feed, batches))
-    (added, conflicts), bad = in_parallel(draft.spark, tasks)
-    return FactLoad(added, Rejected(bad, conflicts))
+
+def find_daily_facts(draft: Draft, feed: Feed, batches: Batches = None) -> DataFrame:
+    """The new facts among staged bars or observations. Only their days' stored facts are read."""
+    staged = draft.read(feed.staging, batches)
+    stored, members = draft.read(feed.fact, staged_days(staged, feed)), draft.read(feed.dimension)
+    return materialize(facts.new_daily_facts(loadable_rows(staged, feed), stored, members, feed))
 
 
 def insert_daily_facts(draft: Draft, feed: Feed, rows: DataFrame) -> Added:
@@ -120,21 +111,23 @@ def load_news(draft: Draft, batches: Batches = None, *, dedupe: bool = False) ->
     Securities must be loaded first. An article of an unknown symbol waits, and is tried again
     by every later load. With `dedupe`, a url loads once per symbol.
     """
-    if not draft.folders_of(NEWS.staging, batches) and not draft.folders_of(schema.WAITING_NEWS):
+    if not draft.folders_of(NEWS.staging, batches) and not draft.folders_of(WAITING_NEWS):
         return _skipped(draft, NEWS)
     candidates = draft.read(NEWS.staging, batches)
     if batches is not None:
-        earlier = draft.read(schema.WAITING_NEWS).where(~is_one_of("batch_id", batches))
+        earlier = draft.read(WAITING_NEWS).where(~is_one_of("batch_id", batches))
         candidates = candidates.unionByName(earlier)
     loadable, securities = loadable_rows(candidates, NEWS), draft.read(NEWS.dimension)
     new = facts.new_articles(loadable, draft.read(NEWS.fact), securities, dedupe=dedupe)
-    tasks = (
-        partial(insert_rows, draft, NEWS.fact, new.withColumn("created_at", load_time())),
-        partial(_reject_bad_rows, draft, NEWS, batches),
-        partial(draft.replace, schema.WAITING_NEWS, facts.waiting_articles(loadable, securities)),
+    added, bad, _ = in_parallel(
+        draft.spark,
+        [
+            partial(insert_rows, draft, NEWS.fact, new.withColumn("created_at", load_time())),
+            partial(reject_bad_rows, draft, NEWS, batches),
+            partial(draft.replace, WAITING_NEWS, facts.waiting_articles(loadable, securities)),
+        ],
     )
-    added, bad, _ = in_parallel(draft.spark, tasks)
-    return FactLoad(_checked(draft, NEWS.fact, added), Rejected(bad, 0))
+    return FactLoad(_checked(draft, NEWS.fact, added), bad)
 
 
 def store_changes(draft: Draft, *, all_series: bool = False) -> None:
@@ -143,70 +136,39 @@ def store_changes(draft: Draft, *, all_series: bool = False) -> None:
     Once all changes have been computed, only the series with newer observations are looked at
     again. Pass `all_series` after altering stored values.
     """
-    table = schema.FACT_ECONOMICS
-    covered, newest = draft.marks.get(_CHANGES_MARK), highest_key(draft, table)
-    economics = draft.read(table)
+    covered, newest = draft.marks.get(_CHANGES_MARK), highest_key(draft, ECON.fact)
+    economics = draft.read(ECON.fact)
     if covered is not None and not all_series:
         if covered == newest:
             return
         grown = economics.where(F.col("id") > covered).select("indicator_key").distinct()
         economics = economics.join(write_and_reread(grown), "indicator_key", "left_semi")
-    update_rows(draft, table, changes.corrected_changes(economics))
+    update_rows(draft, ECON.fact, changes.corrected_changes(economics))
     draft.marks[_CHANGES_MARK] = newest
 
 
 def store_pending_changes(draft: Draft) -> None:
     """Compute only the changes that are still zero; see `changes.pending_changes`."""
-    table = schema.FACT_ECONOMICS
-    update_rows(draft, table, changes.pending_changes(draft.read(table)))
+    update_rows(draft, ECON.fact, changes.pending_changes(draft.read(ECON.fact)))
     draft.marks.pop(_CHANGES_MARK, None)
 
 
-def quarantine(
-    draft: Draft, feed: Feed, batches: Batches = None, *, conflicts: bool = False
-) -> Rejected:
-    """List a feed's bad rows in the rejects without loading anything. Staging stays as it is.
-
-    With `conflicts`, also list the rows that would lose a conflict in the next load.
-    """
-    contested = 0
-    if conflicts and feed.fact.unique:
-        new = _new_daily_facts(draft, feed, draft.read(feed.staging, batches))
-        contested = _reject_losers(draft, feed, new, batches)
-    return Rejected(_reject_bad_rows(draft, feed, batches), contested)
-
-
-def _new_daily_facts(draft: Draft, feed: Feed, staged: DataFrame) -> DataFrame:
-    """The new facts among staged rows. Only the stored facts of their days are read."""
-    stored, members = draft.read(feed.fact, staged_days(staged, feed)), draft.read(feed.dimension)
-    return materialize(facts.new_daily_facts(loadable_rows(staged, feed), stored, members, feed))
-
-
-def _reject_bad_rows(draft: Draft, feed: Feed, batches: Batches) -> int:
-    """List the rows with a bad text, and return how many were not listed before."""
-    rejects = bad_rows(draft.read(feed.staging, batches), feed)
-    return _list_rejects(draft, rejects, batches).count
-
-
-def _reject_losers(draft: Draft, feed: Feed, new: DataFrame, batches: Batches) -> int:
-    """List the rows that lose to `new` facts; return the member-days of those not listed before."""
-    contested = write_and_reread(new.where("contested"))
-    losers = facts.conflict_losers(draft.read(feed.staging, batches), contested, feed)
-    listed = _list_rejects(draft, losers, batches)
-    return listed.rows.select("member_code", "full_date").distinct().count() if listed.count else 0
-
-
-def _list_rejects(draft: Draft, rejects: DataFrame, batches: Batches) -> Added:
-    listed = draft.read(schema.REJECTS, batches).select("table_name", "id").dropna()
-    return insert_rows(draft, schema.REJECTS, rejects.join(listed, listed.columns, "left_anti"))
+def _load_members(
+    draft: Draft, feed: Feed, find: Callable[[DataFrame, DataFrame], DataFrame], batches: Batches
+) -> Added:
+    table = feed.dimension
+    if not draft.folders_of(feed.staging, batches):
+        return nothing_added(draft, table)
+    new = find(draft.read(feed.staging, batches), draft.read(table))
+    added = insert_numbered(draft, table, new.withColumn("created_at", load_time()))
+    return _checked(draft, table, added)
 
 
 def _skipped(draft: Draft, feed: Feed) -> FactLoad:
-    return FactLoad(nothing_added(draft, feed.fact), Rejected(0, 0))
+    return FactLoad(nothing_added(draft, feed.fact), nothing_added(draft, REJECTS).rows)
 
 
 def _checked(draft: Draft, table: Table, added: Added) -> Added:
-    """Fail the draft, before any of it reaches the warehouse, if new rows break a constraint."""
     if added.count:
         require_constraints(added.rows, table, draft)
     return added

@@ -11,7 +11,7 @@ from marketmart.model.cleaning import loadable_rows, staged_days
 from marketmart.model.feeds import ECON, PRICES, Feed
 from marketmart.model.star import Star
 from marketmart.plans import loads
-from marketmart.plans.loads import Batches
+from marketmart.plans.progress import Batches
 from marketmart.runtime import materialize
 from marketmart.schema import FACT_PRICES, FACT_TABLES, READING, Table
 from marketmart.sources.warehouse import Draft, Warehouse

@@ -4,13 +4,16 @@ Staging is never cleared. Recording the finished batches lets a load read only t
 its cost follows the size of a run and not the age of the warehouse.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from marketmart.runtime import in_parallel
 from marketmart.schema import STAGING_TABLES
 from marketmart.sources.warehouse import Draft, Version
 
+# The staged batches that a step works on; None means all of them.
+Batches = Collection[int] | None
+
 _FINISHED = "finished_batches"
 
 

@@ -134,10 +134,10 @@ def transform_all_or_nothing(spark: SparkSession, location: str) -> DataFrame:
 
 
 def resume_scheduled_loads(spark: SparkSession, location: str) -> DataFrame:
-    """Load run after run, stopping once after a run's facts and restarting; return the load log."""
+    """Load run after run, with a stop and restart after the first price facts; return the log."""
     warehouse = working_copy(spark, location, IMPORTED_TABLES)
     for progress in backlog.backlog_phases(warehouse):
-        if progress.phase == backlog.FACTS:
+        if progress.phase == backlog.PRICE_FACTS:
             break
     restarted = Warehouse(spark, warehouse.root)
     backlog.load_backlog(restarted)

@@ -1,17 +1,21 @@
 """The transform: everything staged goes into the star schema in one transaction."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from marketmart.model.feeds import ECON, FEEDS, PRICES
+from pyspark.sql import DataFrame
+
+from marketmart.model.feeds import ECON, FEEDS, NEWS, PRICES, Feed
+from marketmart.operators.frames import union_all
 from marketmart.plans import loads
-from marketmart.plans.loads import Batches, FactLoad, Rejected
-from marketmart.plans.progress import finish_batches, open_batches
+from marketmart.plans.loads import FactLoad
+from marketmart.plans.progress import Batches, finish_batches, open_batches
+from marketmart.plans.rejects import Rejected, count_rejects, reject_bad_rows, reject_losers
 from marketmart.quality.accounts import count_tables
 from marketmart.runtime import in_parallel
-from marketmart.schema import DIM_DATE, DIM_INDICATOR, DIM_SECURITY, FACT_NEWS, FACT_TABLES
+from marketmart.schema import DIM_DATE, DIM_INDICATOR, DIM_SECURITY, FACT_TABLES
 from marketmart.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,20 +54,33 @@ def load_dimensions(draft: Draft, batches: Batches) -> dict[str, int]:
     return {name: added.count for name, added in zip(steps, results)}
 
 
-def load_facts(draft: Draft, batches: Batches, *, dedupe_news: bool = False) -> dict[str, FactLoad]:
-    """Load the three fact tables side by side."""
+def load_facts(
+    draft: Draft, batches: Batches, feeds: Sequence[Feed] = FEEDS, *, dedupe_news: bool = False
+) -> dict[str, FactLoad]:
+    """Load the feeds' fact tables side by side. Indicator changes follow their facts."""
+
+    def load_economics() -> FactLoad:
+        loaded = loads.load_daily_facts(draft, ECON, batches)
+        loads.store_changes(draft)
+        return loaded
+
     steps = {
-        PRICES.fact.name: partial(loads.load_daily_facts, draft, PRICES, batches),
-        FACT_NEWS.name: partial(loads.load_news, draft, batches, dedupe=dedupe_news),
-        ECON.fact.name: partial(loads.load_daily_facts, draft, ECON, batches),
+        PRICES: partial(loads.load_daily_facts, draft, PRICES, batches),
+        NEWS: partial(loads.load_news, draft, batches, dedupe=dedupe_news),
+        ECON: load_economics,
     }
-    return dict(zip(steps, in_parallel(draft.spark, steps.values())))
+    results = in_parallel(draft.spark, (steps[feed] for feed in feeds))
+    return {feed.fact.name: result for feed, result in zip(feeds, results)}
 
 
 def transform_staging(
-    warehouse: Warehouse, *, strict: bool = False, dedupe_news: bool = False
+    warehouse: Warehouse,
+    batches: Batches = None,
+    *,
+    strict: bool = False,
+    dedupe_news: bool = False,
 ) -> TransformReport:
-    """Load all open batches as one load: dimensions, then facts, then indicator changes.
+    """Load `batches`, or all open ones, as one load: dimensions, facts, then indicator changes.
 
     Bad and conflicting rows go to the rejects. With `strict`, any such row that is not listed
     there yet fails the whole load; `quarantine_staging` lists them once they are accepted.
@@ -72,13 +89,12 @@ def transform_staging(
         DirtyStagingError: A strict load met such rows. No table was changed.
     """
     with warehouse.transaction() as draft:
-        batches = open_batches(draft)
+        batches = open_batches(draft) if batches is None else batches
         added = load_dimensions(draft, batches)
         loaded = load_facts(draft, batches, dedupe_news=dedupe_news)
-        rejected = {name: load.rejected for name, load in loaded.items()}
+        rejected = count_rejects(union_all(load.rejects for load in loaded.values()))
         if strict and any(map(any, rejected.values())):
             raise DirtyStagingError(rejected)
-        loads.store_changes(draft)
         finish_batches(draft, batches)
     added.update({name: load.added.count for name, load in loaded.items()})
     report = TransformReport(added, rejected, count_tables(draft, FACT_TABLES))
@@ -87,14 +103,17 @@ def transform_staging(
 
 
 def quarantine_staging(warehouse: Warehouse, *, conflicts: bool = False) -> dict[str, Rejected]:
-    """List the bad rows of all open batches in the rejects; return the counts by staging table.
+    """List the bad rows of all open batches in the rejects; return the counts by fact table.
 
     With `conflicts`, the rows that would lose a conflict are listed too.
     """
     with warehouse.transaction() as draft:
         batches = open_batches(draft)
-        steps = {
-            feed.staging.name: partial(loads.quarantine, draft, feed, batches, conflicts=conflicts)
-            for feed in FEEDS
-        }
-        return dict(zip(steps, in_parallel(draft.spark, steps.values())))
+
+        def losers(feed: Feed) -> DataFrame:
+            return reject_losers(draft, feed, loads.find_daily_facts(draft, feed, batches), batches)
+
+        steps = [partial(reject_bad_rows, draft, feed, batches) for feed in FEEDS]
+        if conflicts:
+            steps += [partial(losers, feed) for feed in (PRICES, ECON)]
+        return count_rejects(union_all(in_parallel(draft.spark, steps)))

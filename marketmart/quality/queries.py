@@ -1,11 +1,15 @@
 """The checks by name. `location` is the root of a warehouse or an export."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmart.model.feeds import ECON, NEWS, PRICES, Feed
 from marketmart.model.star import Star
 from marketmart.operators.frames import union_all
-from marketmart.quality import accounts, bars, constraints
-from marketmart.schema import FACT_TABLES, IMPORTED_TABLES, RAW_STOCK_PRICES, STAGING_TABLES
+from marketmart.quality import accounts, bars, constraints, reconciliation, series
+from marketmart.schema import FACT_TABLES, IMPORTED_TABLES, STAGING_TABLES
+from marketmart.settings import DEFAULT_AS_OF
 from marketmart.sources.exports import open_tables
 
 
@@ -29,9 +33,34 @@ def find_price_gaps(spark: SparkSession, location: str) -> DataFrame:
 
 def reconcile_price_load(spark: SparkSession, location: str) -> DataFrame:
     """What a load makes of each run's staged price rows: loaded, repeated, filtered or rejected."""
-    star = Star.at(spark, location)
-    staged = star.tables.read(RAW_STOCK_PRICES)
-    return accounts.reconcile_prices(staged, star.prices, star.securities)
+    return _reconcile(spark, location, PRICES).withColumnRenamed("members", "symbols")
+
+
+def reconcile_indicator_load(spark: SparkSession, location: str) -> DataFrame:
+    """What a load makes of each run's staged observations: loaded, repeated or set aside."""
+    return _reconcile(spark, location, ECON).withColumnRenamed("members", "series")
+
+
+def _reconcile(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
+    tables = open_tables(spark, location)
+    staged, facts, members = map(tables.read, (feed.staging, feed.fact, feed.dimension))
+    return reconciliation.reconcile_daily_rows(staged, facts, members, feed)
+
+
+def reconcile_news_load(spark: SparkSession, location: str) -> DataFrame:
+    """What a load makes of each run's staged articles: loaded, refused, waiting or set aside."""
+    tables = open_tables(spark, location)
+    symbols = union_all(
+        tables.read(table).select("symbol") for table in (PRICES.dimension, PRICES.staging)
+    )
+    return reconciliation.reconcile_news(tables.read(NEWS.staging), tables.read(NEWS.fact), symbols)
+
+
+def check_series_cadence(
+    spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Each economic series' measured frequency beside its label, and whether it is overdue."""
+    return series.series_cadence(Star.at(spark, location).observations, as_of)
 
 
 def table_counts(spark: SparkSession, location: str) -> DataFrame:

@@ -1,17 +1,17 @@
 """Loading responses into the warehouse as they land, and keeping the snapshot current."""
 
-from collections import defaultdict
 from collections.abc import Callable
 from datetime import date, timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmart.functions.dates import today
-from marketmart.plans.elt import load_responses
+from marketmart.plans.progress import open_batches
 from marketmart.plans.snapshot import SNAPSHOT_RECORDS, publish_snapshot
+from marketmart.plans.staging import stage_responses
+from marketmart.plans.transform import transform_staging
 from marketmart.sources.landing import read_landed, stream_landed
 from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming.runner import start_stream
@@ -25,27 +25,28 @@ def stream_elt(
     landing: str,
     *,
     interval: timedelta | None = LOAD_INTERVAL,
-    after_load: Callable[[], object] | None = None,
+    after_load: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
     """Stage and transform newly landed responses, and call `after_load` after each batch.
 
-    Batches that land together are still loaded one by one in ascending order, so the warehouse
-    does not depend on how the stream cuts its input. A replayed batch adds nothing.
+    Batches that land together are still transformed one by one in ascending order, so the
+    warehouse does not depend on how the stream cuts its input. A replayed batch adds nothing.
     """
 
     def load(arrivals: DataFrame, _: int) -> None:
-        files = defaultdict(list)
-        for batch, path in arrivals.distinct().collect():
-            files[batch].append(unquote(path))
-        for batch in sorted(files):
-            landed = read_landed(warehouse.spark, files[batch])
-            load_responses(warehouse, landed.where(F.col("batch_id") == batch))
-            if after_load:
-                after_load()
+        if files := [unquote(path) for (path,) in arrivals.distinct().collect()]:
+            stage_responses(warehouse, read_landed(warehouse.spark, files))
+        batches = open_batches(warehouse.current())
+        for batch in batches:
+            transform_staging(warehouse, [batch])
+            after_load()
+        if not batches:
+            # This may be the replay of a micro-batch that died between its load and the callback.
+            after_load()
 
-    # A micro-batch would be scanned whole for every batch and feed in it. So the stream only
-    # tells which files hold which batch, and each load reads those with its filters pushed down.
-    arrivals = stream_landed(warehouse.spark, landing).select("batch_id", "_metadata.file_path")
+    # The rows of a micro-batch would be scanned whole for each feed in it. So the stream only
+    # tells which files are new, and staging reads those with its filters pushed down.
+    arrivals = stream_landed(warehouse.spark, landing).select("_metadata.file_path")
     return start_stream(arrivals, warehouse, "elt", load, interval)
 
 
