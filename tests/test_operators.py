@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from marketmart.operators import graph, joins, median, ranking, tiles
+from marketmart.operators import graph, joins, lookback, median, ranking, tiles
 from marketmart.operators.frames import literal_frame
 from tests.compare import assert_same_rows, tuples
 
@@ -41,6 +41,22 @@ def test_asof_join(spark, forward):
     assert_same_rows(tuples(joined), [(*row, match(*row)) for row in rows])
 
 
+@pytest.mark.parametrize("length", [1, 7])
+def test_lookback_maxima(spark, length):
+    rng = random.Random(6)
+    rows = [(rng.randrange(3), rng.randint(-30, 30), rng.randint(-9, 9)) for _ in range(90)]
+    found = lookback.with_lookback_maxima(
+        table(spark, rows, k="int", t="int", v="int"), "k", "t", length, {"top": "v"}, "n"
+    )
+    earlier = [
+        [v for k, t, v in rows if k == key and 1 <= now - t <= length] for key, now, _ in rows
+    ]
+    expected = [
+        (*row, max(values, default=None), len(values)) for row, values in zip(rows, earlier)
+    ]
+    assert_same_rows(tuples(found), expected)
+
+
 def test_update_from_sets_nulls_and_leaves_other_rows(spark):
     target = table(spark, [(1, "a", 1), (2, "b", 2), (3, "c", 3)], id="int", x="string", y="int")
     changes = table(spark, [(1, None), (2, "B"), (9, "Z")], id="int", x="string")
