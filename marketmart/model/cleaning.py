@@ -22,14 +22,14 @@ def typed_rows(staged: DataFrame, feed: Feed) -> DataFrame:
         fact names; `staged`, the original row; and `fault`, which names the first text that
         could not be typed and is null on a sound row. Null text is not a fault.
     """
-    values, fault = _typing(feed)
+    values, first_fault = _typing(feed)
     return with_costly_column(staged, "typed", values).select(
         "id",
         "batch_id",
         feed.code,
         "typed.*",
         date_key(F.col("typed.full_date")).alias("date_key"),
-        fault.alias("fault"),
+        first_fault.alias("fault"),
         F.struct(*staged.columns).alias("staged"),
     )
 
@@ -38,26 +38,32 @@ def typed_rows(staged: DataFrame, feed: Feed) -> DataFrame:
 def _typing(feed: Feed) -> tuple[Column, Column]:
     """A feed's typed values as a struct, and its first fault given that struct as `typed`."""
     values = [parse_day(F.col(feed.day)).alias("full_date")]
-    faults = [_fault(feed.day, "full_date", "bad_date")]
+    faults = [_typing_fault(feed.day, "full_date", "bad_date")]
     for source, target in feed.numbers.items():
         values.append(parse_number(F.col(source), feed.fact.columns[target]).alias(target))
-        faults.append(_fault(source, target, "bad_number"))
+        faults.append(_typing_fault(source, target, "bad_number"))
     return F.struct(*values), F.coalesce(*faults)
 
 
-def _fault(source: str, target: str, reason: str) -> Column:
-    details = F.struct(
-        F.lit(source).alias("column_name"),
-        F.col(source).alias("bad_text"),
-        F.lit(reason).alias("reason"),
-    )
-    return F.when(F.col(source).isNotNull() & F.col(f"typed.{target}").isNull(), details)
+def _typing_fault(source: str, target: str, reason: str) -> Column:
+    failed = F.col(source).isNotNull() & F.col(f"typed.{target}").isNull()
+    return F.when(failed, fault(reason, source, F.col(source)))
+
+
+def fault(reason: str, column_name: str | None = None, bad_text: Column | None = None) -> Column:
+    """Why a row is rejected, and for which of its texts if there is one to blame."""
+    details = {"column_name": column_name, "bad_text": bad_text, "reason": reason}
+    return F.struct(*(F.lit(value).cast("string").alias(name) for name, value in details.items()))
+
+
+def is_loadable(feed: Feed) -> Column:
+    """Whether a typed row may become a fact: sound, in the calendar and wanted by the feed."""
+    return F.col("fault").isNull() & in_calendar(F.col("full_date")) & F.expr(feed.wanted)
 
 
 def loadable_rows(staged: DataFrame, feed: Feed) -> DataFrame:
-    """The typed rows that may become facts: sound, in the calendar and wanted by the feed."""
-    sound = F.col("fault").isNull() & in_calendar(F.col("full_date"))
-    return typed_rows(staged, feed).where(sound & F.expr(feed.wanted)).drop("fault")
+    """The typed rows that may become facts."""
+    return typed_rows(staged, feed).where(is_loadable(feed)).drop("fault")
 
 
 def with_date_key(staged: DataFrame, feed: Feed) -> DataFrame:
@@ -74,29 +80,18 @@ def staged_days(staged: DataFrame, feed: Feed) -> list[int]:
 
 def bad_rows(staged: DataFrame, feed: Feed) -> DataFrame:
     """The staged rows with a day or number that cannot be typed, as rows of the rejects table."""
-    faulty = typed_rows(staged, feed).where(F.col("fault").isNotNull())
-    return as_rejects(
-        faulty, feed, F.col("fault.reason"), F.col("fault.column_name"), F.col("fault.bad_text")
-    )
+    return as_rejects(typed_rows(staged, feed), feed)
 
 
-def as_rejects(
-    typed: DataFrame,
-    feed: Feed,
-    reason: Column | str,
-    column_name: Column | None = None,
-    bad_text: Column | None = None,
-) -> DataFrame:
-    """Typed rows in the shape of the rejects table."""
-    return typed.select(
+def as_rejects(typed: DataFrame, feed: Feed) -> DataFrame:
+    """The typed rows that have a `fault`, in the shape of the rejects table."""
+    return typed.where(F.col("fault").isNotNull()).select(
         F.lit(feed.staging.name).alias("table_name"),
         "id",
         "batch_id",
         F.col(feed.code).alias("member_code"),
         "full_date",
-        F.lit(column_name).cast("string").alias("column_name"),
-        F.lit(bad_text).cast("string").alias("bad_text"),
-        F.lit(reason).alias("reason"),
+        "fault.*",
         F.to_json("staged", {"ignoreNullFields": "false"}).alias("record"),
     )
 

@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.functions.text import derived_uuid
-from marketmart.model.cleaning import as_rejects, fetch_order, loadable_rows, with_date_key
+from marketmart.model.cleaning import (
+    as_rejects,
+    fault,
+    fetch_order,
+    is_loadable,
+    typed_rows,
+    with_date_key,
+)
 from marketmart.model.feeds import NEWS, Feed
 from marketmart.operators.joins import lookup_join, missing_from
 from marketmart.operators.ranking import first_per_key
@@ -39,22 +46,11 @@ def load_priority(feed: Feed) -> Column:
 
 
 def first_versions(loadable: DataFrame, feed: Feed) -> DataFrame:
-    """Per member and day, the batch and measures that a load stores.
-
-    `contested` tells whether some other row of that day has different measures.
-    """
-    measures = F.struct(*feed.measures)
+    """Per member and day, the batch and measures that a load stores."""
     return (
         loadable.groupBy(*feed.member_day)
-        .agg(
-            F.min(load_priority(feed)).alias("winner"),
-            (F.min(measures) != F.max(measures)).alias("contested"),
-        )
-        .select(
-            *feed.member_day,
-            *(f"winner.{name}" for name in ("batch_id", *feed.measures)),
-            "contested",
-        )
+        .agg(F.min(load_priority(feed)).alias("winner"))
+        .select(*feed.member_day, *(f"winner.{name}" for name in ("batch_id", *feed.measures)))
     )
 
 
@@ -68,24 +64,62 @@ def last_versions(loadable: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def new_daily_facts(
-    loadable: DataFrame, facts: DataFrame, members: DataFrame, feed: Feed
-) -> DataFrame:
-    """The `first_versions` of the member-days that are not stored yet. The first write wins."""
-    stored = with_member_codes(facts, members, feed).select(*feed.member_day)
-    return first_versions(loadable, feed).join(stored, feed.member_day, "left_anti")
+def assess_days(staged: DataFrame, facts: DataFrame, members: DataFrame, feed: Feed) -> DataFrame:
+    """The member-days of staged bars or observations that a load has to act on.
+
+    Returns:
+        The member and day, with the measures of its first version and two flags. `is_new`: it has
+        a loadable row and is not stored yet; the first write wins. `has_rejects`: one of its rows
+        has a bad text, or differs from the new fact. Rows with a bad day have a null one.
+    """
+    loadable, is_bad = is_loadable(feed), F.col("fault").isNotNull()
+    measures = F.when(loadable, F.struct(*feed.measures))
+    days = (
+        typed_rows(staged, feed)
+        .where(loadable | is_bad)
+        .groupBy(*feed.member_day)
+        .agg(
+            F.min(F.when(loadable, load_priority(feed))).alias("winner"),
+            (~F.min(measures).eqNullSafe(F.max(measures))).alias("is_contested"),
+            F.bool_or(is_bad).alias("has_bad_row"),
+        )
+    )
+    stored = with_member_codes(facts, members, feed).select(
+        *feed.member_day, F.lit(1).alias("fact")
+    )
+    is_new = F.col("winner").isNotNull() & F.col("fact").isNull()
+    return (
+        days.join(stored, feed.member_day, "left")
+        .where(is_new | F.col("has_bad_row"))
+        .select(
+            *feed.member_day,
+            *(f"winner.{name}" for name in feed.measures),
+            is_new.alias("is_new"),
+            (F.col("has_bad_row") | (is_new & F.col("is_contested"))).alias("has_rejects"),
+        )
+    )
+
 
+def days_with_rejects(days: DataFrame, feed: Feed) -> DataFrame:
+    """The assessed days that have rejects, with the measures of their new fact as `winner`."""
+    winner = F.when(F.col("is_new"), F.struct(*feed.measures))
+    return days.where("has_rejects").select(*feed.member_day, winner.alias("winner")).distinct()
 
-def conflict_losers(staged: DataFrame, contested: DataFrame, feed: Feed) -> DataFrame:
-    """The staged rows that differ from the `contested` new fact of their day, as rejects.
 
-    Rows are matched by their day alone, and only the matches have their numbers typed.
+def rejected_rows(staged: DataFrame, days: DataFrame, feed: Feed) -> DataFrame:
+    """The bad rows and the conflict losers of `days_with_rejects`, as rejects.
+
+    Rows are matched by member and day first, so only those days' numbers are typed again.
     """
-    measures, row = F.struct(*feed.measures), F.col("staged")
-    winners = contested.select(*feed.member_day, measures.alias("winner"))
-    rivals = lookup_join(with_date_key(staged, feed), winners, feed.member_day).drop("date_key")
-    losers = loadable_rows(rivals, feed).where(measures != row["winner"])
-    return as_rejects(losers.withColumn("staged", row.dropFields("winner")), feed, CONFLICT)
+    row = F.col("staged")
+    suspects = lookup_join(with_date_key(staged, feed), days, feed.member_day).drop("date_key")
+    loses = is_loadable(feed) & (F.struct(*feed.measures) != row["winner"])
+    rejected = (
+        typed_rows(suspects, feed)
+        .withColumn("fault", F.coalesce("fault", F.when(loses, fault(CONFLICT))))
+        .withColumn("staged", row.dropFields("winner"))
+    )
+    return as_rejects(rejected, feed)
 
 
 def new_articles(

@@ -18,7 +18,7 @@ from marketmart.model.cleaning import loadable_rows, staged_days
 from marketmart.model.feeds import ECON, NEWS, PRICES, Feed
 from marketmart.operators.frames import is_one_of
 from marketmart.plans.progress import Batches
-from marketmart.plans.rejects import reject_bad_rows, reject_losers
+from marketmart.plans.rejects import reject_bad_rows, reject_from_days
 from marketmart.quality.constraints import require_constraints
 from marketmart.runtime import in_parallel, materialize, write_and_reread
 from marketmart.schema import DIM_DATE, REJECTS, WAITING_NEWS, Table
@@ -72,29 +72,20 @@ def load_daily_facts(draft: Draft, feed: Feed, batches: Batches = None) -> FactL
     """
     if not draft.folders_of(feed.staging, batches):
         return _skipped(draft, feed)
-    new, bad = in_parallel(
-        draft.spark,
-        [
-            partial(find_daily_facts, draft, feed, batches),
-            partial(reject_bad_rows, draft, feed, batches),
-        ],
-    )
-    keyed = facts.with_member_keys(new, draft.read(feed.dimension), feed)
-    added, losers = in_parallel(
-        draft.spark,
-        [
-            partial(insert_daily_facts, draft, feed, keyed),
-            partial(reject_losers, draft, feed, new, batches),
-        ],
+    days = assess_staged_days(draft, feed, batches)
+    new = facts.with_member_keys(days.where("is_new"), draft.read(feed.dimension), feed)
+    writes = (
+        partial(insert_daily_facts, draft, feed, new),
+        partial(reject_from_days, draft, feed, days, batches),
     )
-    return FactLoad(added, bad.unionByName(losers))
+    return FactLoad(*in_parallel(draft.spark, writes))
 
 
-def find_daily_facts(draft: Draft, feed: Feed, batches: Batches = None) -> DataFrame:
-    """The new facts among staged bars or observations. Only their days' stored facts are read."""
+def assess_staged_days(draft: Draft, feed: Feed, batches: Batches = None) -> DataFrame:
+    """`facts.assess_days` of staged rows, computed once. Only their days' stored facts are read."""
     staged = draft.read(feed.staging, batches)
     stored, members = draft.read(feed.fact, staged_days(staged, feed)), draft.read(feed.dimension)
-    return materialize(facts.new_daily_facts(loadable_rows(staged, feed), stored, members, feed))
+    return materialize(facts.assess_days(staged, stored, members, feed))
 
 
 def insert_daily_facts(draft: Draft, feed: Feed, rows: DataFrame) -> Added:

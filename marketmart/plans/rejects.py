@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.model.cleaning import bad_rows
-from marketmart.model.facts import CONFLICT, conflict_losers
+from marketmart.model.facts import CONFLICT, days_with_rejects, rejected_rows
 from marketmart.model.feeds import FEEDS, Feed
 from marketmart.plans.progress import Batches
 from marketmart.runtime import write_and_reread
@@ -29,11 +29,11 @@ def reject_bad_rows(draft: Draft, feed: Feed, batches: Batches) -> DataFrame:
     return _append_unlisted(draft, bad_rows(draft.read(feed.staging, batches), feed), batches)
 
 
-def reject_losers(draft: Draft, feed: Feed, new_facts: DataFrame, batches: Batches) -> DataFrame:
-    """List the rows that differ from the new fact of their member and day."""
-    contested = write_and_reread(new_facts.where("contested"))
-    losers = conflict_losers(draft.read(feed.staging, batches), contested, feed)
-    return _append_unlisted(draft, losers, batches)
+def reject_from_days(draft: Draft, feed: Feed, days: DataFrame, batches: Batches) -> DataFrame:
+    """List the bad rows and the conflict losers of assessed member-days."""
+    suspects = write_and_reread(days_with_rejects(days, feed))
+    rejects = rejected_rows(draft.read(feed.staging, batches), suspects, feed)
+    return _append_unlisted(draft, rejects, batches)
 
 
 def count_rejects(rejects: DataFrame) -> dict[str, Rejected]:

@@ -12,7 +12,7 @@ from marketmart.operators.frames import union_all
 from marketmart.plans import loads
 from marketmart.plans.loads import FactLoad
 from marketmart.plans.progress import Batches, finish_batches, open_batches
-from marketmart.plans.rejects import Rejected, count_rejects, reject_bad_rows, reject_losers
+from marketmart.plans.rejects import Rejected, count_rejects, reject_bad_rows, reject_from_days
 from marketmart.quality.accounts import count_tables
 from marketmart.runtime import in_parallel
 from marketmart.schema import DIM_DATE, DIM_INDICATOR, DIM_SECURITY, FACT_TABLES
@@ -110,10 +110,11 @@ def quarantine_staging(warehouse: Warehouse, *, conflicts: bool = False) -> dict
     with warehouse.transaction() as draft:
         batches = open_batches(draft)
 
-        def losers(feed: Feed) -> DataFrame:
-            return reject_losers(draft, feed, loads.find_daily_facts(draft, feed, batches), batches)
+        def quarantine(feed: Feed) -> DataFrame:
+            if feed is NEWS or not conflicts:
+                return reject_bad_rows(draft, feed, batches)
+            days = loads.assess_staged_days(draft, feed, batches)
+            return reject_from_days(draft, feed, days, batches)
 
-        steps = [partial(reject_bad_rows, draft, feed, batches) for feed in FEEDS]
-        if conflicts:
-            steps += [partial(losers, feed) for feed in (PRICES, ECON)]
-        return count_rejects(union_all(in_parallel(draft.spark, steps)))
+        listed = in_parallel(draft.spark, (partial(quarantine, feed) for feed in FEEDS))
+        return count_rejects(union_all(listed))

@@ -42,7 +42,7 @@ def merge_observations(draft: Draft, staged: DataFrame) -> None:
 
     The earliest batch wins a day, then the lowest value, in whatever order they arrive.
     """
-    arrived = materialize(first_versions(loadable_rows(staged, ECON), ECON).drop("contested"))
+    arrived = materialize(first_versions(loadable_rows(staged, ECON), ECON))
     stored = (
         draft.read(INDICATOR_CHANGES)
         .join(arrived.select("series_id").distinct(), "series_id", "left_semi")
