@@ -1,7 +1,7 @@
 """The tone of articles, learned from hand labels.
 
-The model is naive Bayes over hashed words. It trains in one aggregation, has a fixed size
-whatever the vocabulary, and scores inside the JVM.
+The model is a logistic regression over hashed words. It has a fixed size whatever the vocabulary,
+and both trains and scores inside the JVM.
 """
 
 import logging
@@ -9,7 +9,7 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -61,7 +61,7 @@ def fit_model(labelled: DataFrame) -> PipelineModel | None:
     stages = [
         StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True),
-        NaiveBayes(),
+        LogisticRegression(family="multinomial", regParam=0.01, standardization=False, maxIter=25),
     ]
     return Pipeline(stages=stages).fit(examples)
 

@@ -43,6 +43,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The last path, in sorted order, that matches a glob pattern. Only it leaves the JVM."""
+    system, location = _resolve(spark, pattern)
+    found = system.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _resolve(spark, path)

@@ -10,7 +10,8 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
+from pathlib import PurePosixPath
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,15 +48,19 @@ class Version:
     """One consistent state of all tables.
 
     Attributes:
+        number: Counts the published versions from 1.
+        folders: The folders that make up each table, by its name.
         marks: Small JSON values in which jobs record their progress along with their data.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self.number, self.folders, self.marks = 0, {}, {}
-        if published := files.child_names(spark, f"{root}/{_VERSIONS}"):
-            content = json.loads(files.read_text(spark, f"{root}/{_VERSIONS}/{published[-1]}"))
-            self.number = int(published[-1].removesuffix(".json"))
+        self.number = 0
+        self.folders: dict[str, list[Folder]] = {}
+        self.marks: dict[str, Any] = {}
+        if published := files.last_matching(spark, f"{root}/{_VERSIONS}/*.json"):
+            content = json.loads(files.read_text(spark, published))
+            self.number = int(PurePosixPath(published).stem)
             self.marks = content["marks"]
             for name, folders in content["tables"].items():
                 self.folders[name] = [Folder(*folder) for folder in folders]
@@ -146,8 +151,8 @@ class Draft(Version):
         rows, span = cast_columns(rows, table.stored_columns), 1
         if table.partition_by == "date_key":
             span = _DATE_KEYS_PER_GRAIN[self.spark.conf.get(GRAIN_SETTING, "year")]
-            # Rebalancing splits busy days and merges quiet ones. Each file then covers few days,
-            # which lets date filters skip it by its Parquet statistics.
+            # Rebalancing splits busy days and merges quiet ones. Sorted by day, the rows can
+            # then be skipped by date filters through their Parquet statistics.
             rows = (
                 rows.hint("rebalance", "date_key")
                 .withColumn("part", F.floor(F.col("date_key") / span))
@@ -195,7 +200,7 @@ class Warehouse:
         writes = files.matching(self.spark, f"{self.root}/*/*/v[0-9]*-*")
         parts = files.matching(self.spark, f"{self.root}/*/*/v[0-9]*-*/part=*")
         stale_parts = {path for path in parts if path.rpartition("/")[0] in live_writes} - set(used)
-        return sorted(set(writes) - live_writes | stale_parts)
+        return sorted((set(writes) - live_writes) | stale_parts)
 
     @contextmanager
     def transaction(self) -> Iterator[Draft]:

@@ -1,6 +1,8 @@
 """The models: quality on held-out data, no look-ahead, and degenerate input."""
 
+from collections import defaultdict
 from datetime import date
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from marketmart.learning import factors, forecasts, profiles, queries, sentiment
 from marketmart.model.star import Star
 from marketmart.schema import FACT_NEWS, NEWS_LABELS
-from marketmart.settings import DEFAULT_TEST_FROM
+from marketmart.settings import DEFAULT_AS_OF, DEFAULT_TEST_FROM
 from marketmart.sources.exports import working_copy
 from marketmart.sql_text import sql_for
 from tests.builders import bars_of, frame, put
@@ -61,6 +63,18 @@ def test_sentiment_learns_from_training_labels_only(spark, warehouse, tmp_path,
     assert [tone for _, tone in sorted(tuples(run.articles, "article_id", "predicted"))] == expected
 
 
+@pytest.mark.parametrize("data", ["awkward", "empty"])
+def test_every_article_gets_a_role_and_a_bounded_score(spark, exports, data):
+    roles = """
+        SELECT article_id, CASE WHEN sentiment IN (-1, 0, 1)
+            THEN if(date_key < 20250201, 'train', 'test') ELSE 'unlabelled' END
+        FROM fact_news LEFT JOIN news_labels USING (article_id)
+    """
+    found = tuples(queries.learn_news_sentiment(spark, exports[data]))
+    assert_same_rows([row[:2] for row in found], tuples(run_sql(exports[data], roles)))
+    assert all(tone in sentiment.TONES and -1 <= score <= 1 for *_, tone, score in found)
+
+
 def test_volume_forecasts_beat_the_baseline_without_looking_ahead(spark, exports, tmp_path):
     bars, path = Star.at(spark, exports["sample"]).bars, str(tmp_path / "model")
     run = forecasts.forecast_volume(bars, path, DEFAULT_TEST_FROM)
@@ -100,6 +114,27 @@ def test_volume_forecast_is_the_baseline_without_anything_to_learn(spark, tmp_pa
     assert run.forecast_error == run.baseline_error == 0
 
 
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_indicator_lines_match_exact_least_squares(spark, exports, data):
+    observations, histories = run_sql(exports[data], sql_for("observations")), defaultdict(list)
+    for series, day, value in sorted(tuples(observations, "series_id", "full_date", "value")):
+        if day <= DEFAULT_AS_OF:
+            histories[series].append((day, value))
+
+    def fitted(history):
+        values = [Fraction(value) for _, value in history]
+        before, after = values[:-1], values[1:]
+        mean_before, mean_after = sum(before) / len(before), sum(after) / len(after)
+        spread = sum((x - mean_before) ** 2 for x in before)
+        slope = spread and sum((x - mean_before) * y for x, y in zip(before, after)) / spread
+        intercept = mean_after - slope * mean_before
+        forecast = intercept + slope * values[-1]
+        return len(before), float(slope), float(intercept), *history[-1], float(forecast)
+
+    expected = [(series, *fitted(each)) for series, each in histories.items() if len(each) > 8]
+    assert_same_rows(tuples(queries.forecast_indicators(spark, exports[data])), expected)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_clusters_are_tight_and_every_security_is_in_its_nearest(spark, samples, scale):
     found = queries.cluster_securities(spark, str(samples / scale)).toArrow()

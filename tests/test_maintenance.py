@@ -111,3 +111,12 @@ def test_given_splits_and_dividends_adjust_earlier_closes(spark, warehouse):
     actions = literal_frame(spark, ACTIONS, [(1, 20240103, None, 10.0), (1, 20240105, 2.0, None)])
     maintenance.backfill_adjusted_close(warehouse, actions)
     assert adjusted(warehouse) == {1: [45] * 4, 2: [7, 7]}
+
+
+def test_adjusting_the_sample_removes_its_splits_and_keeps_the_newest_closes(spark, samples):
+    bars = queries.backfill_adjusted_close(spark, str(samples / "sf0.1")).toArrow().to_pandas()
+    closes = bars.sort_values("full_date").set_index("symbol")[["close_price", "adjusted_close"]]
+    by_symbol = closes.astype(float).groupby("symbol")
+    plunges = ((by_symbol.pct_change() < -0.45) & (by_symbol.shift() > 1)).sum()
+    assert plunges["close_price"] > 10 and plunges["adjusted_close"] == 0
+    assert (by_symbol.last()["close_price"] == by_symbol.last()["adjusted_close"]).all()
