@@ -40,12 +40,9 @@ def tally_corrections(bars: DataFrame, is_new: Column) -> DataFrame:
         )
         .where("affected")
     )
-    signed = once_per_case(
-        affected, "weight", "base", {1: F.col("new_base"), -1: F.col("old_base")}
-    )
-    return _tally(
-        signed.dropna(subset="base").withColumn("return_percent", price_return(close, "base"))
-    )
+    bases = {1: F.col("new_base"), -1: F.col("old_base")}
+    signed = once_per_case(affected, "weight", "base", bases).dropna(subset="base")
+    return _tally(signed.withColumn("return_percent", price_return(close, "base")))
 
 
 def _tally(returns: DataFrame) -> DataFrame:
@@ -95,8 +92,10 @@ def sector_breadth(moves: DataFrame) -> DataFrame:
     """Each security's `latest_moves`, however stale, rolled up to industry, sector and market."""
     move = F.col("move")
     cap = F.when(F.col("market_cap") > 0, F.col("market_cap").cast("double"))
-    level = F.element_at(
-        F.lit(["industry", "sector", "", "market"]), F.grouping_id().cast("int") + 1
+    level = (
+        F.when(F.grouping("sector") == 1, "market")
+        .when(F.grouping("industry") == 1, "sector")
+        .otherwise("industry")
     )
     return (
         moves.dropna(subset="previous_close")

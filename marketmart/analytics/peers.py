@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.analytics.returns import returns_of
+from marketmart.analytics.returns import return_histories
 from marketmart.analytics.risk import LEAST_RETURNS
 from marketmart.model.dimensions import UNKNOWN
 from marketmart.operators.ranking import top_per_group
@@ -35,20 +35,8 @@ def peer_correlations(bars: DataFrame, k: int = 5, block_size: int = BLOCK_SIZE)
 
     A pair needs `LEAST_RETURNS` shared days, on which neither side is constant.
     """
-    # One row per security, with one point per calendar day at most.
-    point = F.struct(F.unix_date("full_date").alias("day"), "return_percent")
-    histories = materialize(
-        returns_of(bars.where(F.col("industry") != UNKNOWN))
-        .groupBy("security_key", "symbol", "industry")
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-        .where(F.size("points") >= LEAST_RETURNS)
-        .select(
-            "symbol",
-            "industry",
-            F.col("points.day").alias("days"),
-            F.col("points.return_percent").alias("returns"),
-        )
-    )
+    histories = return_histories(bars.where(F.col("industry") != UNKNOWN), "symbol", "industry")
+    histories = materialize(histories.where(F.size("days") >= LEAST_RETURNS))
     candidates = (
         tiled(with_group_size(histories, "industry"), "symbol", block_size)
         .groupBy("industry", *TILE)

@@ -15,8 +15,6 @@ from marketmart.functions.numbers import price_return, rounded_percent_change
 from marketmart.operators.ranking import rank_descending, top_per_group
 from marketmart.runtime import materialize
 
-ROUNDED_RETURN = "decimal(18,4)"
-
 
 def security_history() -> WindowSpec:
     """One security's bars in date order."""
@@ -35,6 +33,22 @@ def returns_of(bars: DataFrame) -> DataFrame:
     return with_returns(bars).where(F.col("previous_close").isNotNull())
 
 
+def return_histories(bars: DataFrame, *details: str) -> DataFrame:
+    """Per security with a return: its `details` and aligned lists of `days` and `returns`.
+
+    Days are counted from 1970. Each occurs once, so the calendar bounds the lists' length.
+    """
+    next_key = F.lead("date_key").over(security_history())
+    point = F.struct(F.unix_date("full_date").alias("day"), "return_percent")
+    return (
+        returns_of(bars.withColumn("ends_day", ~next_key.eqNullSafe(F.col("date_key"))))
+        .where("ends_day")
+        .groupBy("security_key", *details)
+        .agg(F.collect_list(point).alias("points"))
+        .selectExpr(*details, "points.day AS days", "points.return_percent AS returns")
+    )
+
+
 def daily_returns(bars: DataFrame) -> DataFrame:
     """Every bar with its simple and logarithmic return and the days since the previous bar."""
     gap = F.datediff("full_date", F.lag("full_date").over(security_history()))
@@ -51,11 +65,10 @@ def daily_returns(bars: DataFrame) -> DataFrame:
 
 def top_movers(bars: DataFrame, k: int = 10) -> DataFrame:
     """The `k` biggest gainers and losers of every day, by return rounded to four decimals."""
-    rounded = rounded_percent_change(F.col("close_price"), F.col("previous_close"))
-    move = F.col("return_percent")
+    close, previous, move = F.col("close_price"), F.col("previous_close"), F.col("return_percent")
     movers = (
         returns_of(bars)
-        .withColumn("return_percent", rounded.cast(ROUNDED_RETURN))
+        .withColumn("return_percent", _rounded_return(close, previous))
         .where(move != 0)
         .withColumn("side", F.when(move > 0, "gainer").otherwise("loser"))
     )
@@ -94,11 +107,13 @@ def trailing_performance(
             F.col("start.full_date").alias("start_date"),
             start_close.alias("start_close"),
             end_close.alias("end_close"),
-            rounded_percent_change(end_close, start_close).cast(ROUNDED_RETURN).alias(
-                "return_percent"
-            ),
+            _rounded_return(end_close, start_close).alias("return_percent"),
         )
     )
     return rank_descending(
         materialize(performance), ["horizon_days"], "return_percent", "market_rank"
     )
+
+
+def _rounded_return(close: Column, previous: Column) -> Column:
+    return rounded_percent_change(close, previous).cast("decimal(18,4)")

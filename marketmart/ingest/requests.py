@@ -28,7 +28,7 @@ def feed_requests(watchlist: DataFrame, as_of: date, plan: DataFrame | None = No
     Requests cover each feed's usual window, which also brings in revisions. With the `plan` of
     `watchlist.plan_fetch` they start at its `fetch_from` instead, however far back that is.
     """
-    feeds = {PRICES.kind: [PRICES.name, NEWS.name], ECON.kind: [SERIES_INFO, ECON.name]}
+    feeds = {PRICES.kind: [PRICES.name, NEWS.name], ECON.kind: ECON.response_feeds}
     requests = union_all(
         watched_members(watchlist, kind).withColumn("feed", F.explode(F.lit(names)))
         for kind, names in feeds.items()
@@ -88,7 +88,7 @@ def only_retries(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
     Observations are staged only with a title from their own batch, so the two go out together.
     """
-    feed, series_feeds = F.col("feed"), [SERIES_INFO, ECON.name]
+    feed, series_feeds = F.col("feed"), ECON.response_feeds
     needed = F.when(feed.isin(series_feeds), F.lit(series_feeds)).otherwise(F.array(feed))
     failed = failed_requests(responses).select(F.explode(needed).alias("feed"), "request_key")
     return requests.join(failed, ["feed", "request_key"], "left_semi")

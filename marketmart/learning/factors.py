@@ -15,7 +15,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.analytics.returns import returns_of
+from marketmart.analytics.returns import return_histories
 from marketmart.operators.frames import literal_frame
 from marketmart.runtime import materialize, ship_with_tasks
 
@@ -36,14 +36,7 @@ def risk_factors(bars: DataFrame, k: int = 3) -> DataFrame:
 
     A missing return counts as 0 and nothing is centred. A factor's largest weight is positive.
     """
-    clipped = F.greatest(F.lit(-RETURN_LIMIT), F.least("return_percent", F.lit(RETURN_LIMIT)))
-    point = F.struct(F.unix_date("full_date").alias("day"), clipped.alias("value"))
-    histories = materialize(
-        returns_of(bars)
-        .groupBy("security_key")
-        .agg(F.collect_list(point).alias("points"))
-        .select(F.col("points.day").alias("days"), F.col("points.value").alias("values"))
-    )
+    histories = materialize(return_histories(bars))
     days = sorted(day for (day,) in histories.select(F.explode("days")).distinct().collect())
     rows = [
         (number, day, float(weight), share)
@@ -56,7 +49,7 @@ def risk_factors(bars: DataFrame, k: int = 3) -> DataFrame:
 
 
 def gram_matrix(histories: DataFrame, days: list[int]) -> np.ndarray:
-    """The transposed matrix times itself, for sparse rows of `days` and `values`."""
+    """The transposed matrix times itself, for the clipped rows of `return_histories`."""
     total = Summarizer.sum(array_to_vector(F.col("products")))
     summed = (
         histories.mapInArrow(partial(_partial_gram, days), "row int, products array<double>")
@@ -76,6 +69,7 @@ def _partial_gram(days: list[int], batches: Iterator[pa.RecordBatch]) -> Iterato
             rows = np.repeat(np.arange(len(values)), values.value_lengths().to_numpy())
             dense = np.zeros((len(values), len(days)))
             dense[rows, np.searchsorted(days, own_days.flatten())] = values.flatten()
+            dense = dense.clip(-RETURN_LIMIT, RETURN_LIMIT)
             gram += dense.T @ dense
     products = pa.array(list(gram), pa.list_(pa.float64()))
     yield pa.record_batch({"row": pa.array(range(len(days)), pa.int32()), "products": products})

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from marketmart import schema
 from marketmart.schema import Table
 
+# The `feed` of the responses that carry a series' title.
+SERIES_INFO = "econ_info"
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:
@@ -30,6 +33,11 @@ class Feed:
     numbers: Mapping[str, str]
     wanted: str
 
+    @property
+    def response_feeds(self) -> list[str]:
+        """The `feed` of every response that it takes to stage one member."""
+        return [SERIES_INFO, self.name] if self.kind == "series" else [self.name]
+
     @property
     def measures(self) -> list[str]:
         return list(self.numbers.values())
@@ -87,6 +95,3 @@ ECON = Feed(
 )
 
 FEEDS = (PRICES, NEWS, ECON)
-
-# The `feed` of the responses that carry a series' title.
-SERIES_INFO = "econ_info"

@@ -35,14 +35,14 @@ def load_responses(
 
 def run_elt(
     spark: SparkSession,
-    landing: str,
+    landing: str | list[str],
     root: str,
     *,
     landing_format: str = "parquet",
     strict: bool = False,
     dedupe_news: bool = False,
 ) -> RunReport:
-    """Load a landing folder into the warehouse at `root`, which is created if need be.
+    """Load one or more landing folders into the warehouse at `root`, which is created if need be.
 
     Responses may land in any file format of Spark's, such as JSON lines.
     """

@@ -15,12 +15,13 @@ from marketmart import schema
 from marketmart.model.facts import with_member_codes
 from marketmart.model.feeds import ECON, NEWS, PRICES, Feed
 from marketmart.model.star import Star
-from marketmart.operators.frames import literal_frame, once_per_case, union_all
+from marketmart.operators.frames import literal_frame, union_all
 from marketmart.plans import backlog, elt, loads, maintenance, setup, snapshot, staging, transform
-from marketmart.quality.accounts import count_tables, fact_totals
+from marketmart.quality.accounts import column_counts, count_tables, fact_totals
+from marketmart.runtime import new_work_folder
 from marketmart.schema import FACT_TABLES, IMPORTED_TABLES, STAGING_TABLES, STAR_TABLES
 from marketmart.settings import CALENDAR_END, CALENDAR_START, DEFAULT_AS_OF
-from marketmart.sources.exports import Export, open_tables, working_copy
+from marketmart.sources.exports import open_tables, working_copy
 from marketmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,40 +37,27 @@ def _coded_facts(warehouse: Warehouse, facts: DataFrame, feed: Feed) -> DataFram
 
 def create_warehouse(spark: SparkSession, location: str) -> DataFrame:
     """Set up the nine tables and import existing data, twice; count each column's filled rows."""
-    source, root = open_tables(spark, location), working_copy(spark, location).root
+    source, root = open_tables(spark, location), new_work_folder(spark, "warehouse")
     for _ in range(2):
         warehouse = setup.create_warehouse(spark, root)
         setup.import_tables(warehouse, {table: source.read(table) for table in IMPORTED_TABLES})
-    version, profiles = warehouse.current(), []
-    for table in schema.WAREHOUSE_TABLES:
-        filled = (F.count(name).alias(name) for name in table.columns)
-        counts = version.read(table).agg(F.count("*").alias("row_count"), *filled)
-        cases = {name: F.col(name) for name in table.columns}
-        profiles.append(
-            once_per_case(counts, "column_name", "filled_count", cases).select(
-                F.lit(table.name).alias("table_name"),
-                "column_name",
-                F.lit(table.layer).alias("layer"),
-                "row_count",
-                "filled_count",
-            )
-        )
-    return union_all(profiles)
+    return column_counts(warehouse.current(), schema.WAREHOUSE_TABLES)
 
 
-def _run_elt(spark: SparkSession, export: str, stored: Sequence[schema.Table]) -> DataFrame:
-    warehouse = working_copy(spark, export, stored)
-    elt.run_elt(spark, Export(spark, export).path(schema.API_RESPONSES), warehouse.root)
+def _run_elt(spark: SparkSession, location: str, stored: Sequence[schema.Table]) -> DataFrame:
+    landing = open_tables(spark, location).folders_of(schema.API_RESPONSES)
+    warehouse = working_copy(spark, location, stored)
+    elt.run_elt(spark, [folder.path for folder in landing], warehouse.root)
     return fact_totals(warehouse.current())
 
 
 def run_elt(spark: SparkSession, location: str) -> DataFrame:
-    """Take an export's responses through staging into its star schema; return control totals."""
+    """Take the landed responses through staging into the star schema; return control totals."""
     return _run_elt(spark, location, IMPORTED_TABLES)
 
 
 def first_load(spark: SparkSession, location: str) -> DataFrame:
-    """Build a warehouse from nothing out of an export's responses; return control totals."""
+    """Build a warehouse from nothing out of the landed responses; return control totals."""
     return _run_elt(spark, location, ())
 
 

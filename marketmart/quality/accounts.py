@@ -27,6 +27,22 @@ def count_tables(tables: Tables, wanted: Iterable[Table]) -> dict[str, int]:
     return dict(table_counts(tables, wanted).collect())
 
 
+def column_counts(tables: Tables, wanted: Iterable[Table]) -> DataFrame:
+    """Per wanted table and column, the table's rows and those in which the column is not null."""
+
+    def of_table(table: Table) -> DataFrame:
+        filled = (F.count(name).alias(name) for name in table.columns)
+        return (
+            tables.read(table)
+            .agg(F.count("*").alias("row_count"), *filled)
+            .unpivot("row_count", None, "column_name", "filled_count")
+            .withColumns({"table_name": F.lit(table.name), "layer": F.lit(table.layer)})
+            .select("table_name", "column_name", "layer", "row_count", "filled_count")
+        )
+
+    return union_all(map(of_table, wanted))
+
+
 def fact_totals(tables: Tables) -> DataFrame:
     """Control totals per fact table and member: rows, first and last day, and sums.
 

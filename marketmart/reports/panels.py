@@ -43,19 +43,16 @@ def price_history(
 def price_series(history: DataFrame) -> DataFrame:
     """Per symbol, aligned lists of `dates`, `prices` and `volumes`: a point per day, nulls kept."""
     points = _points(F.col("close_price").cast("double").alias("price"), F.col("volume"))
-    return history.groupBy("symbol").agg(points).select(
-        "symbol",
-        F.col("points.day").alias("dates"),
-        F.col("points.price").alias("prices"),
-        F.col("points.volume").alias("volumes"),
+    series = history.groupBy("symbol").agg(points)
+    return series.selectExpr(
+        "symbol", "points.day AS dates", "points.price AS prices", "points.volume AS volumes"
     )
 
 
 def volume_series(history: DataFrame) -> DataFrame:
     """Per symbol, aligned lists of `dates` and `volumes`: a point per day, nulls kept."""
-    return history.groupBy("symbol").agg(_points(F.col("volume"))).select(
-        "symbol", F.col("points.day").alias("dates"), F.col("points.volume").alias("volumes")
-    )
+    series = history.groupBy("symbol").agg(_points(F.col("volume")))
+    return series.selectExpr("symbol", "points.day AS dates", "points.volume AS volumes")
 
 
 def latest_news(
