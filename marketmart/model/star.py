@@ -4,6 +4,8 @@ Dates come from the key by arithmetic, so the calendar is never joined. The othe
 with the data and carry no broadcast hint; Spark broadcasts them while their size allows.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,14 @@ from marketmart.sources.exports import Tables, open_tables
 
 def dated(facts: DataFrame) -> DataFrame:
     """The facts whose `date_key` is a day of the calendar, with that day as `full_date`."""
-    return (
-        facts.where(keyed_in_calendar())
-        .withColumn("full_date", day_of_key(F.col("date_key")))
-        .where(F.col("full_date").isNotNull())
-    )
+    day, is_calendar_day = _dating()
+    return facts.withColumn("full_date", day).where(is_calendar_day)
+
+
+@cache
+def _dating() -> tuple[Column, Column]:
+    """Built once, because nearly every query needs them."""
+    return day_of_key(F.col("date_key")), keyed_in_calendar() & F.col("full_date").isNotNull()
 
 
 def priced(prices: DataFrame) -> DataFrame:
