@@ -71,8 +71,9 @@ def remove_template_lines(
     rows = one_row_per_id(documents)
     entries = F.sort_array(F.collect_list(F.struct("line_no", "template_id")))
     found = write_and_reread(_matches(rows, tree).groupBy("doc_id").agg(entries.alias("dropped")))
+    # The findings grow with the corpus and are never broadcast. A hash join leaves texts unsorted.
     joined = rows.select(F.struct("*").alias("row")).join(
-        found, F.col("row.doc_id") == found["doc_id"], "left"
+        found.hint("shuffle_hash"), F.col("row.doc_id") == F.col("doc_id"), "left"
     )
     dropped, text = F.col("dropped"), F.col("row.text")
 
