@@ -119,7 +119,8 @@ class _Builder:
     def end(self, tag: str) -> None:
         in_table = tag in _TABLE_PARTS or tag == "table"
         limits = _TABLE_SCOPE if in_table else _LIST_SCOPE if tag == "li" else _SCOPE
-        depth = self._find({tag}, () if tag == "template" else limits)
+        ended = HEADINGS if tag in HEADINGS else {tag}
+        depth = self._find(ended, () if tag == "template" else limits)
         if not depth:
             if tag in ("br", "p") and self.start(tag):
                 self.open.pop()
