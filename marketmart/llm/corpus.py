@@ -69,9 +69,9 @@ def identified_texts(documents: DataFrame) -> DataFrame:
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not in `unwanted`, with all their columns.
 
-    The ids are written first, so Spark knows their size and moves no text when they are few.
+    The ids grow with the corpus and are never broadcast. A hash join leaves the texts unsorted.
     """
-    ids = write_and_reread(unwanted.select("doc_id"))
+    ids = write_and_reread(unwanted.select("doc_id")).hint("shuffle_hash")
     return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
 
 

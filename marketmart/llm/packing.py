@@ -66,7 +66,7 @@ def pack_pieces(
 
     Args:
         pool_size: The mean number of pieces packed together. Even one document's pieces are spread
-            over all pools, so this bounds a task's memory. Larger pools leave a little less padding.
+            over all pools, so this bounds a task's memory. Larger pools pad a little less.
     """
     pieces = write_and_reread(pieces.drop("sequence_id", "offset"))
     n_pools = pieces.count() // pool_size + 1
