@@ -5,10 +5,8 @@ its cost follows the size of a run and not the age of the warehouse.
 """
 
 from collections.abc import Collection, Iterable
-from functools import partial
 
-from marketmart.runtime import in_parallel
-from marketmart.schema import STAGING_TABLES
+from marketmart.schema import STAGING_TABLES, Table
 from marketmart.sources.warehouse import Draft, Version
 
 # The staged batches that a step works on; None means all of them.
@@ -19,8 +17,13 @@ _FINISHED = "finished_batches"
 
 def staged_batches(version: Version) -> set[int]:
     """The ids of all batches in staging."""
-    lookups = (partial(version.batches, table) for table in STAGING_TABLES)
-    return set().union(*in_parallel(version.spark, lookups))
+    return version.batches(*STAGING_TABLES)
+
+
+def nothing_staged(version: Version, table: Table, batches: Batches) -> bool:
+    """Whether it is clear without a scan that a staging table has no rows in these batches."""
+    present = version.partitions(table).keys()
+    return not present if batches is None else present.isdisjoint([None, *batches])
 
 
 def open_batches(version: Version) -> list[int]:

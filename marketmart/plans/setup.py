@@ -1,5 +1,6 @@
 """Creating a warehouse and importing existing data into it."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -8,22 +9,30 @@ from pyspark.sql import functions as F
 
 from marketmart.plans.progress import reopen_batches
 from marketmart.quality.accounts import count_tables
+from marketmart.quality.constraints import broken_rules
 from marketmart.runtime import in_parallel
 from marketmart.schema import IMPORTED_TABLES, STAGING_TABLES, WAREHOUSE_TABLES, Table
 from marketmart.sources import files
 from marketmart.sources.jdbc import Database, read_jdbc
-from marketmart.sources.warehouse import Draft, Folder, Warehouse
+from marketmart.sources.warehouse import BY_DAY_MARK, Draft, Warehouse
 from marketmart.sources.writes import insert_rows
 
+log = logging.getLogger(__name__)
+
 
 class ImportCountError(RuntimeError):
     """An imported table has another number of rows than its source."""
 
 
-def create_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """Open the warehouse at `root`, creating those of its nine tables that are absent."""
+def create_warehouse(spark: SparkSession, root: str, *, by_day: bool = True) -> Warehouse:
+    """Open the warehouse at `root`, creating those of its nine tables that are absent.
+
+    A new warehouse partitions its dated tables by day. One that will stay small is faster without
+    `by_day`, although every update then rewrites its whole table.
+    """
     warehouse = Warehouse(spark, root)
     with warehouse.transaction() as draft:
+        draft.marks.setdefault(BY_DAY_MARK, by_day)
         for table in WAREHOUSE_TABLES:
             draft.create(table)
     return warehouse
@@ -32,19 +41,22 @@ def create_warehouse(spark: SparkSession, root: str) -> Warehouse:
 def link_input(warehouse: Warehouse, table: Table, path: str) -> None:
     """Have an input table, such as the watchlist, read from files that are maintained elsewhere."""
     with warehouse.transaction() as draft:
-        draft.folders[table.name] = [Folder(files.qualified(warehouse.spark, path))]
+        draft.folders[table.name] = [files.qualified(warehouse.spark, path)]
 
 
 def import_tables(warehouse: Warehouse, sources: Mapping[Table, DataFrame]) -> dict[str, int]:
     """Copy rows unchanged into tables that are still empty, and return the tables' sizes.
 
     A table that has data is left alone, so repeating an import loses and doubles nothing.
+    Dimensions and facts that break their constraints are imported all the same, with a warning.
     """
     with warehouse.transaction() as draft:
         empty = [table for table in sources if not draft.folders_of(table)]
         in_parallel(draft.spark, (partial(_copy, draft, table, sources[table]) for table in empty))
         for table in set(empty).intersection(STAGING_TABLES):
             reopen_batches(draft, draft.batches(table))
+        typed = set(empty).difference(STAGING_TABLES)
+        in_parallel(draft.spark, (partial(_warn_if_unsound, draft, table) for table in typed))
     return count_tables(draft, sources)
 
 
@@ -62,3 +74,8 @@ def _copy(draft: Draft, table: Table, rows: DataFrame) -> None:
     written, expected = insert_rows(draft, table, rows.withColumns(absent)).count, rows.count()
     if written != expected:
         raise ImportCountError(f"{table.name}: wrote {written} rows of {expected}")
+
+
+def _warn_if_unsound(draft: Draft, table: Table) -> None:
+    if details := broken_rules(draft.read(table), table, draft):
+        log.warning("imported rows of %s break constraints (%s)", table.name, details)

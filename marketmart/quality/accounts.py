@@ -5,10 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.model.facts import with_member_codes
 from marketmart.model.feeds import ECON, NEWS, PRICES
 from marketmart.operators.frames import union_all
-from marketmart.schema import Table
+from marketmart.schema import READING, Table
 from marketmart.sources.exports import Tables
 
 
@@ -24,7 +23,9 @@ def table_counts(tables: Tables, wanted: Iterable[Table]) -> DataFrame:
 
 def count_tables(tables: Tables, wanted: Iterable[Table]) -> dict[str, int]:
     """`table_counts` as a dictionary, for logs and run reports."""
-    return dict(table_counts(tables, wanted).collect())
+    rows = {table.name: tables.read(table) for table in wanted}
+    named = union_all(each.select(F.lit(name).alias("name")) for name, each in rows.items())
+    return dict.fromkeys(rows, 0) | dict(named.groupBy("name").count().collect())
 
 
 def column_counts(tables: Tables, wanted: Iterable[Table]) -> DataFrame:
@@ -54,24 +55,23 @@ def fact_totals(tables: Tables) -> DataFrame:
         NEWS: (F.length("title"), F.lit(None)),
         ECON: (F.col("value"), F.col("change_percent")),
     }
-    totals = []
+    facts, members = [], []
     for feed, (total, change) in sums.items():
-        per_member = (
-            tables.read(feed.fact)
-            .groupBy(feed.member_key)
-            .agg(
-                F.count("*").alias("row_count"),
-                F.min("date_key").alias("first_key"),
-                F.max("date_key").alias("last_key"),
-                F.sum(total).cast("decimal(38,4)").alias("total"),
-                F.sum(change).cast("decimal(38,4)").alias("change_total"),
-            )
+        member = (F.lit(feed.fact.name).alias("table_name"), F.col(feed.member_key).alias("key"))
+        amounts = (total.cast(READING).alias("total"), change.cast(READING).alias("change"))
+        facts.append(tables.read(feed.fact).select(*member, "date_key", *amounts))
+        code = F.col(feed.dimension.unique[0]).alias("member_code")
+        members.append(tables.read(feed.dimension).select(*member, code))
+    per_member = (
+        union_all(facts)
+        .groupBy("table_name", "key")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("date_key").alias("first_key"),
+            F.max("date_key").alias("last_key"),
+            F.sum("total").cast("decimal(38,4)").alias("total"),
+            F.sum("change").cast("decimal(38,4)").alias("change_total"),
         )
-        totals.append(
-            with_member_codes(per_member, tables.read(feed.dimension), feed).select(
-                F.lit(feed.fact.name).alias("table_name"),
-                F.col(feed.code).alias("member_code"),
-                *per_member.columns[1:],
-            )
-        )
-    return union_all(totals)
+    )
+    coded = per_member.join(union_all(members), ["table_name", "key"])
+    return coded.select("table_name", "member_code", *per_member.columns[2:])

@@ -1,15 +1,15 @@
 """Required columns, keys and foreign keys, which Parquet does not enforce by itself."""
 
-from functools import reduce
-from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.functions.dates import day_of_key, in_calendar, parse_day
 from marketmart.model.facts import member_codes
-from marketmart.model.feeds import FEEDS, Feed
-from marketmart.operators.frames import union_all
+from marketmart.model.feeds import FEEDS
+from marketmart.operators.frames import union_all, with_costly_column
+from marketmart.runtime import Totals
 from marketmart.schema import Table
 from marketmart.sources.exports import Tables
 
@@ -18,6 +18,18 @@ class ConstraintError(ValueError):
     """Rows that were about to enter a table break its constraints."""
 
 
+class _Key(NamedTuple):
+    """Which rows a rule counts, and under what code and day, each in SQL."""
+
+    applies: str = "true"
+    code: str = "NULL"
+    day: str = "NULL"
+
+    def as_sql(self, rule: str) -> str:
+        fields = f"'{rule}' AS rule, string({self.code}) AS code, date({self.day}) AS day"
+        return f"if({self.applies}, struct({fields}), NULL)"
+
+
 def violations(rows: DataFrame, table: Table, tables: Tables) -> DataFrame:
     """The number of `rows` that break each rule of `table`, zeros included.
 
@@ -25,61 +37,57 @@ def violations(rows: DataFrame, table: Table, tables: Tables) -> DataFrame:
     'entity_fk' (the member is in its dimension in `tables`) and 'date_fk' (the day is in the
     calendar). Of rows with an equal key, all but one count.
     """
-    counts = [_key_counts(rows, table)]
-    if feed := next((feed for feed in FEEDS if table in (feed.staging, feed.fact)), None):
-        counts.append(_member_day_counts(rows, table, feed, tables.read(feed.dimension)))
-    elif table.unique:
-        counts.append(_sizes(rows, *table.unique).agg(F.sum(F.col("size") - 1).alias("unique")))
-    return union_all(each.unpivot([], None, "rule", "violations") for each in counts).select(
-        F.lit(table.name).alias("table_name"),
-        "rule",
-        F.coalesce("violations", F.lit(0)).alias("violations"),
+    keys, counts = _keys_by_rule(rows, table, tables)
+    return (
+        keys.agg(*(count.alias(rule) for rule, count in counts.items()))
+        .unpivot([], None, "rule", "violations")
+        .select(F.lit(table.name).alias("table_name"), "rule", "violations")
     )
 
 
+def broken_rules(rows: DataFrame, table: Table, tables: Tables) -> str:
+    """The `violations` that are not zero, as a text for a message; empty if there are none."""
+    keys, counts = _keys_by_rule(rows, table, tables)
+    totals = Totals(**counts)
+    totals.watch(keys).write.format("noop").mode("append").save()
+    return ", ".join(f"{rule}: {totals[rule]}" for rule in counts if totals[rule])
+
+
 def require_constraints(rows: DataFrame, table: Table, tables: Tables) -> None:
     """Raise `ConstraintError` if `rows` break any rule of `table`."""
-    broken = violations(rows, table, tables).where("violations > 0").collect()
-    if broken:
-        details = ", ".join(f"{row.rule}: {row.violations}" for row in broken)
+    if details := broken_rules(rows, table, tables):
         raise ConstraintError(f"new rows of {table.name} break constraints ({details})")
 
 
-def _sizes(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("size"))
-
-
-def _key_counts(rows: DataFrame, table: Table) -> DataFrame:
-    lacks_value = reduce(or_, (F.col(name).isNull() for name in table.required))
-    per_key = rows.groupBy(table.primary_key).agg(
-        F.count("*").alias("size"), F.count_if(lacks_value).alias("incomplete")
-    )
-    return per_key.agg(
-        F.sum("incomplete").alias("not_null"), F.sum(F.col("size") - 1).alias("primary_key")
-    )
-
-
-def _member_day_counts(rows: DataFrame, table: Table, feed: Feed, members: DataFrame) -> DataFrame:
-    if table is feed.staging:
-        member, day = feed.code, parse_day(F.col(feed.day))
-    else:
-        member, day = feed.member_key, day_of_key(F.col("date_key"))
-    size, is_listed = F.col("size"), in_calendar(F.col("day"))
-    known = member_codes(members, feed).select(member).distinct().withColumn("known", F.lit(True))
-    per_member = (
-        _sizes(rows, member, day.alias("day"))
-        .groupBy(member)
-        .agg(
-            F.sum(size).alias("size"),
-            F.sum(F.when(is_listed, 0).otherwise(size)).alias("undated"),
-            F.sum(F.when(is_listed, size - 1)).alias("repeats"),
-        )
-        .join(known, member, "left")
+def _keys_by_rule(
+    rows: DataFrame, table: Table, tables: Tables
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Count the rows under each rule's key in one aggregate; give the sums that judge them too."""
+    lacks_value = " OR ".join(f"`{name}` IS NULL" for name in table.required)
+    rules = {"not_null": _Key(lacks_value), "primary_key": _Key(code=table.primary_key)}
+    members = []
+    if feed := next((feed for feed in FEEDS if table in (feed.staging, feed.fact)), None):
+        if table is feed.staging:
+            member, day = feed.code, parse_day(F.col(feed.day))
+        else:
+            member, day = feed.member_key, day_of_key(F.col("date_key"))
+        rows = with_costly_column(rows, "listed_day", F.when(in_calendar(day), day))
+        rules.update(entity_fk=_Key(code=member), date_fk=_Key("listed_day IS NULL"))
+        if feed.fact.unique:
+            rules["unique"] = _Key("listed_day IS NOT NULL", member, "listed_day")
+        known = member_codes(tables.read(feed.dimension), feed).dropna(subset=member)
+        members.append(known.selectExpr(rules["entity_fk"].as_sql("entity_fk"), "true"))
+    elif table.unique:
+        rules["unique"] = _Key(code=table.unique[0])
+
+    entries = ", ".join(key.as_sql(rule) for rule, key in rules.items())
+    listed = rows.selectExpr(f"explode(array({entries}))", "false")
+    keys = (
+        union_all(each.toDF("key", "is_member") for each in (listed, *members))
+        .groupBy("key.rule", "key.code", "key.day")
+        .agg(F.count("*").alias("size"), F.max("is_member").alias("is_member"))
     )
-    rules = [
-        F.sum(F.when(F.col("known").isNull(), size)).alias("entity_fk"),
-        F.sum("undated").alias("date_fk"),
-    ]
-    if feed.fact.unique:
-        rules.append(F.sum("repeats").alias("unique"))
-    return per_member.agg(*rules)
+    excess = "if(is_member, 0, size - int(rule IN ('primary_key', 'unique')))"
+    return keys, {
+        rule: F.expr(f"coalesce(sum(if(rule = '{rule}', {excess}, 0)), 0)") for rule in rules
+    }

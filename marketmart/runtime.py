@@ -6,10 +6,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -23,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Tables have a folder per day; by default each would be listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # One load compiles several hundred classes; the default cache of 100 would lose them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -69,15 +72,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_and_reread(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a Parquet table in the shared folder.
+class Totals:
+    """Aggregates that are gathered while rows are written, at no job of their own.
+
+    They are read by name once the write has ended. `count` is always among them.
+    """
+
+    def __init__(self, **aggregates: Column):
+        self._aggregates, self._observation = {"count": F.count("*"), **aggregates}, Observation()
+        self._values: dict[str, Any] = {}
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The rows, to be written next. After a further shuffle, a retry would count some twice."""
+        named = (value.alias(name) for name, value in self._aggregates.items())
+        return rows.observe(self._observation, *named)
+
+    def __getitem__(self, name: str) -> Any:
+        self._values = self._values or self._observation.get
+        return self._values[name]
+
+
+def write_and_reread(rows: DataFrame, totals: Totals | None = None) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder, gathering their `totals`.
 
     A checkpoint inherits the size estimate of its plan, while a table has its true size. That
     matters in loops, where estimates compound, and for join sides that are usually small: Spark
     then broadcasts them if they are, without first shuffling the other side.
     """
     folder = new_work_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    (totals.watch(rows) if totals else rows).write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -17,7 +17,7 @@ class Table:
         required: Columns that may not be null.
         unique: The natural key.
         bookkeeping: Further columns that the jobs maintain. Imported data may lack them.
-        partition_by: `date_key` or `batch_id`, if the table is stored in slices of it.
+        partition_by: `date_key` or `batch_id`, if the table is partitioned by it.
     """
 
     name: str
@@ -75,6 +75,19 @@ NEWS_CORPUS = Table(
 
 NEWS_LABELS = Table("news_labels", "inputs", {"article_id": "string", "sentiment": "int"})
 
+# Reported splits and dividends. `date_key` is the ex-date, and later reports have higher ids.
+CORPORATE_ACTIONS = Table(
+    "corporate_actions",
+    "inputs",
+    {
+        "id": "bigint",
+        "security_key": "bigint",
+        "date_key": "int",
+        "split_ratio": "decimal(12,6)",
+        "dividend": "decimal(12,4)",
+    },
+)
+
 # Where in which response a staged row came from.
 _ORIGIN = {"response_id": "bigint", "item_number": "int"}
 
@@ -266,6 +279,13 @@ REJECTS = Table(
 # The staged articles whose symbol is still unknown, so that no load rescans old batches.
 WAITING_NEWS = Table("waiting_news", "operations", RAW_NEWS_ARTICLES.stored_columns)
 
+# Each security's bars of its two newest days, so that no refresh has to read the history.
+NEWEST_BARS = Table(
+    "newest_bars",
+    "derived",
+    {name: FACT_PRICES.columns[name] for name in ("id", "date_key", "security_key", "close_price")},
+)
+
 # What each scheduled run added.
 LOAD_LOG = Table(
     "load_log",
@@ -273,7 +293,7 @@ LOAD_LOG = Table(
     {"batch_id": "bigint", "table_name": "string", "added_rows": "bigint", "total_rows": "bigint"},
 )
 
-INPUT_TABLES = (API_RESPONSES, WATCHLIST, NEWS_CORPUS, NEWS_LABELS)
+INPUT_TABLES = (API_RESPONSES, WATCHLIST, NEWS_CORPUS, NEWS_LABELS, CORPORATE_ACTIONS)
 STAGING_TABLES = (RAW_STOCK_PRICES, RAW_NEWS_ARTICLES, RAW_ECON_DATA)
 MEMBER_TABLES = (DIM_SECURITY, DIM_INDICATOR)
 FACT_TABLES = (FACT_PRICES, FACT_NEWS, FACT_ECONOMICS)

@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from marketmart.runtime import new_work_folder
 from marketmart.schema import Table
 from marketmart.sources import files
-from marketmart.sources.warehouse import Folder, Version, Warehouse
+from marketmart.sources.warehouse import BY_DAY_MARK, Version, Warehouse
+
+# A copy of a smaller export is not partitioned by day: its files would be under a megabyte each.
+BY_DAY_SETTING = "spark.marketmart.partitionCopiesFromBytes"
+_BY_DAY_FROM_BYTES = 1 << 32
 
 
 class Export:
@@ -20,9 +24,13 @@ class Export:
         """Where a table's data lies."""
         return f"{self.folder}/{table.name}.parquet"
 
-    def folders_of(self, table: Table) -> list[Folder]:
+    def folders_of(self, table: Table) -> list[str]:
         """A table's data in the form that a warehouse can attach."""
-        return [Folder(files.qualified(self.spark, self.path(table)))]
+        return [files.qualified(self.spark, self.path(table))]
+
+    def has(self, table: Table) -> bool:
+        """Whether a table is part of the export."""
+        return files.exists(self.spark, self.path(table))
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows, under its declared schema."""
@@ -38,6 +46,14 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
     return warehouse.current() if warehouse.exists() else Export(spark, location)
 
 
+def copy_by_day(source: Tables) -> bool:
+    """Whether a temporary copy is partitioned by day: like its warehouse, or if it is large."""
+    if isinstance(source, Version):
+        return source.by_day
+    least = int(source.spark.conf.get(BY_DAY_SETTING, str(_BY_DAY_FROM_BYTES)))
+    return files.holds_at_least(source.spark, source.folder, least)
+
+
 def working_copy(spark: SparkSession, location: str, tables: Iterable[Table] = ()) -> Warehouse:
     """A new warehouse in the shared folder that starts out with some tables of a location.
 
@@ -46,6 +62,7 @@ def working_copy(spark: SparkSession, location: str, tables: Iterable[Table] = (
     source = open_tables(spark, location)
     warehouse = Warehouse(spark, new_work_folder(spark, "warehouse"))
     with warehouse.transaction() as draft:
+        draft.marks[BY_DAY_MARK] = copy_by_day(source)
         for table in tables:
             draft.attach(table, source.folders_of(table))
     return warehouse

@@ -37,6 +37,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def holds_at_least(spark: SparkSession, folder: str, size: int) -> bool:
+    """Whether the files under a folder have `size` bytes. Listing ends as soon as that is clear."""
+    system, location = _resolve(spark, folder)
+    waiting = [location]
+    while waiting and size > 0:
+        for status in system.listStatus(waiting.pop()):
+            if status.isDirectory():
+                waiting.append(status.getPath())
+            elif (size := size - status.getLen()) <= 0:
+                break
+    return size <= 0
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = _resolve(spark, pattern)

@@ -1,49 +1,41 @@
 """A warehouse of plain Parquet folders that changes all at once or not at all.
 
-Spark writes every result to a new folder. A job ends by publishing one small JSON file that
-lists the current folders of each table. Until then readers see none of its work, so a job that
-fails or loses its cluster leaves the warehouse as it was. Nothing is overwritten or deleted, and
-a DataFrame keeps reading the version it was opened on. One job may write at a time.
+Spark writes every result to a new folder, `<layer>/<table>/write=<id>`, with the usual partition
+folders below it. A job ends by publishing one small JSON file that lists the current folders of
+each table. Until then readers see none of its work, so a job that fails or loses its cluster leaves
+the warehouse as it was. Nothing is overwritten or deleted, and a DataFrame keeps reading the
+version it was opened on. One job may write at a time.
+
+Spark discovers the partition columns in those folders and prunes by them.
 """
 
+import hashlib
 import json
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from pathlib import PurePosixPath
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketmart.operators.frames import cast_columns, is_one_of, literal_frame
-from marketmart.schema import Table
+from marketmart.operators.frames import cast_columns, is_one_of, literal_frame, union_all
+from marketmart.runtime import Totals
+from marketmart.schema import INPUT_TABLES, Table
 from marketmart.sources import files
 
-# Dated tables are stored by year, month or day: the unit that an update has to rewrite.
-GRAIN_SETTING = "spark.marketmart.partitionGrain"
-_DATE_KEYS_PER_GRAIN = {"year": 10000, "month": 100, "day": 1}
+BY_DAY_MARK = "partitioned_by_day"
 
 _VERSIONS = "_versions"
+_WRITTEN = re.compile(r"(?P<home>.*)/write=[^/]+(?P<partition>/\w+=(?:(?P<value>-?\d+)|\w+))?")
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published a version while this one was running."""
 
 
-class Folder(NamedTuple):
-    """Data files, and the range of the table's partition column in them if it is known."""
-
-    path: str
-    low: int | None = None
-    high: int | None = None
-
-    def may_hold(self, values: Collection[int] | None) -> bool:
-        if values is None or self.low is None:
-            return True
-        return any(self.low <= value <= self.high for value in values)
-
-
 class Version:
     """One consistent state of all tables.
 
@@ -56,37 +48,76 @@ class Version:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self.number = 0
-        self.folders: dict[str, list[Folder]] = {}
+        self.folders: dict[str, list[str]] = {}
         self.marks: dict[str, Any] = {}
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
         if published := files.last_matching(spark, f"{root}/{_VERSIONS}/*.json"):
             content = json.loads(files.read_text(spark, published))
             self.number = int(PurePosixPath(published).stem)
-            self.marks = content["marks"]
-            for name, folders in content["tables"].items():
-                self.folders[name] = [Folder(*folder) for folder in folders]
+            self.folders, self.marks = content["tables"], content["marks"]
+
+    @property
+    def by_day(self) -> bool:
+        """Whether dated tables are written with a partition per day, or else unpartitioned."""
+        return self.marks.get(BY_DAY_MARK, True)
 
     def read(self, table: Table, only: Collection[int] | None = None) -> DataFrame:
         """A table's rows; with `only`, those whose partition column has one of these values."""
-        rows = self._scan(table, self.folders_of(table, only))
+        rows = self._scan(table, self.folders_of(table))
         return rows if only is None else rows.where(is_one_of(table.partition_by, only))
 
-    def batches(self, table: Table) -> set[int]:
-        """The batch ids in a table that is stored by batch. Only attached data is scanned."""
-        folders = self.folders_of(table)
-        known = {folder.low for folder in folders if folder.low is not None}
-        if attached := [folder for folder in folders if folder.low is None]:
-            known.update(partition_values(self._scan(table, attached), table))
-        return known
-
-    def folders_of(self, table: Table, values: Collection[int] | None = None) -> list[Folder]:
-        """A table's current folders; with `values`, those that may hold such partition values."""
-        return [folder for folder in self.folders.get(table.name, []) if folder.may_hold(values)]
-
-    def _scan(self, table: Table, folders: list[Folder]) -> DataFrame:
-        if not folders:
-            return literal_frame(self.spark, table.stored_columns)
-        paths = [folder.path for folder in folders]
-        return self.spark.read.load(paths, table.format, table.ddl, recursiveFileLookup=True)
+    def folders_of(self, table: Table) -> list[str]:
+        """A table's current folders."""
+        return list(self.folders.get(table.name, []))
+
+    def partitions(self, table: Table) -> dict[int | None, list[str]]:
+        """A table's folders by the partition that they are named for; the others under None."""
+        named = defaultdict(list)
+        for folder in self.folders_of(table):
+            written = _WRITTEN.fullmatch(folder)
+            named[int(written["value"]) if written and written["value"] else None].append(folder)
+        return dict(named)
+
+    def batches(self, *tables: Table) -> set[int]:
+        """The batch ids in tables that are stored by batch. Only attached data is scanned."""
+        named = {table: self.partitions(table) for table in tables}
+        attached = [
+            self._scan(table, partitions.pop(None)).select(table.partition_by)
+            for table, partitions in named.items()
+            if None in partitions
+        ]
+        scanned = partition_values(union_all(attached), tables[0]) if attached else ()
+        return set(scanned).union(*named.values())
+
+    def stamp(self, table: Table) -> str:
+        """A digest that changes whenever the table does, to tell if a derived one is current."""
+        return hashlib.sha256(json.dumps(self.folders_of(table)).encode()).hexdigest()
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        """The rows in some folders. Spark lists their files once, however often a job asks."""
+        key = (table.name, *folders)
+        if key not in self._scans:
+            scans = [
+                self.spark.read.load(paths, table.format, table.ddl, **options)
+                for paths, options in _read_together(table, folders)
+            ]
+            names = [f"`{name}`" for name in table.stored_columns]
+            parts = [scan.selectExpr(*names) for scan in scans]
+            self._scans[key] = union_all(parts or [literal_frame(self.spark, table.stored_columns)])
+        return self._scans[key]
+
+
+def _read_together(table: Table, folders: list[str]) -> Iterator[tuple[list[str], dict]]:
+    """The folders in sets that share a layout, each with its reader's options."""
+    by_base = defaultdict(list)
+    for folder in folders:
+        if written := _WRITTEN.fullmatch(folder):
+            by_base[written["partition"] and written["home"]].append(folder)
+        else:
+            # Inputs land in folders of any depth and name.
+            yield [folder], {"recursiveFileLookup": table in INPUT_TABLES}
+    for base, paths in by_base.items():
+        yield paths, {"basePath": base} if base else {}
 
 
 class Draft(Version):
@@ -105,29 +136,29 @@ class Draft(Version):
         self.marks.setdefault(f"schema.{table.name}", table.ddl)
         self.folders.setdefault(table.name, [])
 
-    def attach(self, table: Table, folders: list[Folder]) -> None:
+    def attach(self, table: Table, folders: list[str]) -> None:
         """Make existing files part of a table without copying them. They are never modified."""
         self.folders.setdefault(table.name, []).extend(folders)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return just those, read back."""
-        written = self._write(table, rows)
+    def append(self, table: Table, rows: DataFrame, totals: Totals | None = None) -> DataFrame:
+        """Add rows to a table, gathering their `totals`, and return just those, read back."""
+        written = self._write(table, rows, totals or Totals())
         self.attach(table, written)
         return self._scan(table, written)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them, read back."""
-        self.folders[table.name] = self._write(table, rows)
+        self.folders[table.name] = self._write(table, rows, Totals())
         return self.read(table)
 
     def rewrite(
-        self, table: Table, touched: Collection[int] | None, edit: Callable[[DataFrame], DataFrame]
+        self, table: Table, touched: Collection[int], edit: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the folders that may hold the `touched` partition values by `edit` of them."""
-        old = self.folders_of(table, touched)
-        new = self._write(table, edit(self._scan(table, old)))
-        kept = [each for each in self.folders_of(table) if not each.may_hold(touched)]
-        self.folders[table.name] = kept + new
+        """Replace the `touched` partitions, and any unpartitioned rows, by `edit` of them."""
+        kept = self.partitions(table)
+        old = [folder for value in (None, *touched) for folder in kept.pop(value, [])]
+        new = self._write(table, edit(self._scan(table, old)), Totals())
+        self.folders[table.name] = [folder for some in (*kept.values(), new) for folder in some]
 
     def publish(self) -> None:
         """Make everything written so far visible, if anything changed."""
@@ -147,29 +178,16 @@ class Draft(Version):
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
-    def _write(self, table: Table, rows: DataFrame) -> list[Folder]:
-        rows, span = cast_columns(rows, table.stored_columns), 1
-        if table.partition_by == "date_key":
-            span = _DATE_KEYS_PER_GRAIN[self.spark.conf.get(GRAIN_SETTING, "year")]
-            # Rebalancing splits busy days and merges quiet ones. Sorted by day, the rows can
-            # then be skipped by date filters through their Parquet statistics.
-            rows = (
-                rows.hint("rebalance", "date_key")
-                .withColumn("part", F.floor(F.col("date_key") / span))
-                .sortWithinPartitions("part", "date_key")
-            )
-        else:
-            rows = rows.withColumn("part", F.expr(table.partition_by or "0"))
-        target = f"{self._home(table)}/v{self.number + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.format(table.format).partitionBy("part").save(target)
-
-        def described(name: str) -> Folder:
-            part = name.removeprefix("part=")
-            if not part.removeprefix("-").isdigit():
-                return Folder(f"{target}/{name}")
-            return Folder(f"{target}/{name}", int(part) * span, (int(part) + 1) * span - 1)
-
-        return [described(name) for name in files.child_names(self.spark, target)]
+    def _write(self, table: Table, rows: DataFrame, totals: Totals) -> list[str]:
+        rows, column = cast_columns(rows, table.stored_columns), table.partition_by
+        if column == "date_key":
+            # Rebalancing spreads a busy day over many tasks and gives a quiet one a single file.
+            rows, column = (rows.hint("rebalance", column), column) if self.by_day else (rows, None)
+        target = f"{self._home(table)}/write=v{self.number + 1}-{uuid.uuid4().hex[:12]}"
+        totals.watch(rows).write.save(target, table.format, partitionBy=column)
+        if column:
+            return [f"{target}/{name}" for name in files.child_names(self.spark, target)]
+        return [target] if totals["count"] else []
 
 
 class Warehouse:
@@ -182,6 +200,10 @@ class Warehouse:
         """Whether anything was ever published here."""
         return files.exists(self.spark, f"{self.root}/{_VERSIONS}")
 
+    def annex(self, name: str) -> "Warehouse":
+        """A warehouse in a subfolder, for results whose commits must not collide with a load's."""
+        return Warehouse(self.spark, f"{self.root}/{name}")
+
     def current(self) -> Version:
         """The latest published version, for reading several tables consistently."""
         return Version(self.spark, self.root)
@@ -191,16 +213,18 @@ class Warehouse:
         return self.current().read(table)
 
     def unused_folders(self) -> list[str]:
-        """The written folders that the latest version does not use: replaced or abandoned ones.
+        """The replaced and abandoned folders, here and in the annexes.
 
         They can be expired once no job is writing and no reader or working copy needs them.
         """
-        used = [folder.path for folders in self.current().folders.values() for folder in folders]
-        live_writes = {path.rpartition("/")[0] for path in used}
-        writes = files.matching(self.spark, f"{self.root}/*/*/v[0-9]*-*")
-        parts = files.matching(self.spark, f"{self.root}/*/*/v[0-9]*-*/part=*")
-        stale_parts = {path for path in parts if path.rpartition("/")[0] in live_writes} - set(used)
-        return sorted((set(writes) - live_writes) | stale_parts)
+        used = {folder for folders in self.current().folders.values() for folder in folders}
+        live_writes = used | {folder.rpartition("/")[0] for folder in used}
+        writes = files.matching(self.spark, f"{self.root}/*/*/write=*")
+        parts = files.matching(self.spark, f"{self.root}/*/*/write=*/*=*")
+        unused = {path for path in parts if path.rpartition("/")[0] in live_writes} - used
+        for versions in files.matching(self.spark, f"{self.root}/*/{_VERSIONS}"):
+            unused.update(Warehouse(self.spark, versions.rpartition("/")[0]).unused_folders())
+        return sorted(unused | (set(writes) - live_writes))
 
     @contextmanager
     def transaction(self) -> Iterator[Draft]:

@@ -6,12 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.operators.frames import literal_frame
+from marketmart.operators.frames import literal_frame, union_all
 from marketmart.operators.joins import update_from, upsert
 from marketmart.operators.ranking import number_in_place, number_rows
-from marketmart.runtime import materialize
+from marketmart.runtime import Totals, write_and_reread
 from marketmart.schema import Table
-from marketmart.sources.warehouse import Draft, Version, partition_values
+from marketmart.sources.warehouse import Draft, Version
 
 
 class Added(NamedTuple):
@@ -32,17 +32,33 @@ def _key_mark(table: Table) -> str:
 
 def highest_key(version: Version, table: Table) -> int:
     """The greatest primary key given out so far, at least 0. Only imported tables are scanned."""
-    if _key_mark(table) in version.marks:
-        return version.marks[_key_mark(table)]
-    (stored,) = version.read(table).agg(F.max(table.primary_key)).first()
-    return max(stored or 0, 0)
+    return _highest_keys(version, [table])[table]
+
+
+def learn_highest_keys(draft: Draft, tables: Sequence[Table]) -> None:
+    """Record the `highest_key` of tables that are about to grow, in one pass for all of them."""
+    for table, key in _highest_keys(draft, tables).items():
+        draft.marks[_key_mark(table)] = key
+
+
+def _highest_keys(version: Version, tables: Sequence[Table]) -> dict[Table, int]:
+    scans = [
+        version.read(table).select(F.lit(table.name), table.primary_key).toDF("name", "key")
+        for table in tables
+        if _key_mark(table) not in version.marks and version.folders_of(table)
+    ]
+    found = dict(union_all(scans).groupBy("name").max("key").collect()) if scans else {}
+    return {
+        table: version.marks.get(_key_mark(table), max(found.get(table.name) or 0, 0))
+        for table in tables
+    }
 
 
 def insert_rows(draft: Draft, table: Table, rows: DataFrame) -> Added:
     """Append rows that bring their own primary key."""
     draft.marks.pop(_key_mark(table), None)
-    written = draft.append(table, rows)
-    return Added(written, written.count() if written.inputFiles() else 0)
+    totals = Totals()
+    return Added(draft.append(table, rows, totals), totals["count"])
 
 
 def insert_numbered(draft: Draft, table: Table, rows: DataFrame) -> Added:
@@ -56,17 +72,16 @@ def insert_numbered(draft: Draft, table: Table, rows: DataFrame) -> Added:
         numbered = number_rows(rows, key, above=before, identity=table.unique)
     else:
         numbered = number_in_place(rows, key, above=before)
-    written, count, highest = draft.append(table, numbered), 0, before
-    if written.inputFiles():
-        count, highest = written.agg(F.count("*"), F.max(key)).first()
-    draft.marks[_key_mark(table)] = highest
-    return Added(written, count)
+    totals = Totals(highest=F.max(key))
+    written = draft.append(table, numbered, totals)
+    draft.marks[_key_mark(table)] = totals["highest"] or before
+    return Added(written, totals["count"])
 
 
 def update_rows(draft: Draft, table: Table, changes: DataFrame) -> DataFrame:
     """Set columns of stored rows, and return the changes.
 
-    `changes` holds the primary key, the partition column and the new values. Only folders with
+    `changes` holds the primary key, the partition column and the new values. Only partitions with
     a changed row are rewritten.
     """
     return _apply(draft, table, changes, update_from, [table.primary_key])
@@ -75,7 +90,7 @@ def update_rows(draft: Draft, table: Table, changes: DataFrame) -> DataFrame:
 def upsert_rows(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     """Insert or replace whole rows by the table's natural key, and return them.
 
-    Only folders with such a row are rewritten.
+    Only partitions with such a row are rewritten.
     """
     return _apply(draft, table, rows, upsert, table.unique)
 
@@ -87,11 +102,8 @@ def _apply(
     merge: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame],
     keys: Sequence[str],
 ) -> DataFrame:
-    rows = materialize(rows)
-    if table.partition_by:
-        touched = partition_values(rows, table)
-    else:
-        touched = [] if rows.isEmpty() else None
-    if touched != []:
-        draft.rewrite(table, touched, lambda stored: merge(stored, rows, keys))
+    totals = Totals(touched=F.collect_set(table.partition_by or F.lit(0)))
+    rows = write_and_reread(rows, totals)
+    if totals["count"]:
+        draft.rewrite(table, totals["touched"], lambda stored: merge(stored, rows, keys))
     return rows

@@ -73,9 +73,23 @@ def _star(rng: random.Random) -> dict[str, list[dict]]:
         "fact_news": news,
         "fact_economics": numbered(_economics(rng)),
         "news_labels": labels,
+        "corporate_actions": _actions(random.Random(1), keys),
     }
 
 
+def _actions(rng: random.Random, keys: list[int]) -> list[dict]:
+    days = [*map(key_of, _days(date(2025, 4, 1), 60, -9)), *ODD_KEYS]
+    return numbered(
+        {
+            "security_key": rng.choice([keys[0], rng.choice(keys)]),
+            "date_key": rng.choice(days),
+            "split_ratio": rng.choice([None, None, 0, -2, 1, "0.1", "1.5", 2]),
+            "dividend": rng.choice([None, None, 0, -1, "0.25", 5, 10**6]),
+        }
+        for _ in range(150)
+    )
+
+
 def _bars(rng: random.Random, number: int, key: int) -> list[dict]:
     length = {0: 460, 7: 1, 8: 2}.get(number, rng.randint(35, 90))
     last = date(2025, 3, 16) if number % 4 != 1 else date(2025, 3, rng.randint(1, 12))

@@ -28,6 +28,9 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Tests that measure their work run beside others, which must not push it out.
+            "spark.ui.retainedJobs": "5000",
+            "spark.ui.retainedStages": "10000",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

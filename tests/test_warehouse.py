@@ -7,16 +7,17 @@ from marketmart.plans.maintenance import merge_small_folders
 from marketmart.plans.setup import create_warehouse, import_tables
 from marketmart.runtime import shared_folder
 from marketmart.schema import DIM_SECURITY, FACT_ECONOMICS, RAW_ECON_DATA, WAREHOUSE_TABLES
-from marketmart.sources.exports import working_copy
-from marketmart.sources.warehouse import GRAIN_SETTING, ConcurrentWriteError, Warehouse
+from marketmart.sources.exports import BY_DAY_SETTING, working_copy
+from marketmart.sources.warehouse import ConcurrentWriteError, Warehouse
 from marketmart.sources.writes import insert_numbered, update_rows
 from tests.builders import frame, numbered, put, staged_observation
 from tests.compare import assert_same_rows, tuples
+from tests.measure import files_read
 
 pytestmark = pytest.mark.side_by_side
 
 FACTS = numbered(
-    {"indicator_key": 1, "date_key": key, "value": 1} for key in (20230105, 20240105, 20240205)
+    {"indicator_key": 1, "date_key": key, "value": 1} for key in (20230105, 20240105, 20240106)
 )
 
 
@@ -62,9 +63,9 @@ def test_the_later_of_two_writers_fails(spark, warehouse):
     assert warehouse.read(FACT_ECONOMICS).count() == 1
 
 
-@pytest.mark.parametrize(("grain", "untouched"), [("year", 1), ("month", 2), ("day", 2)])
-def test_an_update_rewrites_only_its_partitions(warehouse, settings, grain, untouched):
-    settings({GRAIN_SETTING: grain})
+@pytest.mark.parametrize(("by_day", "untouched"), [(True, 2), (False, 0)])
+def test_an_update_rewrites_only_its_partitions(spark, tmp_path, by_day, untouched):
+    warehouse = create_warehouse(spark, str(tmp_path), by_day=by_day)
     put(warehouse, FACT_ECONOMICS, FACTS)
     before = warehouse.read(FACT_ECONOMICS)
     with warehouse.transaction() as draft:
@@ -83,7 +84,7 @@ def test_reading_some_batches_opens_only_their_files(warehouse):
     assert version.batches(RAW_ECON_DATA) == {-1, 2, 3}
     for batch, row_id in ((-1, 1), (3, 3)):
         only = version.read(RAW_ECON_DATA, [batch])
-        assert tuples(only, "id") == [(row_id,)] and len(only.inputFiles()) == 1
+        assert tuples(only, "id") == [(row_id,)] and files_read(only) == 1
     assert version.read(RAW_ECON_DATA, []).isEmpty()
 
 
@@ -106,9 +107,22 @@ def test_a_working_copy_lies_in_the_shared_folder_and_spares_its_source(spark, w
     assert shared_folder(spark) in copy.root
 
 
+def test_copies_of_warehouses_and_of_large_exports_go_by_day(spark, warehouse, exports, settings):
+    assert working_copy(spark, warehouse.root).current().by_day
+    assert not working_copy(spark, exports["sample"]).current().by_day
+    settings({BY_DAY_SETTING: "1000000"})
+    assert working_copy(spark, exports["sample"]).current().by_day
+
+
+def test_an_import_warns_of_repeated_days(spark, warehouse, caplog):
+    rows = frame(spark, FACT_ECONOMICS, numbered([FACTS[0]] * 2))
+    assert import_tables(warehouse, {FACT_ECONOMICS: rows}) == {"fact_economics": 2}
+    assert "unique: 1" in caplog.text
+
+
 def test_merged_and_abandoned_folders_are_listed_as_unused(spark, warehouse):
     put(warehouse, FACT_ECONOMICS, FACTS[:2])
-    put(warehouse, FACT_ECONOMICS, FACTS[2:])
+    put(warehouse, FACT_ECONOMICS, [FACTS[1] | {"id": 3, "indicator_key": 2}])
     before = warehouse.current()
     assert warehouse.unused_folders() == []
     with pytest.raises(KeyError), warehouse.transaction() as draft:
@@ -116,8 +130,8 @@ def test_merged_and_abandoned_folders_are_listed_as_unused(spark, warehouse):
         raise KeyError
     merge_small_folders(warehouse, most_folders=1)
 
-    quiet_year, busy_year, appended = before.folders_of(FACT_ECONOMICS)
-    assert warehouse.current().folders_of(FACT_ECONOMICS)[:-1] == [quiet_year]
+    quiet_day, busy_day, appended = before.folders_of(FACT_ECONOMICS)
+    assert warehouse.current().folders_of(FACT_ECONOMICS)[:-1] == [quiet_day]
     assert_same_rows(tuples(warehouse.read(FACT_ECONOMICS)), tuples(before.read(FACT_ECONOMICS)))
-    whole = [each.path.rpartition("/")[0] for each in (appended, *draft.folders_of(DIM_SECURITY))]
-    assert warehouse.unused_folders() == sorted([busy_year.path, *whole])
+    whole = [appended.rpartition("/")[0], *draft.folders_of(DIM_SECURITY)]
+    assert warehouse.unused_folders() == sorted([busy_day, *whole])
