@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketmart.runtime import Totals, write_and_reread
+
+_BROADCAST_BYTES = 1 << 26
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,6 +25,19 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def measured_side(rows: DataFrame) -> DataFrame:
+    """Compute a join side once, and have it broadcast if its rows are at most 64 MiB as JSON.
+
+    This is for joins whose other side is costly to shuffle. A larger side is joined the usual way,
+    and an empty one lets Spark drop the join.
+    """
+    totals = Totals(size=F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))))
+    written = write_and_reread(rows, totals)
+    if not totals["count"]:
+        return written.limit(0)
+    return F.broadcast(written) if totals["size"] <= _BROADCAST_BYTES else written
+
+
 def missing_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `stored`. Keys may be hot on both sides."""
     return lookup_join(rows, stored.select(*keys).distinct(), keys, "left_anti")
