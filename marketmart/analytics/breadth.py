@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmart.analytics.returns import returns_of, security_history
+from marketmart.analytics.returns import returns_of
 from marketmart.functions.numbers import price_return
-from marketmart.model.star import or_unknown
+from marketmart.model.star import or_unknown, security_history
 from marketmart.operators.frames import once_per_case
 from marketmart.operators.median import exact_median
 from marketmart.runtime import materialize
@@ -23,23 +23,18 @@ def tally_corrections(bars: DataFrame, is_new: Column) -> DataFrame:
     """What to add to the `daily_tallies` of the old bars to get those of all bars.
 
     A new bar adds its own return. If an old bar follows it, that bar's return is taken back and
-    counted again from the new close. Securities without new bars are left out.
+    counted again from the new close. So `bars` need only begin one bar before the first new one.
     """
-    changed = bars.where(is_new).select("security_key").distinct()
     history, close = security_history(), F.col("close_price")
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)
     old_base = F.when(~is_new, F.last(F.when(~is_new, close), ignorenulls=True).over(earlier))
-    affected = (
-        bars.join(changed, "security_key", "left_semi")
-        .withColumns(
-            {
-                "new_base": F.lag(close).over(history),
-                "old_base": old_base,
-                "affected": is_new | F.lag(is_new).over(history),
-            }
-        )
-        .where("affected")
-    )
+    affected = bars.withColumns(
+        {
+            "new_base": F.lag(close).over(history),
+            "old_base": old_base,
+            "affected": is_new | F.lag(is_new).over(history),
+        }
+    ).where("affected")
     bases = {1: F.col("new_base"), -1: F.col("old_base")}
     signed = once_per_case(affected, "weight", "base", bases).dropna(subset="base")
     return _tally(signed.withColumn("return_percent", price_return(close, "base")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketmart.functions.dates import month_start
 from marketmart.functions.numbers import price_return
-from marketmart.model.star import dated, or_unknown, priced, with_security
+from marketmart.model.star import dated, one_per_day, or_unknown, priced, with_security
 from marketmart.operators.frames import once_per_case
 from marketmart.schema import Table
 from marketmart.settings import CALENDAR_START
@@ -33,7 +33,8 @@ def price_reaction(news: DataFrame, prices: DataFrame, securities: DataFrame) ->
     """
     day = ["security_key", "full_date"]
     news_days = dated(news).groupBy(day).agg(F.count_distinct("url").alias("url_count"))
-    bars = priced(prices).select(*day, "id", "close_price", F.col("full_date").alias("bar_date"))
+    bar_date = F.col("full_date").alias("bar_date")
+    bars = one_per_day(priced(prices)).select(*day, "id", "close_price", bar_date)
     # News days are sorted in among the bars. Having no id, each comes before its own day's bar.
     timeline = Window.partitionBy("security_key").orderBy("full_date", F.asc_nulls_first("id"))
 

@@ -11,6 +11,7 @@ from marketmart.functions.dates import month_start
 from marketmart.functions.numbers import correlation
 from marketmart.model.star import or_unknown
 from marketmart.operators.joins import asof_join
+from marketmart.runtime import write_and_reread
 from marketmart.settings import CALENDAR_END
 
 LENDING_RATE = "BASERATE"
@@ -118,9 +119,11 @@ def monthly_panel(observations: DataFrame) -> DataFrame:
 def macro_sensitivity(bars: DataFrame, observations: DataFrame, least_months: int = 6) -> DataFrame:
     """The correlation of each sector's monthly mean return with each series' monthly move.
 
-    Both sides are reduced to months before they meet, so bars are never joined to series.
+    Both sides are reduced to months before they meet, so bars are never joined to series. The
+    sectors' side is written first, so that Spark broadcasts it by its measured size and does not
+    shuffle the series onto a few month keys.
     """
-    sector_months = (
+    sector_months = write_and_reread(
         returns_of(bars)
         .groupBy(or_unknown("sector"), month_start("full_date").alias("month_start"))
         .agg(F.avg("return_percent").alias("mean_return"))

@@ -1,26 +1,22 @@
 """Returns, and the bar-to-bar building blocks that the other analyses share.
 
-The loads keep one bar per security and calendar day. A window over one security's history
+`Star.bars` has one bar per security and calendar day. A window over one security's history
 therefore holds a few thousand rows at most, however large the table is.
 """
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.functions.dates import on_or_before
 from marketmart.functions.numbers import price_return, rounded_percent_change
+from marketmart.model.star import security_history
 from marketmart.operators.ranking import rank_descending, top_per_group
 from marketmart.runtime import materialize
 
 
-def security_history() -> WindowSpec:
-    """One security's bars in date order."""
-    return Window.partitionBy("security_key").orderBy("date_key", "id")
-
-
 def with_returns(bars: DataFrame) -> DataFrame:
     """Bars with `previous_close`, across any gap, and `return_percent`; null on a first bar."""
     return bars.withColumn(
@@ -38,11 +34,9 @@ def return_histories(bars: DataFrame, *details: str) -> DataFrame:
 
     Days are counted from 1970. Each occurs once, so the calendar bounds the lists' length.
     """
-    next_key = F.lead("date_key").over(security_history())
     point = F.struct(F.unix_date("full_date").alias("day"), "return_percent")
     return (
-        returns_of(bars.withColumn("ends_day", ~next_key.eqNullSafe(F.col("date_key"))))
-        .where("ends_day")
+        returns_of(bars)
         .groupBy("security_key", *details)
         .agg(F.collect_list(point).alias("points"))
         .selectExpr(*details, "points.day AS days", "points.return_percent AS returns")

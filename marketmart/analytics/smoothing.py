@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.analytics.returns import security_history
+from marketmart.model.star import security_history
 from marketmart.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)

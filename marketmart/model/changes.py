@@ -19,11 +19,11 @@ def with_changes(economics: DataFrame) -> DataFrame:
     return economics.withColumn("change_percent", change_percent(F.col("value"), previous_value()))
 
 
-def corrected_changes(economics: DataFrame) -> DataFrame:
-    """The id, day and right change of every observation whose stored change is out of date."""
+def corrected_changes(economics: DataFrame, wanted: Column | bool = True) -> DataFrame:
+    """The id, day and right change of each `wanted` observation whose stored one is out of date."""
     return (
         with_changes(economics.withColumnRenamed("change_percent", "stored"))
-        .where(~F.col("stored").eqNullSafe(F.col("change_percent")))
+        .where(~F.col("stored").eqNullSafe(F.col("change_percent")) & wanted)
         .select("id", "date_key", "change_percent")
     )
 

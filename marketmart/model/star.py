@@ -4,16 +4,22 @@ Dates come from the key by arithmetic, so the calendar is never joined. The othe
 with the data and carry no broadcast hint; Spark broadcasts them while their size allows.
 """
 
+from datetime import date
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketmart import schema
-from marketmart.functions.dates import day_of_key, keyed_in_calendar
+from marketmart.functions.dates import day_of_key, in_trailing_window, keyed_in_calendar
 from marketmart.model.dimensions import UNKNOWN
+from marketmart.operators.incremental import history_from
 from marketmart.operators.joins import lookup_join
 from marketmart.sources.exports import Tables, open_tables
+from marketmart.sources.warehouse import Version
+
+# The stamp of the price facts that `NEWEST_BARS` was last brought up to date with.
+NEWEST_BARS_MARK = "newest_bars_cover"
 
 
 def dated(facts: DataFrame) -> DataFrame:
@@ -33,6 +39,27 @@ def priced(prices: DataFrame) -> DataFrame:
     return dated(prices).where(F.col("close_price") > 0)
 
 
+def security_history() -> WindowSpec:
+    """One security's bars in date order."""
+    return Window.partitionBy("security_key").orderBy("date_key", "id")
+
+
+def one_per_day(bars: DataFrame) -> DataFrame:
+    """Of a security's bars of one day, the one with the highest id.
+
+    Loads never repeat a day, but imported facts may. Every analysis sees them through this rule.
+    """
+    next_key = F.lead("date_key").over(security_history())
+    is_last = ~next_key.eqNullSafe(F.col("date_key"))
+    return bars.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
+
+
+def two_newest_days(prices: DataFrame) -> DataFrame:
+    """The priced facts of each security's two newest days, with their `age`, 1 or 2."""
+    age = F.dense_rank().over(Window.partitionBy("security_key").orderBy(F.desc("date_key")))
+    return priced(prices).withColumn("age", age).where(F.col("age") <= 2)
+
+
 def with_security(rows: DataFrame, securities: DataFrame) -> DataFrame:
     """Rows with the details of their `security_key`. Rows without a security drop out.
 
@@ -82,10 +109,31 @@ class Star:
     def economics(self) -> DataFrame:
         return self.tables.read(schema.FACT_ECONOMICS)
 
+    @property
+    def newest_prices(self) -> DataFrame:
+        """Price facts that include each security's `two_newest_days`.
+
+        Where the loads have kept just those in a table of their own, no history is read.
+        """
+        kept = isinstance(self.tables, Version) and self.tables.marks.get(NEWEST_BARS_MARK)
+        if kept and kept == self.tables.stamp(schema.FACT_PRICES):
+            return self.tables.read(schema.NEWEST_BARS)
+        return self.prices
+
+    def recent_economics(self, as_of: date, days: int) -> DataFrame:
+        """Economic facts that include those of a trailing window and each one's predecessor.
+
+        Where days are partitions, most older ones are not read. Other tables are read in one pass.
+        """
+        if not (isinstance(self.tables, Version) and self.tables.by_day):
+            return self.economics
+        facts = dated(self.economics)
+        return history_from(facts, facts.where(in_trailing_window(as_of, days)), "indicator_key")
+
     @property
     def bars(self) -> DataFrame:
-        """Price facts with a positive close, their date and their security."""
-        return with_security(priced(self.prices), self.securities)
+        """Price facts with a positive close, their date and their security, `one_per_day`."""
+        return one_per_day(with_security(priced(self.prices), self.securities))
 
     @property
     def articles(self) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmart.analytics.returns import security_history, with_returns
+from marketmart.analytics.returns import with_returns
+from marketmart.model.star import security_history
 
 
 def bar_defects(bars: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.functions.dates import in_trailing_window
 from marketmart.functions.numbers import price_return, relative_change, summary_metric
-from marketmart.model.star import dated, priced, with_security
+from marketmart.model.star import dated, one_per_day, priced, two_newest_days, with_security
 from marketmart.reports.panels import NEWS_DAYS, PRICE_DAYS
 
 
@@ -18,15 +18,12 @@ def latest_moves(prices: DataFrame, securities: DataFrame) -> DataFrame:
     last two are null with only one bar. Each map task passes on two days per security, and the
     dimension is joined to one row per security.
     """
-    age = F.dense_rank().over(Window.partitionBy("security_key").orderBy(F.desc("date_key")))
 
     def of_bar(number: int, column: str) -> Column:
         return F.max_by(column, F.when(F.col("age") == number, F.col("id")))
 
     moves = (
-        priced(prices)
-        .withColumn("age", age)
-        .where(F.col("age") <= 2)
+        two_newest_days(prices)
         .groupBy("security_key")
         .agg(
             of_bar(1, "full_date").alias("latest_date"),
@@ -116,8 +113,7 @@ def security_overview(
         price_return("close_price", "previous_close").alias("price_change"),
     )
     volumes = (
-        priced(prices)
-        .where(in_trailing_window(as_of, PRICE_DAYS))
+        one_per_day(priced(prices).where(in_trailing_window(as_of, PRICE_DAYS)))
         .groupBy("security_key")
         .agg(F.avg("volume").alias("avg_volume"))
     )

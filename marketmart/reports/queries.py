@@ -11,7 +11,12 @@ from marketmart.settings import DEFAULT_AS_OF
 
 def _latest_moves(spark: SparkSession, location: str) -> DataFrame:
     star = Star.at(spark, location)
-    return moves.latest_moves(star.prices, star.securities)
+    return moves.latest_moves(star.newest_prices, star.securities)
+
+
+def _recent_observations(star: Star, as_of: date) -> DataFrame:
+    economics = star.recent_economics(as_of, panels.INDICATOR_DAYS)
+    return panels.recent_observations(economics, star.indicators, as_of)
 
 
 def market_breadth(spark: SparkSession, location: str) -> DataFrame:
@@ -76,14 +81,13 @@ def news_feed_by_symbol(
 def indicator_history(spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The last 90 days of economic observations with their change, newest first."""
     star = Star.at(spark, location)
-    return panels.indicator_history(star.economics, star.indicators, as_of)
+    economics = star.recent_economics(as_of, panels.INDICATOR_DAYS)
+    return panels.indicator_history(economics, star.indicators, as_of)
 
 
 def indicator_cards(spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The eight newest economic observations, with date and change labels."""
-    star = Star.at(spark, location)
-    recent = panels.recent_observations(star.economics, star.indicators, as_of)
-    return panels.indicator_cards(recent)
+    return panels.indicator_cards(_recent_observations(Star.at(spark, location), as_of))
 
 
 def indicator_trend_series(
@@ -96,7 +100,5 @@ def indicator_trend_series(
 def panel_counts(spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The number of entries in the news panel and in the indicator history."""
     star = Star.at(spark, location)
-    return panels.panel_counts(
-        panels.latest_news(star.articles, as_of),
-        panels.recent_observations(star.economics, star.indicators, as_of),
-    )
+    news = panels.latest_news(star.articles, as_of)
+    return panels.panel_counts(news, _recent_observations(star, as_of))

@@ -11,6 +11,7 @@ from marketmart.functions.numbers import change_percent
 from marketmart.model.cleaning import loadable_rows
 from marketmart.model.facts import first_versions
 from marketmart.model.feeds import ECON
+from marketmart.operators.incremental import history_from
 from marketmart.operators.ranking import first_per_key
 from marketmart.runtime import materialize
 from marketmart.schema import CHANGE, READING, Table
@@ -43,19 +44,18 @@ def merge_observations(draft: Draft, staged: DataFrame) -> None:
     The earliest batch wins a day, then the lowest value, in whatever order they arrive.
     """
     arrived = materialize(first_versions(loadable_rows(staged, ECON), ECON))
-    stored = (
-        draft.read(INDICATOR_CHANGES)
-        .join(arrived.select("series_id").distinct(), "series_id", "left_semi")
-        .select(*arrived.columns, F.struct("change_percent").alias("stored"))
+    stored = history_from(draft.read(INDICATOR_CHANGES), arrived, "series_id").select(
+        *arrived.columns, F.struct("change_percent", "is_base").alias("stored")
     )
     is_new = F.col("stored").isNull()
+    is_stale = ~F.col("stored.change_percent").eqNullSafe(F.col("change_percent"))
     # Both sides have one row per series and day, so one shuffle by series serves both steps.
     candidates = arrived.unionByName(stored, allowMissingColumns=True).repartition("series_id")
     winners = first_per_key(candidates, ECON.member_day, F.struct("batch_id", "value", is_new))
     previous = F.lag("value").over(Window.partitionBy("series_id").orderBy("date_key"))
     changed = (
         winners.withColumn("change_percent", change_percent(F.col("value"), previous))
-        .where(is_new | ~F.col("stored.change_percent").eqNullSafe(F.col("change_percent")))
+        .where(is_new | (is_stale & ~F.col("stored.is_base")))
         .withColumn("full_date", day_of_key(F.col("date_key")))
     )
     upsert_rows(draft, INDICATOR_CHANGES, changed)
