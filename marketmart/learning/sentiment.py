@@ -6,6 +6,7 @@ and both trains and scores inside the JVM.
 
 import logging
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -16,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.functions.dates import key_of
-from marketmart.runtime import materialize
+from marketmart.runtime import in_parallel, materialize, write_and_reread
 from marketmart.schema import FACT_NEWS
-from marketmart.sources.warehouse import Warehouse
+from marketmart.sources.warehouse import Version, Warehouse
+from marketmart.sources.writes import update_rows
 
 log = logging.getLogger(__name__)
 
@@ -28,12 +30,36 @@ TONES = (-1, 0, 1)
 _NEGATION = r"\b(?:not|no|never|hardly|anything but|far from|fails? to|no longer)\s+"
 _HASHED_WORDS = 1 << 16
 
+# The strengths of regularisation to choose from, the default first. One in so many training
+# articles is held back for the choice.
+_STRENGTHS = (0.01, 0.1, 0.003)
+_VALIDATION_FOLDS = 5
+# A fit ends at this relative gradient. The limit only guards against one that never gets there.
+_TOLERANCE = 1e-3
+_MOST_ITERATIONS = 1000
+
+# Where the model lies that loads score new articles with.
+_MODEL_MARK = "sentiment_model"
+
+
+class Fit(NamedTuple):
+    """A model, and whether its fit reached the tolerance. Both are None without any article."""
+
+    model: PipelineModel | None
+    converged: bool | None
+
 
 class SentimentRun(NamedTuple):
-    """Every article's `role`, `predicted` tone and stored score, and the test accuracy, if any."""
+    """What learning gave. Without labels for them, the last two are None.
+
+    Attributes:
+        articles: Every article's `role`, `predicted` tone and stored score.
+        converged: Whether the fit reached its tolerance.
+    """
 
     articles: DataFrame
     test_accuracy: float | None
+    converged: bool | None
 
 
 def words() -> Column:
@@ -53,17 +79,48 @@ def with_roles(news: DataFrame, labels: DataFrame, test_from: date) -> DataFrame
     return news.join(decided, "article_id", "left").withColumn("role", role)
 
 
-def fit_model(labelled: DataFrame) -> PipelineModel | None:
-    """A model of `sentiment` from title and description; None without any article."""
-    examples = materialize(labelled.select("sentiment", words().alias("words")))
-    if examples.isEmpty():
-        return None
-    stages = [
-        StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="alphabetAsc"),
+def fit_model(labelled: DataFrame) -> Fit:
+    """A model of `sentiment` from title and description.
+
+    Its regularisation is chosen on a part of these same articles, and it is then fitted on all.
+    """
+    held_back = F.pmod(F.xxhash64("title", "description"), F.lit(_VALIDATION_FOLDS)) == 0
+    examples = materialize(
+        labelled.select("sentiment", words().alias("words"), held_back.alias("held_back"))
+    )
+    n_parts = examples.select("held_back").distinct().count()
+    if not n_parts:
+        return Fit(None, None)
+    indexer = StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="alphabetAsc")
+    encoders = [
+        indexer.fit(examples),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True),
-        LogisticRegression(family="multinomial", regParam=0.01, standardization=False, maxIter=25),
     ]
-    return Pipeline(stages=stages).fit(examples)
+
+    def fit(rows: DataFrame, strength: float) -> Fit:
+        classifier = LogisticRegression(
+            family="multinomial",
+            regParam=strength,
+            standardization=False,
+            tol=_TOLERANCE,
+            maxIter=_MOST_ITERATIONS,
+        )
+        model = Pipeline(stages=[*encoders, classifier]).fit(rows)
+        converged = model.stages[-1].summary.totalIterations < _MOST_ITERATIONS
+        # The summary holds the session, which Spark 4.1 cannot send to tasks once it has observed
+        # a write.
+        model.stages[-1]._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+        return Fit(model, converged)
+
+    def right_answers(strength: float) -> int:
+        answers = fit(examples.where("NOT held_back"), strength).model.transform(examples)
+        return answers.where("held_back AND prediction = label").count()
+
+    scores = [0]
+    if n_parts == 2:
+        trials = (partial(right_answers, strength) for strength in _STRENGTHS)
+        scores = in_parallel(labelled.sparkSession, trials)
+    return fit(examples, _STRENGTHS[scores.index(max(scores))])
 
 
 def with_tone(articles: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -84,12 +141,10 @@ def with_tone(articles: DataFrame, model: PipelineModel | None) -> DataFrame:
     return scored.select(*kept, predicted.alias("predicted"), stored_score)
 
 
-def score_news(warehouse: Warehouse, model: PipelineModel | None) -> DataFrame:
-    """Store every article's `sentiment_score` under a model; return them with `predicted` too."""
-    with warehouse.transaction() as draft:
-        scored = materialize(with_tone(draft.read(FACT_NEWS), model))
-        draft.replace(FACT_NEWS, scored)
-    return scored
+def with_stored_tone(articles: DataFrame, version: Version) -> DataFrame:
+    """Articles scored by the model that a warehouse has learned; as they are if it has none."""
+    model_path = version.marks.get(_MODEL_MARK)
+    return with_tone(articles, PipelineModel.load(model_path)) if model_path else articles
 
 
 def learn_news_sentiment(
@@ -97,17 +152,25 @@ def learn_news_sentiment(
 ) -> SentimentRun:
     """Train on the labelled articles before `test_from`, save the model and score all articles.
 
-    Later loads can reuse the model through `PipelineModel.load(model_path)` and `score_news`.
+    Only days with a changed score are rewritten. Later loads score their new articles themselves.
     """
-    role = F.col("role")
+    role, score = F.col("role"), F.col("sentiment_score")
     examples = with_roles(warehouse.read(FACT_NEWS), labels, test_from)
-    model = fit_model(examples.where(role == "train"))
-    if model is not None:
-        model.save(model_path)
-    articles = with_roles(score_news(warehouse, model), labels, test_from)
+    model, converged = fit_model(examples.where(role == "train"))
+    with warehouse.transaction() as draft:
+        if model is not None:
+            model.save(model_path)
+            draft.marks[_MODEL_MARK] = model_path
+        news = draft.read(FACT_NEWS).withColumn("old_score", score)
+        scores = write_and_reread(
+            with_tone(news, model).select("article_id", "date_key", "predicted", score, "old_score")
+        )
+        changed = scores.where(~score.eqNullSafe(F.col("old_score")))
+        update_rows(draft, FACT_NEWS, changed.select("article_id", "date_key", score))
+    articles = with_roles(scores, labels, test_from)
 
     is_right = (F.col("predicted") == F.col("sentiment")).cast("double")
     (accuracy,) = articles.where(role == "test").agg(F.avg(is_right)).first()
-    log.info("sentiment model %s: test accuracy %s", model_path, accuracy)
-    results = articles.select("article_id", role, "predicted", "sentiment_score")
-    return SentimentRun(results, accuracy)
+    log.info("sentiment model %s: converged %s, test accuracy %s", model_path, converged, accuracy)
+    results = articles.select("article_id", role, "predicted", score)
+    return SentimentRun(results, accuracy, converged)

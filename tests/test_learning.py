@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from marketmart.learning import factors, forecasts, profiles, queries, sentiment
 from marketmart.model.star import Star
-from marketmart.schema import FACT_NEWS, NEWS_LABELS
+from marketmart.plans import loads
+from marketmart.schema import DIM_SECURITY, FACT_NEWS, NEWS_LABELS, RAW_NEWS_ARTICLES
 from marketmart.settings import DEFAULT_AS_OF, DEFAULT_TEST_FROM
 from marketmart.sources.exports import working_copy
 from marketmart.sql_text import sql_for
-from tests.builders import bars_of, frame, put
+from tests.builders import bars_of, frame, put, staged_article
 from tests.compare import assert_same_rows, run_sql, tuples
 
 pytestmark = pytest.mark.side_by_side
@@ -32,6 +33,7 @@ def test_sentiment_beats_the_commonest_label_and_is_stored(spark, exports, tmp_p
     assert run.test_accuracy == pytest.approx((test.predicted == test.sentiment).mean())
     assert run.test_accuracy > (test.sentiment == train.sentiment.mode()[0]).mean() + 0.15
     assert test.sentiment_score.astype(float).groupby(test.sentiment).mean().is_monotonic_increasing
+    assert run.converged
 
     after, scores = warehouse.read(FACT_NEWS), ("article_id", "sentiment_score")
     assert_same_rows(tuples(after.drop("sentiment_score")), tuples(before.drop("sentiment_score")))
@@ -39,6 +41,14 @@ def test_sentiment_beats_the_commonest_label_and_is_stored(spark, exports, tmp_p
     reloaded = sentiment.with_tone(before, PipelineModel.load(path))
     assert_same_rows(tuples(reloaded, *scores), tuples(after, *scores))
 
+    best = after.orderBy(after.sentiment_score.desc()).first()
+    texts = {"title": best.title, "description": best.description}
+    put(warehouse, DIM_SECURITY, [{"security_key": 1, "symbol": "A"}])
+    put(warehouse, RAW_NEWS_ARTICLES, [staged_article("A", "reprint", "2025-03-14", id=1, **texts)])
+    with warehouse.transaction() as draft:
+        added = loads.load_news(draft).added.rows
+    assert tuples(added, "sentiment_score") == [(best.sentiment_score,)]
+
 
 @pytest.mark.parametrize(
     ("tones", "expected"),
