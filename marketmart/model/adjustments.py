@@ -1,94 +1,139 @@
 """Closes adjusted for splits and dividends, so that returns compare across them.
 
-A corporate action has a `security_key`, the `date_key` from which it takes effect, a
-`split_ratio` (new shares per old one) and a cash `dividend` per old share. Either may be null.
+An action has a `security_key`, the `date_key` from which prices reflect it, a `split_ratio` (new
+shares per old one), a cash `dividend` per old share, and whether it was `inferred` from prices.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmart.analytics.returns import security_history, with_returns
-from marketmart.model.star import priced
-from marketmart.operators.frames import with_costly_column
+from marketmart.model.star import dated, one_per_day, priced, security_history
 from marketmart.operators.joins import asof_join
+from marketmart.operators.ranking import last_per_key
 from marketmart.schema import PRICE
 
-# The split ratios that are recognised in prices, along with their inverses.
-SPLIT_RATIOS = (2, 3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 50)
+# How far an opening gap may lie from a split's ratio, relatively: on prices alone, and where the
+# volume is known and calm. The closes around it may be further off, as trading goes on.
+_GAP_TOLERANCE = 0.015
+_CALM_GAP_TOLERANCE = 0.035
+_CLOSE_TOLERANCE = 0.15
+# A day that trades this many times the volume both before and after it had news, not a split.
+_PANIC_VOLUME = 3.5
+_VOLUME_BARS = 10
+_HALF_TICK = 0.005
 
-# A smaller move is no split by any of them.
-_LEAST_JUMP_PERCENT = 33
-# How far the opening gap and the close may lie from a ratio, relatively.
-_OPEN_TOLERANCE = 0.06
-_CLOSE_TOLERANCE = 0.2
-# Below this price a few ticks look like a split, and so may a drift over more days than this.
-_LEAST_PRICE = 1
-_LONGEST_GAP_DAYS = 10
 
+def reported_actions(reports: DataFrame) -> DataFrame:
+    """The actions that stand: per security and day, the report with the highest `id`.
+
+    So a later report corrects an earlier one, and one without any value cancels it.
+    """
+    standing = last_per_key(dated(reports), ["security_key", "date_key"], F.col("id"))
+    values = (F.col(name).cast("double") for name in ("split_ratio", "dividend"))
+    return standing.select("security_key", "date_key", *values, F.lit(False).alias("inferred"))
 
-def infer_splits(prices: DataFrame) -> DataFrame:
-    """Corporate actions guessed from prices, for lack of a feed of them.
 
-    A split is an overnight jump close to a usual ratio that the day's close and the next one
-    confirm. A one-day spike is no split, and neither is its reversal. Dividends leave no such
-    trace and are not guessed.
+def infer_splits(prices: DataFrame, known: DataFrame) -> DataFrame:
+    """Splits guessed from prices, between bars where no `known` action is a split.
+
+    A split is an opening gap, after any pause, of about 3:2, 5:2 or any whole number to one, in
+    either direction. It has to last: the day's close and the next one confirm it, so a spike is
+    none. It has to exceed what rounding to cents explains, and come without a burst of volume,
+    which marks a crash. Dividends leave no such trace and are never guessed.
     """
-    history = security_history()
-    close, previous, opening = F.col("close_price"), F.col("previous_close"), F.col("opening")
-    bars = with_returns(priced(prices)).withColumns(
-        {
-            "opening": F.when(F.col("open_price") > 0, F.col("open_price")).otherwise(close),
-            "close_before": F.coalesce(F.lag(close, 2).over(history), previous),
-            "close_after": F.coalesce(F.lead(close).over(history), close),
-            "gap_days": F.datediff("full_date", F.lag("full_date").over(history)),
-        }
-    )
-    jumps = bars.where(
-        (F.abs("return_percent") >= _LEAST_JUMP_PERCENT)
-        & (F.greatest(close, previous) >= _LEAST_PRICE)
-        & (F.col("gap_days") <= _LONGEST_GAP_DAYS)
+    history, close = security_history(), F.col("close_price").cast("double")
+    volume = F.when(F.col("volume") > 0, F.log("volume"))
+    usual_volume = F.greatest(
+        F.avg(volume).over(history.rowsBetween(-_VOLUME_BARS, -1)),
+        F.avg(volume).over(history.rowsBetween(1, _VOLUME_BARS)),
     )
-    candidates = (F.lit(float(ratio)) for usual in SPLIT_RATIOS for ratio in (usual, 1 / usual))
-    fits = (F.struct(_misfit(previous, opening, each), each.alias("ratio")) for each in candidates)
-    ratio, no_dividend = F.col("split_ratio"), F.lit(None).cast(PRICE).alias("dividend")
-    return (
-        with_costly_column(jumps, "split_ratio", F.least(*fits)["ratio"])
-        .where(_misfit(previous, opening, ratio) <= _OPEN_TOLERANCE)
-        .where(_misfit(previous, close, ratio) <= _CLOSE_TOLERANCE)
-        .where(_misfit(F.col("close_before"), F.col("close_after"), ratio) <= 2 * _CLOSE_TOLERANCE)
-        .select("security_key", "date_key", ratio, no_dividend)
+    bars = one_per_day(priced(prices)).select(
+        "security_key",
+        "date_key",
+        F.lag("date_key").over(history).alias("previous_key"),
+        F.coalesce(F.lag(close, 2).over(history), F.lag(close).over(history)).alias("earlier"),
+        F.lag(close).over(history).alias("previous"),
+        F.when(F.col("open_price") > 0, F.col("open_price")).otherwise(close).alias("opening"),
+        close.alias("close"),
+        F.lead(close).over(history).alias("next"),
+        F.exp(volume - usual_volume).alias("surge"),
     )
 
+    def misfit(old: str, new: str) -> Column:
+        return F.abs(F.log(F.col(old) / F.col(new) / F.col("split_ratio")))
 
-def _misfit(old: Column, new: Column, ratio: Column) -> Column:
-    """How far a change of price is, relatively, from what a split by `ratio` would give."""
-    return F.abs(F.log(old.cast("double") / new / ratio))
+    lower = F.least("previous", "opening")
+    jump = F.greatest("previous", "opening") / lower
+    multiple = F.when(jump < 3, F.round(2 * jump) / 2).otherwise(F.round(jump))
+    ratio = F.when(F.col("previous") > F.col("opening"), multiple).otherwise(1 / multiple)
+    is_calm = F.col("surge") < _PANIC_VOLUME
+    tolerance = F.when(is_calm.isNull(), _GAP_TOLERANCE).when(is_calm, _CALM_GAP_TOLERANCE)
+    splits = (
+        bars.where((multiple > 1) & (_HALF_TICK / lower < tolerance))
+        .withColumn("split_ratio", ratio)
+        .where(misfit("previous", "opening") <= tolerance)
+        .where(misfit("previous", "close") <= _CLOSE_TOLERANCE)
+        .where(misfit("earlier", "next") <= 2 * _CLOSE_TOLERANCE)
+        .select("security_key", "date_key", "previous_key", "split_ratio")
+    )
+    settled = known.where("split_ratio > 0 AND split_ratio != 1").select(
+        "security_key", "date_key", F.col("date_key").alias("settled_key")
+    )
+    return (
+        asof_join(splits, settled, "security_key", "date_key")
+        .where("settled_key IS NULL OR settled_key <= previous_key")
+        .withColumns({"dividend": F.lit(None).cast("double"), "inferred": F.lit(True)})
+        .select(known.columns)
+    )
 
 
-def adjusted_closes(prices: DataFrame, actions: DataFrame) -> DataFrame:
-    """The id, day and right `adjusted_close` of every price fact whose stored one differs.
+def with_factors(rows: DataFrame, prices: DataFrame, actions: DataFrame) -> DataFrame:
+    """Rows with the `factor` that adjusts their day's close, and whether any of it was `inferred`.
 
-    A close is multiplied by the factors of all later actions: 1 / ratio for a split, and
-    1 - dividend / close of the bar before for a dividend. Newest closes thus stay as they are.
+    The factor is the product, over the security's later actions, of 1 / ratio for a split and
+    1 - dividend / close of the bar before for a dividend. An action counts once a bar of `prices`
+    reflects it, so newest closes stay as they are. A ratio that is not positive is ignored, and so
+    is a dividend that is not between zero and that close.
     """
-    ratio, close = F.col("split_ratio"), F.col("close_price")
-    # An action adjusts the bars up to the key before its own.
-    per_day = actions.groupBy("security_key", (F.col("date_key") - 1).alias("date_key")).agg(
-        F.product(F.when(ratio > 0, ratio).otherwise(1)).alias("split_ratio"),
-        F.sum("dividend").cast("double").alias("dividend"),
+    day, close, ratio = ["security_key", "date_key"], F.col("close_price"), F.col("split_ratio")
+    bars = priced(prices).select(*day, "id", close)
+    # Having no id, an action sorts in before its own day's bar.
+    timeline = Window.partitionBy("security_key").orderBy("date_key", F.asc_nulls_first("id"))
+    before, after = (
+        F.expr(f"{step}(close_price) IGNORE NULLS").over(timeline) for step in ("lag", "lead")
     )
-    closes = priced(prices).select("security_key", "date_key", close)
-    kept_share = 1 - F.col("dividend") / close
-    factor = F.when(kept_share > 0, kept_share).otherwise(1.0) / ratio
+    paid_out = F.col("dividend") / F.col("before")
+    kept_share = F.when((paid_out > 0) & (paid_out < 1), 1 - paid_out).otherwise(1.0)
     newest_first = Window.partitionBy("security_key").orderBy(F.desc("date_key"))
-    factors = asof_join(per_day, closes, "security_key", "date_key").select(
-        "security_key", "date_key", F.product(factor).over(newest_first).alias("factor")
+    factors = (
+        actions.unionByName(bars, allowMissingColumns=True)
+        .withColumns({"before": before, "after": after})
+        .where(close.isNull() & F.col("after").isNotNull())
+        .withColumn("step", kept_share / F.when(ratio > 0, ratio).otherwise(1.0))
+        .select(
+            *day,
+            F.product("step").over(newest_first).alias("factor"),
+            F.max("inferred").over(newest_first).alias("inferred"),
+        )
+        # An action adjusts the rows up to the key before its own.
+        .withColumn("date_key", F.col("date_key") - 1)
     )
+    return asof_join(rows, factors, *day, forward=True).fillna({"factor": 1.0, "inferred": False})
 
-    stored = prices.select("security_key", "date_key", "id", close, "adjusted_close")
-    adjusted = (close * F.coalesce("factor", F.lit(1.0))).try_cast(PRICE)
-    return (
-        asof_join(stored, factors, "security_key", "date_key", forward=True)
-        .where(~adjusted.eqNullSafe(F.col("adjusted_close")))
-        .select("id", "date_key", adjusted.alias("adjusted_close"))
+
+def adjusted_closes(prices: DataFrame, actions: DataFrame) -> DataFrame:
+    """Per price fact: id, day, `factor`, `inferred`, `adjusted_close` and whether that `differs`.
+
+    An adjusted close that does not fit its column is null.
+    """
+    stored = prices.select("security_key", "date_key", "id", "close_price", "adjusted_close")
+    # Dropping the last digits first restores ties that the binary factor blurred.
+    adjusted = F.round(F.col("close_price") * F.col("factor"), 8).try_cast(PRICE)
+    return with_factors(stored, prices, actions).select(
+        "id",
+        "date_key",
+        "factor",
+        "inferred",
+        adjusted.alias("adjusted_close"),
+        (~adjusted.eqNullSafe(F.col("adjusted_close"))).alias("differs"),
     )

@@ -13,15 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.functions.dates import load_time
+from marketmart.learning.sentiment import with_stored_tone
 from marketmart.model import changes, dimensions, facts
 from marketmart.model.cleaning import loadable_rows, staged_days
 from marketmart.model.feeds import ECON, NEWS, PRICES, Feed
+from marketmart.model.star import NEWEST_BARS_MARK, two_newest_days
 from marketmart.operators.frames import is_one_of
-from marketmart.plans.progress import Batches
+from marketmart.operators.incremental import history_from
+from marketmart.operators.joins import upsert
+from marketmart.plans.progress import Batches, nothing_staged
 from marketmart.plans.rejects import reject_bad_rows, reject_from_days
 from marketmart.quality.constraints import require_constraints
-from marketmart.runtime import in_parallel, materialize, write_and_reread
-from marketmart.schema import DIM_DATE, REJECTS, WAITING_NEWS, Table
+from marketmart.runtime import in_parallel, materialize
+from marketmart.schema import DIM_DATE, NEWEST_BARS, REJECTS, WAITING_NEWS, Table
 from marketmart.settings import CALENDAR_END, CALENDAR_START
 from marketmart.sources.warehouse import Draft
 from marketmart.sources.writes import (
@@ -70,7 +74,7 @@ def load_daily_facts(draft: Draft, feed: Feed, batches: Batches = None) -> FactL
 
     Their members must be loaded first. Bad rows and the losers of conflicts go to the rejects.
     """
-    if not draft.folders_of(feed.staging, batches):
+    if nothing_staged(draft, feed.staging, batches):
         return _skipped(draft, feed)
     days = assess_staged_days(draft, feed, batches)
     new = facts.with_member_keys(days.where("is_new"), draft.read(feed.dimension), feed)
@@ -84,25 +88,53 @@ def load_daily_facts(draft: Draft, feed: Feed, batches: Batches = None) -> FactL
 def assess_staged_days(draft: Draft, feed: Feed, batches: Batches = None) -> DataFrame:
     """`facts.assess_days` of staged rows, computed once. Only their days' stored facts are read."""
     staged = draft.read(feed.staging, batches)
-    stored, members = draft.read(feed.fact, staged_days(staged, feed)), draft.read(feed.dimension)
+    stored, members = facts_of_staged_days(draft, staged, feed), draft.read(feed.dimension)
     return materialize(facts.assess_days(staged, stored, members, feed))
 
 
+def facts_of_staged_days(draft: Draft, staged: DataFrame, feed: Feed) -> DataFrame:
+    """Stored facts that include those of the staged rows' days; of partitioned ones, no others."""
+    is_partitioned = draft.partitions(feed.fact).keys() - {None}
+    return draft.read(feed.fact, staged_days(staged, feed) if is_partitioned else None)
+
+
 def insert_daily_facts(draft: Draft, feed: Feed, rows: DataFrame) -> Added:
     """Append keyed bars or observations, with ids, a load time and their placeholder columns."""
     filled = rows.withColumns(
         {"created_at": load_time(), "adjusted_close": F.lit(None), "change_percent": F.lit(0)}
     )
-    return _checked(draft, feed.fact, insert_numbered(draft, feed.fact, filled))
+    before = draft.stamp(feed.fact)
+    added = _checked(draft, feed.fact, insert_numbered(draft, feed.fact, filled))
+    if feed is PRICES:
+        keep_newest_bars(draft, before, added.rows)
+    return added
+
+
+def keep_newest_bars(draft: Draft, before: str, changed: DataFrame | None = None) -> None:
+    """Bring `NEWEST_BARS` up to date, given the price facts' stamp `before` they were written to.
+
+    `changed` holds the bars that were added or got another close, if any did. A table that was
+    behind is then rebuilt from all history. A warehouse without day partitions keeps none.
+    """
+    covered, now = draft.marks.get(NEWEST_BARS_MARK), draft.stamp(PRICES.fact)
+    if not draft.by_day or covered == now or (changed is None and covered != before):
+        return
+    if covered != before:
+        draft.replace(NEWEST_BARS, two_newest_days(draft.read(PRICES.fact)))
+    elif changed is not None:
+        candidates = upsert(draft.read(NEWEST_BARS), changed, ["id"])
+        draft.replace(NEWEST_BARS, two_newest_days(candidates))
+    draft.marks[NEWEST_BARS_MARK] = now
 
 
 def load_news(draft: Draft, batches: Batches = None, *, dedupe: bool = False) -> FactLoad:
     """Append the staged articles whose url is not stored yet.
 
     Securities must be loaded first. An article of an unknown symbol waits, and is tried again
-    by every later load. With `dedupe`, a url loads once per symbol.
+    by every later load. With `dedupe`, a url loads once per symbol. If the warehouse has learned a
+    sentiment model, the new articles are scored with it.
     """
-    if not draft.folders_of(NEWS.staging, batches) and not draft.folders_of(WAITING_NEWS):
+    if nothing_staged(draft, NEWS.staging, batches) and not draft.folders_of(WAITING_NEWS):
         return _skipped(draft, NEWS)
     candidates = draft.read(NEWS.staging, batches)
     if batches is not None:
@@ -110,6 +142,7 @@ def load_news(draft: Draft, batches: Batches = None, *, dedupe: bool = False) ->
         candidates = candidates.unionByName(earlier)
     loadable, securities = loadable_rows(candidates, NEWS), draft.read(NEWS.dimension)
     new = facts.new_articles(loadable, draft.read(NEWS.fact), securities, dedupe=dedupe)
+    new = with_stored_tone(new, draft)
     added, bad, _ = in_parallel(
         draft.spark,
         [
@@ -121,20 +154,22 @@ def load_news(draft: Draft, batches: Batches = None, *, dedupe: bool = False) ->
     return FactLoad(_checked(draft, NEWS.fact, added), bad)
 
 
-def store_changes(draft: Draft, *, all_series: bool = False) -> None:
+def store_changes(draft: Draft, revised: DataFrame | None = None) -> None:
     """Bring the stored `change_percent` of the observations up to date.
 
-    Once all changes have been computed, only the series with newer observations are looked at
-    again. Pass `all_series` after altering stored values.
+    Once all changes have been computed, a series is looked at again only from its earliest new
+    observation on. After altering stored values, pass their series and days as `revised`.
     """
     covered, newest = draft.marks.get(_CHANGES_MARK), highest_key(draft, ECON.fact)
-    economics = draft.read(ECON.fact)
-    if covered is not None and not all_series:
-        if covered == newest:
-            return
-        grown = economics.where(F.col("id") > covered).select("indicator_key").distinct()
-        economics = economics.join(write_and_reread(grown), "indicator_key", "left_semi")
-    update_rows(draft, ECON.fact, changes.corrected_changes(economics))
+    if covered == newest and revised is None:
+        return
+    economics, wanted = draft.read(ECON.fact), True
+    if covered is not None:
+        changed = economics.where(F.col("id") > covered).select(*ECON.fact.unique)
+        if revised is not None:
+            changed = changed.union(revised.select(changed.columns))
+        economics, wanted = history_from(economics, changed, "indicator_key"), ~F.col("is_base")
+    update_rows(draft, ECON.fact, changes.corrected_changes(economics, wanted))
     draft.marks[_CHANGES_MARK] = newest
 
 
@@ -148,7 +183,7 @@ def _load_members(
     draft: Draft, feed: Feed, find: Callable[[DataFrame, DataFrame], DataFrame], batches: Batches
 ) -> Added:
     table = feed.dimension
-    if not draft.folders_of(feed.staging, batches):
+    if nothing_staged(draft, feed.staging, batches):
         return nothing_added(draft, table)
     new = find(draft.read(feed.staging, batches), draft.read(table))
     added = insert_numbered(draft, table, new.withColumn("created_at", load_time()))

@@ -1,19 +1,18 @@
 """Jobs that run beside the loads: merging revisions, compacting and refreshing derived tables."""
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.analytics import breadth
 from marketmart.model import adjustments, facts, history
-from marketmart.model.cleaning import loadable_rows, staged_days
+from marketmart.model.cleaning import loadable_rows
 from marketmart.model.feeds import ECON, PRICES, Feed
-from marketmart.model.star import Star
+from marketmart.model.star import Star, one_per_day, priced, with_security
+from marketmart.operators.incremental import history_from
 from marketmart.plans import loads
 from marketmart.plans.progress import Batches
-from marketmart.runtime import materialize
-from marketmart.schema import FACT_PRICES, FACT_TABLES, READING, Table
+from marketmart.runtime import materialize, write_and_reread
+from marketmart.schema import CORPORATE_ACTIONS, FACT_PRICES, FACT_TABLES, READING, Table
 from marketmart.sources.warehouse import Draft, Warehouse
 from marketmart.sources.writes import highest_key, update_rows, upsert_rows
 
@@ -75,17 +74,20 @@ def upsert_indicator_revisions(warehouse: Warehouse, batches: Batches = None) ->
     with warehouse.transaction() as draft:
         loads.load_indicators(draft, batches)
         applied = _merge_revisions(draft, ECON, batches)
-        loads.store_changes(draft, all_series=True)
+        loads.store_changes(draft, applied)
         return applied
 
 
 def _merge_revisions(draft: Draft, feed: Feed, batches: Batches) -> DataFrame:
     staged = draft.read(feed.staging, batches)
-    stored, members = draft.read(feed.fact, staged_days(staged, feed)), draft.read(feed.dimension)
+    stored, members = loads.facts_of_staged_days(draft, staged, feed), draft.read(feed.dimension)
     revisions = materialize(facts.revisions(loadable_rows(staged, feed), stored, members, feed))
     is_new = F.col("stored").isNull()
-    replacements = revisions.where(~is_new).select("stored.id", "date_key", *feed.measures)
-    update_rows(draft, feed.fact, replacements)
+    replacements = revisions.where(~is_new).select("stored.id", *feed.fact.unique, *feed.measures)
+    before = draft.stamp(feed.fact)
+    replaced = update_rows(draft, feed.fact, replacements)
+    if feed is PRICES:
+        loads.keep_newest_bars(draft, before, replaced)
     loads.insert_daily_facts(draft, feed, revisions.where(is_new))
     return revisions
 
@@ -102,10 +104,12 @@ def merge_small_folders(warehouse: Warehouse, most_folders: int = 24) -> None:
     Every load adds a folder to the partitions it touches. Rows stay as they are.
     """
     with warehouse.transaction() as draft:
+        before = draft.stamp(FACT_PRICES)
         for table in FACT_TABLES:
-            spread = Counter(folder.low for folder in draft.folders_of(table))
-            if crowded := [key for key, count in spread.items() if key and count > most_folders]:
+            spread = draft.partitions(table).items()
+            if crowded := [day for day, folders in spread if len(folders) > most_folders]:
                 draft.rewrite(table, crowded, lambda rows: rows)
+        loads.keep_newest_bars(draft, before)
 
 
 def record_vintages(warehouse: Warehouse) -> DataFrame:
@@ -117,17 +121,20 @@ def record_vintages(warehouse: Warehouse) -> DataFrame:
 def refresh_breadth_history(warehouse: Warehouse) -> DataFrame:
     """Bring the stored daily breadth up to date with the price facts, and return it read back.
 
-    After loads, only the securities with new bars are looked at again. The first refresh, and
-    one after stored bars were revised, goes over all of them.
+    After loads, a security is looked at again only from its earliest new bar on. The first refresh,
+    and one after stored bars were revised, goes over all history.
     """
     with warehouse.transaction() as draft:
         covered, newest = draft.marks.get(_BREADTH_MARK), highest_key(draft, FACT_PRICES)
-        bars = Star(draft).bars
+        star = Star(draft)
         if covered is None:
-            draft.replace(BREADTH_HISTORY, breadth.breadth_from(breadth.daily_tallies(bars)))
+            draft.replace(BREADTH_HISTORY, breadth.breadth_from(breadth.daily_tallies(star.bars)))
         elif newest > covered:
-            stored = draft.read(BREADTH_HISTORY)
-            corrections = breadth.tally_corrections(bars, F.col("id") > covered)
+            stored, is_new = draft.read(BREADTH_HISTORY), F.col("id") > covered
+            prices = priced(star.prices.select("id", *FACT_PRICES.unique, "close_price"))
+            affected = history_from(prices, prices.where(is_new), "security_key")
+            bars = one_per_day(with_security(affected, star.securities))
+            corrections = breadth.tally_corrections(bars, is_new)
             merged = breadth.breadth_from(
                 corrections.unionByName(stored.select(corrections.columns))
             )
@@ -136,12 +143,26 @@ def refresh_breadth_history(warehouse: Warehouse) -> DataFrame:
     return draft.read(BREADTH_HISTORY)
 
 
-def backfill_adjusted_close(warehouse: Warehouse, actions: DataFrame | None = None) -> DataFrame:
-    """Fill `adjusted_close` of all price facts, and return the id, day and value of those changed.
+def backfill_adjusted_close(
+    warehouse: Warehouse, reports: DataFrame | None = None, *, infer: bool | None = None
+) -> DataFrame:
+    """Fill `adjusted_close` of all price facts, and return their `adjustments.adjusted_closes`.
 
-    Without corporate `actions` (see `adjustments`), splits are inferred from the prices.
+    Args:
+        reports: Reported splits and dividends; by default the warehouse's corporate actions.
+        infer: Whether to add the splits that show in prices and were not reported. By default
+            that is done only if there is no table of reports at all.
     """
     with warehouse.transaction() as draft:
-        prices = draft.read(FACT_PRICES)
-        actions = adjustments.infer_splits(prices) if actions is None else actions
-        return update_rows(draft, FACT_PRICES, adjustments.adjusted_closes(prices, actions))
+        if infer is None:
+            infer = reports is None and not draft.folders_of(CORPORATE_ACTIONS)
+        prices, before = draft.read(FACT_PRICES), draft.stamp(FACT_PRICES)
+        reports = draft.read(CORPORATE_ACTIONS) if reports is None else reports
+        actions = adjustments.reported_actions(reports)
+        if infer:
+            actions = actions.union(adjustments.infer_splits(prices, actions))
+        closes = write_and_reread(adjustments.adjusted_closes(prices, actions))
+        changes = closes.where("differs").select("id", "date_key", "adjusted_close")
+        update_rows(draft, FACT_PRICES, changes)
+        loads.keep_newest_bars(draft, before)
+        return closes

@@ -1,7 +1,7 @@
 """The transform: everything staged goes into the star schema in one transaction."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,12 +11,13 @@ from marketmart.model.feeds import ECON, FEEDS, NEWS, PRICES, Feed
 from marketmart.operators.frames import union_all
 from marketmart.plans import loads
 from marketmart.plans.loads import FactLoad
-from marketmart.plans.progress import Batches, finish_batches, open_batches
+from marketmart.plans.progress import Batches, finish_batches, nothing_staged, open_batches
 from marketmart.plans.rejects import Rejected, count_rejects, reject_bad_rows, reject_from_days
 from marketmart.quality.accounts import count_tables
 from marketmart.runtime import in_parallel
-from marketmart.schema import DIM_DATE, DIM_INDICATOR, DIM_SECURITY, FACT_TABLES
+from marketmart.schema import DIM_DATE, DIM_INDICATOR, DIM_SECURITY, FACT_TABLES, Table
 from marketmart.sources.warehouse import Draft, Warehouse
+from marketmart.sources.writes import learn_highest_keys
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +46,8 @@ class DirtyStagingError(ValueError):
 
 def load_dimensions(draft: Draft, batches: Batches) -> dict[str, int]:
     """Load the three dimensions side by side; return the rows added to each."""
+    fed = [feed for feed in (PRICES, ECON) if not nothing_staged(draft, feed.staging, batches)]
+    learn_highest_keys(draft, [table for feed in fed for table in (feed.dimension, feed.fact)])
     steps = {
         DIM_DATE.name: partial(loads.load_calendar, draft),
         DIM_SECURITY.name: partial(loads.load_securities, draft, batches),
@@ -55,21 +58,26 @@ def load_dimensions(draft: Draft, batches: Batches) -> dict[str, int]:
 
 
 def load_facts(
-    draft: Draft, batches: Batches, feeds: Sequence[Feed] = FEEDS, *, dedupe_news: bool = False
+    draft: Draft,
+    batches: Batches,
+    feeds: Sequence[Feed] = FEEDS,
+    *,
+    dedupe_news: bool = False,
+    on_written: Callable[[Table], object] = lambda table: None,
 ) -> dict[str, FactLoad]:
     """Load the feeds' fact tables side by side. Indicator changes follow their facts."""
 
-    def load_economics() -> FactLoad:
-        loaded = loads.load_daily_facts(draft, ECON, batches)
-        loads.store_changes(draft)
+    def load(feed: Feed) -> FactLoad:
+        if feed is NEWS:
+            loaded = loads.load_news(draft, batches, dedupe=dedupe_news)
+        else:
+            loaded = loads.load_daily_facts(draft, feed, batches)
+        if feed is ECON:
+            loads.store_changes(draft)
+        on_written(feed.fact)
         return loaded
 
-    steps = {
-        PRICES: partial(loads.load_daily_facts, draft, PRICES, batches),
-        NEWS: partial(loads.load_news, draft, batches, dedupe=dedupe_news),
-        ECON: load_economics,
-    }
-    results = in_parallel(draft.spark, (steps[feed] for feed in feeds))
+    results = in_parallel(draft.spark, (partial(load, feed) for feed in feeds))
     return {feed.fact.name: result for feed, result in zip(feeds, results)}
 
 
@@ -79,25 +87,32 @@ def transform_staging(
     *,
     strict: bool = False,
     dedupe_news: bool = False,
+    on_written: Callable[[Table], object] = lambda table: None,
 ) -> TransformReport:
     """Load `batches`, or all open ones, as one load: dimensions, facts, then indicator changes.
 
     Bad and conflicting rows go to the rejects. With `strict`, any such row that is not listed
-    there yet fails the whole load; `quarantine_staging` lists them once they are accepted.
+    there yet fails the load before it writes a fact; `quarantine_staging` lists them once they are
+    accepted. `on_written` is told of each fact table that is written but not yet visible.
 
     Raises:
         DirtyStagingError: A strict load met such rows. No table was changed.
     """
     with warehouse.transaction() as draft:
         batches = open_batches(draft) if batches is None else batches
+        if strict:
+            unlisted = _list_rejects(draft, batches, conflicts=True)
+            if any(map(any, unlisted.values())):
+                raise DirtyStagingError(unlisted)
         added = load_dimensions(draft, batches)
-        loaded = load_facts(draft, batches, dedupe_news=dedupe_news)
-        rejected = count_rejects(union_all(load.rejects for load in loaded.values()))
-        if strict and any(map(any, rejected.values())):
-            raise DirtyStagingError(rejected)
+        loaded = load_facts(draft, batches, dedupe_news=dedupe_news, on_written=on_written)
         finish_batches(draft, batches)
     added.update({name: load.added.count for name, load in loaded.items()})
-    report = TransformReport(added, rejected, count_tables(draft, FACT_TABLES))
+    counts = (
+        partial(count_rejects, union_all(load.rejects for load in loaded.values())),
+        partial(count_tables, draft, FACT_TABLES),
+    )
+    report = TransformReport(added, *in_parallel(draft.spark, counts))
     log.info("transformed batches %s: %s", batches, report)
     return report
 
@@ -108,13 +123,15 @@ def quarantine_staging(warehouse: Warehouse, *, conflicts: bool = False) -> dict
     With `conflicts`, the rows that would lose a conflict are listed too.
     """
     with warehouse.transaction() as draft:
-        batches = open_batches(draft)
+        return _list_rejects(draft, open_batches(draft), conflicts=conflicts)
+
 
-        def quarantine(feed: Feed) -> DataFrame:
-            if feed is NEWS or not conflicts:
-                return reject_bad_rows(draft, feed, batches)
-            days = loads.assess_staged_days(draft, feed, batches)
-            return reject_from_days(draft, feed, days, batches)
+def _list_rejects(draft: Draft, batches: Batches, *, conflicts: bool) -> dict[str, Rejected]:
+    def of_feed(feed: Feed) -> DataFrame:
+        if feed is NEWS or not conflicts:
+            return reject_bad_rows(draft, feed, batches)
+        days = loads.assess_staged_days(draft, feed, batches)
+        return reject_from_days(draft, feed, days, batches)
 
-        listed = in_parallel(draft.spark, (partial(quarantine, feed) for feed in FEEDS))
-        return count_rejects(union_all(listed))
+    listed = in_parallel(draft.spark, (partial(of_feed, feed) for feed in FEEDS))
+    return count_rejects(union_all(listed))

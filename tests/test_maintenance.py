@@ -7,21 +7,16 @@ import pytest
 from marketmart.analytics.breadth import breadth_history
 from marketmart.model.feeds import ECON, PRICES
 from marketmart.model.star import Star
-from marketmart.operators.frames import literal_frame
 from marketmart.plans import maintenance, queries
 from marketmart.plans.staging import stage_responses
 from marketmart.plans.transform import transform_staging
-from marketmart.schema import API_RESPONSES
+from marketmart.schema import API_RESPONSES, CORPORATE_ACTIONS
 from marketmart.sources.exports import working_copy
 from tests.builders import frame, numbered, price_body, price_rows, put, response, staged_bar
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 
 pytestmark = pytest.mark.side_by_side
 
-ACTIONS = {
-    "security_key": "bigint", "date_key": "int", "split_ratio": "double", "dividend": "double"
-}
-
 
 @pytest.mark.parametrize(
     ("feed", "merge"),
@@ -82,6 +77,10 @@ def test_stored_breadth_follows_late_bars_and_revisions(warehouse):
     assert warehouse.current().number == version
 
 
+def reports(*rows) -> list[dict]:
+    return numbered(dict(zip(list(CORPORATE_ACTIONS.columns)[1:], row)) for row in rows)
+
+
 def adjusted(warehouse) -> dict[int, list]:
     prices, closes = warehouse.read(PRICES.fact), {}
     for key, _, close in sorted(tuples(prices, *PRICES.fact.unique, "adjusted_close")):
@@ -102,21 +101,56 @@ def test_splits_are_inferred_but_crashes_spikes_and_ticks_are_not(warehouse):
     maintenance.backfill_adjusted_close(warehouse)
     unchanged = [[Decimal(c) for c in closes if c] for closes in list(histories.values())[2:]]
     assert list(adjusted(warehouse).values()) == [[20] * 6, [20, 20, 20, 21], *unchanged]
-    assert maintenance.backfill_adjusted_close(warehouse).isEmpty()
+    assert maintenance.backfill_adjusted_close(warehouse).where("differs").isEmpty()
+
+
+def test_any_usual_ratio_is_inferred_and_marked_even_after_a_pause(warehouse):
+    histories = {
+        "crash by 52%": [100, 100, 48, 45],
+        "3 for 2": [90, 90, 60, 60],
+        "1 for 30": [1, 1, 30, 30],
+        "2 for 1 after a pause": [100, 100, *[None] * 12, 50, 50],
+    }
+    put(warehouse, PRICES.fact, price_rows(histories))
+    closes = maintenance.backfill_adjusted_close(warehouse)
+    assert list(adjusted(warehouse).values()) == [[100, 100, 48, 45], [60] * 4, [30] * 4, [50] * 4]
+    factors = [(False, 1.0), (True, 2 / 3), (True, 30.0), (True, 0.5)]
+    assert_same_rows(set(tuples(closes, "inferred", "factor")), factors)
+
+
+def test_volume_tells_a_crash_from_a_split(warehouse):
+    rows = price_rows({"panic": [100, 100, 50, 50], "calm": [100, 100, "48.5", "48.5"]})
+    volumes = [10, 10, 200, 20, 10, 10, 21, 20]
+    put(warehouse, PRICES.fact, [row | {"volume": volume} for row, volume in zip(rows, volumes)])
+    maintenance.backfill_adjusted_close(warehouse)
+    assert adjusted(warehouse) == {1: [100, 100, 50, 50], 2: [50, 50, 48.5, 48.5]}
+
+
+def test_later_reports_win_and_unsound_or_future_ones_are_ignored(warehouse):
+    put(warehouse, PRICES.fact, price_rows({"A": [80] * 6}))
+    corrected = [(1, 20240102, 3, None), (1, 20240102, 2, 20)]
+    cancelled = [(1, 20240103, 5, None), (1, 20240103, None, None)]
+    ignored = [(1, 20240104, 0, -1), (1, 20240105, -2, 80), (1, 20240107, 2, None)]
+    put(warehouse, CORPORATE_ACTIONS, reports(*corrected, *cancelled, *ignored))
+    assert set(tuples(maintenance.backfill_adjusted_close(warehouse), "inferred")) == {(False,)}
+    assert adjusted(warehouse) == {1: [30, *[80] * 5]}
 
 
 def test_given_splits_and_dividends_adjust_earlier_closes(spark, warehouse):
     put(warehouse, PRICES.fact, price_rows({"A": [100, 100, None, 90, 45], "B": [7, 7]}))
     # The dividend falls on a day without a bar.
-    actions = literal_frame(spark, ACTIONS, [(1, 20240103, None, 10.0), (1, 20240105, 2.0, None)])
-    maintenance.backfill_adjusted_close(warehouse, actions)
+    actions = reports((1, 20240103, None, 10), (1, 20240105, 2, None))
+    maintenance.backfill_adjusted_close(warehouse, frame(spark, CORPORATE_ACTIONS, actions))
     assert adjusted(warehouse) == {1: [45] * 4, 2: [7, 7]}
 
 
 def test_adjusting_the_sample_removes_its_splits_and_keeps_the_newest_closes(spark, samples):
-    bars = queries.backfill_adjusted_close(spark, str(samples / "sf0.1")).toArrow().to_pandas()
+    result = queries.backfill_adjusted_close(spark, str(samples / "sf0.1"), infer=True)
+    bars = result.toArrow().to_pandas()
     closes = bars.sort_values("full_date").set_index("symbol")[["close_price", "adjusted_close"]]
     by_symbol = closes.astype(float).groupby("symbol")
     plunges = ((by_symbol.pct_change() < -0.45) & (by_symbol.shift() > 1)).sum()
     assert plunges["close_price"] > 10 and plunges["adjusted_close"] == 0
+    # Two of the sample's splits were never reported, and the report of one was cancelled.
+    assert bars[bars.inferred].symbol.nunique() == 3
     assert (by_symbol.last()["close_price"] == by_symbol.last()["adjusted_close"]).all()
