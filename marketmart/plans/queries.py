@@ -6,7 +6,8 @@ returns what the job wrote, read back. That shows what a job would do before it
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from marketmart.quality.accounts import column_counts, count_tables, fact_totals
 from marketmart.runtime import new_work_folder
 from marketmart.schema import FACT_TABLES, IMPORTED_TABLES, STAGING_TABLES, STAR_TABLES
 from marketmart.settings import CALENDAR_END, CALENDAR_START, DEFAULT_AS_OF
-from marketmart.sources.exports import open_tables, working_copy
+from marketmart.sources.exports import Export, copy_by_day, open_tables, working_copy
 from marketmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,7 +40,7 @@ def create_warehouse(spark: SparkSession, location: str) -> DataFrame:
     """Set up the nine tables and import existing data, twice; count each column's filled rows."""
     source, root = open_tables(spark, location), new_work_folder(spark, "warehouse")
     for _ in range(2):
-        warehouse = setup.create_warehouse(spark, root)
+        warehouse = setup.create_warehouse(spark, root, by_day=copy_by_day(source))
         setup.import_tables(warehouse, {table: source.read(table) for table in IMPORTED_TABLES})
     return column_counts(warehouse.current(), schema.WAREHOUSE_TABLES)
 
@@ -47,7 +48,7 @@ def create_warehouse(spark: SparkSession, location: str) -> DataFrame:
 def _run_elt(spark: SparkSession, location: str, stored: Sequence[schema.Table]) -> DataFrame:
     landing = open_tables(spark, location).folders_of(schema.API_RESPONSES)
     warehouse = working_copy(spark, location, stored)
-    elt.run_elt(spark, [folder.path for folder in landing], warehouse.root)
+    elt.run_elt(spark, landing, warehouse.root)
     return fact_totals(warehouse.current())
 
 
@@ -242,6 +243,42 @@ def market_snapshot(spark: SparkSession, location: str, as_of: date = DEFAULT_AS
     return snapshot.publish_snapshot(working_copy(spark, location, STAR_TABLES), as_of)
 
 
+def refresh_during_load(
+    spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Refresh the overview in the middle of a load and after it; return both sets of records."""
+    warehouse, phases = working_copy(spark, location, IMPORTED_TABLES), []
+
+    def refresh(phase: str) -> None:
+        records = snapshot.publish_snapshot(warehouse, as_of)
+        phases.append(records.select(F.lit(phase).alias("phase"), "*"))
+
+    def refresh_after_prices(written: schema.Table) -> None:
+        if written is PRICES.fact:
+            refresh("during")
+
+    transform.transform_staging(warehouse, on_written=refresh_after_prices)
+    refresh("after")
+    return union_all(phases)
+
+
+def refresh_on_timer(
+    spark: SparkSession,
+    location: str,
+    as_of: date = DEFAULT_AS_OF,
+    days_later: Sequence[int] = (0, 1, 5),
+) -> DataFrame:
+    """Let the overview's timer fire on some coming days; return the records of each tick."""
+    readings = iter([as_of + timedelta(days) for days in days_later])
+    warehouse, published = working_copy(spark, location, STAR_TABLES), []
+    timer = snapshot.refresh_on_timer(warehouse, timedelta(0), clock=lambda: next(readings))
+    for tick in islice(timer, len(days_later)):
+        if tick.error:
+            raise tick.error
+        published.append(tick.records.select(F.lit(tick.as_of).alias("as_of"), "*"))
+    return union_all(published)
+
+
 def compact_price_staging(spark: SparkSession, location: str) -> DataFrame:
     """Collapse the bars that overlapping runs fetched again; return the smaller staging table."""
     compacted = maintenance.compact_price_staging(working_copy(spark, location, [PRICES.staging]))
@@ -300,9 +337,14 @@ def refresh_breadth_history(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def backfill_adjusted_close(spark: SparkSession, location: str) -> DataFrame:
-    """Fill the adjusted close from the splits that show in prices; return every bar with it."""
-    warehouse = working_copy(spark, location, (PRICES.dimension, PRICES.fact))
-    maintenance.backfill_adjusted_close(warehouse)
-    bars = Star(warehouse.current()).bars
-    return bars.select("symbol", "full_date", "close_price", "adjusted_close")
+def backfill_adjusted_close(
+    spark: SparkSession, location: str, infer: bool | None = None
+) -> DataFrame:
+    """Fill the adjusted close from the corporate actions; return every bar with its factor."""
+    source, tables = open_tables(spark, location), [PRICES.dimension, PRICES.fact]
+    if not isinstance(source, Export) or source.has(schema.CORPORATE_ACTIONS):
+        tables.append(schema.CORPORATE_ACTIONS)
+    warehouse = working_copy(spark, location, tables)
+    closes = maintenance.backfill_adjusted_close(warehouse, infer=infer)
+    bars = Star(warehouse.current()).bars.join(closes.select("id", "factor", "inferred"), "id")
+    return bars.select("symbol", "full_date", "close_price", "adjusted_close", "factor", "inferred")

@@ -1,16 +1,35 @@
-"""Publishing the overview page's data, so that serving it needs no query on the facts."""
+"""Publishing the overview page's data, so that serving it needs no query on the facts.
 
-from datetime import date
+Snapshots are committed apart from the warehouse, in its `overview` folder, so a refresh and a load
+never get in each other's way. An outside reader takes the last file, by name, of
+`overview/_versions`, whose `tables` entry lists the folders of the current snapshot.
+"""
+
+import logging
+import time
+from collections.abc import Callable, Iterator
+from datetime import date, timedelta
 from functools import partial
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.functions.dates import today
 from marketmart.model.star import Star
 from marketmart.reports import moves, panels
 from marketmart.runtime import in_parallel
 from marketmart.schema import CHANGE, PRICE, READING, Table
-from marketmart.sources.warehouse import Warehouse
+from marketmart.sources.warehouse import ConcurrentWriteError, Draft, Warehouse
+
+log = logging.getLogger(__name__)
+
+REFRESH_INTERVAL = timedelta(minutes=5)
+_LEAST_WAIT_SECONDS = 0.01
+
+# One process's refreshes of a warehouse take turns.
+_TURNS: dict[str, Lock] = {}
 
 PRICE_HISTORY = Table(
     "price_history",
@@ -80,21 +99,68 @@ SNAPSHOT_RECORDS = Table(
 )
 
 
+class Tick(NamedTuple):
+    """One firing of the timer: its day, and the `records` published or else the `error` met."""
+
+    as_of: date
+    records: DataFrame | None = None
+    error: Exception | None = None
+
+
+def snapshots_of(warehouse: Warehouse) -> Warehouse:
+    """Where a warehouse's result tables and JSON records are published."""
+    return warehouse.annex("overview")
+
+
 def publish_snapshot(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Replace the four result tables and the JSON records, and return the records read back.
 
-    All five come from one version of the star schema and appear together.
+    All five come from one version of the star schema and appear together. A refresh that another
+    process overtakes starts again, so no snapshot ever replaces one of newer data.
     """
-    with warehouse.transaction() as draft:
-        star = Star(draft)
-        results = {
-            PRICE_HISTORY: panels.recent_prices(star.prices, star.securities, as_of),
-            LATEST_NEWS: panels.latest_news(star.articles, as_of),
-            INDICATOR_HISTORY: panels.recent_observations(star.economics, star.indicators, as_of),
-            MARKET_BREADTH: moves.market_breadth(moves.latest_moves(star.prices, star.securities)),
-        }
-        writes = (partial(draft.replace, table, rows) for table, rows in results.items())
-        return draft.replace(SNAPSHOT_RECORDS, snapshot_records(*in_parallel(draft.spark, writes)))
+    turn = _TURNS.setdefault(warehouse.root, Lock())
+    while True:
+        try:
+            with turn, snapshots_of(warehouse).transaction() as draft:
+                return _write_snapshot(draft, Star(warehouse.current()), as_of)
+        except ConcurrentWriteError:
+            log.info("another refresh was published first; refreshing again")
+
+
+def refresh_on_timer(
+    warehouse: Warehouse,
+    interval: timedelta = REFRESH_INTERVAL,
+    clock: Callable[[], date] = today,
+    wait: Callable[[float], bool | None] = time.sleep,
+) -> Iterator[Tick]:
+    """Publish a snapshot now and then once per `interval`, for as long as the caller iterates.
+
+    Each is as of the day that `clock` gives then. A failed refresh is logged and leaves the last
+    snapshot in place. `wait` passes the seconds between ticks; if it returns true, the timer ends.
+    """
+    while True:
+        due, as_of = time.monotonic() + interval.total_seconds(), clock()
+        try:
+            tick = Tick(as_of, publish_snapshot(warehouse, as_of))
+        except Exception as error:
+            log.exception("the refresh as of %s failed", as_of)
+            tick = Tick(as_of, error=error)
+        yield tick
+        if wait(max(due - time.monotonic(), _LEAST_WAIT_SECONDS)):
+            return
+
+
+def _write_snapshot(draft: Draft, star: Star, as_of: date) -> DataFrame:
+    economics = star.recent_economics(as_of, panels.INDICATOR_DAYS)
+    latest = moves.latest_moves(star.newest_prices, star.securities)
+    results = {
+        PRICE_HISTORY: panels.recent_prices(star.prices, star.securities, as_of),
+        LATEST_NEWS: panels.latest_news(star.articles, as_of),
+        INDICATOR_HISTORY: panels.recent_observations(economics, star.indicators, as_of),
+        MARKET_BREADTH: moves.market_breadth(latest),
+    }
+    writes = (partial(draft.replace, table, rows) for table, rows in results.items())
+    return draft.replace(SNAPSHOT_RECORDS, snapshot_records(*in_parallel(draft.spark, writes)))
 
 
 def snapshot_records(

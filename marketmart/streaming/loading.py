@@ -1,23 +1,26 @@
 """Loading responses into the warehouse as they land, and keeping the snapshot current."""
 
+from collections import deque
 from collections.abc import Callable
+from contextlib import suppress
 from datetime import date, timedelta
-from urllib.parse import unquote
+from threading import Thread
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmart.functions.dates import today
 from marketmart.plans.progress import open_batches
-from marketmart.plans.snapshot import SNAPSHOT_RECORDS, publish_snapshot
+from marketmart.plans.snapshot import REFRESH_INTERVAL, publish_snapshot, refresh_on_timer
 from marketmart.plans.staging import stage_responses
 from marketmart.plans.transform import transform_staging
-from marketmart.sources.landing import read_landed, stream_landed
+from marketmart.runtime import new_work_folder
+from marketmart.sources.landing import stream_landed
 from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming.runner import start_stream
 
 LOAD_INTERVAL = timedelta(hours=1)
-REFRESH_INTERVAL = timedelta(minutes=5)
 
 
 def stream_elt(
@@ -34,8 +37,11 @@ def stream_elt(
     """
 
     def load(arrivals: DataFrame, _: int) -> None:
-        if files := [unquote(path) for (path,) in arrivals.distinct().collect()]:
-            stage_responses(warehouse, read_landed(warehouse.spark, files))
+        # No filter or column choice reaches a micro-batch's files, so each of staging's passes
+        # would read all bodies. They are read once, into a table that can be pruned.
+        folder = new_work_folder(warehouse.spark, "arrivals")
+        arrivals.write.parquet(folder)
+        stage_responses(warehouse, warehouse.spark.read.schema(arrivals.schema).parquet(folder))
         batches = open_batches(warehouse.current())
         for batch in batches:
             transform_staging(warehouse, [batch])
@@ -44,27 +50,34 @@ def stream_elt(
             # This may be the replay of a micro-batch that died between its load and the callback.
             after_load()
 
-    # The rows of a micro-batch would be scanned whole for each feed in it. So the stream only
-    # tells which files are new, and staging reads those with its filters pushed down.
-    arrivals = stream_landed(warehouse.spark, landing).select("_metadata.file_path")
-    return start_stream(arrivals, warehouse, "elt", load, interval)
+    return start_stream(stream_landed(warehouse.spark, landing), warehouse, "elt", load, interval)
 
 
 def stream_snapshot(
     warehouse: Warehouse,
     landing: str,
     *,
-    as_of: date | None = None,
+    clock: Callable[[], date] = today,
     interval: timedelta | None = REFRESH_INTERVAL,
 ) -> StreamingQuery:
-    """`stream_elt`, publishing the snapshot after each batch, and at once if there is none yet.
+    """`stream_elt`, publishing the snapshot at once, after each batch and once per `interval`.
 
-    Without `as_of`, each snapshot is as of the UTC day on which it is made.
+    Each snapshot is as of the day that `clock` gives then, so the trailing windows move on while
+    nothing lands. The timer ends with the stream.
     """
 
     def refresh() -> None:
-        publish_snapshot(warehouse, as_of or today())
+        publish_snapshot(warehouse, clock())
 
-    if not warehouse.current().folders_of(SNAPSHOT_RECORDS):
-        refresh()
-    return stream_elt(warehouse, landing, interval=interval, after_load=refresh)
+    def keep_refreshing() -> None:
+        # Whoever awaits the stream is told of its failure.
+        with suppress(StreamingQueryException):
+            if not query.awaitTermination(interval.total_seconds()):
+                ticks = refresh_on_timer(warehouse, interval, clock, query.awaitTermination)
+                deque(ticks, maxlen=0)
+
+    refresh()
+    query = stream_elt(warehouse, landing, interval=interval, after_load=refresh)
+    if interval:
+        Thread(target=keep_refreshing, name="snapshot-timer", daemon=True).start()
+    return query

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmart.model.feeds import ECON, NEWS, PRICES
-from marketmart.plans.snapshot import SNAPSHOT_RECORDS
+from marketmart.plans.snapshot import SNAPSHOT_RECORDS, snapshots_of
 from marketmart.quality.accounts import fact_totals
 from marketmart.schema import API_RESPONSES, STAR_TABLES, Table
 from marketmart.settings import DEFAULT_AS_OF
@@ -46,9 +46,9 @@ def stream_elt(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_snapshot(spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Publish the overview's data after every landed batch; return the last records."""
-    stream = partial(loading.stream_snapshot, as_of=as_of)
+    stream = partial(loading.stream_snapshot, clock=lambda: as_of)
     warehouse = _replayed(spark, location, stream, [API_RESPONSES], STAR_TABLES)
-    return _result(warehouse, SNAPSHOT_RECORDS)
+    return _result(snapshots_of(warehouse), SNAPSHOT_RECORDS)
 
 
 def stream_indicator_changes(spark: SparkSession, location: str) -> DataFrame:

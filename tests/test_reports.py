@@ -8,7 +8,12 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from marketmart.plans.snapshot import PRICE_HISTORY, SNAPSHOT_RECORDS, publish_snapshot
+from marketmart.plans.snapshot import (
+    PRICE_HISTORY,
+    SNAPSHOT_RECORDS,
+    publish_snapshot,
+    snapshots_of,
+)
 from marketmart.reports import moves, queries
 from marketmart.schema import DIM_SECURITY, FACT_PRICES
 from tests.builders import frame, price_rows, put, securities_of
@@ -60,13 +65,12 @@ def test_a_snapshot_is_plain_json_and_replaces_the_one_before(warehouse):
     put(warehouse, DIM_SECURITY, [{"security_key": 1, "symbol": "A"}])
     put(warehouse, FACT_PRICES, price_rows({"A": [10, 11]}))
     publish_snapshot(warehouse, date(2024, 1, 2))
-    (folder,) = warehouse.current().folders_of(SNAPSHOT_RECORDS)
-    lines = [
-        line for part in Path(urlsplit(folder.path).path).glob("*.json") for line in part.open()
-    ]
+    (folder,) = snapshots_of(warehouse).current().folders_of(SNAPSHOT_RECORDS)
+    lines = [line for part in Path(urlsplit(folder).path).glob("*.json") for line in part.open()]
     records = {record["record_type"]: record for record in map(json.loads, lines)}
     assert records["series"]["prices"] == [10, 11] and records["series"]["volumes"] == [None, None]
     assert records["summary"]["avg_gain"] == 10
 
     assert tuples(publish_snapshot(warehouse, date(2025, 1, 1)), "record_type") == [("summary",)]
-    assert warehouse.read(PRICE_HISTORY).isEmpty()
+    assert snapshots_of(warehouse).read(PRICE_HISTORY).isEmpty()
+    assert folder in warehouse.unused_folders()

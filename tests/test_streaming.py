@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the arrival order, the chunking and the restarts."""
 
 import random
+import time
 from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
@@ -11,12 +12,20 @@ from pyspark.errors import StreamingQueryException
 
 from marketmart.model.feeds import ECON, NEWS, PRICES
 from marketmart.plans.queries import market_snapshot
-from marketmart.plans.snapshot import SNAPSHOT_RECORDS
+from marketmart.plans.snapshot import SNAPSHOT_RECORDS, snapshots_of
 from marketmart.schema import API_RESPONSES
 from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming import health, indicators, loading, news, queries, quotes
 from tests.brute_force import PlainWarehouse
-from tests.builders import price_body, read_export, response, staged_article, write_file
+from tests.builders import (
+    price_body,
+    price_rows,
+    put,
+    read_export,
+    response,
+    staged_article,
+    write_file,
+)
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 
 pytestmark = pytest.mark.side_by_side
@@ -107,14 +116,44 @@ def test_a_load_that_died_after_staging_is_finished_on_restart(warehouse, tmp_pa
     assert (warehouse.read(PRICES.staging).count(), warehouse.read(PRICES.fact).count()) == (1, 1)
 
 
+def test_a_file_named_like_a_pattern_loads_once(warehouse, tmp_path):
+    landed = [response("prices", "A", price_body({"2025-03-13": "10"}), response_id=1)]
+    write_file(tmp_path / "in/run[1].parquet", API_RESPONSES, landed)
+    for _ in range(2):
+        loading.stream_elt(warehouse, str(tmp_path / "in"), interval=None).awaitTermination()
+        assert warehouse.read(PRICES.staging).count() == warehouse.read(PRICES.fact).count() == 1
+
+
+def test_the_snapshot_moves_to_a_new_day_without_a_new_file(warehouse, tmp_path):
+    def prices():
+        records = snapshots_of(warehouse).read(SNAPSHOT_RECORDS)
+        return tuples(records.where("record_type = 'series'"), "prices")
+
+    put(warehouse, PRICES.dimension, [{"security_key": 1, "symbol": "A"}])
+    put(warehouse, PRICES.fact, price_rows({"A": [10, 11]}))
+    days = [date(2024, 1, 31)]
+    query = loading.stream_snapshot(
+        warehouse, str(tmp_path), clock=lambda: days[-1], interval=timedelta(seconds=1)
+    )
+    try:
+        assert prices() == [([10.0, 11.0],)]
+        days.append(date(2024, 2, 1))
+        deadline = time.monotonic() + 120
+        while prices() != [([11.0],)]:
+            assert time.monotonic() < deadline
+            time.sleep(1)
+    finally:
+        query.stop()
+
+
 def test_a_running_stream_keeps_the_snapshot_current(spark, warehouse, tmp_path):
     landing, as_of = tmp_path / "in", date(2025, 3, 14)
     landing.mkdir()
     query = loading.stream_snapshot(
-        warehouse, str(landing), as_of=as_of, interval=timedelta(seconds=0.2)
+        warehouse, str(landing), clock=lambda: as_of, interval=timedelta(seconds=0.2)
     )
     try:
-        assert tuples(warehouse.read(SNAPSHOT_RECORDS), "total_securities") == [(0,)]
+        assert tuples(snapshots_of(warehouse).read(SNAPSHOT_RECORDS), "total_securities") == [(0,)]
         for batch, closes in enumerate([{"2025-03-13": "10"}, {"2025-03-14": "11"}]):
             landed = [response("prices", "A", price_body(closes), batch, response_id=batch)]
             write_file(tmp_path / "draft.parquet", API_RESPONSES, landed)
@@ -122,7 +161,7 @@ def test_a_running_stream_keeps_the_snapshot_current(spark, warehouse, tmp_path)
             query.processAllAvailable()
     finally:
         query.stop()
-    records = warehouse.read(SNAPSHOT_RECORDS)
+    records = snapshots_of(warehouse).read(SNAPSHOT_RECORDS)
     assert_same_rows(tuples(records, "prices", "gainers"), [([10.0, 11.0], None), (None, 1)])
     assert_same_rows(tuples(records), tuples(market_snapshot(spark, warehouse.root, as_of)))
     assert (Path(urlsplit(warehouse.root).path) / "streams/elt/commits").is_dir()
