@@ -5,17 +5,29 @@ import inspect
 import json
 import logging
 import os
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from marketmart.catalog import named_queries
 from marketmart.functions.dates import today
-from marketmart.plans import backlog, elt, extract, maintenance, setup, snapshot, transform
+from marketmart.learning.sentiment import learn_news_sentiment
+from marketmart.plans import (
+    backlog,
+    elt,
+    extract,
+    maintenance,
+    publishing,
+    setup,
+    snapshot,
+    transform,
+)
 from marketmart.runtime import build_session
-from marketmart.schema import IMPORTED_TABLES, INPUT_TABLES
+from marketmart.schema import IMPORTED_TABLES, INPUT_TABLES, NEWS_LABELS
 from marketmart.sources import web
 from marketmart.sources.exports import open_tables
 from marketmart.sources.jdbc import Database
@@ -32,6 +44,7 @@ MAINTENANCE_JOBS = {
     "vintages": maintenance.record_vintages,
     "breadth": maintenance.refresh_breadth_history,
     "adjusted-close": maintenance.backfill_adjusted_close,
+    "adjusted-close-inferring": partial(maintenance.backfill_adjusted_close, infer=True),
 }
 
 _INPUTS = {table.name: table for table in INPUT_TABLES}
@@ -45,6 +58,12 @@ _ARGUMENTS = {
     "services": {"type": Path, "help": "a JSON file that describes the feed providers"},
     "name": {"choices": list(named_queries()), "metavar": "name", "help": "see the list command"},
     "job": {"choices": list(MAINTENANCE_JOBS)},
+    "url": {"help": "a JDBC url"},
+    "test_from": {"type": date.fromisoformat, "help": "the first day that is held out for testing"},
+    "--schema": {"default": "analytics", "help": "the database schema with the star tables"},
+    "--create": {"action": "store_true", "help": "create the schema and its tables first"},
+    "--small": {"action": "store_true", "help": "do not partition a new warehouse by day"},
+    "--every": {"type": float, "metavar": "MINUTES", "help": "go on refreshing at this interval"},
     "--import-from": {"metavar": "LOCATION", "help": "an export, a warehouse or a JDBC url"},
     "--as-of": {"type": date.fromisoformat, "help": "the reporting day; today by default"},
     "--incremental": {"action": "store_true", "help": "ask only for days that are not stored"},
@@ -65,9 +84,13 @@ def _opened(spark: SparkSession, root: str) -> Warehouse:
     return warehouse
 
 
-def _setup(spark: SparkSession, warehouse: str, *, import_from: str | None) -> None:
+def _clock(as_of: date | None) -> Callable[[], date]:
+    return (lambda: as_of) if as_of else today
+
+
+def _setup(spark: SparkSession, warehouse: str, *, import_from: str | None, small: bool) -> None:
     """Create the warehouse's tables, and import existing data into the empty ones."""
-    created = setup.create_warehouse(spark, warehouse)
+    created = setup.create_warehouse(spark, warehouse, by_day=not small)
     if import_from and import_from.startswith("jdbc:"):
         log.info("rows: %s", setup.import_database(created, Database(import_from)))
     elif import_from:
@@ -133,20 +156,41 @@ def _backlog(spark: SparkSession, warehouse: str) -> None:
     log.info("finished batches: %s", backlog.load_backlog(_opened(spark, warehouse)))
 
 
-def _snapshot(spark: SparkSession, warehouse: str, *, as_of: date | None) -> None:
+def _snapshot(
+    spark: SparkSession, warehouse: str, *, as_of: date | None, every: float | None
+) -> None:
     """Publish the overview page's data, and print the folder of its JSON records."""
     opened = _opened(spark, warehouse)
-    snapshot.publish_snapshot(opened, as_of or today())
-    for folder in opened.current().folders_of(snapshot.SNAPSHOT_RECORDS):
-        print(folder.path)
+    for tick in snapshot.refresh_on_timer(opened, timedelta(minutes=every or 0), _clock(as_of)):
+        if tick.error and not every:
+            raise tick.error
+        print(*snapshot.snapshots_of(opened).current().folders_of(snapshot.SNAPSHOT_RECORDS))
+        if not every:
+            break
 
 
 def _stream(
     spark: SparkSession, landing: str, warehouse: str, *, as_of: date | None, minutes: float
 ) -> None:
-    """Load responses as they land, and publish the overview page's data after each batch."""
+    """Load responses as they land, and keep the overview page's data current."""
     opened, interval = setup.create_warehouse(spark, warehouse), timedelta(minutes=minutes) or None
-    loading.stream_snapshot(opened, landing, as_of=as_of, interval=interval).awaitTermination()
+    query = loading.stream_snapshot(opened, landing, clock=_clock(as_of), interval=interval)
+    query.awaitTermination()
+
+
+def _publish(spark: SparkSession, warehouse: str, url: str, *, schema: str, create: bool) -> None:
+    """Add the dimensions and facts that a relational database's star tables lack."""
+    opened, database = _opened(spark, warehouse), Database(url)
+    if create:
+        publishing.create_star_tables(spark, database, schema)
+    log.info("added rows: %s", publishing.publish_to_database(opened, database, schema))
+
+
+def _sentiment(spark: SparkSession, warehouse: str, test_from: date) -> None:
+    """Learn article tone from the linked labels; score the stored news and all that loads later."""
+    opened = _opened(spark, warehouse)
+    model_path = f"{opened.root}/models/sentiment-{uuid.uuid4().hex}"
+    learn_news_sentiment(opened, opened.read(NEWS_LABELS), model_path, test_from)
 
 
 def _maintain(spark: SparkSession, job: str, warehouse: str) -> None:
@@ -183,6 +227,8 @@ _COMMANDS = (
     _backlog,
     _snapshot,
     _stream,
+    _publish,
+    _sentiment,
     _maintain,
     _unused,
     _query,

@@ -26,7 +26,8 @@ def feed_requests(watchlist: DataFrame, as_of: date, plan: DataFrame | None = No
     """Prices and news for each watched symbol; title and observations for each watched series.
 
     Requests cover each feed's usual window, which also brings in revisions. With the `plan` of
-    `watchlist.plan_fetch` they start at its `fetch_from` instead, however far back that is.
+    `watchlist.plan_fetch` they start at its `fetch_from` instead, however far back that is, and
+    news searches ask for a first `page`, so that the fetcher follows them to their end.
     """
     feeds = {PRICES.kind: [PRICES.name, NEWS.name], ECON.kind: ECON.response_feeds}
     requests = union_all(
@@ -60,6 +61,7 @@ def _parameters(code: Column, start: Column, as_of: date) -> dict[str, dict[str,
             "language": SEARCH_LANGUAGE,
             "sortBy": "publishedAt",
             "pageSize": SEARCH_RESULTS,
+            "page": F.when(start.isNotNull(), 1),
         },
         SERIES_INFO: {"series_id": code, "file_type": "json"},
         ECON.name: {

@@ -1,33 +1,62 @@
 """The connector jobs by name."""
 
+import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from marketmart.runtime import runs_in_one_process
-from marketmart.schema import RAW_ECON_DATA
-from marketmart.sources.exports import open_tables
+from marketmart.plans import publishing
+from marketmart.runtime import runs_in_one_process, write_and_reread
+from marketmart.schema import RAW_ECON_DATA, STAR_TABLES
+from marketmart.sources.exports import open_tables, working_copy
 from marketmart.sources.jdbc import Database, read_jdbc, write_jdbc
 
+log = logging.getLogger(__name__)
+
 URL_SETTING = "spark.marketmart.jdbc.url"
 
 
-def _default_database(spark: SparkSession) -> Database:
-    """The database that the session names; in a local session, else an in-memory one."""
-    if url := spark.conf.get(URL_SETTING, None):
-        return Database(url)
+@contextmanager
+def _connected(spark: SparkSession, given: Database | None) -> Iterator[Database]:
+    """The given database or the session's; in a local session, else a temporary one in memory."""
+    if given or spark.conf.get(URL_SETTING, None):
+        yield given or Database(spark.conf.get(URL_SETTING))
+        return
     if not runs_in_one_process(spark):
         raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
-    return Database("jdbc:derby:memory:marketmart;create=true")
+    url = f"jdbc:derby:memory:marketmart_{uuid.uuid4().hex}"
+    try:
+        yield Database(f"{url};create=true")
+    finally:
+        # Derby reports a successful drop as an error.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
 def copy_through_database(
     spark: SparkSession, location: str, database: Database | None = None, table: str | None = None
 ) -> DataFrame:
     """Append the staged observations to a database table, by default a new one; read it back."""
-    database = database or _default_database(spark)
     table = table or f"{RAW_ECON_DATA.name}_{uuid.uuid4().hex}"
     staged = open_tables(spark, location).read(RAW_ECON_DATA).select(*RAW_ECON_DATA.columns)
-    if not write_jdbc(staged, database, table):
+    if staged.isEmpty():
         return staged
-    return read_jdbc(spark, database, table, RAW_ECON_DATA.columns)
+    with _connected(spark, database) as database:
+        write_jdbc(staged, database, table, key=RAW_ECON_DATA.primary_key)
+        return write_and_reread(read_jdbc(spark, database, table, RAW_ECON_DATA.columns))
+
+
+def publish_to_database(
+    spark: SparkSession, location: str, database: Database | None = None, schema: str | None = None
+) -> DataFrame:
+    """Fill the star tables of a database schema, by default a new one; return its totals."""
+    with _connected(spark, database) as database:
+        if schema is None:
+            schema = f"analytics_{uuid.uuid4().hex}"
+            publishing.create_star_tables(spark, database, schema)
+        warehouse = working_copy(spark, location, STAR_TABLES)
+        log.info("added rows: %s", publishing.publish_to_database(warehouse, database, schema))
+        return write_and_reread(publishing.database_totals(spark, database, schema))

@@ -6,6 +6,7 @@ execution off for this job: a second copy of a task would double its key's rate.
 """
 
 import http.client
+import json
 import time
 import urllib.error
 import urllib.parse
@@ -14,12 +15,14 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.operators.ranking import number_rows
+from marketmart.ingest.responses import ARTICLES_KEY
+from marketmart.operators.ranking import number_in_place
 from marketmart.runtime import ship_with_tasks
 from marketmart.schema import API_RESPONSES
 from marketmart.sources import files
@@ -32,10 +35,15 @@ TIMEOUT_SECONDS = 30
 # Gives a url's HTTP status and body; both are None without a connection.
 Transport = Callable[[str], tuple[int | None, str | None]]
 
-_ANSWER = pa.schema(
-    {"http_status": pa.int32(), "fetched_at": pa.timestamp("us"), "body": pa.string()}
+_RESPONSE = pa.schema(
+    {
+        "feed": pa.string(),
+        "request_key": pa.string(),
+        "http_status": pa.int32(),
+        "fetched_at": pa.timestamp("us"),
+        "body": pa.string(),
+    }
 )
-_REQUEST = ("response_id", "feed", "request_key")
 _RESPONSES_PER_BATCH = 64
 
 
@@ -70,9 +78,11 @@ def http_get(url: str) -> tuple[int | None, str | None]:
 
 
 def fetch(requests: DataFrame, services: Sequence[Service], get: Transport = http_get) -> DataFrame:
-    """The response to each numbered request. Every evaluation sends them again, so write it once.
+    """The responses to the requests. Every evaluation sends them again, so write it once.
 
-    Requests for a feed that none of the services serves are left out.
+    A search that names a `page` is followed to its end, with a response per page. If a page fails,
+    that failure is its only response: loading the newer pages alone would move the next run's
+    start past the older ones. Requests for a feed that none of the services serves are left out.
     """
     lanes, choices = [], []
     for service in services:
@@ -81,9 +91,9 @@ def fetch(requests: DataFrame, services: Sequence[Service], get: Transport = htt
         for key in service.api_keys:
             credential = urllib.parse.urlencode({service.key_parameter: key})
             lanes.append((dict(service.urls), credential, service.pause))
-    columns = (f"{name} {API_RESPONSES.columns[name]}" for name in (*_REQUEST, *_ANSWER.names))
+    columns = (f"{name} {API_RESPONSES.columns[name]}" for name in _RESPONSE.names)
     return (
-        requests.select(*_REQUEST, "query", F.coalesce(*choices).alias("lane"))
+        requests.select("feed", "request_key", "query", F.coalesce(*choices).alias("lane"))
         .dropna(subset="lane")
         .repartitionById(len(lanes), "lane")
         .mapInArrow(partial(_work_lane, lanes, get), ", ".join(columns))
@@ -107,10 +117,9 @@ def fetch_feeds(
     landed = read_landed(spark, landing)
     last_id, last_batch = landed.agg(F.max("response_id"), F.max("batch_id")).first()
     batch = max(last_batch or 0, after_batch) + 1
-    numbered = number_rows(requests, "response_id", above=last_id or 0, identity=_REQUEST[1:])
-    responses = fetch(numbered, services, get).withColumn("batch_id", F.lit(batch).cast("bigint"))
+    responses = number_in_place(fetch(requests, services, get), "response_id", above=last_id or 0)
     folder = f"{landing}/batch-{batch:08d}"
-    responses.write.mode("append").parquet(folder)
+    responses.withColumn("batch_id", F.lit(batch).cast("bigint")).write.parquet(folder, "append")
     return read_landed(spark, folder)
 
 
@@ -118,16 +127,47 @@ def _work_lane(
     lanes: Sequence[tuple], get: Transport, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     ready_at = 0.0
-    for batch in batches:
-        for start in range(0, batch.num_rows, _RESPONSES_PER_BATCH):
-            requests, answers = batch.slice(start, _RESPONSES_PER_BATCH), []
-            for request in requests.to_pylist():
-                urls, credential, pause = lanes[request["lane"]]
-                time.sleep(max(0.0, ready_at - time.monotonic()))
-                sent_at = datetime.now(timezone.utc).replace(tzinfo=None)
-                ready_at = time.monotonic() + pause
-                status, body = get(f"{urls[request['feed']]}?{request['query']}&{credential}")
-                answers.append(dict(zip(_ANSWER.names, (status, sent_at, body))))
-            answered = pa.RecordBatch.from_pylist(answers, _ANSWER)
-            columns = requests.select(_REQUEST).columns + answered.columns
-            yield pa.record_batch(columns, names=[*_REQUEST, *_ANSWER.names])
+
+    def send(request: dict, query: str) -> dict:
+        nonlocal ready_at
+        urls, credential, pause = lanes[request["lane"]]
+        time.sleep(max(0.0, ready_at - time.monotonic()))
+        sent_at = datetime.now(timezone.utc).replace(tzinfo=None)
+        ready_at = time.monotonic() + pause
+        status, body = get(f"{urls[request['feed']]}?{query}&{credential}")
+        return {**request, "http_status": status, "fetched_at": sent_at, "body": body}
+
+    responses = (
+        response
+        for batch in batches
+        for request in batch.to_pylist()
+        for response in _all_pages(partial(send, request), request["query"])
+    )
+    while some := list(islice(responses, _RESPONSES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _RESPONSE)
+
+
+def _all_pages(send: Callable[[str], dict], query: str) -> list[dict]:
+    parameters, pages = dict(urllib.parse.parse_qsl(query, keep_blank_values=True)), [send(query)]
+    while "page" in parameters:
+        articles = _articles(pages[-1])
+        if articles is None:
+            return pages[-1:]
+        if len(articles) < int(parameters["pageSize"]):
+            break
+        following = send(urllib.parse.urlencode({**parameters, "page": len(pages) + 1}))
+        # Some providers answer for a page past the end with the last one again.
+        if following["body"] == pages[-1]["body"]:
+            break
+        pages.append(following)
+    return pages
+
+
+def _articles(response: dict) -> list | None:
+    """The articles of a search response, or None if the search failed."""
+    try:
+        body = json.loads(response["body"])
+        succeeded = response["http_status"] < 400 and body["status"] == "ok"
+        return list(body.get(ARTICLES_KEY) or ()) if succeeded else None
+    except (ValueError, TypeError, KeyError):
+        return None
