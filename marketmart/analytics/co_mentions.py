@@ -1,18 +1,18 @@
 """The network of securities that appear in the same articles.
 
 A story is a url other than '', and two securities' weight is the number of stories they share.
-One market summary can name a large part of all securities, so groups and influence are computed
-without listing a wide story's pairs.
+One market summary can name a large part of all securities, so partners, groups and influence are
+computed without listing a story's pairs.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.operators.cohorts import find_links
 from marketmart.operators.graph import connected_components, membership_pagerank
 from marketmart.operators.joins import lookup_join
+from marketmart.operators.overlaps import BLOCK_SIZE, find_links, strongest_partners
 from marketmart.operators.ranking import number_rows
-from marketmart.operators.tiles import BLOCK_SIZE, shared_groups, with_group_size
+from marketmart.operators.tiles import shared_groups, with_group_size
 from marketmart.runtime import write_and_reread
 
 
@@ -53,17 +53,35 @@ def co_mention_pairs(articles: DataFrame) -> DataFrame:
     )
 
 
+def top_co_mentions(articles: DataFrame, k: int = 10, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Per security, the `k` others that share most stories with it, and how many share any."""
+    mentions = write_and_reread(mentions_in(articles))
+    sizes = mentions.groupBy("symbol").count()
+    best = strongest_partners(story_memberships(mentions), k, block_size)
+    for side in ("node", "partner"):
+        best = lookup_join(best, sizes.toDF(side, f"{side}_urls"), [side])
+    shared = F.col("weight")
+    return best.select(
+        F.col("node").alias("symbol"),
+        "place",
+        F.col("partner").alias("partner_symbol"),
+        shared.alias("shared_urls"),
+        (shared / (F.col("node_urls") + F.col("partner_urls") - shared)).alias("overlap"),
+        "partner_count",
+    )
+
+
 def co_mention_groups(
     articles: DataFrame,
     securities: DataFrame,
     least_weight: int = 2,
-    widest_narrow: int = BLOCK_SIZE,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Every security's group: those that links of `least_weight` connect it to, however far.
 
     A group is named after its lowest symbol. A security without links is a group of one.
     """
-    links = find_links(story_memberships(mentions_in(articles)), least_weight, widest_narrow)
+    links = find_links(story_memberships(mentions_in(articles)), least_weight, block_size)
     roots = connected_components(links.skeleton).toDF("symbol", "root")
     members = (
         securities.select("symbol")

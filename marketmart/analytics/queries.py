@@ -9,6 +9,7 @@ from marketmart.analytics import (
     co_mentions,
     coverage,
     economy,
+    momentum,
     peers,
     resampling,
     returns,
@@ -16,8 +17,10 @@ from marketmart.analytics import (
     signals,
     smoothing,
 )
+from marketmart.model.adjustments import reported_actions
 from marketmart.model.star import Star
 from marketmart.reports.moves import latest_moves
+from marketmart.schema import CORPORATE_ACTIONS
 from marketmart.settings import DEFAULT_AS_OF
 from marketmart.sources.exports import working_copy
 
@@ -47,7 +50,7 @@ def breadth_history(spark: SparkSession, location: str) -> DataFrame:
 def sector_breadth(spark: SparkSession, location: str) -> DataFrame:
     """Each security's latest move, rolled up to industry, sector and the whole market."""
     star = Star.at(spark, location)
-    return breadth.sector_breadth(latest_moves(star.prices, star.securities))
+    return breadth.sector_breadth(latest_moves(star.newest_prices, star.securities))
 
 
 def market_index(spark: SparkSession, location: str) -> DataFrame:
@@ -115,6 +118,13 @@ def peer_correlations(spark: SparkSession, location: str) -> DataFrame:
     return peers.peer_correlations(Star.at(spark, location).bars)
 
 
+def backtest_momentum(spark: SparkSession, location: str) -> DataFrame:
+    """Five portfolios sorted monthly by past growth, with their adjusted returns."""
+    star = Star.at(spark, location)
+    actions = reported_actions(star.tables.read(CORPORATE_ACTIONS))
+    return momentum.backtest_momentum(star.bars, actions)
+
+
 def news_price_reaction(spark: SparkSession, location: str) -> DataFrame:
     """Each security's news days with its move on the next trading day and over five."""
     star = Star.at(spark, location)
@@ -150,6 +160,11 @@ def co_mention_pairs(spark: SparkSession, location: str) -> DataFrame:
     return co_mentions.co_mention_pairs(Star.at(spark, location).articles)
 
 
+def top_co_mentions(spark: SparkSession, location: str) -> DataFrame:
+    """Each security's ten strongest co-mention partners."""
+    return co_mentions.top_co_mentions(Star.at(spark, location).articles)
+
+
 def co_mention_groups(spark: SparkSession, location: str) -> DataFrame:
     """The groups of securities that the news repeatedly links, directly or through others."""
     star = Star.at(spark, location)

@@ -50,30 +50,55 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFram
 
 
 def rank_descending(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add 1 plus the number of the group's rows with a higher decimal `value`.
+    """Add 1 plus the number of the group's rows with a higher decimal `value`."""
+    ranks = _rows_ahead(rows, groups, [value], F.desc).withColumn(name, F.col("_ahead") + 1)
+    return lookup_join(rows, ranks.drop("_ahead"), [*groups, value])
 
-    Ties are counted first. The distinct values are then ranked inside logarithmic buckets, and
-    only the buckets' totals, a bounded list, are summed per group.
+
+def number_ascending(
+    rows: DataFrame, groups: Sequence[str], value: str, key: str, name: str
+) -> DataFrame:
+    """Number each group's rows from 0 by `value`, then by a unique integer `key`.
+
+    Rows that tie are numbered in ranges of keys, so even a hot value is spread over tasks.
+    """
+    ranged = rows.withColumn("_range", F.floor(F.col(key) / _LANES))
+    cell = [*groups, value, "_range"]
+    within = F.row_number().over(Window.partitionBy(*cell).orderBy(key)) - 1
+    return (
+        ranged.withColumn(name, within)
+        .join(_rows_ahead(ranged, groups, [value, "_range"], F.asc), cell)
+        .select(*rows.columns, (F.col("_ahead") + F.col(name)).alias(name))
+    )
+
+
+def _rows_ahead(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], direction: Callable
+) -> DataFrame:
+    """Per group and distinct value of the `order` columns, the number of rows `_ahead` of it.
+
+    Ties are counted first. The distinct values are then ranked inside logarithmic buckets of the
+    first column, and only the buckets' totals, a bounded list, are summed per group.
     """
-    number = F.col(value).cast("double")
+    number = F.col(order[0]).cast("double")
     bucket = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BUCKETS_PER_LOG_UNIT)
-    ties = rows.groupBy(*groups, value).agg(F.count("*").alias("_n")).withColumn("_bucket", bucket)
+    ties = rows.groupBy(*groups, *order).agg(F.count("*").alias("_n")).withColumn("_bucket", bucket)
 
-    def rows_ahead(partition: Sequence[str], order: str) -> Column:
-        return F.sum("_n").over(Window.partitionBy(*partition).orderBy(F.desc(order))) - F.col("_n")
+    def earlier(partition: Sequence[str], columns: Sequence[str]) -> Column:
+        so_far = Window.partitionBy(*partition).orderBy(*map(direction, columns))
+        return F.sum("_n").over(so_far) - F.col("_n")
 
     in_bucket = [*groups, "_bucket"]
     offsets = (
         ties.groupBy(*in_bucket)
         .agg(F.sum("_n").alias("_n"))
-        .select(*in_bucket, rows_ahead(groups, "_bucket").alias("_offset"))
+        .select(*in_bucket, earlier(groups, ["_bucket"]).alias("_offset"))
     )
-    ranks = (
-        ties.withColumn("_ahead", rows_ahead(in_bucket, value))
+    return (
+        ties.withColumn("_ahead", earlier(in_bucket, order))
         .join(offsets, in_bucket)
-        .select(*groups, value, (F.col("_offset") + F.col("_ahead") + 1).alias(name))
+        .select(*groups, *order, (F.col("_offset") + F.col("_ahead")).alias("_ahead"))
     )
-    return lookup_join(rows, ranks, [*groups, value])
 
 
 def number_rows(rows: DataFrame, name: str, *, above: int, identity: Sequence[str]) -> DataFrame:

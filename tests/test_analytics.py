@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -10,8 +10,9 @@ import pytest
 from marketmart.analytics import co_mentions, peers, queries, risk
 from marketmart.model.star import Star
 from marketmart.sql_text import sql_for
-from tests.builders import articles_of, bars_of, securities_of
+from tests.builders import articles_of, bars_of, read_export, securities_of, write_export
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
+from tests.measure import measured
 
 pytestmark = pytest.mark.side_by_side
 
@@ -39,25 +40,71 @@ def test_smoothing_carries_over_from_batch_to_batch(spark, exports, settings):
     assert_matches_sql(found, exports["awkward"], "exponential_trend_signals")
 
 
-@pytest.mark.parametrize(("wide", "least_weight"), [(1, 2), (4, 1), (4, 2), (4, 3)])
-def test_cohorts_give_the_same_network_as_all_pairs(spark, wide, least_weight):
+def plain_weights(stories) -> Counter:
+    return Counter(pair for story in stories for pair in combinations(sorted(story), 2))
+
+
+def plain_groups(symbols, stories, least_weight) -> list[tuple]:
+    linked = [pair for pair, weight in plain_weights(stories).items() if weight >= least_weight]
+    groups, links = {symbol: {symbol} for symbol in symbols}, Counter(chain(*linked))
+    for a, b in linked:
+        if groups[a] is not groups[b]:
+            merged = groups[a] | groups[b]
+            groups.update(dict.fromkeys(merged, merged))
+    return [(symbol, min(group), len(group), links[symbol]) for symbol, group in groups.items()]
+
+
+def plain_top_partners(stories):
+    partners, sizes = defaultdict(list), Counter(chain(*stories))
+    for (a, b), weight in plain_weights(stories).items():
+        partners[a].append((-weight, b))
+        partners[b].append((-weight, a))
+    for symbol, own in partners.items():
+        for place, (negated, other) in enumerate(sorted(own)[:10], 1):
+            overlap = -negated / (sizes[symbol] + sizes[other] + negated)
+            yield symbol, place, other, -negated, overlap, len(own)
+
+
+@pytest.mark.parametrize(("block_size", "least_weight"), [(1, 2), (4, 1), (4, 2), (4, 3)])
+def test_tiles_give_the_same_network_as_all_pairs(spark, block_size, least_weight):
     rng = random.Random(2)
     symbols = [f"S{number:02d}" for number in range(70)]
     stories = [symbols[:20], symbols[10:30], symbols[15:35], symbols[40:50], symbols[40:50]]
     stories += [rng.sample(symbols[start : start + 8], 3) for start in rng.choices(range(62), k=40)]
-    weights = Counter(pair for story in stories for pair in combinations(sorted(story), 2))
-    linked = [pair for pair, weight in weights.items() if weight >= least_weight]
-    groups = {symbol: {symbol} for symbol in symbols}
-    for a, b in linked:
-        merged = groups[a] | groups[b]
-        groups.update(dict.fromkeys(merged, merged))
-    expected = [
-        (symbol, min(group), len(group), sum(symbol in pair for pair in linked))
-        for symbol, group in groups.items()
-    ]
     articles, securities = articles_of(spark, symbols, stories), securities_of(spark, symbols)
-    found = co_mentions.co_mention_groups(articles, securities, least_weight, wide)
-    assert_same_rows(tuples(found), expected)
+    found = co_mentions.co_mention_groups(articles, securities, least_weight, block_size)
+    assert_same_rows(tuples(found), plain_groups(symbols, stories, least_weight))
+
+
+def test_wide_stories_that_overlap_at_random_need_no_table_of_pairs(spark):
+    rng, symbols = random.Random(3), [f"S{number:04d}" for number in range(1_400)]
+    stories = [rng.sample(symbols, 700) for _ in range(16)]
+    articles, securities = articles_of(spark, symbols, stories), securities_of(spark, symbols)
+    with measured(spark) as work:
+        found = tuples(co_mentions.co_mention_groups(articles, securities, block_size=512))
+    assert_same_rows(found, plain_groups(symbols, stories, 2))
+    # There are 11,200 memberships and nearly a million pairs.
+    assert work.largest_stage_output <= 11_200
+
+
+@pytest.mark.parametrize("block_size", [7, 2048])
+@pytest.mark.parametrize("data", DATA)
+def test_top_partners_match_all_pairs(spark, exports, data, block_size):
+    stories = defaultdict(set)
+    for url, symbol in tuples(run_sql(exports[data], sql_for("articles")), "url", "symbol"):
+        stories[url].add(symbol)
+    stories.pop("", None)
+    found = co_mentions.top_co_mentions(Star.at(spark, exports[data]).articles, 10, block_size)
+    assert_same_rows(tuples(found), plain_top_partners(stories.values()))
+
+
+def test_a_repeated_day_counts_once_in_every_analysis(spark, exports, tmp_path):
+    tables = read_export(exports["awkward"])
+    sound = [bar for bar in tables["fact_prices"][::3] if (bar["close_price"] or 0) > 0]
+    tables["fact_prices"] += [bar | {"id": -bar["id"], "close_price": 7} for bar in sound]
+    repeated = write_export(tmp_path, **tables)
+    for name in ("daily_returns", "peer_correlations", "period_bars", "news_price_reaction"):
+        assert_matches_sql(getattr(queries, name)(spark, repeated), exports["awkward"], name)
 
 
 def test_stories_about_the_whole_market_need_no_pairs(spark):
