@@ -28,7 +28,7 @@ class Kind(IntEnum):
 KIND_MASK = 3
 
 # A run of letters, a number, or a single sign, kana or ideograph.
-_TOKEN = re.compile(r"[^\W\d_぀-鿿]+|\d+(?:[.,:/]\d+)*|[$€£¥%°぀-鿿]")
+_TOKEN = re.compile(r"[^\W\d_\u3040-\u9fff]+|\d+(?:[.,:/]\d+)*|[$€£¥%°\u3040-\u9fff]")
 
 # English number words.
 _NUMBERS = frozenset(

@@ -5,7 +5,8 @@ templates and once verbatim. Matches that put an item at the same place in a doc
 alignment, which counts only if its slots are filled consistently.
 
 A Bloom filter of the benchmark's windows keeps all but a few of the corpus's out of the join. It
-has a fixed largest size; a larger benchmark only lets more windows through to the exact join.
+has a fixed largest size; a larger benchmark only lets more windows through to the exact join. That
+join gives a row per occurrence of a window and item with it, so the benchmark bounds its fan-out.
 """
 
 from collections.abc import Iterable, Iterator, Sequence

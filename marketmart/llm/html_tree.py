@@ -65,7 +65,7 @@ class Element:
 def parse_html(source: str) -> Element:
     """The tree of any text. Comments are dropped, entities decoded, and open elements closed."""
     source = source.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    builder, position = _Builder(), int(source.startswith("﻿"))
+    builder, position = _Builder(), int(source.startswith("\ufeff"))
     while markup := _MARKUP.search(source, position):
         builder.text(_decode(source[position : markup.start()]))
         position, (closing, tag, attributes) = markup.end(), markup.groups("")

@@ -1,7 +1,9 @@
 """Sharding by best-fit-decreasing bin packing, with groups of documents kept together.
 
 Spark reduces the groups to a histogram of their sizes, the packing runs on that histogram, and
-Spark then hands each group the bin that its size and its number among equals were given.
+Spark then hands each group the bin that its size and its number among equals were given. The result
+is that of packing group by group, but only the histogram and the shards, both of a bounded number,
+are ever in one place.
 """
 
 from collections.abc import Sequence
@@ -18,6 +20,7 @@ from marketmart.runtime import write_and_reread
 # Group sizes are rounded up to this many significant bits. Sizes below 16 KiB stay exact, the rest
 # grow by 0.013% at most, and the histogram has fewer than 2^13 * 52 entries for any corpus.
 _SIZE_BITS = 14
+_MAX_SHARDS = 1 << 20
 _NUMBERING_LANES = 1 << 12
 _PLACEMENT_BLOCK = 1 << 10
 
@@ -62,6 +65,9 @@ def assign_shards(
     )
     groups = write_and_reread(items.groupBy("group").agg(_rounded_up(F.sum("size")).alias("size")))
     counts = dict(groups.groupBy("size").count().collect())
+    total = sum(size * count for size, count in counts.items())
+    if min(sum(counts.values()), shard_count or total // capacity) > _MAX_SHARDS:
+        raise ValueError(f"that would make over {_MAX_SHARDS} shards; let them be larger")
     placements = best_fit_decreasing(counts, capacity or capacity_for(counts, shard_count))
     placed = lookup_join(items, _shard_of_groups(groups, placements), ["group"]).drop("group")
     return _numbered(write_and_reread(placed), ["shard"], "doc_id", "slot")

@@ -17,7 +17,7 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "Two  WORDS",
-    "no\xa0break here \x1c \x85 ÄÖ İ ß \U0001f600 日本語 a\x00b",
+    "no\xa0break\u2003here \x1c \x85 ÄÖ İ ß \U0001f600 日本語 a\x00b",
     "\n\nline\r\nline\r\n\nline\n",
     "it's <|endoftext|> 1,024.5 #*$%&|<>",
 ]

@@ -17,7 +17,7 @@ from tests.llm.corpora import pages, sample_column
 CASES = {
     "inline white space": ("a <b> b </b>\n c<i>d</i>", "a b cd"),
     "entities": ("1 &lt; 2 &amp;&nbsp;3 < 4 &#233; &copy soft&shy;ly", "1 < 2 & 3 < 4 é © softly"),
-    "an endless reference": (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A�"),
+    "an endless reference": (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
     "block spacing": ("<h1>T</h1><div>a</div><div><p>b</p></div>c", "T\n\na\n\nb\n\nc"),
     "line breaks": ("a<br>b<br/><br>c</br><div>d<br></div>e", "a\nb\n\nc\nd\ne"),
     "implied paragraphs": ("<p>a<p>b<div>c</div>d</p>e", "a\n\nb\n\nc\nd\n\ne"),

@@ -25,7 +25,8 @@ pytestmark = pytest.mark.side_by_side
 
 CLASHING = (
     "row count size group lane anchor start length offset fingerprint node words lines line "
-    "dropped stratum kept level id hash pool piece digest original sections shard item_id quality a.b"
+    "dropped stratum kept level id hash pool piece digest original sections shard item_id "
+    "quality a.b"
 ).split()
 TEXTS = [*ODD_TEXTS, prose(random.Random(1), 60), prose(random.Random(2), 100_000), "x" * 300_000]
 CLEAN = [(doc_id, text, None, None, None) for doc_id, text in enumerate(TEXTS)]
