@@ -6,16 +6,18 @@ without a `doc_id` are left out, rows that share one count once, a null text cou
 an empty table gives an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.llm.corpus import WORD, read_table
 from marketmart.llm.decontamination import drop_contaminated
 from marketmart.llm.line_templates import remove_template_lines
-from marketmart.llm.packing import pack_documents
+from marketmart.llm.packing import assemble_sequences, pack_documents
 from marketmart.llm.quality import drop_low_quality
 from marketmart.llm.simhash import drop_near_duplicates
-from marketmart.runtime import write_and_reread
+from marketmart.runtime import build_session, write_and_reread
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = write_and_reread(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed sequences.")
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session(), arguments.tables)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
