@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.catalog import named_queries
@@ -12,6 +11,7 @@ from marketmart.model.facts import first_versions
 from marketmart.model.feeds import PRICES
 from marketmart.operators.joins import lookup_join
 from marketmart.sources.exports import Export
+from tests.measure import plan_of
 
 pytestmark = pytest.mark.side_by_side
 
@@ -29,10 +29,6 @@ AT_SCALE = {
 }
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_cross_joins_and_no_needless_python(spark, samples, name):
     plan = plan_of(QUERIES[name](spark, str(samples / "sf0.001")))
