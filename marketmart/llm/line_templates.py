@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from marketmart.llm.corpus import WORD, one_row_per_id, words_of
 from marketmart.operators.joins import lookup_join
-from marketmart.operators.ranking import top_per_group
 from marketmart.runtime import write_and_reread
 
 WILDCARD = "<*>"
@@ -29,6 +28,7 @@ _VALUE = rf"(?<!\S)(?=\S*?(?:{_VALUE_SIGN}))\S+"
 
 _FIELDS = 6
 _TOKENS_PER_OPEN_FIELD = 3
+_LEAST_SKETCH_BITS = 4
 
 
 @dataclass(frozen=True)
@@ -189,23 +189,28 @@ def _template_per_shape(candidates: DataFrame, tree: TemplateTree) -> DataFrame:
             for n in range(tree.open_fields + 1)
         )
     )
-    # A shape's first few documents settle both whether a template recurs and where it began.
-    uses = candidates.select("shape", "doc_id", "n_tokens", "leaf", "fields").distinct()
-    witnesses = top_per_group(uses, ["shape"], ["doc_id"], tree.min_documents).select(
-        "shape", "doc_id", "place", F.explode(templates).alias("template_id")
+    # A theta sketch is a bounded set that merges in the map tasks. It counts exactly up to its size
+    # and never says less beyond it, so with more room than the threshold the test is exact.
+    size = max(_LEAST_SKETCH_BITS, tree.min_documents.bit_length())
+    shapes = write_and_reread(
+        candidates.groupBy("shape", "n_tokens", "leaf", "fields").agg(
+            F.theta_sketch_agg(F.col("doc_id").cast("long"), size).alias("documents"),
+            F.min("doc_id").alias("doc_id"),
+        )
     )
+    options = shapes.withColumn("template_id", F.explode(templates))
     recurring = (
-        witnesses.groupBy("template_id")
+        options.groupBy("template_id")
         .agg(
-            F.count_distinct("doc_id").alias("n_witnesses"),
+            F.theta_sketch_estimate(F.theta_union_agg("documents", size)).alias("n_documents"),
             F.min("doc_id").alias("first_doc"),
-            F.count_if(F.col("place") == 1).alias("n_shapes"),
+            F.count("*").alias("n_shapes"),
         )
-        .where(F.col("n_witnesses") >= tree.min_documents)
+        .where(F.col("n_documents") >= tree.min_documents)
     )
     best = F.min(F.struct("first_doc", -F.col("n_shapes"), "template_id"))
     return (
-        lookup_join(witnesses.where("place = 1"), recurring, ["template_id"])
+        lookup_join(options, recurring, ["template_id"])
         .groupBy("shape")
         .agg(best.alias("best"))
         .select("shape", "best.template_id", "best.first_doc")

@@ -96,3 +96,10 @@ def test_the_original_of_many_copies_keeps_its_text(spark):
 def test_null_and_blank_texts_stay_as_they_are(spark):
     texts = [None, "", " \n\n"] * 6
     assert cleaned(spark, texts) == texts
+
+
+@pytest.mark.parametrize("threshold", [15, 16, 300])
+def test_the_threshold_is_exact(spark, threshold):
+    texts = [f"always\n{'nearly always' if number else ''}" for number in range(threshold)]
+    found = cleaned(spark, texts, min_documents=threshold, keep_originals=False)
+    assert found == [text.removeprefix("always\n") for text in texts]
