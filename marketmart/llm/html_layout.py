@@ -25,11 +25,11 @@ _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a
 _BLANKS = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
-# Padding is limited so that a hostile table cannot blow up. Wider text overflows, but is never cut.
+# Padding and spans are limited so that a hostile table cannot blow up. No text is ever cut.
 _CELL_GAP = 2
 _MAX_COLUMN_WIDTH = 80
 _MAX_PADDED_WIDTH = 400
-_MAX_COLUMN_SPAN = 100
+_MAX_SPAN = 256
 
 
 class _Style(NamedTuple):
@@ -185,8 +185,8 @@ def _lay_out_table(table: Element, style: _Style, flow: _Flow) -> None:
             for cell, cell_style in parts(*row, CELLS):
                 while free_from_row.get(column, 0) > len(rows):
                     column += 1
-                span = min(max(_integer(cell, "colspan", 1), 1), _MAX_COLUMN_SPAN)
-                below = len(rows) + _integer(cell, "rowspan", 1)
+                span = min(max(_integer(cell, "colspan", 1), 1), _MAX_SPAN)
+                below = len(rows) + min(_integer(cell, "rowspan", 1), _MAX_SPAN)
                 free_from_row.update(dict.fromkeys(range(column, column + span), below))
                 if text := _box(cell.children, cell_style):
                     cells.append(_Cell(column, span, text.split("\n")))

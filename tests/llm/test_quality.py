@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -21,6 +22,7 @@ from marketmart.llm.quality import (
 )
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpora import ODD_TEXTS, documents, labels, prose, sample_column, table
+from tests.measure import plan_of
 
 pytestmark = pytest.mark.side_by_side
 
@@ -67,6 +69,11 @@ def test_the_samples_signals_match_plain_python(spark, samples):
     assert verdicts == {(True, False), (False, False), (False, True)}
 
 
+def test_signals_need_no_python_and_no_shuffle(spark, samples):
+    signals = quality_signals(read_table(spark, str(samples / "sf0.001"), "documents"), "lang")
+    assert not re.search("Python|Pandas|Arrow|Exchange", plan_of(signals))
+
+
 def test_odd_texts_and_the_edges_of_the_base_check(spark):
     rng = random.Random(1)
     texts = [*ODD_TEXTS, "a a a", "a a a a", "x\nx \nx\n \n \n", prose(rng, 49), prose(rng, 50)]
