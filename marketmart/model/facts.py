@@ -148,7 +148,8 @@ def new_articles(
 
 def waiting_articles(loadable: DataFrame, securities: DataFrame) -> DataFrame:
     """The staged rows of the articles that cannot load until their symbol has prices."""
-    return missing_from(loadable, member_codes(securities, NEWS), [NEWS.code]).select("staged.*")
+    known = member_codes(securities, NEWS)
+    return lookup_join(loadable, known, [NEWS.code], "left_anti").select("staged.*")
 
 
 def revisions(loadable: DataFrame, facts: DataFrame, members: DataFrame, feed: Feed) -> DataFrame:

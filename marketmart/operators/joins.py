@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmart.runtime import Totals, write_and_reread
@@ -25,17 +25,26 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def measured_side(rows: DataFrame) -> DataFrame:
-    """Compute a join side once, and have it broadcast if its rows are at most 64 MiB as JSON.
+def json_size(columns: Sequence[str]) -> Column:
+    """The bytes of some columns as JSON: a measure of a row that no compression distorts."""
+    return F.octet_length(F.to_json(F.struct(*columns)))
+
+
+def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """A join side of a known total `json_size`, to be broadcast if that is at most 64 MiB.
 
     This is for joins whose other side is costly to shuffle. A larger side is joined the usual way,
     and an empty one lets Spark drop the join.
     """
-    totals = Totals(size=F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))))
-    written = write_and_reread(rows, totals)
-    if not totals["count"]:
-        return written.limit(0)
-    return F.broadcast(written) if totals["size"] <= _BROADCAST_BYTES else written
+    if not size:
+        return rows.limit(0)
+    return F.broadcast(rows) if size <= _BROADCAST_BYTES else rows
+
+
+def measured_side(rows: DataFrame) -> DataFrame:
+    """Compute a join side once, measuring it for `broadcast_if_small`."""
+    totals = Totals(size=F.sum(json_size(rows.columns)))
+    return broadcast_if_small(write_and_reread(rows, totals), totals["size"] or 0)
 
 
 def missing_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -20,11 +20,11 @@ from marketmart.model.feeds import ECON, NEWS, PRICES, Feed
 from marketmart.model.star import NEWEST_BARS_MARK, two_newest_days
 from marketmart.operators.frames import is_one_of
 from marketmart.operators.incremental import history_from
-from marketmart.operators.joins import upsert
+from marketmart.operators.joins import json_size, upsert
 from marketmart.plans.progress import Batches, nothing_staged
-from marketmart.plans.rejects import reject_bad_rows, reject_from_days
+from marketmart.plans.rejects import AssessedDays, reject_bad_rows, reject_from_days
 from marketmart.quality.constraints import require_constraints
-from marketmart.runtime import in_parallel, materialize
+from marketmart.runtime import Totals, in_parallel, write_and_reread
 from marketmart.schema import DIM_DATE, NEWEST_BARS, REJECTS, WAITING_NEWS, Table
 from marketmart.settings import CALENDAR_END, CALENDAR_START
 from marketmart.sources.warehouse import Draft
@@ -77,19 +77,25 @@ def load_daily_facts(draft: Draft, feed: Feed, batches: Batches = None) -> FactL
     if nothing_staged(draft, feed.staging, batches):
         return _skipped(draft, feed)
     days = assess_staged_days(draft, feed, batches)
-    new = facts.with_member_keys(days.where("is_new"), draft.read(feed.dimension), feed)
-    writes = (
-        partial(insert_daily_facts, draft, feed, new),
-        partial(reject_from_days, draft, feed, days, batches),
-    )
-    return FactLoad(*in_parallel(draft.spark, writes))
+
+    def insert() -> Added:
+        if not days.any_new:
+            return nothing_added(draft, feed.fact)
+        new = facts.with_member_keys(days.rows.where("is_new"), draft.read(feed.dimension), feed)
+        return insert_daily_facts(draft, feed, new)
+
+    reject = partial(reject_from_days, draft, feed, days, batches)
+    return FactLoad(*in_parallel(draft.spark, (insert, reject)))
 
 
-def assess_staged_days(draft: Draft, feed: Feed, batches: Batches = None) -> DataFrame:
+def assess_staged_days(draft: Draft, feed: Feed, batches: Batches = None) -> AssessedDays:
     """`facts.assess_days` of staged rows, computed once. Only their days' stored facts are read."""
     staged = draft.read(feed.staging, batches)
     stored, members = facts_of_staged_days(draft, staged, feed), draft.read(feed.dimension)
-    return materialize(facts.assess_days(staged, stored, members, feed))
+    suspect_size = F.when(F.col("has_rejects"), json_size([*feed.member_day, *feed.measures]))
+    found = Totals(any_new=F.max("is_new"), suspect_bytes=F.sum(suspect_size))
+    days = write_and_reread(facts.assess_days(staged, stored, members, feed), found)
+    return AssessedDays(days, bool(found["any_new"]), found["suspect_bytes"] or 0)
 
 
 def facts_of_staged_days(draft: Draft, staged: DataFrame, feed: Feed) -> DataFrame:

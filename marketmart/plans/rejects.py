@@ -5,16 +5,18 @@ Each step returns the rejects that it added, read back.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.model.cleaning import bad_rows
 from marketmart.model.facts import CONFLICT, days_with_rejects, rejected_rows
 from marketmart.model.feeds import FEEDS, Feed
+from marketmart.operators.joins import broadcast_if_small
 from marketmart.plans.progress import Batches
-from marketmart.runtime import write_and_reread
+from marketmart.runtime import Totals
 from marketmart.schema import REJECTS
 from marketmart.sources.warehouse import Draft
+from marketmart.sources.writes import nothing_added
 
 
 class Rejected(NamedTuple):
@@ -24,31 +26,43 @@ class Rejected(NamedTuple):
     conflicts: int = 0
 
 
+class AssessedDays(NamedTuple):
+    """The rows of `facts.assess_days`, whether any is new, and the size of those with rejects."""
+
+    rows: DataFrame
+    any_new: bool
+    suspect_bytes: int
+
+
 def reject_bad_rows(draft: Draft, feed: Feed, batches: Batches) -> DataFrame:
     """List the rows with a day or number that cannot be typed."""
     return _append_unlisted(draft, bad_rows(draft.read(feed.staging, batches), feed), batches)
 
 
-def reject_from_days(draft: Draft, feed: Feed, days: DataFrame, batches: Batches) -> DataFrame:
+def reject_from_days(draft: Draft, feed: Feed, days: AssessedDays, batches: Batches) -> DataFrame:
     """List the bad rows and the conflict losers of assessed member-days."""
-    suspects = write_and_reread(days_with_rejects(days, feed))
+    if not days.suspect_bytes:
+        return nothing_added(draft, REJECTS).rows
+    suspects = broadcast_if_small(days_with_rejects(days.rows, feed), days.suspect_bytes)
     rejects = rejected_rows(draft.read(feed.staging, batches), suspects, feed)
     return _append_unlisted(draft, rejects, batches)
 
 
 def count_rejects(rejects: DataFrame) -> dict[str, Rejected]:
     """Rejects counted by the fact table that they were kept out of, zeros included."""
-    is_conflict = F.col("reason") == CONFLICT
-    counts = rejects.groupBy("table_name").agg(
-        F.count_if(~is_conflict),
-        F.count_distinct(F.when(is_conflict, F.struct("member_code", "full_date"))),
-    )
-    found = {name: Rejected(*numbers) for name, *numbers in counts.collect()}
-    return {feed.fact.name: found.get(feed.staging.name, Rejected()) for feed in FEEDS}
+    is_conflict, name = F.col("reason") == CONFLICT, F.col("table_name")
+    day = F.when(is_conflict, F.struct("member_code", "full_date")).alias("day")
+    cases = rejects.groupBy(name, day).agg(F.count_if(~is_conflict).alias("bad"))
+
+    def of_feed(feed: Feed) -> Column:
+        is_own = name == feed.staging.name
+        bad_rows = F.coalesce(F.sum(F.when(is_own, F.col("bad"))), F.lit(0))
+        return F.array(bad_rows, F.count_if(is_own & F.col("day").isNotNull()))
+
+    counts = Totals(**{feed.fact.name: of_feed(feed) for feed in FEEDS}).gather(cases)
+    return {feed.fact.name: Rejected(*counts[feed.fact.name]) for feed in FEEDS}
 
 
 def _append_unlisted(draft: Draft, rejects: DataFrame, batches: Batches) -> DataFrame:
     listed = draft.read(REJECTS, batches).select("table_name", "id").dropna()
-    # Rejects are few and scattered over all tasks; rebalancing keeps them from tiny files.
-    unlisted = rejects.join(listed, listed.columns, "left_anti").hint("rebalance")
-    return draft.append(REJECTS, unlisted)
+    return draft.append(REJECTS, rejects.join(listed, listed.columns, "left_anti"))

@@ -48,8 +48,7 @@ def violations(rows: DataFrame, table: Table, tables: Tables) -> DataFrame:
 def broken_rules(rows: DataFrame, table: Table, tables: Tables) -> str:
     """The `violations` that are not zero, as a text for a message; empty if there are none."""
     keys, counts = _keys_by_rule(rows, table, tables)
-    totals = Totals(**counts)
-    totals.watch(keys).write.format("noop").mode("append").save()
+    totals = Totals(**counts).gather(keys)
     return ", ".join(f"{rule}: {totals[rule]}" for rule in counts if totals[rule])
 
 

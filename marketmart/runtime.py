@@ -87,6 +87,11 @@ class Totals:
         named = (value.alias(name) for name, value in self._aggregates.items())
         return rows.observe(self._observation, *named)
 
+    def gather(self, rows: DataFrame) -> "Totals":
+        """Gather the totals of rows that are not to be kept. Unlike `agg`, it takes no shuffle."""
+        self.watch(rows).write.format("noop").mode("append").save()
+        return self
+
     def __getitem__(self, name: str) -> Any:
         self._values = self._values or self._observation.get
         return self._values[name]

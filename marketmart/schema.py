@@ -18,6 +18,7 @@ class Table:
         unique: The natural key.
         bookkeeping: Further columns that the jobs maintain. Imported data may lack them.
         partition_by: `date_key` or `batch_id`, if the table is partitioned by it.
+        is_sparse: Whether each task of a large job has only a few rows for it.
     """
 
     name: str
@@ -27,6 +28,7 @@ class Table:
     unique: tuple[str, ...] = ()
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
+    is_sparse: bool = False
     format: str = "parquet"
 
     @property
@@ -256,6 +258,7 @@ RESPONSE_LOG = Table(
     "operations",
     {**API_RESPONSES.columns, "status": "string"},
     partition_by="batch_id",
+    is_sparse=True,
 )
 
 # Rows that were kept out of a table. `record` holds the whole row as JSON.
@@ -274,6 +277,7 @@ REJECTS = Table(
         "record": "string",
     },
     partition_by="batch_id",
+    is_sparse=True,
 )
 
 # The staged articles whose symbol is still unknown, so that no load rescans old batches.

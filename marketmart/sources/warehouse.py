@@ -20,6 +20,7 @@ from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketmart.operators.frames import cast_columns, is_one_of, literal_frame, union_all
 from marketmart.runtime import Totals
@@ -97,27 +98,26 @@ class Version:
         """The rows in some folders. Spark lists their files once, however often a job asks."""
         key = (table.name, *folders)
         if key not in self._scans:
-            scans = [
-                self.spark.read.load(paths, table.format, table.ddl, **options)
-                for paths, options in _read_together(table, folders)
-            ]
-            names = [f"`{name}`" for name in table.stored_columns]
-            parts = [scan.selectExpr(*names) for scan in scans]
+            parts = list(_read_by_layout(self.spark, table, folders))
             self._scans[key] = union_all(parts or [literal_frame(self.spark, table.stored_columns)])
         return self._scans[key]
 
 
-def _read_together(table: Table, folders: list[str]) -> Iterator[tuple[list[str], dict]]:
-    """The folders in sets that share a layout, each with its reader's options."""
+def _read_by_layout(spark: SparkSession, table: Table, folders: list[str]) -> Iterator[DataFrame]:
+    """A scan for each set of folders that share a layout."""
+
+    def load(paths: list[str], **options) -> DataFrame:
+        return spark.read.load(paths, table.format, table.ddl, **options)
+
     by_base = defaultdict(list)
     for folder in folders:
         if written := _WRITTEN.fullmatch(folder):
             by_base[written["partition"] and written["home"]].append(folder)
         else:
             # Inputs land in folders of any depth and name.
-            yield [folder], {"recursiveFileLookup": table in INPUT_TABLES}
+            yield load([folder], recursiveFileLookup=table in INPUT_TABLES)
     for base, paths in by_base.items():
-        yield paths, {"basePath": base} if base else {}
+        yield load(paths, basePath=base).selectExpr(*table.stored_columns) if base else load(paths)
 
 
 class Draft(Version):
@@ -180,9 +180,12 @@ class Draft(Version):
 
     def _write(self, table: Table, rows: DataFrame, totals: Totals) -> list[str]:
         rows, column = cast_columns(rows, table.stored_columns), table.partition_by
-        if column == "date_key":
-            # Rebalancing spreads a busy day over many tasks and gives a quiet one a single file.
-            rows, column = (rows.hint("rebalance", column), column) if self.by_day else (rows, None)
+        is_dated = column == "date_key"
+        if self.by_day and (is_dated or table.is_sparse):
+            # Rebalancing spreads a busy partition over many tasks and gives a quiet one one file.
+            rows = rows.hint("rebalance", column)
+        elif is_dated:
+            column = None
         target = f"{self._home(table)}/write=v{self.number + 1}-{uuid.uuid4().hex[:12]}"
         totals.watch(rows).write.save(target, table.format, partitionBy=column)
         if column:
@@ -236,5 +239,5 @@ class Warehouse:
 
 def partition_values(rows: DataFrame, table: Table) -> list[int]:
     """The sorted days or batches that rows of a table fall in: one value per day or per run."""
-    values = rows.select(table.partition_by).dropna().distinct()
-    return sorted(value for (value,) in values.collect())
+    column = table.partition_by
+    return sorted(Totals(values=F.collect_set(column)).gather(rows.select(column))["values"])

@@ -42,16 +42,16 @@ def learn_highest_keys(draft: Draft, tables: Sequence[Table]) -> None:
 
 
 def _highest_keys(version: Version, tables: Sequence[Table]) -> dict[Table, int]:
-    scans = [
-        version.read(table).select(F.lit(table.name), table.primary_key).toDF("name", "key")
-        for table in tables
-        if _key_mark(table) not in version.marks and version.folders_of(table)
-    ]
-    found = dict(union_all(scans).groupBy("name").max("key").collect()) if scans else {}
-    return {
-        table: version.marks.get(_key_mark(table), max(found.get(table.name) or 0, 0))
-        for table in tables
-    }
+    keys = {table: version.marks.get(_key_mark(table)) for table in tables}
+    if unknown := [table for table in tables if keys[table] is None and version.folders_of(table)]:
+        stored = union_all(
+            version.read(table).select(F.lit(table.name), table.primary_key).toDF("name", "key")
+            for table in unknown
+        )
+        highest = {each.name: F.expr(f"max(if(name = '{each.name}', key, 0))") for each in unknown}
+        found = Totals(**highest).gather(stored)
+        keys.update({table: found[table.name] for table in unknown})
+    return {table: max(key or 0, 0) for table, key in keys.items()}
 
 
 def insert_rows(draft: Draft, table: Table, rows: DataFrame) -> Added:

@@ -10,6 +10,7 @@ from marketmart.model.feeds import ECON, NEWS, PRICES
 from marketmart.model.star import Star
 from marketmart.operators.incremental import history_from
 from marketmart.plans import loads, maintenance
+from marketmart.plans.queries import run_elt
 from marketmart.plans.staging import find_new_responses
 from marketmart.plans.transform import DirtyStagingError, transform_staging
 from marketmart.reports import moves, panels, queries
@@ -146,6 +147,12 @@ def test_only_the_bodies_of_repeated_responses_are_shuffled(spark, warehouse, tm
         assert work.rows_shuffled == repeated
 
 
+def test_the_main_job_needs_few_spark_jobs(spark, exports):
+    with measured(spark) as work:
+        run_elt(spark, exports["sample"]).toArrow()
+    assert work.jobs <= 90
+
+
 def test_a_strict_load_fails_before_it_writes_a_fact(warehouse):
     bars = (staged_bar("A", day, "1") for day in ("2025-03-13", "someday"))
     put(warehouse, PRICES.staging, numbered(bars))
