@@ -41,10 +41,10 @@ def copy_through_database(
 ) -> DataFrame:
     """Append the staged observations to a database table, by default a new one; read it back."""
     table = table or f"{RAW_ECON_DATA.name}_{uuid.uuid4().hex}"
-    staged = open_tables(spark, location).read(RAW_ECON_DATA).select(*RAW_ECON_DATA.columns)
-    if staged.isEmpty():
-        return staged
     with _connected(spark, database) as database:
+        staged = open_tables(spark, location).read(RAW_ECON_DATA).select(*RAW_ECON_DATA.columns)
+        if staged.isEmpty():
+            return staged
         write_jdbc(staged, database, table, key=RAW_ECON_DATA.primary_key)
         return write_and_reread(read_jdbc(spark, database, table, RAW_ECON_DATA.columns))
 
