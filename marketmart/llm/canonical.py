@@ -1,7 +1,7 @@
 """Turning text into templates: numbers, names and units become typed placeholders.
 
-"Mara walks 3 km" and "Ivo walks 12 miles" both read "<name> walks <number> <unit>". Case,
-punctuation and spacing are dropped. What a placeholder replaced is kept as the value of its slot.
+"Mara walks 3 km" and "Ana Sofia walks twenty-five miles" both read "<name> walks <number> <unit>".
+Case, punctuation and spacing are dropped. What a placeholder replaced is the value of its slot.
 """
 
 import re
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from marketmart.llm.arrays import combine, offsets_of
+from marketmart.llm.arrays import combine, offsets_of, ranges
 
 
 class Kind(IntEnum):
@@ -26,9 +26,14 @@ class Kind(IntEnum):
 
 
 KIND_MASK = 3
+# Set on a token that one of the `_LINKS` follows, so that a phrase may go on after it.
+_LINKED = 4
+_LINKS = " -"
 
-# A run of letters, a number, or a single sign, kana or ideograph.
-_TOKEN = re.compile(r"[^\W\d_\u3040-\u9fff]+|\d+(?:[.,:/]\d+)*|[$€£¥%°\u3040-\u9fff]")
+# A run of letters, a number, or a single sign, kana or ideograph; with the link after it, if any.
+_TOKEN = re.compile(
+    rf"(?:[^\W\d_\u3040-\u9fff]+|\d+(?:[.,:/]\d+)*|[$€£¥%°\u3040-\u9fff])[{_LINKS}]?"
+)
 
 # English number words.
 _NUMBERS = frozenset(
@@ -46,10 +51,11 @@ _UNITS = frozenset(
 )
 # Words that open sentences and are not names, although they have a capital there.
 _OPENERS = frozenset(
-    """after all an and are as at before but by calculate can choose compute did do does during each
-    every explain find for from given he her his how if in is it its let of on she so solve suppose
-    that the their then there these they this those to was we were what when where which while who
-    why will with write you""".split()
+    """after afterwards all also altogether an and are as at because before both but by calculate
+    can choose compute currently did do does during each every explain finally find first for from
+    given he her his how however if in initially is it its last later let meanwhile next now of on
+    she since so solve suppose that the their then there these they this those to today tomorrow was
+    we were what when where which while who why will with write yesterday you""".split()
 )
 # Pronouns change along with a name.
 _PRONOUNS = {"she": "he", "her": "him", "his": "him", "hers": "him", "herself": "himself"}
@@ -57,29 +63,35 @@ _PRONOUNS = {"she": "he", "her": "him", "his": "him", "hers": "him", "herself":
 _MAX_REMEMBERED = 1 << 19
 
 
-class Canonical(NamedTuple):
-    """The tokens of several texts; those of text `i` lie from `offsets[i]` to `offsets[i + 1]`.
+class Reading(NamedTuple):
+    """Several texts as a sequence of symbols.
 
-    `values` are hashes of the case-folded tokens with their `Kind` in the lowest bits.
+    Attributes:
+        symbols: Their hashes. Those of text `i` lie from `offsets[i]` to `offsets[i + 1]`.
+        edges: The token at which each symbol begins, followed by the number of tokens.
+        is_slot: Whether each symbol is a placeholder.
+        slots: What the placeholders replaced, as hashes with their `Kind` in the lowest bits.
     """
 
-    values: np.ndarray
+    symbols: np.ndarray
     offsets: np.ndarray
+    edges: np.ndarray
+    is_slot: np.ndarray
+    slots: np.ndarray
+
 
-    @property
-    def kinds(self) -> np.ndarray:
-        """Each token's `Kind`."""
-        return self.values & np.uint64(KIND_MASK)
+class Readings(NamedTuple):
+    """The ways in which texts are compared.
 
-    @property
-    def template(self) -> np.ndarray:
-        """The tokens with each slot reduced to its kind."""
-        return combine(np.where(self.kinds == Kind.WORD, self.values, self.kinds), 1)
+    Attributes:
+        verbatim: The tokens themselves, which no change of case alters.
+        by_token: A placeholder for every number, name and unit, which no punctuation alters.
+        by_phrase: One placeholder for linked tokens of a kind, such as "two hundred" or "Ana Sofia".
+    """
 
-    @property
-    def verbatim(self) -> np.ndarray:
-        """The tokens without kinds, which a change of case could alter."""
-        return self.values | np.uint64(KIND_MASK)
+    verbatim: Reading
+    by_token: Reading
+    by_phrase: Reading
 
 
 def kind_of(token: str) -> Kind:
@@ -96,15 +108,38 @@ def kind_of(token: str) -> Kind:
 class Canonicaliser(dict):
     """Canonicalises texts, remembering the values of a bounded number of tokens."""
 
-    def __call__(self, texts: list[str]) -> Canonical:
+    def __call__(self, texts: list[str]) -> Readings:
         tokens = [_TOKEN.findall(unicodedata.normalize("NFKC", text)) for text in texts]
         values = np.fromiter(map(self.__getitem__, chain.from_iterable(tokens)), np.uint64)
-        return Canonical(values, offsets_of([len(own) for own in tokens]))
-
-    def __missing__(self, token: str) -> int:
+        offsets, edges = offsets_of([len(own) for own in tokens]), np.arange(len(values) + 1)
+        kinds, is_linked = values & KIND_MASK, values & _LINKED != 0
+        values |= _LINKED
+        is_slot = kinds != Kind.WORD
+        template = combine(np.where(is_slot, kinds, values), 1)
+        by_token = Reading(template, offsets, edges, is_slot, values[is_slot])
+        verbatim = Reading(values | KIND_MASK, offsets, edges, np.zeros_like(is_slot), values[:0])
+        return Readings(verbatim, by_token, _join_phrases(by_token, is_linked))
+
+    def __missing__(self, spelled: str) -> int:
         if len(self) >= _MAX_REMEMBERED:
             self.clear()
+        token = spelled.rstrip(_LINKS)
         folded = token.casefold()
         content = xxh3_64_intdigest(_PRONOUNS.get(folded, folded).encode())
-        self[token] = value = content & ~KIND_MASK | kind_of(token)
+        flags = kind_of(token) | _LINKED * (token != spelled)
+        self[spelled] = value = content & ~(KIND_MASK | _LINKED) | flags
         return value
+
+
+def _join_phrases(tokens: Reading, is_linked: np.ndarray) -> Reading:
+    """Make one slot of each run of linked slots of a kind. No run leaves its text."""
+    symbols, offsets, _, is_slot, slots = tokens
+    begins = np.ones(len(symbols) + 1, bool)
+    begins[1:-1] = ~(is_slot & is_linked)[:-1] | (symbols[:-1] != symbols[1:])
+    begins[offsets] = True
+    edges, firsts = np.flatnonzero(begins), np.flatnonzero(begins[:-1][is_slot])
+    place_in_phrase = ranges(np.zeros_like(firsts), np.diff(firsts, append=len(slots)))
+    contents = np.add.reduceat(combine(slots, place_in_phrase), firsts)
+    phrases = contents & ~np.uint64(KIND_MASK) | slots[firsts] & KIND_MASK
+    kept = edges[:-1]
+    return Reading(symbols[kept], np.searchsorted(edges, offsets), edges, is_slot[kept], phrases)

@@ -1,8 +1,8 @@
 """Finding benchmark items in a corpus, even with their numbers, names and units exchanged.
 
-Items and documents are canonicalised, and their windows of tokens are joined by hash, once as
-templates and once verbatim. Matches that put an item at the same place in a document form an
-alignment, which counts only if its slots are filled consistently.
+Items and documents are canonicalised, and their windows are joined by hash in each of their
+`Readings`, as templates and verbatim. Matches that put an item at the same place in a document form
+an alignment, which counts only if its slots are filled consistently.
 
 A Bloom filter of the benchmark's windows keeps all but a few of the corpus's out of the join. It
 has a fixed largest size; a larger benchmark only lets more windows through to the exact join. That
@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.llm.arrays import SpanHashes, offsets_of, ranges, text_chunks
-from marketmart.llm.canonical import KIND_MASK, Canonicaliser, Kind
+from marketmart.llm.canonical import KIND_MASK, Canonicaliser, Kind, Reading
 from marketmart.llm.corpus import map_batches, one_row_per_id, valid_text, without_ids
 from marketmart.runtime import write_and_reread
 
 _CHUNK_BYTES = 1 << 19
 _WINDOWS = (
-    "id long, n_tokens long, start long, width long, verbatim boolean, hash long, slots array<long>"
+    "id long, reading long, n_tokens long, start long, width long, hash long, "
+    "edges array<long>, slots array<long>"
 )
 
 # The filter has 256 bits per window, 16 MiB at most, and is probed with both halves of a hash.
@@ -42,7 +43,7 @@ class Matching:
     Attributes:
         window: The tokens in a window. A shorter item is one window.
         min_tokens: How many of an item's tokens its matching windows have to cover; all of them
-            if it has fewer.
+            if it has fewer. A phrase that matches only as one slot counts as one.
         min_item_tokens: Shorter items are ignored, as they would be found in any text.
         min_words: A template window needs this many tokens that are not slots, or it would match
             every table of figures. It can still match verbatim.
@@ -125,14 +126,15 @@ def find_leaks(
             "id",
             "n_tokens",
             F.exists("fillings", lambda slot: slot["was"] != slot["is"]).alias("changed"),
-            F.explode("covered").alias("token"),
+            F.inline(F.arrays_zip("covered", "counted")),
         )
         .groupBy("doc_id", "id", "n_tokens")
         .agg(
-            F.size(F.collect_set("token")).alias("matched_tokens"),
+            F.size(F.collect_set("covered")).alias("matched_tokens"),
+            F.size(F.collect_set("counted")).alias("n_counted"),
             F.max("changed").alias("reparameterised"),
         )
-        .where(matched >= F.least(size, F.lit(matching.min_tokens)))
+        .where((matched == size) | (F.col("n_counted") >= matching.min_tokens))
         .join(items.select("id", "item_id"), "id")
         .select("doc_id", "item_id", matched, (matched / size).alias("coverage"), "reparameterised")
     )
@@ -141,10 +143,10 @@ def find_leaks(
 def _alignments(seen: DataFrame, known: DataFrame) -> DataFrame:
     """Per place of an item in a document: the item's tokens `covered`, and its slots' `fillings`.
 
-    An alignment has at most one match per token of the item.
+    Of a phrase in one slot, only the first token is `counted`. An alignment has at most one match
+    per token of the item.
     """
-    start = F.col("item.start")
-    tokens = F.sequence(start, start + F.col("width") - 1)
+    edges, width = F.col("item.edges"), F.col("width")
     fillings = F.zip_with(
         "item.slots", "doc.slots", lambda old, new: F.struct(old.alias("was"), new.alias("is"))
     )
@@ -154,15 +156,19 @@ def _alignments(seen: DataFrame, known: DataFrame) -> DataFrame:
 
     return (
         seen.alias("doc")
-        .join(known.alias("item"), ["hash", "width", "verbatim"])
+        .join(known.alias("item"), ["hash", "width", "reading"])
         .groupBy(
             F.col("doc.id").alias("doc_id"),
             "item.id",
             "item.n_tokens",
-            "verbatim",
-            F.col("doc.start") - start,
+            "reading",
+            F.col("doc.start") - F.col("item.start"),
+        )
+        .agg(
+            union(F.sequence(edges[0], edges[width] - 1)).alias("covered"),
+            union(F.slice(edges, 1, width.cast("int"))).alias("counted"),
+            union(fillings).alias("fillings"),
         )
-        .agg(union(tokens).alias("covered"), union(fillings).alias("fillings"))
     )
 
 
@@ -207,33 +213,42 @@ def _windows(
     """The windows of items, or, given the items' `widths` and `bloom` filter, of documents."""
     canonicalise = Canonicaliser()
     for chunk in text_chunks(batches, _CHUNK_BYTES):
-        tokens = canonicalise(chunk["text"].to_pylist())
-        sizes, is_slot = np.diff(tokens.offsets), tokens.kinds != Kind.WORD
-        slots_before, slot_values = offsets_of(is_slot), tokens.values[is_slot].view(np.int64)
-        if widths is None:
-            usable, own = sizes >= matching.min_item_tokens, np.minimum(sizes, matching.window)
-            texts_by_width = {width: usable & (own == width) for width in set(own[usable])}
-        else:
-            texts_by_width = {width: sizes >= width for width in widths}
-
-        for verbatim in (False, True):
-            spans = SpanHashes(tokens.verbatim if verbatim else tokens.template)
-            for width, chosen in texts_by_width.items():
-                starts = ranges(tokens.offsets[:-1][chosen], sizes[chosen] - width + 1)
-                if bloom:
-                    starts = starts[_pass_filter(spans.of(starts, width), bloom.value)]
-                n_slots = (slots_before[starts + width] - slots_before[starts]) * (not verbatim)
-                wordy = width - n_slots >= min(width, matching.min_words)
-                starts, n_slots = starts[wordy], n_slots[wordy]
-                row = np.searchsorted(tokens.offsets, starts, "right") - 1
-                yield {
-                    "id": chunk["id"].to_numpy()[row],
-                    "n_tokens": sizes[row],
-                    "start": starts - tokens.offsets[row],
-                    "width": np.full(len(row), width),
-                    "verbatim": np.full(len(row), verbatim),
-                    "hash": spans.of(starts, width).view(np.int64),
-                    "slots": pa.ListArray.from_arrays(
-                        offsets_of(n_slots), slot_values[ranges(slots_before[starts], n_slots)]
-                    ),
-                }
+        ids = chunk["id"].to_numpy()
+        for number, reading in enumerate(canonicalise(chunk["text"].to_pylist())):
+            for row, columns in _cut(reading, matching, widths, bloom):
+                yield {"id": ids[row], "reading": np.full(len(row), number), **columns}
+
+
+def _cut(
+    reading: Reading, matching: Matching, widths: Sequence[int] | None, bloom: Broadcast | None
+) -> Iterator[tuple[np.ndarray, dict]]:
+    """Per width, the windows of one reading: the texts that they lie in, and their columns."""
+    symbols, offsets, edges, is_slot, slots = reading
+    sizes, spans, slot_places = np.diff(offsets), SpanHashes(symbols), np.flatnonzero(is_slot)
+    if widths is None:
+        usable, own = sizes >= matching.min_item_tokens, np.minimum(sizes, matching.window)
+        texts_by_width = {width: usable & (own == width) for width in set(own[usable])}
+    else:
+        texts_by_width = {width: sizes >= width for width in widths}
+
+    for width, chosen in texts_by_width.items():
+        starts = ranges(offsets[:-1][chosen], sizes[chosen] - width + 1)
+        if bloom:
+            starts = starts[_pass_filter(spans.of(starts, width), bloom.value)]
+        first_slot = np.searchsorted(slot_places, starts)
+        n_slots = np.searchsorted(slot_places, starts + width) - first_slot
+        wordy = width - n_slots >= min(width, matching.min_words)
+        starts, first_slot, n_slots = starts[wordy], first_slot[wordy], n_slots[wordy]
+        row, n_edges = np.searchsorted(offsets, starts, "right") - 1, np.full_like(starts, width + 1)
+        first_token = edges[offsets[row]]
+        own_edges = edges[ranges(starts, n_edges)] - np.repeat(first_token, n_edges)
+        own_slots = slots[ranges(first_slot, n_slots)].view(np.int64)
+        columns = {
+            "n_tokens": edges[offsets[row + 1]] - first_token,
+            "start": starts - offsets[row],
+            "width": np.full_like(starts, width),
+            "hash": spans.of(starts, width).view(np.int64),
+            "edges": pa.ListArray.from_arrays(offsets_of(n_edges), own_edges),
+            "slots": pa.ListArray.from_arrays(offsets_of(n_slots), own_slots),
+        }
+        yield row, columns

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from marketmart.llm import decontamination, queries
-from marketmart.llm.canonical import Kind, kind_of
+from marketmart.llm.canonical import Canonicaliser, Kind, kind_of
 from marketmart.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from tests.compare import tuples
 from tests.llm.corpora import ODD_TEXTS, benchmark, documents, prose, sample_column
@@ -57,6 +57,33 @@ def test_inconsistent_slots_make_another_question(spark):
     assert leaks(spark, passages) == []
 
 
+def test_names_and_numbers_of_several_words_fill_one_slot(spark):
+    ana, jean = "Ana Sofia Reyes", "Jean-Luc"
+    long = QUESTION.format(ana, "twenty-five", "km", jean, ana, "two hundred", "km", ana, jean)
+    mixed_up = long.replace(f"Later {ana}", "Later Sofia Ana Reyes")
+    columns = ("doc_id", "coverage", "reparameterised")
+    assert leaks(spark, [long, mixed_up], columns=columns) == [(0, 1.0, True)]
+    assert leaks(spark, [ITEM, long], [long], columns) == [(0, 1.0, True), (1, 1.0, False)]
+
+
+def test_a_heading_that_runs_into_a_name_hides_no_leak(spark):
+    question = QUESTION.format("Noor", 7, "miles", "Teo", "Noor", 4, "miles", "Noor", "Teo")
+    assert leaks(spark, [f"Exercise {question}".replace(".", "")]) == [(0, 0)]
+
+
+def test_long_names_do_not_turn_a_common_phrase_into_a_leak(spark):
+    opening = "{} was born in {} on the {}"
+    named = opening.format("Ana Sofia Reyes Ortiz", "San Juan Bautista", "Rio Grande")
+    item = f"{named} {prose(random.Random(2), 20)}"
+    assert leaks(spark, [opening.format("Ivo", "Bonn", "Rhine"), named], [item]) == [(1, 0)]
+
+
+def test_a_phrase_ends_with_its_text():
+    by_phrase = Canonicaliser()(["to Ana ", "", "Sofia Reyes, Teo"]).by_phrase
+    assert by_phrase.offsets.tolist() == [0, 2, 2, 4]
+    assert by_phrase.edges.tolist() == [0, 1, 2, 4, 5]
+
+
 def test_parts_and_edited_copies_count_from_thirteen_tokens(spark):
     words = prose(random.Random(2), 40).split()
     edited = [*words[:9], "inserted", *words[9:18], *words[19:28]]
