@@ -6,6 +6,7 @@ from collections.abc import Container, Iterable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
+from marketmart.llm.html_style import declared_style, inline_style_sheets
 from marketmart.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, Element, tags
 
 # Elements by their default style: never shown, set off by an empty line, on lines of their own,
@@ -21,7 +22,6 @@ _PREFORMATTED = tags("listing pre textarea xmp")
 _INDENTS = {"blockquote": 2, "dd": 2}
 
 _BLOCK_DISPLAYS = tags("block flex flow-root grid list-item table table-row")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _BLANKS = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
@@ -85,7 +85,8 @@ class _Flow:
 
 
 def render(root: Element) -> str:
-    """All visible text of a tree."""
+    """All visible text of a tree, whose style sheets are inlined on the way."""
+    inline_style_sheets(root)
     return _box(root.children, _Style()).replace("\xa0", " ")
 
 
@@ -96,14 +97,9 @@ def _box(nodes: Iterable[Element | str], style: _Style) -> str:
     return flow.text()
 
 
-def _declared(element: Element) -> dict[str, str]:
-    style = element.attributes.get("style")
-    return dict(_DECLARATION.findall(style.lower())) if style else {}
-
-
 def _style_of(element: Element, inherited: _Style) -> _Style | None:
     """An element's style, or None if it takes no part in the layout."""
-    tag, attributes, declared = element.tag, element.attributes, _declared(element)
+    tag, attributes, declared = element.tag, element.attributes, declared_style(element)
     closed = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
     if tag in _UNSEEN or declared.get("display", "none" if closed else "") == "none":
         return None
@@ -118,7 +114,7 @@ def _style_of(element: Element, inherited: _Style) -> _Style | None:
 
 
 def _breaks_around(element: Element, inherited: _Style) -> int:
-    tag, display = element.tag, _declared(element).get("display", "")
+    tag, display = element.tag, declared_style(element).get("display", "")
     if display.startswith("inline"):
         return 0
     if tag in _PARAGRAPHS or (tag in _LISTS and not inherited.numbering):

@@ -19,8 +19,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     `text` is all that a reader would see, menus and footers included. Paragraphs are set off by an
     empty line, list items get markers and indents, and table cells are aligned in columns. Scripts,
-    styles, closed dialogs and whatever the `hidden` attribute or an inline style hides are left
-    out; style sheets are not evaluated. Broken or cut-off markup is repaired, never refused.
+    styles, closed dialogs and whatever the `hidden` attribute, an inline style or one of the page's
+    own style sheets hides are left out; linked sheets are not fetched. Broken or cut-off markup is
+    repaired, never refused.
 
     Nothing is shuffled. Each row is rendered by itself, so repeated rows repeat and a null id or
     url stays null. Null or empty html gives an empty text, a page without a title a null `title`,

@@ -71,8 +71,8 @@ def parse_html(source: str) -> Element:
         position, (closing, tag, attributes) = markup.end(), markup.groups("")
         tag = tag.lower()
         if not tag or tag in _WRAPPERS:
-            continue
-        if closing:
+            builder.name_root(attributes)
+        elif closing:
             builder.end(tag)
         elif builder.start(tag, attributes) and (tag in _RAW_TEXT or tag in _ESCAPABLE_TEXT):
             end = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(source, position).start()
@@ -87,6 +87,11 @@ def _decode(text: str) -> str:
     return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
+def _attributes(text: str) -> dict[str, str]:
+    """A tag's attributes by lower-case name. Of repeated ones the first counts."""
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(text))}
+
+
 class _Builder:
     """The stack of open elements."""
 
@@ -97,6 +102,13 @@ class _Builder:
         if text:
             self.open[-1].children.append(text)
 
+    def name_root(self, attributes: str) -> None:
+        """Give the root the id and classes of a wrapper that it stands for."""
+        own = self.open[0].attributes
+        for name, value in _attributes(attributes).items():
+            if name in ("class", "id"):
+                own[name] = f"{own.get(name, '')} {value}"
+
     def start(self, tag: str, attributes: str = "") -> bool:
         """Add an element, and tell whether it stays open."""
         if tag in _TABLE_PARTS and not self._enter_table(tag):
@@ -107,8 +119,7 @@ class _Builder:
             del self.open[depth:]
         del self.open[_MAX_DEPTH:]
 
-        pairs = reversed(_ATTRIBUTE.findall(attributes))
-        element = Element(tag, {name.lower(): "".join(value) for name, *value in pairs})
+        element = Element(tag, _attributes(attributes))
         self.open[-1].children.append(element)
         closes_itself = attributes.endswith("/") and (tag in _FOREIGN or self._find(_FOREIGN, ()))
         if tag in _VOID or closes_itself:

@@ -56,6 +56,11 @@ CASES = {
         '<span style="display:block">c</span><i style="white-space:pre">d  e</i>',
         "ab\nc\nd  e",
     ),
+    "layout by style sheet": (
+        "<style>b {display: block} [class^=icon], p + p {display: inline; white-space: pre}</style>"
+        "<p class=lead>a  b<b>c</b><p>d<p class=lead hidden>x",
+        "a b\nc\n\nd",
+    ),
     "inherited visibility": (
         "<p style='visibility:hidden'>x<b style='visibility:visible'>a</b><i>y</i></p>",
         "a",
@@ -69,6 +74,32 @@ CASES = {
     "cut off": ("<p>a <a href='b", "a"),
 }
 
+STYLED = (
+    "<body class=js><nav><p class='ad wide'>a</p><div><p id=top class=ad>b</p></div></nav><p>c</p>"
+)
+SHEETS = {
+    "a class": (".ad {display: none}", "c"),
+    "an id in a list": ("#top, #other {visibility: hidden}", "a c"),
+    "a compound": ("P.ad.wide {display: none} .AD {display: none}", "b c"),
+    "descendants": ("html body nav p {display: none}", "c"),
+    "children": ("nav>p, body > p {display: none}", "b"),
+    "any element": ("nav > * > p {display: none}", "a c"),
+    "a class of the body": (".js .wide, .no-js p {display: none}", "b c"),
+    "specificity": ("#top {display: block} nav .ad {display: none} p {display: block}", "b c"),
+    "order": (".ad {display: none} .wide {display: block}", "a c"),
+    "importance": (".ad {display: none !important} #top {display: block}", "c"),
+    "comments and imports": ("@import 'x'; /* p {display: none} */ #top {display: none}", "a c"),
+    "screens": ("@media screen {.ad {display: none}} @media print {.ad {display: block}}", "c"),
+    "doubt hides nothing": (
+        "@media (max-width: 9em) {p {display: none}} p:not(.ad), p[id], nav + p {display: none}",
+        "a b c",
+    ),
+    "doubt reveals": ("p {display: none} div p:first-child {display: block}", "b"),
+    "not at rest": (".ad {display: none} nav:hover .ad, .ad::before {display: block}", "c"),
+    "the whole page": ("html, body {display: none}", "a b c"),
+    "broken": ("} {display: none} #top {display: none} p {", "a c"),
+}
+
 SHOWN_TAGS = "p div b a br li ul ol dd h1 pre table caption tbody tr td th select option".split()
 MARKUP = st.builds("<{}{}>".format, st.sampled_from(["", "", "/"]), st.sampled_from(SHOWN_TAGS))
 
@@ -79,6 +110,28 @@ def test_layout(case):
     assert render(parse_html(source)) == expected
 
 
+@pytest.mark.parametrize("case", SHEETS)
+def test_style_sheets_decide_what_is_seen(case):
+    sheet, expected = SHEETS[case]
+    assert render(parse_html(f"{STYLED}<style>{sheet}</style>")).split() == expected.split()
+
+
+def test_inline_styles_beat_sheets_and_inactive_sheets_do_nothing():
+    sheets = (
+        "<style>b {display: none} i {display: none !important}</style>"
+        "<style media=print>p {display: none}</style><template><style>p {display: none}</style>"
+    )
+    page = f"<p><b style='display: inline'>a</b><i style='display: inline'>x</i></p>{sheets}"
+    assert render(parse_html(page)) == "a"
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*"{}{};,>+*:()[]\\&@ p", ".ad", "/*", "display:none", "@media "])))
+def test_any_style_sheet_renders(parts):
+    shown = render(parse_html(f"<style>{''.join(parts)}{{display:none}}</style>{STYLED}"))
+    assert set(shown.split()) <= set("abc")
+
+
 @settings(deadline=None, max_examples=500)
 @given(st.lists(MARKUP | st.none(), max_size=40))
 def test_no_tag_soup_loses_or_repeats_a_word(parts):
