@@ -7,6 +7,7 @@ an empty table gives an empty table.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from marketmart.llm.line_templates import remove_template_lines
 from marketmart.llm.packing import assemble_sequences, pack_documents
 from marketmart.llm.quality import drop_low_quality
 from marketmart.llm.simhash import drop_near_duplicates
-from marketmart.runtime import build_session, write_and_reread
+from marketmart.llm.stages import run_stages
+from marketmart.runtime import build_session, new_work_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,12 +57,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result to the shared folder as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = write_and_reread(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, *, work_folder: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, writing each result as Parquet for the next to read.
+
+    Args:
+        work_folder: Where the results go; by default a new place in the shared folder. Name that
+            of a stopped run to go on after its last finished stage.
+    """
+    return run_stages(spark, STAGES, sf_dir, work_folder or new_work_folder(spark, "pipeline"))
 
 
 def main() -> None:
@@ -68,8 +72,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed sequences.")
     parser.add_argument("tables", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    parser.add_argument("--work", help="a shared folder for the stages; name it again to resume")
     arguments = parser.parse_args()
-    assemble_sequences(run(build_session(), arguments.tables)).write.parquet(arguments.output)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(message)s")
+    pieces = run(build_session(), arguments.tables, work_folder=arguments.work)
+    assemble_sequences(pieces).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
