@@ -14,6 +14,9 @@ from marketmart.runtime import write_and_reread
 BLANKS = r"\x20\x09-\x0D"
 WORD = f"[^{BLANKS}]+"
 
+# 32 MB of ids, which take about 250 MB as a hash table.
+_MAX_BROADCAST_IDS = 4_000_000
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a folder."""
@@ -69,9 +72,11 @@ def identified_texts(documents: DataFrame) -> DataFrame:
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not in `unwanted`, with all their columns.
 
-    The ids grow with the corpus and are never broadcast. A hash join leaves the texts unsorted.
+    The ids are counted. Up to `_MAX_BROADCAST_IDS` of them are sent to the texts, which then stay
+    where they are. More than that meet them in a hash join, which leaves the texts unsorted.
     """
-    ids = write_and_reread(unwanted.select("doc_id")).hint("shuffle_hash")
+    ids = write_and_reread(unwanted.select("doc_id"))
+    ids = ids.hint("broadcast" if ids.count() <= _MAX_BROADCAST_IDS else "shuffle_hash")
     return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
 
 
