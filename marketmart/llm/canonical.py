@@ -4,16 +4,16 @@
 Case, punctuation and spacing are dropped. What a placeholder replaced is the value of its slot.
 """
 
-import re
+import sys
 import unicodedata
+from collections.abc import Iterable
 from enum import IntEnum
-from itertools import chain
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
 
-from marketmart.llm.arrays import combine, offsets_of, ranges
+from marketmart.llm.arrays import SpanHashes, changes, combine, offsets_of, ranges
 
 
 class Kind(IntEnum):
@@ -26,14 +26,13 @@ class Kind(IntEnum):
 
 
 KIND_MASK = 3
-# Set on a token that one of the `_LINKS` follows, so that a phrase may go on after it.
-_LINKED = 4
-_LINKS = " -"
 
-# A run of letters, a number, or a single sign, kana or ideograph; with the link after it, if any.
-_TOKEN = re.compile(
-    rf"(?:[^\W\d_\u3040-\u9fff]+|\d+(?:[.,:/]\d+)*|[$€£¥%°\u3040-\u9fff])[{_LINKS}]?"
-)
+# A token is a run of letters, a number, or a single sign, kana or ideograph. These are the traits
+# of characters that decide it. A separator between digits is part of the number, and a phrase may
+# go on after a token that a link follows.
+_LETTER, _DIGIT, _SINGLE, _SEPARATOR, _LINK, _UPPER, _LOWER = (1 << bit for bit in range(7))
+_SIGNS = {_SINGLE: "$€£¥%°", _SEPARATOR: ".,:/", _LINK: " -"}
+_KANA_AND_IDEOGRAPHS = slice(0x3040, 0xA000)
 
 # English number words.
 _NUMBERS = frozenset(
@@ -60,8 +59,6 @@ _OPENERS = frozenset(
 # Pronouns change along with a name.
 _PRONOUNS = {"she": "he", "her": "him", "his": "him", "hers": "him", "herself": "himself"}
 
-_MAX_REMEMBERED = 1 << 19
-
 
 class Reading(NamedTuple):
     """Several texts as a sequence of symbols.
@@ -86,7 +83,7 @@ class Readings(NamedTuple):
     Attributes:
         verbatim: The tokens themselves, which no change of case alters.
         by_token: A placeholder for every number, name and unit, which no punctuation alters.
-        by_phrase: One placeholder for linked tokens of a kind, such as "two hundred" or "Ana Sofia".
+        by_phrase: One placeholder for linked tokens of a kind, like "two hundred" or "Ana Sofia".
     """
 
     verbatim: Reading
@@ -94,41 +91,84 @@ class Readings(NamedTuple):
     by_phrase: Reading
 
 
-def kind_of(token: str) -> Kind:
-    """A token's kind. A name is any capitalised word that is not known as something else."""
-    folded = token.casefold()
-    if token[0].isdigit() or folded in _NUMBERS:
-        return Kind.NUMBER
-    if folded in _UNITS:
-        return Kind.UNIT
-    is_name = token[0].isupper() and not token.isupper()
-    return Kind.NAME if is_name and folded not in _OPENERS else Kind.WORD
-
-
-class Canonicaliser(dict):
-    """Canonicalises texts, remembering the values of a bounded number of tokens."""
-
-    def __call__(self, texts: list[str]) -> Readings:
-        tokens = [_TOKEN.findall(unicodedata.normalize("NFKC", text)) for text in texts]
-        values = np.fromiter(map(self.__getitem__, chain.from_iterable(tokens)), np.uint64)
-        offsets, edges = offsets_of([len(own) for own in tokens]), np.arange(len(values) + 1)
-        kinds, is_linked = values & KIND_MASK, values & _LINKED != 0
-        values |= _LINKED
-        is_slot = kinds != Kind.WORD
-        template = combine(np.where(is_slot, kinds, values), 1)
-        by_token = Reading(template, offsets, edges, is_slot, values[is_slot])
-        verbatim = Reading(values | KIND_MASK, offsets, edges, np.zeros_like(is_slot), values[:0])
-        return Readings(verbatim, by_token, _join_phrases(by_token, is_linked))
-
-    def __missing__(self, spelled: str) -> int:
-        if len(self) >= _MAX_REMEMBERED:
-            self.clear()
-        token = spelled.rstrip(_LINKS)
-        folded = token.casefold()
-        content = xxh3_64_intdigest(_PRONOUNS.get(folded, folded).encode())
-        flags = kind_of(token) | _LINKED * (token != spelled)
-        self[spelled] = value = content & ~(KIND_MASK | _LINKED) | flags
-        return value
+class Tokens(NamedTuple):
+    """The tokens of several texts; those of text `i` lie from `offsets[i]` to `offsets[i + 1]`.
+
+    Attributes:
+        hashes: Of the case-folded tokens, with the bits of `KIND_MASK` clear.
+        kinds: What their spelling alone makes them: any capitalised word is a name.
+        is_linked: Whether a blank or a hyphen follows.
+    """
+
+    hashes: np.ndarray
+    kinds: np.ndarray
+    is_linked: np.ndarray
+    offsets: np.ndarray
+
+
+def canonicalise(texts: Iterable[str]) -> Readings:
+    """The texts in each reading. A name is a capitalised word that no word list knows."""
+    hashes, kinds, is_linked, offsets = split_tokens(texts)
+    known, meanings = _word_lists()
+    entry = np.searchsorted(known[:-1], hashes)
+    values = np.where(known[entry] == hashes, meanings[entry], hashes | kinds)
+    kinds, edges = values & KIND_MASK, np.arange(len(values) + 1)
+    is_slot = kinds != Kind.WORD
+    template = combine(np.where(is_slot, kinds, values), 1)
+    by_token = Reading(template, offsets, edges, is_slot, values[is_slot])
+    verbatim = Reading(values | KIND_MASK, offsets, edges, np.zeros_like(is_slot), values[:0])
+    return Readings(verbatim, by_token, _join_phrases(by_token, is_linked))
+
+
+def split_tokens(texts: Iterable[str]) -> Tokens:
+    """Find and hash the tokens of all texts at once, on one array of their code points."""
+    lines = [f"{unicodedata.normalize('NFKC', text).replace('ß', 'ss')}\n" for text in texts]
+    points = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4")
+    traits, folded = (table.take(points) for table in _characters())
+    run = traits & (_LETTER | _DIGIT | _SINGLE)
+    signs = np.flatnonzero(traits & _SEPARATOR != 0)
+    run[signs[(run[signs - 1] == _DIGIT) & (run[signs + 1] == _DIGIT)]] = _DIGIT
+    bounds = np.flatnonzero(changes(run) | (run == _SINGLE))
+    opening = np.flatnonzero(run[bounds])
+    starts, ends = bounds[opening], bounds[opening + 1]
+
+    first, has_lower = traits[starts], np.bitwise_or.reduceat(traits, starts) & _LOWER != 0
+    kinds = np.zeros(len(starts), np.uint64)
+    kinds[first & _DIGIT != 0] = Kind.NUMBER
+    kinds[(first & _UPPER != 0) & has_lower] = Kind.NAME
+    hashes = SpanHashes(folded).of(starts, ends - starts) & ~np.uint64(KIND_MASK)
+    offsets = np.searchsorted(starts, offsets_of([len(line) for line in lines]))
+    return Tokens(hashes, kinds, traits[ends] & _LINK != 0, offsets)
+
+
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """Per code point, its traits and its case-folded form."""
+    folded = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+    characters = folded.view("U1")
+    case = np.strings.isupper(characters) * _UPPER | np.strings.islower(characters) * _LOWER
+    traits = np.where(np.strings.isalnum(characters), _LETTER | case, 0).astype(np.uint8)
+    traits[np.strings.isdecimal(characters)] = _DIGIT
+    traits[_KANA_AND_IDEOGRAPHS] = _SINGLE
+    for trait, signs in _SIGNS.items():
+        traits[list(map(ord, signs))] = trait
+    cased = np.flatnonzero(case)
+    folded[cased] = [ord(chr(point).casefold()[0]) for point in cased]
+    return traits, folded
+
+
+@cache
+def _word_lists() -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of all listed words, and the value that each stands for, with its kind."""
+    kinds = {
+        **dict.fromkeys([*_OPENERS, *_PRONOUNS], Kind.WORD),
+        **dict.fromkeys(_UNITS, Kind.UNIT),
+        **dict.fromkeys(_NUMBERS, Kind.NUMBER),
+    }
+    hashes = split_tokens(kinds).hashes
+    meanings = split_tokens(_PRONOUNS.get(word, word) for word in kinds).hashes
+    order = np.argsort(hashes)
+    return hashes[order], (meanings | np.array(list(kinds.values()), np.uint64))[order]
 
 
 def _join_phrases(tokens: Reading, is_linked: np.ndarray) -> Reading:

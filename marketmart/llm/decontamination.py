@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.llm.arrays import SpanHashes, offsets_of, ranges, text_chunks
-from marketmart.llm.canonical import KIND_MASK, Canonicaliser, Kind, Reading
+from marketmart.llm.canonical import KIND_MASK, Kind, Reading, canonicalise
 from marketmart.llm.corpus import map_batches, one_row_per_id, valid_text, without_ids
 from marketmart.runtime import write_and_reread
 
-_CHUNK_BYTES = 1 << 19
+_CHUNK_BYTES = 1 << 18
 _WINDOWS = (
     "id long, reading long, n_tokens long, start long, width long, hash long, "
     "edges array<long>, slots array<long>"
@@ -211,7 +211,6 @@ def _windows(
     bloom: Broadcast | None = None,
 ) -> Iterator[dict]:
     """The windows of items, or, given the items' `widths` and `bloom` filter, of documents."""
-    canonicalise = Canonicaliser()
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         ids = chunk["id"].to_numpy()
         for number, reading in enumerate(canonicalise(chunk["text"].to_pylist())):
@@ -239,8 +238,8 @@ def _cut(
         n_slots = np.searchsorted(slot_places, starts + width) - first_slot
         wordy = width - n_slots >= min(width, matching.min_words)
         starts, first_slot, n_slots = starts[wordy], first_slot[wordy], n_slots[wordy]
-        row, n_edges = np.searchsorted(offsets, starts, "right") - 1, np.full_like(starts, width + 1)
-        first_token = edges[offsets[row]]
+        row = np.searchsorted(offsets, starts, "right") - 1
+        first_token, n_edges = edges[offsets[row]], np.full_like(starts, width + 1)
         own_edges = edges[ranges(starts, n_edges)] - np.repeat(first_token, n_edges)
         own_slots = slots[ranges(first_slot, n_slots)].view(np.int64)
         columns = {

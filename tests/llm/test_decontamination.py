@@ -1,11 +1,14 @@
 """Decontamination, on planted leaks. The questions are made up."""
 
 import random
+import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from marketmart.llm import decontamination, queries
-from marketmart.llm.canonical import Canonicaliser, Kind, kind_of
+from marketmart.llm.canonical import KIND_MASK, Kind, canonicalise, split_tokens
 from marketmart.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from tests.compare import tuples
 from tests.llm.corpora import ODD_TEXTS, benchmark, documents, prose, sample_column
@@ -25,6 +28,24 @@ def leaks(spark, passages, items=(ITEM,), columns=("doc_id", "item_id")) -> list
     return sorted(tuples(find_leaks(documents(spark, texts), benchmark(spark, items)), *columns))
 
 
+def kind_of(token: str) -> Kind:
+    reading = canonicalise([token]).by_token
+    (is_slot,) = reading.is_slot
+    return Kind(reading.slots[0] & KIND_MASK) if is_slot else Kind.WORD
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("aAbéÉßΣς12.,:/ -_\n$%語\U0001f600"), max_size=4))
+def test_tokens_are_those_of_the_pattern(texts):
+    pattern = r"[^\W\d_語]+|\d+(?:[.,:/]\d+)*|[$%語]"
+    expected = [[token.casefold() for token in re.findall(pattern, text)] for text in texts]
+    hashes, _, _, offsets = split_tokens(texts)
+    assert (offsets[1:] - offsets[:-1]).tolist() == list(map(len, expected))
+    spelled = sum(expected, [])
+    assert len(set(zip(spelled, hashes))) == len(set(spelled)) == len(set(hashes))
+    assert canonicalise(texts).by_phrase.edges[-1] == len(spelled)
+
+
 def test_tokens_get_typed():
     kinds = {
         Kind.NUMBER: ["3", "1,200.50", "Twelve"],
@@ -79,7 +100,7 @@ def test_long_names_do_not_turn_a_common_phrase_into_a_leak(spark):
 
 
 def test_a_phrase_ends_with_its_text():
-    by_phrase = Canonicaliser()(["to Ana ", "", "Sofia Reyes, Teo"]).by_phrase
+    by_phrase = canonicalise(["to Ana ", "", "Sofia Reyes, Teo"]).by_phrase
     assert by_phrase.offsets.tolist() == [0, 2, 2, 4]
     assert by_phrase.edges.tolist() == [0, 1, 2, 4, 5]
 
