@@ -3,7 +3,8 @@
 Lines are parsed like log messages, down a tree of fixed depth (He et al., "Drain", 2017). Tokens
 that look like values are masked; the token count and then the leading tokens select a leaf. Inside
 the leaf the other tokens form up to six fields, and a template is a line with a few of its fields
-left open, such as `Posted by <*> in <*> on <*>`.
+left open, such as `Posted by <*> in <*> on <*>`. A longer line can vary in more places than that,
+so it is also compared token by token with the other lines of its leaf (see `similar_lines`).
 
 A node of the tree is the hash of its path, and templates are found by counting instead of by
 feeding a leaf its lines one after the other. So no leaf is ever gathered in one task, and the
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.llm.corpus import WORD, one_row_per_id, words_of
+from marketmart.llm.similar_lines import recurring_variants
 from marketmart.operators.joins import lookup_join
 from marketmart.runtime import write_and_reread
 
@@ -44,16 +46,22 @@ class TemplateTree:
         keep_originals: Spare a document's lines if it is the first with their templates and they
             make up more than half of its words. It is then not a page with boilerplate but the
             original of many copies, whose text would otherwise leave the corpus altogether.
+        min_fixed_percent: Where this lets more tokens vary than a line has open fields, the line
+            also recurs if `min_documents` documents, its own included, have a line in its leaf
+            that agrees with it in this share of the tokens, in whichever places.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     open_fields: int = 2
     keep_originals: bool = True
+    min_fixed_percent: int = 70
 
     def __post_init__(self):
         if self.min_documents < 2 or self.leading_tokens < 0 or not 0 <= self.open_fields < _FIELDS:
             raise ValueError(f"invalid settings: {self}")
+        if not 0 < self.min_fixed_percent <= 100:
+            raise ValueError(f"invalid settings: {self}")
 
 
 def remove_template_lines(
@@ -92,7 +100,8 @@ def remove_template_lines(
 def template_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The `doc_id`, `line_no` (from 0) and `template_id` of each line with a recurring template.
 
-    A line that fits several gets the one that appeared first, then the most varied.
+    A line that fits several gets the one that appeared first, then the most varied. One that
+    recurs only token by token gets the template of a line that is like it.
     """
     return _matches(one_row_per_id(documents), tree)
 
@@ -124,23 +133,29 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 def _matches(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     parsed = write_and_reread(_parse(_lines(documents), tree))
-    candidates = write_and_reread(
-        _in_busy_branches(parsed, tree).withColumn("shape", F.xxhash64("leaf", "fields"))
-    )
-    lines = candidates.select("doc_id", "line_no", "n_tokens", "shape")
-    matched = lookup_join(lines, _template_per_shape(candidates, tree), ["shape"])
+    with_text = parsed.withColumn("shape", F.xxhash64("leaf", "fields"))
+    parsed = with_text.drop("line")
+    candidates = write_and_reread(_in_busy_branches(parsed, tree))
+    by_field = write_and_reread(_template_per_shape(candidates, tree))
+    varied = lookup_join(with_text, write_and_reread(_varied_leaves(parsed, tree)), ["leaf"])
+    by_token = _template_per_variant(varied, by_field, tree)
+    lines = parsed.select("doc_id", "line_no", "n_tokens", "shape")
+    matched = lookup_join(lines, by_field.union(write_and_reread(by_token)), ["shape"])
     if tree.keep_originals:
         matched = _sparing_originals(write_and_reread(matched), parsed)
     return matched.select("doc_id", "line_no", "template_id")
 
 
-def _parse(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line's `n_tokens`, its `leaf` and the hashes of its `fields`."""
-    line, count = F.col("line"), F.size("tokens")
+def _masked_tokens(line: Column) -> Column:
     masked = F.regexp_replace(line, _VALUE, WILDCARD)
     # A line of nothing but values, such as a row of figures, is content and is taken literally.
     is_masked = line.rlike(_VALUE_SIGN) & masked.rlike(r"\p{L}")
-    tokens = words_of(F.when(is_masked, masked).otherwise(line))
+    return words_of(F.when(is_masked, masked).otherwise(line))
+
+
+def _parse(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each `line` with its `n_tokens`, its `leaf` and the hashes of its `fields`."""
+    count = F.size("tokens")
     rest = F.greatest(count - tree.leading_tokens, F.lit(0))
     edges = [
         F.greatest(F.least(rest, F.lit(number)), (rest * float(number) / _FIELDS).cast("int"))
@@ -150,9 +165,10 @@ def _parse(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         F.xxhash64(F.slice("tokens", tree.leading_tokens + 1 + low, high - low))
         for low, high in zip(edges, edges[1:])
     ]
-    return lines.select("doc_id", "line_no", tokens.alias("tokens")).select(
+    return lines.withColumn("tokens", _masked_tokens(F.col("line"))).select(
         "doc_id",
         "line_no",
+        "line",
         count.alias("n_tokens"),
         F.xxhash64(count, F.slice("tokens", 1, tree.leading_tokens)).alias("leaf"),
         F.array(*fields).alias("fields"),
@@ -178,20 +194,30 @@ def _in_busy_branches(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
     return parsed.join(reached, ["doc_id", "line_no"], "left_semi")
 
 
+def _n_open_fields(tree: TemplateTree) -> Column:
+    by_length = F.floor((F.col("n_tokens") - 1) / _TOKENS_PER_OPEN_FIELD)
+    return F.least(by_length, F.lit(tree.open_fields))
+
+
+def _n_fixed_tokens(tree: TemplateTree) -> Column:
+    return F.ceil(F.col("n_tokens").cast("long") * tree.min_fixed_percent / 100).cast("int")
+
+
+def _sketch_bits(tree: TemplateTree) -> int:
+    # A theta sketch is a bounded set that merges in the map tasks. It counts exactly up to its size
+    # and never says less beyond it, so with more room than the threshold the test is exact.
+    return max(_LEAST_SKETCH_BITS, tree.min_documents.bit_length())
+
+
 def _template_per_shape(candidates: DataFrame, tree: TemplateTree) -> DataFrame:
     """For each distinct masked line with a recurring template: that, and its `first_doc`."""
-    n_open = F.least(
-        F.floor((F.col("n_tokens") - 1) / _TOKENS_PER_OPEN_FIELD), F.lit(tree.open_fields)
-    )
+    n_open, size = _n_open_fields(tree), _sketch_bits(tree)
     templates = F.coalesce(
         *(
             F.when(n_open == n, F.array(*map(_node, combinations(range(_FIELDS), _FIELDS - n))))
             for n in range(tree.open_fields + 1)
         )
     )
-    # A theta sketch is a bounded set that merges in the map tasks. It counts exactly up to its size
-    # and never says less beyond it, so with more room than the threshold the test is exact.
-    size = max(_LEAST_SKETCH_BITS, tree.min_documents.bit_length())
     shapes = write_and_reread(
         candidates.groupBy("shape", "n_tokens", "leaf", "fields").agg(
             F.theta_sketch_agg(F.col("doc_id").cast("long"), size).alias("documents"),
@@ -217,6 +243,34 @@ def _template_per_shape(candidates: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
+def _varied_leaves(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The leaves with enough lines, not all equal, in which more tokens than fields may vary."""
+    return (
+        parsed.where(F.col("n_tokens") - _n_fixed_tokens(tree) > _n_open_fields(tree))
+        .groupBy("leaf")
+        .agg(F.count("*").alias("n_lines"), (F.min("shape") < F.max("shape")).alias("is_varied"))
+        .where(F.col("is_varied") & (F.col("n_lines") >= tree.min_documents))
+        .select("leaf")
+    )
+
+
+def _template_per_variant(lines: DataFrame, by_field: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Like `_template_per_shape`, for the other lines that recur when compared token by token."""
+    size = _sketch_bits(tree)
+    shapes = (
+        lines.groupBy("shape", "leaf", _n_fixed_tokens(tree).alias("n_fixed"))
+        .agg(
+            F.first("line").alias("line"),
+            F.theta_sketch_agg(F.col("doc_id").cast("long"), size).alias("documents"),
+            F.min("doc_id").alias("doc_id"),
+        )
+        .join(by_field.select("shape", "template_id"), "shape", "left")
+        .withColumn("tokens", F.transform(_masked_tokens(F.col("line")), lambda t: F.xxhash64(t)))
+        .drop("line")
+    )
+    return recurring_variants(write_and_reread(shapes), tree.min_documents, size)
+
+
 def _sparing_originals(matched: DataFrame, parsed: DataFrame) -> DataFrame:
     is_first = F.col("doc_id") == F.col("first_doc")
     own = matched.where(is_first).groupBy("doc_id").agg(F.sum("n_tokens").alias("own"))

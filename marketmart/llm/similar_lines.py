@@ -1,0 +1,92 @@
+"""Finding the lines that recur with some tokens exchanged, wherever in the line those lie.
+
+Two lines of a leaf are alike if they have the same token in at least `n_fixed` places. The search
+is exact. With a line's tokens ordered from rare to common, lines that are alike share a token
+before their last `n_fixed - 1` (prefix filtering). Comparing all such pairs would be quadratic in a
+large family of lines, so each line first meets a few witnesses, which in such a family are enough
+to prove that it recurs. Only the lines that they leave in doubt meet all their candidates.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketmart.operators.joins import lookup_join
+from marketmart.runtime import write_and_reread
+
+_WITNESSES_PER_DOCUMENT = 4
+
+
+def recurring_variants(shapes: DataFrame, min_documents: int, sketch_bits: int) -> DataFrame:
+    """The lines without a template that are like lines of `min_documents` documents, theirs too.
+
+    Args:
+        shapes: Per distinct line: its hash `shape`, `leaf`, `tokens`, `n_fixed`, a theta sketch of
+            its `documents`, the first of them as `doc_id`, and its `template_id` if it has one.
+
+    Returns:
+        `shape`, `template_id` and `first_doc`. The template is that of a line that is alike, or
+        else is named after the earliest one met. `first_doc` is the line's own only if no earlier
+        document has a line like it.
+    """
+    ranked = write_and_reread(_shared_tokens(shapes))
+    prefix = F.slice("shared", 1, F.size("shared") - F.col("n_fixed") + 1)
+    ranked = ranked.withColumn("prefix", prefix["key"])
+    unmatched = ranked.where("template_id IS NULL")
+
+    def recurring(probes: DataFrame, holders: DataFrame) -> DataFrame:
+        pairs = probes.join(holders.select("key", F.col("shape").alias("other")), "key")
+        found = _compare(pairs.select("shape", "other"), shapes, sketch_bits)
+        return found.where(F.col("n_documents") >= min_documents)
+
+    def prefix_keys(lines: DataFrame) -> DataFrame:
+        return lines.select("shape", F.explode("prefix").alias("key"))
+
+    is_drawn = F.pmod("shape", "n_shapes") < _WITNESSES_PER_DOCUMENT * min_documents
+    witnesses = ranked.select("shape", F.inline("shared")).where(is_drawn | F.col("is_first"))
+    probes = unmatched.select("shape", F.element_at("prefix", -1).alias("key"))
+    proven = write_and_reread(recurring(probes, witnesses).where("first_doc < doc_id"))
+    in_doubt = unmatched.join(proven, "shape", "left_anti")
+    searched = recurring(prefix_keys(in_doubt), prefix_keys(ranked))
+    return proven.union(searched).select("shape", "template_id", "first_doc")
+
+
+def _shared_tokens(shapes: DataFrame) -> DataFrame:
+    """Per line that shares enough tokens with others of its leaf: those, from rare to common."""
+    tokens = shapes.select("*", F.posexplode("tokens").alias("place", "token")).select(
+        "shape", "doc_id", F.xxhash64("leaf", "place", "token").alias("key")
+    )
+    counts = (
+        tokens.groupBy("key")
+        .agg(F.count("*").alias("n_shapes"), F.min("doc_id").alias("first_doc"))
+        .where("n_shapes > 1")
+    )
+    entry = F.struct("n_shapes", "key", (F.col("doc_id") == F.col("first_doc")).alias("is_first"))
+    return (
+        lookup_join(tokens, write_and_reread(counts), ["key"])
+        .groupBy("shape")
+        .agg(F.sort_array(F.collect_list(entry)).alias("shared"))
+        .join(shapes.select("shape", "n_fixed", "template_id"), "shape")
+        .where(F.size("shared") >= F.col("n_fixed"))
+    )
+
+
+def _compare(pairs: DataFrame, shapes: DataFrame, sketch_bits: int) -> DataFrame:
+    """Per `shape`, what is known of itself and those `other` lines that are like it."""
+    pairs = pairs.select("shape", F.explode(F.array("other", "shape")).alias("other")).distinct()
+    own = shapes.select("shape", "doc_id", "n_fixed", "tokens")
+    details = F.struct("doc_id", "template_id", "documents", "tokens").alias("met")
+    others = shapes.select(F.col("shape").alias("other"), details)
+    agreement = F.zip_with("tokens", "met.tokens", lambda left, right: left == right)
+    known = F.col("met.template_id")
+    template = F.struct(known.isNull(), "met.doc_id", F.coalesce(known, "other").alias("id"))
+    documents = F.theta_union_agg("met.documents", sketch_bits)
+    return (
+        lookup_join(lookup_join(pairs, own, ["shape"]), others, ["other"])
+        .where(F.size(F.array_remove(agreement, False)) >= F.col("n_fixed"))
+        .groupBy("shape", "doc_id")
+        .agg(
+            F.min(template)["id"].alias("template_id"),
+            F.min("met.doc_id").alias("first_doc"),
+            F.theta_sketch_estimate(documents).alias("n_documents"),
+        )
+    )

@@ -20,10 +20,14 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_column
 pytestmark = pytest.mark.side_by_side
 
 
-def templates_of(line: str, tree: TemplateTree):
+def tokens_of(line: str) -> list[str]:
     literal = re.findall(r"[^ \t-\r]+", line)
     masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in literal]
-    tokens = masked if any(map(str.isalpha, "".join(masked))) else literal
+    return masked if any(map(str.isalpha, "".join(masked))) else literal
+
+
+def templates_of(line: str, tree: TemplateTree):
+    tokens = tokens_of(line)
     lead, rest = tokens[: tree.leading_tokens], tokens[tree.leading_tokens :]
     edges = [max(min(len(rest), number), len(rest) * number // 6) for number in range(7)]
     fields = [tuple(rest[low:high]) for low, high in zip(edges, edges[1:])]
@@ -32,6 +36,25 @@ def templates_of(line: str, tree: TemplateTree):
             yield len(tokens), *lead, *(None if n in opened else f for n, f in enumerate(fields))
 
 
+def variants_by_all_pairs(texts: dict, tree: TemplateTree):
+    leaves = defaultdict(list)
+    for doc_id, text in texts.items():
+        for line_no, tokens in enumerate(map(tokens_of, (text or "").split("\n"))):
+            leaves[len(tokens), *tokens[: tree.leading_tokens]].append((doc_id, line_no, tokens))
+    for (size, *_), lines in leaves.items():
+        n_open = size * (100 - tree.min_fixed_percent) // 100
+        if size and n_open > min(tree.open_fields, (size - 1) // 3):
+            for doc_id, line_no, own in lines:
+                alike = {at for at, _, other in lines if sum(map(str.__ne__, own, other)) <= n_open}
+                if len(alike) >= tree.min_documents:
+                    yield doc_id, line_no
+
+
+def edited(rng: random.Random, line: str, places) -> str:
+    words = enumerate(line.split())
+    return " ".join(prose(rng, 1) if place in places else word for place, word in words)
+
+
 def brute_force(texts: dict, tree: TemplateTree) -> set:
     uses = defaultdict(set)
     for doc_id, text in texts.items():
@@ -39,7 +62,7 @@ def brute_force(texts: dict, tree: TemplateTree) -> set:
             for template in templates_of(line, tree):
                 uses[template].add((doc_id, line_no))
     recurring = (own for own in uses.values() if len(dict(own)) >= tree.min_documents)
-    return set().union(*recurring)
+    return set(variants_by_all_pairs(texts, tree)).union(*recurring)
 
 
 def cleaned(spark, texts, **settings) -> list:
@@ -81,6 +104,31 @@ def test_variable_fields_are_generalised(spark):
     assert tuples(described, "template", "n_lines") == [("Posted by <*> in <*> on <*>", 5)]
 
 
+def test_scattered_variable_words_are_generalised(spark):
+    rng, credit = random.Random(1), "Written by <*> and then edited by <*> with pictures from <*>"
+    bodies = [prose(rng, 40) for _ in range(5)]
+    texts = [f"{edited(rng, credit, (2, 7, 11))}\n{body}" for body in bodies]
+    assert cleaned(spark, texts) == bodies
+    rows = documents(spark, texts)
+    described = describe_templates(rows, template_lines(rows))
+    assert tuples(described, "template", "n_lines") == [(credit, 5)]
+
+
+def test_edited_copies_go_down_to_the_fixed_share_and_from_enough_documents(spark):
+    rng = random.Random(1)
+    line, rare = prose(rng, 100), prose(rng, 100)
+    near, far = (edited(rng, line, range(2, 100, 3)[:count]) for count in (30, 31))
+    few = ["\n".join(edited(rng, rare, (5, 50, 95)) for _ in range(3)) for _ in range(4)]
+    assert cleaned(spark, [*[line] * 5, near, far, *few]) == [line, *[""] * 5, far, *few]
+
+
+def test_a_large_family_without_two_equal_lines_leaves_its_original(spark):
+    rng = random.Random(1)
+    line = prose(rng, 120)
+    texts = [edited(rng, line, rng.sample(range(2, 120), 15)) for _ in range(300)]
+    assert cleaned(spark, texts) == [texts[0], *[""] * 299]
+
+
 def test_one_documents_own_log_and_rows_of_figures_stay(spark):
     log = "\n".join(f"job {number} ended after {number}s" for number in range(50))
     texts = [log, *(f"{number} {number + 1} {number + 2}" for number in range(9))]
