@@ -2,7 +2,7 @@
 
 Items and documents are canonicalised, and their windows are joined by hash in each of their
 `Readings`, as templates and verbatim. Matches that put an item at the same place in a document form
-an alignment, which counts only if its slots are filled consistently.
+an alignment, which counts only if it has enough plain words and its slots are filled consistently.
 
 A Bloom filter of the benchmark's windows keeps all but a few of the corpus's out of the join. It
 has a fixed largest size; a larger benchmark only lets more windows through to the exact join. That
@@ -20,14 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.llm.arrays import SpanHashes, offsets_of, ranges, text_chunks
-from marketmart.llm.canonical import KIND_MASK, Kind, Reading, canonicalise
+from marketmart.llm.canonical import KIND_MASK, Kind, Reading, Readings, canonicalise
 from marketmart.llm.corpus import map_batches, one_row_per_id, valid_text, without_ids
 from marketmart.runtime import write_and_reread
 
 _CHUNK_BYTES = 1 << 18
 _WINDOWS = (
     "id long, reading long, n_tokens long, start long, width long, hash long, "
-    "edges array<long>, slots array<long>"
+    "edges array<long>, slots array<long>, words array<long>"
 )
 
 # The filter has 256 bits per window, 16 MiB at most, and is probed with both halves of a hash.
@@ -44,9 +44,10 @@ class Matching:
         window: The tokens in a window. A shorter item is one window.
         min_tokens: How many of an item's tokens its matching windows have to cover; all of them
             if it has fewer. A phrase that matches only as one slot counts as one.
-        min_item_tokens: Shorter items are ignored, as they would be found in any text.
-        min_words: A template window needs this many tokens that are not slots, or it would match
-            every table of figures. It can still match verbatim.
+        min_item_tokens: Shorter items are ignored, as they would be found in any text. For a
+            verbatim match, a number, name or unit counts twice, since it makes an item specific.
+        min_words: The windows of an alignment together need this many tokens that are not slots, or
+            it would match every table of figures. It can still match verbatim.
     """
 
     window: int = 8
@@ -119,7 +120,7 @@ def find_leaks(
 
     matched, size = F.col("matched_tokens"), F.col("n_tokens")
     return (
-        _alignments(seen, known)
+        _alignments(seen, known, matching)
         .where(_is_consistent(F.col("fillings")))
         .select(
             "doc_id",
@@ -140,13 +141,16 @@ def find_leaks(
     )
 
 
-def _alignments(seen: DataFrame, known: DataFrame) -> DataFrame:
+def _alignments(seen: DataFrame, known: DataFrame, matching: Matching) -> DataFrame:
     """Per place of an item in a document: the item's tokens `covered`, and its slots' `fillings`.
 
     Of a phrase in one slot, only the first token is `counted`. An alignment has at most one match
-    per token of the item.
+    per token of the item. Its wordy windows also form one by themselves, so that figures which
+    disagree cannot hide the wording beside them.
     """
     edges, width = F.col("item.edges"), F.col("width")
+    min_words = F.least(width, F.lit(matching.min_words))
+    scopes = F.array_distinct(F.array(F.lit(False), F.size("item.words") >= min_words))
     fillings = F.zip_with(
         "item.slots", "doc.slots", lambda old, new: F.struct(old.alias("was"), new.alias("is"))
     )
@@ -157,18 +161,23 @@ def _alignments(seen: DataFrame, known: DataFrame) -> DataFrame:
     return (
         seen.alias("doc")
         .join(known.alias("item"), ["hash", "width", "reading"])
+        .withColumn("wordy_only", F.explode(scopes))
         .groupBy(
             F.col("doc.id").alias("doc_id"),
             "item.id",
             "item.n_tokens",
             "reading",
+            "width",
+            "wordy_only",
             F.col("doc.start") - F.col("item.start"),
         )
         .agg(
             union(F.sequence(edges[0], edges[width] - 1)).alias("covered"),
             union(F.slice(edges, 1, width.cast("int"))).alias("counted"),
             union(fillings).alias("fillings"),
+            F.size(union(F.col("item.words"))).alias("n_words"),
         )
+        .where(F.col("n_words") >= min_words)
     )
 
 
@@ -213,35 +222,46 @@ def _windows(
     """The windows of items, or, given the items' `widths` and `bloom` filter, of documents."""
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         ids = chunk["id"].to_numpy()
-        for number, reading in enumerate(canonicalise(chunk["text"].to_pylist())):
-            for row, columns in _cut(reading, matching, widths, bloom):
+        readings = canonicalise(chunk["text"].to_pylist())
+        for number, reading in enumerate(readings):
+            if widths is None:
+                texts_by_width = _items_by_width(reading, readings, matching)
+            else:
+                texts_by_width = {width: np.diff(reading.offsets) >= width for width in widths}
+            for row, columns in _cut(reading, matching, texts_by_width, bloom):
                 yield {"id": ids[row], "reading": np.full(len(row), number), **columns}
 
 
+def _items_by_width(reading: Reading, readings: Readings, matching: Matching) -> dict:
+    """Per width, which items are cut into windows of it in one of their `readings`."""
+    weights = sizes = np.diff(reading.offsets)
+    if reading is readings.verbatim:
+        weights = sizes + np.diff(offsets_of(readings.by_token.is_slot)[reading.offsets])
+    usable, own = weights >= matching.min_item_tokens, np.minimum(sizes, matching.window)
+    return {width: usable & (own == width) for width in set(own[usable])}
+
+
 def _cut(
-    reading: Reading, matching: Matching, widths: Sequence[int] | None, bloom: Broadcast | None
+    reading: Reading, matching: Matching, texts_by_width: dict, bloom: Broadcast | None
 ) -> Iterator[tuple[np.ndarray, dict]]:
     """Per width, the windows of one reading: the texts that they lie in, and their columns."""
     symbols, offsets, edges, is_slot, slots = reading
     sizes, spans, slot_places = np.diff(offsets), SpanHashes(symbols), np.flatnonzero(is_slot)
-    if widths is None:
-        usable, own = sizes >= matching.min_item_tokens, np.minimum(sizes, matching.window)
-        texts_by_width = {width: usable & (own == width) for width in set(own[usable])}
-    else:
-        texts_by_width = {width: sizes >= width for width in widths}
-
     for width, chosen in texts_by_width.items():
         starts = ranges(offsets[:-1][chosen], sizes[chosen] - width + 1)
         if bloom:
             starts = starts[_pass_filter(spans.of(starts, width), bloom.value)]
         first_slot = np.searchsorted(slot_places, starts)
         n_slots = np.searchsorted(slot_places, starts + width) - first_slot
-        wordy = width - n_slots >= min(width, matching.min_words)
-        starts, first_slot, n_slots = starts[wordy], first_slot[wordy], n_slots[wordy]
         row = np.searchsorted(offsets, starts, "right") - 1
+        # A text has no alignment if even all its windows together have too few plain words.
+        wordy = np.bincount(row, width - n_slots)[row] >= min(width, matching.min_words)
+        row, starts, first_slot, n_slots = (of[wordy] for of in (row, starts, first_slot, n_slots))
         first_token, n_edges = edges[offsets[row]], np.full_like(starts, width + 1)
         own_edges = edges[ranges(starts, n_edges)] - np.repeat(first_token, n_edges)
         own_slots = slots[ranges(first_slot, n_slots)].view(np.int64)
+        places = ranges(starts, np.full_like(starts, width))
+        own_words = places[~is_slot[places]] - np.repeat(offsets[row], width - n_slots)
         columns = {
             "n_tokens": edges[offsets[row + 1]] - first_token,
             "start": starts - offsets[row],
@@ -249,5 +269,6 @@ def _cut(
             "hash": spans.of(starts, width).view(np.int64),
             "edges": pa.ListArray.from_arrays(offsets_of(n_edges), own_edges),
             "slots": pa.ListArray.from_arrays(offsets_of(n_slots), own_slots),
+            "words": pa.ListArray.from_arrays(offsets_of(width - n_slots), own_words),
         }
         yield row, columns

@@ -119,6 +119,25 @@ def test_short_items_match_whole_and_figures_only_verbatim(spark):
     assert leaks(spark, passages, items * 2) == [(1, 1), (2, 2)]
 
 
+def test_questions_of_mostly_numbers_are_found_with_other_numbers(spark):
+    mean = "Find the mean of {}, {}, {}, {}, {}, {} and {}."
+    spread = "add {}, {}, {}, {} to {}, {}, {}, {} minus {}, {}, {}, {}"
+    items = [question.format(*range(12, 60, 3)) for question in (mean, spread)]
+    passages = [text.format(*range(70, 90)) for text in (mean, spread, "{}, " * 9 + "and 1")]
+    found = leaks(spark, passages, items, ("doc_id", "item_id", "coverage", "reparameterised"))
+    assert found == [(0, 0, 1.0, True), (1, 1, 1.0, True)]
+
+
+def test_figures_that_disagree_do_not_hide_the_wording_before_them(spark):
+    item = f"{ITEM} 10, 11, 12, 13, 14, 15, 16, 16"
+    question = QUESTION.format("Noor", 7, "miles", "Teo", "Noor", 4, "miles", "Noor", "Teo")
+    assert leaks(spark, [f"{question} 20, 21, 22, 23, 24, 25, 26, 27"], [item]) == [(0, 0)]
+
+
+def test_very_short_items_with_values_match_verbatim(spark):
+    assert leaks(spark, ["What is 17 + 4?", "What is 9 + 2?"], ["What is 17 + 4?"]) == [(0, 0)]
+
+
 def test_a_saturated_filter_changes_no_result(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", 64)
     assert leaks(spark, ["clean", ITEM]) == [(1, 0)]
