@@ -95,7 +95,7 @@ def judge_quality(
     columns are ignored. Without usable labels only the base check rejects.
 
     Returns:
-        The columns of `quality_signals`, then the stratum's `level`, `failed_rules` and `kept`.
+        The columns of `quality_signals`, then those that `apply_cutoffs` adds.
     """
     signals = write_and_reread(quality_signals(documents, control.stratum))
     return apply_cutoffs(signals, write_and_reread(calibrate(signals, labels, control)), control)
@@ -221,12 +221,19 @@ def calibrate(signals: DataFrame, labels: DataFrame, control: RiskControl) -> Da
 
 
 def apply_cutoffs(signals: DataFrame, calibration: DataFrame, control: RiskControl) -> DataFrame:
-    """Add `level`, `failed_rules` and `kept`. A stratum that was not calibrated has level 0."""
+    """Add the stratum's `level`, whether that is `certified`, `failed_rules` and `kept`.
+
+    A stratum without a good label borrows the pool's level, or the most lenient one if nothing was
+    pooled. The guarantee does not extend to it, so it is not `certified`.
+    """
     level = F.col("level")
+    of_pool = F.min(F.when(F.col("pooled"), level))
+    (borrowed,) = calibration.agg(F.coalesce(of_pool, F.min(level), F.lit(0))).first()
     failed = [F.when(rule.rejects_from() <= level, rule.name) for rule in control.rules]
     return (
         lookup_join(signals, calibration.select("stratum", "level"), ["stratum"], "left")
-        .withColumn("level", F.coalesce(level, F.lit(0)))
+        .withColumn("certified", level.isNotNull())
+        .withColumn("level", F.coalesce(level, F.lit(borrowed)))
         .withColumn("failed_rules", F.array_compact(F.array(*failed)))
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
     )

@@ -123,10 +123,10 @@ def test_the_limit_holds_in_every_stratum_where_accuracy_would_break_it(spark):
 @pytest.mark.parametrize(
     ("sizes", "rejecting"),
     [
-        ({"a": 59}, {"a"}),
+        ({"a": 59}, {"a", "unlabelled"}),
         ({"a": 58}, set()),
         ({"a": 59, "b": 72}, {"b"}),
-        ({"a": 30, "b": 30}, {"a", "b"}),
+        ({"a": 30, "b": 30}, {"a", "b", "unlabelled"}),
     ],
 )
 def test_cutoffs_need_enough_labels_after_correction(spark, sizes, rejecting):
@@ -134,3 +134,16 @@ def test_cutoffs_need_enough_labels_after_correction(spark, sizes, rejecting):
     signals, marks = noisy(spark, rows + [(name, 5.0, None) for name in (*sizes, "unlabelled")])
     verdicts = apply_cutoffs(signals, calibrate(signals, marks.union(marks), NOISE), NOISE)
     assert {name for (name,) in tuples(verdicts.where("NOT kept"), "stratum")} == rejecting
+
+
+def test_strata_without_a_good_label_borrow_the_pools_level_uncertified(spark):
+    rows = [(name, 0.1, 1) for name in "ab" for _ in range(40)] + [("large", 0.8, 1)] * 200
+    rows += [(name, 0.1, None) for name in ("unlabelled", "all bad", None)]
+    rows += [("unlabelled", 5.0, None), ("all bad", 5.0, 0), (None, 5.0, None)]
+    signals, marks = noisy(spark, rows)
+    verdicts = apply_cutoffs(signals, calibrate(signals, marks, NOISE), NOISE).collect()
+    levels = {row.stratum: row.level for row in verdicts}
+    assert levels["unlabelled"] == levels["all bad"] == levels[None] == levels["a"]
+    assert levels["a"] > levels["large"] > 0
+    assert all(row.kept == (row.noise < 1) for row in verdicts)
+    assert {row.stratum for row in verdicts if row.certified} == {"a", "b", "large"}
