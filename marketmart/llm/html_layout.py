@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Container, Iterable, Iterator
+from collections.abc import Container, Generator, Iterable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -30,6 +30,11 @@ _CELL_GAP = 2
 _MAX_COLUMN_WIDTH = 80
 _MAX_PADDED_WIDTH = 400
 _MAX_SPAN = 256
+# Inside so many list items, quotes and cells, indents stop growing and each cell gets its own line.
+_MAX_PADDED_BOXES = 200
+
+# A layout yields the layouts that have to finish before it goes on, so depth needs no recursion.
+_Layout = Iterator["_Layout"]
 
 
 class _Style(NamedTuple):
@@ -38,6 +43,7 @@ class _Style(NamedTuple):
     visible: bool = True
     preformatted: bool = False
     numbering: "_Numbering | None" = None
+    n_boxes: int = 0
 
 
 class _Numbering:
@@ -87,13 +93,31 @@ class _Flow:
 def render(root: Element) -> str:
     """All visible text of a tree, whose style sheets are inlined on the way."""
     inline_style_sheets(root)
-    return _box(root.children, _Style()).replace("\xa0", " ")
+    flow = _Flow()
+    pending = [_lay_out_all(root.children, _Style(), flow)]
+    while pending:
+        if inner := next(pending[-1], None):
+            pending.append(inner)
+        else:
+            pending.pop()
+    return flow.text().replace("\xa0", " ")
 
 
-def _box(nodes: Iterable[Element | str], style: _Style) -> str:
-    flow = _Flow()
+def _lay_out_all(nodes: Iterable[Element | str], style: _Style, flow: _Flow) -> _Layout:
     for node in nodes:
-        _lay_out(node, style, flow)
+        if isinstance(node, Element):
+            yield _lay_out(node, style, flow)
+        elif not style.visible:
+            flow.inline(" ")
+        elif style.preformatted:
+            flow.literal(node)
+        else:
+            flow.inline(node.replace("\xad", ""))
+
+
+def _box(nodes: Iterable[Element | str], style: _Style) -> Generator[_Layout, None, str]:
+    flow = _Flow()
+    yield _lay_out_all(nodes, style._replace(n_boxes=style.n_boxes + 1), flow)
     return flow.text()
 
 
@@ -103,14 +127,15 @@ def _style_of(element: Element, inherited: _Style) -> _Style | None:
     closed = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
     if tag in _UNSEEN or declared.get("display", "none" if closed else "") == "none":
         return None
-    visible, preformatted, numbering = inherited
+    visible, preformatted, numbering, n_boxes = inherited
     if declared.get("visibility") in ("visible", "hidden", "collapse"):
         visible = declared["visibility"] == "visible"
     if "white-space" in declared:
         preformatted = declared["white-space"].startswith(("pre", "break-spaces"))
     elif tag in _PREFORMATTED:
         preformatted = True
-    return _Style(visible, preformatted, _Numbering(element) if tag in _LISTS else numbering)
+    numbering = _Numbering(element) if tag in _LISTS else numbering
+    return _Style(visible, preformatted, numbering, n_boxes)
 
 
 def _breaks_around(element: Element, inherited: _Style) -> int:
@@ -122,15 +147,7 @@ def _breaks_around(element: Element, inherited: _Style) -> int:
     return int(tag in _LINES or display in _BLOCK_DISPLAYS)
 
 
-def _lay_out(node: Element | str, inherited: _Style, flow: _Flow) -> None:
-    if isinstance(node, str):
-        if not inherited.visible:
-            flow.inline(" ")
-        elif inherited.preformatted:
-            flow.literal(node)
-        else:
-            flow.inline(node.replace("\xad", ""))
-        return
+def _lay_out(node: Element, inherited: _Style, flow: _Flow) -> _Layout:
     if not (style := _style_of(node, inherited)):
         return
     tag, children, breaks = node.tag, node.children, _breaks_around(node, inherited)
@@ -142,18 +159,20 @@ def _lay_out(node: Element | str, inherited: _Style, flow: _Flow) -> None:
     flow.separate(breaks)
     if tag == "br":
         flow.break_line()
-    elif tag == "table":
-        _lay_out_table(node, style, flow)
+    elif tag == "table" and style.n_boxes < _MAX_PADDED_BOXES:
+        yield _lay_out_table(node, style, flow)
     elif breaks and (tag == "li" or tag in _INDENTS):
         numbering = style.numbering or _Numbering(node)
         marker = numbering.marker(node) if tag == "li" else " " * _INDENTS[tag]
-        first, *others = _box(children, style).split("\n")
-        if first or others:
-            indented = (line and " " * len(marker) + line for line in others)
-            flow.literal("\n".join([marker + first, *indented]))
+        if style.n_boxes < _MAX_PADDED_BOXES:
+            first, *others = (yield from _box(children, style)).split("\n")
+            if first or others:
+                indented = (line and " " * len(marker) + line for line in others)
+                flow.literal("\n".join([marker + first, *indented]))
+        else:
+            yield _lay_out_all([marker.lstrip(), *children], style, flow)
     else:
-        for child in children:
-            _lay_out(child, style, flow)
+        yield _lay_out_all(children, style, flow)
     flow.separate(breaks)
 
 
@@ -163,12 +182,14 @@ class _Cell(NamedTuple):
     lines: list[str]
 
 
-def _lay_out_table(table: Element, style: _Style, flow: _Flow) -> None:
+def _lay_out_table(table: Element, style: _Style, flow: _Flow) -> _Layout:
+    above: list[_Layout] = []
+
     def parts(parent: Element, inherited: _Style, wanted: Container[str]) -> Iterator[tuple]:
         """The shown children of one kind. Any others, such as a caption, go above the table."""
         for child in parent.children:
             if not _is(child, wanted):
-                _lay_out(child, inherited, flow)
+                above.append(_lay_out_all([child], inherited, flow))
             elif own := _style_of(child, inherited):
                 yield child, own
 
@@ -184,10 +205,11 @@ def _lay_out_table(table: Element, style: _Style, flow: _Flow) -> None:
                 span = min(max(_integer(cell, "colspan", 1), 1), _MAX_SPAN)
                 below = len(rows) + min(_integer(cell, "rowspan", 1), _MAX_SPAN)
                 free_from_row.update(dict.fromkeys(range(column, column + span), below))
-                if text := _box(cell.children, cell_style):
+                if text := (yield from _box(cell.children, cell_style)):
                     cells.append(_Cell(column, span, text.split("\n")))
                 column += span
             rows.append(cells)
+    yield from above
     flow.separate(1)
     flow.literal("\n".join(_aligned(rows)))
 

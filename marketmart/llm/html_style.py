@@ -7,7 +7,7 @@ never apply.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -52,23 +52,42 @@ def declared_style(element: Element) -> dict[str, str]:
 
 def inline_style_sheets(root: Element) -> None:
     """Copy the rules of a page's `style` elements into the `style` attributes that they reach."""
-    by_feature: dict[str, list[_Rule]] = defaultdict(list)
-    for rule in _rules(root):
-        by_feature[min(rule.steps[-1][1], default="*")].append(rule)
-
-    def visit(element: Element, ancestors: list[set[str]]) -> None:
-        path = [*ancestors, _features(element)]
-        candidates = (rule for feature in path[-1] for rule in by_feature.get(feature, ()))
-        if rules := sorted(rule for rule in candidates if _matches(rule, path)):
-            styles = [*(rule.style for rule in rules), element.attributes.get("style", "")]
-            element.attributes["style"] = ";".join(styles)
-        for child in _elements(element):
-            visit(child, path)
+    rules = sorted(_rules(root))
+    if not rules:
+        return
+    by_feature: dict[str, list[tuple[int, int]]] = defaultdict(list)
+    for number, rule in enumerate(rules):
+        for step, (_, wanted) in enumerate(rule.steps):
+            by_feature[min(wanted, default="*")].append((number, step))
+    # The (rule, step) pairs reached at each open element, and at any of them.
+    path = [{(number, -1) for number in range(len(rules))}]
+    above = Counter(path[0])
+
+    def enter(features: set[str]) -> list[str]:
+        """Descend to an element, and give the styles of the rules that end at it."""
+        reached = set()
+        for feature in features:
+            for number, step in by_feature.get(feature, ()):
+                (is_child, wanted), before = rules[number].steps[step], (number, step - 1)
+                if wanted <= features and (before in path[-1] if is_child else above[before]):
+                    reached.add((number, step))
+        path.append(reached)
+        above.update(reached)
+        return [rules[at].style for at, step in sorted(reached) if step == len(rules[at].steps) - 1]
 
     # The root stands for `html` and `body`. Pages that hide those reveal them again by script.
-    if by_feature:
-        for element in _elements(root):
-            visit(element, [_features(root), _features(root) | {"body"}])
+    enter(_features(root))
+    enter(_features(root) | {"body"})
+    pending = [iter(_elements(root))]
+    while pending:
+        if element := next(pending[-1], None):
+            if styles := enter(_features(element)):
+                own = element.attributes.get("style", "")
+                element.attributes["style"] = ";".join([*styles, own])
+            pending.append(iter(_elements(element)))
+        else:
+            pending.pop()
+            above.subtract(path.pop())
 
 
 def _elements(parent: Element) -> list[Element]:
@@ -82,16 +101,6 @@ def _features(element: Element) -> set[str]:
     return {"*", element.tag, *(sign + name for sign, names in named.items() for name in names)}
 
 
-def _matches(rule: _Rule, path: list[set[str]]) -> bool:
-    """Whether the steps lead down `path` to its end. All ways are followed at once."""
-    reached = [-1]
-    for is_child, wanted in rule.steps:
-        below = [depth + 1 for depth in reached] if is_child else range(reached[0] + 1, len(path))
-        if not (reached := [at for at in below if at < len(path) and wanted <= path[at]]):
-            return False
-    return reached[-1] == len(path) - 1
-
-
 def _rules(root: Element) -> Iterator[_Rule]:
     blocks = (block for sheet in _sheets(root) for block in _blocks(sheet))
     for order, (selectors, declarations, is_certain) in enumerate(blocks):
@@ -116,12 +125,14 @@ def _wanted(compound: str) -> frozenset[str]:
     return frozenset(name if name.startswith(("#", ".")) else name.lower() for name in names)
 
 
-def _sheets(parent: Element) -> Iterator[Element]:
-    for child in _elements(parent):
-        if child.tag == "style":
-            yield child
-        elif child.tag != "template":
-            yield from _sheets(child)
+def _sheets(root: Element) -> Iterator[Element]:
+    pending = [root]
+    while pending:
+        element = pending.pop()
+        if element.tag == "style":
+            yield element
+        elif element.tag != "template":
+            pending += reversed(_elements(element))
 
 
 def _blocks(sheet: Element) -> Iterator[tuple[str, list[tuple[str, str, str]], bool]]:

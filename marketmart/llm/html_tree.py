@@ -2,7 +2,8 @@
 
 import html
 import re
-from collections.abc import Container
+from bisect import bisect_left
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 
@@ -41,9 +42,6 @@ _ENDS = {
     **dict.fromkeys(HEADINGS, (HEADINGS, _SCOPE | BLOCKS)),
 }
 
-# As in browsers, elements nested deeper than this become siblings. Their text is kept.
-_MAX_DEPTH = 200
-
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?"""
     r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?",
@@ -93,10 +91,15 @@ def _attributes(text: str) -> dict[str, str]:
 
 
 class _Builder:
-    """The stack of open elements."""
+    """The stack of open elements, indexed by tag so that no search has to walk down it.
+
+    Each open element has a rank, which rises with its depth and stays when one below is removed.
+    """
 
     def __init__(self):
         self.open = [Element("html")]
+        self._ranks = [0]
+        self._ranks_by_tag: dict[str, list[int]] = {}
 
     def text(self, text: str) -> None:
         if text:
@@ -114,10 +117,9 @@ class _Builder:
         if tag in _TABLE_PARTS and not self._enter_table(tag):
             return False
         while tag in _ENDS and (depth := self._find(*_ENDS[tag])):
-            del self.open[depth:]
+            self._close_from(depth)
         if tag in BLOCKS and (depth := self._find({"p"}, _SCOPE)):
-            del self.open[depth:]
-        del self.open[_MAX_DEPTH:]
+            self._close_from(depth)
 
         element = Element(tag, _attributes(attributes))
         self.open[-1].children.append(element)
@@ -125,6 +127,8 @@ class _Builder:
         if tag in _VOID or closes_itself:
             return False
         self.open.append(element)
+        self._ranks.append(self._ranks[-1] + 1)
+        self._ranks_by_tag.setdefault(tag, []).append(self._ranks[-1])
         return True
 
     def end(self, tag: str) -> None:
@@ -134,12 +138,12 @@ class _Builder:
         depth = self._find(ended, () if tag == "template" else limits)
         if not depth:
             if tag in ("br", "p") and self.start(tag):
-                self.open.pop()
+                self._close(-1)
         elif tag in BLOCKS or tag in _SCOPE or in_table or self._find(BLOCKS, {tag}) is None:
-            del self.open[depth:]
+            self._close_from(depth)
         else:
             # An inline element that ends inside a block does not end that block.
-            del self.open[depth]
+            self._close(depth)
 
     def _enter_table(self, tag: str) -> bool:
         """Return to where a part of a table belongs. Outside a table its tag means nothing."""
@@ -148,18 +152,31 @@ class _Builder:
             parents |= ROW_GROUPS | ({"tr"} - {tag})
         if not (depth := self._find(parents, {"template"})):
             return False
-        del self.open[depth + 1 :]
+        self._close_from(depth + 1)
         if tag in CELLS and self.open[-1].tag != "tr":
             self.start("tr")
         elif tag == "tr" and self.open[-1].tag == "table":
             self.start("tbody")
         return True
 
-    def _find(self, wanted: Container[str], limits: Container[str]) -> int | None:
+    def _close(self, depth: int) -> None:
+        """Close one element, which has to be the innermost with its tag."""
+        tag = self.open.pop(depth).tag
+        del self._ranks[depth], self._ranks_by_tag[tag][-1]
+        if not self._ranks_by_tag[tag]:
+            del self._ranks_by_tag[tag]
+
+    def _close_from(self, depth: int) -> None:
+        while len(self.open) > depth:
+            self._close(-1)
+
+    def _find(self, wanted: Collection[str], limits: Collection[str]) -> int | None:
         """The depth of the innermost open element of `wanted`, unless one of `limits` is nearer."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in wanted:
-                return depth
-            if self.open[depth].tag in limits:
-                break
-        return None
+        rank = self._innermost(wanted)
+        return bisect_left(self._ranks, rank) if rank and rank >= self._innermost(limits) else None
+
+    def _innermost(self, wanted: Collection[str]) -> int:
+        """The highest rank of an open element of `wanted`, or 0."""
+        ranks = self._ranks_by_tag
+        few, many = (ranks, wanted) if len(ranks) < len(wanted) else (wanted, ranks)
+        return max([ranks[tag][-1] for tag in few if tag in many], default=0)

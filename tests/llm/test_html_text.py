@@ -152,6 +152,26 @@ def test_endless_nesting_keeps_all_text_in_bounded_space(opening):
     assert shown.count("word") == 2_000 and len(shown) < 1_000_000
 
 
+@pytest.mark.parametrize("wrapper", ["<font>", "<div>", "<span class=x>"])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "a<div hidden><p>b</p><p>c</p></div>",
+        "<table><tr><td>a</td><td>b</td><td>c</td></tr></table>",
+        "<style>.ad > p b {display:none}</style><div class=ad><p>a <i><b>b</b></i></p></div>c",
+        "<ol><li>a<ul><li>b</ul><li>c</ol>",
+    ],
+)
+def test_deep_wrappers_change_neither_visibility_nor_layout(wrapper, page):
+    assert render(parse_html(wrapper * 3_000 + page)) == render(parse_html(page))
+
+
+@pytest.mark.parametrize("opening", ["<blockquote>", "<table><td>"])
+def test_deep_boxes_keep_cells_apart_and_hidden_text_out(opening):
+    page = "<table><td>a<td hidden><b>x</b><td>b<td>c</table><ol><li>d</ol>"
+    assert render(parse_html(opening * 1_000 + page)).split() == ["a", "b", "c", "1.", "d"]
+
+
 def test_each_row_is_rendered_by_itself(spark):
     page = (1, "u", "<title> A &amp;\nB </title><p>text")
     found = extract_text(pages(spark, [page, page, (None, None, None), (2, "v", "")]))
