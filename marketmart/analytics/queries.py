@@ -47,10 +47,10 @@ def breadth_history(spark: SparkSession, location: str) -> DataFrame:
     return breadth.breadth_history(Star.at(spark, location).bars)
 
 
-def sector_breadth(spark: SparkSession, location: str) -> DataFrame:
+def sector_breadth(spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each security's latest move, rolled up to industry, sector and the whole market."""
     star = Star.at(spark, location)
-    return breadth.sector_breadth(latest_moves(star.newest_prices, star.securities))
+    return breadth.sector_breadth(latest_moves(star.newest_prices(as_of), star.securities))
 
 
 def market_index(spark: SparkSession, location: str) -> DataFrame:

@@ -31,6 +31,7 @@ from marketmart.schema import IMPORTED_TABLES, INPUT_TABLES, NEWS_LABELS
 from marketmart.sources import web
 from marketmart.sources.exports import open_tables
 from marketmart.sources.jdbc import Database
+from marketmart.sources.landing import ADMITTED_BYTES
 from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming import loading
 
@@ -62,7 +63,7 @@ _ARGUMENTS = {
     "test_from": {"type": date.fromisoformat, "help": "the first day that is held out for testing"},
     "--schema": {"default": "analytics", "help": "the database schema with the star tables"},
     "--create": {"action": "store_true", "help": "create the schema and its tables first"},
-    "--small": {"action": "store_true", "help": "do not partition a new warehouse by day"},
+    "--most-bytes": {"type": int, "default": ADMITTED_BYTES, "help": "the size of a micro-batch"},
     "--every": {"type": float, "metavar": "MINUTES", "help": "go on refreshing at this interval"},
     "--import-from": {"metavar": "LOCATION", "help": "an export, a warehouse or a JDBC url"},
     "--as-of": {"type": date.fromisoformat, "help": "the reporting day; today by default"},
@@ -88,9 +89,9 @@ def _clock(as_of: date | None) -> Callable[[], date]:
     return (lambda: as_of) if as_of else today
 
 
-def _setup(spark: SparkSession, warehouse: str, *, import_from: str | None, small: bool) -> None:
+def _setup(spark: SparkSession, warehouse: str, *, import_from: str | None) -> None:
     """Create the warehouse's tables, and import existing data into the empty ones."""
-    created = setup.create_warehouse(spark, warehouse, by_day=not small)
+    created = setup.create_warehouse(spark, warehouse)
     if import_from and import_from.startswith("jdbc:"):
         log.info("rows: %s", setup.import_database(created, Database(import_from)))
     elif import_from:
@@ -170,12 +171,18 @@ def _snapshot(
 
 
 def _stream(
-    spark: SparkSession, landing: str, warehouse: str, *, as_of: date | None, minutes: float
+    spark: SparkSession,
+    landing: str,
+    warehouse: str,
+    *,
+    as_of: date | None,
+    minutes: float,
+    most_bytes: int,
 ) -> None:
     """Load responses as they land, and keep the overview page's data current."""
     opened, interval = setup.create_warehouse(spark, warehouse), timedelta(minutes=minutes) or None
-    query = loading.stream_snapshot(opened, landing, clock=_clock(as_of), interval=interval)
-    query.awaitTermination()
+    options = {"clock": _clock(as_of), "interval": interval, "most_bytes": most_bytes}
+    loading.stream_snapshot(opened, landing, **options).awaitTermination()
 
 
 def _publish(spark: SparkSession, warehouse: str, url: str, *, schema: str, create: bool) -> None:
@@ -199,8 +206,8 @@ def _maintain(spark: SparkSession, job: str, warehouse: str) -> None:
 
 
 def _unused(spark: SparkSession, warehouse: str) -> None:
-    """Print the folders that the latest version no longer uses. Nothing is deleted."""
-    for path in _opened(spark, warehouse).unused_folders():
+    """Print the folders and files that the latest version no longer uses. Nothing is deleted."""
+    for path in maintenance.unused_paths(_opened(spark, warehouse)):
         print(path)
 
 

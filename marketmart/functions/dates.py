@@ -48,12 +48,27 @@ def keyed_in_calendar() -> Column:
     return F.col("date_key").between(key_of(CALENDAR_START), key_of(CALENDAR_END))
 
 
+def keys_from(key: int) -> range:
+    """A key and all later ones, for reading only those days of a table."""
+    return range(key, 1 << 31)
+
+
+def keys_before(key: int) -> range:
+    """All keys before the given one, for reading only those days of a table."""
+    return range(-(1 << 31), key)
+
+
+def trailing_keys(as_of: date, days: int) -> range:
+    """The keys of `in_trailing_window`."""
+    return keys_from(key_of(as_of - timedelta(days=days)))
+
+
 def in_trailing_window(as_of: date, days: int) -> Column:
     """Whether a fact is dated `days` before `as_of` or later, future dates included.
 
     The test is on `date_key`, so it reaches the Parquet scan.
     """
-    return F.col("date_key") >= key_of(as_of - timedelta(days=days))
+    return F.col("date_key") >= trailing_keys(as_of, days).start
 
 
 def on_or_before(day: date) -> Column:

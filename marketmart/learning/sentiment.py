@@ -152,7 +152,7 @@ def learn_news_sentiment(
 ) -> SentimentRun:
     """Train on the labelled articles before `test_from`, save the model and score all articles.
 
-    Only days with a changed score are rewritten. Later loads score their new articles themselves.
+    Only files with a changed score are rewritten. Later loads score their new articles themselves.
     """
     role, score = F.col("role"), F.col("sentiment_score")
     examples = with_roles(warehouse.read(FACT_NEWS), labels, test_from)

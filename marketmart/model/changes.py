@@ -20,11 +20,15 @@ def with_changes(economics: DataFrame) -> DataFrame:
 
 
 def corrected_changes(economics: DataFrame, wanted: Column | bool = True) -> DataFrame:
-    """The id, day and right change of each `wanted` observation whose stored one is out of date."""
+    """The observations that have to be written, with their right change.
+
+    These are the new ones, which have no `id` yet, and the `wanted` ones whose change is outdated.
+    """
+    is_outdated = ~F.col("stored").eqNullSafe(F.col("change_percent"))
     return (
         with_changes(economics.withColumnRenamed("change_percent", "stored"))
-        .where(~F.col("stored").eqNullSafe(F.col("change_percent")) & wanted)
-        .select("id", "date_key", "change_percent")
+        .where(F.col("id").isNull() | (is_outdated & wanted))
+        .select("id", "date_key", "indicator_key", "value", "change_percent")
     )
 
 

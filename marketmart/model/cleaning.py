@@ -9,10 +9,15 @@ from marketmart.functions.dates import date_key, in_calendar, keyed_in_calendar,
 from marketmart.functions.numbers import parse_number
 from marketmart.model.feeds import Feed
 from marketmart.operators.frames import with_costly_column
+from marketmart.operators.spreading import cores_of, spread
+from marketmart.runtime import Totals
 
 # The type of `fetch_order`.
 FETCH_ORDER = "struct<batch_id: bigint, response_id: bigint, item_number: int, id: bigint>"
 
+# Typing fewer rows than this takes no longer than starting a task.
+_ROWS_PER_TASK = 1 << 15
+
 
 def typed_rows(staged: DataFrame, feed: Feed) -> DataFrame:
     """Every staged row with its day and numbers typed.
@@ -72,10 +77,16 @@ def with_date_key(staged: DataFrame, feed: Feed) -> DataFrame:
     return days.withColumn("date_key", date_key(F.col("date_key")))
 
 
-def staged_days(staged: DataFrame, feed: Feed) -> list[int]:
-    """The keys of the calendar days that staged rows fall on, for pruning the stored facts."""
-    keys = with_date_key(staged, feed).where(keyed_in_calendar()).select("date_key").distinct()
-    return sorted(key for (key,) in keys.collect())
+def survey(staged: DataFrame, feed: Feed) -> tuple[DataFrame, list[int]]:
+    """Staged rows, `spread` for typing, and the keys of the calendar days that they fall on."""
+    located = staged.select(feed.day, F.spark_partition_id().alias("split"))
+    found = Totals(
+        days=F.collect_set(F.when(keyed_in_calendar(), F.col("date_key"))),
+        busy_cores=cores_of(staged.sparkSession, F.col("split")),
+        size=F.coalesce(F.sum("count"), F.lit(0)),
+    ).gather(with_date_key(located.groupBy(located.columns).count(), feed))
+    keys, tasks = [feed.code, feed.day], found["size"] // _ROWS_PER_TASK
+    return spread(staged, keys, found["busy_cores"], lambda: tasks), sorted(found["days"])
 
 
 def bad_rows(staged: DataFrame, feed: Feed) -> DataFrame:

@@ -13,6 +13,7 @@ from marketmart.model.cleaning import (
     fault,
     fetch_order,
     is_loadable,
+    loadable_rows,
     typed_rows,
     with_date_key,
 )
@@ -73,29 +74,36 @@ def assess_days(staged: DataFrame, facts: DataFrame, members: DataFrame, feed: F
         has a bad text, or differs from the new fact. Rows with a bad day have a null one.
     """
     loadable, is_bad = is_loadable(feed), F.col("fault").isNotNull()
-    measures = F.when(loadable, F.struct(*feed.measures))
-    days = (
+    versions = (
         typed_rows(staged, feed)
         .where(loadable | is_bad)
-        .groupBy(*feed.member_day)
-        .agg(
-            F.min(F.when(loadable, load_priority(feed))).alias("winner"),
-            (~F.min(measures).eqNullSafe(F.max(measures))).alias("is_contested"),
-            F.bool_or(is_bad).alias("has_bad_row"),
+        .select(
+            *feed.member_day,
+            F.when(loadable, load_priority(feed)).alias("version"),
+            is_bad.alias("is_bad"),
+            F.lit(False).alias("is_stored"),
         )
     )
-    stored = with_member_codes(facts, members, feed).select(
-        *feed.member_day, F.lit(1).alias("fact")
+    # The stored days join the same aggregate, so that a repeated one repeats nothing.
+    stored = with_member_codes(facts, members, feed).selectExpr(
+        *feed.member_day, "NULL", "false", "true"
     )
-    is_new = F.col("winner").isNotNull() & F.col("fact").isNull()
+    measures = F.col("version").dropFields("batch_id")
     return (
-        days.join(stored, feed.member_day, "left")
-        .where(is_new | F.col("has_bad_row"))
-        .select(
+        versions.union(stored)
+        .groupBy(*feed.member_day)
+        .agg(
+            F.min("version").alias("winner"),
+            (~F.min(measures).eqNullSafe(F.max(measures))).alias("is_contested"),
+            F.expr("bool_or(is_bad) AS has_bad_row"),
+            F.expr("count(version) > 0 AND NOT bool_or(is_stored) AS is_new"),
+        )
+        .where("is_new OR has_bad_row")
+        .selectExpr(
             *feed.member_day,
             *(f"winner.{name}" for name in feed.measures),
-            is_new.alias("is_new"),
-            (F.col("has_bad_row") | (is_new & F.col("is_contested"))).alias("has_rejects"),
+            "is_new",
+            "has_bad_row OR (is_new AND is_contested) AS has_rejects",
         )
     )
 
@@ -103,7 +111,7 @@ def assess_days(staged: DataFrame, facts: DataFrame, members: DataFrame, feed: F
 def days_with_rejects(days: DataFrame, feed: Feed) -> DataFrame:
     """The assessed days that have rejects, with the measures of their new fact as `winner`."""
     winner = F.when(F.col("is_new"), F.struct(*feed.measures))
-    return days.where("has_rejects").select(*feed.member_day, winner.alias("winner")).distinct()
+    return days.where("has_rejects").select(*feed.member_day, winner.alias("winner"))
 
 
 def rejected_rows(staged: DataFrame, days: DataFrame, feed: Feed) -> DataFrame:
@@ -122,10 +130,13 @@ def rejected_rows(staged: DataFrame, days: DataFrame, feed: Feed) -> DataFrame:
     return as_rejects(rejected, feed)
 
 
-def new_articles(
-    loadable: DataFrame, news: DataFrame, securities: DataFrame, *, dedupe: bool = False
-) -> DataFrame:
-    """The staged articles of known securities whose url is not stored for any security.
+def unseen_articles(staged: DataFrame, news: DataFrame) -> DataFrame:
+    """The loadable rows of the staged articles whose url is not stored for any security."""
+    return loadable_rows(missing_from(staged, news, ["url"]), NEWS)
+
+
+def new_articles(loadable: DataFrame, securities: DataFrame, *, dedupe: bool = False) -> DataFrame:
+    """The facts for those `unseen_articles` whose security is known.
 
     Repeats among them all count, unless `dedupe` keeps the first fetched per url and symbol.
     """
@@ -141,7 +152,7 @@ def new_articles(
     )
     if dedupe:
         articles = first_per_key(articles, [NEWS.code, "url"], F.col("fetched"))
-    return with_member_keys(missing_from(articles, news, ["url"]), securities, NEWS).withColumns(
+    return with_member_keys(articles, securities, NEWS).withColumns(
         {"article_id": derived_uuid("id", NEWS.code, "url"), "sentiment_score": F.lit(0)}
     )
 

@@ -5,15 +5,15 @@ with the data and carry no broadcast hint; Spark broadcasts them while their siz
 """
 
 from datetime import date
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketmart import schema
-from marketmart.functions.dates import day_of_key, in_trailing_window, keyed_in_calendar
+from marketmart.functions.dates import day_of_key, keyed_in_calendar, trailing_keys
 from marketmart.model.dimensions import UNKNOWN
-from marketmart.operators.incremental import history_from
+from marketmart.operators.incremental import near_before, recent_or_whole
 from marketmart.operators.joins import lookup_join
 from marketmart.sources.exports import Tables, open_tables
 from marketmart.sources.warehouse import Version
@@ -21,6 +21,9 @@ from marketmart.sources.warehouse import Version
 # The stamp of the price facts that `NEWEST_BARS` was last brought up to date with.
 NEWEST_BARS_MARK = "newest_bars_cover"
 
+# A security that still trades has two bars in this many days, holidays and short outages included.
+_TRADING_DAYS = 14
+
 
 def dated(facts: DataFrame) -> DataFrame:
     """The facts whose `date_key` is a day of the calendar, with that day as `full_date`."""
@@ -79,16 +82,20 @@ def or_unknown(name: str) -> Column:
 
 
 class Star:
-    """The star schema of one warehouse version or export."""
+    """The star schema of one warehouse version or export, with the facts of all or some `days`."""
 
-    def __init__(self, tables: Tables):
-        self.tables = tables
+    def __init__(self, tables: Tables, days: range | None = None):
+        self.tables, self.days = tables, days
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "Star":
         """Open the root of a warehouse or an export."""
         return cls(open_tables(spark, location))
 
+    def trailing(self, as_of: date, days: int) -> "Star":
+        """The same tables with only the facts of a trailing window. Older files stay closed."""
+        return Star(self.tables, trailing_keys(as_of, days))
+
     @property
     def securities(self) -> DataFrame:
         return self.tables.read(schema.DIM_SECURITY)
@@ -99,36 +106,50 @@ class Star:
 
     @property
     def prices(self) -> DataFrame:
-        return self.tables.read(schema.FACT_PRICES)
+        return self.tables.read(schema.FACT_PRICES, self.days)
 
     @property
     def news(self) -> DataFrame:
-        return self.tables.read(schema.FACT_NEWS)
+        return self.tables.read(schema.FACT_NEWS, self.days)
 
     @property
     def economics(self) -> DataFrame:
-        return self.tables.read(schema.FACT_ECONOMICS)
+        return self.tables.read(schema.FACT_ECONOMICS, self.days)
 
-    @property
-    def newest_prices(self) -> DataFrame:
-        """Price facts that include each security's `two_newest_days`.
+    def newest_prices(self, as_of: date) -> DataFrame:
+        """Price facts that include each security's `two_newest_days`, at any age.
 
-        Where the loads have kept just those in a table of their own, no history is read.
+        Where the loads have kept just those in a table of their own, no history is read. Otherwise
+        `as_of` says where to look first, and older bars are taken only of the securities that lack
+        two days in the fortnight before it.
         """
         kept = isinstance(self.tables, Version) and self.tables.marks.get(NEWEST_BARS_MARK)
         if kept and kept == self.tables.stamp(schema.FACT_PRICES):
             return self.tables.read(schema.NEWEST_BARS)
-        return self.prices
+
+        def lacking(recent: DataFrame) -> DataFrame:
+            unseen = self.securities.selectExpr("security_key", "NULL")
+            days = priced(recent).select("security_key", "date_key").union(unseen)
+            is_short = F.expr("min(date_key) <=> max(date_key) AS is_short")
+            return days.groupBy("security_key").agg(is_short).where("is_short")
+
+        read = partial(self.tables.read, schema.FACT_PRICES)
+        horizon = trailing_keys(as_of, _TRADING_DAYS).start
+        return recent_or_whole(read, horizon, "security_key", lacking)
 
     def recent_economics(self, as_of: date, days: int) -> DataFrame:
         """Economic facts that include those of a trailing window and each one's predecessor.
 
-        Where days are partitions, most older ones are not read. Other tables are read in one pass.
+        Older history is taken only of the series without an observation in the months before it.
         """
-        if not (isinstance(self.tables, Version) and self.tables.by_day):
-            return self.economics
-        facts = dated(self.economics)
-        return history_from(facts, facts.where(in_trailing_window(as_of, days)), "indicator_key")
+        start = trailing_keys(as_of, days).start
+
+        def lacking(near: DataFrame) -> DataFrame:
+            is_baseless = F.expr(f"min(date_key) >= {start} AS is_baseless")
+            return dated(near).groupBy("indicator_key").agg(is_baseless).where("is_baseless")
+
+        read = partial(self.tables.read, schema.FACT_ECONOMICS)
+        return recent_or_whole(read, near_before(start), "indicator_key", lacking)
 
     @property
     def bars(self) -> DataFrame:

@@ -21,7 +21,9 @@ def cast_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def is_one_of(column: str, numbers: Iterable[int]) -> Column:
-    """`isin` for long lists of integers, which it would send to the JVM one by one."""
+    """`isin` for long lists of integers, which it would send to the JVM one by one, and ranges."""
+    if isinstance(numbers, range):
+        return F.expr(f"`{column}` >= {numbers.start} AND `{column}` <= {numbers.stop - 1}")
     listed = ", ".join(str(int(number)) for number in numbers)
     return F.expr(f"`{column}` IN ({listed})" if listed else "false")
 

@@ -1,16 +1,43 @@
 """Reading only as much of a history as some changes can affect."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.functions.dates import keys_before, keys_from
+from marketmart.operators.joins import screened
 from marketmart.operators.ranking import last_per_key
 from marketmart.runtime import Totals, write_and_reread
 
 # Far enough back for the previous row of a daily, weekly, monthly or quarterly member.
 _NEAR_MONTHS = 4
 
+# Gives a table's rows of some days, and opens as few of its other files as it can.
+ReadDays = Callable[[range], DataFrame]
+
+
+def near_before(key: int) -> int:
+    """A key a few months before the given one, from which on most members have an earlier row."""
+    year, month = divmod(key // 100, 100)
+    year, month = divmod(12 * year + month - 1 - _NEAR_MONTHS, 12)
+    return min(10000 * year + 100 * (month + 1), key)
+
 
-def history_from(rows: DataFrame, changed: DataFrame, member: str) -> DataFrame:
+def recent_or_whole(
+    read: ReadDays, horizon: int, member: str, lacking: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows from the day `horizon` on, and all rows of the members that are `lacking` in those.
+
+    Older rows of a few more members may be among them. All are picked where they lie, in the same
+    plan, so the rest of the history is never sorted or shuffled. If no member is lacking, it is not
+    read either.
+    """
+    recent = read(keys_from(horizon))
+    return recent.union(screened(read(keys_before(horizon)), lacking(recent), [member]))
+
+
+def history_from(read: ReadDays, changed: DataFrame, member: str) -> DataFrame:
     """Each changed member's rows from its earliest changed day on, and the one row before them.
 
     That row is marked `is_base`. It is sought in the few months before the earliest change first.
@@ -18,22 +45,21 @@ def history_from(rows: DataFrame, changed: DataFrame, member: str) -> DataFrame:
     members, so the cost follows the changes and not the table's age.
 
     Args:
-        rows: Rows with a `member` and a `date_key`. On one day the highest `id`, if any, is last.
+        read: Gives rows with a `member` and a `date_key`. On one day the highest `id` is last.
         changed: The `member` and `date_key` of each change.
     """
     day, start, span = F.col("date_key"), F.col("start"), Totals(first=F.min("start"))
     starts = write_and_reread(changed.groupBy(member).agg(F.min(day).alias("start")), span)
     if not span["count"]:
-        return rows.limit(0).withColumn("is_base", F.lit(False))
-    year, month = divmod(span["first"] // 100, 100)
-    year, month = divmod(12 * year + month - 1 - _NEAR_MONTHS, 12)
-    horizon = min(10000 * year + 100 * (month + 1), span["first"])
+        return read(range(0)).limit(0).withColumn("is_base", F.lit(False))
 
-    found = rows.where(day >= horizon).join(starts, member)
+    horizon = near_before(span["first"])
+    rows = read(keys_from(horizon))
+    found = rows.join(starts, member)
     based, lacking = found.where(day < start).select(member).distinct(), Totals()
     baseless = write_and_reread(starts.join(based, member, "left_anti"), lacking)
     if lacking["count"]:
-        found = found.unionByName(rows.where(day < horizon).join(baseless, member))
+        found = found.unionByName(read(keys_before(horizon)).join(baseless, member))
     order = F.struct(*(name for name in ("date_key", "id") if name in rows.columns))
     bases = last_per_key(found.where(day < start), [member], order)
     affected = found.where(day >= start).unionByName(bases)

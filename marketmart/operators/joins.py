@@ -1,4 +1,4 @@
-"""Joins beyond the plain equi-join: skew-safe lookups, as-of matches and keyed updates."""
+"""Joins beyond the plain equi-join: skew-safe lookups, screens, as-of matches, keyed updates."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,11 @@ from marketmart.runtime import Totals, write_and_reread
 
 _BROADCAST_BYTES = 1 << 26
 
+# A screen has 2^20 words of 64 bits at most, and a key sets four bits of one word. Of other keys it
+# lets through under 0.1% with two million keys in it, and about 3% with eight million.
+_SCREEN_WORD_BITS = 20
+_SCREEN_PROBES = 4
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -47,9 +52,32 @@ def measured_side(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(write_and_reread(rows, totals), totals["size"] or 0)
 
 
+def screened(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `wanted`, and a few others, found without shuffling `rows`.
+
+    This is a semi-join reduction: put it before the exact join of a long history with one batch.
+    The keys, which need the same types on both sides, go into a blocked Bloom filter. That is a
+    table of its non-empty words, so it is small for few keys and bounded for any number, and it is
+    always broadcast. More keys only let more rows through. Without any, `rows` are not even read.
+    """
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = f"{digest} & {(1 << _SCREEN_WORD_BITS) - 1}"
+    bits = " | ".join(
+        f"shiftleft(1L, int(shiftright({digest}, {_SCREEN_WORD_BITS + 6 * probe}) & 63))"
+        for probe in range(_SCREEN_PROBES)
+    )
+    screen = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"({word}) = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(screen), passes, "left_semi")
+
+
 def missing_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `stored`. Keys may be hot on both sides."""
-    return lookup_join(rows, stored.select(*keys).distinct(), keys, "left_anti")
+    """The rows whose key does not occur in `stored`. Keys may be hot on both sides.
+
+    The stored keys are `screened` first, so the shuffle follows `rows` and not what is stored.
+    """
+    candidates = screened(stored.select(*keys), rows, keys)
+    return lookup_join(rows, candidates.distinct(), keys, "left_anti")
 
 
 def asof_join(

@@ -7,12 +7,13 @@ with a note of how far the batch has got. A restart therefore repeats one phase
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from marketmart.model.feeds import ECON, NEWS, PRICES
+from marketmart.model.feeds import ECON, FEEDS, NEWS, PRICES
 from marketmart.operators.frames import literal_frame
 from marketmart.plans import loads
 from marketmart.plans.progress import finish_batches, open_batches
-from marketmart.plans.transform import load_dimensions, load_facts
+from marketmart.plans.transform import assess_feeds, load_dimensions, load_facts
 from marketmart.quality.accounts import count_tables
+from marketmart.runtime import scratch_space
 from marketmart.schema import DIM_SECURITY, LOAD_LOG, STAR_TABLES
 from marketmart.sources.warehouse import Draft, Warehouse
 
@@ -35,7 +36,7 @@ def backlog_phases(warehouse: Warehouse) -> Iterator[Progress]:
     for batch in open_batches(warehouse.current()):
         phase = None
         while phase != FINISHED:
-            with warehouse.transaction() as draft:
+            with scratch_space(warehouse.spark), warehouse.transaction() as draft:
                 phase = _run_next_phase(draft, batch)
             yield Progress(batch, phase)
 
@@ -49,13 +50,14 @@ def _run_next_phase(draft: Draft, batch: int) -> str:
     mark = f"added_rows.{batch}"
     added = draft.marks.setdefault(mark, {})
     if DIM_SECURITY.name not in added:
-        added.update(load_dimensions(draft, [batch]))
+        added.update(load_dimensions(draft, [batch], FEEDS))
         return DIMENSIONS
     if PRICES.fact.name not in added:
         added[PRICES.fact.name] = loads.load_daily_facts(draft, PRICES, [batch]).added.count
         return PRICE_FACTS
-    for name, load in load_facts(draft, [batch], (NEWS, ECON)).items():
-        added[name] = load.added.count
+    rest = (NEWS, ECON)
+    loaded, _ = load_facts(draft, [batch], assess_feeds(draft, [batch], rest))
+    added.update({feed.fact.name: loaded[feed.fact.name] for feed in rest})
     totals = count_tables(draft, STAR_TABLES)
     entries = [(batch, name, added[name], total) for name, total in totals.items()]
     draft.append(LOAD_LOG, literal_frame(draft.spark, LOAD_LOG.columns, entries).coalesce(1))

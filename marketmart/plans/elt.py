@@ -6,10 +6,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.plans.setup import create_warehouse
-from marketmart.plans.staging import stage_responses
+from marketmart.plans.staging import stage_files, stage_responses, unstaged_files
 from marketmart.plans.transform import TransformReport, transform_staging
 from marketmart.schema import API_RESPONSES
-from marketmart.sources.landing import read_landed
 from marketmart.sources.warehouse import Warehouse
 
 
@@ -44,8 +43,9 @@ def run_elt(
 ) -> RunReport:
     """Load one or more landing folders into the warehouse at `root`, which is created if need be.
 
-    Responses may land in any file format of Spark's, such as JSON lines.
+    Responses may land in any file format of Spark's, such as JSON lines. Files that an earlier run
+    has staged are not opened. Otherwise this is `load_responses`.
     """
-    responses = read_landed(spark, landing, replace(API_RESPONSES, format=landing_format))
-    warehouse = create_warehouse(spark, root)
-    return load_responses(warehouse, responses, strict=strict, dedupe_news=dedupe_news)
+    warehouse, table = create_warehouse(spark, root), replace(API_RESPONSES, format=landing_format)
+    staged = stage_files(warehouse, unstaged_files(warehouse.current(), landing), table)
+    return RunReport(staged, transform_staging(warehouse, strict=strict, dedupe_news=dedupe_news))

@@ -4,7 +4,7 @@ New rows are checked against their table's constraints while they are still part
 a violation fails the load before anything reaches the warehouse.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 from marketmart.functions.dates import load_time
 from marketmart.learning.sentiment import with_stored_tone
 from marketmart.model import changes, dimensions, facts
-from marketmart.model.cleaning import loadable_rows, staged_days
+from marketmart.model.cleaning import bad_rows, survey
 from marketmart.model.feeds import ECON, NEWS, PRICES, Feed
 from marketmart.model.star import NEWEST_BARS_MARK, two_newest_days
-from marketmart.operators.frames import is_one_of
+from marketmart.operators.frames import is_one_of, union_all
 from marketmart.operators.incremental import history_from
 from marketmart.operators.joins import json_size, upsert
-from marketmart.plans.progress import Batches, nothing_staged
-from marketmart.plans.rejects import AssessedDays, reject_bad_rows, reject_from_days
+from marketmart.plans.progress import Batches
+from marketmart.plans.rejects import list_rejects
 from marketmart.quality.constraints import require_constraints
 from marketmart.runtime import Totals, in_parallel, write_and_reread
-from marketmart.schema import DIM_DATE, NEWEST_BARS, REJECTS, WAITING_NEWS, Table
+from marketmart.schema import DIM_DATE, NEWEST_BARS, WAITING_NEWS, Table
 from marketmart.settings import CALENDAR_END, CALENDAR_START
 from marketmart.sources.warehouse import Draft
 from marketmart.sources.writes import (
@@ -50,6 +50,13 @@ class FactLoad(NamedTuple):
     rejects: DataFrame
 
 
+class Assessed(NamedTuple):
+    """What staged rows hold for a load: `new` rows and `rejects`, each None if there are none."""
+
+    new: DataFrame | None
+    rejects: DataFrame | None
+
+
 def load_calendar(draft: Draft, first: date = CALENDAR_START, last: date = CALENDAR_END) -> Added:
     """Add the missing days from `first` to `last` to the calendar dimension."""
     span = f"{first}/{last}"
@@ -74,56 +81,98 @@ def load_daily_facts(draft: Draft, feed: Feed, batches: Batches = None) -> FactL
 
     Their members must be loaded first. Bad rows and the losers of conflicts go to the rejects.
     """
-    if nothing_staged(draft, feed.staging, batches):
-        return _skipped(draft, feed)
-    days = assess_staged_days(draft, feed, batches)
+    return load_assessed(draft, feed, assess(draft, feed, batches), batches)
 
-    def insert() -> Added:
-        if not days.any_new:
-            return nothing_added(draft, feed.fact)
-        new = facts.with_member_keys(days.rows.where("is_new"), draft.read(feed.dimension), feed)
-        return insert_daily_facts(draft, feed, new)
 
-    reject = partial(reject_from_days, draft, feed, days, batches)
-    return FactLoad(*in_parallel(draft.spark, (insert, reject)))
+def load_news(draft: Draft, batches: Batches = None, *, dedupe: bool = False) -> FactLoad:
+    """Append the staged articles whose url is not stored yet.
 
+    Securities must be loaded first. An article of an unknown symbol waits, and is tried again
+    by every later load. With `dedupe`, a url loads once per symbol. If the warehouse has learned a
+    sentiment model, the new articles are scored with it.
+    """
+    return load_assessed(draft, NEWS, assess(draft, NEWS, batches), batches, dedupe=dedupe)
+
+
+def assess(draft: Draft, feed: Feed, batches: Batches = None) -> Assessed:
+    """Compare a feed's staged rows with its facts, once. Their members need not be loaded yet.
 
-def assess_staged_days(draft: Draft, feed: Feed, batches: Batches = None) -> AssessedDays:
-    """`facts.assess_days` of staged rows, computed once. Only their days' stored facts are read."""
+    Of the facts, only the staged days are read, or the urls that pass a screen of the staged ones.
+    """
     staged = draft.read(feed.staging, batches)
-    stored, members = facts_of_staged_days(draft, staged, feed), draft.read(feed.dimension)
+    if feed is NEWS:
+        candidates = staged
+        if batches is not None:
+            earlier = draft.read(WAITING_NEWS).where(~is_one_of("batch_id", batches))
+            candidates = staged.unionByName(earlier)
+        unseen = facts.unseen_articles(candidates, draft.read(NEWS.fact))
+        return Assessed(write_and_reread(unseen), bad_rows(staged, NEWS))
+
+    staged, keys = survey(staged, feed)
+    stored, members = draft.read(feed.fact, keys), draft.read(feed.dimension)
     suspect_size = F.when(F.col("has_rejects"), json_size([*feed.member_day, *feed.measures]))
     found = Totals(any_new=F.max("is_new"), suspect_bytes=F.sum(suspect_size))
-    days = write_and_reread(facts.assess_days(staged, stored, members, feed), found)
-    return AssessedDays(days, bool(found["any_new"]), found["suspect_bytes"] or 0)
+    days, rejects = write_and_reread(facts.assess_days(staged, stored, members, feed), found), None
+    if size := found["suspect_bytes"]:
+        suspects = broadcast_if_small(facts.days_with_rejects(days, feed), size)
+        rejects = facts.rejected_rows(staged, suspects, feed)
+    return Assessed(days.where("is_new") if found["any_new"] else None, rejects)
+
+
+def load_assessed(
+    draft: Draft, feed: Feed, assessed: Assessed, batches: Batches = None, *, dedupe: bool = False
+) -> FactLoad:
+    """`insert_new` rows and list the rejects, side by side."""
+    insert = partial(insert_new, draft, feed, assessed.new, dedupe=dedupe)
+    reject = partial(list_assessed_rejects, draft, [assessed], batches)
+    return FactLoad(*in_parallel(draft.spark, (insert, reject)))
 
 
-def facts_of_staged_days(draft: Draft, staged: DataFrame, feed: Feed) -> DataFrame:
-    """Stored facts that include those of the staged rows' days; of partitioned ones, no others."""
-    is_partitioned = draft.partitions(feed.fact).keys() - {None}
-    return draft.read(feed.fact, staged_days(staged, feed) if is_partitioned else None)
+def list_assessed_rejects(draft: Draft, feeds: Iterable[Assessed], batches: Batches) -> DataFrame:
+    """`list_rejects` of several assessed feeds, in one write."""
+    return list_rejects(draft, [each.rejects for each in feeds if each.rejects], batches)
 
 
-def insert_daily_facts(draft: Draft, feed: Feed, rows: DataFrame) -> Added:
-    """Append keyed bars or observations, with ids, a load time and their placeholder columns."""
-    filled = rows.withColumns(
-        {"created_at": load_time(), "adjusted_close": F.lit(None), "change_percent": F.lit(0)}
+def insert_new(draft: Draft, feed: Feed, new: DataFrame | None, *, dedupe: bool = False) -> Added:
+    """Append the facts for the `new` rows of `assess`. `dedupe` is that of `load_news`."""
+    if new is None:
+        return nothing_added(draft, feed.fact)
+    members = draft.read(feed.dimension)
+    if feed is not NEWS:
+        return insert_daily_facts(draft, feed, facts.with_member_keys(new, members, feed))
+    steps = (
+        lambda: insert_articles(draft, facts.new_articles(new, members, dedupe=dedupe)),
+        lambda: draft.replace(WAITING_NEWS, facts.waiting_articles(new, members)),
     )
+    return in_parallel(draft.spark, steps)[0]
+
+
+def insert_articles(draft: Draft, rows: DataFrame) -> Added:
+    """Append `facts.new_articles`, with their tone and a load time."""
+    stamped = with_stored_tone(rows, draft).withColumn("created_at", load_time())
+    return _checked(draft, NEWS.fact, insert_rows(draft, NEWS.fact, stamped))
+
+
+def insert_daily_facts(draft: Draft, feed: Feed, rows: DataFrame) -> Added:
+    """Append keyed bars or observations, with ids, a load time and placeholders where needed."""
+    placeholders = {"adjusted_close": None, "change_percent": 0}
+    unset = {name: F.lit(value) for name, value in placeholders.items() if name not in rows.columns}
     before = draft.stamp(feed.fact)
-    added = _checked(draft, feed.fact, insert_numbered(draft, feed.fact, filled))
+    added = insert_numbered(draft, feed.fact, rows.withColumns(unset | {"created_at": load_time()}))
+    steps = [partial(_checked, draft, feed.fact, added)]
     if feed is PRICES:
-        keep_newest_bars(draft, before, added.rows)
-    return added
+        steps.append(partial(keep_newest_bars, draft, before, added.rows))
+    return in_parallel(draft.spark, steps)[0]
 
 
 def keep_newest_bars(draft: Draft, before: str, changed: DataFrame | None = None) -> None:
     """Bring `NEWEST_BARS` up to date, given the price facts' stamp `before` they were written to.
 
     `changed` holds the bars that were added or got another close, if any did. A table that was
-    behind is then rebuilt from all history. A warehouse without day partitions keeps none.
+    behind is then rebuilt from all history.
     """
     covered, now = draft.marks.get(NEWEST_BARS_MARK), draft.stamp(PRICES.fact)
-    if not draft.by_day or covered == now or (changed is None and covered != before):
+    if covered == now or (changed is None and covered != before):
         return
     if covered != before:
         draft.replace(NEWEST_BARS, two_newest_days(draft.read(PRICES.fact)))
@@ -133,50 +182,45 @@ def keep_newest_bars(draft: Draft, before: str, changed: DataFrame | None = None
     draft.marks[NEWEST_BARS_MARK] = now
 
 
-def load_news(draft: Draft, batches: Batches = None, *, dedupe: bool = False) -> FactLoad:
-    """Append the staged articles whose url is not stored yet.
+def store_changes(
+    draft: Draft, *, new: DataFrame | None = None, revised: DataFrame | None = None
+) -> Added:
+    """Bring `change_percent` up to date, and append `new` keyed observations with theirs.
 
-    Securities must be loaded first. An article of an unknown symbol waits, and is tried again
-    by every later load. With `dedupe`, a url loads once per symbol. If the warehouse has learned a
-    sentiment model, the new articles are scored with it.
+    New observations meet their series' history before they are written, so each is written once,
+    and a stored one is written again only if its change differs. Once all changes have been
+    computed, a series is looked at only from its earliest new observation on. After altering or
+    deleting stored observations, pass their series and days as `revised`.
     """
-    if nothing_staged(draft, NEWS.staging, batches) and not draft.folders_of(WAITING_NEWS):
-        return _skipped(draft, NEWS)
-    candidates = draft.read(NEWS.staging, batches)
-    if batches is not None:
-        earlier = draft.read(WAITING_NEWS).where(~is_one_of("batch_id", batches))
-        candidates = candidates.unionByName(earlier)
-    loadable, securities = loadable_rows(candidates, NEWS), draft.read(NEWS.dimension)
-    new = facts.new_articles(loadable, draft.read(NEWS.fact), securities, dedupe=dedupe)
-    new = with_stored_tone(new, draft)
-    added, bad, _ = in_parallel(
-        draft.spark,
-        [
-            partial(insert_rows, draft, NEWS.fact, new.withColumn("created_at", load_time())),
-            partial(reject_bad_rows, draft, NEWS, batches),
-            partial(draft.replace, WAITING_NEWS, facts.waiting_articles(loadable, securities)),
-        ],
-    )
-    return FactLoad(_checked(draft, NEWS.fact, added), bad)
-
-
-def store_changes(draft: Draft, revised: DataFrame | None = None) -> None:
-    """Bring the stored `change_percent` of the observations up to date.
+    table, covered = ECON.fact, draft.marks.get(_CHANGES_MARK)
+    causes = [rows for rows in (new, revised) if rows is not None]
+    if covered is None:
+        history, wanted = draft.read(table), True
+    else:
+        if covered < highest_key(draft, table):
+            causes.append(draft.read(table).where(F.col("id") > covered))
+        if not causes:
+            return nothing_added(draft, table)
+        changed = union_all(rows.select(*table.unique) for rows in causes)
+        history = history_from(partial(draft.read, table), changed, ECON.member_key)
+        wanted = ~F.col("is_base")
+    if new is not None:
+        history = history.unionByName(new.select(*table.unique, "value"), allowMissingColumns=True)
+
+    is_stored = F.col("id").isNotNull()
+    found = Totals(days=F.collect_set(F.when(is_stored, F.col("date_key"))))
+    due = write_and_reread(changes.corrected_changes(history, wanted), found)
 
-    Once all changes have been computed, a series is looked at again only from its earliest new
-    observation on. After altering stored values, pass their series and days as `revised`.
-    """
-    covered, newest = draft.marks.get(_CHANGES_MARK), highest_key(draft, ECON.fact)
-    if covered == newest and revised is None:
-        return
-    economics, wanted = draft.read(ECON.fact), True
-    if covered is not None:
-        changed = economics.where(F.col("id") > covered).select(*ECON.fact.unique)
-        if revised is not None:
-            changed = changed.union(revised.select(changed.columns))
-        economics, wanted = history_from(economics, changed, "indicator_key"), ~F.col("is_base")
-    update_rows(draft, ECON.fact, changes.corrected_changes(economics, wanted))
-    draft.marks[_CHANGES_MARK] = newest
+    def insert() -> Added:
+        if new is None:
+            return nothing_added(draft, table)
+        return insert_daily_facts(draft, ECON, due.where(~is_stored))
+
+    corrections = due.where(is_stored).select("id", "change_percent")
+    correct = partial(update_rows, draft, table, corrections, found["days"])
+    added, _ = in_parallel(draft.spark, (insert, correct))
+    draft.marks[_CHANGES_MARK] = highest_key(draft, table)
+    return added
 
 
 def store_pending_changes(draft: Draft) -> None:
@@ -189,17 +233,11 @@ def _load_members(
     draft: Draft, feed: Feed, find: Callable[[DataFrame, DataFrame], DataFrame], batches: Batches
 ) -> Added:
     table = feed.dimension
-    if nothing_staged(draft, feed.staging, batches):
-        return nothing_added(draft, table)
     new = find(draft.read(feed.staging, batches), draft.read(table))
     added = insert_numbered(draft, table, new.withColumn("created_at", load_time()))
     return _checked(draft, table, added)
 
 
-def _skipped(draft: Draft, feed: Feed) -> FactLoad:
-    return FactLoad(nothing_added(draft, feed.fact), nothing_added(draft, REJECTS).rows)
-
-
 def _checked(draft: Draft, table: Table, added: Added) -> Added:
     if added.count:
         require_constraints(added.rows, table, draft)

@@ -5,15 +5,24 @@ from pyspark.sql import functions as F
 
 from marketmart.analytics import breadth
 from marketmart.model import adjustments, facts, history
-from marketmart.model.cleaning import loadable_rows
+from marketmart.model.cleaning import loadable_rows, survey
 from marketmart.model.feeds import ECON, PRICES, Feed
 from marketmart.model.star import Star, one_per_day, priced, with_security
 from marketmart.operators.incremental import history_from
 from marketmart.plans import loads
 from marketmart.plans.progress import Batches
 from marketmart.runtime import materialize, write_and_reread
-from marketmart.schema import CORPORATE_ACTIONS, FACT_PRICES, FACT_TABLES, READING, Table
-from marketmart.sources.warehouse import Draft, Warehouse
+from marketmart.schema import (
+    CORPORATE_ACTIONS,
+    FACT_PRICES,
+    FACT_TABLES,
+    READING,
+    STAGED_FILES,
+    Table,
+)
+from marketmart.sources import files
+from marketmart.sources.layout import FILE_BYTES, WRITE_PREFIX, files_of
+from marketmart.sources.warehouse import VERSIONS, Draft, Warehouse
 from marketmart.sources.writes import highest_key, update_rows, upsert_rows
 
 INDICATOR_VINTAGES = Table(
@@ -29,7 +38,7 @@ INDICATOR_VINTAGES = Table(
         "revision": "decimal(16,4)",
     },
     bookkeeping={"date_key": "int"},
-    partition_by="date_key",
+    arranged_by="date_key",
 )
 
 BREADTH_HISTORY = Table(
@@ -60,8 +69,11 @@ def upsert_price_revisions(warehouse: Warehouse, batches: Batches = None) -> Dat
     """
     with warehouse.transaction() as draft:
         loads.load_securities(draft, batches)
-        applied = _merge_revisions(draft, PRICES, batches)
-        if _BREADTH_MARK in draft.marks and not applied.dropna(subset="stored").isEmpty():
+        before = draft.stamp(FACT_PRICES)
+        applied, replaced = _revise_stored(draft, PRICES, batches)
+        loads.keep_newest_bars(draft, before, replaced)
+        loads.insert_daily_facts(draft, PRICES, applied.where("stored IS NULL"))
+        if _BREADTH_MARK in draft.marks and not replaced.isEmpty():
             del draft.marks[_BREADTH_MARK]
         return applied
 
@@ -73,23 +85,18 @@ def upsert_indicator_revisions(warehouse: Warehouse, batches: Batches = None) ->
     """
     with warehouse.transaction() as draft:
         loads.load_indicators(draft, batches)
-        applied = _merge_revisions(draft, ECON, batches)
-        loads.store_changes(draft, applied)
+        applied, replaced = _revise_stored(draft, ECON, batches)
+        loads.store_changes(draft, new=applied.where("stored IS NULL"), revised=replaced)
         return applied
 
 
-def _merge_revisions(draft: Draft, feed: Feed, batches: Batches) -> DataFrame:
-    staged = draft.read(feed.staging, batches)
-    stored, members = loads.facts_of_staged_days(draft, staged, feed), draft.read(feed.dimension)
+def _revise_stored(draft: Draft, feed: Feed, batches: Batches) -> tuple[DataFrame, DataFrame]:
+    """Update the stored facts; return all revisions, the new rows included, and those updates."""
+    staged, days = survey(draft.read(feed.staging, batches), feed)
+    stored, members = draft.read(feed.fact, days), draft.read(feed.dimension)
     revisions = materialize(facts.revisions(loadable_rows(staged, feed), stored, members, feed))
-    is_new = F.col("stored").isNull()
-    replacements = revisions.where(~is_new).select("stored.id", *feed.fact.unique, *feed.measures)
-    before = draft.stamp(feed.fact)
-    replaced = update_rows(draft, feed.fact, replacements)
-    if feed is PRICES:
-        loads.keep_newest_bars(draft, before, replaced)
-    loads.insert_daily_facts(draft, feed, revisions.where(is_new))
-    return revisions
+    replacements = revisions.select("stored.id", *feed.fact.unique, *feed.measures)
+    return revisions, update_rows(draft, feed.fact, replacements.dropna(subset="id"))
 
 
 def compact_price_staging(warehouse: Warehouse) -> DataFrame:
@@ -98,20 +105,38 @@ def compact_price_staging(warehouse: Warehouse) -> DataFrame:
         return draft.replace(PRICES.staging, history.collapse_copies(draft.read(PRICES.staging)))
 
 
-def merge_small_folders(warehouse: Warehouse, most_folders: int = 24) -> None:
-    """Rewrite each fact partition that appends have spread over more than `most_folders`.
+def merge_small_folders(
+    warehouse: Warehouse, most_folders: int = 24, small_bytes: int = 1 << 24
+) -> None:
+    """Combine the small files of each fact table that has more than `most_folders` writes.
 
-    Every load adds a folder to the partitions it touches. Rows stay as they are.
+    Every load adds a write. Rows stay as they are, and files of `small_bytes` or more are not read.
     """
     with warehouse.transaction() as draft:
         before = draft.stamp(FACT_PRICES)
-        for table in FACT_TABLES:
-            spread = draft.partitions(table).items()
-            if crowded := [day for day, folders in spread if len(folders) > most_folders]:
-                draft.rewrite(table, crowded, lambda rows: rows)
+        for table in (*FACT_TABLES, STAGED_FILES):
+            if len(draft.folders_of(table)) <= most_folders:
+                continue
+            small = files_of(draft.read_located(table).where(F.col(FILE_BYTES) < small_bytes))
+            if len(small) > 1:
+                draft.rewrite(table, small, lambda rows: rows)
         loads.keep_newest_bars(draft, before)
 
 
+def unused_paths(warehouse: Warehouse) -> list[str]:
+    """The writes and files, here and in the annexes, that the latest version does not use.
+
+    They can be expired once no job is writing and no reader or working copy needs them.
+    """
+    spark, root, version = warehouse.spark, warehouse.root, warehouse.current()
+    writes = set(files.matching(spark, f"{root}/*/*{WRITE_PREFIX}*"))
+    unused = writes.difference(*version.folders.values())
+    unused.update(path for write in writes for path in version.superseded.get(write, []))
+    for versions in files.matching(spark, f"{root}/*/{VERSIONS}"):
+        unused.update(unused_paths(Warehouse(spark, versions.rpartition("/")[0])))
+    return sorted(unused)
+
+
 def record_vintages(warehouse: Warehouse) -> DataFrame:
     """Rebuild the revision history of all staged observations, and return it read back."""
     with warehouse.transaction() as draft:
@@ -124,6 +149,10 @@ def refresh_breadth_history(warehouse: Warehouse) -> DataFrame:
     After loads, a security is looked at again only from its earliest new bar on. The first refresh,
     and one after stored bars were revised, goes over all history.
     """
+
+    def closes(days: range | None) -> DataFrame:
+        return priced(draft.read(FACT_PRICES, days)["id", *FACT_PRICES.unique, "close_price"])
+
     with warehouse.transaction() as draft:
         covered, newest = draft.marks.get(_BREADTH_MARK), highest_key(draft, FACT_PRICES)
         star = Star(draft)
@@ -131,8 +160,7 @@ def refresh_breadth_history(warehouse: Warehouse) -> DataFrame:
             draft.replace(BREADTH_HISTORY, breadth.breadth_from(breadth.daily_tallies(star.bars)))
         elif newest > covered:
             stored, is_new = draft.read(BREADTH_HISTORY), F.col("id") > covered
-            prices = priced(star.prices.select("id", *FACT_PRICES.unique, "close_price"))
-            affected = history_from(prices, prices.where(is_new), "security_key")
+            affected = history_from(closes, closes(None).where(is_new), "security_key")
             bars = one_per_day(with_security(affected, star.securities))
             corrections = breadth.tally_corrections(bars, is_new)
             merged = breadth.breadth_from(

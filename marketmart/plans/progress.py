@@ -6,7 +6,11 @@ its cost follows the size of a run and not the age of the warehouse.
 
 from collections.abc import Collection, Iterable
 
-from marketmart.schema import STAGING_TABLES, Table
+from pyspark.sql import functions as F
+
+from marketmart.model.feeds import FEEDS, Feed
+from marketmart.operators.frames import is_one_of, union_all
+from marketmart.runtime import Totals
 from marketmart.sources.warehouse import Draft, Version
 
 # The staged batches that a step works on; None means all of them.
@@ -15,27 +19,44 @@ Batches = Collection[int] | None
 _FINISHED = "finished_batches"
 
 
-def staged_batches(version: Version) -> set[int]:
-    """The ids of all batches in staging."""
-    return version.batches(*STAGING_TABLES)
+def batches_by_feed(
+    version: Version, among: Batches = None, *, only_open: bool = False
+) -> dict[Feed, set[int]]:
+    """The batches in which each feed has staged rows. Feeds without any are left out."""
+    feeds = [feed for feed in FEEDS if version.folders_of(feed.staging)]
+    if not feeds:
+        return {}
+    staged = union_all(
+        version.read(feed.staging, among).selectExpr(f"'{feed.name}' AS feed", "batch_id")
+        for feed in feeds
+    )
+    if only_open:
+        staged = staged.where(~is_one_of("batch_id", finished_batches(version)))
+    sets = {f.name: F.expr(f"collect_set(if(feed = '{f.name}', batch_id, NULL))") for f in feeds}
+    found = Totals(**sets).gather(staged)
+    return {feed: set(found[feed.name]) for feed in feeds if found[feed.name]}
 
 
-def nothing_staged(version: Version, table: Table, batches: Batches) -> bool:
-    """Whether it is clear without a scan that a staging table has no rows in these batches."""
-    present = version.partitions(table).keys()
-    return not present if batches is None else present.isdisjoint([None, *batches])
+def staged_batches(version: Version) -> set[int]:
+    """The ids of all batches in staging."""
+    return set().union(*batches_by_feed(version).values())
 
 
 def open_batches(version: Version) -> list[int]:
     """The staged batches that no load has finished, ascending."""
-    return sorted(staged_batches(version).difference(version.marks.get(_FINISHED, [])))
+    return sorted(set().union(*batches_by_feed(version, only_open=True).values()))
+
+
+def finished_batches(version: Version) -> list[int]:
+    """The batches that are loaded in full, ascending."""
+    return version.marks.get(_FINISHED, [])
 
 
 def finish_batches(draft: Draft, batches: Iterable[int]) -> None:
     """Record batches as loaded."""
-    draft.marks[_FINISHED] = sorted({*draft.marks.get(_FINISHED, []), *batches})
+    draft.marks[_FINISHED] = sorted({*finished_batches(draft), *batches})
 
 
 def reopen_batches(draft: Draft, batches: Iterable[int]) -> None:
     """Have the next load look at batches again, because late rows were staged in them."""
-    draft.marks[_FINISHED] = sorted(set(draft.marks.get(_FINISHED, [])).difference(batches))
+    draft.marks[_FINISHED] = sorted(set(finished_batches(draft)).difference(batches))

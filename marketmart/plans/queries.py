@@ -7,6 +7,7 @@ returns what the job wrote, read back. That shows what a job would do before it
 import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,11 @@ from marketmart.model.star import Star
 from marketmart.operators.frames import literal_frame, union_all
 from marketmart.plans import backlog, elt, loads, maintenance, setup, snapshot, staging, transform
 from marketmart.quality.accounts import column_counts, count_tables, fact_totals
-from marketmart.runtime import new_work_folder
+from marketmart.quality.constraints import deferred_constraints
+from marketmart.runtime import in_parallel, new_work_folder
 from marketmart.schema import FACT_TABLES, IMPORTED_TABLES, STAGING_TABLES, STAR_TABLES
 from marketmart.settings import CALENDAR_END, CALENDAR_START, DEFAULT_AS_OF
-from marketmart.sources.exports import Export, copy_by_day, open_tables, working_copy
+from marketmart.sources.exports import Export, open_tables, working_copy
 from marketmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,7 +42,7 @@ def create_warehouse(spark: SparkSession, location: str) -> DataFrame:
     """Set up the nine tables and import existing data, twice; count each column's filled rows."""
     source, root = open_tables(spark, location), new_work_folder(spark, "warehouse")
     for _ in range(2):
-        warehouse = setup.create_warehouse(spark, root, by_day=copy_by_day(source))
+        warehouse = setup.create_warehouse(spark, root)
         setup.import_tables(warehouse, {table: source.read(table) for table in IMPORTED_TABLES})
     return column_counts(warehouse.current(), schema.WAREHOUSE_TABLES)
 
@@ -184,9 +186,10 @@ def load_fact_economics(spark: SparkSession, location: str) -> DataFrame:
 def _load_news(spark: SparkSession, location: str, *, dedupe: bool) -> DataFrame:
     tables = (PRICES.staging, NEWS.staging, NEWS.dimension, NEWS.fact)
     warehouse = working_copy(spark, location, tables)
-    with warehouse.transaction() as draft:
-        loads.load_securities(draft)
-        added = loads.load_news(draft, dedupe=dedupe).added.rows
+    with warehouse.transaction() as draft, deferred_constraints():
+        steps = (partial(loads.load_securities, draft), partial(loads.assess, draft, NEWS))
+        _, assessed = in_parallel(spark, steps)
+        added = loads.load_assessed(draft, NEWS, assessed, dedupe=dedupe).added.rows
     return _coded_facts(warehouse, added, NEWS).select(
         F.col(NEWS.code).alias("symbol"),
         "url",

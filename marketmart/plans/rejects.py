@@ -1,17 +1,14 @@
-"""Listing staged rows in the rejects table. No row is listed twice, and staging stays as it is.
-
-Each step returns the rejects that it added, read back.
-"""
+"""Listing staged rows in the rejects table. No row is listed twice, and staging stays as it is."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.model.cleaning import bad_rows
-from marketmart.model.facts import CONFLICT, days_with_rejects, rejected_rows
+from marketmart.model.facts import CONFLICT
 from marketmart.model.feeds import FEEDS, Feed
-from marketmart.operators.joins import broadcast_if_small
+from marketmart.operators.frames import union_all
 from marketmart.plans.progress import Batches
 from marketmart.runtime import Totals
 from marketmart.schema import REJECTS
@@ -26,26 +23,12 @@ class Rejected(NamedTuple):
     conflicts: int = 0
 
 
-class AssessedDays(NamedTuple):
-    """The rows of `facts.assess_days`, whether any is new, and the size of those with rejects."""
-
-    rows: DataFrame
-    any_new: bool
-    suspect_bytes: int
-
-
-def reject_bad_rows(draft: Draft, feed: Feed, batches: Batches) -> DataFrame:
-    """List the rows with a day or number that cannot be typed."""
-    return _append_unlisted(draft, bad_rows(draft.read(feed.staging, batches), feed), batches)
-
-
-def reject_from_days(draft: Draft, feed: Feed, days: AssessedDays, batches: Batches) -> DataFrame:
-    """List the bad rows and the conflict losers of assessed member-days."""
-    if not days.suspect_bytes:
+def list_rejects(draft: Draft, found: Sequence[DataFrame], batches: Batches) -> DataFrame:
+    """Append the rejects `found` in some batches, and return those that are new, read back."""
+    if not found:
         return nothing_added(draft, REJECTS).rows
-    suspects = broadcast_if_small(days_with_rejects(days.rows, feed), days.suspect_bytes)
-    rejects = rejected_rows(draft.read(feed.staging, batches), suspects, feed)
-    return _append_unlisted(draft, rejects, batches)
+    listed = draft.read(REJECTS, batches).select("table_name", "id").dropna()
+    return draft.append(REJECTS, union_all(found).join(listed, listed.columns, "left_anti"))
 
 
 def count_rejects(rejects: DataFrame) -> dict[str, Rejected]:
@@ -61,8 +44,3 @@ def count_rejects(rejects: DataFrame) -> dict[str, Rejected]:
 
     counts = Totals(**{feed.fact.name: of_feed(feed) for feed in FEEDS}).gather(cases)
     return {feed.fact.name: Rejected(*counts[feed.fact.name]) for feed in FEEDS}
-
-
-def _append_unlisted(draft: Draft, rejects: DataFrame, batches: Batches) -> DataFrame:
-    listed = draft.read(REJECTS, batches).select("table_name", "id").dropna()
-    return draft.append(REJECTS, rejects.join(listed, listed.columns, "left_anti"))

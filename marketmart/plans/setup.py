@@ -14,7 +14,8 @@ from marketmart.runtime import in_parallel
 from marketmart.schema import IMPORTED_TABLES, STAGING_TABLES, WAREHOUSE_TABLES, Table
 from marketmart.sources import files
 from marketmart.sources.jdbc import Database, read_jdbc
-from marketmart.sources.warehouse import BY_DAY_MARK, Draft, Warehouse
+from marketmart.sources.layout import days_or_batches
+from marketmart.sources.warehouse import Draft, Warehouse
 from marketmart.sources.writes import insert_rows
 
 log = logging.getLogger(__name__)
@@ -24,15 +25,10 @@ class ImportCountError(RuntimeError):
     """An imported table has another number of rows than its source."""
 
 
-def create_warehouse(spark: SparkSession, root: str, *, by_day: bool = True) -> Warehouse:
-    """Open the warehouse at `root`, creating those of its nine tables that are absent.
-
-    A new warehouse partitions its dated tables by day. One that will stay small is faster without
-    `by_day`, although every update then rewrites its whole table.
-    """
+def create_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """Open the warehouse at `root`, creating those of its nine tables that are absent."""
     warehouse = Warehouse(spark, root)
     with warehouse.transaction() as draft:
-        draft.marks.setdefault(BY_DAY_MARK, by_day)
         for table in WAREHOUSE_TABLES:
             draft.create(table)
     return warehouse
@@ -54,7 +50,7 @@ def import_tables(warehouse: Warehouse, sources: Mapping[Table, DataFrame]) -> d
         empty = [table for table in sources if not draft.folders_of(table)]
         in_parallel(draft.spark, (partial(_copy, draft, table, sources[table]) for table in empty))
         for table in set(empty).intersection(STAGING_TABLES):
-            reopen_batches(draft, draft.batches(table))
+            reopen_batches(draft, days_or_batches(draft.read(table), table))
         typed = set(empty).difference(STAGING_TABLES)
         in_parallel(draft.spark, (partial(_warn_if_unsound, draft, table) for table in typed))
     return count_tables(draft, sources)

@@ -152,10 +152,11 @@ def refresh_on_timer(
 
 def _write_snapshot(draft: Draft, star: Star, as_of: date) -> DataFrame:
     economics = star.recent_economics(as_of, panels.INDICATOR_DAYS)
-    latest = moves.latest_moves(star.newest_prices, star.securities)
+    latest = moves.latest_moves(star.newest_prices(as_of), star.securities)
+    month, week = (star.trailing(as_of, days) for days in (panels.PRICE_DAYS, panels.NEWS_DAYS))
     results = {
-        PRICE_HISTORY: panels.recent_prices(star.prices, star.securities, as_of),
-        LATEST_NEWS: panels.latest_news(star.articles, as_of),
+        PRICE_HISTORY: panels.recent_prices(month.prices, star.securities, as_of),
+        LATEST_NEWS: panels.latest_news(week.articles, as_of),
         INDICATOR_HISTORY: panels.recent_observations(economics, star.indicators, as_of),
         MARKET_BREADTH: moves.market_breadth(latest),
     }

@@ -1,23 +1,23 @@
 """The transform: everything staged goes into the star schema in one transaction."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
-
+from marketmart.model.cleaning import bad_rows
+from marketmart.model.facts import with_member_keys
 from marketmart.model.feeds import ECON, FEEDS, NEWS, PRICES, Feed
-from marketmart.operators.frames import union_all
 from marketmart.plans import loads
-from marketmart.plans.loads import FactLoad
-from marketmart.plans.progress import Batches, finish_batches, nothing_staged, open_batches
-from marketmart.plans.rejects import Rejected, count_rejects, reject_bad_rows, reject_from_days
+from marketmart.plans.loads import Assessed
+from marketmart.plans.progress import Batches, batches_by_feed, finish_batches, open_batches
+from marketmart.plans.rejects import Rejected, count_rejects, list_rejects
 from marketmart.quality.accounts import count_tables
-from marketmart.runtime import in_parallel
-from marketmart.schema import DIM_DATE, DIM_INDICATOR, DIM_SECURITY, FACT_TABLES, Table
+from marketmart.quality.constraints import deferred_constraints
+from marketmart.runtime import in_parallel, scratch_space
+from marketmart.schema import DIM_DATE, FACT_TABLES, MEMBER_TABLES, REJECTS, WAITING_NEWS, Table
 from marketmart.sources.warehouse import Draft, Warehouse
-from marketmart.sources.writes import learn_highest_keys
+from marketmart.sources.writes import learn_highest_keys, nothing_added
 
 log = logging.getLogger(__name__)
 
@@ -44,41 +44,51 @@ class DirtyStagingError(ValueError):
         self.rejected = rejected
 
 
-def load_dimensions(draft: Draft, batches: Batches) -> dict[str, int]:
-    """Load the three dimensions side by side; return the rows added to each."""
-    fed = [feed for feed in (PRICES, ECON) if not nothing_staged(draft, feed.staging, batches)]
-    learn_highest_keys(draft, [table for feed in fed for table in (feed.dimension, feed.fact)])
-    steps = {
-        DIM_DATE.name: partial(loads.load_calendar, draft),
-        DIM_SECURITY.name: partial(loads.load_securities, draft, batches),
-        DIM_INDICATOR.name: partial(loads.load_indicators, draft, batches),
-    }
-    results = in_parallel(draft.spark, steps.values())
-    return {name: added.count for name, added in zip(steps, results)}
+def load_dimensions(draft: Draft, batches: Batches, fed: Collection[Feed]) -> dict[str, int]:
+    """Load the calendar and the members of the `fed` feeds; return the rows added to each table."""
+    steps = {PRICES: loads.load_securities, ECON: loads.load_indicators}
+    feeds = [feed for feed in steps if feed in fed]
+    learn_highest_keys(draft, [table for feed in feeds for table in (feed.dimension, feed.fact)])
+    tasks = {feed.dimension.name: partial(steps[feed], draft, batches) for feed in feeds}
+    tasks[DIM_DATE.name] = partial(loads.load_calendar, draft)
+    counts = (added.count for added in in_parallel(draft.spark, tasks.values()))
+    return {table.name: 0 for table in MEMBER_TABLES} | dict(zip(tasks, counts))
+
+
+def assess_feeds(draft: Draft, batches: Batches, fed: Collection[Feed]) -> dict[Feed, Assessed]:
+    """`loads.assess` of each of the `fed` feeds, side by side."""
+    tasks = (partial(loads.assess, draft, feed, batches) for feed in fed)
+    return dict(zip(fed, in_parallel(draft.spark, tasks)))
 
 
 def load_facts(
     draft: Draft,
     batches: Batches,
-    feeds: Sequence[Feed] = FEEDS,
+    assessed: Mapping[Feed, Assessed],
     *,
     dedupe_news: bool = False,
     on_written: Callable[[Table], object] = lambda table: None,
-) -> dict[str, FactLoad]:
-    """Load the feeds' fact tables side by side. Indicator changes follow their facts."""
+) -> tuple[dict[str, int], dict[str, Rejected]]:
+    """Write the `assessed` feeds' facts and rejects side by side; count both by fact table.
 
-    def load(feed: Feed) -> FactLoad:
-        if feed is NEWS:
-            loaded = loads.load_news(draft, batches, dedupe=dedupe_news)
-        else:
-            loaded = loads.load_daily_facts(draft, feed, batches)
+    Observations go in with their changes, and outdated changes are corrected even if none is new.
+    """
+
+    def load(feed: Feed) -> int:
+        new = assessed[feed].new if feed in assessed else None
         if feed is ECON:
-            loads.store_changes(draft)
+            keyed = new and with_member_keys(new, draft.read(ECON.dimension), ECON)
+            added = loads.store_changes(draft, new=keyed)
+        else:
+            added = loads.insert_new(draft, feed, new, dedupe=dedupe_news)
         on_written(feed.fact)
-        return loaded
+        return added.count
+
+    def reject() -> dict[str, Rejected]:
+        return count_rejects(loads.list_assessed_rejects(draft, assessed.values(), batches))
 
-    results = in_parallel(draft.spark, (partial(load, feed) for feed in feeds))
-    return {feed.fact.name: result for feed, result in zip(feeds, results)}
+    *counts, rejected = in_parallel(draft.spark, [*(partial(load, feed) for feed in FEEDS), reject])
+    return {feed.fact.name: count for feed, count in zip(FEEDS, counts)}, rejected
 
 
 def transform_staging(
@@ -98,21 +108,26 @@ def transform_staging(
     Raises:
         DirtyStagingError: A strict load met such rows. No table was changed.
     """
-    with warehouse.transaction() as draft:
-        batches = open_batches(draft) if batches is None else batches
+    with scratch_space(warehouse.spark), warehouse.transaction() as draft:
+        fed = batches_by_feed(draft, batches, only_open=batches is None)
+        batches = sorted(set().union(*fed.values()))
+        if draft.folders_of(WAITING_NEWS):
+            fed.setdefault(NEWS, set())
         if strict:
             unlisted = _list_rejects(draft, batches, conflicts=True)
             if any(map(any, unlisted.values())):
                 raise DirtyStagingError(unlisted)
-        added = load_dimensions(draft, batches)
-        loaded = load_facts(draft, batches, dedupe_news=dedupe_news, on_written=on_written)
+        steps = [partial(step, draft, batches, fed) for step in (load_dimensions, assess_feeds)]
+        steps.append(partial(_count_facts, draft))
+        with deferred_constraints():
+            members, assessed, counts = in_parallel(draft.spark, steps)
+            options = {"dedupe_news": dedupe_news, "on_written": on_written}
+            added, rejected = load_facts(draft, batches, assessed, **options)
+        for table in FACT_TABLES:
+            counts[table.name] += added[table.name]
+            draft.marks[_count_mark(table)] = {draft.stamp(table): counts[table.name]}
         finish_batches(draft, batches)
-    added.update({name: load.added.count for name, load in loaded.items()})
-    counts = (
-        partial(count_rejects, union_all(load.rejects for load in loaded.values())),
-        partial(count_tables, draft, FACT_TABLES),
-    )
-    report = TransformReport(added, *in_parallel(draft.spark, counts))
+    report = TransformReport(members | added, rejected, counts)
     log.info("transformed batches %s: %s", batches, report)
     return report
 
@@ -122,16 +137,28 @@ def quarantine_staging(warehouse: Warehouse, *, conflicts: bool = False) -> dict
 
     With `conflicts`, the rows that would lose a conflict are listed too.
     """
-    with warehouse.transaction() as draft:
+    with scratch_space(warehouse.spark), warehouse.transaction() as draft:
         return _list_rejects(draft, open_batches(draft), conflicts=conflicts)
 
 
 def _list_rejects(draft: Draft, batches: Batches, *, conflicts: bool) -> dict[str, Rejected]:
-    def of_feed(feed: Feed) -> DataFrame:
-        if feed is NEWS or not conflicts:
-            return reject_bad_rows(draft, feed, batches)
-        days = loads.assess_staged_days(draft, feed, batches)
-        return reject_from_days(draft, feed, days, batches)
-
-    listed = in_parallel(draft.spark, (partial(of_feed, feed) for feed in FEEDS))
-    return count_rejects(union_all(listed))
+    daily = (PRICES, ECON) if conflicts else ()
+    found = [each.rejects for each in assess_feeds(draft, batches, daily).values() if each.rejects]
+    for feed in FEEDS:
+        if feed not in daily:
+            found.append(bad_rows(draft.read(feed.staging, batches), feed))
+    return count_rejects(list_rejects(draft, found, batches))
+
+
+def _count_mark(table: Table) -> str:
+    return f"row_count.{table.name}"
+
+
+def _count_facts(draft: Draft) -> dict[str, int]:
+    """The facts' numbers. Only tables that another job changed since the last load are counted."""
+    known = {
+        table.name: draft.marks.get(_count_mark(table), {}).get(draft.stamp(table))
+        for table in FACT_TABLES
+    }
+    changed = [table for table in FACT_TABLES if known[table.name] is None]
+    return known | count_tables(draft, changed) if changed else known

@@ -1,5 +1,8 @@
 """Required columns, keys and foreign keys, which Parquet does not enforce by itself."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +33,17 @@ class _Key(NamedTuple):
         return f"if({self.applies}, struct({fields}), NULL)"
 
 
+class _Check(NamedTuple):
+    """Rows of a table, as an entry per rule that counts them, and the members they may refer to."""
+
+    table: Table
+    rules: list[str]
+    entries: DataFrame
+
+
+_DEFERRED: ContextVar[list[_Check] | None] = ContextVar("deferred", default=None)
+
+
 def violations(rows: DataFrame, table: Table, tables: Tables) -> DataFrame:
     """The number of `rows` that break each rule of `table`, zeros included.
 
@@ -37,9 +51,10 @@ def violations(rows: DataFrame, table: Table, tables: Tables) -> DataFrame:
     'entity_fk' (the member is in its dimension in `tables`) and 'date_fk' (the day is in the
     calendar). Of rows with an equal key, all but one count.
     """
-    keys, counts = _keys_by_rule(rows, table, tables)
+    check = _check_of(rows, table, tables)
     return (
-        keys.agg(*(count.alias(rule) for rule, count in counts.items()))
+        _count_keys([check])
+        .agg(*(_violations_of(0, rule).alias(rule) for rule in check.rules))
         .unpivot([], None, "rule", "violations")
         .select(F.lit(table.name).alias("table_name"), "rule", "violations")
     )
@@ -47,21 +62,64 @@ def violations(rows: DataFrame, table: Table, tables: Tables) -> DataFrame:
 
 def broken_rules(rows: DataFrame, table: Table, tables: Tables) -> str:
     """The `violations` that are not zero, as a text for a message; empty if there are none."""
-    keys, counts = _keys_by_rule(rows, table, tables)
-    totals = Totals(**counts).gather(keys)
-    return ", ".join(f"{rule}: {totals[rule]}" for rule in counts if totals[rule])
+    return _run([_check_of(rows, table, tables)])[0]
 
 
 def require_constraints(rows: DataFrame, table: Table, tables: Tables) -> None:
-    """Raise `ConstraintError` if `rows` break any rule of `table`."""
-    if details := broken_rules(rows, table, tables):
-        raise ConstraintError(f"new rows of {table.name} break constraints ({details})")
+    """Raise `ConstraintError` if `rows` break any rule of `table`; see `deferred_constraints`."""
+    check, deferred = _check_of(rows, table, tables), _DEFERRED.get()
+    if deferred is None:
+        _require([check])
+    else:
+        deferred.append(check)
+
+
+@contextmanager
+def deferred_constraints() -> Iterator[None]:
+    """Put off every `require_constraints` to the end of the block, where one pass does them all."""
+    checks: list[_Check] = []
+    outer = _DEFERRED.set(checks)
+    try:
+        yield
+    finally:
+        _DEFERRED.reset(outer)
+    if checks:
+        _require(checks)
+
+
+def _require(checks: Sequence[_Check]) -> None:
+    for check, details in zip(checks, _run(checks)):
+        if details:
+            raise ConstraintError(f"new rows of {check.table.name} break constraints ({details})")
+
+
+def _run(checks: Sequence[_Check]) -> list[str]:
+    """The `broken_rules` of each check."""
+    names = [{rule: f"{rule}_{n}" for rule in check.rules} for n, check in enumerate(checks)]
+    sums = {own[rule]: _violations_of(n, rule) for n, own in enumerate(names) for rule in own}
+    totals = Totals(**sums).gather(_count_keys(checks))
+    return [
+        ", ".join(f"{rule}: {totals[name]}" for rule, name in own.items() if totals[name])
+        for own in names
+    ]
+
+
+def _count_keys(checks: Sequence[_Check]) -> DataFrame:
+    """The keys under which a check's rule has rows in `excess`, from one aggregate for all."""
+    excess = "if(max(is_member), 0, count(*) - int(key.rule IN ('primary_key', 'unique')))"
+    return (
+        union_all(check.entries.selectExpr("*", f"{n} AS number") for n, check in enumerate(checks))
+        .groupBy("number", "key.rule", "key.code", "key.day")
+        .agg(F.expr(f"{excess} AS excess"))
+        .where("excess > 0")
+    )
+
 
+def _violations_of(number: int, rule: str) -> Column:
+    return F.expr(f"coalesce(sum(if(number = {number} AND rule = '{rule}', excess, 0)), 0)")
 
-def _keys_by_rule(
-    rows: DataFrame, table: Table, tables: Tables
-) -> tuple[DataFrame, dict[str, Column]]:
-    """Count the rows under each rule's key in one aggregate; give the sums that judge them too."""
+
+def _check_of(rows: DataFrame, table: Table, tables: Tables) -> _Check:
     lacks_value = " OR ".join(f"`{name}` IS NULL" for name in table.required)
     rules = {"not_null": _Key(lacks_value), "primary_key": _Key(code=table.primary_key)}
     members = []
@@ -81,12 +139,5 @@ def _keys_by_rule(
 
     entries = ", ".join(key.as_sql(rule) for rule, key in rules.items())
     listed = rows.selectExpr(f"explode(array({entries}))", "false")
-    keys = (
-        union_all(each.toDF("key", "is_member") for each in (listed, *members))
-        .groupBy("key.rule", "key.code", "key.day")
-        .agg(F.count("*").alias("size"), F.max("is_member").alias("is_member"))
-    )
-    excess = "if(is_member, 0, size - int(rule IN ('primary_key', 'unique')))"
-    return keys, {
-        rule: F.expr(f"coalesce(sum(if(rule = '{rule}', {excess}, 0)), 0)") for rule in rules
-    }
+    keyed = union_all(each.toDF("key", "is_member") for each in (listed, *members))
+    return _Check(table, list(rules), keyed)

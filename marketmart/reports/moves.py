@@ -84,6 +84,8 @@ def market_breadth(moves: DataFrame, *, own_previous_bar: bool = False) -> DataF
     newest = (
         moves.groupBy("latest_date")
         .agg(tally.alias("tally"))
+        # There is a tally per calendar day at most, so one task can take them without a shuffle.
+        .coalesce(1)
         .agg(
             F.sum("tally.securities").alias("all"), F.max_by("tally", "latest_date").alias("tally")
         )
@@ -103,10 +105,10 @@ def market_breadth(moves: DataFrame, *, own_previous_bar: bool = False) -> DataF
 
 
 def security_overview(
-    prices: DataFrame, news: DataFrame, securities: DataFrame, as_of: date
+    latest: DataFrame, prices: DataFrame, news: DataFrame, securities: DataFrame, as_of: date
 ) -> DataFrame:
-    """One line per security: its latest close and move, its recent volume and its recent news."""
-    moves = latest_moves(prices, securities).select(
+    """One line per security: its `latest` close and move, its recent volume and recent news."""
+    moves = latest.select(
         "security_key",
         "latest_date",
         "close_price",

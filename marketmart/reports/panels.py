@@ -12,7 +12,7 @@ from marketmart.functions.dates import in_trailing_window, on_or_before
 from marketmart.functions.text import change_label, date_label, direction, iso_date, snippet
 from marketmart.model.changes import with_changes
 from marketmart.model.star import dated, with_indicator, with_security
-from marketmart.operators.ranking import last_per_key, top_per_group, top_rows
+from marketmart.operators.ranking import top_per_group, top_rows
 
 # How far back each panel looks, in days, and how many entries the lists show.
 PRICE_DAYS = 30
@@ -89,15 +89,10 @@ def recent_observations(
 ) -> DataFrame:
     """The observations of the last `days` with their change, in no particular order.
 
-    Changes are computed here, so they are right even if the stored ones are not. Of the older
-    history only each series' last observation is shuffled.
+    Changes are computed here, so they are right even if the stored ones are not. Of the history,
+    `Star.recent_economics` is enough.
     """
-    observations = dated(economics).select("indicator_key", "id", "date_key", "full_date", "value")
-    is_recent = in_trailing_window(as_of, days)
-    bases = last_per_key(
-        observations.where(~is_recent), ["indicator_key"], F.struct("date_key", "id")
-    )
-    changes = with_changes(observations.where(is_recent).unionByName(bases)).where(is_recent)
+    changes = with_changes(dated(economics)).where(in_trailing_window(as_of, days))
     return with_indicator(changes, indicators).select(
         "series_id", "full_date", "indicator_name", "value", "change_percent"
     )

@@ -1,4 +1,7 @@
-"""The overview's reports by name. `location` is the root of a warehouse or an export."""
+"""The overview's reports by name. `location` is the root of a warehouse or an export.
+
+Reports of the latest closes cover all history. Their `as_of` only says which days to read first.
+"""
 
 from datetime import date
 
@@ -6,37 +9,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.model.star import Star
 from marketmart.reports import moves, panels
+from marketmart.reports.panels import INDICATOR_DAYS, NEWS_DAYS, PRICE_DAYS, TREND_DAYS
 from marketmart.settings import DEFAULT_AS_OF
 
 
-def _latest_moves(spark: SparkSession, location: str) -> DataFrame:
-    star = Star.at(spark, location)
-    return moves.latest_moves(star.newest_prices, star.securities)
+def _latest_moves(star: Star, as_of: date) -> DataFrame:
+    return moves.latest_moves(star.newest_prices(as_of), star.securities)
+
+
+def _recent_prices(star: Star, as_of: date) -> DataFrame:
+    return panels.recent_prices(star.trailing(as_of, PRICE_DAYS).prices, star.securities, as_of)
+
+
+def _latest_news(star: Star, as_of: date) -> DataFrame:
+    return panels.latest_news(star.trailing(as_of, NEWS_DAYS).articles, as_of)
 
 
 def _recent_observations(star: Star, as_of: date) -> DataFrame:
-    economics = star.recent_economics(as_of, panels.INDICATOR_DAYS)
+    economics = star.recent_economics(as_of, INDICATOR_DAYS)
     return panels.recent_observations(economics, star.indicators, as_of)
 
 
-def market_breadth(spark: SparkSession, location: str) -> DataFrame:
+def market_breadth(spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Gainers, losers and unchanged securities at the latest close, with their average moves."""
-    return moves.market_breadth(_latest_moves(spark, location))
+    return moves.market_breadth(_latest_moves(Star.at(spark, location), as_of))
 
 
-def market_breadth_own_bars(spark: SparkSession, location: str) -> DataFrame:
+def market_breadth_own_bars(
+    spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Market breadth with every security, stale or not, compared with its own previous bar."""
-    return moves.market_breadth(_latest_moves(spark, location), own_previous_bar=True)
+    latest = _latest_moves(Star.at(spark, location), as_of)
+    return moves.market_breadth(latest, own_previous_bar=True)
 
 
-def price_changes(spark: SparkSession, location: str) -> DataFrame:
+def price_changes(spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each security's latest close against its last close before the market's latest date."""
-    return moves.price_changes(_latest_moves(spark, location))
+    return moves.price_changes(_latest_moves(Star.at(spark, location), as_of))
 
 
-def latest_prices(spark: SparkSession, location: str) -> DataFrame:
+def latest_prices(spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each security's two newest closes with their dates."""
-    return _latest_moves(spark, location).select(
+    return _latest_moves(Star.at(spark, location), as_of).select(
         "symbol", "latest_date", "close_price", "previous_date", "previous_close"
     )
 
@@ -44,44 +58,43 @@ def latest_prices(spark: SparkSession, location: str) -> DataFrame:
 def security_overview(spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """One line per security: latest close and move, recent volume and recent news."""
     star = Star.at(spark, location)
-    return moves.security_overview(star.prices, star.news, star.securities, as_of)
+    prices, news = star.trailing(as_of, PRICE_DAYS).prices, star.trailing(as_of, NEWS_DAYS).news
+    return moves.security_overview(_latest_moves(star, as_of), prices, news, star.securities, as_of)
 
 
 def price_history(spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The last 30 days of closes and volumes, by date and symbol."""
-    star = Star.at(spark, location)
+    star = Star.at(spark, location).trailing(as_of, PRICE_DAYS)
     return panels.price_history(star.prices, star.securities, as_of)
 
 
 def price_series(spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The last 30 days as aligned lists of dates, closes and volumes per symbol, for charts."""
-    star = Star.at(spark, location)
-    return panels.price_series(panels.recent_prices(star.prices, star.securities, as_of))
+    return panels.price_series(_recent_prices(Star.at(spark, location), as_of))
 
 
 def volume_series(spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The last 30 days as aligned lists of dates and volumes per symbol, for charts."""
-    star = Star.at(spark, location)
-    return panels.volume_series(panels.recent_prices(star.prices, star.securities, as_of))
+    return panels.volume_series(_recent_prices(Star.at(spark, location), as_of))
 
 
 def latest_news(spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The ten newest articles of the last seven days."""
-    return panels.latest_news(Star.at(spark, location).articles, as_of)
+    return _latest_news(Star.at(spark, location), as_of)
 
 
 def news_feed_by_symbol(
     spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Each security's ten newest articles of the week, with date label and snippet."""
-    star = Star.at(spark, location)
+    star = Star.at(spark, location).trailing(as_of, NEWS_DAYS)
     return panels.news_feed_by_symbol(star.news, star.securities, as_of)
 
 
 def indicator_history(spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The last 90 days of economic observations with their change, newest first."""
     star = Star.at(spark, location)
-    economics = star.recent_economics(as_of, panels.INDICATOR_DAYS)
+    economics = star.recent_economics(as_of, INDICATOR_DAYS)
     return panels.indicator_history(economics, star.indicators, as_of)
 
 
@@ -94,11 +107,11 @@ def indicator_trend_series(
     spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Each indicator's last two years as aligned lists of dates and values, for charts."""
-    return panels.indicator_trends(Star.at(spark, location).observations, as_of)
+    star = Star.at(spark, location).trailing(as_of, TREND_DAYS)
+    return panels.indicator_trends(star.observations, as_of)
 
 
 def panel_counts(spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The number of entries in the news panel and in the indicator history."""
     star = Star.at(spark, location)
-    news = panels.latest_news(star.articles, as_of)
-    return panels.panel_counts(news, _recent_observations(star, as_of))
+    return panels.panel_counts(_latest_news(star, as_of), _recent_observations(star, as_of))

@@ -4,16 +4,22 @@ import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from marketmart.sources import files
+
 T = TypeVar("T")
 
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle.
@@ -24,7 +30,7 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Tables have a folder per day; by default each would be listed by a task of its own.
+    # Tables have a folder per load; by default each would be listed by a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # One load compiles several hundred classes; the default cache of 100 would lose them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -66,6 +72,21 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep what `write_and_reread` stores inside the block only until the block ends.
+
+    The block gets a folder of its own in the shared one, and so do the tasks that it starts through
+    `in_parallel`. No frame that reads from there may be used afterwards.
+    """
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _SCRATCH.set(folder)
+        try:
+            yield
+        finally:
+            _SCRATCH.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, which outlives any executor."""
     shared_folder(rows.sparkSession)
@@ -104,7 +125,7 @@ def write_and_reread(rows: DataFrame, totals: Totals | None = None) -> DataFrame
     matters in loops, where estimates compound, and for join sides that are usually small: Spark
     then broadcasts them if they are, without first shuffling the other side.
     """
-    folder = new_work_folder(rows.sparkSession, "step")
+    folder = f"{_SCRATCH.get() or shared_folder(rows.sparkSession)}/step-{uuid.uuid4().hex}"
     (totals.watch(rows) if totals else rows).write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -115,7 +136,8 @@ def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T
     All tasks end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        inheriting = (inheritable_thread_target(spark)(task) for task in tasks)
+        futures = [pool.submit(copy_context().run, task) for task in inheriting]
     return [future.result() for future in futures]
 
 

@@ -17,7 +17,7 @@ class Table:
         required: Columns that may not be null.
         unique: The natural key.
         bookkeeping: Further columns that the jobs maintain. Imported data may lack them.
-        partition_by: `date_key` or `batch_id`, if the table is partitioned by it.
+        arranged_by: `date_key` or `batch_id`, if the table's files can be pruned by it.
         is_sparse: Whether each task of a large job has only a few rows for it.
     """
 
@@ -27,7 +27,7 @@ class Table:
     required: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
-    partition_by: str | None = None
+    arranged_by: str | None = None
     is_sparse: bool = False
     format: str = "parquet"
 
@@ -35,6 +35,10 @@ class Table:
     def primary_key(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def is_dated(self) -> bool:
+        return self.arranged_by == "date_key"
+
     @property
     def stored_columns(self) -> dict[str, str]:
         return {**self.columns, **self.bookkeeping}
@@ -56,7 +60,7 @@ API_RESPONSES = Table(
         "body": "string",
         "batch_id": "bigint",
     },
-    partition_by="batch_id",
+    arranged_by="batch_id",
 )
 
 WATCHLIST = Table("watchlist", "inputs", {"member_code": "string", "kind": "string"})
@@ -110,7 +114,7 @@ RAW_STOCK_PRICES = Table(
     },
     required=("id", "symbol", "trade_date", "batch_id"),
     bookkeeping={**_ORIGIN, "copies": "bigint", "last_batch_id": "bigint"},
-    partition_by="batch_id",
+    arranged_by="batch_id",
 )
 
 RAW_NEWS_ARTICLES = Table(
@@ -129,7 +133,7 @@ RAW_NEWS_ARTICLES = Table(
     },
     required=("id", "symbol_searched", "title", "url", "batch_id"),
     bookkeeping=_ORIGIN,
-    partition_by="batch_id",
+    arranged_by="batch_id",
 )
 
 RAW_ECON_DATA = Table(
@@ -146,7 +150,7 @@ RAW_ECON_DATA = Table(
     },
     required=("id", "series_id", "series_date", "batch_id"),
     bookkeeping=_ORIGIN,
-    partition_by="batch_id",
+    arranged_by="batch_id",
 )
 
 DIM_DATE = Table(
@@ -215,7 +219,7 @@ FACT_PRICES = Table(
     },
     required=("id", "date_key", "security_key"),
     unique=("security_key", "date_key"),
-    partition_by="date_key",
+    arranged_by="date_key",
 )
 
 FACT_NEWS = Table(
@@ -233,7 +237,7 @@ FACT_NEWS = Table(
         "created_at": "timestamp_ntz",
     },
     required=("article_id", "date_key", "security_key", "title", "url"),
-    partition_by="date_key",
+    arranged_by="date_key",
 )
 
 FACT_ECONOMICS = Table(
@@ -249,7 +253,7 @@ FACT_ECONOMICS = Table(
     },
     required=("id", "date_key", "indicator_key"),
     unique=("indicator_key", "date_key"),
-    partition_by="date_key",
+    arranged_by="date_key",
 )
 
 # What became of every response. The body is kept unless its items went to staging.
@@ -257,10 +261,15 @@ RESPONSE_LOG = Table(
     "response_log",
     "operations",
     {**API_RESPONSES.columns, "status": "string"},
-    partition_by="batch_id",
+    arranged_by="batch_id",
     is_sparse=True,
 )
 
+# The landed files whose responses are all in the response log, so that no run opens them again.
+STAGED_FILES = Table(
+    "staged_files", "operations", {"path": "string", "size": "bigint", "modified_millis": "bigint"}
+)
+
 # Rows that were kept out of a table. `record` holds the whole row as JSON.
 REJECTS = Table(
     "rejects",
@@ -276,7 +285,7 @@ REJECTS = Table(
         "reason": "string",
         "record": "string",
     },
-    partition_by="batch_id",
+    arranged_by="batch_id",
     is_sparse=True,
 )
 

@@ -1,17 +1,14 @@
 """Exports: folders that hold one Parquet file or directory per table, as `<table>.parquet`."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.runtime import new_work_folder
 from marketmart.schema import Table
 from marketmart.sources import files
-from marketmart.sources.warehouse import BY_DAY_MARK, Version, Warehouse
-
-# A copy of a smaller export is not partitioned by day: its files would be under a megabyte each.
-BY_DAY_SETTING = "spark.marketmart.partitionCopiesFromBytes"
-_BY_DAY_FROM_BYTES = 1 << 32
+from marketmart.sources.layout import pruned
+from marketmart.sources.warehouse import Version, Warehouse
 
 
 class Export:
@@ -19,6 +16,7 @@ class Export:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
+        self._opened: dict[Table, DataFrame] = {}
 
     def path(self, table: Table) -> str:
         """Where a table's data lies."""
@@ -32,9 +30,11 @@ class Export:
         """Whether a table is part of the export."""
         return files.exists(self.spark, self.path(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's rows, under its declared schema."""
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+    def read(self, table: Table, only: Collection[int] | None = None) -> DataFrame:
+        """A table's rows under its declared schema; with `only`, those of some days or batches."""
+        if table not in self._opened:
+            self._opened[table] = self.spark.read.schema(table.ddl).parquet(self.path(table))
+        return pruned(self._opened[table], table, only)
 
 
 Tables = Export | Version
@@ -46,14 +46,6 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
     return warehouse.current() if warehouse.exists() else Export(spark, location)
 
 
-def copy_by_day(source: Tables) -> bool:
-    """Whether a temporary copy is partitioned by day: like its warehouse, or if it is large."""
-    if isinstance(source, Version):
-        return source.by_day
-    least = int(source.spark.conf.get(BY_DAY_SETTING, str(_BY_DAY_FROM_BYTES)))
-    return files.holds_at_least(source.spark, source.folder, least)
-
-
 def working_copy(spark: SparkSession, location: str, tables: Iterable[Table] = ()) -> Warehouse:
     """A new warehouse in the shared folder that starts out with some tables of a location.
 
@@ -62,7 +54,8 @@ def working_copy(spark: SparkSession, location: str, tables: Iterable[Table] = (
     source = open_tables(spark, location)
     warehouse = Warehouse(spark, new_work_folder(spark, "warehouse"))
     with warehouse.transaction() as draft:
-        draft.marks[BY_DAY_MARK] = copy_by_day(source)
+        if isinstance(source, Version):
+            draft.superseded.update(source.superseded)
         for table in tables:
             draft.attach(table, source.folders_of(table))
     return warehouse

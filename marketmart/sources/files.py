@@ -1,6 +1,11 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from pathlib import PurePosixPath
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
@@ -28,26 +33,30 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, hidden ones aside; none if the folder does not exist."""
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under `parent`, which is removed with its content when the block ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
     system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
 
 
-def holds_at_least(spark: SparkSession, folder: str, size: int) -> bool:
-    """Whether the files under a folder have `size` bytes. Listing ends as soon as that is clear."""
-    system, location = _resolve(spark, folder)
-    waiting = [location]
-    while waiting and size > 0:
-        for status in system.listStatus(waiting.pop()):
-            if status.isDirectory():
-                waiting.append(status.getPath())
-            elif (size := size - status.getLen()) <= 0:
-                break
-    return size <= 0
+def plain(uri: str) -> PurePosixPath:
+    """One form for the several spellings of a file's URI that Spark uses."""
+    return PurePosixPath(unquote(uri).split(":/", 1)[-1].lstrip("/"))
+
+
+def by_folder(uris: Iterable[str], folders: Iterable[str]) -> dict[str, list[str]]:
+    """Files by the one of `folders` that they lie in, or that they are."""
+    named, grouped = {plain(quote(folder)): folder for folder in folders}, defaultdict(list)
+    for uri in uris:
+        path = plain(uri)
+        grouped[next(named[each] for each in (path, *path.parents) if each in named)].append(uri)
+    return grouped
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

@@ -1,23 +1,87 @@
 """Landing folders: where files of responses or of staged rows are delivered."""
 
+import re
+from collections.abc import Iterable, Iterator
+from datetime import timedelta
+from typing import NamedTuple
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.schema import API_RESPONSES, Table
 
+# The most landed bytes that one micro-batch or one staging commit takes, but for a larger file.
+ADMITTED_BYTES = 1 << 33
+
+FOR_EVER = timedelta(days=36500)
+
+
+class LandedFile(NamedTuple):
+    """A delivery. A file that was rewritten under its name is another one."""
+
+    path: str
+    size: int
+    modified_millis: int
+
 
 def read_landed(
     spark: SparkSession, paths: str | list[str], table: Table = API_RESPONSES
 ) -> DataFrame:
-    """Everything delivered to a folder so far, or some files, under the table's declared schema."""
+    """Everything delivered to some folders so far, under the table's declared schema."""
     return spark.read.load(paths, table.format, table.ddl, recursiveFileLookup=True)
 
 
-def stream_landed(spark: SparkSession, folder: str, table: Table = API_RESPONSES) -> DataFrame:
-    """A stream of newly delivered files, at any depth, under the table's declared schema."""
-    return (
-        spark.readStream.schema(table.ddl)
-        .option("recursiveFileLookup", True)
-        # By default a file is skipped if it is a week older than the newest one.
-        .option("maxFileAge", "36500d")
-        .load(folder, table.format)
+def read_files(
+    spark: SparkSession, landed: Iterable[LandedFile], table: Table = API_RESPONSES
+) -> DataFrame:
+    """`read_landed` of just these files, even if their names look like patterns."""
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file.path)) for file in landed]
+    return read_landed(spark, paths, table)
+
+
+def file_details(scan: DataFrame) -> DataFrame:
+    """The `LandedFile` of each row of a file scan or file stream. No column of the rows is read."""
+    return scan.selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_size AS size",
+        "unix_millis(_metadata.file_modification_time) AS modified_millis",
+    )
+
+
+def list_landed(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """One `LandedFile` per file in some folders. No file is opened."""
+    return file_details(spark.read.load(paths, "binaryFile", recursiveFileLookup=True))
+
+
+def in_portions(landed: Iterable[LandedFile], most_bytes: int) -> Iterator[list[LandedFile]]:
+    """The files in their order, in portions of `most_bytes` at most, or of one larger file."""
+    portion, filled = [], 0
+    for file in landed:
+        if portion and filled + file.size > most_bytes:
+            yield portion
+            portion, filled = [], 0
+        portion.append(file)
+        filled += file.size
+    if portion:
+        yield portion
+
+
+def stream_landed(
+    spark: SparkSession,
+    folder: str,
+    table: Table = API_RESPONSES,
+    *,
+    most_bytes: int = ADMITTED_BYTES,
+    memory: timedelta = FOR_EVER,
+) -> DataFrame:
+    """A stream of newly delivered files, at any depth, under the table's declared schema.
+
+    Args:
+        most_bytes: A backlog is admitted in micro-batches of this size, the oldest files first.
+        memory: A file that is this much older than the newest is forgotten, or passed over if it
+            lands only then.
+    """
+    options = {"maxBytesPerTrigger": most_bytes, "maxFileAge": f"{memory.days}d"}
+    return spark.readStream.load(
+        folder, table.format, table.ddl, recursiveFileLookup=True, **options
     )

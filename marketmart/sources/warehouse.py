@@ -1,19 +1,17 @@
 """A warehouse of plain Parquet folders that changes all at once or not at all.
 
-Spark writes every result to a new folder, `<layer>/<table>/write=<id>`, with the usual partition
-folders below it. A job ends by publishing one small JSON file that lists the current folders of
-each table. Until then readers see none of its work, so a job that fails or loses its cluster leaves
-the warehouse as it was. Nothing is overwritten or deleted, and a DataFrame keeps reading the
-version it was opened on. One job may write at a time.
+Spark writes every result to a new folder, `<layer>/<table>/write=<id>`. A job ends by publishing a
+commit pointer: one small JSON file that names the current writes of each table, and those of their
+files that a later write supersedes. Until then readers see none of its work, so a job that fails or
+loses its cluster leaves the warehouse as it was. Nothing is overwritten or deleted, and a DataFrame
+keeps reading the version it was opened on. One job may write at a time.
 
-Spark discovers the partition columns in those folders and prunes by them.
+The pointer knows nothing of what is inside a write. Spark finds and prunes the partitions there.
 """
 
 import hashlib
 import json
-import re
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from pathlib import PurePosixPath
@@ -22,15 +20,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.operators.frames import cast_columns, is_one_of, literal_frame, union_all
+from marketmart.operators.frames import literal_frame, union_all
 from marketmart.runtime import Totals
-from marketmart.schema import INPUT_TABLES, Table
-from marketmart.sources import files
+from marketmart.schema import Table
+from marketmart.sources import files, layout
+from marketmart.sources.layout import FILE, FILE_BYTES, FILE_COLUMNS, WRITE_PREFIX
 
-BY_DAY_MARK = "partitioned_by_day"
-
-_VERSIONS = "_versions"
-_WRITTEN = re.compile(r"(?P<home>.*)/write=[^/]+(?P<partition>/\w+=(?:(?P<value>-?\d+)|\w+))?")
+VERSIONS = "_versions"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -42,82 +38,59 @@ class Version:
 
     Attributes:
         number: Counts the published versions from 1.
-        folders: The folders that make up each table, by its name.
+        folders: The writes and attached folders that make up each table, by its name.
+        superseded: The files that no longer count, by the folder that they lie in.
         marks: Small JSON values in which jobs record their progress along with their data.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self.number = 0
-        self.folders: dict[str, list[str]] = {}
-        self.marks: dict[str, Any] = {}
-        self._scans: dict[tuple[str, ...], DataFrame] = {}
-        if published := files.last_matching(spark, f"{root}/{_VERSIONS}/*.json"):
-            content = json.loads(files.read_text(spark, published))
-            self.number = int(PurePosixPath(published).stem)
-            self.folders, self.marks = content["tables"], content["marks"]
-
-    @property
-    def by_day(self) -> bool:
-        """Whether dated tables are written with a partition per day, or else unpartitioned."""
-        return self.marks.get(BY_DAY_MARK, True)
+        published = files.last_matching(spark, f"{root}/{VERSIONS}/*.json")
+        content = json.loads(files.read_text(spark, published)) if published else {}
+        self.number = int(PurePosixPath(published).stem) if published else 0
+        self.folders: dict[str, list[str]] = content.get("tables", {})
+        self.superseded: dict[str, list[str]] = content.get("superseded", {})
+        self.marks: dict[str, Any] = content.get("marks", {})
+        self._opened: dict[tuple[str, ...], list[DataFrame]] = {}
 
     def read(self, table: Table, only: Collection[int] | None = None) -> DataFrame:
-        """A table's rows; with `only`, those whose partition column has one of these values."""
-        rows = self._scan(table, self.folders_of(table))
-        return rows if only is None else rows.where(is_one_of(table.partition_by, only))
+        """A table's rows; with `only`, those of some days or batches, which may be a `range`."""
+        return self._read(table, self.folders_of(table), only)
+
+    def read_located(self, table: Table, only: Collection[int] | None = None) -> DataFrame:
+        """`read`, with the `FILE` that holds each row and its `FILE_BYTES`."""
+        return self._read(table, self.folders_of(table), only, located=True)
 
     def folders_of(self, table: Table) -> list[str]:
         """A table's current folders."""
         return list(self.folders.get(table.name, []))
 
-    def partitions(self, table: Table) -> dict[int | None, list[str]]:
-        """A table's folders by the partition that they are named for; the others under None."""
-        named = defaultdict(list)
-        for folder in self.folders_of(table):
-            written = _WRITTEN.fullmatch(folder)
-            named[int(written["value"]) if written and written["value"] else None].append(folder)
-        return dict(named)
-
-    def batches(self, *tables: Table) -> set[int]:
-        """The batch ids in tables that are stored by batch. Only attached data is scanned."""
-        named = {table: self.partitions(table) for table in tables}
-        attached = [
-            self._scan(table, partitions.pop(None)).select(table.partition_by)
-            for table, partitions in named.items()
-            if None in partitions
-        ]
-        scanned = partition_values(union_all(attached), tables[0]) if attached else ()
-        return set(scanned).union(*named.values())
-
     def stamp(self, table: Table) -> str:
         """A digest that changes whenever the table does, to tell if a derived one is current."""
-        return hashlib.sha256(json.dumps(self.folders_of(table)).encode()).hexdigest()
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        """The rows in some folders. Spark lists their files once, however often a job asks."""
-        key = (table.name, *folders)
-        if key not in self._scans:
-            parts = list(_read_by_layout(self.spark, table, folders))
-            self._scans[key] = union_all(parts or [literal_frame(self.spark, table.stored_columns)])
-        return self._scans[key]
-
+        folders = self.folders_of(table)
+        return hashlib.sha256(json.dumps([folders, self._dead(folders)]).encode()).hexdigest()
 
-def _read_by_layout(spark: SparkSession, table: Table, folders: list[str]) -> Iterator[DataFrame]:
-    """A scan for each set of folders that share a layout."""
+    def _dead(self, folders: list[str]) -> list[str]:
+        return [path for folder in folders for path in self.superseded.get(folder, [])]
 
-    def load(paths: list[str], **options) -> DataFrame:
-        return spark.read.load(paths, table.format, table.ddl, **options)
-
-    by_base = defaultdict(list)
-    for folder in folders:
-        if written := _WRITTEN.fullmatch(folder):
-            by_base[written["partition"] and written["home"]].append(folder)
-        else:
-            # Inputs land in folders of any depth and name.
-            yield load([folder], recursiveFileLookup=table in INPUT_TABLES)
-    for base, paths in by_base.items():
-        yield load(paths, basePath=base).selectExpr(*table.stored_columns) if base else load(paths)
+    def _open(self, table: Table, folders: list[str]) -> list[DataFrame]:
+        """Spark lists the folders' files once, however often a job reads them."""
+        key = (table.name, *folders)
+        if key not in self._opened:
+            self._opened[key] = list(layout.open_folders(self.spark, table, folders))
+        return self._opened[key]
+
+    def _read(
+        self, table: Table, folders: list[str], only: Collection[int] | None, located: bool = False
+    ) -> DataFrame:
+        if not folders:
+            location = {FILE: "string", FILE_BYTES: "bigint"} if located else {}
+            return literal_frame(self.spark, table.stored_columns | location)
+        scans = [layout.pruned(scan, table, only) for scan in self._open(table, folders)]
+        if dead := self._dead(folders):
+            scans = [scan.where(~F.col("_metadata.file_path").isin(dead)) for scan in scans]
+        columns = [*table.stored_columns, *(FILE_COLUMNS if located else ())]
+        return union_all(scan.selectExpr(columns) for scan in scans)
 
 
 class Draft(Version):
@@ -128,6 +101,8 @@ class Draft(Version):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
+        if "partitioned_by_day" in self.marks:
+            raise ValueError(f"{root} has an earlier layout; import it into a new warehouse")
         self._published = self._as_json()
 
     def create(self, table: Table) -> None:
@@ -140,11 +115,17 @@ class Draft(Version):
         """Make existing files part of a table without copying them. They are never modified."""
         self.folders.setdefault(table.name, []).extend(folders)
 
-    def append(self, table: Table, rows: DataFrame, totals: Totals | None = None) -> DataFrame:
-        """Add rows to a table, gathering their `totals`, and return just those, read back."""
-        written = self._write(table, rows, totals or Totals())
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        totals: Totals | None = None,
+        keys_above: int | None = None,
+    ) -> DataFrame:
+        """Add rows to a table by `layout.write_table`, and return just those, read back."""
+        written = self._write(table, rows, totals or Totals(), keys_above)
         self.attach(table, written)
-        return self._scan(table, written)
+        return self._read(table, written, None)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them, read back."""
@@ -152,20 +133,25 @@ class Draft(Version):
         return self.read(table)
 
     def rewrite(
-        self, table: Table, touched: Collection[int], edit: Callable[[DataFrame], DataFrame]
+        self, table: Table, touched: list[str], edit: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the `touched` partitions, and any unpartitioned rows, by `edit` of them."""
-        kept = self.partitions(table)
-        old = [folder for value in (None, *touched) for folder in kept.pop(value, [])]
-        new = self._write(table, edit(self._scan(table, old)), Totals())
-        self.folders[table.name] = [folder for some in (*kept.values(), new) for folder in some]
+        """Supersede the `touched` files by `edit` of their rows. All other files stay in use."""
+        folders = self.folders_of(table)
+        old = self.read_located(table).where(F.col(FILE).isin(touched)).drop(FILE, FILE_BYTES)
+        self.attach(table, self._write(table, edit(old), Totals()))
+        present = (path for scan in self._open(table, folders) for path in scan.inputFiles())
+        contents = files.by_folder(present, folders)
+        for folder, paths in files.by_folder(touched, folders).items():
+            dead = self.superseded[folder] = sorted(self._dead([folder]) + paths)
+            if set(map(files.plain, dead)).issuperset(map(files.plain, contents[folder])):
+                self.folders[table.name].remove(folder)
 
     def publish(self) -> None:
         """Make everything written so far visible, if anything changed."""
         content = self._as_json()
         if content == self._published:
             return
-        path = f"{self.root}/{_VERSIONS}/{self.number + 1:012d}.json"
+        path = f"{self.root}/{VERSIONS}/{self.number + 1:012d}.json"
         try:
             files.publish_text(self.spark, path, content)
         except FileExistsError as taken:
@@ -173,23 +159,19 @@ class Draft(Version):
         self.number, self._published = self.number + 1, content
 
     def _as_json(self) -> str:
-        return json.dumps({"tables": self.folders, "marks": self.marks}, sort_keys=True)
+        used = {folder for folders in self.folders.values() for folder in folders}
+        superseded = {folder: self.superseded[folder] for folder in used & self.superseded.keys()}
+        content = {"tables": self.folders, "superseded": superseded, "marks": self.marks}
+        return json.dumps(content, sort_keys=True)
 
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
-    def _write(self, table: Table, rows: DataFrame, totals: Totals) -> list[str]:
-        rows, column = cast_columns(rows, table.stored_columns), table.partition_by
-        is_dated = column == "date_key"
-        if self.by_day and (is_dated or table.is_sparse):
-            # Rebalancing spreads a busy partition over many tasks and gives a quiet one one file.
-            rows = rows.hint("rebalance", column)
-        elif is_dated:
-            column = None
-        target = f"{self._home(table)}/write=v{self.number + 1}-{uuid.uuid4().hex[:12]}"
-        totals.watch(rows).write.save(target, table.format, partitionBy=column)
-        if column:
-            return [f"{target}/{name}" for name in files.child_names(self.spark, target)]
+    def _write(
+        self, table: Table, rows: DataFrame, totals: Totals, keys_above: int | None = None
+    ) -> list[str]:
+        target = f"{self._home(table)}{WRITE_PREFIX}v{self.number + 1}-{uuid.uuid4().hex[:12]}"
+        layout.write_table(rows, table, target, totals, keys_above)
         return [target] if totals["count"] else []
 
 
@@ -201,7 +183,7 @@ class Warehouse:
 
     def exists(self) -> bool:
         """Whether anything was ever published here."""
-        return files.exists(self.spark, f"{self.root}/{_VERSIONS}")
+        return files.exists(self.spark, f"{self.root}/{VERSIONS}")
 
     def annex(self, name: str) -> "Warehouse":
         """A warehouse in a subfolder, for results whose commits must not collide with a load's."""
@@ -215,29 +197,9 @@ class Warehouse:
         """A table's rows in the latest published version."""
         return self.current().read(table)
 
-    def unused_folders(self) -> list[str]:
-        """The replaced and abandoned folders, here and in the annexes.
-
-        They can be expired once no job is writing and no reader or working copy needs them.
-        """
-        used = {folder for folders in self.current().folders.values() for folder in folders}
-        live_writes = used | {folder.rpartition("/")[0] for folder in used}
-        writes = files.matching(self.spark, f"{self.root}/*/*/write=*")
-        parts = files.matching(self.spark, f"{self.root}/*/*/write=*/*=*")
-        unused = {path for path in parts if path.rpartition("/")[0] in live_writes} - used
-        for versions in files.matching(self.spark, f"{self.root}/*/{_VERSIONS}"):
-            unused.update(Warehouse(self.spark, versions.rpartition("/")[0]).unused_folders())
-        return sorted(unused | (set(writes) - live_writes))
-
     @contextmanager
     def transaction(self) -> Iterator[Draft]:
         """A draft that is published when the block ends, and abandoned if it raises."""
         draft = Draft(self.spark, self.root)
         yield draft
         draft.publish()
-
-
-def partition_values(rows: DataFrame, table: Table) -> list[int]:
-    """The sorted days or batches that rows of a table fall in: one value per day or per run."""
-    column = table.partition_by
-    return sorted(Totals(values=F.collect_set(column)).gather(rows.select(column))["values"])

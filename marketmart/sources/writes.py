@@ -1,6 +1,6 @@
-"""Keyed writes to warehouse tables: numbered inserts, updates and upserts."""
+"""Keyed writes to warehouse tables: numbered inserts, updates, upserts and deletions."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from marketmart.operators.frames import literal_frame, union_all
 from marketmart.operators.joins import update_from, upsert
-from marketmart.operators.ranking import number_in_place, number_rows
+from marketmart.operators.ranking import number_rows
 from marketmart.runtime import Totals, write_and_reread
 from marketmart.schema import Table
+from marketmart.sources.layout import FILE, files_of
 from marketmart.sources.warehouse import Draft, Version
 
 
@@ -64,46 +65,73 @@ def insert_rows(draft: Draft, table: Table, rows: DataFrame) -> Added:
 def insert_numbered(draft: Draft, table: Table, rows: DataFrame) -> Added:
     """Append rows under fresh primary keys above every earlier one.
 
-    Rows with a natural key get the same primary keys whenever the write is repeated. Staged rows
-    have none, and are numbered by the tasks that write them.
+    Members of a dimension get the same keys whenever the write is repeated. Facts and staged rows
+    are numbered by the tasks that write them.
     """
     key, before = table.primary_key, highest_key(draft, table)
-    if table.unique:
-        numbered = number_rows(rows, key, above=before, identity=table.unique)
-    else:
-        numbered = number_in_place(rows, key, above=before)
     totals = Totals(highest=F.max(key))
-    written = draft.append(table, numbered, totals)
+    if table.arranged_by:
+        written = draft.append(table, rows, totals, keys_above=before)
+    else:
+        numbered = number_rows(rows, key, above=before, identity=table.unique)
+        written = draft.append(table, numbered, totals)
     draft.marks[_key_mark(table)] = totals["highest"] or before
     return Added(written, totals["count"])
 
 
-def update_rows(draft: Draft, table: Table, changes: DataFrame) -> DataFrame:
+def update_rows(
+    draft: Draft, table: Table, changes: DataFrame, days: Collection[int] | None = None
+) -> DataFrame:
     """Set columns of stored rows, and return the changes.
 
-    `changes` holds the primary key, the partition column and the new values. Only partitions with
-    a changed row are rewritten.
+    `changes` holds the primary key, the new values and, for a dated table, the `date_key`. Of such
+    a table only the files with a changed row are rewritten, be they its own or attached. Pass the
+    changes' `days` if they are stored already and so are cheap to read again.
     """
-    return _apply(draft, table, changes, update_from, [table.primary_key])
+    return _apply(draft, table, changes, days, update_from, [table.primary_key])
 
 
 def upsert_rows(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     """Insert or replace whole rows by the table's natural key, and return them.
 
-    Only partitions with such a row are rewritten.
+    Of a dated table only the files with a replaced row are rewritten.
     """
-    return _apply(draft, table, rows, upsert, table.unique)
+    return _apply(draft, table, rows, None, upsert, table.unique)
+
+
+def delete_rows(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
+    """Remove stored rows, given like the changes of `update_rows`, and return what was given."""
+
+    def without(stored: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return stored.join(unwanted.select(*keys), list(keys), "left_anti")
+
+    return _apply(draft, table, rows, None, without, [table.primary_key])
 
 
 def _apply(
     draft: Draft,
     table: Table,
     rows: DataFrame,
+    days: Collection[int] | None,
     merge: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame],
     keys: Sequence[str],
 ) -> DataFrame:
-    totals = Totals(touched=F.collect_set(table.partition_by or F.lit(0)))
-    rows = write_and_reread(rows, totals)
-    if totals["count"]:
-        draft.rewrite(table, totals["touched"], lambda stored: merge(stored, rows, keys))
+    if days is None:
+        totals = Totals(days=F.collect_set("date_key" if table.is_dated else F.lit(0)))
+        rows, days = write_and_reread(rows, totals), totals["days"]
+    if days and table.is_dated:
+        touched = _files_with(draft, table, days, rows, keys)
+        draft.rewrite(table, touched, lambda stored: merge(stored, rows, keys))
+    elif days:
+        draft.replace(table, merge(draft.read(table), rows, keys))
     return rows
+
+
+def _files_with(
+    version: Version, table: Table, days: Collection[int], rows: DataFrame, keys: Sequence[str]
+) -> list[str]:
+    """The files that hold any of the rows' keys. Only the keys of their days are read."""
+    if not version.folders_of(table):
+        return []
+    stored = version.read_located(table, days).select(*keys, FILE)
+    return files_of(stored.join(rows.select(*keys), list(keys), "left_semi"))

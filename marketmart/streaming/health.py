@@ -10,7 +10,8 @@ from marketmart.functions.dates import date_key
 from marketmart.ingest.responses import STATUSES, with_status
 from marketmart.schema import Table
 from marketmart.sources.landing import stream_landed
-from marketmart.sources.warehouse import Draft, Warehouse, partition_values
+from marketmart.sources.layout import days_or_batches
+from marketmart.sources.warehouse import Draft, Warehouse
 from marketmart.sources.writes import upsert_rows
 from marketmart.streaming.runner import start_merging
 
@@ -24,7 +25,7 @@ FEED_HEALTH = Table(
     {**_FEED_WINDOW, "responses": "bigint", **dict.fromkeys(STATUSES, "bigint")},
     unique=tuple(_FEED_WINDOW),
     bookkeeping={"date_key": "int"},
-    partition_by="date_key",
+    arranged_by="date_key",
 )
 
 _BLOCK_COUNTS = Table(
@@ -38,7 +39,7 @@ _BLOCK_COUNTS = Table(
         "date_key": "int",
     },
     unique=(*_FEED_WINDOW, "status", "block"),
-    partition_by="date_key",
+    arranged_by="date_key",
 )
 
 
@@ -77,7 +78,7 @@ def _merge_blocks(draft: Draft, counts: DataFrame) -> None:
         for status in STATUSES
     )
     windows = (
-        draft.read(_BLOCK_COUNTS, partition_values(changed, _BLOCK_COUNTS))
+        draft.read(_BLOCK_COUNTS, days_or_batches(changed, _BLOCK_COUNTS))
         .groupBy(window)
         .agg(F.sum(responses).alias("responses"), *by_status)
         .join(changed.select(window).distinct(), window, "left_semi")

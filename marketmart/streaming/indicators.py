@@ -1,6 +1,7 @@
 """Indicator changes that stay right while observations arrive late and out of order."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from marketmart.model.facts import first_versions
 from marketmart.model.feeds import ECON
 from marketmart.operators.incremental import history_from
 from marketmart.operators.ranking import first_per_key
-from marketmart.runtime import materialize
+from marketmart.runtime import write_and_reread
 from marketmart.schema import CHANGE, READING, Table
 from marketmart.sources.landing import stream_landed
 from marketmart.sources.warehouse import Draft, Warehouse
@@ -26,7 +27,7 @@ INDICATOR_CHANGES = Table(
     {"series_id": "string", "full_date": "date", "value": READING, "change_percent": CHANGE},
     unique=("series_id", "date_key"),
     bookkeeping={"date_key": "int", "batch_id": "bigint"},
-    partition_by="date_key",
+    arranged_by="date_key",
 )
 
 
@@ -43,8 +44,8 @@ def merge_observations(draft: Draft, staged: DataFrame) -> None:
 
     The earliest batch wins a day, then the lowest value, in whatever order they arrive.
     """
-    arrived = materialize(first_versions(loadable_rows(staged, ECON), ECON))
-    stored = history_from(draft.read(INDICATOR_CHANGES), arrived, "series_id").select(
+    arrived = write_and_reread(first_versions(loadable_rows(staged, ECON), ECON))
+    stored = history_from(partial(draft.read, INDICATOR_CHANGES), arrived, "series_id").select(
         *arrived.columns, F.struct("change_percent", "is_base").alias("stored")
     )
     is_new = F.col("stored").isNull()

@@ -8,41 +8,54 @@ from threading import Thread
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmart.functions.dates import today
 from marketmart.plans.progress import open_batches
 from marketmart.plans.snapshot import REFRESH_INTERVAL, publish_snapshot, refresh_on_timer
-from marketmart.plans.staging import stage_responses
+from marketmart.plans.staging import stage_files, unstaged_files
 from marketmart.plans.transform import transform_staging
-from marketmart.runtime import new_work_folder
-from marketmart.sources.landing import stream_landed
+from marketmart.runtime import Totals
+from marketmart.sources.landing import (
+    ADMITTED_BYTES,
+    FOR_EVER,
+    LandedFile,
+    file_details,
+    read_files,
+    stream_landed,
+)
 from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming.runner import start_stream
 
 LOAD_INTERVAL = timedelta(hours=1)
 
+# How long a running stream remembers a file. The warehouse's record of staged files does for ever.
+_FILE_MEMORY = timedelta(days=7)
+
 
 def stream_elt(
     warehouse: Warehouse,
     landing: str,
     *,
     interval: timedelta | None = LOAD_INTERVAL,
+    most_bytes: int = ADMITTED_BYTES,
     after_load: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
     """Stage and transform newly landed responses, and call `after_load` after each batch.
 
-    Batches that land together are still transformed one by one in ascending order, so the
-    warehouse does not depend on how the stream cuts its input. A replayed batch adds nothing.
+    A backlog is staged in micro-batches of `most_bytes`. Batches are transformed one by one in
+    ascending order, each only when no landed file with rows of it or of an earlier one still waits.
+    So the warehouse does not depend on how the stream cuts its input. A replay adds nothing.
+
+    While the stream runs, a file that is moved in with a time over a week old waits for the next
+    delivery and is loaded with that.
     """
 
-    def load(arrivals: DataFrame, _: int) -> None:
-        # No filter or column choice reaches a micro-batch's files, so each of staging's passes
-        # would read all bodies. They are read once, into a table that can be pruned.
-        folder = new_work_folder(warehouse.spark, "arrivals")
-        arrivals.write.parquet(folder)
-        stage_responses(warehouse, warehouse.spark.read.schema(arrivals.schema).parquet(folder))
-        batches = open_batches(warehouse.current())
+    def load(admitted: DataFrame, _: int) -> None:
+        due, waiting = _due_and_waiting(admitted, unstaged_files(warehouse.current(), landing))
+        stage_files(warehouse, due, most_bytes=most_bytes)
+        batches = _whole_batches(warehouse, waiting)
         for batch in batches:
             transform_staging(warehouse, [batch])
             after_load()
@@ -50,7 +63,11 @@ def stream_elt(
             # This may be the replay of a micro-batch that died between its load and the callback.
             after_load()
 
-    return start_stream(stream_landed(warehouse.spark, landing), warehouse, "elt", load, interval)
+    # No filter or column choice reaches a micro-batch's files, so each of staging's passes would
+    # read all bodies. The stream only names its files, and staging reads them as a table.
+    memory = _FILE_MEMORY if interval else FOR_EVER
+    landed = stream_landed(warehouse.spark, landing, most_bytes=most_bytes, memory=memory)
+    return start_stream(file_details(landed), warehouse, "elt", load, interval)
 
 
 def stream_snapshot(
@@ -59,6 +76,7 @@ def stream_snapshot(
     *,
     clock: Callable[[], date] = today,
     interval: timedelta | None = REFRESH_INTERVAL,
+    most_bytes: int = ADMITTED_BYTES,
 ) -> StreamingQuery:
     """`stream_elt`, publishing the snapshot at once, after each batch and once per `interval`.
 
@@ -77,7 +95,34 @@ def stream_snapshot(
                 deque(ticks, maxlen=0)
 
     refresh()
-    query = stream_elt(warehouse, landing, interval=interval, after_load=refresh)
+    query = stream_elt(
+        warehouse, landing, interval=interval, most_bytes=most_bytes, after_load=refresh
+    )
     if interval:
         Thread(target=keep_refreshing, name="snapshot-timer", daemon=True).start()
     return query
+
+
+def _due_and_waiting(
+    admitted: DataFrame, unstaged: list[LandedFile]
+) -> tuple[list[LandedFile], list[LandedFile]]:
+    """The files to stage now, and those that later micro-batches will admit.
+
+    Spark admits the oldest files first. One that is older than these was passed over, for its age
+    or because it was rewritten under a known name, and will not come any more.
+    """
+    found = Totals(paths=F.collect_set("path"), newest=F.max("modified_millis")).gather(admitted)
+    paths, newest = set(found["paths"]), found["newest"] or 0
+    due, waiting = [], []
+    for file in unstaged:
+        (due if file.path in paths or file.modified_millis < newest else waiting).append(file)
+    return due, waiting
+
+
+def _whole_batches(warehouse: Warehouse, waiting: list[LandedFile]) -> list[int]:
+    """The open batches that come before every batch in the waiting files."""
+    batches = open_batches(warehouse.current())
+    if not (batches and waiting):
+        return batches
+    (next_batch,) = read_files(warehouse.spark, waiting).agg(F.min("batch_id")).first()
+    return [batch for batch in batches if next_batch is None or batch < next_batch]

@@ -15,10 +15,11 @@ from marketmart.model.cleaning import FETCH_ORDER, fetch_order, loadable_rows
 from marketmart.model.feeds import NEWS, PRICES
 from marketmart.model.star import dated
 from marketmart.operators.joins import lookup_join
-from marketmart.runtime import in_parallel, materialize
+from marketmart.runtime import in_parallel, write_and_reread
 from marketmart.schema import PRICE, Table
 from marketmart.sources.landing import stream_landed
-from marketmart.sources.warehouse import Draft, Warehouse, partition_values
+from marketmart.sources.layout import days_or_batches
+from marketmart.sources.warehouse import Draft, Warehouse
 from marketmart.sources.writes import upsert_rows
 from marketmart.streaming.runner import start_merging
 
@@ -37,7 +38,7 @@ NEWS_COUNTS = Table(
     },
     unique=tuple(_SYMBOL_DAY),
     bookkeeping={"date_key": "int"},
-    partition_by="date_key",
+    arranged_by="date_key",
 )
 
 NEWS_WITH_PRICES = Table(
@@ -46,14 +47,14 @@ NEWS_WITH_PRICES = Table(
     {"symbol": "string", "full_date": "date", "url": "string", **_BAR_MEASURES},
     unique=(*_SYMBOL_DAY, "url"),
     bookkeeping={"date_key": "int"},
-    partition_by="date_key",
+    arranged_by="date_key",
 )
 
 _COUNTED_ARTICLES = Table(
     "counted_articles",
     "operations",
     {"symbol": "string", "date_key": "int", "url": "string"},
-    partition_by="date_key",
+    arranged_by="date_key",
 )
 _MATCHABLE_ARTICLES = replace(_COUNTED_ARTICLES, name="matchable_articles")
 _MATCHABLE_BARS = Table(
@@ -61,7 +62,7 @@ _MATCHABLE_BARS = Table(
     "operations",
     {"symbol": "string", "date_key": "int", "fetched": FETCH_ORDER, **_BAR_MEASURES},
     unique=tuple(_SYMBOL_DAY),
-    partition_by="date_key",
+    arranged_by="date_key",
 )
 
 
@@ -75,8 +76,8 @@ def stream_news_counts(
 
 def merge_news_counts(draft: Draft, staged: DataFrame) -> None:
     """Add search hits to their symbol's and day's counts. An article counts once, ever."""
-    hits = materialize(_hits(staged))
-    days = partition_values(hits, NEWS_COUNTS)
+    hits = write_and_reread(_hits(staged))
+    days = days_or_batches(hits, NEWS_COUNTS)
     new = _remember_articles(draft, _COUNTED_ARTICLES, hits, days)
     stored = draft.read(NEWS_COUNTS, days).join(hits.select(_SYMBOL_DAY).distinct(), _SYMBOL_DAY)
     counts = (
@@ -118,16 +119,16 @@ def _merge_matches(draft: Draft, events: DataFrame) -> None:
     An event has a `url` or a `bar`. A stream-stream join could not do this, as it cannot take
     back the match of a bar that is revised.
     """
-    arrived = materialize(events.groupBy(*_SYMBOL_DAY, "url").agg(F.max("bar").alias("bar")))
+    arrived = write_and_reread(events.groupBy(*_SYMBOL_DAY, "url").agg(F.max("bar").alias("bar")))
 
     def remember_articles() -> DataFrame:
         new = arrived.dropna(subset="url")
-        days = partition_values(new, _MATCHABLE_ARTICLES)
+        days = days_or_batches(new, _MATCHABLE_ARTICLES)
         return _remember_articles(draft, _MATCHABLE_ARTICLES, new, days)
 
     def remember_bars() -> DataFrame:
         new, known = arrived.dropna(subset="bar").select(*_SYMBOL_DAY, "bar.*"), F.col("known")
-        stored = draft.read(_MATCHABLE_BARS, partition_values(new, _MATCHABLE_BARS))
+        stored = draft.read(_MATCHABLE_BARS, days_or_batches(new, _MATCHABLE_BARS))
         stored = stored.select(*_SYMBOL_DAY, F.col("fetched").alias("known"))
         is_later = known.isNull() | (F.col("fetched") > known)
         later = new.join(stored, _SYMBOL_DAY, "left").where(is_later)
@@ -135,7 +136,7 @@ def _merge_matches(draft: Draft, events: DataFrame) -> None:
 
     articles, bars = in_parallel(draft.spark, (remember_articles, remember_bars))
     changed = articles.select(_SYMBOL_DAY).union(bars.select(_SYMBOL_DAY)).distinct()
-    days = partition_values(changed, NEWS_WITH_PRICES)
+    days = days_or_batches(changed, NEWS_WITH_PRICES)
     their_bars = draft.read(_MATCHABLE_BARS, days).join(changed, _SYMBOL_DAY, "left_semi")
     matches = lookup_join(draft.read(_MATCHABLE_ARTICLES, days), their_bars, _SYMBOL_DAY)
     upsert_rows(draft, NEWS_WITH_PRICES, dated(matches))

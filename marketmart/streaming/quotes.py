@@ -12,7 +12,7 @@ from marketmart.model.cleaning import FETCH_ORDER, loadable_rows
 from marketmart.model.facts import last_versions
 from marketmart.model.feeds import PRICES
 from marketmart.operators.ranking import last_per_key, top_per_group
-from marketmart.runtime import materialize
+from marketmart.runtime import write_and_reread
 from marketmart.schema import PRICE, Table
 from marketmart.sources.landing import stream_landed
 from marketmart.sources.warehouse import Draft, Warehouse
@@ -51,7 +51,7 @@ def stream_latest_quotes(
 def merge_quotes(draft: Draft, staged: DataFrame) -> None:
     """Update the symbols of some staged rows. Of a day's versions, the last fetched counts."""
     versions = last_versions(loadable_rows(staged, PRICES), PRICES).select("symbol", *_BAR)
-    arrived = materialize(_two_newest(versions).drop("place"))
+    arrived = write_and_reread(_two_newest(versions).drop("place"))
     kept = (
         draft.read(LATEST_QUOTES)
         .join(arrived, "symbol", "left_semi")

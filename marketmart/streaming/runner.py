@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from marketmart.runtime import scratch_space
 from marketmart.sources.warehouse import Draft, Warehouse
 
 
@@ -23,14 +24,20 @@ def start_stream(
     """Call `handle` with every micro-batch and its number, once per `interval`.
 
     Without an interval the stream works off what has landed and ends. Progress is saved under
-    `name` in the warehouse. After a crash the last micro-batch may be handled again.
+    `name` in the warehouse. After a crash the last micro-batch may be handled again. What a
+    micro-batch stores on its way is removed when it ends, so scratch data does not pile up.
     """
+
+    def handle_and_clear(rows: DataFrame, number: int) -> None:
+        with scratch_space(warehouse.spark):
+            handle(rows, number)
+
     if interval is None:
         trigger = {"availableNow": True}
     else:
         trigger = {"processingTime": f"{interval // timedelta(milliseconds=1)} milliseconds"}
     return (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle_and_clear)
         .outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(**trigger)

@@ -7,6 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmart.schema import Table
+from marketmart.sources.layout import files_of
+from marketmart.sources.warehouse import Warehouse
+
 
 @dataclass
 class Work:
@@ -49,3 +53,13 @@ def files_read(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
     scans = map(leaves.apply, range(leaves.size()))
     return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in scans)
+
+
+def live_files(warehouse: Warehouse, table: Table) -> set[str]:
+    """The files that hold a table's current rows."""
+    return set(files_of(warehouse.current().read_located(table)))
+
+
+def rows_ever_written(warehouse: Warehouse, table: Table) -> int:
+    """The rows in all files that were written for a table, be they in use or not."""
+    return warehouse.spark.read.parquet(f"{warehouse.root}/{table.layer}/{table.name}").count()

@@ -1,7 +1,9 @@
 """On a written warehouse, work follows the size of a run or report, not that of the history."""
 
+import os
 import re
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,13 +11,15 @@ from pyspark.sql import functions as F
 from marketmart.model.feeds import ECON, NEWS, PRICES
 from marketmart.model.star import Star
 from marketmart.operators.incremental import history_from
-from marketmart.plans import loads, maintenance
+from marketmart.plans import elt, loads, maintenance
 from marketmart.plans.queries import run_elt
-from marketmart.plans.staging import find_new_responses
+from marketmart.plans.staging import find_new_responses, stage_files, unstaged_files
 from marketmart.plans.transform import DirtyStagingError, transform_staging
 from marketmart.reports import moves, panels, queries
 from marketmart.schema import API_RESPONSES
+from marketmart.sources.exports import working_copy
 from marketmart.sources.landing import read_landed
+from marketmart.sources.layout import pruned
 from marketmart.streaming.indicators import merge_observations
 from tests.builders import (
     frame,
@@ -24,15 +28,18 @@ from tests.builders import (
     price_rows,
     put,
     response,
+    staged_article,
     staged_bar,
     staged_observation,
+    write_export,
     write_file,
 )
 from tests.compare import assert_same_rows, tuples
-from tests.measure import measured, plan_of
+from tests.measure import live_files, measured, plan_of, rows_ever_written
 
 pytestmark = pytest.mark.side_by_side
 
+AS_OF = date(2025, 3, 14)
 MEMBERS = [f"M{number}" for number in range(40)]
 
 
@@ -46,18 +53,120 @@ def test_reports_prune_partitions(spark, warehouse, settings, report, bound):
     for table in (PRICES.fact, NEWS.fact):
         put(warehouse, table, facts)
     result = report(spark, warehouse.root)
-    assert re.search(rf"PartitionFilters: \[[^]]*date_key#\d+ >= {bound}", plan_of(result))
+    assert re.search(r"PartitionFilters: \[[^]]*year#\d+ >= 2025", plan_of(result))
+    assert f"GreaterThanOrEqual(date_key,{bound})" in plan_of(result)
     assert tuples(result, "full_date") == [(date(2025, 3, 10),)]
 
 
-def test_one_revised_bar_rewrites_only_its_day(warehouse):
+def test_one_revised_bar_rewrites_only_its_file(warehouse):
+    put(warehouse, PRICES.dimension, [{"security_key": 1, "symbol": "A"}])
+    put(warehouse, PRICES.fact, price_rows({"A": range(1, 1000)}))
+    put(warehouse, PRICES.staging, [staged_bar("A", "2025-01-05", "99", id=1)])
+    before = live_files(warehouse, PRICES.fact)
+    maintenance.upsert_price_revisions(warehouse)
+    swapped = before ^ live_files(warehouse, PRICES.fact)
+    assert len(before) == 3 and len(swapped) == 2 and all("/year=2025/" in path for path in swapped)
+
+
+def test_one_revised_bar_of_an_export_rewrites_only_its_part(spark, tmp_path):
+    bars = price_rows(dict.fromkeys(MEMBERS, range(1, 11)))
+    for part in range(8):
+        own = [bar for bar in bars if bar["security_key"] % 8 == part]
+        write_file(tmp_path / f"fact_prices.parquet/{part}.parquet", PRICES.fact, own)
+    warehouse = working_copy(spark, str(tmp_path), [PRICES.fact])
     put(warehouse, PRICES.dimension, [{"security_key": 1, "symbol": "A"}])
-    put(warehouse, PRICES.fact, price_rows({"A": range(1, 11)}))
     put(warehouse, PRICES.staging, [staged_bar("A", "2024-01-05", "99", id=1)])
-    before = set(warehouse.read(PRICES.fact).inputFiles())
     maintenance.upsert_price_revisions(warehouse)
-    swapped = before ^ set(warehouse.read(PRICES.fact).inputFiles())
-    assert len(swapped) == 2 and all("/date_key=20240105/" in path for path in swapped)
+    assert rows_ever_written(warehouse, PRICES.fact) == len(bars) / 8
+    expected = {bar["id"]: bar["close_price"] for bar in bars} | {5: 99}
+    assert_same_rows(tuples(warehouse.read(PRICES.fact), "id", "close_price"), expected.items())
+
+
+def test_a_load_writes_each_new_observation_once(warehouse):
+    for batch, months in enumerate((range(0, 24, 2), range(24, 26))):
+        stage_months(warehouse, months, batch)
+        transform_staging(warehouse)
+    assert rows_ever_written(warehouse, ECON.fact) == 14 * len(MEMBERS)
+    doubled = warehouse.read(ECON.fact).where("change_percent != 0")
+    assert set(tuples(doubled, "date_key", "change_percent")) == {(20220101, 100)}
+
+    # A late observation is written once too, and its successor's file once more.
+    put(warehouse, ECON.staging, [staged_observation("M0", "2021-12-01", "4", 9, id=-1)])
+    transform_staging(warehouse)
+    assert rows_ever_written(warehouse, ECON.fact) == (14 + 2) * len(MEMBERS) + 1
+    moved = warehouse.read(ECON.fact).where("change_percent NOT IN (0, 100)")
+    assert dict(tuples(moved, "date_key", "change_percent")) == {20211201: 300, 20220101: -50}
+
+
+def test_a_news_load_shuffles_as_much_on_ten_times_the_history(spark, warehouse):
+    shuffled = []
+    for size in (3_000, 30_000):
+        grown = warehouse.annex(f"articles-{size}")
+        urls = (f"u{number}" if number % 3 else "" for number in range(size))
+        put(grown, NEWS.fact, ({"date_key": 20240101, "url": url} for url in urls))
+        put(grown, NEWS.dimension, [{"security_key": 1, "symbol": "A"}])
+        urls = ["", "u1", "u2", *(f"new{number}" for number in range(20))]
+        put(grown, NEWS.staging, numbered(staged_article("A", url, "2025-03-01") for url in urls))
+        with measured(spark) as work, grown.transaction() as draft:
+            assert loads.load_news(draft, [1]).added.count == 20
+        shuffled.append(work.rows_shuffled)
+    assert shuffled[0] == shuffled[1] < 100
+
+
+def test_staging_follows_its_new_files_and_takes_late_copies_once(spark, warehouse, tmp_path):
+    def landed(numbers) -> list[dict]:
+        body = price_body({"2025-03-13": "1"})
+        return [response("prices", f"S{n}", body, n // 1000, response_id=n) for n in numbers]
+
+    shuffled = []
+    for size in (200, 4_000):
+        grown, folder = warehouse.annex(f"landed-{size}"), tmp_path / str(size)
+        write_file(folder / "old.parquet", API_RESPONSES, landed(range(size)))
+        stage_files(grown, unstaged_files(grown.current(), str(folder)))
+        write_file(folder / "new.parquet", API_RESPONSES, landed([7, 8, *range(9000, 9010)]))
+        with measured(spark) as work:
+            staged = stage_files(grown, unstaged_files(grown.current(), str(folder)))
+        assert staged[PRICES.staging.name] == 10 and work.rows_read < 2_500
+        assert unstaged_files(grown.current(), str(folder)) == []
+        shuffled.append(work.rows_shuffled)
+    assert shuffled[0] == shuffled[1] < 50
+
+
+def test_a_staged_file_is_opened_again_only_if_it_was_rewritten(spark, warehouse, tmp_path):
+    path = tmp_path / "responses.parquet"
+    landed = [response("prices", code, price_body({"2025-03-13": "1"})) for code in "ABC"]
+    for count, new in ((1, 1), (3, 2)):
+        write_file(path, API_RESPONSES, numbered(landed[:count], "response_id"))
+        assert elt.run_elt(spark, str(tmp_path), warehouse.root).staged[PRICES.staging.name] == new
+    # The file is spoiled for the test, under its old size and time.
+    before = path.stat()
+    path.write_bytes(bytes(before.st_size))
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert not any(elt.run_elt(spark, str(tmp_path), warehouse.root).staged.values())
+
+
+def test_one_row_group_of_large_bodies_is_parsed_by_several_tasks(spark, warehouse, tmp_path):
+    body = price_body({}) | {"Padding": " " * 120_000}
+    landed = numbered((response("prices", code, body) for code in MEMBERS), "response_id")
+    write_file(tmp_path / "responses.parquet", API_RESPONSES, landed)
+    responses = find_new_responses(warehouse.current(), read_landed(spark, str(tmp_path))).responses
+    tasks = tuples(responses.select(F.spark_partition_id()))
+    assert len(tasks) == len(landed)
+    assert len(set(tasks)) == min(4, spark.sparkContext.defaultParallelism)
+
+
+def test_of_an_export_only_recent_bars_and_stale_histories_are_ranked(spark, tmp_path):
+    history = list(range(1, 301))
+    histories = dict.fromkeys(MEMBERS, history)
+    histories |= {"DELISTED": history[:100], "RESUMED": [*history[:50], *[None] * 249, 7]}
+    securities = numbered(({"symbol": symbol} for symbol in histories), "security_key")
+    bars = price_rows(histories, AS_OF - timedelta(299))
+    star = Star.at(spark, write_export(tmp_path, fact_prices=bars, dim_security=securities))
+    assert star.newest_prices(AS_OF).count() == 15 * len(MEMBERS) + 100 + 51
+    expected = tuples(moves.latest_moves(star.prices, star.securities))
+    for as_of in (AS_OF, date(2020, 1, 1), date(2030, 1, 1)):
+        found = moves.latest_moves(star.newest_prices(as_of), star.securities)
+        assert_same_rows(tuples(found), expected)
 
 
 def stage_months(warehouse, months: range, batch: int) -> None:
@@ -94,7 +203,8 @@ def test_a_predecessor_is_found_however_old(spark):
     days = {1: [20200101, 20200102, 20250105], 2: [20250101, 20250102, 20250109], 3: [20250301]}
     facts = [{"indicator_key": key, "date_key": day} for key, own in days.items() for day in own]
     rows = frame(spark, ECON.fact, [*facts, {"indicator_key": 4, "date_key": 20250101}])
-    found = history_from(rows, rows.where("date_key > 20250102"), "indicator_key")
+    changed = rows.where("date_key > 20250102")
+    found = history_from(partial(pruned, rows, ECON.fact), changed, "indicator_key")
     assert sorted(tuples(found, "indicator_key", "date_key", "is_base")) == [
         (1, 20200102, True),
         (1, 20250105, False),
@@ -105,12 +215,15 @@ def test_a_predecessor_is_found_however_old(spark):
 
 
 def test_recent_changes_are_right_without_the_older_history(spark, warehouse):
-    values = {20200101: 7, 20200201: 100, 20241299: 1, 20250101: 110, 20250201: 121}
-    facts = ({"indicator_key": 1, "date_key": day, "value": value} for day, value in values.items())
-    put(warehouse, ECON.dimension, [{"indicator_key": 1, "series_id": "S"}])
+    facts = (
+        {"indicator_key": key, "date_key": day, "value": value}
+        for key, base_day in ((1, 20200201), (2, 20241101))
+        for day, value in zip((20200101, base_day, 20241099, 20250101), (7, 100, 1, 110))
+    )
+    put(warehouse, ECON.dimension, [{"indicator_key": key, "series_id": "S"} for key in (1, 2)])
     put(warehouse, ECON.fact, numbered(facts))
-    star = Star(warehouse.current())
-    assert star.recent_economics(date(2025, 3, 14), panels.INDICATOR_DAYS).count() == 3
+    read = Star(warehouse.current()).recent_economics(AS_OF, panels.INDICATOR_DAYS)
+    assert tuples(read.where("date_key = 20200101"), "indicator_key") == [(1,)]
     assert tuples(queries.indicator_history(spark, warehouse.root), "change_percent") == [(10,)] * 2
 
 
@@ -125,11 +238,12 @@ def test_the_newest_bars_follow_loads_and_revisions_and_are_never_stale(warehous
         put(warehouse, PRICES.staging, numbered(rows, first=10 * batch))
         job(warehouse)
         star = Star(warehouse.current())
-        kept = moves.latest_moves(star.newest_prices, star.securities)
+        kept = moves.latest_moves(star.newest_prices(AS_OF), star.securities)
         assert not any("fact_prices" in path for path in kept.inputFiles())
         assert_same_rows(tuples(kept), tuples(moves.latest_moves(star.prices, star.securities)))
     put(warehouse, PRICES.fact, [{"id": -1, "security_key": 1, "date_key": 20250320}])
-    assert Star(warehouse.current()).newest_prices.agg(F.max("date_key")).first() == (20250320,)
+    newest = Star(warehouse.current()).newest_prices(AS_OF)
+    assert newest.agg(F.max("date_key")).first() == (20250320,)
 
 
 def test_only_the_bodies_of_repeated_responses_are_shuffled(spark, warehouse, tmp_path, settings):
@@ -158,4 +272,4 @@ def test_a_strict_load_fails_before_it_writes_a_fact(warehouse):
     put(warehouse, PRICES.staging, numbered(bars))
     with pytest.raises(DirtyStagingError):
         transform_staging(warehouse, strict=True)
-    assert not any("/analytics/" in folder for folder in warehouse.unused_folders())
+    assert not any("/analytics/" in folder for folder in maintenance.unused_paths(warehouse))

@@ -9,9 +9,13 @@ from marketmart.catalog import named_queries
 from marketmart.model.cleaning import loadable_rows
 from marketmart.model.facts import first_versions
 from marketmart.model.feeds import PRICES
+from marketmart.model.star import Star
+from marketmart.operators import joins
 from marketmart.operators.joins import lookup_join
+from marketmart.reports.moves import latest_moves
 from marketmart.sources.exports import Export
-from tests.measure import plan_of
+from tests.compare import assert_same_rows, tuples
+from tests.measure import measured, plan_of
 
 pytestmark = pytest.mark.side_by_side
 
@@ -66,7 +70,6 @@ def test_filters_and_columns_reach_the_scan(spark, exports, settings, name, push
         "max_drawdown",
         "period_bars",
         "check_bar_quality",
-        "latest_prices",
         "news_feed_by_symbol",
         "indicator_monthly_panel",
         "forecast_indicators",
@@ -78,6 +81,33 @@ def test_facts_and_dimension_are_shuffled_once_each(spark, exports, settings, na
     assert plan.count("Exchange") == plan.count("Exchange hashpartitioning") == 2
 
 
+def test_newest_closes_shuffle_their_bars_and_the_dimension_once_each(spark, exports, settings):
+    settings(AT_SCALE)
+    star = Star.at(spark, exports["sample"])
+    assert plan_of(latest_moves(star.prices, star.securities)).count("Exchange") == 2
+
+
+def test_a_screen_loses_no_key_and_shuffles_no_row_even_when_full(spark, settings, monkeypatch):
+    settings(AT_SCALE)
+    rows = spark.range(100_000).select(F.nullif("id", F.lit(0)).alias("key"))
+    wanted = rows.where("key IS NULL OR key % 100 = 0")
+    assert_same_rows(tuples(joins.screened(rows, wanted, ["key"])), tuples(wanted))
+    monkeypatch.setattr(joins, "_SCREEN_WORD_BITS", 6)
+    with measured(spark) as work:
+        passed = set(tuples(joins.screened(rows, wanted, ["key"])))
+    assert set(tuples(wanted)) < passed and work.rows_shuffled <= 1_000
+    missing = joins.missing_from(wanted, rows.where("key IS NULL OR key > 200"), ["key"])
+    assert sorted(tuples(missing)) == [(100,), (200,)]
+
+
+def test_an_empty_screen_reads_nothing(spark, exports):
+    star = Star.at(spark, exports["sample"])
+    nobody = star.securities.where("length(symbol) > 99")
+    with measured(spark) as work:
+        assert tuples(joins.screened(star.prices, nobody, ["security_key"])) == []
+    assert work.rows_read == star.securities.count()
+
+
 @pytest.mark.parametrize(
     "name", ["market_breadth", "news_feed_by_symbol", "top_movers", "search_news", "recent_bars"]
 )

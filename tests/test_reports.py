@@ -8,6 +8,7 @@ from urllib.parse import urlsplit
 
 import pytest
 
+from marketmart.plans.maintenance import unused_paths
 from marketmart.plans.snapshot import (
     PRICE_HISTORY,
     SNAPSHOT_RECORDS,
@@ -73,4 +74,4 @@ def test_a_snapshot_is_plain_json_and_replaces_the_one_before(warehouse):
 
     assert tuples(publish_snapshot(warehouse, date(2025, 1, 1)), "record_type") == [("summary",)]
     assert snapshots_of(warehouse).read(PRICE_HISTORY).isEmpty()
-    assert folder in warehouse.unused_folders()
+    assert folder in unused_paths(warehouse)

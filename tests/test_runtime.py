@@ -5,7 +5,14 @@ from unittest.mock import Mock
 
 import pytest
 
-from marketmart.runtime import in_parallel, materialize, shared_folder
+from marketmart.runtime import (
+    in_parallel,
+    materialize,
+    scratch_space,
+    shared_folder,
+    write_and_reread,
+)
+from marketmart.sources import files
 from marketmart.sources.queries import copy_through_database
 
 
@@ -40,6 +47,20 @@ def test_materialized_rows_are_read_from_a_reliable_checkpoint(spark):
     assert "ReliableCheckpointRDD" in lineage
 
 
+def test_scratch_space_ends_with_its_block_and_takes_nothing_else_along(spark):
+    def stored() -> str:
+        return write_and_reread(spark.range(1).coalesce(1)).inputFiles()[0]
+
+    before = stored()
+    with scratch_space(spark):
+        outer = stored()
+        with pytest.raises(KeyError), scratch_space(spark):
+            (inner,) = in_parallel(spark, [stored])
+            raise KeyError
+        assert files.exists(spark, outer) and not files.exists(spark, inner)
+    assert files.exists(spark, before) and not files.exists(spark, outer)
+
+
 def test_parallel_jobs_keep_their_order_and_all_end_before_a_failure_is_raised(spark):
     assert in_parallel(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     finished = []

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, the chunking and the restarts."""
 
+import os
 import random
 import time
 from contextlib import contextmanager
@@ -13,11 +14,13 @@ from pyspark.errors import StreamingQueryException
 from marketmart.model.feeds import ECON, NEWS, PRICES
 from marketmart.plans.queries import market_snapshot
 from marketmart.plans.snapshot import SNAPSHOT_RECORDS, snapshots_of
+from marketmart.quality.accounts import fact_totals
 from marketmart.schema import API_RESPONSES
 from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming import health, indicators, loading, news, queries, quotes
 from tests.brute_force import PlainWarehouse
 from tests.builders import (
+    numbered,
     price_body,
     price_rows,
     put,
@@ -102,6 +105,70 @@ def test_streamed_loads_match_brute_force_batch_by_batch(spark, exports, data):
     assert_same_rows(tuples(queries.stream_elt(spark, exports[data])), expected.totals())
 
 
+def land(folder: Path, name: str, responses: list[dict], modified: float) -> None:
+    draft = folder.with_name("draft.parquet")
+    write_file(draft, API_RESPONSES, responses)
+    os.utime(draft, (modified, modified))
+    folder.mkdir(exist_ok=True)
+    draft.rename(folder / f"{name}.parquet")
+
+
+def test_a_backlog_cut_inside_its_batches_loads_like_whole_batches(warehouse, tmp_path):
+    story = {"status": "ok", "articles": [{"url": "u", "publishedAt": "2025-03-13"}]}
+    # Loading any of these on arrival would keep a higher close, or refuse the story for "B".
+    backlog = [
+        response("prices", "A", price_body({"2025-03-13": "9"}), 1),
+        response("news", "A", story, 1),
+        response("prices", "B", price_body({"2025-03-13": "8", "2025-03-14": "8"}), 2),
+        response("prices", "A", price_body({"2025-03-13": "1"}), 1),
+        response("prices", "B", price_body({"2025-03-13": "2"}), 1),
+        response("news", "B", story, 1),
+        response("prices", "B", price_body({"2025-03-14": "3"}), 2),
+    ]
+    backlog, expected, loaded = numbered(backlog, "response_id"), PlainWarehouse({}), []
+    for number, landed in enumerate(backlog):
+        land(tmp_path / "in", str(number), [landed], modified=1e9 + number)
+    query = loading.stream_elt(
+        warehouse,
+        str(tmp_path / "in"),
+        interval=None,
+        most_bytes=1,
+        after_load=lambda: loaded.append(warehouse.read(PRICES.fact).count()),
+    )
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1] * len(backlog)
+    assert loaded == [0, 0, 0, 0, 0, 2, 3]
+    for batch in (1, 2):
+        expected.load([each for each in backlog if each["batch_id"] == batch])
+    assert_same_rows(tuples(fact_totals(warehouse.current())), expected.totals())
+
+
+def test_streams_leave_no_scratch_data_behind(warehouse, tmp_path, monkeypatch):
+    (tmp_path / "shared").mkdir()
+    monkeypatch.setattr("marketmart.runtime.shared_folder", lambda _: str(tmp_path / "shared"))
+    landed = [response("prices", "A", price_body({"2025-03-13": "10"}), response_id=1)]
+    write_file(tmp_path / "in/1.parquet", API_RESPONSES, landed)
+    write_file(tmp_path / "hits/1.parquet", NEWS.staging, [staged_article("A", "u", "2025-03-01")])
+    loading.stream_elt(warehouse, str(tmp_path / "in"), interval=None).awaitTermination()
+    news.stream_news_counts(warehouse, str(tmp_path / "hits")).awaitTermination()
+    assert warehouse.read(PRICES.fact).count() == warehouse.read(news.NEWS_COUNTS).count() == 1
+    assert list((tmp_path / "shared").iterdir()) == []
+
+
+def test_a_file_that_the_stream_passed_over_loads_with_the_next_one(warehouse, tmp_path):
+    (tmp_path / "in").mkdir()
+    query = loading.stream_elt(warehouse, str(tmp_path / "in"), interval=timedelta(seconds=0.2))
+    try:
+        for batch, modified in enumerate([time.time(), 1e9, time.time()]):
+            body = price_body({f"2025-03-1{batch}": "1"})
+            landed = response("prices", "A", body, batch, response_id=batch)
+            land(tmp_path / "in", str(batch), [landed], modified)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert warehouse.read(PRICES.fact).count() == 3
+
+
 def test_a_load_that_died_after_staging_is_finished_on_restart(warehouse, tmp_path):
     landed = [response("prices", "A", price_body({"2025-03-13": "10"}), response_id=1)]
     write_file(tmp_path / "in/1.parquet", API_RESPONSES, landed)

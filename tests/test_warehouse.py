@@ -1,18 +1,24 @@
 """The warehouse changes all at once or not at all, and touches only what it has to."""
 
+import random
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
-from marketmart.plans.maintenance import merge_small_folders
+from marketmart.functions.dates import keys_before, keys_from
+from marketmart.plans.maintenance import merge_small_folders, unused_paths
+from marketmart.plans.progress import staged_batches
 from marketmart.plans.setup import create_warehouse, import_tables
 from marketmart.runtime import shared_folder
 from marketmart.schema import DIM_SECURITY, FACT_ECONOMICS, RAW_ECON_DATA, WAREHOUSE_TABLES
-from marketmart.sources.exports import BY_DAY_SETTING, working_copy
+from marketmart.sources.exports import working_copy
+from marketmart.sources.layout import FILE
 from marketmart.sources.warehouse import ConcurrentWriteError, Warehouse
-from marketmart.sources.writes import insert_numbered, update_rows
-from tests.builders import frame, numbered, put, staged_observation
+from marketmart.sources.writes import delete_rows, insert_numbered, update_rows, upsert_rows
+from tests.builders import frame, numbered, put, staged_observation, write_file
 from tests.compare import assert_same_rows, tuples
-from tests.measure import files_read
+from tests.measure import files_read, live_files
 
 pytestmark = pytest.mark.side_by_side
 
@@ -63,25 +69,105 @@ def test_the_later_of_two_writers_fails(spark, warehouse):
     assert warehouse.read(FACT_ECONOMICS).count() == 1
 
 
-@pytest.mark.parametrize(("by_day", "untouched"), [(True, 2), (False, 0)])
-def test_an_update_rewrites_only_its_partitions(spark, tmp_path, by_day, untouched):
-    warehouse = create_warehouse(spark, str(tmp_path), by_day=by_day)
-    put(warehouse, FACT_ECONOMICS, FACTS)
-    before = warehouse.read(FACT_ECONOMICS)
+def set_value(warehouse, row_id: int, value: int) -> None:
     with warehouse.transaction() as draft:
-        changes = before.where("id = 3").select("id", "date_key", F.lit(9).alias("value"))
-        update_rows(draft, FACT_ECONOMICS, changes)
-    after = warehouse.read(FACT_ECONOMICS)
-    assert len(set(before.inputFiles()) & set(after.inputFiles())) == untouched
-    assert dict(tuples(after, "id", "value")) == {1: 1, 2: 1, 3: 9}
-    assert dict(tuples(before, "id", "value")) == {1: 1, 2: 1, 3: 1}
+        row = draft.read(FACT_ECONOMICS).where(F.col("id") == row_id).select("id", "date_key")
+        update_rows(draft, FACT_ECONOMICS, row.withColumn("value", F.lit(value)))
+
+
+def values(warehouse) -> dict:
+    return dict(tuples(warehouse.read(FACT_ECONOMICS), "id", "value"))
+
+
+def test_an_update_rewrites_only_the_file_of_its_row(warehouse):
+    put(warehouse, FACT_ECONOMICS, FACTS)
+    put(warehouse, FACT_ECONOMICS, [FACTS[2] | {"id": 4, "indicator_key": 2}])
+    before, files = warehouse.read(FACT_ECONOMICS), live_files(warehouse, FACT_ECONOMICS)
+    set_value(warehouse, 3, 9)
+    assert (len(files), len(files & live_files(warehouse, FACT_ECONOMICS))) == (3, 2)
+    assert files_read(warehouse.read(FACT_ECONOMICS)) == 3
+    assert values(warehouse) == {1: 1, 2: 1, 3: 9, 4: 1}
+    assert set(tuples(before, "value")) == {(1,)}
+
+
+@pytest.mark.parametrize("name", ["export", "an export's 100% é"])
+def test_an_update_keeps_the_untouched_files_of_an_export(spark, tmp_path, name):
+    for row in FACTS:
+        part = tmp_path / name / f"fact_economics.parquet/part {row['id']}.parquet"
+        write_file(part, FACT_ECONOMICS, [row, row | {"id": -row["id"], "indicator_key": 2}])
+    copy = working_copy(spark, str(tmp_path / name), [FACT_ECONOMICS])
+    exported, expected = live_files(copy, FACT_ECONOMICS), values(copy)
+    for row_id in (1, 2, 3):
+        set_value(copy, row_id, 9)
+        expected[row_id] = 9
+        assert len(exported & live_files(copy, FACT_ECONOMICS)) == 3 - row_id
+        second_hand = working_copy(spark, copy.root, [FACT_ECONOMICS]).read(FACT_ECONOMICS)
+        assert_same_rows(tuples(second_hand, "id", "value"), expected.items())
+    # An export of which nothing is left drops out of the commit pointer.
+    assert len(copy.current().folders_of(FACT_ECONOMICS)) == 3 and not copy.current().superseded
+
+
+def test_random_keyed_writes_match_a_dictionary(spark, warehouse):
+    rng, expected = random.Random(1), {}
+    days = [-5, 20191231, 20230105, 20240105, 20240106, 20250230, 99999999]
+    for turn in range(8):
+        keys = rng.sample([(member, day) for member in (1, 2) for day in days], 5)
+        rows = [
+            {"id": 10 * day + member, "indicator_key": member, "date_key": day, "value": turn}
+            for member, day in keys
+        ]
+        write = delete_rows if turn % 3 == 2 else upsert_rows
+        with warehouse.transaction() as draft:
+            write(draft, FACT_ECONOMICS, frame(spark, FACT_ECONOMICS, rows))
+        expected |= dict.fromkeys(keys, turn if write is upsert_rows else None)
+    for only in (None, keys_from(20240106), keys_before(20230106), days[:3], days[-1:]):
+        found = warehouse.current().read(FACT_ECONOMICS, only)
+        wanted = [(*key, value) for key, value in expected.items() if key[1] in (only or days)]
+        assert_same_rows(
+            tuples(found, *FACT_ECONOMICS.unique, "value"), (r for r in wanted if None not in r)
+        )
+
+
+def test_files_follow_bytes_and_not_days_and_cover_ranges_of_days(spark, warehouse, settings):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "64",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "100k",
+        }
+    )
+    day = "int(date_format(date_add(DATE '2024-01-01', int(id % 731)), 'yyyyMMdd'))"
+    for members, least, most in ((1, 2, 2), (300, 8, 40)):
+        grown = warehouse.annex(f"members-{members}")
+        rows = spark.range(731 * members).selectExpr("id", day, "id div 731", "id", "0", "NULL")
+        with grown.transaction() as draft:
+            draft.append(FACT_ECONOMICS, rows.toDF(*FACT_ECONOMICS.columns))
+        by_file = grown.current().read_located(FACT_ECONOMICS).groupBy(FILE)
+        spans = sorted(row[1:] for row in tuples(by_file.agg(F.min("date_key"), F.max("date_key"))))
+        assert least <= len(spans) <= most
+        assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+        assert len(grown.current().folders_of(FACT_ECONOMICS)) == 1
+
+
+def test_a_warehouse_with_day_folders_can_be_imported_but_not_written(spark, warehouse, tmp_path):
+    earlier = Warehouse(spark, str(tmp_path))
+    write = f"{earlier.root}/analytics/fact_economics/write=v1"
+    frame(spark, FACT_ECONOMICS, FACTS).write.parquet(write, partitionBy="date_key")
+    with earlier.transaction() as draft:
+        draft.attach(FACT_ECONOMICS, [f"{write}/date_key={row['date_key']}" for row in FACTS])
+        draft.marks["partitioned_by_day"] = True
+    with pytest.raises(ValueError, match="earlier layout"):
+        put(earlier, FACT_ECONOMICS, FACTS)
+    import_tables(warehouse, {FACT_ECONOMICS: earlier.read(FACT_ECONOMICS)})
+    expected = frame(spark, FACT_ECONOMICS, FACTS)
+    assert_same_rows(tuples(warehouse.read(FACT_ECONOMICS)), tuples(expected))
 
 
 def test_reading_some_batches_opens_only_their_files(warehouse):
     rows = numbered(staged_observation("S", "2025-01-01", "1", batch) for batch in (-1, 2, 3))
     put(warehouse, RAW_ECON_DATA, rows)
     version = warehouse.current()
-    assert version.batches(RAW_ECON_DATA) == {-1, 2, 3}
+    assert staged_batches(version) == {-1, 2, 3}
     for batch, row_id in ((-1, 1), (3, 3)):
         only = version.read(RAW_ECON_DATA, [batch])
         assert tuples(only, "id") == [(row_id,)] and files_read(only) == 1
@@ -107,13 +193,6 @@ def test_a_working_copy_lies_in_the_shared_folder_and_spares_its_source(spark, w
     assert shared_folder(spark) in copy.root
 
 
-def test_copies_of_warehouses_and_of_large_exports_go_by_day(spark, warehouse, exports, settings):
-    assert working_copy(spark, warehouse.root).current().by_day
-    assert not working_copy(spark, exports["sample"]).current().by_day
-    settings({BY_DAY_SETTING: "1000000"})
-    assert working_copy(spark, exports["sample"]).current().by_day
-
-
 def test_an_import_warns_of_repeated_days(spark, warehouse, caplog):
     rows = frame(spark, FACT_ECONOMICS, numbered([FACTS[0]] * 2))
     assert import_tables(warehouse, {FACT_ECONOMICS: rows}) == {"fact_economics": 2}
@@ -123,15 +202,18 @@ def test_an_import_warns_of_repeated_days(spark, warehouse, caplog):
 def test_merged_and_abandoned_folders_are_listed_as_unused(spark, warehouse):
     put(warehouse, FACT_ECONOMICS, FACTS[:2])
     put(warehouse, FACT_ECONOMICS, [FACTS[1] | {"id": 3, "indicator_key": 2}])
-    before = warehouse.current()
-    assert warehouse.unused_folders() == []
+    assert unused_paths(warehouse) == []
+    set_value(warehouse, 1, 9)
+    (superseded,), before = unused_paths(warehouse), warehouse.current()
+    assert "/year=2023/" in superseded
     with pytest.raises(KeyError), warehouse.transaction() as draft:
         draft.replace(DIM_SECURITY, frame(spark, DIM_SECURITY, [{"symbol": "A"}]))
         raise KeyError
+    merge_small_folders(warehouse, most_folders=1, small_bytes=1)
+    assert warehouse.current().number == before.number
     merge_small_folders(warehouse, most_folders=1)
 
-    quiet_day, busy_day, appended = before.folders_of(FACT_ECONOMICS)
-    assert warehouse.current().folders_of(FACT_ECONOMICS)[:-1] == [quiet_day]
+    assert len(live_files(warehouse, FACT_ECONOMICS)) == 2
     assert_same_rows(tuples(warehouse.read(FACT_ECONOMICS)), tuples(before.read(FACT_ECONOMICS)))
-    whole = [appended.rpartition("/")[0], *draft.folders_of(DIM_SECURITY)]
-    assert warehouse.unused_folders() == sorted([busy_day, *whole])
+    whole = [*before.folders_of(FACT_ECONOMICS), *draft.folders_of(DIM_SECURITY)]
+    assert unused_paths(warehouse) == sorted(whole)
