@@ -20,7 +20,7 @@ from marketmart.model.feeds import ECON, NEWS, PRICES, Feed
 from marketmart.model.star import NEWEST_BARS_MARK, two_newest_days
 from marketmart.operators.frames import is_one_of, union_all
 from marketmart.operators.incremental import history_from
-from marketmart.operators.joins import json_size, upsert
+from marketmart.operators.joins import broadcast_if_small, json_size, upsert
 from marketmart.plans.progress import Batches
 from marketmart.plans.rejects import list_rejects
 from marketmart.quality.constraints import require_constraints

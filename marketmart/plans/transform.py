@@ -15,9 +15,9 @@ from marketmart.plans.rejects import Rejected, count_rejects, list_rejects
 from marketmart.quality.accounts import count_tables
 from marketmart.quality.constraints import deferred_constraints
 from marketmart.runtime import in_parallel, scratch_space
-from marketmart.schema import DIM_DATE, FACT_TABLES, MEMBER_TABLES, REJECTS, WAITING_NEWS, Table
+from marketmart.schema import DIM_DATE, FACT_TABLES, MEMBER_TABLES, WAITING_NEWS, Table
 from marketmart.sources.warehouse import Draft, Warehouse
-from marketmart.sources.writes import learn_highest_keys, nothing_added
+from marketmart.sources.writes import learn_highest_keys
 
 log = logging.getLogger(__name__)
 
