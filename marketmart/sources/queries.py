@@ -4,15 +4,16 @@ import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from dataclasses import replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from marketmart.plans import publishing
+from marketmart.plans import database_staging, publishing
 from marketmart.runtime import runs_in_one_process, write_and_reread
-from marketmart.schema import RAW_ECON_DATA, STAR_TABLES
+from marketmart.schema import API_RESPONSES, RAW_ECON_DATA, STAR_TABLES
 from marketmart.sources.exports import open_tables, working_copy
-from marketmart.sources.jdbc import Database, read_jdbc, write_jdbc
+from marketmart.sources.jdbc import CHUNK_ROWS, Database, read_jdbc, write_jdbc
 
 log = logging.getLogger(__name__)
 
@@ -60,3 +61,19 @@ def publish_to_database(
         warehouse = working_copy(spark, location, STAR_TABLES)
         log.info("added rows: %s", publishing.publish_to_database(warehouse, database, schema))
         return write_and_reread(publishing.database_totals(spark, database, schema))
+
+
+def stage_into_database(
+    spark: SparkSession, location: str, database: Database | None = None, schema: str | None = None
+) -> DataFrame:
+    """Stage the landed feeds in a database schema, with a stop and a restart; read them back."""
+    with _connected(spark, database) as database:
+        if schema is None:
+            schema = f"staging_{uuid.uuid4().hex}"
+            database_staging.create_staging_tables(spark, database, schema)
+        warehouse = working_copy(spark, location, [API_RESPONSES])
+        landed = warehouse.read(API_RESPONSES)
+        one_chunk_each = replace(database, transaction_rows=CHUNK_ROWS)
+        next(database_staging.staging_waves(warehouse, landed, one_chunk_each, schema), None)
+        database_staging.stage_into_database(warehouse, landed, database, schema)
+        return write_and_reread(database_staging.read_staged(spark, database, schema))
