@@ -11,6 +11,7 @@ from marketmart.analytics import (
     economy,
     momentum,
     peers,
+    portfolio,
     resampling,
     returns,
     risk,
@@ -118,13 +119,23 @@ def peer_correlations(spark: SparkSession, location: str) -> DataFrame:
     return peers.peer_correlations(Star.at(spark, location).bars)
 
 
-def backtest_momentum(spark: SparkSession, location: str) -> DataFrame:
+def backtest_momentum(spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Five portfolios sorted monthly by past growth, with their adjusted returns."""
     star = Star.at(spark, location)
-    actions = reported_actions(star.tables.read(CORPORATE_ACTIONS))
+    actions = reported_actions(star.tables.read(CORPORATE_ACTIONS), as_of)
     return momentum.backtest_momentum(star.bars, actions)
 
 
+def portfolio_value_at_risk(
+    spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Value at risk, shortfall and their sources, for every security held at its market cap."""
+    star = Star.at(spark, location)
+    actions = reported_actions(star.tables.read(CORPORATE_ACTIONS), as_of)
+    holdings = star.securities.withColumnRenamed("market_cap", "amount")
+    return portfolio.value_at_risk(star.bars, actions, holdings)
+
+
 def news_price_reaction(spark: SparkSession, location: str) -> DataFrame:
     """Each security's news days with its move on the next trading day and over five."""
     star = Star.at(spark, location)

@@ -18,10 +18,12 @@ from marketmart.functions.dates import today
 from marketmart.learning.sentiment import learn_news_sentiment
 from marketmart.plans import (
     backlog,
+    database_staging,
     elt,
     extract,
     maintenance,
     publishing,
+    retraction,
     setup,
     snapshot,
     transform,
@@ -31,7 +33,7 @@ from marketmart.schema import IMPORTED_TABLES, INPUT_TABLES, NEWS_LABELS
 from marketmart.sources import web
 from marketmart.sources.exports import open_tables
 from marketmart.sources.jdbc import Database
-from marketmart.sources.landing import ADMITTED_BYTES
+from marketmart.sources.landing import ADMITTED_BYTES, read_landed
 from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming import loading
 
@@ -59,9 +61,10 @@ _ARGUMENTS = {
     "services": {"type": Path, "help": "a JSON file that describes the feed providers"},
     "name": {"choices": list(named_queries()), "metavar": "name", "help": "see the list command"},
     "job": {"choices": list(MAINTENANCE_JOBS)},
+    "batch": {"type": int, "help": "the batch id of a run"},
     "url": {"help": "a JDBC url"},
     "test_from": {"type": date.fromisoformat, "help": "the first day that is held out for testing"},
-    "--schema": {"default": "analytics", "help": "the database schema with the star tables"},
+    "--schema": {"help": "the database schema; by default it is named like its tables' layer"},
     "--create": {"action": "store_true", "help": "create the schema and its tables first"},
     "--most-bytes": {"type": int, "default": ADMITTED_BYTES, "help": "the size of a micro-batch"},
     "--every": {"type": float, "metavar": "MINUTES", "help": "go on refreshing at this interval"},
@@ -185,9 +188,27 @@ def _stream(
     loading.stream_snapshot(opened, landing, **options).awaitTermination()
 
 
-def _publish(spark: SparkSession, warehouse: str, url: str, *, schema: str, create: bool) -> None:
+def _retract(spark: SparkSession, batch: int, warehouse: str, *, dedupe_news: bool) -> None:
+    """Take a faulty run back out, so that the values of other runs can take its place."""
+    retraction.retract_batch(_opened(spark, warehouse), batch, dedupe_news=dedupe_news)
+
+
+def _mirror(
+    spark: SparkSession, landing: str, warehouse: str, url: str, *, schema: str | None, create: bool
+) -> None:
+    """Stage landed responses in the warehouse and in a relational database's staging tables."""
+    database, schema = Database(url), schema or "staging"
+    if create:
+        database_staging.create_staging_tables(spark, database, schema)
+    opened, landed = setup.create_warehouse(spark, warehouse), read_landed(spark, landing)
+    database_staging.stage_into_database(opened, landed, database, schema)
+
+
+def _publish(
+    spark: SparkSession, warehouse: str, url: str, *, schema: str | None, create: bool
+) -> None:
     """Add the dimensions and facts that a relational database's star tables lack."""
-    opened, database = _opened(spark, warehouse), Database(url)
+    opened, database, schema = _opened(spark, warehouse), Database(url), schema or "analytics"
     if create:
         publishing.create_star_tables(spark, database, schema)
     log.info("added rows: %s", publishing.publish_to_database(opened, database, schema))
@@ -234,6 +255,8 @@ _COMMANDS = (
     _backlog,
     _snapshot,
     _stream,
+    _retract,
+    _mirror,
     _publish,
     _sentiment,
     _maintain,

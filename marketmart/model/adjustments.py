@@ -4,9 +4,12 @@ An action has a `security_key`, the `date_key` from which prices reflect it, a `
 shares per old one), a cash `dividend` per old share, and whether it was `inferred` from prices.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketmart.functions.dates import on_or_before
 from marketmart.model.star import dated, one_per_day, priced, security_history
 from marketmart.operators.joins import asof_join
 from marketmart.operators.ranking import last_per_key
@@ -23,12 +26,13 @@ _VOLUME_BARS = 10
 _HALF_TICK = 0.005
 
 
-def reported_actions(reports: DataFrame) -> DataFrame:
-    """The actions that stand: per security and day, the report with the highest `id`.
+def reported_actions(reports: DataFrame, as_of: date) -> DataFrame:
+    """The actions that stand: per security and day up to `as_of`, the report with the highest `id`.
 
     So a later report corrects an earlier one, and one without any value cancels it.
     """
-    standing = last_per_key(dated(reports), ["security_key", "date_key"], F.col("id"))
+    effective = dated(reports).where(on_or_before(as_of))
+    standing = last_per_key(effective, ["security_key", "date_key"], F.col("id"))
     values = (F.col(name).cast("double") for name in ("split_ratio", "dividend"))
     return standing.select("security_key", "date_key", *values, F.lit(False).alias("inferred"))
 
@@ -91,24 +95,21 @@ def with_factors(rows: DataFrame, prices: DataFrame, actions: DataFrame) -> Data
     """Rows with the `factor` that adjusts their day's close, and whether any of it was `inferred`.
 
     The factor is the product, over the security's later actions, of 1 / ratio for a split and
-    1 - dividend / close of the bar before for a dividend. An action counts once a bar of `prices`
-    reflects it, so newest closes stay as they are. A ratio that is not positive is ignored, and so
-    is a dividend that is not between zero and that close.
+    1 - dividend / close of the bar before for a dividend. A ratio that is not positive is ignored,
+    and so is a dividend that is not between zero and that close.
     """
     day, close, ratio = ["security_key", "date_key"], F.col("close_price"), F.col("split_ratio")
     bars = priced(prices).select(*day, "id", close)
     # Having no id, an action sorts in before its own day's bar.
     timeline = Window.partitionBy("security_key").orderBy("date_key", F.asc_nulls_first("id"))
-    before, after = (
-        F.expr(f"{step}(close_price) IGNORE NULLS").over(timeline) for step in ("lag", "lead")
-    )
+    before = F.expr("lag(close_price) IGNORE NULLS").over(timeline)
     paid_out = F.col("dividend") / F.col("before")
     kept_share = F.when((paid_out > 0) & (paid_out < 1), 1 - paid_out).otherwise(1.0)
     newest_first = Window.partitionBy("security_key").orderBy(F.desc("date_key"))
     factors = (
         actions.unionByName(bars, allowMissingColumns=True)
-        .withColumns({"before": before, "after": after})
-        .where(close.isNull() & F.col("after").isNotNull())
+        .withColumn("before", before)
+        .where(close.isNull())
         .withColumn("step", kept_share / F.when(ratio > 0, ratio).otherwise(1.0))
         .select(
             *day,
@@ -128,7 +129,7 @@ def adjusted_closes(prices: DataFrame, actions: DataFrame) -> DataFrame:
     """
     stored = prices.select("security_key", "date_key", "id", "close_price", "adjusted_close")
     # Dropping the last digits first restores ties that the binary factor blurred.
-    adjusted = F.round(F.col("close_price") * F.col("factor"), 8).try_cast(PRICE)
+    adjusted = F.round(F.col("close_price") * F.col("factor"), 6).try_cast(PRICE)
     return with_factors(stored, prices, actions).select(
         "id",
         "date_key",

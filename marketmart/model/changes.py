@@ -28,7 +28,7 @@ def corrected_changes(economics: DataFrame, wanted: Column | bool = True) -> Dat
     return (
         with_changes(economics.withColumnRenamed("change_percent", "stored"))
         .where(F.col("id").isNull() | (is_outdated & wanted))
-        .select("id", "date_key", "indicator_key", "value", "change_percent")
+        .select("id", "date_key", "indicator_key", "value", "change_percent", "source_batch")
     )
 
 

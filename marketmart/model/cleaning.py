@@ -79,13 +79,12 @@ def with_date_key(staged: DataFrame, feed: Feed) -> DataFrame:
 
 def survey(staged: DataFrame, feed: Feed) -> tuple[DataFrame, list[int]]:
     """Staged rows, `spread` for typing, and the keys of the calendar days that they fall on."""
-    located = staged.select(feed.day, F.spark_partition_id().alias("split"))
+    days = with_date_key(staged.select(feed.day), feed).withColumn("split", F.spark_partition_id())
     found = Totals(
         days=F.collect_set(F.when(keyed_in_calendar(), F.col("date_key"))),
         busy_cores=cores_of(staged.sparkSession, F.col("split")),
-        size=F.coalesce(F.sum("count"), F.lit(0)),
-    ).gather(with_date_key(located.groupBy(located.columns).count(), feed))
-    keys, tasks = [feed.code, feed.day], found["size"] // _ROWS_PER_TASK
+    ).gather(days)
+    keys, tasks = [feed.code, feed.day], found["count"] // _ROWS_PER_TASK
     return spread(staged, keys, found["busy_cores"], lambda: tasks), sorted(found["days"])
 
 

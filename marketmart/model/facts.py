@@ -102,6 +102,7 @@ def assess_days(staged: DataFrame, facts: DataFrame, members: DataFrame, feed: F
         .selectExpr(
             *feed.member_day,
             *(f"winner.{name}" for name in feed.measures),
+            "winner.batch_id AS source_batch",
             "is_new",
             "has_bad_row OR (is_new AND is_contested) AS has_rejects",
         )
@@ -148,6 +149,7 @@ def new_articles(loadable: DataFrame, securities: DataFrame, *, dedupe: bool = F
         "staged.description",
         "staged.url",
         "staged.source_name",
+        F.col("batch_id").alias("source_batch"),
         fetch_order(loadable).alias("fetched"),
     )
     if dedupe:
@@ -175,5 +177,6 @@ def revisions(loadable: DataFrame, facts: DataFrame, members: DataFrame, feed: F
         with_member_keys(last_versions(loadable, feed), members, feed)
         .join(stored, fact_key, "left")
         .where(F.col("stored").isNull() | differs)
+        .withColumn("source_batch", F.col("fetched.batch_id"))
         .drop("fetched")
     )

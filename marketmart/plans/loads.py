@@ -100,14 +100,18 @@ def assess(draft: Draft, feed: Feed, batches: Batches = None) -> Assessed:
     Of the facts, only the staged days are read, or the urls that pass a screen of the staged ones.
     """
     staged = draft.read(feed.staging, batches)
-    if feed is NEWS:
-        candidates = staged
-        if batches is not None:
-            earlier = draft.read(WAITING_NEWS).where(~is_one_of("batch_id", batches))
-            candidates = staged.unionByName(earlier)
-        unseen = facts.unseen_articles(candidates, draft.read(NEWS.fact))
-        return Assessed(write_and_reread(unseen), bad_rows(staged, NEWS))
+    if feed is not NEWS:
+        return assess_days(draft, feed, staged)
+    candidates = staged
+    if batches is not None:
+        earlier = draft.read(WAITING_NEWS).where(~is_one_of("batch_id", batches))
+        candidates = staged.unionByName(earlier)
+    unseen = facts.unseen_articles(candidates, draft.read(NEWS.fact))
+    return Assessed(write_and_reread(unseen), bad_rows(staged, NEWS))
+
 
+def assess_days(draft: Draft, feed: Feed, staged: DataFrame) -> Assessed:
+    """`assess` for any rows of staged bars or observations."""
     staged, keys = survey(staged, feed)
     stored, members = draft.read(feed.fact, keys), draft.read(feed.dimension)
     suspect_size = F.when(F.col("has_rejects"), json_size([*feed.member_day, *feed.measures]))
@@ -205,7 +209,8 @@ def store_changes(
         history = history_from(partial(draft.read, table), changed, ECON.member_key)
         wanted = ~F.col("is_base")
     if new is not None:
-        history = history.unionByName(new.select(*table.unique, "value"), allowMissingColumns=True)
+        arriving = new.select(*table.unique, "value", "source_batch")
+        history = history.unionByName(arriving, allowMissingColumns=True)
 
     is_stored = F.col("id").isNotNull()
     found = Totals(days=F.collect_set(F.when(is_stored, F.col("date_key"))))
@@ -225,7 +230,8 @@ def store_changes(
 
 def store_pending_changes(draft: Draft) -> None:
     """Compute only the changes that are still zero; see `changes.pending_changes`."""
-    update_rows(draft, ECON.fact, changes.pending_changes(draft.read(ECON.fact)))
+    pending = changes.pending_changes(draft.read(ECON.fact))
+    update_rows(draft, ECON.fact, pending.select("id", "date_key", "change_percent"))
     draft.marks.pop(_CHANGES_MARK, None)
 
 

@@ -1,9 +1,12 @@
 """Jobs that run beside the loads: merging revisions, compacting and refreshing derived tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.analytics import breadth
+from marketmart.functions.dates import today
 from marketmart.model import adjustments, facts, history
 from marketmart.model.cleaning import loadable_rows, survey
 from marketmart.model.feeds import ECON, PRICES, Feed
@@ -58,7 +61,7 @@ BREADTH_HISTORY = Table(
 )
 
 # The highest price fact id that the breadth history covers.
-_BREADTH_MARK = "breadth_covers_id"
+BREADTH_MARK = "breadth_covers_id"
 
 
 def upsert_price_revisions(warehouse: Warehouse, batches: Batches = None) -> DataFrame:
@@ -73,8 +76,8 @@ def upsert_price_revisions(warehouse: Warehouse, batches: Batches = None) -> Dat
         applied, replaced = _revise_stored(draft, PRICES, batches)
         loads.keep_newest_bars(draft, before, replaced)
         loads.insert_daily_facts(draft, PRICES, applied.where("stored IS NULL"))
-        if _BREADTH_MARK in draft.marks and not replaced.isEmpty():
-            del draft.marks[_BREADTH_MARK]
+        if BREADTH_MARK in draft.marks and not replaced.isEmpty():
+            del draft.marks[BREADTH_MARK]
         return applied
 
 
@@ -95,7 +98,7 @@ def _revise_stored(draft: Draft, feed: Feed, batches: Batches) -> tuple[DataFram
     staged, days = survey(draft.read(feed.staging, batches), feed)
     stored, members = draft.read(feed.fact, days), draft.read(feed.dimension)
     revisions = materialize(facts.revisions(loadable_rows(staged, feed), stored, members, feed))
-    replacements = revisions.select("stored.id", *feed.fact.unique, *feed.measures)
+    replacements = revisions.select("stored.id", *feed.fact.unique, *feed.measures, "source_batch")
     return revisions, update_rows(draft, feed.fact, replacements.dropna(subset="id"))
 
 
@@ -154,7 +157,7 @@ def refresh_breadth_history(warehouse: Warehouse) -> DataFrame:
         return priced(draft.read(FACT_PRICES, days)["id", *FACT_PRICES.unique, "close_price"])
 
     with warehouse.transaction() as draft:
-        covered, newest = draft.marks.get(_BREADTH_MARK), highest_key(draft, FACT_PRICES)
+        covered, newest = draft.marks.get(BREADTH_MARK), highest_key(draft, FACT_PRICES)
         star = Star(draft)
         if covered is None:
             draft.replace(BREADTH_HISTORY, breadth.breadth_from(breadth.daily_tallies(star.bars)))
@@ -167,17 +170,22 @@ def refresh_breadth_history(warehouse: Warehouse) -> DataFrame:
                 corrections.unionByName(stored.select(corrections.columns))
             )
             upsert_rows(draft, BREADTH_HISTORY, merged.select(stored.columns).subtract(stored))
-        draft.marks[_BREADTH_MARK] = newest
+        draft.marks[BREADTH_MARK] = newest
     return draft.read(BREADTH_HISTORY)
 
 
 def backfill_adjusted_close(
-    warehouse: Warehouse, reports: DataFrame | None = None, *, infer: bool | None = None
+    warehouse: Warehouse,
+    reports: DataFrame | None = None,
+    *,
+    as_of: date | None = None,
+    infer: bool | None = None,
 ) -> DataFrame:
     """Fill `adjusted_close` of all price facts, and return their `adjustments.adjusted_closes`.
 
     Args:
         reports: Reported splits and dividends; by default the warehouse's corporate actions.
+        as_of: Actions dated after this day, by default today, do not count yet.
         infer: Whether to add the splits that show in prices and were not reported. By default
             that is done only if there is no table of reports at all.
     """
@@ -186,7 +194,7 @@ def backfill_adjusted_close(
             infer = reports is None and not draft.folders_of(CORPORATE_ACTIONS)
         prices, before = draft.read(FACT_PRICES), draft.stamp(FACT_PRICES)
         reports = draft.read(CORPORATE_ACTIONS) if reports is None else reports
-        actions = adjustments.reported_actions(reports)
+        actions = adjustments.reported_actions(reports, as_of or today())
         if infer:
             actions = actions.union(adjustments.infer_splits(prices, actions))
         closes = write_and_reread(adjustments.adjusted_closes(prices, actions))

@@ -17,6 +17,7 @@ from marketmart.sources.warehouse import Draft, Version
 Batches = Collection[int] | None
 
 _FINISHED = "finished_batches"
+_WITHDRAWN = "withdrawn_batches"
 
 
 def batches_by_feed(
@@ -60,3 +61,13 @@ def finish_batches(draft: Draft, batches: Iterable[int]) -> None:
 def reopen_batches(draft: Draft, batches: Iterable[int]) -> None:
     """Have the next load look at batches again, because late rows were staged in them."""
     draft.marks[_FINISHED] = sorted(set(finished_batches(draft)).difference(batches))
+
+
+def withdrawn_batches(version: Version) -> list[int]:
+    """The batches that were retracted, ascending."""
+    return version.marks.get(_WITHDRAWN, [])
+
+
+def withdraw_batch(draft: Draft, batch: int) -> None:
+    """Have staging ignore a batch from now on."""
+    draft.marks[_WITHDRAWN] = sorted({*withdrawn_batches(draft), batch})

@@ -16,10 +16,21 @@ from pyspark.sql import functions as F
 from marketmart import schema
 from marketmart.model.facts import with_member_codes
 from marketmart.model.feeds import ECON, NEWS, PRICES, Feed
-from marketmart.model.star import Star
+from marketmart.model.star import priced, with_security
 from marketmart.operators.frames import literal_frame, union_all
-from marketmart.plans import backlog, elt, loads, maintenance, setup, snapshot, staging, transform
-from marketmart.quality.accounts import column_counts, count_tables, fact_totals
+from marketmart.plans import (
+    backlog,
+    elt,
+    loads,
+    maintenance,
+    retraction,
+    setup,
+    snapshot,
+    staging,
+    transform,
+)
+from marketmart.plans.progress import finished_batches
+from marketmart.quality.accounts import column_counts, count_tables, fact_differences, fact_totals
 from marketmart.quality.constraints import deferred_constraints
 from marketmart.runtime import in_parallel, new_work_folder
 from marketmart.schema import FACT_TABLES, IMPORTED_TABLES, STAGING_TABLES, STAR_TABLES
@@ -135,6 +146,16 @@ def resume_scheduled_loads(spark: SparkSession, location: str) -> DataFrame:
     return restarted.read(schema.LOAD_LOG)
 
 
+def retract_batch(spark: SparkSession, location: str, batch: int | None = None) -> DataFrame:
+    """Load everything, withdraw a run, by default the first, and return the days that it alters."""
+    warehouse = working_copy(spark, location, IMPORTED_TABLES)
+    transform.transform_staging(warehouse)
+    before = warehouse.current()
+    for faulty in finished_batches(before)[:1] if batch is None else [batch]:
+        retraction.retract_batch(warehouse, faulty)
+    return fact_differences(before, warehouse.current())
+
+
 def load_dim_date(
     spark: SparkSession, location: str, first: date = CALENDAR_START, last: date = CALENDAR_END
 ) -> DataFrame:
@@ -341,13 +362,14 @@ def refresh_breadth_history(spark: SparkSession, location: str) -> DataFrame:
 
 
 def backfill_adjusted_close(
-    spark: SparkSession, location: str, infer: bool | None = None
+    spark: SparkSession, location: str, as_of: date = DEFAULT_AS_OF, infer: bool = False
 ) -> DataFrame:
     """Fill the adjusted close from the corporate actions; return every bar with its factor."""
     source, tables = open_tables(spark, location), [PRICES.dimension, PRICES.fact]
     if not isinstance(source, Export) or source.has(schema.CORPORATE_ACTIONS):
         tables.append(schema.CORPORATE_ACTIONS)
     warehouse = working_copy(spark, location, tables)
-    closes = maintenance.backfill_adjusted_close(warehouse, infer=infer)
-    bars = Star(warehouse.current()).bars.join(closes.select("id", "factor", "inferred"), "id")
-    return bars.select("symbol", "full_date", "close_price", "adjusted_close", "factor", "inferred")
+    closes = maintenance.backfill_adjusted_close(warehouse, as_of=as_of, infer=infer)
+    bars = with_security(priced(warehouse.read(PRICES.fact)), warehouse.read(PRICES.dimension))
+    factors = closes.select("id", "factor", *(["inferred"] if infer else []))
+    return bars["id", "symbol", "full_date", "close_price", "adjusted_close"].join(factors, "id")

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketmart.plans.progress import reopen_batches
 from marketmart.quality.accounts import count_tables
@@ -66,8 +65,7 @@ def import_database(warehouse: Warehouse, database: Database) -> dict[str, int]:
 
 
 def _copy(draft: Draft, table: Table, rows: DataFrame) -> None:
-    absent = {name: F.lit(None) for name in table.bookkeeping if name not in rows.columns}
-    written, expected = insert_rows(draft, table, rows.withColumns(absent)).count, rows.count()
+    written, expected = insert_rows(draft, table, rows).count, rows.count()
     if written != expected:
         raise ImportCountError(f"{table.name}: wrote {written} rows of {expected}")
 

@@ -2,14 +2,16 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.model.feeds import ECON, NEWS, PRICES
+from marketmart.model.feeds import ECON, FEEDS, NEWS, PRICES, Feed
 from marketmart.operators.frames import union_all
 from marketmart.schema import READING, Table
 from marketmart.sources.exports import Tables
 
+_AMOUNTS = ("total", "change")
+
 
 def table_counts(tables: Tables, wanted: Iterable[Table]) -> DataFrame:
     """The number of rows of each wanted table."""
@@ -50,20 +52,8 @@ def fact_totals(tables: Tables) -> DataFrame:
     `total` sums the closes, the title lengths or the values. Two warehouses with equal totals
     hold the same facts for all practical purposes, whatever their surrogate keys.
     """
-    sums = {
-        PRICES: (F.col("close_price"), F.lit(None)),
-        NEWS: (F.length("title"), F.lit(None)),
-        ECON: (F.col("value"), F.col("change_percent")),
-    }
-    facts, members = [], []
-    for feed, (total, change) in sums.items():
-        member = (F.lit(feed.fact.name).alias("table_name"), F.col(feed.member_key).alias("key"))
-        amounts = (total.cast(READING).alias("total"), change.cast(READING).alias("change"))
-        facts.append(tables.read(feed.fact).select(*member, "date_key", *amounts))
-        code = F.col(feed.dimension.unique[0]).alias("member_code")
-        members.append(tables.read(feed.dimension).select(*member, code))
     per_member = (
-        union_all(facts)
+        _amounts(tables)
         .groupBy("table_name", "key")
         .agg(
             F.count("*").alias("row_count"),
@@ -73,5 +63,63 @@ def fact_totals(tables: Tables) -> DataFrame:
             F.sum("change").cast("decimal(38,4)").alias("change_total"),
         )
     )
-    coded = per_member.join(union_all(members), ["table_name", "key"])
-    return coded.select("table_name", "member_code", *per_member.columns[2:])
+    return _with_codes(per_member, tables)
+
+
+def fact_differences(before: Tables, after: Tables) -> DataFrame:
+    """The member-days whose facts differ between two versions, in number or in any column.
+
+    Ids and load times are not compared. Each side's rows are counted, and summed as in
+    `fact_totals`. Members must have the same keys in both.
+    """
+    sides, day = {"before": before, "after": after}, ["table_name", "key", "date_key"]
+    sums = {
+        f"{name}_{side}": f"sum(if(side = '{side}', {amount}, {otherwise}))"
+        for name, amount, otherwise in (("rows", 1, 0), *((n, n, "NULL") for n in _AMOUNTS))
+        for side in sides
+    }
+    types = {name: "bigint" if name.startswith("rows") else "decimal(38,4)" for name in sums}
+    changed = (
+        union_all(_amounts(each).withColumn("side", F.lit(side)) for side, each in sides.items())
+        .groupBy(*day, "content")
+        .agg(*(F.expr(total).alias(name) for name, total in sums.items()))
+        .groupBy(day)
+        .agg(
+            *(F.sum(name).cast(kind).alias(name) for name, kind in types.items()),
+            F.expr("bool_or(rows_before != rows_after) AS differs"),
+        )
+    )
+    return _with_codes(changed.where("differs").drop("differs"), after)
+
+
+def _member(feed: Feed) -> tuple[Column, Column]:
+    return F.lit(feed.fact.name).alias("table_name"), F.col(feed.member_key).alias("key")
+
+
+def _amounts(tables: Tables) -> DataFrame:
+    """Per fact of any table: its member, day and `_AMOUNTS`, and a digest of its `content`."""
+    sums = {
+        PRICES: ("close_price", "NULL"),
+        NEWS: ("length(title)", "NULL"),
+        ECON: ("value", "change_percent"),
+    }
+
+    def of_feed(feed: Feed) -> DataFrame:
+        compared = [name for name in list(feed.fact.columns)[1:] if name != "created_at"]
+        columns = [f"CAST({sql} AS {READING}) {name}" for sql, name in zip(sums[feed], _AMOUNTS)]
+        columns.append(f"sha2(to_json(struct({', '.join(compared)})), 256) AS content")
+        return tables.read(feed.fact).select(*_member(feed), "date_key", *map(F.expr, columns))
+
+    return union_all(map(of_feed, FEEDS))
+
+
+def _with_codes(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Rows that begin with a `table_name` and a member's `key`, with its code in place of that."""
+    members = union_all(
+        tables.read(feed.dimension).select(
+            *_member(feed), F.col(feed.dimension.unique[0]).alias("member_code")
+        )
+        for feed in FEEDS
+    )
+    coded = rows.join(members, ["table_name", "key"])
+    return coded.select("table_name", "member_code", *rows.columns[2:])

@@ -202,6 +202,9 @@ DIM_INDICATOR = Table(
     unique=("series_id",),
 )
 
+# The run whose row a fact was made from. Imported facts have none.
+_SOURCE = {"source_batch": "bigint"}
+
 FACT_PRICES = Table(
     "fact_prices",
     "analytics",
@@ -219,6 +222,7 @@ FACT_PRICES = Table(
     },
     required=("id", "date_key", "security_key"),
     unique=("security_key", "date_key"),
+    bookkeeping=_SOURCE,
     arranged_by="date_key",
 )
 
@@ -237,6 +241,7 @@ FACT_NEWS = Table(
         "created_at": "timestamp_ntz",
     },
     required=("article_id", "date_key", "security_key", "title", "url"),
+    bookkeeping=_SOURCE,
     arranged_by="date_key",
 )
 
@@ -253,6 +258,7 @@ FACT_ECONOMICS = Table(
     },
     required=("id", "date_key", "indicator_key"),
     unique=("indicator_key", "date_key"),
+    bookkeeping=_SOURCE,
     arranged_by="date_key",
 )
 

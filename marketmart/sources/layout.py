@@ -38,10 +38,12 @@ def write_table(
 ) -> None:
     """Write rows to a new folder in their table's layout, gathering their `totals`.
 
-    With `keys_above`, the writing tasks give out the primary keys, which costs no shuffle.
+    Bookkeeping columns that the rows lack stay null. With `keys_above`, the writing tasks give out
+    the primary keys, which costs no shuffle.
     """
-    if keys_above is not None:
-        rows = rows.withColumn(table.primary_key, F.lit(0))
+    optional = [*table.bookkeeping, *([table.primary_key] if keys_above is not None else [])]
+    if absent := [f"NULL AS {name}" for name in optional if name not in rows.columns]:
+        rows = rows.selectExpr("*", *absent)
     rows, partition = cast_columns(rows, table.stored_columns), table.arranged_by
     if table.is_dated:
         # The further columns let a busy day be cut into several ranges.

@@ -8,15 +8,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marketmart.schema import INPUT_TABLES, STAGING_TABLES, STAR_TABLES
 from marketmart.sql_text import sql_for
 
 
 def run_sql(export: Path | str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of an export."""
     with duckdb.connect() as connection:
-        for table in (*INPUT_TABLES, *STAGING_TABLES, *STAR_TABLES):
-            connection.read_parquet(f"{export}/{table.name}.parquet").create_view(table.name)
+        for path in Path(export).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

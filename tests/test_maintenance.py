@@ -1,5 +1,6 @@
 """Revisions, compaction, the stored breadth and adjusted closes."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -13,7 +14,7 @@ from marketmart.plans.transform import transform_staging
 from marketmart.schema import API_RESPONSES, CORPORATE_ACTIONS
 from marketmart.sources.exports import working_copy
 from tests.builders import frame, numbered, price_body, price_rows, put, response, staged_bar
-from tests.compare import assert_matches_sql, assert_same_rows, tuples
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
 
 pytestmark = pytest.mark.side_by_side
 
@@ -132,8 +133,12 @@ def test_later_reports_win_and_unsound_or_future_ones_are_ignored(warehouse):
     cancelled = [(1, 20240103, 5, None), (1, 20240103, None, None)]
     ignored = [(1, 20240104, 0, -1), (1, 20240105, -2, 80), (1, 20240107, 2, None)]
     put(warehouse, CORPORATE_ACTIONS, reports(*corrected, *cancelled, *ignored))
-    assert set(tuples(maintenance.backfill_adjusted_close(warehouse), "inferred")) == {(False,)}
+    closes = maintenance.backfill_adjusted_close(warehouse, as_of=date(2024, 1, 6))
+    assert set(tuples(closes, "inferred")) == {(False,)}
     assert adjusted(warehouse) == {1: [30, *[80] * 5]}
+    # A day later the last split counts, though no bar shows it yet.
+    maintenance.backfill_adjusted_close(warehouse, as_of=date(2024, 1, 7))
+    assert adjusted(warehouse) == {1: [15, *[40] * 5]}
 
 
 def test_given_splits_and_dividends_adjust_earlier_closes(spark, warehouse):
@@ -153,4 +158,10 @@ def test_adjusting_the_sample_removes_its_splits_and_keeps_the_newest_closes(spa
     assert plunges["close_price"] > 10 and plunges["adjusted_close"] == 0
     # Two of the sample's splits were never reported, and the report of one was cancelled.
     assert bars[bars.inferred].symbol.nunique() == 3
-    assert (by_symbol.last()["close_price"] == by_symbol.last()["adjusted_close"]).all()
+    acted_since = """
+        SELECT symbol FROM dim_security JOIN corporate_actions a USING (security_key)
+        WHERE date_key <= 20250314
+          AND date_key > (SELECT max(date_key) FROM fact_prices WHERE security_key = a.security_key)
+    """
+    newest = by_symbol.last().drop(run_sql(samples / "sf0.1", acted_since)["symbol"].to_pylist())
+    assert len(newest) > 400 and (newest["close_price"] == newest["adjusted_close"]).all()

@@ -27,7 +27,7 @@ def plain_levels(export: str) -> dict[tuple[int, int], Fraction]:
     for key, own in closes.items():
         steps = {}
         for day, (ratio, dividend) in actions[key].items():
-            if min(own) < day <= max(own):
+            if min(own) < day <= 20250314:
                 before = own[max(earlier for earlier in own if earlier < day)]
                 kept = 1 - dividend / before if 0 < dividend < before else Fraction(1)
                 steps[day] = kept / ratio if ratio > 0 else kept
