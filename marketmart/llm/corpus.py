@@ -1,7 +1,8 @@
 """What the corpus operators share: the meaning of a word and the identity of a document."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,3 +96,21 @@ def map_batches(
                 yield from pa.Table.from_pydict(columns, schema=types).to_batches()
 
     return rows.mapInArrow(run, schema)
+
+
+def search_tiles(
+    queries: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    search: Callable[[pa.Table, pa.Table], Iterable[Sequence[int]]],
+    names: Sequence[str],
+) -> DataFrame:
+    """The hits, as long columns, of a `search` in each tile of equal `keys` that has both sides."""
+
+    def run(own_queries: pa.Table, own_rows: pa.Table) -> pa.Table:
+        hits = list(search(own_queries, own_rows)) if len(own_queries) and len(own_rows) else []
+        return pa.table(list(np.array(hits, np.int64).reshape(-1, len(names)).T), names)
+
+    # Fresh aliases let both sides come from the same table.
+    left, right = (side.toDF(*side.columns).groupBy(*keys) for side in (queries, rows))
+    return left.cogroup(right).applyInArrow(run, ", ".join(f"{name} long" for name in names))
