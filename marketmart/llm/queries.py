@@ -7,6 +7,7 @@ from marketmart.llm import warc
 from marketmart.llm.corpus import BLANKS, read_table
 from marketmart.llm.decontamination import flag_contaminated
 from marketmart.llm.html_text import extract_text
+from marketmart.llm.lexical_search import rank_documents
 from marketmart.llm.line_templates import remove_template_lines
 from marketmart.llm.packing import cut_pieces, pack_pieces
 from marketmart.llm.quality import judge_quality
@@ -104,3 +105,9 @@ def packed_pieces(spark: SparkSession, location: str) -> DataFrame:
     pieces = cut_pieces(read_table(spark, location, "documents"))
     digested = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
     return pack_pieces(digested)
+
+
+def benchmark_search(spark: SparkSession, location: str) -> DataFrame:
+    """Find the ten documents with the highest BM25 score for every benchmark item."""
+    documents, items = (read_table(spark, location, name) for name in ("documents", "benchmark"))
+    return rank_documents(documents, items, k=10)
