@@ -4,7 +4,7 @@ Lines are parsed like log messages, down a tree of fixed depth (He et al., "Drai
 that look like values are masked; the token count and then the leading tokens select a leaf. Inside
 the leaf the other tokens form up to six fields, and a template is a line with a few of its fields
 left open, such as `Posted by <*> in <*> on <*>`. A longer line can vary in more places than that,
-so it is also compared token by token with the other lines of its leaf (see `similar_lines`).
+so it is also held token by token against the templates of `majority_templates`.
 
 A node of the tree is the hash of its path, and templates are found by counting instead of by
 feeding a leaf its lines one after the other. So no leaf is ever gathered in one task, and the
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.llm.corpus import WORD, one_row_per_id, words_of
-from marketmart.llm.similar_lines import recurring_variants
+from marketmart.llm.majority_templates import recurring_variants
 from marketmart.operators.joins import lookup_join
 from marketmart.runtime import write_and_reread
 
@@ -43,12 +43,13 @@ class TemplateTree:
             look like values.
         open_fields: The most fields that a template leaves open. A line gets one for every three
             tokens after its first, so short lines have to agree in full.
-        keep_originals: Spare a document's lines if it is the first with their templates and they
-            make up more than half of its words. It is then not a page with boilerplate but the
-            original of many copies, whose text would otherwise leave the corpus altogether.
+        keep_originals: Let a much-copied text stay in the corpus once. A document with over half of
+            its words in recurring lines is a copy, and no page with boilerplate. A template that
+            mostly occurs in copies stays in the one with the most such words, then the earliest.
+            Any other stays only in its first document, and only if that is a copy.
         min_fixed_percent: Where this lets more tokens vary than a line has open fields, the line
-            also recurs if `min_documents` documents, its own included, have a line in its leaf
-            that agrees with it in this share of the tokens, in whichever places.
+            also recurs if it and lines of enough other documents agree with one majority template
+            in this share of the tokens, in whichever places.
     """
 
     min_documents: int = 5
@@ -70,8 +71,9 @@ def remove_template_lines(
     """The documents without the lines that `template_lines` finds. Other lines stay as they are.
 
     Lines end at line feeds. Null and empty texts and lines without a word stay, and a text whose
-    lines all go becomes empty. Rows without an id are left out, and rows that share one count once
-    (see `one_row_per_id`). All other columns are kept, whatever their names.
+    lines all go becomes empty. Texts and lines of any length are parsed whole. Rows without an id
+    are left out, rows that share one count once (see `one_row_per_id`), and an empty table gives no
+    rows. All other columns are kept, whatever their names.
 
     Args:
         report: A column to add or replace, with the dropped lines' (line_no, template_id).
@@ -100,8 +102,8 @@ def remove_template_lines(
 def template_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The `doc_id`, `line_no` (from 0) and `template_id` of each line with a recurring template.
 
-    A line that fits several gets the one that appeared first, then the most varied. One that
-    recurs only token by token gets the template of a line that is like it.
+    A line that fits several gets the one that appeared first, then the most varied. Templates of
+    fields go before those of single tokens.
     """
     return _matches(one_row_per_id(documents), tree)
 
@@ -256,24 +258,28 @@ def _varied_leaves(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _template_per_variant(lines: DataFrame, by_field: DataFrame, tree: TemplateTree) -> DataFrame:
     """Like `_template_per_shape`, for the other lines that recur when compared token by token."""
-    size = _sketch_bits(tree)
+    size, tokens = _sketch_bits(tree), _masked_tokens(F.col("line"))
     shapes = (
         lines.groupBy("shape", "leaf", _n_fixed_tokens(tree).alias("n_fixed"))
         .agg(
             F.first("line").alias("line"),
+            F.count("*").alias("n_lines"),
             F.theta_sketch_agg(F.col("doc_id").cast("long"), size).alias("documents"),
             F.min("doc_id").alias("doc_id"),
         )
         .join(by_field.select("shape", "template_id"), "shape", "left")
-        .withColumn("tokens", F.transform(_masked_tokens(F.col("line")), lambda t: F.xxhash64(t)))
+        .withColumn("keys", F.transform(tokens, lambda token, at: F.xxhash64("leaf", at, token)))
         .drop("line")
     )
     return recurring_variants(write_and_reread(shapes), tree.min_documents, size)
 
 
 def _sparing_originals(matched: DataFrame, parsed: DataFrame) -> DataFrame:
-    is_first = F.col("doc_id") == F.col("first_doc")
-    own = matched.where(is_first).groupBy("doc_id").agg(F.sum("n_tokens").alias("own"))
+    own = matched.groupBy("doc_id").agg(F.sum("n_tokens").alias("own"))
     totals = parsed.groupBy("doc_id").agg(F.sum("n_tokens").alias("total"))
-    originals = own.join(totals, "doc_id").where("2 * own > total").select("doc_id", "own")
-    return matched.join(originals, "doc_id", "left").where(F.col("own").isNull() | ~is_first)
+    copies = write_and_reread(own.join(totals, "doc_id").where("2 * own > total").drop("total"))
+    lines = matched.join(copies, "doc_id", "left")
+    fullest = F.min(F.when(F.col("own") > 0, F.struct(-F.col("own"), "doc_id")))["doc_id"]
+    keeper = F.when(2 * F.count("own") >= F.count("*"), fullest).otherwise(F.min("first_doc"))
+    keepers = write_and_reread(lines.groupBy("template_id").agg(keeper.alias("keeper")))
+    return lookup_join(lines, keepers, ["template_id"]).where("own IS NULL OR doc_id != keeper")

@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -16,6 +16,7 @@ from marketmart.llm.line_templates import (
 )
 from tests.compare import tuples
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_column
+from tests.measure import measured
 
 pytestmark = pytest.mark.side_by_side
 
@@ -36,18 +37,32 @@ def templates_of(line: str, tree: TemplateTree):
             yield len(tokens), *lead, *(None if n in opened else f for n, f in enumerate(fields))
 
 
-def variants_by_all_pairs(texts: dict, tree: TemplateTree):
-    leaves = defaultdict(list)
+def fitting_lines(node: dict, n_fixed: int, tree: TemplateTree) -> set:
+    counts = Counter(key for keys in node.values() for key in keys)
+    template = {key for key, count in counts.items() if 2 * count > len(node)}
+    fitting = {line for line, keys in node.items() if len(keys & template) >= n_fixed}
+    return fitting if len(dict(fitting)) >= tree.min_documents else set()
+
+
+def variants_by_majority(texts: dict, tree: TemplateTree):
+    leaves = defaultdict(dict)
     for doc_id, text in texts.items():
         for line_no, tokens in enumerate(map(tokens_of, (text or "").split("\n"))):
-            leaves[len(tokens), *tokens[: tree.leading_tokens]].append((doc_id, line_no, tokens))
+            leaf = len(tokens), *tokens[: tree.leading_tokens]
+            leaves[leaf][doc_id, line_no] = set(enumerate(tokens))
     for (size, *_), lines in leaves.items():
         n_open = size * (100 - tree.min_fixed_percent) // 100
-        if size and n_open > min(tree.open_fields, (size - 1) // 3):
-            for doc_id, line_no, own in lines:
-                alike = {at for at, _, other in lines if sum(map(str.__ne__, own, other)) <= n_open}
-                if len(alike) >= tree.min_documents:
-                    yield doc_id, line_no
+        if not size or n_open <= min(tree.open_fields, (size - 1) // 3):
+            continue
+        yield from (settled := fitting_lines(lines, size - n_open, tree))
+        counts, nodes = Counter(key for keys in lines.values() for key in keys), defaultdict(dict)
+        for line in lines.keys() - settled:
+            ranked = sorted((counts[key], key) for key in lines[line])
+            if sum(2 * count > tree.min_documents for count, _ in ranked) >= size - n_open:
+                for key in [key for count, key in ranked if count >= tree.min_documents][:3]:
+                    nodes[key][line] = lines[line]
+        for node in nodes.values():
+            yield from fitting_lines(node, size - n_open, tree)
 
 
 def edited(rng: random.Random, line: str, places) -> str:
@@ -62,7 +77,7 @@ def brute_force(texts: dict, tree: TemplateTree) -> set:
             for template in templates_of(line, tree):
                 uses[template].add((doc_id, line_no))
     recurring = (own for own in uses.values() if len(dict(own)) >= tree.min_documents)
-    return set(variants_by_all_pairs(texts, tree)).union(*recurring)
+    return set(variants_by_majority(texts, tree)).union(*recurring)
 
 
 def cleaned(spark, texts, **settings) -> list:
@@ -129,6 +144,32 @@ def test_a_large_family_without_two_equal_lines_leaves_its_original(spark):
     assert cleaned(spark, texts) == [texts[0], *[""] * 299]
 
 
+def test_several_families_are_told_apart_in_a_crowded_leaf(spark):
+    rng = random.Random(1)
+    strangers, heads = ([f"It is {prose(rng, 38)}" for _ in range(count)] for count in (200, 6))
+    variants = [edited(rng, head, rng.sample(range(2, 40), 5)) for head in heads * 25]
+    found = cleaned(spark, strangers + variants, keep_originals=False)
+    assert found[:200] == strangers and found[200:].count("") >= 0.97 * len(variants)
+
+
+def test_a_leaf_of_few_words_costs_in_proportion_to_its_lines(spark):
+    rng, words, shuffled = random.Random(1), "up down idle busy ok late lost new".split(), []
+    for size in (1_000, 2_000):
+        texts = [f"Status row {' '.join(rng.choices(words, k=18))}" for _ in range(size)]
+        with measured(spark) as work:
+            assert tuples(template_lines(documents(spark, texts))) == []
+        shuffled.append(work.rows_shuffled)
+    assert shuffled[1] < 2.2 * shuffled[0]
+
+
+@pytest.mark.parametrize("own_words", [5, 300])
+def test_a_copied_article_that_an_earlier_page_quotes_survives_once(spark, own_words):
+    rng = random.Random(1)
+    paragraphs, comment = [prose(rng, 30) for _ in range(5)], prose(rng, own_words)
+    quoting, article = "\n".join([comment, *paragraphs[:3]]), "\n".join(paragraphs)
+    assert cleaned(spark, [quoting, *[article] * 5]) == [comment, article, *[""] * 4]
+
+
 def test_one_documents_own_log_and_rows_of_figures_stay(spark):
     log = "\n".join(f"job {number} ended after {number}s" for number in range(50))
     texts = [log, *(f"{number} {number + 1} {number + 2}" for number in range(9))]
