@@ -6,7 +6,7 @@ Case, punctuation and spacing are dropped. What a placeholder replaced is the va
 
 import sys
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from enum import IntEnum
 from functools import cache
 from typing import NamedTuple
@@ -29,9 +29,9 @@ KIND_MASK = 3
 
 # A token is a run of letters, a number, or a single sign, kana or ideograph. These are the traits
 # of characters that decide it. A separator between digits is part of the number, and a phrase may
-# go on after a token that a link follows.
-_LETTER, _DIGIT, _SINGLE, _SEPARATOR, _LINK, _UPPER, _LOWER = (1 << bit for bit in range(7))
-_SIGNS = {_SINGLE: "$€£¥%°", _SEPARATOR: ".,:/", _LINK: " -"}
+# go on after a token that a link follows. A stop between tokens ends a sentence.
+_LETTER, _DIGIT, _SINGLE, _SEPARATOR, _LINK, _STOP, _UPPER, _LOWER = (1 << bit for bit in range(8))
+_SIGNS = {_SINGLE: "$€£¥%°", _SEPARATOR: ".,:/", _LINK: " -", _STOP: ".:?!。\n"}
 _KANA_AND_IDEOGRAPHS = slice(0x3040, 0xA000)
 
 # English number words.
@@ -84,11 +84,15 @@ class Readings(NamedTuple):
         verbatim: The tokens themselves, which no change of case alters.
         by_token: A placeholder for every number, name and unit, which no punctuation alters.
         by_phrase: One placeholder for linked tokens of a kind, like "two hundred" or "Ana Sofia".
+        is_linked: As in `Tokens`.
+        is_bound: As in `Tokens`.
     """
 
     verbatim: Reading
     by_token: Reading
     by_phrase: Reading
+    is_linked: np.ndarray
+    is_bound: np.ndarray
 
 
 class Tokens(NamedTuple):
@@ -96,19 +100,22 @@ class Tokens(NamedTuple):
 
     Attributes:
         hashes: Of the case-folded tokens, with the bits of `KIND_MASK` clear.
-        kinds: What their spelling alone makes them: any capitalised word is a name.
+        kinds: What their spelling alone makes them: any capitalised word is a name, and so is one
+            in capitals, unless its whole text is.
         is_linked: Whether a blank or a hyphen follows.
+        is_bound: Whether a sentence or line begins at each token, followed by true for the end.
     """
 
     hashes: np.ndarray
     kinds: np.ndarray
     is_linked: np.ndarray
+    is_bound: np.ndarray
     offsets: np.ndarray
 
 
 def canonicalise(texts: Iterable[str]) -> Readings:
     """The texts in each reading. A name is a capitalised word that no word list knows."""
-    hashes, kinds, is_linked, offsets = split_tokens(texts)
+    hashes, kinds, is_linked, is_bound, offsets = split_tokens(texts)
     known, meanings = _word_lists()
     entry = np.searchsorted(known[:-1], hashes)
     values = np.where(known[entry] == hashes, meanings[entry], hashes | kinds)
@@ -117,7 +124,24 @@ def canonicalise(texts: Iterable[str]) -> Readings:
     template = combine(np.where(is_slot, kinds, values), 1)
     by_token = Reading(template, offsets, edges, is_slot, values[is_slot])
     verbatim = Reading(values | KIND_MASK, offsets, edges, np.zeros_like(is_slot), values[:0])
-    return Readings(verbatim, by_token, _join_phrases(by_token, is_linked))
+    return Readings(verbatim, by_token, _join_phrases(by_token, is_linked), is_linked, is_bound)
+
+
+def by_vocabulary(readings: Readings, find_plain: Callable[[np.ndarray], np.ndarray]) -> Readings:
+    """The same readings, blind to case: a word is a name unless it is known as a plain word.
+
+    `find_plain` gives the places of those among some symbols that are plain words' elsewhere.
+    """
+    tokens = readings.by_token
+    words = readings.verbatim.symbols & ~np.uint64(KIND_MASK)
+    kinds = np.full(len(words), Kind.NAME, np.uint64)
+    kinds[tokens.is_slot] = tokens.slots & KIND_MASK
+    plain = find_plain(combine(words, 1))
+    kinds[plain[kinds[plain] == Kind.NAME]] = Kind.WORD
+    is_slot = kinds != Kind.WORD
+    template = combine(np.where(is_slot, kinds, words), 1)
+    tokens = tokens._replace(symbols=template, is_slot=is_slot, slots=(words | kinds)[is_slot])
+    return readings._replace(by_token=tokens, by_phrase=_join_phrases(tokens, readings.is_linked))
 
 
 def split_tokens(texts: Iterable[str]) -> Tokens:
@@ -135,10 +159,13 @@ def split_tokens(texts: Iterable[str]) -> Tokens:
     first, has_lower = traits[starts], np.bitwise_or.reduceat(traits, starts) & _LOWER != 0
     kinds = np.zeros(len(starts), np.uint64)
     kinds[first & _DIGIT != 0] = Kind.NUMBER
-    kinds[(first & _UPPER != 0) & has_lower] = Kind.NAME
-    hashes = SpanHashes(folded).of(starts, ends - starts) & ~np.uint64(KIND_MASK)
     offsets = np.searchsorted(starts, offsets_of([len(line) for line in lines]))
-    return Tokens(hashes, kinds, traits[ends] & _LINK != 0, offsets)
+    in_mixed_text = np.repeat(np.diff(offsets_of(has_lower)[offsets]) > 0, np.diff(offsets))
+    kinds[(first & _UPPER != 0) & (ends - starts > 1) & in_mixed_text] = Kind.NAME
+    hashes = SpanHashes(folded).of(starts, ends - starts) & ~np.uint64(KIND_MASK)
+    stops, is_bound = np.flatnonzero(traits & _STOP != 0), np.zeros(len(starts) + 1, bool)
+    is_bound[0] = is_bound[np.searchsorted(starts, stops[run[stops] == 0])] = True
+    return Tokens(hashes, kinds, traits[ends] & _LINK != 0, is_bound, offsets)
 
 
 @cache
@@ -151,7 +178,7 @@ def _characters() -> tuple[np.ndarray, np.ndarray]:
     traits[np.strings.isdecimal(characters)] = _DIGIT
     traits[_KANA_AND_IDEOGRAPHS] = _SINGLE
     for trait, signs in _SIGNS.items():
-        traits[list(map(ord, signs))] = trait
+        traits[list(map(ord, signs))] |= trait
     cased = np.flatnonzero(case)
     folded[cased] = [ord(chr(point).casefold()[0]) for point in cased]
     return traits, folded

@@ -4,25 +4,31 @@ Items and documents are canonicalised, and their windows are joined by hash in e
 `Readings`, as templates and verbatim. Matches that put an item at the same place in a document form
 an alignment, which counts only if it has enough plain words and its slots are filled consistently.
 
+Wording that many items share, such as an instruction, is evidence of none of them. Items with one
+template are searched as one class, and a window that several classes share is not searched at all,
+so a window of the corpus meets only the few items that it tells apart.
+
 A Bloom filter of the benchmark's windows keeps all but a few of the corpus's out of the join. It
-has a fixed largest size; a larger benchmark only lets more windows through to the exact join. That
-join gives a row per occurrence of a window and item with it, so the benchmark bounds its fan-out.
+has a fixed largest size; a larger benchmark only lets more windows through to the exact join. A
+second one holds the benchmark's plain words, so that any other word can fill a name's slot.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from enum import IntEnum
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmart.llm.arrays import SpanHashes, offsets_of, ranges, text_chunks
-from marketmart.llm.canonical import KIND_MASK, Kind, Reading, Readings, canonicalise
+from marketmart.llm.canonical import KIND_MASK, Kind, Reading, Readings, by_vocabulary, canonicalise
 from marketmart.llm.corpus import map_batches, one_row_per_id, valid_text, without_ids
-from marketmart.runtime import write_and_reread
+from marketmart.operators.joins import lookup_join
+from marketmart.runtime import Totals, write_and_reread
 
 _CHUNK_BYTES = 1 << 18
 _WINDOWS = (
@@ -36,6 +42,15 @@ _MAX_FILTER_BITS = 1 << 27
 _PROBE_SHIFTS = (0, 32)
 
 
+class _Way(IntEnum):
+    """The `reading` of a window. The last is verbatim too, but spans whole sentences or lines."""
+
+    VERBATIM = 0
+    BY_TOKEN = 1
+    BY_PHRASE = 2
+    BY_SENTENCE = 3
+
+
 @dataclass(frozen=True)
 class Matching:
     """When a document counts as holding an item.
@@ -44,19 +59,23 @@ class Matching:
         window: The tokens in a window. A shorter item is one window.
         min_tokens: How many of an item's tokens its matching windows have to cover; all of them
             if it has fewer. A phrase that matches only as one slot counts as one.
-        min_item_tokens: Shorter items are ignored, as they would be found in any text. For a
-            verbatim match, a number, name or unit counts twice, since it makes an item specific.
+        min_item_tokens: Shorter items would be found in any text, so they match only verbatim and
+            as a whole sentence or line. For a verbatim match, a number, name or unit counts twice,
+            since it makes an item specific.
         min_words: The windows of an alignment together need this many tokens that are not slots, or
             it would match every table of figures. It can still match verbatim.
+        max_sharing: A window of more items than this does not count towards `min_tokens`. An item
+            with too little wording of its own is found where all that tells it apart is.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_item_tokens: int = 5
     min_words: int = 3
+    max_sharing: int = 2
 
     def __post_init__(self):
-        if min(self.window, self.min_tokens, self.min_item_tokens) < 1:
+        if min(self.window, self.min_tokens, self.min_item_tokens, self.max_sharing) < 1:
             raise ValueError(f"invalid settings: {self}")
 
 
@@ -65,11 +84,11 @@ def flag_contaminated(
 ) -> DataFrame:
     """Per document: `doc_id`, `contaminated`, `n_items` found, and the fullest of its leaks.
 
-    That leak is described as in `find_leaks`; ties go to the smallest `item_id`.
+    That leak is described as in `find_leaks`; ties go to a verbatim one, then the smallest id.
     """
     ids = documents.select(F.col("doc_id").cast("long")).where("doc_id IS NOT NULL").distinct()
     details = ("item_id", "matched_tokens", "coverage", "reparameterised")
-    fullest = F.min(F.struct(-F.col("coverage"), *details))
+    fullest = F.min(F.struct(-F.col("coverage"), F.col("reparameterised").cast("int"), *details))
     found = (
         find_leaks(documents, benchmark, matching)
         .groupBy("doc_id")
@@ -97,9 +116,10 @@ def find_leaks(
     """The items of `benchmark` (`item_id`, `text`) that each document holds, whole or in part.
 
     Null and empty texts match nothing, on either side, and long texts are searched in full. Items
-    with equal texts count once, under their smallest id, which may be null. Documents without an
-    id are left out, those that share one count once (see `one_row_per_id`), and other columns are
-    ignored.
+    with equal texts count once, under their smallest id, which may be null, and so do items with
+    equal templates where they are found with other parameters. Documents without an id are left
+    out, those that share one count once (see `one_row_per_id`), other columns are ignored, and an
+    empty table on either side gives no leaks.
 
     Returns:
         Per leak: `doc_id`, `item_id`, `matched_tokens`, their share of the item as `coverage`, and
@@ -110,11 +130,16 @@ def find_leaks(
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("id", F.xxhash64("text"))
     )
-    cut = partial(_windows, matching=matching)
-    known = write_and_reread(map_batches(items.select("id", "text"), cut, _WINDOWS))
-    per_width = dict(known.groupBy("width").count().collect())
-    bloom = _bloom_filter(known, sum(per_width.values()))
-    screen = partial(cut, widths=list(per_width), bloom=bloom)
+    totals = Totals(widths=F.collect_set(F.array("reading", "width")))
+    known = write_and_reread(_telling_windows(items, matching), totals)
+    words = write_and_reread(map_batches(items, _plain_words, "hash long").distinct())
+    screen = partial(
+        _document_windows,
+        matching=matching,
+        widths=totals["widths"],
+        bloom=_bloom_filter(known, totals["count"]),
+        vocabulary=_bloom_filter(words, words.count()),
+    )
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text"))
     seen = map_batches(texts.select(F.col("doc_id").alias("id"), valid_text()), screen, _WINDOWS)
 
@@ -126,6 +151,7 @@ def find_leaks(
             "doc_id",
             "id",
             "n_tokens",
+            "n_searched",
             F.exists("fillings", lambda slot: slot["was"] != slot["is"]).alias("changed"),
             F.inline(F.arrays_zip("covered", "counted")),
         )
@@ -134,13 +160,58 @@ def find_leaks(
             F.size(F.collect_set("covered")).alias("matched_tokens"),
             F.size(F.collect_set("counted")).alias("n_counted"),
             F.max("changed").alias("reparameterised"),
+            F.min("n_searched").alias("n_searched"),
         )
-        .where((matched == size) | (F.col("n_counted") >= matching.min_tokens))
+        .where((matched >= F.col("n_searched")) | (F.col("n_counted") >= matching.min_tokens))
         .join(items.select("id", "item_id"), "id")
         .select("doc_id", "item_id", matched, (matched / size).alias("coverage"), "reparameterised")
     )
 
 
+def unsearchable_items(benchmark: DataFrame) -> DataFrame:
+    """The `item_id` of each item that has no word or number, and that `find_leaks` cannot find."""
+
+    def without_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
+            sizes = np.diff(canonicalise(chunk["text"].to_pylist()).verbatim.offsets)
+            yield {"item_id": chunk["item_id"].filter(sizes == 0)}
+
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text())
+    return map_batches(items, without_tokens, "item_id long")
+
+
+def _telling_windows(items: DataFrame, matching: Matching) -> DataFrame:
+    """The windows to search for, with the `n_searched` tokens of their item that they all cover.
+
+    Items with the same template and pattern of slots are a class, which its first item stands for.
+    Of its windows, those are searched that few other templates have, or else the rarest ones.
+    """
+    cut, schema = partial(_item_windows, matching=matching), f"{_WINDOWS}, form long, pattern long"
+    windows = write_and_reread(map_batches(items.select("id", "text"), cut, schema))
+    item, content = ["id", "reading"], ["hash", "width", "reading"]
+    classes = (
+        windows.where("start = 0")
+        .join(items.select("id", "item_id"), "id")
+        .groupBy("reading", "form", "pattern")
+        .agg(F.min(F.struct("item_id", "id"))["id"].alias("id"), F.count("*").alias("n_items"))
+    )
+    own = windows.join(write_and_reread(classes.select(*item, "n_items")), item)
+    sharing = own.select(*content, "id", "form", "n_items").distinct().groupBy(content)
+    sharing = sharing.agg(
+        F.count_distinct("form").alias("n_forms"),
+        (F.sum("n_items") <= matching.max_sharing).alias("is_specific"),
+    )
+    rarest = F.min("n_forms").over(Window.partitionBy(item))
+    searched = write_and_reread(
+        lookup_join(own, sharing, content)
+        .withColumn("most", F.greatest(rarest, F.lit(matching.max_sharing)))
+        .where("n_forms <= most")
+    )
+    tokens = searched.selectExpr(*item, "explode(sequence(edges[0], edges[width] - 1)) AS token")
+    sizes = tokens.groupBy(item).agg(F.size(F.collect_set("token")).alias("n_searched"))
+    return searched.join(sizes, item)
+
+
 def _alignments(seen: DataFrame, known: DataFrame, matching: Matching) -> DataFrame:
     """Per place of an item in a document: the item's tokens `covered`, and its slots' `fillings`.
 
@@ -166,6 +237,7 @@ def _alignments(seen: DataFrame, known: DataFrame, matching: Matching) -> DataFr
             F.col("doc.id").alias("doc_id"),
             "item.id",
             "item.n_tokens",
+            "n_searched",
             "reading",
             "width",
             "wordy_only",
@@ -173,7 +245,7 @@ def _alignments(seen: DataFrame, known: DataFrame, matching: Matching) -> DataFr
         )
         .agg(
             union(F.sequence(edges[0], edges[width] - 1)).alias("covered"),
-            union(F.slice(edges, 1, width.cast("int"))).alias("counted"),
+            union(F.slice(edges, 1, F.expr("int(if(is_specific, width, 0))"))).alias("counted"),
             union(fillings).alias("fillings"),
             F.size(union(F.col("item.words"))).alias("n_words"),
         )
@@ -213,42 +285,75 @@ def _pass_filter(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return passed
 
 
-def _windows(
+def _plain_words(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
+        tokens = canonicalise(chunk["text"].to_pylist()).by_token
+        yield {"hash": np.unique(tokens.symbols[~tokens.is_slot]).view(np.int64)}
+
+
+def _ways(readings: Readings) -> list[tuple[_Way, Reading]]:
+    verbatim, by_token, by_phrase, *_ = readings
+    return list(zip(_Way, (verbatim, by_token, by_phrase, verbatim)))
+
+
+def _item_windows(batches: Iterable[pa.RecordBatch], matching: Matching) -> Iterator[dict]:
+    """The items' windows, with hashes of their item's whole `form` and `pattern` of equal slots."""
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
+        ids, readings = chunk["id"].to_numpy(), canonicalise(chunk["text"].to_pylist())
+        n_slots = np.diff(offsets_of(readings.by_token.is_slot)[readings.by_token.offsets])
+        for way, reading in _ways(readings):
+            sizes, spans = np.diff(reading.offsets), SpanHashes(reading.symbols)
+            weights = sizes + n_slots if reading is readings.verbatim else sizes
+            usable = (weights < matching.min_item_tokens) == (way == _Way.BY_SENTENCE)
+            own = np.minimum(sizes, matching.window) * usable
+            slots = np.split(reading.slots, offsets_of(reading.is_slot)[reading.offsets[1:-1]])
+            patterns = np.array([_pattern(values.tolist()) for values in slots])
+            for row, columns in _cut(reading, matching, {n: own == n for n in set(own) - {0}}):
+                form = spans.of(reading.offsets[row], sizes[row]).view(np.int64)
+                columns |= {"id": ids[row], "form": form, "pattern": patterns[row]}
+                yield {"reading": np.full(len(row), way.value), **columns}
+
+
+def _pattern(values: list[int]) -> int:
+    numbers: dict[int, int] = {}
+    return hash(tuple(numbers.setdefault(value, len(numbers)) for value in values))
+
+
+def _document_windows(
     batches: Iterable[pa.RecordBatch],
     matching: Matching,
-    widths: Sequence[int] | None = None,
-    bloom: Broadcast | None = None,
+    widths: Sequence[Sequence[int]],
+    bloom: Broadcast,
+    vocabulary: Broadcast,
 ) -> Iterator[dict]:
-    """The windows of items, or, given the items' `widths` and `bloom` filter, of documents."""
+    """The documents' windows of the items' `widths`, by reading, that pass the `bloom` filter."""
     for chunk in text_chunks(batches, _CHUNK_BYTES):
-        ids = chunk["id"].to_numpy()
-        readings = canonicalise(chunk["text"].to_pylist())
-        for number, reading in enumerate(readings):
-            if widths is None:
-                texts_by_width = _items_by_width(reading, readings, matching)
-            else:
-                texts_by_width = {width: np.diff(reading.offsets) >= width for width in widths}
-            for row, columns in _cut(reading, matching, texts_by_width, bloom):
-                yield {"id": ids[row], "reading": np.full(len(row), number), **columns}
-
-
-def _items_by_width(reading: Reading, readings: Readings, matching: Matching) -> dict:
-    """Per width, which items are cut into windows of it in one of their `readings`."""
-    weights = sizes = np.diff(reading.offsets)
-    if reading is readings.verbatim:
-        weights = sizes + np.diff(offsets_of(readings.by_token.is_slot)[reading.offsets])
-    usable, own = weights >= matching.min_item_tokens, np.minimum(sizes, matching.window)
-    return {width: usable & (own == width) for width in set(own[usable])}
+        ids, readings = chunk["id"].to_numpy(), canonicalise(chunk["text"].to_pylist())
+        caseless = by_vocabulary(readings, partial(_pass_filter, words=vocabulary.value))
+        templates = [(_Way.BY_TOKEN, caseless.by_token), (_Way.BY_PHRASE, caseless.by_phrase)]
+        for way, reading in _ways(readings) + templates:
+            long_enough = {n: np.diff(reading.offsets) >= n for own, n in widths if own == way}
+            is_bound = readings.is_bound if way == _Way.BY_SENTENCE else None
+            for row, columns in _cut(reading, matching, long_enough, bloom, is_bound):
+                yield {"id": ids[row], "reading": np.full(len(row), way.value), **columns}
 
 
 def _cut(
-    reading: Reading, matching: Matching, texts_by_width: dict, bloom: Broadcast | None
+    reading: Reading,
+    matching: Matching,
+    texts_by_width: dict,
+    bloom: Broadcast | None = None,
+    is_bound: np.ndarray | None = None,
 ) -> Iterator[tuple[np.ndarray, dict]]:
     """Per width, the windows of one reading: the texts that they lie in, and their columns."""
+    if not texts_by_width:
+        return
     symbols, offsets, edges, is_slot, slots = reading
     sizes, spans, slot_places = np.diff(offsets), SpanHashes(symbols), np.flatnonzero(is_slot)
     for width, chosen in texts_by_width.items():
         starts = ranges(offsets[:-1][chosen], sizes[chosen] - width + 1)
+        if is_bound is not None:
+            starts = starts[is_bound[starts] & is_bound[starts + width]]
         if bloom:
             starts = starts[_pass_filter(spans.of(starts, width), bloom.value)]
         first_slot = np.searchsorted(slot_places, starts)

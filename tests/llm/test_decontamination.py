@@ -12,6 +12,7 @@ from marketmart.llm.canonical import KIND_MASK, Kind, canonicalise, split_tokens
 from marketmart.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from tests.compare import tuples
 from tests.llm.corpora import ODD_TEXTS, benchmark, documents, prose, sample_column
+from tests.measure import measured
 
 pytestmark = pytest.mark.side_by_side
 
@@ -39,7 +40,7 @@ def kind_of(token: str) -> Kind:
 def test_tokens_are_those_of_the_pattern(texts):
     pattern = r"[^\W\d_語]+|\d+(?:[.,:/]\d+)*|[$%語]"
     expected = [[token.casefold() for token in re.findall(pattern, text)] for text in texts]
-    hashes, _, _, offsets = split_tokens(texts)
+    hashes, *_, offsets = split_tokens(texts)
     assert (offsets[1:] - offsets[:-1]).tolist() == list(map(len, expected))
     spelled = sum(expected, [])
     assert len(set(zip(spelled, hashes))) == len(set(spelled)) == len(set(hashes))
@@ -138,6 +139,95 @@ def test_very_short_items_with_values_match_verbatim(spark):
     assert leaks(spark, ["What is 17 + 4?", "What is 9 + 2?"], ["What is 17 + 4?"]) == [(0, 0)]
 
 
+def test_the_shortest_items_match_whole_sentences_and_wordless_ones_are_reported(spark):
+    question = "Who wrote Hamlet?"
+    texts = [question, f"Quiz\nQ: {question.lower()} No idea.", "the one who wrote Hamlet died"]
+    items = benchmark(spark, [question, "?!", None])
+    assert sorted(tuples(find_leaks(documents(spark, texts), items), "doc_id")) == [(0,), (1,)]
+    assert sorted(tuples(decontamination.unsearchable_items(items))) == [(1,), (2,)]
+
+
+def test_acronyms_and_names_in_any_case_fill_name_slots(spark):
+    order = "{0} shipped {1} servers to {2} last spring. How many did {2} send back to {0}?"
+    question = QUESTION.format("Noor", 7, "miles", "Teo", "Noor", 4, "miles", "Noor", "Teo")
+    mixed_up = question.lower().replace("later noor", "later teo")
+    passages = [order.format("AMD", 70, "ESA"), question.lower(), question.upper(), mixed_up]
+    items = [ITEM, order.format("IBM", 40, "NASA")]
+    assert leaks(spark, passages, items) == [(0, 1), (1, 0), (2, 0)]
+
+
+@pytest.mark.parametrize("n_templates", [1, 2, None])
+def test_a_shared_instruction_flags_nothing_and_costs_in_proportion(spark, n_templates):
+    rng, shuffled = random.Random(3), []
+    instruction = prose(rng, 16)
+    for size in (50, 400):
+        wordings = [prose(rng, 4) for _ in range(n_templates or size)]
+        items = [f"{instruction}. {wordings[n % len(wordings)]} {n}?" for n in range(size)]
+        with measured(spark) as work:
+            found = leaks(spark, [items[7], f"{items[7][:-1]}777?", *[instruction] * size], items)
+        assert {doc_id for doc_id, _ in found} == {0, 1} and (0, 7) in found and len(found) <= 3
+        shuffled.append(work.rows_shuffled)
+    assert shuffled[1] < 1.5 * 8 * shuffled[0]
+
+
+def plain_slot(token: str) -> str | None:
+    kinds = {"number": token.isdigit(), "name": token.istitle(), "unit": token in ("km", "kg")}
+    return next((kind for kind, applies in kinds.items() if applies), None)
+
+
+def holds_by_sliding(text: str, item: str) -> bool:
+    """Whether the whole item lies anywhere in a text, with its slots filled consistently."""
+    tokens, wanted = text.split(), item.split()
+    for start in range(len(tokens) - len(wanted) + 1):
+        pairs = set(zip(wanted, tokens[start:]))
+        names = [new for old, new in pairs if plain_slot(old) == "name"]
+        is_consistent = len(dict(pairs)) == len(pairs) and len(set(names)) == len(names)
+        if is_consistent and all((plain_slot(a) or a) == (plain_slot(b) or b) for a, b in pairs):
+            return True
+    return False
+
+
+def test_templates_and_slots_match_sliding_every_item_over_every_text(spark):
+    rng, values = random.Random(4), [["Ana", "Ivo", "Teo"], ["1", "2", "3"], ["km", "kg"]]
+    forms = [[(word, rng.choice(values)) for word in prose(rng, 5).split()] for _ in range(8)]
+
+    def filled(form, slips: float) -> str:
+        slots = (rng.choice(values) if rng.random() < slips else own for _, own in form)
+        return " ".join(f"{word} {rng.choice(own)}" for (word, _), own in zip(form, slots))
+
+    items, passages = [filled(form, 0) for form in forms], [filled(f, 0.1) for f in forms * 60]
+    expected = [
+        (doc_id, item_id)
+        for doc_id, passage in enumerate(passages)
+        for item_id, item in enumerate(items)
+        if holds_by_sliding(passage, item)
+    ]
+    assert 30 < len(expected) < 300
+    assert leaks(spark, map("{}.".format, passages), items) == expected
+
+
+def test_nine_in_ten_generated_reparameterisations_are_found(spark):
+    rng, units = random.Random(5), ["km", "miles", "hours", "dollars", "%", "kg"]
+
+    def value(kind: str) -> str:
+        if kind == "n":
+            return rng.choice([str(rng.randrange(999)), "1,250.5", "twelve", "twenty-five"])
+        names = [*[prose(rng, 1).title()] * 8, prose(rng, 2).title(), prose(rng, 1).upper()]
+        return rng.choice(units if kind == "u" else names)
+
+    def filled(form: str) -> str:
+        values = {slot: value(slot[0]) for slot in ("a", "b", "n1", "n2", "u")}
+        # Equal numbers would be one parameter, which may not be exchanged for two.
+        return filled(form) if values["n1"] == values["n2"] else f"{form.format_map(values)}?"
+
+    slots = ["{a}", "{n1} {u}", "{b}", "{n2}", "{a}"]
+    forms = [" ".join(f"{prose(rng, rng.randint(2, 6))} {s}" for s in slots) for _ in range(100)]
+    passages = [recase(filled(form)) for form in forms for recase in (str, str, str, str.lower)]
+    found = leaks(spark, passages, list(map(filled, forms)))
+    assert all(doc_id // 4 == item_id for doc_id, item_id in found)
+    assert len(found) >= 0.9 * len(passages)
+
+
 def test_a_saturated_filter_changes_no_result(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", 64)
     assert leaks(spark, ["clean", ITEM]) == [(1, 0)]
