@@ -73,12 +73,15 @@ class RiskControl:
 
     Attributes:
         stratum: The column whose values are calibrated apart. Null is a value like any other.
+        borrow: Judge strata with too few labels of their own by cutoffs that are calibrated on all
+            such strata together. The guarantee does not hold for them. By default they get none.
     """
 
     stratum: str = "lang"
     max_false_rejection: float = 0.05
     confidence: float = 0.95
     rules: Sequence[Rule] = RULES
+    borrow: bool = False
 
     def __post_init__(self):
         if not (0 < self.max_false_rejection < 1 and 0.5 < self.confidence < 1 and self.rules):
@@ -91,8 +94,9 @@ def judge_quality(
     """Measure the documents, calibrate on the labelled ones, and give each a verdict.
 
     A null or empty text has no words and fails the base check. Long texts count in full. Rows
-    without an id are left out, rows that share one count once (see `one_row_per_id`), and other
-    columns are ignored. Without usable labels only the base check rejects.
+    without an id are left out, rows that share one count once (see `one_row_per_id`), other columns
+    are ignored, and an empty table gives no rows. In a stratum whose own labels certify no level,
+    only the base check rejects.
 
     Returns:
         The columns of `quality_signals`, then those that `apply_cutoffs` adds.
@@ -163,11 +167,11 @@ def calibrate(signals: DataFrame, labels: DataFrame, control: RiskControl) -> Da
     """Choose each stratum's level from `labels` (`doc_id`, `quality`: 1 good, 0 bad).
 
     Other label values are ignored, and a document with both counts as good. Strata with too few
-    good labels to certify anything are pooled, and the guarantee then holds for the pool as a
-    whole. Of equally accurate levels the middle one is taken, which leaves a margin on both sides.
+    good labels to certify anything are left out, or pooled if they are to `borrow`. Of equally
+    accurate levels the middle one is taken, which leaves a margin on both sides.
 
     Returns:
-        Per `stratum` with a good label: `pooled`, `level`, `cutoffs` by rule (null at level 0),
+        Per calibrated `stratum`: `pooled`, `level`, `cutoffs` by rule (null at level 0),
         and the evidence: `n_good`, `good_rejected`, `n_bad`, `bad_rejected` and `risk_bound`.
     """
     marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
@@ -179,7 +183,7 @@ def calibrate(signals: DataFrame, labels: DataFrame, control: RiskControl) -> Da
         .groupBy("stratum", first_rejection.alias("rejects_from"))
         .agg(F.count_if(is_good).alias("good"), F.count_if(~is_good).alias("bad"))
     )
-    strata = _pool_small_strata(tallies, control)
+    strata = _tested_strata(tallies, control)
     keys = ["pooled", "pool"]
     significance = (1 - control.confidence) / max(1, strata.select(keys).distinct().count())
 
@@ -221,31 +225,39 @@ def calibrate(signals: DataFrame, labels: DataFrame, control: RiskControl) -> Da
 
 
 def apply_cutoffs(signals: DataFrame, calibration: DataFrame, control: RiskControl) -> DataFrame:
-    """Add the stratum's `level`, whether that is `certified`, `failed_rules` and `kept`.
+    """Add the stratum's `level`, whether it is `certified`, `failed_rules` and `kept`.
 
-    A stratum without a good label borrows the pool's level, or the most lenient one if nothing was
-    pooled. The guarantee does not extend to it, so it is not `certified`.
+    A stratum is certified if it has cutoffs and they rest on its own labels. One that was not
+    calibrated has level 0. If it is to `borrow`, it has the pool's level, or else the most lenient.
     """
-    level = F.col("level")
-    of_pool = F.min(F.when(F.col("pooled"), level))
-    (borrowed,) = calibration.agg(F.coalesce(of_pool, F.min(level), F.lit(0))).first()
+    level, borrowed = F.col("level"), 0
+    if control.borrow:
+        of_pool = F.min(F.when(F.col("pooled"), level))
+        (borrowed,) = calibration.agg(F.coalesce(of_pool, F.min(level), F.lit(0))).first()
     failed = [F.when(rule.rejects_from() <= level, rule.name) for rule in control.rules]
+    levels = calibration.selectExpr("stratum", "level", "level > 0 AND NOT pooled AS certified")
     return (
-        lookup_join(signals, calibration.select("stratum", "level"), ["stratum"], "left")
-        .withColumn("certified", level.isNotNull())
+        lookup_join(signals, levels, ["stratum"], "left")
+        .fillna({"certified": False})
         .withColumn("level", F.coalesce(level, F.lit(borrowed)))
         .withColumn("failed_rules", F.array_compact(F.array(*failed)))
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
     )
 
 
-def _pool_small_strata(tallies: DataFrame, control: RiskControl) -> DataFrame:
-    """Each stratum's `pool`: itself, or null if even a faultless holdout would prove too little.
+def _tested_strata(tallies: DataFrame, control: RiskControl) -> DataFrame:
+    """The strata to test, each in the `pool` of its own name, or in the null one if `pooled`.
 
-    Only the number of labels decides, not their outcome, so the tests remain valid.
+    A stratum is too small if even a faultless holdout would prove too little. Only the number of
+    labels decides that, not their outcome, so the tests remain valid.
     """
+
+    def is_too_small(n_tests: int) -> Column:
+        significance = (1 - control.confidence) / max(1, n_tests)
+        return F.col("n_good") < math.log(significance) / math.log1p(-control.max_false_rejection)
+
     sizes = tallies.groupBy("stratum").agg(F.sum("good").alias("n_good")).where("n_good > 0")
-    significance = (1 - control.confidence) / max(1, sizes.count())
-    pooled = F.col("n_good") < math.log(significance) / math.log1p(-control.max_false_rejection)
+    pooled = is_too_small(sizes.where(~is_too_small(1)).count())
     pool = F.when(~pooled, F.col("stratum"))
-    return sizes.select("stratum", pooled.alias("pooled"), pool.alias("pool"))
+    strata = sizes.select("stratum", pooled.alias("pooled"), pool.alias("pool"))
+    return strata if control.borrow else strata.where("NOT pooled")

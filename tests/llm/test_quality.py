@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from fractions import Fraction
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from marketmart.llm import binomial, queries
 from marketmart.llm.corpus import read_table
 from marketmart.llm.quality import (
+    RULES,
     RiskControl,
     Rule,
     apply_cutoffs,
@@ -28,6 +30,7 @@ pytestmark = pytest.mark.side_by_side
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 NOISE = RiskControl(rules=[Rule("noise", "noise", "size", 1.0, 0.5)])
+BORROWING = replace(NOISE, borrow=True)
 
 
 def plain_signals(text: str | None) -> tuple:
@@ -52,6 +55,15 @@ def exact_tail(errors: int, trials: int, rate: float) -> float:
     return float(sum(terms) * (1 - rate) ** (trials - errors))
 
 
+def is_rejected(row, level: int) -> bool:
+    def is_beyond(rule: Rule) -> bool:
+        ratio = row[rule.numerator] / row[rule.denominator]
+        cutoff = rule.lenient * (rule.strict / rule.lenient) ** ((level - 1) / 31)
+        return ratio > cutoff if rule.strict < rule.lenient else ratio < cutoff
+
+    return any(map(is_beyond, RULES))
+
+
 def noisy(spark, rows):
     """Signals and labels from (stratum, noise, quality) triples."""
     rows = [(doc_id, *row) for doc_id, row in enumerate(rows)]
@@ -121,29 +133,64 @@ def test_the_limit_holds_in_every_stratum_where_accuracy_would_break_it(spark):
 
 
 @pytest.mark.parametrize(
-    ("sizes", "rejecting"),
+    ("sizes", "control", "rejecting"),
     [
-        ({"a": 59}, {"a", "unlabelled"}),
-        ({"a": 58}, set()),
-        ({"a": 59, "b": 72}, {"b"}),
-        ({"a": 30, "b": 30}, {"a", "b", "unlabelled"}),
+        ({"a": 59}, NOISE, {"a"}),
+        ({"a": 59}, BORROWING, {"a", "unlabelled"}),
+        ({"a": 58}, BORROWING, set()),
+        ({"a": 59, "b": 72}, NOISE, {"b"}),
+        ({"a": 59, "b": 72}, BORROWING, {"b"}),
+        ({"a": 30, "b": 30}, NOISE, set()),
+        ({"a": 30, "b": 30}, BORROWING, {"a", "b", "unlabelled"}),
     ],
 )
-def test_cutoffs_need_enough_labels_after_correction(spark, sizes, rejecting):
+def test_cutoffs_need_enough_labels_after_correction(spark, sizes, control, rejecting):
     rows = [(name, 0.1, 1) for name, size in sizes.items() for _ in range(size)]
     signals, marks = noisy(spark, rows + [(name, 5.0, None) for name in (*sizes, "unlabelled")])
-    verdicts = apply_cutoffs(signals, calibrate(signals, marks.union(marks), NOISE), NOISE)
+    verdicts = apply_cutoffs(signals, calibrate(signals, marks.union(marks), control), control)
     assert {name for (name,) in tuples(verdicts.where("NOT kept"), "stratum")} == rejecting
 
 
+def test_a_small_stratum_unlike_the_others_loses_no_good_document(spark):
+    rows = [(name, 0.1, 1) for name in "abcde" for _ in range(50)] + [("large", 0.1, 1)] * 200
+    signals, marks = noisy(spark, rows + [("odd", 0.99, 1)] * 4 + [("odd", 0.99, None)] * 100)
+    verdicts = apply_cutoffs(signals, calibrate(signals, marks, NOISE), NOISE).collect()
+    assert all(row.kept and row.certified == (row.stratum == "large") for row in verdicts)
+
+
+def test_a_plain_calibration_gives_the_same_levels_and_verdicts(spark, samples):
+    folder = samples / "sf0.01"
+    tables = (read_table(spark, str(folder), name) for name in ("documents", "labels"))
+    rows, quality = judge_quality(*tables).collect(), sample_column(folder, "labels", "quality")
+    holdout = [row for row in rows if row.doc_id in quality and not row.base_failed]
+    n_good = Counter(row.stratum for row in holdout if quality[row.doc_id])
+    n_testable = sum(0.95**size <= 0.05 for size in n_good.values())
+    tested = [name for name, size in n_good.items() if 0.95**size <= 0.05 / n_testable]
+    levels = Counter()
+    for name in tested:
+        own, losses = [row for row in holdout if row.stratum == name], {0: 0}
+        for level in range(1, 33):
+            rejected = Counter(quality[row.doc_id] for row in own if is_rejected(row, level))
+            if exact_tail(rejected[1], n_good[name], 0.05) > 0.05 / len(tested):
+                break
+            losses[level] = rejected[1] - rejected[0]
+        best = [level for level, loss in losses.items() if loss == min(losses.values())]
+        levels[name] = best[(len(best) - 1) // 2]
+    assert 0 < len(+levels) < len(n_good)
+    for row in rows:
+        level = levels[row.stratum]
+        kept = not row.base_failed and not (level and is_rejected(row, level))
+        assert (row.level, row.certified, row.kept) == (level, level > 0, kept)
+
+
 def test_strata_without_a_good_label_borrow_the_pools_level_uncertified(spark):
     rows = [(name, 0.1, 1) for name in "ab" for _ in range(40)] + [("large", 0.8, 1)] * 200
     rows += [(name, 0.1, None) for name in ("unlabelled", "all bad", None)]
     rows += [("unlabelled", 5.0, None), ("all bad", 5.0, 0), (None, 5.0, None)]
     signals, marks = noisy(spark, rows)
-    verdicts = apply_cutoffs(signals, calibrate(signals, marks, NOISE), NOISE).collect()
+    verdicts = apply_cutoffs(signals, calibrate(signals, marks, BORROWING), BORROWING).collect()
     levels = {row.stratum: row.level for row in verdicts}
     assert levels["unlabelled"] == levels["all bad"] == levels[None] == levels["a"]
     assert levels["a"] > levels["large"] > 0
     assert all(row.kept == (row.noise < 1) for row in verdicts)
-    assert {row.stratum for row in verdicts if row.certified} == {"a", "b", "large"}
+    assert {row.stratum for row in verdicts if row.certified} == {"large"}
