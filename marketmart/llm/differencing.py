@@ -2,11 +2,20 @@
 
 import heapq
 from collections.abc import Sequence
+from typing import NamedTuple
 
 # A window is full enough to be final when no more than this share of it is empty.
 _SLACK = 1 / 32
 
 
+class Part(NamedTuple):
+    """`length` units of the piece numbered `piece`, after its first `skipped`."""
+
+    piece: int
+    skipped: int
+    length: int
+
+
 def difference(lengths: Sequence[int], count: int) -> list[list[int]]:
     """Split the indexes of positive `lengths` into at most `count` groups with near-equal sums.
 
@@ -39,27 +48,41 @@ def difference(lengths: Sequence[int], count: int) -> list[list[int]]:
     return [members[group] for *_, groups in partitions for _, group in sorted(groups)]
 
 
-def fit_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """Split the indexes of `lengths`, each from 1 to `capacity`, into windows of that capacity.
+def fit_windows(lengths: Sequence[int], capacity: int, max_padding: float) -> list[list[Part]]:
+    """Put pieces of `lengths`, each from 1 to `capacity`, into windows of that capacity.
 
     Differencing starts with the fewest windows that could hold the total. Whenever some exceed the
     capacity, the count rises by as many as their excess would fill, and all windows that are not
-    yet full enough are differenced again.
+    yet full enough are differenced again. It always may rise by one, and further until the share
+    `max_padding` of the room would be empty. From then on an overfull window has its excess cut
+    off, to be differenced with the rest. So pieces stay whole wherever that packs well.
     """
     if lengths and not 1 <= min(lengths) <= max(lengths) <= capacity:
         raise ValueError(f"every length must be between 1 and {capacity}")
-    final, loose, count = [], range(len(lengths)), -(-sum(lengths) // capacity)
+    final, loose = [], [Part(piece, 0, length) for piece, length in enumerate(lengths)]
+    count = -(-_load(loose) // capacity)
+    most = max(count + 1, int(_load(loose) / (capacity * (1 - max_padding))))
     while True:
-        groups = difference([lengths[index] for index in loose], count)
+        groups = difference([part.length for part in loose], count - len(final))
         windows = [[loose[member] for member in group] for group in groups]
-        loads = [sum(lengths[index] for index in window) for window in windows]
-        excess = sum(load - capacity for load in loads if load > capacity)
+        excess = sum(max(_load(window) - capacity, 0) for window in windows)
         if not excess:
             return final + windows
-        loose, count = [], count - (-excess // capacity)
-        for window, load in zip(windows, loads):
-            if (1 - _SLACK) * capacity <= load <= capacity:
+        loose = []
+        for window in windows:
+            while count >= most and (over := _load(window) - capacity) > 0:
+                window.sort(key=lambda part: part.length)
+                piece, skipped, length = window.pop()
+                if kept := max(length - over, 0):
+                    window.append(Part(piece, skipped, kept))
+                loose.append(Part(piece, skipped + kept, length - kept))
+            if (1 - _SLACK) * capacity <= _load(window) <= capacity:
                 final.append(window)
-                count -= 1
             else:
                 loose += window
+        needed = len(final) - (-_load(loose) // capacity)
+        count = max(min(count - (-excess // capacity), most), needed)
+
+
+def _load(parts: Sequence[Part]) -> int:
+    return sum(part.length for part in parts)

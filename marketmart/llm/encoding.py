@@ -37,11 +37,15 @@ def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadca
 
 
 class Encoder:
-    """Encodes a text whole, adds no special tokens and takes their strings as ordinary text."""
+    """Encodes a text whole and adds no special tokens.
 
-    def __init__(self, definition: str):
+    The string of a special token inside a text becomes that token, as in the tokenizer library.
+    With `literal_specials` it is ordinary text, so that no document can forge one.
+    """
+
+    def __init__(self, definition: str, literal_specials: bool = False):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = literal_specials
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
@@ -58,8 +62,10 @@ class Encoder:
 class ByteLevelEncoder(Encoder):
     """The same results for plain byte-level BPE, five times faster, with tiktoken merging."""
 
-    def __init__(self, definition: str, ranks: dict[bytes, int]):
-        super().__init__(definition)
+    def __init__(self, definition: str, ranks: dict[bytes, int], literal_specials: bool = False):
+        super().__init__(definition, literal_specials)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._specials = [] if literal_specials else [token.content for token in added]
         self._merger = tiktoken.Encoding(
             "byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={}
         )
@@ -68,23 +74,30 @@ class ByteLevelEncoder(Encoder):
 
     def ids(self, text: str) -> np.ndarray:
         """The token ids."""
-        if len(text) > _LONG_TEXT and _LONG_BLANK.search(text):
+        if self._needs_library(text):
             return super().ids(text)
         return self._merger.encode_to_numpy(text, disallowed_special=()).astype(TOKEN_ID)
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The code points at which the tokens start and end. Part of one counts as all of it."""
+        if self._needs_library(text):
+            return super().spans(text)
         edges = offsets_of(self._token_bytes.take(self.ids(text)))
         if text.isascii():
             return edges[:-1], edges[1:]
         begun = offsets_of(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)
         return begun[edges[:-1] + 1] - 1, begun[edges[1:]]
 
+    def _needs_library(self, text: str) -> bool:
+        is_too_blank = len(text) > _LONG_TEXT and _LONG_BLANK.search(text) is not None
+        return is_too_blank or any(special in text for special in self._specials)
+
 
-def open_encoder(definition: str) -> Encoder:
+def open_encoder(definition: str, literal_specials: bool = False) -> Encoder:
     """The fastest encoder that is exact for the content of a tokenizer file."""
-    ranks = _byte_level_ranks(json.loads(definition))
-    return ByteLevelEncoder(definition, ranks) if ranks else Encoder(definition)
+    if ranks := _byte_level_ranks(json.loads(definition)):
+        return ByteLevelEncoder(definition, ranks, literal_specials)
+    return Encoder(definition, literal_specials)
 
 
 def _byte_level_ranks(parts: dict) -> dict[bytes, int] | None:

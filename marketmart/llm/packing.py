@@ -1,11 +1,13 @@
 """Packing tokenized documents into training sequences of a fixed length.
 
-A document is cut only if it is longer than a sequence. The pieces are dealt by hash into small
-pools, and each pool is divided into near-equal windows by multiway differencing.
+A document is first cut only if it is longer than a sequence. The pieces are dealt by hash into
+small pools, and each pool is divided into near-equal windows by multiway differencing. Only in a
+pool that would otherwise need much padding are some pieces cut again.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from marketmart.llm.arrays import text_chunks
 from marketmart.llm.corpus import map_batches, one_row_per_id, valid_text
 from marketmart.llm.differencing import fit_windows
 from marketmart.llm.encoding import TOKEN_ID, broadcast_tokenizer, open_encoder
+from marketmart.operators.joins import screened
 from marketmart.runtime import write_and_reread
 
 SEQUENCE_LENGTH = 1024
@@ -33,17 +36,43 @@ def pack_documents(
     return pack_pieces(cut_pieces(documents, capacity, tokenizer_path), capacity)
 
 
+def pack_checksums(
+    documents: DataFrame, capacity: int = SEQUENCE_LENGTH, tokenizer_path: str | None = None
+) -> DataFrame:
+    """`pack_documents` with `ids_crc32` in place of the ids, which are neither stored nor shuffled.
+
+    The documents of pieces that the packing cuts again are encoded a second time.
+    """
+    encode = partial(cut_pieces, capacity=capacity, tokenizer_path=tokenizer_path)
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    digested = encode(texts).withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    placed = write_and_reread(pack_pieces(digested, capacity))
+
+    start, length, size = F.col("start"), F.col("length"), TOKEN_ID.itemsize
+    skipped = start % capacity
+    is_whole = (skipped == 0) & (length == F.least(F.col("doc_tokens") - start, F.lit(capacity)))
+    parts = placed.where(~is_whole).withColumn("first", start - skipped)
+    if parts.isEmpty():
+        return placed
+    again = encode(screened(texts, parts, ["doc_id"])).select("doc_id", start.alias("first"), "ids")
+    own_ids = F.substring("ids", (size * skipped + 1).cast("int"), (size * length).cast("int"))
+    parts = parts.join(again, ["doc_id", "first"]).withColumn("ids_crc32", F.crc32(own_ids))
+    return placed.where(is_whole).union(parts.select(placed.columns))
+
+
 def cut_pieces(
     documents: DataFrame,
     capacity: int = SEQUENCE_LENGTH,
     tokenizer_path: str | None = None,
     *,
     end_id: int = 0,
+    literal_specials: bool = False,
 ) -> DataFrame:
     """Encode each whole document, add `end_id`, and cut after every `capacity` tokens.
 
-    A null or empty text gives one piece with `end_id` alone. Rows without an id are left out, rows
-    that share one count once (see `one_row_per_id`), and other columns are ignored.
+    A null or empty text gives one piece with `end_id` alone, and a long one is encoded whole. Rows
+    without an id are left out, rows that share one count once (see `one_row_per_id`), other columns
+    are ignored, and an empty table gives no rows. For `literal_specials`, see `Encoder`.
 
     Returns:
         Per piece: `doc_id`, its `start` and `length` in tokens, `ids` as little-endian unsigned
@@ -51,12 +80,17 @@ def cut_pieces(
     """
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text"))
     tokenizer = broadcast_tokenizer(documents.sparkSession, tokenizer_path)
-    cut = partial(_cut, tokenizer=tokenizer, capacity=capacity, end_id=end_id)
+    options = {"capacity": capacity, "end_id": end_id, "literal_specials": literal_specials}
+    cut = partial(_cut, tokenizer=tokenizer, **options)
     return map_batches(texts.select("doc_id", valid_text()), cut, _PIECES)
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, *, pool_size: int = 2048
+    pieces: DataFrame,
+    capacity: int = SEQUENCE_LENGTH,
+    *,
+    pool_size: int = 2048,
+    max_padding: float = 0.025,
 ) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces with a `doc_id`, a `start` and a `length`.
 
@@ -67,20 +101,29 @@ def pack_pieces(
     Args:
         pool_size: The mean number of pieces packed together. Even one document's pieces are spread
             over all pools, so this bounds a task's memory. Larger pools pad a little less.
+        max_padding: About the share of padding from which on pieces are cut again. Each part has
+            its own `start`, `length` and `ids`, and repeats the piece's other columns.
     """
     pieces = write_and_reread(pieces.drop("sequence_id", "offset"))
     n_pools = pieces.count() // pool_size + 1
+    fit = partial(fit_windows, capacity=capacity, max_padding=max_padding)
 
     def pack(pool: pa.Table) -> pa.Table:
         rows = pa.Table.from_struct_array(pool["piece"])
         rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        lengths = rows["length"].to_pylist()
-        turn, offset = np.zeros((2, len(rows)), np.int64)
-        for number, window in enumerate(fit_windows(lengths, capacity)):
-            filled = 0
-            for index in sorted(window):
-                turn[index], offset[index] = number, filled
-                filled += lengths[index]
+        placed = [
+            (turn, offset, *part)
+            for turn, parts in enumerate(fit(rows["length"].to_pylist()))
+            for part, offset in zip(parts, accumulate((part.length for part in parts), initial=0))
+        ]
+        turn, offset, piece, skipped, length = np.array(placed, np.int64).T
+        columns = {name: rows[name].take(piece) for name in rows.column_names}
+        columns |= {"start": columns["start"].to_numpy() + skipped, "length": length}
+        if "ids" in columns:
+            spans = TOKEN_ID.itemsize * np.column_stack([skipped, skipped + length])
+            whole = columns["ids"].to_pylist()
+            columns["ids"] = [ids[first:end] for ids, (first, end) in zip(whole, spans.tolist())]
+        rows = pa.table(columns, schema=rows.schema)
         sequence_id = turn * n_pools + pool["pool"][0].as_py()
         return rows.append_column("sequence_id", [sequence_id]).append_column("offset", [offset])
 
@@ -112,9 +155,13 @@ def assemble_sequences(
 
 
 def _cut(
-    batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, capacity: int, end_id: int
+    batches: Iterable[pa.RecordBatch],
+    tokenizer: Broadcast,
+    capacity: int,
+    end_id: int,
+    literal_specials: bool,
 ) -> Iterator[list[tuple]]:
-    encoder, end = open_encoder(tokenizer.value), np.array([end_id], TOKEN_ID)
+    encoder, end = open_encoder(tokenizer.value, literal_specials), np.array([end_id], TOKEN_ID)
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         rows = []
         for doc_id, text in zip(*chunk.to_pydict().values()):

@@ -9,7 +9,7 @@ from marketmart.llm.decontamination import flag_contaminated
 from marketmart.llm.html_text import extract_text
 from marketmart.llm.lexical_search import rank_documents
 from marketmart.llm.line_templates import remove_template_lines
-from marketmart.llm.packing import cut_pieces, pack_pieces
+from marketmart.llm.packing import pack_checksums
 from marketmart.llm.quality import judge_quality
 from marketmart.llm.sharding import assign_shards
 from marketmart.llm.simhash import near_duplicate_groups
@@ -71,6 +71,8 @@ def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
         "base_failed",
         "kept",
         "failed_rules",
+        "level",
+        "certified",
     )
 
 
@@ -102,9 +104,7 @@ def archive_pages(spark: SparkSession, location: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, location: str) -> DataFrame:
     """Place every document's tokens in sequences of 1,024, with a checksum for each piece."""
-    pieces = cut_pieces(read_table(spark, location, "documents"))
-    digested = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
-    return pack_pieces(digested)
+    return pack_checksums(read_table(spark, location, "documents"))
 
 
 def benchmark_search(spark: SparkSession, location: str) -> DataFrame:

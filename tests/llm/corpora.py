@@ -78,6 +78,4 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 @cache
 def plain_tokenizer(name: str = "byte_bpe_50k.json") -> Tokenizer:
     """A tokenizer straight from its library."""
-    tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(tokenizer_path(name))

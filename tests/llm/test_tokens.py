@@ -49,6 +49,13 @@ def test_the_fast_encoder_gives_the_librarys_ids_and_offsets(text):
     assert list(zip(*encoder().spans(text))) == expected.offsets
 
 
+def test_a_special_tokens_string_is_that_token_unless_it_is_taken_literally():
+    text, definition = "a <|endoftext|> b", Path(tokenizer_path()).read_text(encoding="utf-8")
+    assert encoder().ids(text).tolist() == [64, 220, 50256, 275]
+    literal = open_encoder(definition, literal_specials=True).ids(text).tolist()
+    assert 50256 not in literal and plain_tokenizer().decode(literal) == text
+
+
 def test_a_million_blanks_are_encoded():
     assert len(encoder().ids(" " * 1_100_000 + "x")) == 1_100_000
 
