@@ -5,7 +5,9 @@ room. Equal items can therefore be placed in bulk, with the result of placing th
 the work follows the number of distinct sizes and bins, not the number of items.
 """
 
-from collections.abc import Mapping
+from bisect import insort
+from collections import Counter
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 
@@ -64,6 +66,38 @@ def capacity_for(counts: Mapping[int, int], n_bins: int) -> int:
     return enough
 
 
+def level(placements: Iterable[Placement], n_bins: int) -> list[Placement]:
+    """Move items from the fullest bin to the emptiest for as long as that narrows their gap.
+
+    Best fit keeps only the fullest bin low. With few or large items the last bins stay far behind.
+    """
+    contents = [Counter() for _ in range(n_bins)]
+    for size, first, end, number in placements:
+        contents[number][size] += end - first
+    by_load = sorted(
+        (sum(size * count for size, count in items.items()), number)
+        for number, items in enumerate(contents)
+    )
+    while len(by_load) > 1:
+        (high, giver), (low, taker) = by_load.pop(), by_load[0]
+        gap, items = high - low, contents[giver]
+        # The emptiest load only rises, so a bin with nothing to give now is done.
+        if movable := [size for size, count in items.items() if count and size < gap]:
+            size = min(movable, key=lambda size: (abs(gap - 2 * size), size))
+            count = min(items[size], max(1, gap // (2 * size)))
+            items[size] -= count
+            contents[taker][size] += count
+            del by_load[0]
+            insort(by_load, (low + count * size, taker))
+            insort(by_load, (high - count * size, giver))
+    placed, levelled = Counter(), []
+    for number, items in enumerate(contents):
+        for size, count in (+items).items():
+            levelled.append(Placement(size, placed[size], placed[size] + count, number))
+            placed[size] += count
+    return levelled
+
+
 _Key = tuple[int, int]
 
 

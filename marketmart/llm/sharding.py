@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmart.llm.best_fit import Placement, best_fit_decreasing, capacity_for
+from marketmart.llm.best_fit import Placement, best_fit_decreasing, capacity_for, level
 from marketmart.llm.corpus import one_row_per_id, utf8
 from marketmart.operators.joins import lookup_join
 from marketmart.runtime import write_and_reread
@@ -38,12 +38,13 @@ def assign_shards(
     capacity gets a shard to itself, and equally large groups are ordered by their hashes.
 
     A null text counts as empty, and null is a `group` like any other. Rows without an id are left
-    out, rows that share one count once (see `one_row_per_id`), and other columns are ignored.
+    out, rows that share one count once (see `one_row_per_id`), other columns are ignored, and an
+    empty table gives no rows.
 
     Args:
         capacity: The bytes that a shard may hold; as few shards as possible are opened.
-        shard_count: Instead of `capacity`, the number of shards to fill evenly. Shards stay empty
-            only if there are too few groups.
+        shard_count: Instead of `capacity`, the number of shards to fill evenly. The packed shards
+            are then levelled, so that one stays empty only if there are too few groups.
         group: What documents that stay together have in common. By default it is the text.
 
     Returns:
@@ -69,6 +70,8 @@ def assign_shards(
     if min(sum(counts.values()), shard_count or total // capacity) > _MAX_SHARDS:
         raise ValueError(f"that would make over {_MAX_SHARDS} shards; let them be larger")
     placements = best_fit_decreasing(counts, capacity or capacity_for(counts, shard_count))
+    if shard_count:
+        placements = level(placements, min(shard_count, sum(counts.values())))
     placed = lookup_join(items, _shard_of_groups(groups, placements), ["group"]).drop("group")
     return _numbered(write_and_reread(placed), ["shard"], "doc_id", "slot")
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketmart.llm import queries
-from marketmart.llm.best_fit import best_fit_decreasing, capacity_for
+from marketmart.llm.best_fit import best_fit_decreasing, capacity_for, level
 from marketmart.llm.sharding import assign_shards, write_shards
 from tests.compare import tuples
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_column
@@ -62,6 +62,25 @@ def test_the_capacity_found_fits_the_bins(sizes, n_bins):
     assert max(one_by_one(sizes, capacity_for(Counter(sizes), n_bins)), default=0) < n_bins
 
 
+@settings(deadline=None)
+@given(SIZES, st.integers(1, 9))
+def test_after_levelling_no_move_to_the_emptiest_bin_would_help(sizes, n_bins):
+    counts, bins = Counter(sizes), [[] for _ in range(n_bins)]
+    placements = level(best_fit_decreasing(counts, capacity_for(counts, n_bins)), n_bins)
+    for size, first, end, number in placements:
+        bins[number] += [size] * (end - first)
+    items = [(each.size, item) for each in placements for item in range(each.first, each.end)]
+    assert sorted(items) == sorted((size, n) for size in counts for n in range(counts[size]))
+    assert all(sum(own) - min(own) <= min(map(sum, bins)) for own in bins if own)
+
+
+@pytest.mark.parametrize("n_groups", [17, 201])
+def test_equal_groups_fill_all_shards_at_most_one_apart(spark, n_groups):
+    texts = {number: f"{number:03d}" for number in range(n_groups)}
+    loads = checked_loads(tuples(assign_shards(documents(spark, texts), shard_count=8)), texts)
+    assert len(loads) == 8 and max(loads) - min(loads) == 4
+
+
 def test_the_tree_stays_shallow_under_ordered_insertions():
     counts = dict.fromkeys([*range(1, 5_001), *range(15_000, 20_000)], 1)
     assert max(each.bin for each in best_fit_decreasing(counts, 20_000)) == 4_999
