@@ -1,6 +1,8 @@
 """Laying out an HTML tree as plain text, the way a browser's default style would show it."""
 
 import re
+import string
+import textwrap
 import unicodedata
 from collections.abc import Container, Generator, Iterable, Iterator
 from itertools import accumulate
@@ -22,13 +24,26 @@ _PREFORMATTED = tags("listing pre textarea xmp")
 _INDENTS = {"blockquote": 2, "dd": 2}
 
 _BLOCK_DISPLAYS = tags("block flex flow-root grid list-item table table-row")
+# Boxes that stand beside their neighbours without a blank in the source: controls and labels of
+# drawings, and the children of these containers.
+_SET_APART = tags("button input select text")
+_CONTAINER_DISPLAYS = tags("flex grid inline-flex inline-grid")
+
+# Inputs that show no text of their own, and the labels of buttons without a value.
+_TEXTLESS_INPUTS = tags("checkbox color file hidden image password radio range")
+_DEFAULT_LABELS = {"reset": "Reset", "submit": "Submit"}
+
+# The Roman numerals for the digits 0 to 9, in units, and the letters of each decimal place.
+_ROMAN_DIGITS = ["", "I", "II", "III", "IV", "V", "VI", "VII", "VIII", "IX"]
+_ROMAN_PLACES = ("M??", "CDM", "XLC", "IVX")
+
 _BLANKS = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 # Padding and spans are limited so that a hostile table cannot blow up. No text is ever cut.
 _CELL_GAP = 2
-_MAX_COLUMN_WIDTH = 80
 _MAX_PADDED_WIDTH = 400
+_LEAST_WRAP_WIDTH = 20
 _MAX_SPAN = 256
 # Inside so many list items, quotes and cells, indents stop growing and each cell gets its own line.
 _MAX_PADDED_BOXES = 200
@@ -44,18 +59,38 @@ class _Style(NamedTuple):
     preformatted: bool = False
     numbering: "_Numbering | None" = None
     n_boxes: int = 0
+    is_container: bool = False
 
 
 class _Numbering:
     """The markers of a list's items."""
 
     def __init__(self, element: Element):
-        self.ordered, self.next = element.tag == "ol", _integer(element, "start", 1)
+        self.kind = element.attributes.get("type", "1") if element.tag == "ol" else None
+        self.step = -1 if "reversed" in element.attributes else 1
+        first = sum(_is(child, {"li"}) for child in element.children) if self.step < 0 else 1
+        self.next = _integer(element, "start", first)
 
     def marker(self, item: Element) -> str:
         number = _integer(item, "value", self.next)
-        self.next = number + 1
-        return f"{number}. " if self.ordered else "- "
+        self.next = number + self.step
+        if self.kind is None:
+            return "- "
+        return f"{_numeral(number, item.attributes.get('type', self.kind))}. "
+
+
+def _numeral(number: int, kind: str) -> str:
+    """A number in letters for the kinds 'a' and 'A', Roman for 'i' and 'I', or else in digits."""
+    text = ""
+    if kind in ("a", "A"):
+        rest = number
+        while rest > 0:
+            rest, letter = divmod(rest - 1, len(string.ascii_uppercase))
+            text = string.ascii_uppercase[letter] + text
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for digit, letters in zip(f"{number:04d}", _ROMAN_PLACES):
+            text += _ROMAN_DIGITS[int(digit)].translate(str.maketrans("IVX", letters))
+    return (text.lower() if kind.islower() else text) or str(number)
 
 
 class _Flow:
@@ -65,8 +100,9 @@ class _Flow:
         self._parts: list[str] = []
         self._breaks, self._space = 0, False
 
-    def separate(self, breaks: int) -> None:
+    def separate(self, breaks: int, space: bool = False) -> None:
         self._breaks = max(self._breaks, breaks)
+        self._space |= space
 
     def break_line(self) -> None:
         self._breaks += 1
@@ -127,7 +163,7 @@ def _style_of(element: Element, inherited: _Style) -> _Style | None:
     closed = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
     if tag in _UNSEEN or declared.get("display", "none" if closed else "") == "none":
         return None
-    visible, preformatted, numbering, n_boxes = inherited
+    visible, preformatted, numbering, n_boxes, _ = inherited
     if declared.get("visibility") in ("visible", "hidden", "collapse"):
         visible = declared["visibility"] == "visible"
     if "white-space" in declared:
@@ -135,12 +171,13 @@ def _style_of(element: Element, inherited: _Style) -> _Style | None:
     elif tag in _PREFORMATTED:
         preformatted = True
     numbering = _Numbering(element) if tag in _LISTS else numbering
-    return _Style(visible, preformatted, numbering, n_boxes)
+    is_container = declared.get("display") in _CONTAINER_DISPLAYS
+    return _Style(visible, preformatted, numbering, n_boxes, is_container)
 
 
 def _breaks_around(element: Element, inherited: _Style) -> int:
     tag, display = element.tag, declared_style(element).get("display", "")
-    if display.startswith("inline"):
+    if display.startswith(("inline", "table-cell")):
         return 0
     if tag in _PARAGRAPHS or (tag in _LISTS and not inherited.numbering):
         return 2
@@ -155,8 +192,12 @@ def _lay_out(node: Element, inherited: _Style, flow: _Flow) -> _Layout:
         children = [child for child in children if _is(child, {"summary"})][:1]
     elif tag in _PREFORMATTED and children and isinstance(children[0], str):
         children = [children[0].removeprefix("\n"), *children[1:]]
+    elif tag == "input":
+        children = [_label(node.attributes)]
+    is_cell = declared_style(node).get("display") == "table-cell"
+    is_apart = inherited.is_container or is_cell or tag in _SET_APART
 
-    flow.separate(breaks)
+    flow.separate(breaks, is_apart)
     if tag == "br":
         flow.break_line()
     elif tag == "table" and style.n_boxes < _MAX_PADDED_BOXES:
@@ -173,7 +214,15 @@ def _lay_out(node: Element, inherited: _Style, flow: _Flow) -> _Layout:
             yield _lay_out_all([marker.lstrip(), *children], style, flow)
     else:
         yield _lay_out_all(children, style, flow)
-    flow.separate(breaks)
+    flow.separate(breaks, is_apart)
+
+
+def _label(attributes: dict[str, str]) -> str:
+    """The text that an input shows."""
+    kind = attributes.get("type", "").lower()
+    if kind in _TEXTLESS_INPUTS:
+        return ""
+    return attributes.get("value", _DEFAULT_LABELS.get(kind)) or attributes.get("placeholder", "")
 
 
 class _Cell(NamedTuple):
@@ -214,14 +263,38 @@ def _lay_out_table(table: Element, style: _Style, flow: _Flow) -> _Layout:
     flow.literal("\n".join(_aligned(rows)))
 
 
-def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
-    """The lines of a table, with the cells of a column starting at the same place."""
-    cells = sorted((cell for row in rows for cell in row), key=lambda cell: cell.span)
-    widths = [0] * max((cell.column + cell.span for cell in cells), default=0)
-    for column, span, lines in cells:
-        needed = min(max(map(_width, lines)), _MAX_COLUMN_WIDTH) + _CELL_GAP
+def _column_starts(rows: list[list[_Cell]]) -> list[int]:
+    """Where each column begins. A row's last cell may run over, so it needs only a gap."""
+    widths = [0] * max((row[-1].column + 1 for row in rows if row), default=0)
+    for row in filter(None, rows):
+        widths[row[-1].column] = _CELL_GAP
+    for column, span, lines in sorted((c for row in rows for c in row[:-1]), key=lambda c: c.span):
+        needed = max(map(_width, lines)) + _CELL_GAP
         widths[column + span - 1] += max(0, needed - sum(widths[column : column + span]))
-    starts = [min(start, _MAX_PADDED_WIDTH) for start in accumulate(widths, initial=0)]
+    return list(accumulate(widths[:-1], initial=0))
+
+
+def _wrapped(rows: list[list[_Cell]]) -> list[list[_Cell]]:
+    """The rows with their long lines wrapped at an even share of the padded width."""
+    n_columns = len({cell.column for row in rows for cell in row})
+    width = max(_MAX_PADDED_WIDTH // n_columns - _CELL_GAP, _LEAST_WRAP_WIDTH)
+    wrapper = textwrap.TextWrapper(width, break_long_words=False, break_on_hyphens=False)
+
+    def wrap(cell: _Cell) -> _Cell:
+        parts = (wrapper.wrap(line) if len(line) > width else [line] for line in cell.lines)
+        return cell._replace(lines=[line for part in parts for line in part or [""]])
+
+    return [[*map(wrap, row[:-1]), *row[-1:]] for row in rows]
+
+
+def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
+    """The lines of a table, with the cells of a column starting at the same place.
+
+    Columns widen to fit their cells. Only in a table that would get too wide are these wrapped.
+    """
+    if (starts := _column_starts(rows))[-1] > _MAX_PADDED_WIDTH:
+        starts = _column_starts(rows := _wrapped(rows))
+    starts = [min(start, _MAX_PADDED_WIDTH) for start in starts]
     for row in filter(None, rows):
         height = max(len(cell.lines) for cell in row)
         lines, reached = [""] * height, [0] * height

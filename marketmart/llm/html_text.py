@@ -25,7 +25,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Nothing is shuffled. Each row is rendered by itself, so repeated rows repeat and a null id or
     url stays null. Null or empty html gives an empty text, a page without a title a null `title`,
-    and long pages are rendered whole. Other columns are ignored.
+    and long pages are rendered whole. Other columns are ignored, and an empty table gives no rows.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", valid_text("html").alias("text"))
     return map_batches(rows, _extract, "page_id long, url string, title string, text string")

@@ -26,10 +26,14 @@ _VOID = tags("area base br col embed hr img input link meta param source track w
 _RAW_TEXT = tags("iframe noembed noframes noscript script style xmp")
 _ESCAPABLE_TEXT = tags("textarea title")
 _FOREIGN = tags("math svg")
+_FORMATTING = tags("a b big code em font i nobr s small strike strong tt u")
 _WRAPPERS = tags("body colgroup head html")
 _SCOPE = CELLS | tags("applet button caption marquee object table template")
 _TABLE_SCOPE = tags("table template")
 _LIST_SCOPE = _SCOPE | tags("dl menu ol ul")
+_NOT_FORMATTED = BLOCKS | _TABLE_PARTS | _RAW_TEXT | _ESCAPABLE_TEXT
+# Of the formatting elements with one tag, this many wait to be reopened, as in the standard.
+_REOPENED_PER_TAG = 3
 
 # What a start tag ends: any open element of the first set that no element of the second one hides.
 _ENDS = {
@@ -87,22 +91,29 @@ def _decode(text: str) -> str:
 
 def _attributes(text: str) -> dict[str, str]:
     """A tag's attributes by lower-case name. Of repeated ones the first counts."""
-    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(text))}
+    found = reversed(_ATTRIBUTE.findall(text))
+    return {name.lower(): _decode("".join(value)) for name, *value in found}
 
 
 class _Builder:
     """The stack of open elements, indexed by tag so that no search has to walk down it.
 
     Each open element has a rank, which rises with its depth and stays when one below is removed.
+    A formatting element that another one's end closes goes on in the text that follows, up to its
+    own end tag or that of its cell. Only those with attributes can matter, and are reopened.
     """
 
     def __init__(self):
         self.open = [Element("html")]
         self._ranks = [0]
         self._ranks_by_tag: dict[str, list[int]] = {}
+        # Per open cell or other scope, the interrupted formatting elements, outermost first.
+        self._interrupted: list[list[Element]] = [[]]
 
     def text(self, text: str) -> None:
         if text:
+            if self._interrupted[-1] and not text.isspace():
+                self._reopen()
             self.open[-1].children.append(text)
 
     def name_root(self, attributes: str) -> None:
@@ -120,18 +131,22 @@ class _Builder:
             self._close_from(depth)
         if tag in BLOCKS and (depth := self._find({"p"}, _SCOPE)):
             self._close_from(depth)
+        if tag == "a":
+            self._forget(tag)
+        if self._interrupted[-1] and tag not in _NOT_FORMATTED:
+            self._reopen()
 
         element = Element(tag, _attributes(attributes))
         self.open[-1].children.append(element)
         closes_itself = attributes.endswith("/") and (tag in _FOREIGN or self._find(_FOREIGN, ()))
         if tag in _VOID or closes_itself:
             return False
-        self.open.append(element)
-        self._ranks.append(self._ranks[-1] + 1)
-        self._ranks_by_tag.setdefault(tag, []).append(self._ranks[-1])
+        self._push(element)
         return True
 
     def end(self, tag: str) -> None:
+        if self._forget(tag):
+            return
         in_table = tag in _TABLE_PARTS or tag == "table"
         limits = _TABLE_SCOPE if in_table else _LIST_SCOPE if tag == "li" else _SCOPE
         ended = HEADINGS if tag in HEADINGS else {tag}
@@ -159,6 +174,31 @@ class _Builder:
             self.start("tbody")
         return True
 
+    def _push(self, element: Element) -> None:
+        self.open.append(element)
+        self._ranks.append(self._ranks[-1] + 1)
+        self._ranks_by_tag.setdefault(element.tag, []).append(self._ranks[-1])
+        if element.tag in _SCOPE:
+            self._interrupted.append([])
+
+    def _reopen(self) -> None:
+        if self.open[-1].tag in _RAW_TEXT or self.open[-1].tag in _ESCAPABLE_TEXT:
+            return
+        for element in self._interrupted[-1]:
+            again = Element(element.tag, dict(element.attributes))
+            self.open[-1].children.append(again)
+            self._push(again)
+        self._interrupted[-1].clear()
+
+    def _forget(self, tag: str) -> bool:
+        """End the innermost interrupted element with a tag, and tell whether there was one."""
+        waiting = self._interrupted[-1]
+        for place in reversed(range(len(waiting))):
+            if waiting[place].tag == tag:
+                del waiting[place]
+                return True
+        return False
+
     def _close(self, depth: int) -> None:
         """Close one element, which has to be the innermost with its tag."""
         tag = self.open.pop(depth).tag
@@ -167,7 +207,12 @@ class _Builder:
             del self._ranks_by_tag[tag]
 
     def _close_from(self, depth: int) -> None:
+        """Close an element, interrupting the formatting that is still open inside it."""
         while len(self.open) > depth:
+            inner, waiting = self.open[-1], self._interrupted[-1]
+            if inner.attributes and inner.tag in _FORMATTING and len(self.open) > depth + 1:
+                if sum(each.tag == inner.tag for each in waiting) < _REOPENED_PER_TAG:
+                    waiting.insert(0, inner)
             self._close(-1)
 
     def _find(self, wanted: Collection[str], limits: Collection[str]) -> int | None:

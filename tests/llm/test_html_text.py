@@ -71,6 +71,29 @@ CASES = {
     ),
     "attributes": ("<a title='1 > 0' data-x=\"hidden\" aria-hidden=true>a</a>", "a"),
     "self-closing": ("<svg><title/><path/></svg>a<div hidden/>x", "a"),
+    "flex and grid items": (
+        "<style>nav {display: flex}</style><nav><a>Home</a><a>Ab<b>out</b></a></nav>"
+        "<div style='display:grid'>Price<span>42</span></div>",
+        "Home About\nPrice 42",
+    ),
+    "cells by style": ("<i style=display:table-cell>a</i><p style=display:table-cell>b", "a b"),
+    "controls": (
+        "<button>Save</button><button>Cancel</button><input type=submit value='Go &amp; see'>"
+        "<input type=RESET><input type=hidden value=x><input placeholder=Name>",
+        "Save Cancel Go & see Reset Name",
+    ),
+    "labels of a drawing": ("<svg><text>Jan</text><text>F<tspan>eb</text></svg>", "Jan Feb"),
+    "list markers": (
+        "<ol reversed><li>a<li>b</ol><ol type=a start=26><li>c<li>d<li value=0>e</ol>"
+        "<ol type=I start=1994><li>f<li type=i value=9>g</ol>",
+        "2. a\n1. b\n\nz. c\naa. d\n0. e\n\nMCMXCIV. f\nix. g",
+    ),
+    "formatting outlives an implied end": (
+        "<p>a<b hidden>x<p>y<style>i {}</style></b>b<table><td><i hidden>z<td>c</table>"
+        "<p><a hidden>x<p><a>d",
+        "a\n\nb\n\nc\n\nd",
+    ),
+    "a long cell": (f"<table><td>{'x' * 89}<td>a<tr><td>y<td>b", f"{'x' * 89}  a\ny{' ' * 90}b"),
     "cut off": ("<p>a <a href='b", "a"),
 }
 
@@ -116,6 +139,61 @@ def test_style_sheets_decide_what_is_seen(case):
     assert render(parse_html(f"{STYLED}<style>{sheet}</style>")).split() == expected.split()
 
 
+def test_cells_too_long_for_a_line_are_wrapped_inside_their_column():
+    page = f"<table><td>{'word ' * 300}<td>a<td>b<tr><td>y<td>{'other ' * 200}<td>c"
+    lines = render(parse_html(page)).split("\n")
+    starts = [{found.start() for found in re.finditer("^[^ ]|(?<=  )[^ ]", n)} for n in lines]
+    assert len(set().union(*starts)) == 3 and max(map(len, lines)) <= 400
+    assert len(" ".join(lines).split()) == 504
+
+
+# Per kind of element in a generated tree: its opening tag and what sets it off from its neighbours.
+KINDS = {
+    "span": "",
+    "div": "\1",
+    "figure": "\2",
+    "div hidden": "",
+    "span style=display:block": "\1",
+    "div style=display:inline": "",
+    "div style=display:flex": "\1",
+    "span style=display:table-cell": " ",
+    "span style=visibility:hidden": "",
+    "span style=visibility:visible": "",
+}
+TREES = st.recursive(
+    st.sampled_from(["a", " b", "c \n d ", " "]),
+    lambda inner: st.tuples(st.sampled_from(list(KINDS)), st.lists(inner, max_size=4)),
+)
+
+
+def source_of(node) -> str:
+    if isinstance(node, str):
+        return node
+    return f"<{node[0]}>{''.join(map(source_of, node[1]))}</{node[0].split()[0]}>"
+
+
+def marked_text(node, visible: bool = True) -> str:
+    """A tree's text, with the control characters 1 and 2 wherever that many breaks are due."""
+    if isinstance(node, str):
+        return node if visible else " "
+    kind, children = node
+    visible = kind.endswith("visible") if "visibility" in kind else visible
+    gap = " " * kind.endswith("flex")
+    gaps = [gap * (not isinstance(child, str) and child[0] != "div hidden") for child in children]
+    inside = "".join(own + marked_text(child, visible) + own for own, child in zip(gaps, children))
+    return "" if kind == "div hidden" else KINDS[kind] + inside + KINDS[kind]
+
+
+@settings(deadline=None, max_examples=500)
+@given(TREES)
+def test_generated_trees_match_a_renderer_by_string_rewriting(tree):
+    def widest(gap: re.Match) -> str:
+        return "\n\n" if "\2" in gap[0] else "\n" if "\1" in gap[0] else " "
+
+    expected = re.sub("[ \n\1\2]+", widest, marked_text(tree)).strip()
+    assert render(parse_html(source_of(tree))) == expected
+
+
 def test_inline_styles_beat_sheets_and_inactive_sheets_do_nothing():
     sheets = (
         "<style>b {display: none} i {display: none !important}</style>"
