@@ -30,8 +30,8 @@ def near_duplicate_groups(
     Equal fingerprints are merged first, so a group of copies is one point however large it is.
 
     A null or blank text has fingerprint 0 and is linked like any other. Long texts count in full.
-    Rows without an id are left out, rows that share one count once (see `one_row_per_id`), and
-    other columns are ignored.
+    Rows without an id are left out, rows that share one count once (see `one_row_per_id`), other
+    columns are ignored, and an empty table gives no rows.
 
     Returns:
         Per document: `doc_id`, `fingerprint` (its 64 bits as a long) and `component_id`, the

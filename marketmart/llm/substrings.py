@@ -39,12 +39,13 @@ def remove_repeated_substrings(documents: DataFrame, window: int = 20) -> DataFr
     """Remove each word covered by `window` consecutive words that also start earlier.
 
     Earlier means in a document with a smaller `doc_id`, or further left in the same one. Windows
-    are judged on the input and compared by 128 bits of hashes. A removed word takes the white space
+    are judged on the input and compared by 64-bit hashes. A removed word takes the white space
     after it along; the rest of a text stays as it is.
 
     A null text counts as empty, and a text shorter than a window stays whole. Long texts are never
     cut short: a task needs memory in proportion to its longest one. Rows without an id are left
-    out, rows that share one count once (see `one_row_per_id`), and other columns are ignored.
+    out, rows that share one count once (see `one_row_per_id`), other columns are ignored, and an
+    empty table gives no rows.
 
     Returns:
         Per document: `doc_id`, the remaining `text`, `n_words` before the cut, `n_removed`, and

@@ -42,8 +42,8 @@ def count_section_tokens(
     """Attribute every token of every document to exactly one of its sections, or to none.
 
     Nothing is shuffled. Each input row is counted by itself, whatever its `doc_id`, so repeated
-    rows repeat. A null text counts as empty, long texts are encoded whole, and other columns are
-    ignored.
+    rows repeat. A null text counts as empty, long texts are encoded whole, other columns are
+    ignored, and an empty table gives no rows.
 
     Args:
         sections: A Python regular expression whose matches are the sections, named after the group

@@ -58,7 +58,7 @@ def write_archives(
 
     Null html is an empty payload. A null url is written as `urn:page:<id>`, and white space and
     control characters in a url as `%20`. Rows without an id are left out, rows that share one count
-    once (see `one_row_per_id`), and other columns are ignored.
+    once (see `one_row_per_id`), other columns are ignored, and an empty table gives no records.
     """
     pages = one_row_per_id(pages.select("page_id", "url", "html"), "page_id", "html")
     url = F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")
