@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder with the `labels` and
 `benchmark` tables. All but the last return the columns that they were given. In every stage, rows
-without a `doc_id` are left out, rows that share one count once, a null text counts as empty, and
-an empty table gives an empty table.
+without a `doc_id` are left out, rows that share one count once, a null text counts as empty, a
+text of any length is processed whole, and an empty table gives an empty table.
 """
 
 import argparse
@@ -12,11 +12,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.llm.corpus import WORD, read_table
+from marketmart.llm.corpus import BLANKS, WORD, read_table
 from marketmart.llm.decontamination import drop_contaminated
 from marketmart.llm.line_templates import remove_template_lines
 from marketmart.llm.packing import assemble_sequences, pack_documents
-from marketmart.llm.quality import drop_low_quality
+from marketmart.llm.quality import MIN_WORDS, drop_low_quality
 from marketmart.llm.simhash import drop_near_duplicates
 from marketmart.llm.stages import run_stages
 from marketmart.runtime import build_session, new_work_folder
@@ -28,8 +28,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines with recurring templates and recount `n_chars`. Texts left wordless go."""
-    cleaned = remove_template_lines(docs).where(F.col("text").rlike(WORD))
+    """Remove lines with recurring templates and recount `n_chars`. Texts left too short go."""
+    has_enough_words = F.col("text").rlike(rf"\A(?:[{BLANKS}]*+(?>{WORD})){{{MIN_WORDS}}}")
+    cleaned = remove_template_lines(docs).where(has_enough_words)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
