@@ -40,9 +40,9 @@ def test_planted_cases_go_and_clean_documents_are_packed(spark, tmp_path):
     assert decoded == dict(enumerate(clean))
 
 
-def test_line_dedup_recounts_characters(spark):
+def test_line_dedup_recounts_characters_and_drops_remnants(spark):
     rng = random.Random(1)
-    texts = [f"Home | About us\n{prose(rng, 9)}" for _ in range(5)]
+    texts = [f"Home | About us\n{prose(rng, n_words)}" for n_words in (90, 70, 51, 50, 49, 2)]
     rows = documents(spark, texts).withColumn("n_chars", F.lit(None).cast("long"))
     found = sorted(tuples(corpus_pipeline.line_dedup(spark, rows, "unused")))
-    assert found == [(doc_id, text[16:], len(text) - 16) for doc_id, text in enumerate(texts)]
+    assert found == [(doc_id, text[16:], len(text) - 16) for doc_id, text in enumerate(texts[:4])]
