@@ -10,7 +10,7 @@ linear in the tokens however large a leaf is.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.operators.joins import lookup_join, screened
+from marketmart.operators.joins import lookup_join
 from marketmart.runtime import write_and_reread
 
 # A line goes down to this many nodes, because its rarest keys may be values that recur themselves.
@@ -84,11 +84,14 @@ def _templates(members: DataFrame, counts: DataFrame) -> DataFrame:
 
 def _descend(shapes: DataFrame, frequent: DataFrame, least: int) -> DataFrame:
     """The lines with enough frequent keys, in the `node` of each rarest one of `least` lines."""
-    keys = shapes.select("shape", "n_fixed", F.posexplode("keys").alias("place", "key"))
+    # Most leaves hold unrelated lines, and have too few frequent keys even all together.
+    per_leaf = frequent.groupBy(F.col("node").alias("leaf")).agg(F.count("*").alias("n_keys"))
+    hopeful = lookup_join(shapes, write_and_reread(per_leaf), ["leaf"]).where("n_keys >= n_fixed")
+    keys = hopeful.select("shape", "n_fixed", F.posexplode("keys").alias("place", "key"))
     entry = F.when(F.col("count") >= least, F.struct("count", "place", "key"))
     rarest = F.slice(F.sort_array(F.collect_list(entry))["key"], 1, _BRANCHES)
     nodes = write_and_reread(
-        lookup_join(screened(keys, frequent, ["key"]), frequent.select("key", "count"), ["key"])
+        lookup_join(keys, frequent.select("key", "count"), ["key"])
         .groupBy("shape", "n_fixed")
         .agg(rarest.alias("nodes"), F.count("*").alias("n_frequent"))
         .where("n_frequent >= n_fixed")
