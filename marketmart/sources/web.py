@@ -13,7 +13,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from functools import partial
 from itertools import islice
 
@@ -82,7 +82,9 @@ def fetch(requests: DataFrame, services: Sequence[Service], get: Transport = htt
 
     A search that names a `page` is followed to its end, with a response per page. If a page fails,
     that failure is its only response: loading the newer pages alone would move the next run's
-    start past the older ones. Requests for a feed that none of the services serves are left out.
+    start past the older ones. Where the provider refuses to page any deeper, the two halves of the
+    search's days are asked for instead; of a single day, the pages served land with the refusal.
+    Requests for a feed that none of the services serves are left out.
     """
     lanes, choices = [], []
     for service in services:
@@ -152,7 +154,8 @@ def _all_pages(send: Callable[[str], dict], query: str) -> list[dict]:
     while "page" in parameters:
         articles = _articles(pages[-1])
         if articles is None:
-            return pages[-1:]
+            is_too_deep = len(pages) > 1 and _is_refusal(pages[-1])
+            return (_in_halves(send, parameters) or pages) if is_too_deep else pages[-1:]
         if len(articles) < int(parameters["pageSize"]):
             break
         following = send(urllib.parse.urlencode({**parameters, "page": len(pages) + 1}))
@@ -163,6 +166,24 @@ def _all_pages(send: Callable[[str], dict], query: str) -> list[dict]:
     return pages
 
 
+def _in_halves(send: Callable[[str], dict], parameters: Mapping[str, str]) -> list[dict]:
+    """`_all_pages` for each half of a search's days; none if it has only one day."""
+    first, last = (date.fromisoformat(parameters[name]) for name in ("from", "to"))
+    middle, pages = first + (last - first) // 2, []
+    for start, end in ((first, middle), (middle + timedelta(1), last)) if first < last else ():
+        half = _all_pages(send, urllib.parse.urlencode({**parameters, "from": start, "to": end}))
+        if _articles(half[0]) is None:
+            return half
+        pages += half
+    return pages
+
+
+def _is_refusal(response: dict) -> bool:
+    """Whether a failure is the provider's decision, which asking again would not change."""
+    status = response["http_status"]
+    return status in range(400, 500) and status != http.HTTPStatus.TOO_MANY_REQUESTS
+
+
 def _articles(response: dict) -> list | None:
     """The articles of a search response, or None if the search failed."""
     try:
