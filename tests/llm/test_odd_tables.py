@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import STAGES
 from marketmart.llm import warc
 from marketmart.llm.decontamination import flag_contaminated
+from marketmart.llm.fingerprints import fingerprint_documents
 from marketmart.llm.html_text import extract_text
 from marketmart.llm.line_templates import remove_template_lines
 from marketmart.llm.packing import pack_documents
@@ -61,6 +62,7 @@ BY_ID = {
     "leaks": lambda rows: flag_contaminated(rows, benchmark(rows.sparkSession, TEXTS[:9])),
     "archives": archived,
     "packing": pack_documents,
+    "fingerprints": fingerprint_documents,
 }
 BY_ROW = {"tokens": count_section_tokens, "html": lambda rows: extract_text(as_pages(rows))}
 
