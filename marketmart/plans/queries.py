@@ -211,7 +211,7 @@ def _load_news(spark: SparkSession, location: str, *, dedupe: bool) -> DataFrame
         steps = (partial(loads.load_securities, draft), partial(loads.assess, draft, NEWS))
         _, assessed = in_parallel(spark, steps)
         added = loads.load_assessed(draft, NEWS, assessed, dedupe=dedupe).added.rows
-    return _coded_facts(warehouse, added, NEWS).select(
+    return with_member_codes(added, draft.read(NEWS.dimension), NEWS).select(
         F.col(NEWS.code).alias("symbol"),
         "url",
         "date_key",

@@ -6,7 +6,7 @@ import pytest
 
 from marketmart.cli import main
 from marketmart.ingest.queries import failed_requests
-from marketmart.schema import API_RESPONSES, RESPONSE_LOG, WATCHLIST
+from marketmart.schema import API_RESPONSES, FACT_PRICES, RESPONSE_LOG, WATCHLIST
 from marketmart.sources.warehouse import Warehouse
 from tests.builders import price_body, response, write_file
 from tests.compare import tuples
@@ -30,6 +30,8 @@ def test_a_day_at_the_command_line(spark, tmp_path, capsys):
     assert tuples(spark.read.parquet(output), "symbol", "close_price") == [("A", 11)]
     assert main(["snapshot", root]) == 0
     assert "/published/snapshot_records/" in capsys.readouterr().out
+    assert main(["retract", "1", root]) == 0
+    assert Warehouse(spark, root).read(FACT_PRICES).isEmpty()
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
