@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from marketmart.llm.arrays import text_chunks
 from marketmart.llm.corpus import map_batches, one_row_per_id, search_tiles, valid_text
-from marketmart.llm.posting_blocks import TERM, BlockSearch, blocked_lists, invert
+from marketmart.llm.posting_blocks import TERM, BlockSearch, blocked_lists, invert, split_terms
 from marketmart.operators.joins import lookup_join, screened
 from marketmart.operators.ranking import top_per_group
 from marketmart.runtime import Totals, write_and_reread
 
+_CHUNK_BYTES = 1 << 20
+
 # A segment has a row per term, and one without a term that lists its documents.
 _LIST = {
     "term": "binary",
@@ -77,12 +79,11 @@ def build_index(documents: DataFrame, indexing: Indexing = Indexing()) -> DataFr
     ignored, and an empty table gives an empty index.
     """
     chosen = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text"))
-    texts = chosen.select("doc_id", valid_text())
-    lengths = texts.select(F.regexp_count("text", F.lit(TERM)).alias("length"))
+    texts = chosen.select("doc_id", valid_text().cast("binary").alias("text"))
+    lengths = map_batches(texts, _lengths, "length long")
     n_documents, n_terms = lengths.agg(F.count_if(F.col("length") > 0), F.sum("length")).first()
     build = partial(_segments, indexing=indexing, n_documents=n_documents, n_terms=n_terms)
-    schema = ", ".join(map(" ".join, _INDEX.items()))
-    return map_batches(texts.withColumn("text", F.col("text").cast("binary")), build, schema)
+    return map_batches(texts, build, ", ".join(map(" ".join, _INDEX.items())))
 
 
 def search(
@@ -127,6 +128,11 @@ def search(
     return best.select("item_id", F.col("place").alias("rank"), "doc_id", "score")
 
 
+def _lengths(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
+        yield {"length": split_terms(chunk["text"].to_pylist())[1]}
+
+
 def _segments(
     batches: Iterable[pa.RecordBatch], indexing: Indexing, n_documents: int, n_terms: int
 ) -> Iterator[dict]:

@@ -49,12 +49,18 @@ class Postings(NamedTuple):
     lengths: np.ndarray
 
 
-def invert(texts: list[bytes]) -> Postings:
-    """The posting lists of UTF-8 texts, with A-Z lower-cased."""
+def split_terms(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The terms of UTF-8 texts in their order, with A-Z lower-cased, and their number per text."""
     data = np.frombuffer(b"\0".join([b"", *texts, b""]).translate(_SPELLING), np.uint8)
     starts, ends = np.flatnonzero(np.diff(data != 0)).reshape(-1, 2).T
-    found = _binary(data[data != 0], offsets_of(ends - starts)).dictionary_encode()
     lengths = np.diff(np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts])))
+    return _binary(data[data != 0], offsets_of(ends - starts)), lengths
+
+
+def invert(texts: list[bytes]) -> Postings:
+    """The posting lists of the texts' `split_terms`."""
+    spelled, lengths = split_terms(texts)
+    found = spelled.dictionary_encode()
     pairs = found.indices.to_numpy().astype(np.int64) * len(texts)
     pairs, counts = np.unique(pairs + np.repeat(np.arange(len(texts)), lengths), return_counts=True)
     sizes = np.bincount(pairs // len(texts))
