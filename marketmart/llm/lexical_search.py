@@ -4,27 +4,37 @@ The index is an ordinary table that does not depend on any query: write it once
 often as needed. It is cut into segments of documents, each built where its texts lie, so no text is
 shuffled and even a term of every document has only short lists. A search fetches the lists of its
 terms, meets each segment with each block of queries, and merges the segments' best hits.
+
+Segments are searched in waves of growing size. A query's k-th score from the earlier waves is the
+floor for the next one, so the larger the corpus, the more of its blocks are skipped.
 """
 
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.llm.arrays import text_chunks
 from marketmart.llm.corpus import map_batches, one_row_per_id, search_tiles, valid_text
 from marketmart.llm.posting_blocks import TERM, BlockSearch, blocked_lists, invert, split_terms
+from marketmart.operators.frames import literal_frame
 from marketmart.operators.joins import lookup_join, screened
 from marketmart.operators.ranking import top_per_group
 from marketmart.runtime import Totals, write_and_reread
 
 _CHUNK_BYTES = 1 << 20
 
+# The shares of the segments after which a wave ends, if that makes a segment at least.
+_WAVE_ENDS = [16**-power for power in (4, 3, 2, 1)]
+
+_RANKING = {"item_id": "long", "rank": "int", "doc_id": "long", "score": "long"}
+
 # A segment has a row per term, and one without a term that lists its documents.
 _LIST = {
     "term": "binary",
@@ -111,21 +121,41 @@ def search(
     n_blocks = size["count"] // block_terms + 1
     weighted = weighted.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)))
 
-    entries = F.collect_list(F.struct("item_id", "term", "weight")).alias("entries")
-    blocks = write_and_reread(weighted.groupBy("block").agg(entries))
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1)))
-    tiles = lookup_join(headers.withColumn("block", every_block), blocks, ["block"])
+    tiles = headers.withColumn("block", every_block)
     askers = write_and_reread(weighted.groupBy("term").agg(F.collect_set("block").alias("block")))
     asked = lookup_join(screened(lists, askers, ["term"]), askers, ["term"])
-    hits = search_tiles(
-        tiles,
-        asked.withColumn("block", F.explode("block")),
-        ["block", "segment"],
-        partial(_hits, k=k),
-        ["item_id", "doc_id", "score"],
-    )
-    best = top_per_group(hits, ["item_id"], [F.desc("score"), "doc_id"], k)
-    return best.select("item_id", F.col("place").alias("rank"), "doc_id", "score")
+    ranking = literal_frame(index.sparkSession, _RANKING)
+    for in_wave in _waves(headers):
+        hits = search_tiles(
+            lookup_join(tiles.where(in_wave), _query_blocks(weighted, ranking, k), ["block"]),
+            asked.where(in_wave).withColumn("block", F.explode("block")),
+            ["block", "segment"],
+            partial(_hits, k=k),
+            ["item_id", "doc_id", "score"],
+        )
+        so_far = hits.unionByName(ranking.drop("rank"))
+        best = top_per_group(so_far, ["item_id"], [F.desc("score"), "doc_id"], k)
+        ranking = write_and_reread(best.withColumnRenamed("place", "rank").select(*_RANKING))
+    return ranking
+
+
+def _waves(headers: DataFrame) -> list[Column]:
+    """Conditions of which every segment meets one. They are ranges, so they prune the index."""
+    segment = F.col("segment")
+    quantiles = F.percentile_approx(segment, _WAVE_ENDS, round(2 / _WAVE_ENDS[0]))
+    count, found = headers.agg(F.count("*"), quantiles).first()
+    ends = sorted({end for share, end in zip(_WAVE_ENDS, found or ()) if share * count >= 1})
+    reached = [F.lit(False), *(segment <= end for end in ends), F.lit(True)]
+    return [~before & now for before, now in pairwise(reached)]
+
+
+def _query_blocks(weighted: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
+    """Per block, the `entries` of its queries' terms, with the score that a new hit must reach."""
+    last = ranking.where(F.col("rank") == k).select("item_id", "score")
+    entry = F.struct("item_id", F.coalesce("score", F.lit(1)).alias("floor"), "term", "weight")
+    floored = weighted.join(last, "item_id", "left")
+    return write_and_reread(floored.groupBy("block").agg(F.collect_list(entry).alias("entries")))
 
 
 def _lengths(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -174,10 +204,10 @@ def _weighted_terms(queries: DataFrame, headers: DataFrame, lists: DataFrame) ->
 
 def _hits(tile: pa.Table, lists: pa.Table, k: int) -> Iterator[tuple[int, int, int]]:
     segment = BlockSearch(lists, *(tile[name][0].values.to_numpy() for name in _HEADER))
-    queries: dict[int, dict[bytes, int]] = {}
+    queries: dict[tuple[int, int], dict[bytes, int]] = {}
     entries = (column.to_pylist() for column in tile["entries"][0].values.flatten())
-    for item_id, term, weight in zip(*entries):
-        queries.setdefault(item_id, {})[term] = weight
-    for item_id, query in queries.items():
-        for doc_id, score in zip(*segment.best(query, k)):
+    for item_id, floor, term, weight in zip(*entries):
+        queries.setdefault((item_id, floor), {})[term] = weight
+    for (item_id, floor), query in queries.items():
+        for doc_id, score in zip(*segment.best(query, k, floor)):
             yield item_id, doc_id, score

@@ -141,18 +141,22 @@ class BlockSearch:
         self._vector_lists = np.repeat(np.arange(len(sizes)), sizes)[by_doc]
         self._vector_impacts = impacts(flat("counts"), damping[self._docs])[by_doc]
 
-    def best(self, query: dict[bytes, int], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best `k` documents above 0, for positive weights by term.
+    def best(
+        self, query: dict[bytes, int], k: int, floor: int = 1
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best `k` documents that reach `floor`, for weights by term.
 
-        A list's blocks are opened by falling bound, in growing portions, until the bounds fall
-        short of the `k`-th score so far.
+        The floor and the weights are positive. A list's blocks are opened by falling bound, in
+        growing portions, until the bounds fall short of the floor or of the `k`-th score so far.
         """
         weights = np.zeros(len(self._ranks), np.int64)
         for term in query.keys() & self._numbers.keys():
             weights[self._numbers[term]] = query[term]
         ids, scores = np.zeros((2, 0), np.int64)
-        floor, is_scored = 1, np.zeros(len(self._doc_ids), bool)
-        for number, bounds in self._bounds(weights):
+        is_scored = np.zeros(len(self._doc_ids), bool)
+        for number, bounds, ceiling in self._bounds(weights):
+            if ceiling < floor:
+                break
             waiting, portion = np.argsort(-bounds), _FIRST_PORTION
             while len(waiting := waiting[bounds[waiting] >= floor]):
                 blocks = self._first_blocks[number] + waiting[:portion]
@@ -162,13 +166,16 @@ class BlockSearch:
                 is_scored[docs] = True
                 ids = np.concatenate([ids, self._doc_ids[docs]])
                 scores = np.concatenate([scores, self._scores(docs, weights)])
-                best = np.lexsort((ids, -scores))[: min(k, np.count_nonzero(scores))]
+                best = np.lexsort((ids, -scores))[: min(k, np.count_nonzero(scores >= floor))]
                 ids, scores = ids[best], scores[best]
                 floor = scores[-1] if len(scores) == k else floor
         return ids, scores
 
-    def _bounds(self, weights: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Per list of a query, rarest first: what a document first met in each block can score."""
+    def _bounds(self, weights: np.ndarray) -> Iterator[tuple[int, np.ndarray, int]]:
+        """Per list of a query, rarest first: what a document first met in each block can score.
+
+        With each comes a ceiling on the bounds of its blocks and of those of all later lists.
+        """
         rare_first = np.flatnonzero(weights)
         rare_first = rare_first[np.argsort(-self._ranks[rare_first])]
         minus_ranks, weights = -self._ranks[rare_first], weights[rare_first]
@@ -180,7 +187,7 @@ class BlockSearch:
             covered = minus_ranks.searchsorted(-summaries.shape[1], "right")
             levels = summaries[:, -minus_ranks[covered:]] @ weights[covered:]
             levels += peaks * weights[place] + ceilings[place + 1] - ceilings[covered]
-            yield number, levels * _IMPACT_PER_LEVEL
+            yield number, levels * _IMPACT_PER_LEVEL, ceilings[place] * _IMPACT_PER_LEVEL
 
     def _scores(self, docs: np.ndarray, weights: np.ndarray) -> np.ndarray:
         starts = self._vector_offsets[docs]

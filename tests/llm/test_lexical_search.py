@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketmart.llm import queries
 from marketmart.llm.lexical_search import Indexing, build_index, rank_documents, search
 from marketmart.llm.posting_blocks import BlockSearch, blocked_lists, invert
+from marketmart.runtime import write_and_reread
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.llm.corpora import ODD_TEXTS, benchmark, documents, prose
 
@@ -64,8 +65,26 @@ def test_no_skipped_block_holds_a_hit(texts, weights, sizes):
     *layout, k = sizes
     counts = dict(enumerate(map(terms_of, texts)))
     damping = {doc: 80 + 50 * own.total() for doc, own in counts.items()}
-    found = one_segment(texts, *layout).best(weights, k)
-    assert list(zip(*found)) == best_of(counts, damping, weights, k)
+    segment, expected = one_segment(texts, *layout), best_of(counts, damping, weights, k)
+    assert list(zip(*segment.best(weights, k))) == expected
+    for floor in {score + step for _, score in expected for step in (0, 1)}:
+        reaching = [hit for hit in expected if hit[1] >= floor]
+        assert list(zip(*segment.best(weights, k, floor))) == reaching
+
+
+def test_a_floor_from_a_larger_corpus_skips_more_blocks():
+    rng = random.Random(1)
+    words = [f"w{number}" for number in range(2_000)]
+    shares = [1 / rank for rank in range(1, len(words) + 1)]
+    texts = [" ".join(rng.choices(words, shares, k=40)) for _ in range(8_500)]
+    earlier = one_segment(texts[500:], 16, 512)
+    floored, alone = (one_segment(texts[:500], 16, 512) for _ in range(2))
+    for _ in range(20):
+        ranks = rng.choices(range(len(words)), shares, k=8)
+        query = {words[rank].encode(): round(1000 * math.log(rank / 5 + 1.1)) for rank in ranks}
+        floored.best(query, 10, earlier.best(query, 10)[1][-1])
+        alone.best(query, 10)
+    assert floored.n_scored < 0.6 * alone.n_scored
 
 
 def test_summaries_skip_the_blocks_of_other_topics():
@@ -109,6 +128,18 @@ def test_a_stored_index_answers_later_queries_in_blocks(spark, tmp_path):
         assert_same_rows(tuples(found), brute_force(texts, items, k))
 
 
+def test_a_later_wave_wins_ties_by_its_smaller_ids(spark):
+    # Each segment has the ids `n` and `599 - n`, so the first wave holds the largest ones.
+    texts = ["tie a", "tie b", "off c"] * 200
+    ids = [doc_id for low in range(300) for doc_id in (low, 599 - low)]
+    rows = spark.createDataFrame(pa.table({"doc_id": ids, "text": [texts[n] for n in ids]}))
+    index = write_and_reread(build_index(rows, Indexing(segment_bytes=10)))
+    assert index.where("term IS NULL").count() >= 256
+    items = ["tie", "off", "a c"]
+    found = search(index, benchmark(spark, items), 2)
+    assert_same_rows(tuples(found), brute_force(texts, items, 2))
+
+
 def test_a_term_of_every_document_weighs_nothing_in_a_large_corpus(spark):
     rows = documents(spark, ["common"] * 999 + ["common rare"])
     found = rank_documents(rows, benchmark(spark, ["common", "common rare"]))
