@@ -22,6 +22,7 @@ from marketmart.plans import (
     elt,
     extract,
     maintenance,
+    merging,
     publishing,
     retraction,
     setup,
@@ -43,7 +44,7 @@ MAINTENANCE_JOBS = {
     "price-revisions": maintenance.upsert_price_revisions,
     "indicator-revisions": maintenance.upsert_indicator_revisions,
     "compact-staging": maintenance.compact_price_staging,
-    "merge-folders": maintenance.merge_small_folders,
+    "merge-folders": merging.merge_small_folders,
     "vintages": maintenance.record_vintages,
     "breadth": maintenance.refresh_breadth_history,
     "adjusted-close": maintenance.backfill_adjusted_close,

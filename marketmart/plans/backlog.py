@@ -10,6 +10,7 @@ from typing import NamedTuple
 from marketmart.model.feeds import ECON, FEEDS, NEWS, PRICES
 from marketmart.operators.frames import literal_frame
 from marketmart.plans import loads
+from marketmart.plans.merging import merge_when_due
 from marketmart.plans.progress import finish_batches, open_batches
 from marketmart.plans.transform import assess_feeds, load_dimensions, load_facts
 from marketmart.quality.accounts import count_tables
@@ -39,6 +40,7 @@ def backlog_phases(warehouse: Warehouse) -> Iterator[Progress]:
             with scratch_space(warehouse.spark), warehouse.transaction() as draft:
                 phase = _run_next_phase(draft, batch)
             yield Progress(batch, phase)
+        merge_when_due(warehouse)
 
 
 def load_backlog(warehouse: Warehouse) -> list[int]:

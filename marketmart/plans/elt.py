@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmart.plans.merging import merge_when_due
 from marketmart.plans.setup import create_warehouse
 from marketmart.plans.staging import stage_files, stage_responses, unstaged_files
 from marketmart.plans.transform import TransformReport, transform_staging
@@ -26,10 +27,9 @@ def load_responses(
     """Stage responses, then transform everything that is staged and not loaded yet.
 
     Each phase commits as a whole or raises. If the transform fails, the staged rows stay and the
-    next run picks them up.
+    next run picks them up. Small files are merged last, when enough have gathered.
     """
-    staged = stage_responses(warehouse, responses)
-    return RunReport(staged, transform_staging(warehouse, strict=strict, dedupe_news=dedupe_news))
+    return _finish_run(warehouse, stage_responses(warehouse, responses), strict, dedupe_news)
 
 
 def run_elt(
@@ -48,4 +48,12 @@ def run_elt(
     """
     warehouse, table = create_warehouse(spark, root), replace(API_RESPONSES, format=landing_format)
     staged = stage_files(warehouse, unstaged_files(warehouse.current(), landing), table)
-    return RunReport(staged, transform_staging(warehouse, strict=strict, dedupe_news=dedupe_news))
+    return _finish_run(warehouse, staged, strict, dedupe_news)
+
+
+def _finish_run(
+    warehouse: Warehouse, staged: Mapping[str, int], strict: bool, dedupe_news: bool
+) -> RunReport:
+    transformed = transform_staging(warehouse, strict=strict, dedupe_news=dedupe_news)
+    merge_when_due(warehouse)
+    return RunReport(staged, transformed)

@@ -15,16 +15,9 @@ from marketmart.operators.incremental import history_from
 from marketmart.plans import loads
 from marketmart.plans.progress import Batches
 from marketmart.runtime import materialize, write_and_reread
-from marketmart.schema import (
-    CORPORATE_ACTIONS,
-    FACT_PRICES,
-    FACT_TABLES,
-    READING,
-    STAGED_FILES,
-    Table,
-)
+from marketmart.schema import CORPORATE_ACTIONS, FACT_PRICES, READING, Table
 from marketmart.sources import files
-from marketmart.sources.layout import FILE_BYTES, WRITE_PREFIX, files_of
+from marketmart.sources.layout import WRITE_PREFIX
 from marketmart.sources.warehouse import VERSIONS, Draft, Warehouse
 from marketmart.sources.writes import highest_key, update_rows, upsert_rows
 
@@ -108,24 +101,6 @@ def compact_price_staging(warehouse: Warehouse) -> DataFrame:
         return draft.replace(PRICES.staging, history.collapse_copies(draft.read(PRICES.staging)))
 
 
-def merge_small_folders(
-    warehouse: Warehouse, most_folders: int = 24, small_bytes: int = 1 << 24
-) -> None:
-    """Combine the small files of each fact table that has more than `most_folders` writes.
-
-    Every load adds a write. Rows stay as they are, and files of `small_bytes` or more are not read.
-    """
-    with warehouse.transaction() as draft:
-        before = draft.stamp(FACT_PRICES)
-        for table in (*FACT_TABLES, STAGED_FILES):
-            if len(draft.folders_of(table)) <= most_folders:
-                continue
-            small = files_of(draft.read_located(table).where(F.col(FILE_BYTES) < small_bytes))
-            if len(small) > 1:
-                draft.rewrite(table, small, lambda rows: rows)
-        loads.keep_newest_bars(draft, before)
-
-
 def unused_paths(warehouse: Warehouse) -> list[str]:
     """The writes and files, here and in the annexes, that the latest version does not use.
 

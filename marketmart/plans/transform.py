@@ -141,6 +141,12 @@ def quarantine_staging(warehouse: Warehouse, *, conflicts: bool = False) -> dict
         return _list_rejects(draft, open_batches(draft), conflicts=conflicts)
 
 
+def keep_fact_count(draft: Draft, table: Table, before: str) -> None:
+    """Spare the next load a recount of facts that only moved, given their stamp `before` that."""
+    if (count := draft.marks.get(_count_mark(table), {}).get(before)) is not None:
+        draft.marks[_count_mark(table)] = {draft.stamp(table): count}
+
+
 def _list_rejects(draft: Draft, batches: Batches, *, conflicts: bool) -> dict[str, Rejected]:
     daily = (PRICES, ECON) if conflicts else ()
     found = [each.rejects for each in assess_feeds(draft, batches, daily).values() if each.rejects]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmart.functions.dates import today
+from marketmart.plans.merging import merge_when_due
 from marketmart.plans.progress import open_batches
 from marketmart.plans.snapshot import REFRESH_INTERVAL, publish_snapshot, refresh_on_timer
 from marketmart.plans.staging import stage_files, unstaged_files
@@ -62,6 +63,7 @@ def stream_elt(
         if not batches:
             # This may be the replay of a micro-batch that died between its load and the callback.
             after_load()
+        merge_when_due(warehouse)
 
     # No filter or column choice reaches a micro-batch's files, so each of staging's passes would
     # read all bodies. The stream only names its files, and staging reads them as a table.

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmart.functions.dates import keys_before, keys_from
-from marketmart.plans.maintenance import merge_small_folders, unused_paths
+from marketmart.plans.maintenance import unused_paths
+from marketmart.plans.merging import merge_small_folders
 from marketmart.plans.progress import staged_batches
 from marketmart.plans.setup import create_warehouse, import_tables
 from marketmart.runtime import shared_folder
