@@ -147,7 +147,9 @@ def _run(
 
 def _transform(spark: SparkSession, warehouse: str, *, strict: bool, dedupe_news: bool) -> None:
     """Load everything staged into the star schema, as one transaction."""
-    transform.transform_staging(_opened(spark, warehouse), strict=strict, dedupe_news=dedupe_news)
+    opened = _opened(spark, warehouse)
+    transform.transform_staging(opened, strict=strict, dedupe_news=dedupe_news)
+    merging.merge_when_due(opened)
 
 
 def _quarantine(spark: SparkSession, warehouse: str, *, conflicts: bool) -> None:
