@@ -2,11 +2,15 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# This keeps a filter shallow. Numbers outside the longest runs are listed, with the same result.
+_RUNS_AS_BOUNDS = 32
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
@@ -28,6 +32,18 @@ def is_one_of(column: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"`{column}` IN ({listed})" if listed else "false")
 
 
+def is_none_of(column: str, numbers: Iterable[int]) -> Column:
+    """The opposite of `is_one_of`, with runs of consecutive numbers stated by their bounds.
+
+    Parquet's statistics can decide bounds, but no long list. A file within a run is thus skipped.
+    """
+    in_step = groupby(enumerate(sorted(set(numbers))), lambda pair: pair[1] - pair[0])
+    runs = sorted(([number for _, number in run] for _, run in in_step), key=len, reverse=True)
+    bounded = [run for run in runs[:_RUNS_AS_BOUNDS] if len(run) > 1]
+    outside = " AND ".join(f"`{column}` NOT BETWEEN {run[0]} AND {run[-1]}" for run in bounded)
+    return F.expr(outside or "true") & ~is_one_of(column, chain(*runs[len(bounded) :]))
+
+
 def literal_frame(
     spark: SparkSession, columns: Mapping[str, str], rows: Sequence[Sequence] = ()
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from marketmart.ingest.requests import feed_requests, only_retries
 from marketmart.ingest.watchlist import plan_fetch
-from marketmart.plans.progress import staged_batches
+from marketmart.plans.progress import last_batch
 from marketmart.schema import WATCHLIST
 from marketmart.sources import web
 from marketmart.sources.landing import read_landed
@@ -35,5 +35,4 @@ def fetch_batch(
     requests = feed_requests(watchlist, as_of, plan)
     if retry:
         requests = only_retries(requests, read_landed(warehouse.spark, landing))
-    last_staged = max(staged_batches(version), default=0)
-    return web.fetch_feeds(requests, services, landing, get, after_batch=last_staged)
+    return web.fetch_feeds(requests, services, landing, get, after_batch=last_batch(version))

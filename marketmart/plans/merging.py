@@ -10,11 +10,12 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
+from marketmart import schema
 from marketmart.plans.loads import keep_newest_bars
 from marketmart.plans.transform import keep_fact_count
 from marketmart.runtime import in_parallel
-from marketmart.schema import FACT_PRICES, FACT_TABLES, LOAD_LOG, STAGED_FILES, STAR_TABLES, Table
-from marketmart.sources.layout import FILE_BYTES, files_of
+from marketmart.schema import FACT_PRICES, FACT_TABLES, Table
+from marketmart.sources.layout import FILE_BYTES, archived, files_of
 from marketmart.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,8 +24,8 @@ log = logging.getLogger(__name__)
 WRITES_PER_MERGE = 24
 _SMALL_BYTES = 1 << 24
 
-# Tables that are partitioned by batch need a file per batch, so merging would gain them nothing.
-_MERGED_TABLES = (*STAR_TABLES, STAGED_FILES, LOAD_LOG)
+_BATCH_TABLES = (*schema.STAGING_TABLES, schema.RESPONSE_LOG, schema.REJECTS)
+_MERGED_TABLES = (*schema.STAR_TABLES, *_BATCH_TABLES, schema.STAGED_FILES, schema.LOAD_LOG)
 
 # The number of writes that each table had left after its last merge.
 _WRITES_MARK = "writes_after_merge"
@@ -70,7 +71,9 @@ def _merge(draft: Draft, tables: Sequence[Table], small_bytes: int) -> None:
 def _merge_files(draft: Draft, table: Table, small_bytes: int) -> None:
     """Rewrite a table's files of under `small_bytes` as one write. The others are not read."""
     small = files_of(draft.read_located(table).where(F.col(FILE_BYTES) < small_bytes))
-    if len(small) > 1:
-        # Only dated rows are shuffled by their layout. Others would keep a file per reading task.
-        draft.rewrite(table, small, lambda rows: rows if table.is_dated else rows.hint("rebalance"))
-        log.info("merged %d small files of %s", len(small), table.name)
+    if len(small) < 2:
+        return
+    target = archived(table) if table in _BATCH_TABLES else table
+    # Only arranged rows are shuffled by their layout. Others would keep a file per reading task.
+    draft.rewrite(target, small, lambda rows: rows if table.arranged_by else rows.hint("rebalance"))
+    log.info("merged %d small files of %s", len(small), table.name)

@@ -9,7 +9,7 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import functions as F
 
 from marketmart.model.feeds import FEEDS, Feed
-from marketmart.operators.frames import is_one_of, union_all
+from marketmart.operators.frames import is_none_of, union_all
 from marketmart.runtime import Totals
 from marketmart.sources.warehouse import Draft, Version
 
@@ -32,15 +32,16 @@ def batches_by_feed(
         for feed in feeds
     )
     if only_open:
-        staged = staged.where(~is_one_of("batch_id", finished_batches(version)))
+        staged = staged.where(is_none_of("batch_id", finished_batches(version)))
     sets = {f.name: F.expr(f"collect_set(if(feed = '{f.name}', batch_id, NULL))") for f in feeds}
     found = Totals(**sets).gather(staged)
     return {feed: set(found[feed.name]) for feed in feeds if found[feed.name]}
 
 
-def staged_batches(version: Version) -> set[int]:
-    """The ids of all batches in staging."""
-    return set().union(*batches_by_feed(version).values())
+def last_batch(version: Version) -> int:
+    """The highest batch id in use, or 0. A retracted or compacted batch keeps its id for ever."""
+    recorded = [*finished_batches(version), *withdrawn_batches(version)]
+    return max([*recorded, *open_batches(version)], default=0)
 
 
 def open_batches(version: Version) -> list[int]:

@@ -3,11 +3,13 @@
 A dated table is partitioned by year and range-clustered on `date_key`. Spark cuts the ranges by
 their bytes, so a file spans a year of a small table and a part of one day of a large one. A read of
 some days prunes years by their folders and the rest by the files' statistics. Staged rows and load
-records are partitioned by batch.
+records are partitioned by batch. When their small files are merged, they move to the archive, where
+batches share files that are range-clustered on `batch_id` and pruned by their statistics.
 """
 
 from collections import defaultdict
 from collections.abc import Collection, Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,13 @@ _YEAR = f"int(greatest(least(date_key div 10000, {_LAST_YEAR}), {_FIRST_YEAR}))"
 # This bounds a file, and so the cost of changing one row, even with too few shuffle partitions.
 _ROWS_PER_FILE = 1 << 21
 
+_ARCHIVE = "archive"
+
+
+def archived(table: Table) -> Table:
+    """A table of batches as a target for writes without a folder per batch. It is read as ever."""
+    return replace(table, layer=_ARCHIVE)
+
 
 def write_table(
     rows: DataFrame, table: Table, folder: str, totals: Totals, keys_above: int | None = None
@@ -50,6 +59,9 @@ def write_table(
         order = list(dict.fromkeys(["date_key", *(table.unique or [table.primary_key])]))
         ranged = rows.repartitionByRange(*order).withColumn("year", F.expr(_YEAR))
         rows, partition = ranged.sortWithinPartitions("year", *order), "year"
+    elif table.layer == _ARCHIVE:
+        order = ["batch_id", table.primary_key]
+        rows, partition = rows.repartitionByRange(*order).sortWithinPartitions(*order), None
     elif table.is_sparse:
         rows = rows.hint("rebalance", partition)
     if keys_above is not None:

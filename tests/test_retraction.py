@@ -6,6 +6,7 @@ from marketmart.model.facts import with_member_codes
 from marketmart.model.feeds import ECON, FEEDS, NEWS, PRICES
 from marketmart.plans import maintenance, queries
 from marketmart.plans.elt import load_responses
+from marketmart.plans.progress import last_batch
 from marketmart.plans.retraction import WITHDRAWN, retract_batch
 from marketmart.plans.transform import transform_staging
 from marketmart.quality.accounts import fact_totals
@@ -135,3 +136,13 @@ def test_the_dry_run_lists_every_day_that_would_differ(spark, tmp_path, exports)
         ],
     )
     assert tuples(queries.retract_batch(spark, exports["empty"])) == []
+
+
+def test_the_id_of_a_retracted_run_is_not_given_out_again(warehouse):
+    assert last_batch(warehouse.current()) == 0
+    bars = numbered(staged_bar("A", "2025-03-13", "1", run) for run in (1, 2))
+    put(warehouse, PRICES.staging, bars)
+    assert last_batch(warehouse.current()) == 2
+    retract_batch(warehouse, 2)
+    assert tuples(warehouse.read(PRICES.staging), "batch_id") == [(1,)]
+    assert last_batch(warehouse.current()) == 2

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketmart.functions.dates import keys_before, keys_from
 from marketmart.plans.maintenance import unused_paths
 from marketmart.plans.merging import merge_small_folders
-from marketmart.plans.progress import staged_batches
+from marketmart.plans.progress import open_batches
 from marketmart.plans.setup import create_warehouse, import_tables
 from marketmart.runtime import shared_folder
 from marketmart.schema import DIM_SECURITY, FACT_ECONOMICS, RAW_ECON_DATA, WAREHOUSE_TABLES
@@ -168,7 +168,7 @@ def test_reading_some_batches_opens_only_their_files(warehouse):
     rows = numbered(staged_observation("S", "2025-01-01", "1", batch) for batch in (-1, 2, 3))
     put(warehouse, RAW_ECON_DATA, rows)
     version = warehouse.current()
-    assert staged_batches(version) == {-1, 2, 3}
+    assert open_batches(version) == [-1, 2, 3]
     for batch, row_id in ((-1, 1), (3, 3)):
         only = version.read(RAW_ECON_DATA, [batch])
         assert tuples(only, "id") == [(row_id,)] and files_read(only) == 1
