@@ -7,8 +7,10 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketmart.schema import API_RESPONSES, Table
+from marketmart.sources.files import plain
 
 # The most landed bytes that one micro-batch or one staging commit takes, but for a larger file.
 ADMITTED_BYTES = 1 << 33
@@ -66,6 +68,27 @@ def in_portions(landed: Iterable[LandedFile], most_bytes: int) -> Iterator[list[
         yield portion
 
 
+class WaitingFiles:
+    """Which batch a changing backlog of response files begins with.
+
+    Each file's batch ids are read once, however long it waits, and forgotten when it has left.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._first_batches: dict[LandedFile, int | None] = {}
+
+    def first_batch(self, waiting: list[LandedFile]) -> int | None:
+        """The lowest batch id in the files that are `waiting` now, or None without any rows."""
+        known = self._first_batches
+        if unread := [file for file in waiting if file not in known]:
+            by_file = read_files(self._spark, unread).groupBy("_metadata.file_path")
+            found = {plain(path): first for path, first in by_file.agg(F.min("batch_id")).collect()}
+            known |= {file: found.get(plain(file.path)) for file in unread}
+        self._first_batches = {file: known[file] for file in waiting}
+        return min(set(self._first_batches.values()) - {None}, default=None)
+
+
 def stream_landed(
     spark: SparkSession,
     folder: str,

@@ -22,8 +22,8 @@ from marketmart.sources.landing import (
     ADMITTED_BYTES,
     FOR_EVER,
     LandedFile,
+    WaitingFiles,
     file_details,
-    read_files,
     stream_landed,
 )
 from marketmart.sources.warehouse import Warehouse
@@ -52,11 +52,12 @@ def stream_elt(
     While the stream runs, a file that is moved in with a time over a week old waits for the next
     delivery and is loaded with that.
     """
+    backlog = WaitingFiles(warehouse.spark)
 
     def load(admitted: DataFrame, _: int) -> None:
         due, waiting = _due_and_waiting(admitted, unstaged_files(warehouse.current(), landing))
         stage_files(warehouse, due, most_bytes=most_bytes)
-        batches = _whole_batches(warehouse, waiting)
+        batches = _whole_batches(warehouse, backlog.first_batch(waiting))
         for batch in batches:
             transform_staging(warehouse, [batch])
             after_load()
@@ -121,10 +122,7 @@ def _due_and_waiting(
     return due, waiting
 
 
-def _whole_batches(warehouse: Warehouse, waiting: list[LandedFile]) -> list[int]:
-    """The open batches that come before every batch in the waiting files."""
+def _whole_batches(warehouse: Warehouse, next_batch: int | None) -> list[int]:
+    """The open batches before the next one that still has rows waiting, if any has."""
     batches = open_batches(warehouse.current())
-    if not (batches and waiting):
-        return batches
-    (next_batch,) = read_files(warehouse.spark, waiting).agg(F.min("batch_id")).first()
     return [batch for batch in batches if next_batch is None or batch < next_batch]

@@ -16,6 +16,7 @@ from marketmart.plans.queries import market_snapshot
 from marketmart.plans.snapshot import SNAPSHOT_RECORDS, snapshots_of
 from marketmart.quality.accounts import fact_totals
 from marketmart.schema import API_RESPONSES
+from marketmart.sources.landing import LandedFile, WaitingFiles, list_landed
 from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming import health, indicators, loading, news, queries, quotes
 from tests.brute_force import PlainWarehouse
@@ -30,6 +31,7 @@ from tests.builders import (
     write_file,
 )
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
+from tests.measure import measured
 
 pytestmark = pytest.mark.side_by_side
 
@@ -143,6 +145,19 @@ def test_a_backlog_cut_inside_its_batches_loads_like_whole_batches(warehouse, tm
     assert_same_rows(tuples(fact_totals(warehouse.current())), expected.totals())
 
 
+def test_a_waiting_file_is_read_once_however_many_micro_batches_pass(spark, tmp_path):
+    contents = {"a": [1, 5], "b [x] 100%": [4, 2], "c+\u00e9": [3], "d": []}
+    for name, batches in contents.items():
+        landed = [response("prices", "A", None, batch, response_id=batch) for batch in batches]
+        write_file(tmp_path / f"{name}.parquet", API_RESPONSES, landed)
+    waiting = sorted(map(LandedFile._make, list_landed(spark, str(tmp_path)).collect()))
+    backlog = WaitingFiles(spark)
+    with measured(spark) as work:
+        assert backlog.first_batch(waiting[2:]) == 3
+        assert [backlog.first_batch(waiting[done:]) for done in range(5)] == [1, 2, 3, None, None]
+    assert (work.rows_read, len(waiting)) == (5, 4)
+
+
 def test_streams_leave_no_scratch_data_behind(warehouse, tmp_path, monkeypatch):
     (tmp_path / "shared").mkdir()
     monkeypatch.setattr("marketmart.runtime.shared_folder", lambda _: str(tmp_path / "shared"))
