@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.llm.corpus import one_row_per_id, search_tiles
-from marketmart.llm.length_buckets import BandSearch
+from marketmart.llm.length_buckets import NO_BAND, BandSearch
 from marketmart.operators.joins import lookup_join
 from marketmart.operators.ranking import top_per_group
 from marketmart.runtime import Totals, write_and_reread
@@ -157,17 +157,24 @@ def _search(anchors: DataFrame, rows: DataFrame, k: int, apart: str, mining: Min
     return top_per_group(hits, ["anchor_id", "band"], [F.desc("score"), "row_id"], k)
 
 
-def _hits(block: pa.Table, shard: pa.Table, k: int, apart: str) -> list[tuple[int, ...]]:
+def _hits(block: pa.Table, shard: pa.Table, k: int, apart: str) -> np.ndarray:
     both = pa.concat_tables([shard, block.select(shard.column_names).cast(shard.schema)])
     vectors, anchors = np.split(_exact_matrix(both["vector"]), [len(shard)])
     codes = pc.index_in(both[apart], both[apart].unique()).to_numpy()
-    search, hits = BandSearch(shard["id"].to_numpy(), vectors), []
-    for number, own in enumerate(block.select(["id", "bands"]).to_pylist()):
-        limits = [(band["low"], band["high"]) for band in own["bands"]]
-        is_eligible = codes[: len(shard)] != codes[len(shard) + number]
-        for band, found in zip(own["bands"], search.best(anchors[number], limits, k, is_eligible)):
-            hits += [(own["id"], band["name"], row_id, score) for score, row_id in found]
-    return hits
+    kinds, anchor_kinds = np.split(codes, [len(shard)])
+    search, bands = BandSearch(shard["id"].to_numpy(), vectors, kinds), _band_array(block["bands"])
+    anchor, band, ids, scores = search.best(anchors, anchor_kinds, bands[:, :, 1:], k).T
+    return np.column_stack([block["id"].to_numpy()[anchor], bands[anchor, band, 0], ids, scores])
+
+
+def _band_array(bands: pa.ChunkedArray) -> np.ndarray:
+    """Anchors by bands by name, low and high. Anchors with fewer bands are given empty ones."""
+    sizes = pc.list_value_length(bands).to_numpy()
+    array = np.full((len(sizes), sizes.max(), 3), (0, *NO_BAND), np.int64)
+    listed = pc.list_flatten(bands)
+    fields = [pc.struct_field(listed, name).to_numpy() for name in ("name", "low", "high")]
+    array[np.arange(array.shape[1]) < sizes[:, None]] = np.column_stack(fields)
+    return array
 
 
 def _exact_matrix(vectors: pa.ChunkedArray) -> np.ndarray:

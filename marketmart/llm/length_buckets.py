@@ -3,11 +3,13 @@
 See Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix Product",
 2015. Vectors of about the same length share a bucket. There, a least inner product means a widest
 angle to the anchor, and that confines each coordinate of a unit vector to a range. Those of the
-anchor's largest coordinates are looked up in sorted lists, and only vectors in all are multiplied.
+anchor's largest coordinates are looked up in sorted lists, and the vectors in all are verified.
+
+Anchors go through the buckets in batches, so every step is an operation on arrays.
 """
 
-import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,21 +23,36 @@ _LEAST_BUCKET, _LARGEST_BUCKET = 128, 4096
 # Bounds are widened by this much, so that rounding cannot prune a vector that lies on one.
 _MARGIN = 1e-6
 
+# Each coordinate's list is lifted this far above the one before, so one binary search serves all.
+_LIST_SPACING = 4
+
+# The scores of this many anchors with one bucket fit into a core's cache.
+_BATCH_ANCHORS = 128
+
+# With more than this share of a bucket left, copying it out costs more than multiplying it all.
+_DENSE_SHARE = 1 / 8
+
+# The first bucket is ranked in parts that end here, so that floors rise before much is sorted.
+_FIRST_PARTS = (64, 512)
+
+# A band (low, high) that no score lies in, for anchors that have fewer bands than others.
+NO_BAND = (1 << 62, 0)
+
 
 class Focus(NamedTuple):
-    """An anchor's length, its largest coordinates and the angles between it and their axes."""
+    """Per anchor: its length, its largest coordinates and the angles between it and their axes."""
 
-    length: float
-    coordinates: list[int]
-    angles: list[float]
+    lengths: np.ndarray
+    coordinates: np.ndarray
+    angles: np.ndarray
 
     @classmethod
-    def of(cls, anchor: np.ndarray) -> "Focus":
-        """The focus of a vector."""
-        length = float(np.linalg.norm(anchor.astype(np.float64)))
-        largest = np.argsort(-np.abs(anchor), kind="stable")[:_FOCUS_COORDINATES]
-        cosines = np.clip(anchor[largest].astype(np.float64) / (length or 1), -1, 1)
-        return cls(length, largest.tolist(), np.arccos(cosines).tolist())
+    def of(cls, anchors: np.ndarray) -> "Focus":
+        """The focus of each row of a matrix."""
+        lengths = _lengths(anchors)
+        largest = np.argsort(-np.abs(anchors), kind="stable")[:, :_FOCUS_COORDINATES]
+        cosines = np.take_along_axis(_directions(anchors, lengths), largest, axis=1)
+        return cls(lengths, largest, np.arccos(np.clip(cosines, -1, 1)))
 
 
 class Bucket:
@@ -43,29 +60,48 @@ class Bucket:
 
     def __init__(self, rows: np.ndarray, vectors: np.ndarray, lengths: np.ndarray):
         self.rows, self.longest, self.shortest = rows, float(lengths.max()), float(lengths.min())
-        directions = vectors.T / np.where(lengths > 0, lengths, 1)
-        self._members = np.argsort(directions).astype(np.int16, order="C")
-        self._values = np.ascontiguousarray(np.take_along_axis(directions, self._members, axis=1))
-
-    def candidates(self, focus: Focus, floor: int) -> np.ndarray:
-        """Rows that include all those whose inner product with an anchor reaches `floor`."""
+        self._vectors = vectors
+        directions = np.ascontiguousarray(_directions(vectors, lengths).T)
+        members, lifts = np.argsort(directions), _LIST_SPACING * np.arange(len(directions))
+        self._values = (np.take_along_axis(directions, members, axis=1) + lifts[:, None]).ravel()
+        self._places = np.empty(members.shape, np.int16)
+        np.put_along_axis(self._places, members, np.arange(len(rows)), axis=1)
+
+    def candidates(self, focus: Focus, floors: np.ndarray) -> np.ndarray:
+        """A mask of anchors by `rows`, set wherever their inner product may reach its floor."""
         # A positive floor is easiest for the longest vector, and any other for the shortest.
-        reach = focus.length * (self.longest if floor > 0 else self.shortest)
-        if floor > reach * (1 + _MARGIN):
-            return self.rows[:0]
-        widest = math.pi if floor <= -reach else math.acos(min(floor / reach, 1))
-        is_feasible = np.ones(len(self.rows), bool)
-        for coordinate, angle in zip(focus.coordinates, focus.angles):
-            low, high = math.cos(min(angle + widest, math.pi)), math.cos(max(angle - widest, 0))
-            start, end = self._values[coordinate].searchsorted((low - _MARGIN, high + _MARGIN))
-            members = self._members[coordinate]
-            is_feasible[members[:start]] = is_feasible[members[end:]] = False
-        return self.rows[is_feasible]
+        reach = focus.lengths * np.where(floors > 0, self.longest, self.shortest)
+        is_in_reach, size = floors <= reach * (1 + _MARGIN), len(self.rows)
+        cosines = np.divide(floors, reach, out=np.full(len(reach), -1.0), where=reach > 0)
+        widest = np.arccos(np.clip(cosines, -1, 1))[:, None]
+        low = np.cos(np.minimum(focus.angles + widest, np.pi)) - _MARGIN
+        high = np.cos(np.maximum(focus.angles - widest, 0)) + _MARGIN
+        found = self._values.searchsorted(np.stack([low, high]) + _LIST_SPACING * focus.coordinates)
+        starts, ends = (found - size * focus.coordinates).astype(np.int16)
+
+        is_feasible = np.repeat(is_in_reach[:, None], size, axis=1)
+        for coordinate, start, end in zip(focus.coordinates.T, starts.T, ends.T):
+            narrowed = np.flatnonzero(is_in_reach & (end - start < size))
+            places = self._places[coordinate[narrowed]]
+            is_inside = (places >= start[narrowed, None]) & (places < end[narrowed, None])
+            is_feasible[narrowed] &= is_inside
+        return is_feasible
+
+    def verify(self, anchors: np.ndarray, is_candidate: np.ndarray) -> tuple[np.ndarray, int]:
+        """Anchors by `rows`, with the exact score of every candidate; and the products it took."""
+        counts, size = is_candidate.sum(axis=1, dtype=np.int16), len(self.rows)
+        is_dense = counts > _DENSE_SHARE * size
+        scores = np.zeros(is_candidate.shape, anchors.dtype)
+        scores[is_dense] = anchors[is_dense] @ self._vectors.T
+        for anchor in np.flatnonzero(~is_dense & (counts > 0)):
+            members = np.flatnonzero(is_candidate[anchor])
+            scores[anchor, members] = self._vectors.take(members, axis=0) @ anchors[anchor]
+        return scores, int(np.where(is_dense, size, counts).sum())
 
 
 def length_buckets(vectors: np.ndarray) -> Iterator[Bucket]:
     """The rows of a matrix in buckets, the longest first."""
-    lengths = np.linalg.norm(vectors.astype(np.float64), axis=1)
+    lengths = _lengths(vectors)
     order, start = np.argsort(-lengths, kind="stable"), 0
     rising = -lengths[order]
     while start < len(order):
@@ -75,39 +111,89 @@ def length_buckets(vectors: np.ndarray) -> Iterator[Bucket]:
         start += len(rows)
 
 
+class _Leaders:
+    """The first `k` rows so far in each band of some anchors.
+
+    Attributes:
+        floors: Anchors by bands. Once a band is full, its last score becomes its floor.
+    """
+
+    def __init__(self, bands: np.ndarray, k: int):
+        self.floors, self._ceilings, self._k = bands[:, :, 0].copy(), bands[:, :, 1], k
+        self._hits = np.empty((3, 0), np.int64)
+
+    def offer(self, anchors: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Rank further pairs of an anchor and a row in every band that their score lies in."""
+        column = scores[:, None]
+        is_inside = (column >= self.floors[anchors]) & (column <= self._ceilings[anchors])
+        pairs, bands = np.nonzero(is_inside)
+        new = (anchors[pairs] * self.floors.shape[1] + bands, ids[pairs], scores[pairs])
+        slots, ids, scores = hits = np.hstack([self._hits, np.stack(new)])
+        slots, ids, scores = hits = hits[:, np.lexsort((ids, -scores, slots))]
+        places = np.arange(len(slots)) - slots.searchsorted(slots) + 1
+        self.floors.flat[slots[places == self._k]] = scores[places == self._k]
+        self._hits = hits[:, places <= self._k]
+
+    def as_rows(self, first_anchor: int) -> np.ndarray:
+        """The hits as rows of anchor, band, id and score."""
+        slots, ids, scores = self._hits
+        anchors, bands = np.divmod(slots, self.floors.shape[1])
+        return np.column_stack([first_anchor + anchors, bands, ids, scores])
+
+
 class BandSearch:
-    """Integer vectors with ids, searched for the highest inner products inside bands of values.
+    """Integer vectors, searched for the highest inner products inside bands of values.
+
+    Each vector has an id and a kind, such as its label. No anchor finds a vector of its own kind.
 
     Attributes:
-        n_verified: The inner products that had to be computed so far.
+        n_verified: The inner products that were computed so far.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self._ids, self._vectors, self._buckets = ids, vectors, list(length_buckets(vectors))
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, kinds: np.ndarray):
+        self._ids, self._kinds, self._buckets = ids, kinds, list(length_buckets(vectors))
         self.n_verified = 0
 
-    def best(
-        self, anchor: np.ndarray, bands: list[tuple[int, int]], k: int, is_eligible: np.ndarray
-    ) -> list[list[tuple[int, int]]]:
-        """Per band (low, high): the (score, id) of its first `k` rows, by falling score, then id.
+    def best(self, anchors: np.ndarray, kinds: np.ndarray, bands: np.ndarray, k: int) -> np.ndarray:
+        """The first `k` vectors per anchor and band, by falling score and then by id.
+
+        Args:
+            bands: For each anchor and band, the lowest and the highest score.
 
-        Once a band is full, its last score becomes its floor. The lowest floor does the pruning.
+        Returns:
+            A row per hit, in order: the numbers of its anchor and its band, its id and its score.
         """
-        focus, floors = Focus.of(anchor), [low for low, _ in bands]
-        found: list[list[tuple[int, int]]] = [[] for _ in bands]
-        for bucket in self._buckets:
-            rows = bucket.candidates(focus, min(floors))
-            rows = rows[is_eligible[rows]]
-            scores = (self._vectors.take(rows, axis=0) @ anchor).astype(np.int64)
-            self.n_verified += len(rows)
-            reaching = np.flatnonzero(scores >= min(floors))
-            ids, minus_scores = self._ids[rows[reaching]], -scores[reaching]
-            order = np.lexsort((ids, minus_scores))
-            ids, minus_scores = ids[order], minus_scores[order]
-            for band, (low, high) in enumerate(bands if len(ids) else ()):
-                first = minus_scores.searchsorted(-high)
-                new = zip(minus_scores[first:][:k].tolist(), ids[first:][:k].tolist())
-                found[band] = sorted([*found[band], *(hit for hit in new if -hit[0] >= low)])[:k]
-                if len(found[band]) == k:
-                    floors[band] = -found[band][-1][0]
-        return [[(-minus_score, row_id) for minus_score, row_id in hits] for hits in found]
+        hits = [np.empty((0, 4), np.int64)]
+        for start in range(0, len(anchors), _BATCH_ANCHORS):
+            batch = slice(start, start + _BATCH_ANCHORS)
+            leaders = _Leaders(bands[batch], k)
+            self._search(anchors[batch], kinds[batch], leaders)
+            hits.append(leaders.as_rows(start))
+        return np.vstack(hits)
+
+    def _search(self, anchors: np.ndarray, kinds: np.ndarray, leaders: _Leaders) -> None:
+        """Take a batch through all buckets. Each anchor's lowest floor does its pruning."""
+        focus = Focus.of(anchors)
+        for number, bucket in enumerate(self._buckets):
+            is_candidate = bucket.candidates(focus, leaders.floors.min(axis=1))
+            if not is_candidate.any():
+                continue
+            scores, n_products = bucket.verify(anchors, is_candidate)
+            self.n_verified += n_products
+            for start, end in pairwise((0, *(() if number else _FIRST_PARTS), None)):
+                # Scores are exact in their type, so rounding a floor to it cannot pass one by.
+                floors = leaders.floors.min(axis=1, keepdims=True).astype(scores.dtype)
+                reaches = is_candidate[:, start:end] & (scores[:, start:end] >= floors)
+                own, members = np.divmod(np.flatnonzero(reaches), reaches.shape[1])
+                is_eligible = self._kinds[bucket.rows[start + members]] != kinds[own]
+                own, members = own[is_eligible], start + members[is_eligible]
+                ids = self._ids[bucket.rows[members]]
+                leaders.offer(own, ids, scores[own, members].astype(np.int64))
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(vectors.astype(np.float64), axis=1)
+
+
+def _directions(vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return vectors / np.where(lengths > 0, lengths, 1)[:, None]

@@ -13,7 +13,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 from pyspark.sql import functions as F
 
 from marketmart.llm.hard_negatives import Mining, mine_hard_negatives
-from marketmart.llm.length_buckets import BandSearch, Focus, length_buckets
+from marketmart.llm.length_buckets import NO_BAND, BandSearch, Focus, length_buckets
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpora import table
 
@@ -57,9 +57,10 @@ def test_pruning_loses_no_vector_even_on_the_bound(vectors):
     for anchor in (vectors[0], -vectors[-1]):
         for size in (1, len(vectors)):
             scores, (bucket,) = vectors[:size] @ anchor, length_buckets(vectors[:size])
-            for floor in {*scores.tolist(), 0}:
-                kept = bucket.candidates(Focus.of(anchor), floor)
-                assert set(np.flatnonzero(scores >= floor)) <= set(kept)
+            floors = np.unique([*scores, 0])
+            focus = Focus.of(np.tile(anchor, (len(floors), 1)))
+            for floor, is_kept in zip(floors, bucket.candidates(focus, floors)):
+                assert set(np.flatnonzero(scores >= floor)) <= set(bucket.rows[is_kept])
 
 
 @pytest.mark.parametrize("spread", [0, 1], ids=["by coordinates", "by lengths too"])
@@ -68,14 +69,36 @@ def test_most_vectors_are_pruned_before_they_are_multiplied(spread):
     directions = rng.standard_normal((40_000, 6))
     lengths = 999 * rng.lognormal(0, spread, (40_000, 1))
     vectors = (lengths * directions / np.linalg.norm(directions, axis=1)[:, None]).astype(np.int64)
-    search, everyone = BandSearch(np.arange(40_000), vectors), np.ones(40_000, bool)
-    for anchor in vectors[:20]:
-        scores = vectors @ anchor
-        expected = [(scores[row], row) for row in np.argsort(-scores, kind="stable")[:3]]
-        assert search.best(anchor, [(0, 2**60)], 3, everyone) == [expected]
+    search = BandSearch(np.arange(40_000), vectors, np.zeros(40_000))
+    expected = [
+        [anchor, 0, row, scores[row]]
+        for anchor, scores in enumerate(vectors[:20] @ vectors.T)
+        for row in np.argsort(-scores, kind="stable")[:3]
+    ]
+    bands = np.full((20, 1, 2), (0, 2**60))
+    assert search.best(vectors[:20], np.ones(20), bands, 3).tolist() == expected
     assert search.n_verified < (0.02 if spread else 0.15) * 20 * 40_000
 
 
+@pytest.mark.parametrize("kind", [np.float32, np.int64])
+@pytest.mark.parametrize(("dimensions", "largest"), [(1, 3), (3, 2), (4, 60), (48, 9)])
+def test_many_anchors_with_ties_and_uneven_bands_match_a_full_sort(dimensions, largest, kind):
+    rng = np.random.default_rng(dimensions)
+    vectors = rng.integers(-largest, largest + 1, (6000, dimensions))
+    ids, labels, anchors = rng.permutation(6000) - 3000, rng.integers(0, 3, 6000), vectors[:300]
+    scores = anchors @ vectors.T
+    bands = np.sort(scores[:, :6].reshape(-1, 3, 2))
+    bands[::2, 0, 1], bands[::3, 2], bands[::50] = 2**62, NO_BAND, NO_BAND
+    expected = []
+    for anchor, own in enumerate(scores):
+        order = np.lexsort((ids, -own))
+        for band, (low, high) in enumerate(bands[anchor]):
+            fits = (labels != labels[anchor]) & (own >= low) & (own <= high)
+            expected += [[anchor, band, ids[row], own[row]] for row in order[fits[order]][:3]]
+    search = BandSearch(ids, vectors.astype(kind), labels)
+    assert search.best(anchors.astype(kind), labels[:300], bands, 3).tolist() == expected
+
+
 @pytest.mark.parametrize("size", [1 / 256, 1, 3e5], ids=["ties", "unit", "beyond doubles"])
 def test_odd_rows_copies_and_a_hot_label_match_brute_force(spark, size):
     rng = random.Random(1)
