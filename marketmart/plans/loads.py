@@ -18,11 +18,12 @@ from marketmart.model import changes, dimensions, facts
 from marketmart.model.cleaning import bad_rows, survey
 from marketmart.model.feeds import ECON, NEWS, PRICES, Feed
 from marketmart.model.star import NEWEST_BARS_MARK, two_newest_days
-from marketmart.operators.frames import is_one_of, union_all
+from marketmart.operators.frames import union_all
 from marketmart.operators.incremental import history_from
 from marketmart.operators.joins import broadcast_if_small, json_size, upsert
 from marketmart.plans.progress import Batches
 from marketmart.plans.rejects import list_rejects
+from marketmart.plans.waiting import due_articles, update_waiting
 from marketmart.quality.constraints import require_constraints
 from marketmart.runtime import Totals, in_parallel, write_and_reread
 from marketmart.schema import DIM_DATE, NEWEST_BARS, WAITING_NEWS, Table
@@ -87,8 +88,8 @@ def load_daily_facts(draft: Draft, feed: Feed, batches: Batches = None) -> FactL
 def load_news(draft: Draft, batches: Batches = None, *, dedupe: bool = False) -> FactLoad:
     """Append the staged articles whose url is not stored yet.
 
-    Securities must be loaded first. An article of an unknown symbol waits, and is tried again
-    by every later load. With `dedupe`, a url loads once per symbol. If the warehouse has learned a
+    Securities must be loaded first. An article of an unknown symbol waits for the first load that
+    knows its symbol. With `dedupe`, a url loads once per symbol. If the warehouse has learned a
     sentiment model, the new articles are scored with it.
     """
     return load_assessed(draft, NEWS, assess(draft, NEWS, batches), batches, dedupe=dedupe)
@@ -103,9 +104,8 @@ def assess(draft: Draft, feed: Feed, batches: Batches = None) -> Assessed:
     if feed is not NEWS:
         return assess_days(draft, feed, staged)
     candidates = staged
-    if batches is not None:
-        earlier = draft.read(WAITING_NEWS).where(~is_one_of("batch_id", batches))
-        candidates = staged.unionByName(earlier)
+    if batches is not None and draft.folders_of(WAITING_NEWS):
+        candidates = staged.unionByName(due_articles(draft, batches))
     unseen = facts.unseen_articles(candidates, draft.read(NEWS.fact))
     return Assessed(write_and_reread(unseen), bad_rows(staged, NEWS))
 
@@ -127,7 +127,7 @@ def load_assessed(
     draft: Draft, feed: Feed, assessed: Assessed, batches: Batches = None, *, dedupe: bool = False
 ) -> FactLoad:
     """`insert_new` rows and list the rejects, side by side."""
-    insert = partial(insert_new, draft, feed, assessed.new, dedupe=dedupe)
+    insert = partial(insert_new, draft, feed, assessed.new, batches, dedupe=dedupe)
     reject = partial(list_assessed_rejects, draft, [assessed], batches)
     return FactLoad(*in_parallel(draft.spark, (insert, reject)))
 
@@ -137,8 +137,10 @@ def list_assessed_rejects(draft: Draft, feeds: Iterable[Assessed], batches: Batc
     return list_rejects(draft, [each.rejects for each in feeds if each.rejects], batches)
 
 
-def insert_new(draft: Draft, feed: Feed, new: DataFrame | None, *, dedupe: bool = False) -> Added:
-    """Append the facts for the `new` rows of `assess`. `dedupe` is that of `load_news`."""
+def insert_new(
+    draft: Draft, feed: Feed, new: DataFrame | None, batches: Batches, *, dedupe: bool = False
+) -> Added:
+    """Append the facts that `assess` found `new` for `batches`. `dedupe` is that of `load_news`."""
     if new is None:
         return nothing_added(draft, feed.fact)
     members = draft.read(feed.dimension)
@@ -146,7 +148,7 @@ def insert_new(draft: Draft, feed: Feed, new: DataFrame | None, *, dedupe: bool
         return insert_daily_facts(draft, feed, facts.with_member_keys(new, members, feed))
     steps = (
         lambda: insert_articles(draft, facts.new_articles(new, members, dedupe=dedupe)),
-        lambda: draft.replace(WAITING_NEWS, facts.waiting_articles(new, members)),
+        lambda: update_waiting(draft, new, batches),
     )
     return in_parallel(draft.spark, steps)[0]
 

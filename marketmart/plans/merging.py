@@ -25,7 +25,8 @@ WRITES_PER_MERGE = 24
 _SMALL_BYTES = 1 << 24
 
 _BATCH_TABLES = (*schema.STAGING_TABLES, schema.RESPONSE_LOG, schema.REJECTS)
-_MERGED_TABLES = (*schema.STAR_TABLES, *_BATCH_TABLES, schema.STAGED_FILES, schema.LOAD_LOG)
+_RECORD_TABLES = (schema.STAGED_FILES, schema.WAITING_NEWS, schema.LOAD_LOG)
+_MERGED_TABLES = (*schema.STAR_TABLES, *_BATCH_TABLES, *_RECORD_TABLES)
 
 # The number of writes that each table had left after its last merge.
 _WRITES_MARK = "writes_after_merge"

@@ -80,7 +80,7 @@ def load_facts(
             keyed = new and with_member_keys(new, draft.read(ECON.dimension), ECON)
             added = loads.store_changes(draft, new=keyed)
         else:
-            added = loads.insert_new(draft, feed, new, dedupe=dedupe_news)
+            added = loads.insert_new(draft, feed, new, batches, dedupe=dedupe_news)
         on_written(feed.fact)
         return added.count
 
