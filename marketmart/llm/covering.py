@@ -67,8 +67,9 @@ def link_close_points(points: DataFrame, max_distance: int, tile_size: int = 102
     as_host = F.transform(lanes("n_columns"), lambda column: seat(lane("n_rows"), column, True))
     seats = F.when(F.col("at_home"), F.concat(as_guest, as_host)).otherwise(as_guest)
     point, is_host = F.struct("node", "fingerprint"), F.col("is_host")
+    # Spark takes the copies to be about as small as their points, and would broadcast them.
     tiles = (
-        lookup_join(copies, sizes, ["anchor"])
+        lookup_join(copies, sizes.hint("merge"), ["anchor"])
         .select("anchor", "node", "fingerprint", F.inline(seats))
         .groupBy("anchor", "row", "column")
         .agg(

@@ -45,10 +45,11 @@ def near_duplicate_groups(
     )
     points = write_and_reread(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     roots = connected_components(link_close_points(points, max_distance))
-    components = points.join(roots, "node", "left").select(
+    # Each side may have a row per document, and takes many times its Parquet size as a broadcast.
+    components = points.join(roots.hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
     )
-    return lookup_join(signed, components, ["fingerprint"])
+    return lookup_join(signed, components.hint("merge"), ["fingerprint"])
 
 
 def drop_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:

@@ -11,9 +11,11 @@ import xxhash
 
 from marketmart.llm import queries
 from marketmart.llm.covering import at_anchors, link_close_points
-from marketmart.llm.simhash import drop_near_duplicates, fingerprint
+from marketmart.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
+from marketmart.runtime import write_and_reread
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_column, table, write_documents
+from tests.measure import plan_of
 
 pytestmark = pytest.mark.side_by_side
 
@@ -96,6 +98,17 @@ def test_a_point_has_one_home_per_half_and_few_copies(spark):
     assert max(tuples(copies.groupBy("node").count(), "count")) == (32,)
 
 
+def test_the_copies_of_a_small_table_of_points_are_not_broadcast(spark):
+    rng = random.Random(1)
+    stored = write_and_reread(points(spark, {node: rng.getrandbits(64) for node in range(300)}))
+    assert "Broadcast" not in plan_of(link_close_points(stored, 3))
+
+
+def test_documents_meet_their_groups_without_a_broadcast(spark):
+    rows = documents(spark, {seed: prose(random.Random(seed), 50) for seed in range(20)})
+    assert "Broadcast" not in plan_of(near_duplicate_groups(rows))
+
+
 def test_the_smallest_id_of_each_group_stays(spark):
     text, other = (prose(random.Random(seed), 20_000) for seed in (1, 2))
     rows = documents(spark, {7: text, 3: text.replace(" a", "\nA"), 9: f"{text} more", 8: other})
