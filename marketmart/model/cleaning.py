@@ -77,15 +77,16 @@ def with_date_key(staged: DataFrame, feed: Feed) -> DataFrame:
     return days.withColumn("date_key", date_key(F.col("date_key")))
 
 
-def survey(staged: DataFrame, feed: Feed) -> tuple[DataFrame, list[int]]:
-    """Staged rows, `spread` for typing, and the keys of the calendar days that they fall on."""
+def survey(staged: DataFrame, feed: Feed) -> tuple[DataFrame, list[int], int]:
+    """Staged rows, `spread` for typing, the keys of their calendar days, and their number."""
     days = with_date_key(staged.select(feed.day), feed).withColumn("split", F.spark_partition_id())
     found = Totals(
         days=F.collect_set(F.when(keyed_in_calendar(), F.col("date_key"))),
         busy_cores=cores_of(staged.sparkSession, F.col("split")),
     ).gather(days)
     keys, tasks = [feed.code, feed.day], found["count"] // _ROWS_PER_TASK
-    return spread(staged, keys, found["busy_cores"], lambda: tasks), sorted(found["days"])
+    staged = spread(staged, keys, found["busy_cores"], lambda: tasks)
+    return staged, sorted(found["days"]), found["count"]
 
 
 def bad_rows(staged: DataFrame, feed: Feed) -> DataFrame:

@@ -1,7 +1,8 @@
 """Choosing the staged rows that become facts.
 
 Runs overlap, so one member and day is staged many times. Every function here reduces those
-copies with an aggregate, which combines in the map tasks, before it joins anything.
+copies with an aggregate, which combines in the map tasks, and joins them only where a hot key can
+be split.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,10 @@ from marketmart.operators.ranking import first_per_key
 
 CONFLICT = "conflict"
 
+# 2^6 consecutive date keys make a block, and each has its own bit in one long.
+_BLOCK = "shiftright(date_key, 6)"
+_BIT = "shiftleft(1L, date_key & 63)"
+
 
 def member_codes(members: DataFrame, feed: Feed) -> DataFrame:
     """A dimension's keys with their codes, the codes named as in the feed's staging table."""
@@ -65,13 +70,26 @@ def last_versions(loadable: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def assess_days(staged: DataFrame, facts: DataFrame, members: DataFrame, feed: Feed) -> DataFrame:
+def stored_days(facts: DataFrame, members: DataFrame, feed: Feed) -> DataFrame:
+    """The days that have a fact, as the `bits` of each member's `code` and `block` of date keys."""
+    block, bits = F.expr(f"{_BLOCK} AS block"), F.expr(f"bit_or({_BIT}) AS bits")
+    packed = with_member_codes(facts.groupBy(feed.member_key, block).agg(bits), members, feed)
+    return packed.select(F.col(feed.code).alias("code"), "block", "bits")
+
+
+def assess_days(
+    staged: DataFrame, facts: DataFrame, members: DataFrame, feed: Feed, *, is_large: bool = False
+) -> DataFrame:
     """The member-days of staged bars or observations that a load has to act on.
 
+    Most rows of a run repeat stored days. If it `is_large`, they are dropped first, by a join with
+    `stored_days`. That takes a few more Spark jobs, but keeps both them and the facts out of the
+    sort that finds each day's first version.
+
     Returns:
-        The member and day, with the measures of its first version and two flags. `is_new`: it has
-        a loadable row and is not stored yet; the first write wins. `has_rejects`: one of its rows
-        has a bad text, or differs from the new fact. Rows with a bad day have a null one.
+        The member and day, two flags and, if it is new, its first version's measures. `is_new`: it
+        has a loadable row and is not stored yet; the first write wins. `has_rejects`: one of its
+        rows has a bad text, or differs from the new fact. Rows with a bad day have a null one.
     """
     loadable, is_bad = is_loadable(feed), F.col("fault").isNotNull()
     versions = (
@@ -84,14 +102,17 @@ def assess_days(staged: DataFrame, facts: DataFrame, members: DataFrame, feed: F
             F.lit(False).alias("is_stored"),
         )
     )
-    # The stored days join the same aggregate, so that a repeated one repeats nothing.
-    stored = with_member_codes(facts, members, feed).selectExpr(
-        *feed.member_day, "NULL", "false", "true"
-    )
+    if is_large:
+        repeats = F.expr(f"{feed.code} <=> code AND {_BLOCK} = block AND ({_BIT} & bits) != 0")
+        stored = stored_days(facts, members, feed)
+        versions = versions.join(stored, repeats & ~F.col("is_bad"), "left_anti")
+    else:
+        # The stored days join the same aggregate, so that a repeated one repeats nothing.
+        stored = with_member_codes(facts, members, feed)
+        versions = versions.union(stored.selectExpr(*feed.member_day, "NULL", "false", "true"))
     measures = F.col("version").dropFields("batch_id")
     return (
-        versions.union(stored)
-        .groupBy(*feed.member_day)
+        versions.groupBy(*feed.member_day)
         .agg(
             F.min("version").alias("winner"),
             (~F.min(measures).eqNullSafe(F.max(measures))).alias("is_contested"),

@@ -43,6 +43,9 @@ _CALENDAR_MARK = "calendar_covers"
 # The highest id among the observations whose stored changes are known to be right.
 _CHANGES_MARK = "changes_cover_id"
 
+# From this many staged rows on, sorting them with their days' facts costs more than a few jobs do.
+_LARGE_RUN_ROWS = 1 << 17
+
 
 class FactLoad(NamedTuple):
     """The facts that a step added, and the rejects that it listed."""
@@ -112,11 +115,12 @@ def assess(draft: Draft, feed: Feed, batches: Batches = None) -> Assessed:
 
 def assess_days(draft: Draft, feed: Feed, staged: DataFrame) -> Assessed:
     """`assess` for any rows of staged bars or observations."""
-    staged, keys = survey(staged, feed)
+    staged, keys, count = survey(staged, feed)
     stored, members = draft.read(feed.fact, keys), draft.read(feed.dimension)
     suspect_size = F.when(F.col("has_rejects"), json_size([*feed.member_day, *feed.measures]))
     found = Totals(any_new=F.max("is_new"), suspect_bytes=F.sum(suspect_size))
-    days, rejects = write_and_reread(facts.assess_days(staged, stored, members, feed), found), None
+    days = facts.assess_days(staged, stored, members, feed, is_large=count >= _LARGE_RUN_ROWS)
+    days, rejects = write_and_reread(days, found), None
     if size := found["suspect_bytes"]:
         suspects = broadcast_if_small(facts.days_with_rejects(days, feed), size)
         rejects = facts.rejected_rows(staged, suspects, feed)

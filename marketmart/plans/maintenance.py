@@ -88,7 +88,7 @@ def upsert_indicator_revisions(warehouse: Warehouse, batches: Batches = None) ->
 
 def _revise_stored(draft: Draft, feed: Feed, batches: Batches) -> tuple[DataFrame, DataFrame]:
     """Update the stored facts; return all revisions, the new rows included, and those updates."""
-    staged, days = survey(draft.read(feed.staging, batches), feed)
+    staged, days, _ = survey(draft.read(feed.staging, batches), feed)
     stored, members = draft.read(feed.fact, days), draft.read(feed.dimension)
     revisions = materialize(facts.revisions(loadable_rows(staged, feed), stored, members, feed))
     replacements = revisions.select("stored.id", *feed.fact.unique, *feed.measures, "source_batch")

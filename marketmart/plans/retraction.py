@@ -73,7 +73,7 @@ class _Outcome(NamedTuple):
 def _retract_feed(draft: Draft, feed: Feed, batch: int, dedupe_news: bool) -> _Outcome:
     if not (withdrawn := _set_aside(draft, feed, batch)):
         return _Outcome(Retracted())
-    _, days = survey(withdrawn, feed)
+    _, days, _ = survey(withdrawn, feed)
     won = draft.read(feed.fact, days).where(F.col("source_batch") == batch)
     removed = delete_rows(draft, feed.fact, won)
     others, n_removed = draft.read(feed.staging, finished_batches(draft)), removed.count()
