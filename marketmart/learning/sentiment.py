@@ -1,7 +1,8 @@
 """The tone of articles, learned from hand labels.
 
 The model is a logistic regression over hashed words. It has a fixed size whatever the vocabulary,
-and both trains and scores inside the JVM.
+and both trains and scores inside the JVM. The trial fits that choose its regularisation are
+`softmax`'s, which need far fewer passes.
 """
 
 import logging
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.functions.dates import key_of
+from marketmart.learning import softmax
 from marketmart.runtime import in_parallel, materialize, write_and_reread
 from marketmart.schema import FACT_NEWS
 from marketmart.sources.warehouse import Version, Warehouse
@@ -96,31 +98,39 @@ def fit_model(labelled: DataFrame) -> Fit:
         indexer.fit(examples),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True),
     ]
+    strength = _STRENGTHS[0]
+    if n_parts == 2:
+        encoded = PipelineModel(encoders).transform(examples)
+        strength = _best_strength(encoded, len(encoders[0].labels))
+    classifier = LogisticRegression(
+        family="multinomial",
+        regParam=strength,
+        standardization=False,
+        tol=_TOLERANCE,
+        maxIter=_MOST_ITERATIONS,
+    )
+    model = Pipeline(stages=[*encoders, classifier]).fit(examples)
+    converged = model.stages[-1].summary.totalIterations < _MOST_ITERATIONS
+    # The summary holds the session, which Spark 4.1 cannot send to tasks once it has observed
+    # a write.
+    model.stages[-1]._java_obj.setSummary(labelled.sparkSession._jvm.scala.Option.empty())
+    return Fit(model, converged)
 
-    def fit(rows: DataFrame, strength: float) -> Fit:
-        classifier = LogisticRegression(
-            family="multinomial",
-            regParam=strength,
-            standardization=False,
-            tol=_TOLERANCE,
-            maxIter=_MOST_ITERATIONS,
-        )
-        model = Pipeline(stages=[*encoders, classifier]).fit(rows)
-        converged = model.stages[-1].summary.totalIterations < _MOST_ITERATIONS
-        # The summary holds the session, which Spark 4.1 cannot send to tasks once it has observed
-        # a write.
-        model.stages[-1]._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
-        return Fit(model, converged)
+
+def _best_strength(encoded: DataFrame, n_labels: int) -> float:
+    """The strength whose fit on the other examples gets most of those `held_back` right."""
+    slots = F.unwrap_udt("features")["indices"].alias("slots")
+    examples = write_and_reread(encoded.select("label", slots, "held_back"))
+    fitted, held_back = examples.where("NOT held_back"), examples.where("held_back")
+    limits = {"tolerance": _TOLERANCE, "most_passes": _MOST_ITERATIONS}
 
     def right_answers(strength: float) -> int:
-        answers = fit(examples.where("NOT held_back"), strength).model.transform(examples)
-        return answers.where("held_back AND prediction = label").count()
+        weights = softmax.fit_weights(fitted, _HASHED_WORDS, n_labels, strength, **limits)
+        return softmax.count_right(held_back, weights)
 
-    scores = [0]
-    if n_parts == 2:
-        trials = (partial(right_answers, strength) for strength in _STRENGTHS)
-        scores = in_parallel(labelled.sparkSession, trials)
-    return fit(examples, _STRENGTHS[scores.index(max(scores))])
+    trials = (partial(right_answers, strength) for strength in _STRENGTHS)
+    scores = in_parallel(encoded.sparkSession, trials)
+    return _STRENGTHS[scores.index(max(scores))]
 
 
 def with_tone(articles: DataFrame, model: PipelineModel | None) -> DataFrame:

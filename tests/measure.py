@@ -14,12 +14,13 @@ from marketmart.sources.warehouse import Warehouse
 
 @dataclass
 class Work:
-    """The jobs of a block of code, and the rows that they read, shuffled and wrote."""
+    """The jobs of a block of code, the rows they read, shuffled and wrote, and what came back."""
 
     jobs: int = 0
     rows_read: int = 0
     rows_shuffled: int = 0
     largest_stage_output: int = 0
+    result_bytes: int = 0
 
 
 @contextmanager
@@ -39,6 +40,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         stage = scheduler.statusStore().lastStageAttempt(number)
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
+        work.result_bytes += stage.resultSize()
         output = stage.shuffleWriteRecords() + stage.outputRecords()
         work.largest_stage_output = max(work.largest_stage_output, output)
 

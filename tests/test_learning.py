@@ -7,9 +7,11 @@ from fractions import Fraction
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from marketmart.learning import factors, forecasts, profiles, queries, sentiment
+from marketmart.learning import factors, forecasts, profiles, queries, sentiment, softmax
 from marketmart.model.star import Star
 from marketmart.plans import loads
 from marketmart.schema import DIM_SECURITY, FACT_NEWS, NEWS_LABELS, RAW_NEWS_ARTICLES
@@ -18,6 +20,7 @@ from marketmart.sources.exports import working_copy
 from marketmart.sql_text import sql_for
 from tests.builders import bars_of, frame, put, staged_article
 from tests.compare import assert_same_rows, run_sql, tuples
+from tests.measure import measured
 
 pytestmark = pytest.mark.side_by_side
 
@@ -85,6 +88,38 @@ def test_every_article_gets_a_role_and_a_bounded_score(spark, exports, data):
     assert all(tone in sentiment.TONES and -1 <= score <= 1 for *_, tone, score in found)
 
 
+def made_up_articles(spark, count):
+    """Made-up headlines: a word of their own, and one that mostly gives the tone away."""
+    return spark.range(0, count, numPartitions=2).selectExpr(
+        "int(id % 3) - 1 AS sentiment",
+        "elt(int(if(id % 7 = 0, id div 21, id) % 3) + 1, 'weak', 'flat', 'strong') AS title",
+        "translate(string(id), '0123456789', 'abcdefghij') AS description",
+    )
+
+
+@pytest.mark.parametrize("strength", [0.1, 0.003])
+def test_a_trial_fit_has_the_weights_of_the_logistic_regression(spark, strength):
+    texts = made_up_articles(spark, 200).select(
+        (F.col("sentiment") + 1).alias("label"), sentiment.words().alias("words")
+    )
+    rows = HashingTF(inputCol="words", outputCol="features", numFeatures=32, binary=True).transform(
+        texts.union(spark.sql("SELECT 1, array()"))
+    )
+    expected = LogisticRegression(regParam=strength, standardization=False, tol=1e-7).fit(rows)
+    examples = rows.select("label", F.unwrap_udt("features")["indices"].alias("slots"))
+    weights = softmax.fit_weights(examples, 32, 3, strength, tolerance=1e-4, most_passes=20)
+    assert weights[:-1] == pytest.approx(expected.coefficientMatrix.toArray().T, abs=5e-3)
+    assert weights[-1] == pytest.approx(expected.interceptVector.toArray(), abs=5e-3)
+    right = sum(expected.predict(row.features) == row.label for row in rows.collect())
+    assert softmax.count_right(examples, weights) == right
+
+
+def test_learning_sentiment_returns_few_gradients_from_its_tasks(spark):
+    with measured(spark) as work:
+        assert sentiment.fit_model(made_up_articles(spark, 3000)).converged
+    assert work.result_bytes < 45e6
+
+
 def test_volume_forecasts_beat_the_baseline_without_looking_ahead(spark, exports, tmp_path):
     bars, path = Star.at(spark, exports["sample"]).bars, str(tmp_path / "model")
     run = forecasts.forecast_volume(bars, path, DEFAULT_TEST_FROM)
