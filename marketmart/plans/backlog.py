@@ -4,7 +4,7 @@ Unlike `transform_staging`, which is one transaction, this commits after every p
 with a note of how far the batch has got. A restart therefore repeats one phase at most.
 """
 
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from typing import NamedTuple
 
 from marketmart.model.feeds import ECON, FEEDS, NEWS, PRICES
@@ -12,15 +12,25 @@ from marketmart.operators.frames import literal_frame
 from marketmart.plans import loads
 from marketmart.plans.merging import merge_when_due
 from marketmart.plans.progress import finish_batches, open_batches
-from marketmart.plans.transform import assess_feeds, load_dimensions, load_facts
-from marketmart.quality.accounts import count_tables
+from marketmart.plans.transform import (
+    assess_feeds,
+    count_rows,
+    keep_row_count,
+    load_dimensions,
+    load_facts,
+)
+from marketmart.quality.constraints import deferred_constraints
 from marketmart.runtime import scratch_space
-from marketmart.schema import DIM_SECURITY, LOAD_LOG, STAR_TABLES
+from marketmart.schema import DIM_SECURITY, LOAD_LOG, MEMBER_TABLES, STAR_TABLES
 from marketmart.sources.warehouse import Draft, Warehouse
 
 # The phases of a batch. The last one loads news and observations and writes the load log.
 DIMENSIONS, PRICE_FACTS, FINISHED = "dimensions", "price_facts", "finished"
 
+# A load only appends to these, so their sizes follow from what it adds. It may also rewrite stored
+# observations, so those are counted again whenever they have changed.
+_APPENDED_TABLES = (*MEMBER_TABLES, PRICES.fact, NEWS.fact)
+
 
 class Progress(NamedTuple):
     """A phase of a batch that has been committed."""
@@ -51,18 +61,28 @@ def load_backlog(warehouse: Warehouse) -> list[int]:
 def _run_next_phase(draft: Draft, batch: int) -> str:
     mark = f"added_rows.{batch}"
     added = draft.marks.setdefault(mark, {})
-    if DIM_SECURITY.name not in added:
-        added.update(load_dimensions(draft, [batch], FEEDS))
-        return DIMENSIONS
-    if PRICES.fact.name not in added:
-        added[PRICES.fact.name] = loads.load_daily_facts(draft, PRICES, [batch]).added.count
-        return PRICE_FACTS
+    before = {table: draft.stamp(table) for table in _APPENDED_TABLES}
+    with deferred_constraints():
+        phase, loaded = _load_next_tables(draft, batch, added)
+    added.update(loaded)
+    for table, stamp in before.items():
+        keep_row_count(draft, table, stamp, loaded.get(table.name, 0))
+    if phase == FINISHED:
+        totals = count_rows(draft, STAR_TABLES)
+        entries = [(batch, name, added[name], total) for name, total in totals.items()]
+        draft.append(LOAD_LOG, literal_frame(draft.spark, LOAD_LOG.columns, entries).coalesce(1))
+        del draft.marks[mark]
+        finish_batches(draft, [batch])
+    return phase
+
+
+def _load_next_tables(draft: Draft, batch: int, done: Container[str]) -> tuple[str, dict[str, int]]:
+    """Load the first phase whose tables are not `done`; return it and the rows added to each."""
+    if DIM_SECURITY.name not in done:
+        return DIMENSIONS, load_dimensions(draft, [batch], FEEDS)
+    if PRICES.fact.name not in done:
+        added = loads.load_daily_facts(draft, PRICES, [batch]).added
+        return PRICE_FACTS, {PRICES.fact.name: added.count}
     rest = (NEWS, ECON)
     loaded, _ = load_facts(draft, [batch], assess_feeds(draft, [batch], rest))
-    added.update({feed.fact.name: loaded[feed.fact.name] for feed in rest})
-    totals = count_tables(draft, STAR_TABLES)
-    entries = [(batch, name, added[name], total) for name, total in totals.items()]
-    draft.append(LOAD_LOG, literal_frame(draft.spark, LOAD_LOG.columns, entries).coalesce(1))
-    del draft.marks[mark]
-    finish_batches(draft, [batch])
-    return FINISHED
+    return FINISHED, {feed.fact.name: loaded[feed.fact.name] for feed in rest}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketmart import schema
 from marketmart.plans.loads import keep_newest_bars
-from marketmart.plans.transform import keep_fact_count
+from marketmart.plans.transform import keep_row_count
 from marketmart.runtime import in_parallel
 from marketmart.schema import FACT_PRICES, FACT_TABLES, Table
 from marketmart.sources.layout import FILE_BYTES, archived, files_of
@@ -66,7 +66,7 @@ def _merge(draft: Draft, tables: Sequence[Table], small_bytes: int) -> None:
     in_parallel(draft.spark, (partial(_merge_files, draft, table, small_bytes) for table in tables))
     keep_newest_bars(draft, before[FACT_PRICES])
     for table, stamp in before.items():
-        keep_fact_count(draft, table, stamp)
+        keep_row_count(draft, table, stamp)
 
 
 def _merge_files(draft: Draft, table: Table, small_bytes: int) -> None:

@@ -5,6 +5,8 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from marketmart.model.cleaning import bad_rows
 from marketmart.model.facts import with_member_keys
 from marketmart.model.feeds import ECON, FEEDS, NEWS, PRICES, Feed
@@ -68,10 +70,13 @@ def load_facts(
     *,
     dedupe_news: bool = False,
     on_written: Callable[[Table], object] = lambda table: None,
-) -> tuple[dict[str, int], dict[str, Rejected]]:
-    """Write the `assessed` feeds' facts and rejects side by side; count both by fact table.
+) -> tuple[dict[str, int], DataFrame]:
+    """Write the `assessed` feeds' facts and rejects side by side.
 
     Observations go in with their changes, and outdated changes are corrected even if none is new.
+
+    Returns:
+        The number of rows added to each fact table, and the newly listed rejects.
     """
 
     def load(feed: Feed) -> int:
@@ -84,11 +89,9 @@ def load_facts(
         on_written(feed.fact)
         return added.count
 
-    def reject() -> dict[str, Rejected]:
-        return count_rejects(loads.list_assessed_rejects(draft, assessed.values(), batches))
-
-    *counts, rejected = in_parallel(draft.spark, [*(partial(load, feed) for feed in FEEDS), reject])
-    return {feed.fact.name: count for feed, count in zip(FEEDS, counts)}, rejected
+    reject = partial(loads.list_assessed_rejects, draft, assessed.values(), batches)
+    *counts, rejects = in_parallel(draft.spark, [*(partial(load, feed) for feed in FEEDS), reject])
+    return {feed.fact.name: count for feed, count in zip(FEEDS, counts)}, rejects
 
 
 def transform_staging(
@@ -118,11 +121,12 @@ def transform_staging(
             if any(map(any, unlisted.values())):
                 raise DirtyStagingError(unlisted)
         steps = [partial(step, draft, batches, fed) for step in (load_dimensions, assess_feeds)]
-        steps.append(partial(_count_facts, draft))
+        steps.append(partial(count_rows, draft, FACT_TABLES))
         with deferred_constraints():
             members, assessed, counts = in_parallel(draft.spark, steps)
             options = {"dedupe_news": dedupe_news, "on_written": on_written}
-            added, rejected = load_facts(draft, batches, assessed, **options)
+            added, rejects = load_facts(draft, batches, assessed, **options)
+        rejected = count_rejects(rejects)
         for table in FACT_TABLES:
             counts[table.name] += added[table.name]
             draft.marks[_count_mark(table)] = {draft.stamp(table): counts[table.name]}
@@ -141,10 +145,20 @@ def quarantine_staging(warehouse: Warehouse, *, conflicts: bool = False) -> dict
         return _list_rejects(draft, open_batches(draft), conflicts=conflicts)
 
 
-def keep_fact_count(draft: Draft, table: Table, before: str) -> None:
-    """Spare the next load a recount of facts that only moved, given their stamp `before` that."""
-    if (count := draft.marks.get(_count_mark(table), {}).get(before)) is not None:
-        draft.marks[_count_mark(table)] = {draft.stamp(table): count}
+def count_rows(draft: Draft, tables: Collection[Table]) -> dict[str, int]:
+    """The tables' numbers of rows. Only those without a current count on record are scanned."""
+    counts = {table.name: _recorded_count(draft, table, draft.stamp(table)) for table in tables}
+    if changed := [table for table in tables if counts[table.name] is None]:
+        counts.update(count_tables(draft, changed))
+    for table in changed:
+        draft.marks[_count_mark(table)] = {draft.stamp(table): counts[table.name]}
+    return counts
+
+
+def keep_row_count(draft: Draft, table: Table, before: str, added: int = 0) -> None:
+    """Spare a recount of a table whose rows only moved or were `added` since its stamp `before`."""
+    if (count := _recorded_count(draft, table, before)) is not None:
+        draft.marks[_count_mark(table)] = {draft.stamp(table): count + added}
 
 
 def _list_rejects(draft: Draft, batches: Batches, *, conflicts: bool) -> dict[str, Rejected]:
@@ -160,11 +174,5 @@ def _count_mark(table: Table) -> str:
     return f"row_count.{table.name}"
 
 
-def _count_facts(draft: Draft) -> dict[str, int]:
-    """The facts' numbers. Only tables that another job changed since the last load are counted."""
-    known = {
-        table.name: draft.marks.get(_count_mark(table), {}).get(draft.stamp(table))
-        for table in FACT_TABLES
-    }
-    changed = [table for table in FACT_TABLES if known[table.name] is None]
-    return known | count_tables(draft, changed) if changed else known
+def _recorded_count(draft: Draft, table: Table, stamp: str) -> int | None:
+    return draft.marks.get(_count_mark(table), {}).get(stamp)
