transform_all_or_nothing: compare staging with the facts once

Symptom: A strict load typed its staged rows and compared them with the facts to validate them, then did it all again to load them. With a failed attempt and a quarantine before it, that work ran four times.
Evidence: For 2.0 million staged bars the job read 32.7 million rows of price staging, and 66.2 million rows in all, in 131 scans and 145 stages. It shuffled 392 MB.
Fix: A strict load now loads what its validation found. inspect_staging lets attempts and a quarantine share that result, which is made afresh if staging or the star schema has changed since.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2711 -> 1184 s, shuffle 3.97 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 1.63 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 480 -> 480 MB; at 6 GB of input CPU 11526 -> 4167 s, shuffle 52.84 -> 17.06 GB, spill 0.00 -> 0.00 GB, read 22.74 -> 9.27 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 3638 -> 1402 s, shuffle 10.39 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.44 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 575 -> 575 MB.

@@ -32,7 +32,7 @@ from marketmart.plans import (
 from marketmart.plans.progress import finished_batches
 from marketmart.quality.accounts import column_counts, count_tables, fact_differences, fact_totals
 from marketmart.quality.constraints import deferred_constraints
-from marketmart.runtime import in_parallel, new_work_folder
+from marketmart.runtime import in_parallel, new_work_folder, scratch_space
 from marketmart.schema import FACT_TABLES, IMPORTED_TABLES, STAGING_TABLES, STAR_TABLES
 from marketmart.settings import CALENDAR_END, CALENDAR_START, DEFAULT_AS_OF
 from marketmart.sources.exports import Export, open_tables, working_copy
@@ -108,21 +108,27 @@ def transform_staging(spark: SparkSession, location: str) -> DataFrame:
 
 def transform_all_or_nothing(spark: SparkSession, location: str) -> DataFrame:
     """Try a strict transform on staging as it is, and again with its dirty rows quarantined."""
-    rows = []
-    for attempt, repaired in ((1, False), (2, True)):
-        warehouse = working_copy(spark, location, IMPORTED_TABLES)
-        before = count_tables(warehouse.current(), FACT_TABLES)
-        if repaired:
-            transform.quarantine_staging(warehouse, conflicts=True)
-        try:
-            rejected, committed = transform.transform_staging(warehouse, strict=True).rejected, True
-        except transform.DirtyStagingError as failure:
-            log.warning("attempt %d: %s", attempt, failure)
-            rejected, committed = failure.rejected, False
-        after = count_tables(warehouse.current(), FACT_TABLES)
-        rows += [
-            (attempt, name, *rejected[name], committed, before[name], after[name]) for name in after
-        ]
+    rows, inspection = [], None
+    with scratch_space(spark):
+        for attempt, repaired in ((1, False), (2, True)):
+            warehouse = working_copy(spark, location, IMPORTED_TABLES)
+            # Attempts that start from the same tables share what was found out about them.
+            if not (inspection and inspection.holds_for(warehouse.current())):
+                before = count_tables(warehouse.current(), FACT_TABLES)
+                inspection = transform.inspect_staging(warehouse)
+            if repaired:
+                transform.quarantine_staging(warehouse, conflicts=True, inspection=inspection)
+            try:
+                report = transform.transform_staging(warehouse, strict=True, inspection=inspection)
+                rejected, committed = report.rejected, True
+            except transform.DirtyStagingError as failure:
+                log.warning("attempt %d: %s", attempt, failure)
+                rejected, committed = failure.rejected, False
+            after = count_tables(warehouse.current(), FACT_TABLES)
+            rows += [
+                (attempt, name, *rejected[name], committed, before[name], after[name])
+                for name in after
+            ]
     columns = {
         "attempt": "int",
         "table_name": "string",
