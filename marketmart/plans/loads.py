@@ -99,9 +99,11 @@ def load_news(draft: Draft, batches: Batches = None, *, dedupe: bool = False) ->
 
 
 def assess(draft: Draft, feed: Feed, batches: Batches = None) -> Assessed:
-    """Compare a feed's staged rows with its facts, once. Their members need not be loaded yet.
+    """Compare a feed's staged rows with its facts, once.
 
     Of the facts, only the staged days are read, or the urls that pass a screen of the staged ones.
+    The rows' members need not be loaded yet, except for the news of given `batches`: the articles
+    that wait from other batches are taken up by the securities that are loaded.
     """
     staged = draft.read(feed.staging, batches)
     if feed is not NEWS:

@@ -20,8 +20,8 @@ from marketmart.functions.dates import today
 from marketmart.model.star import Star
 from marketmart.reports import moves, panels
 from marketmart.runtime import in_parallel
-from marketmart.schema import CHANGE, PRICE, READING, Table
-from marketmart.sources.warehouse import ConcurrentWriteError, Draft, Warehouse
+from marketmart.schema import CHANGE, PRICE, READING, STAR_TABLES, Table
+from marketmart.sources.warehouse import ConcurrentWriteError, Draft, Version, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,9 @@ _LEAST_WAIT_SECONDS = 0.01
 # One process's refreshes of a warehouse take turns.
 _TURNS: dict[str, Lock] = {}
 
+# The day and the stamps of the star schema that the published snapshot was made from.
+_SOURCE_MARK = "made_from"
+
 PRICE_HISTORY = Table(
     "price_history",
     "published",
@@ -122,11 +125,19 @@ def publish_snapshot(warehouse: Warehouse, as_of: date) -> DataFrame:
     while True:
         try:
             with turn, snapshots_of(warehouse).transaction() as draft:
-                return _write_snapshot(draft, Star(warehouse.current()), as_of)
+                version = warehouse.current()
+                draft.marks[_SOURCE_MARK] = _source(version, as_of)
+                return _write_snapshot(draft, Star(version), as_of)
         except ConcurrentWriteError:
             log.info("another refresh was published first; refreshing again")
 
 
+def is_snapshot_current(warehouse: Warehouse, as_of: date) -> bool:
+    """Whether the published snapshot is as of that day, and of the star schema as it is now."""
+    published = snapshots_of(warehouse).current().marks.get(_SOURCE_MARK)
+    return published == _source(warehouse.current(), as_of)
+
+
 def refresh_on_timer(
     warehouse: Warehouse,
     interval: timedelta = REFRESH_INTERVAL,
@@ -150,6 +161,10 @@ def refresh_on_timer(
             return
 
 
+def _source(version: Version, as_of: date) -> list[str]:
+    return [as_of.isoformat(), *map(version.stamp, STAR_TABLES)]
+
+
 def _write_snapshot(draft: Draft, star: Star, as_of: date) -> DataFrame:
     economics = star.recent_economics(as_of, panels.INDICATOR_DAYS)
     latest = moves.latest_moves(star.newest_prices(as_of), star.securities)

@@ -157,17 +157,18 @@ def transform_staging(
         batches = _batches_of(fed)
         if draft.folders_of(WAITING_NEWS):
             fed.setdefault(NEWS, set())
+        daily = [feed for feed in fed if feed is not NEWS and feed not in inspected]
         steps = (
-            partial(load_dimensions, draft, batches, fed),
-            partial(assess_feeds, draft, batches, [feed for feed in fed if feed not in inspected]),
+            partial(_load_dimensions_and_assess_news, draft, batches, fed),
+            partial(assess_feeds, draft, batches, daily),
             partial(count_rows, draft, FACT_TABLES),
         )
         with deferred_constraints():
-            members, assessed, counts = in_parallel(draft.spark, steps)
+            (members, news), days, counts = in_parallel(draft.spark, steps)
+            assessed = {**inspected, **days, **news}
             if strict:
                 # The load got this far, so all its rejects are listed already.
-                both = {**inspected, **assessed}
-                assessed = {feed: each._replace(rejects=None) for feed, each in both.items()}
+                assessed = {feed: each._replace(rejects=None) for feed, each in assessed.items()}
             options = {"dedupe_news": dedupe_news, "on_written": on_written}
             added, rejects = load_facts(draft, batches, assessed, **options)
         rejected = count_rejects(rejects)
@@ -223,6 +224,14 @@ def keep_row_count(draft: Draft, table: Table, before: str, added: int = 0) -> N
         draft.marks[_count_mark(table)] = {draft.stamp(table): count + added}
 
 
+def _load_dimensions_and_assess_news(
+    draft: Draft, batches: Batches, fed: Collection[Feed]
+) -> tuple[dict[str, int], dict[Feed, Assessed]]:
+    """In this order, because the new securities decide which waiting articles are due."""
+    members = load_dimensions(draft, batches, fed)
+    return members, assess_feeds(draft, batches, [NEWS] if NEWS in fed else [])
+
+
 def _batches_of(fed: Mapping[Feed, set[int]]) -> list[int]:
     return sorted(set().union(*fed.values()))
 

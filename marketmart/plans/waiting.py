@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.model.facts import member_codes, waiting_articles
-from marketmart.model.feeds import NEWS, PRICES
+from marketmart.model.feeds import NEWS
 from marketmart.operators.frames import is_one_of
 from marketmart.operators.joins import lookup_join, screened
 from marketmart.plans.progress import Batches
@@ -20,14 +20,13 @@ from marketmart.sources.warehouse import Draft, Version
 
 
 def due_articles(version: Version, batches: Collection[int]) -> DataFrame:
-    """The waiting articles of other batches whose symbol is known or has prices in `batches`.
+    """The waiting articles of other batches whose symbol is known. Load the securities first.
 
     They are picked by a screen, so a few that have to wait on may be among them.
     """
-    known = version.read(NEWS.dimension).select("symbol")
-    arriving = version.read(PRICES.staging, batches).select(PRICES.code)
+    known = member_codes(version.read(NEWS.dimension), NEWS)
     earlier = version.read(WAITING_NEWS).where(~is_one_of("batch_id", batches))
-    return screened(earlier, known.union(arriving).toDF(NEWS.code), [NEWS.code])
+    return screened(earlier, known, [NEWS.code])
 
 
 def update_waiting(draft: Draft, unseen: DataFrame, batches: Batches) -> None:

@@ -14,7 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from marketmart.functions.dates import today
 from marketmart.plans.merging import merge_when_due
 from marketmart.plans.progress import open_batches
-from marketmart.plans.snapshot import REFRESH_INTERVAL, publish_snapshot, refresh_on_timer
+from marketmart.plans.snapshot import (
+    REFRESH_INTERVAL,
+    is_snapshot_current,
+    publish_snapshot,
+    refresh_on_timer,
+)
 from marketmart.plans.staging import stage_files, unstaged_files
 from marketmart.plans.transform import transform_staging
 from marketmart.runtime import Totals
@@ -84,7 +89,7 @@ def stream_snapshot(
     """`stream_elt`, publishing the snapshot at once, after each batch and once per `interval`.
 
     Each snapshot is as of the day that `clock` gives then, so the trailing windows move on while
-    nothing lands. The timer ends with the stream.
+    nothing lands. The timer ends with the stream. A restart keeps a snapshot that is still current.
     """
 
     def refresh() -> None:
@@ -97,7 +102,8 @@ def stream_snapshot(
                 ticks = refresh_on_timer(warehouse, interval, clock, query.awaitTermination)
                 deque(ticks, maxlen=0)
 
-    refresh()
+    if not is_snapshot_current(warehouse, clock()):
+        refresh()
     query = stream_elt(
         warehouse, landing, interval=interval, most_bytes=most_bytes, after_load=refresh
     )
